@@ -2,6 +2,7 @@
 
 The statements are written for DuckDB, for clarity rather than speed, over views named after the input tables.
 A file's first line may name shared terms, as in ``-- uses: model_rows``, which are then defined ahead of it.
+Some terms work on whatever rows they are given: ``-- uses: open_rows as inputs, scores`` scores the open deals.
 """
 
 from pathlib import Path
@@ -19,16 +20,17 @@ def defined_jobs() -> list[str]:
 
 def definition(name: str) -> str:
     """One self-contained statement for a job or a shared term."""
-    steps = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in definition_parts(name).items())
+    steps = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in _parts(name, name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
-def definition_parts(name: str) -> dict[str, str]:
+def _parts(name: str, alias: str) -> dict[str, str]:
     """The statement of ``name`` and of all that it uses, each after what it depends on."""
     paths = (folder / f"{name}.sql" for folder in (*_JOB_FOLDERS, _TERMS_FOLDER))
     text = next(path for path in paths if path.exists()).read_text(encoding="utf-8")
     parts = {}
     if text.startswith(_USES):
         for used in text.partition("\n")[0].removeprefix(_USES).split(","):
-            parts |= definition_parts(used.strip())
-    return parts | {name: text}
+            words = used.split()
+            parts |= _parts(words[0], words[-1])
+    return parts | {alias: text}
