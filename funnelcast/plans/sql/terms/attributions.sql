@@ -1,4 +1,4 @@
--- uses: input_values, tree_nodes, leaf_paths
+-- uses: row_turns, leaf_paths
 -- The `input_values` with their Shapley values. These are summed over all coalitions of each leaf's features,
 -- once for every way in which a row can turn at the splits above that leaf.
 WITH turnings AS (
@@ -28,12 +28,6 @@ WITH turnings AS (
     JOIN players USING (model_name, tree_id, leaf_id, turning)
     JOIN model_features USING (model_name, feature)
     GROUP BY ALL
-), row_turns AS (
-    SELECT row_id, model_name, tree_id,
-           bit_or(coalesce(value < threshold, list_contains(left_categories, known_category), missing_left)::BIGINT
-                  << node_id) AS lefts
-    FROM input_values JOIN tree_nodes USING (model_name, feature)
-    GROUP BY ALL
 ), totals AS (
     SELECT row_id, position, sum(part) AS shap_value
     FROM (

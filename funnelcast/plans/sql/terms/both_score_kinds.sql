@@ -1,5 +1,5 @@
--- uses: model_rows as inputs, scores
+-- uses: scored_model_rows
 SELECT {'model_name': model_name, 'period': period, 'score_kind': kind} AS part,
        if(kind = 'raw', raw_score, win_probability) AS score, weight, label_won
-FROM scores, unnest(['raw', 'calibrated']) kinds(kind)
+FROM scored_model_rows, unnest(['raw', 'calibrated']) kinds(kind)
 WHERE period <> 'outside'

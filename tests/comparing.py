@@ -11,8 +11,8 @@ from funnelcast.sources.schemas import TABLES
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each input table in the folder."""
-    connection = duckdb.connect()
+    """An in-process DuckDB with a view for each input table in the folder. It never spills to disk."""
+    connection = duckdb.connect(config={"temp_directory": ""})
     for name in (*TABLES, "deal_exports", "saved_models"):
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
