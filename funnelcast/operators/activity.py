@@ -1,6 +1,5 @@
 """Crediting an account's tasks, meetings and wins to the deals that were running at the time."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -54,7 +53,7 @@ def activity_by_stage(visits: DataFrame, activity: DataFrame) -> DataFrame:
     flags = [f"int(activity_kind = {quote(kind)}) AS {name}" for kind, name in zip(ACTIVITY_KINDS, KIND_COUNTS)]
     events = activity.selectExpr("account_id", "moment", *flags)
     by = ["opportunity_id", "stage_number"]
-    return totals_between(events, visits, ["account_id"], by, KIND_COUNTS).drop("last_moment")
+    return totals_between(events, visits, ["account_id"], by, KIND_COUNTS)
 
 
 def activity_columns(by_stage: DataFrame) -> DataFrame:
@@ -67,19 +66,31 @@ def activity_columns(by_stage: DataFrame) -> DataFrame:
     return by_stage.groupBy("opportunity_id").agg(*named(**cells))
 
 
-def task_matches(visits: DataFrame, tasks: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """What a batch of completed tasks adds per deal, stage and the task columns ``per``.
+def task_matches(visits: DataFrame, tasks: DataFrame) -> DataFrame:
+    """What a batch of completed tasks adds per deal and stage, where it adds anything.
 
-    Gives ``task_total``, ``call_total`` and ``last_moment`` where something matches. Only the visits of
-    the accounts in the batch are placed on the timeline.
+    ``by_subtype`` lists each ``subtype`` with its ``n_tasks`` and ``last_activity``. Only visits that overlap
+    the batch's time range on their account are placed on the timeline, so the work follows the batch.
     """
-    keys = ["account_id", *per]
-    events = tasks.where("account_id IS NOT NULL").selectExpr(
-        *keys, "moment", "1 AS task_total", "int(activity_kind = 'Call') AS call_total"
+    tasks = tasks.where("account_id IS NOT NULL")
+    reach = tasks.groupBy("account_id").agg(*named(earliest="min(moment)", newest="max(moment)"))
+    touched = join_lookup(visits, reach, ["account_id"], "inner").where("span_start <= newest AND span_end >= earliest")
+    kinds = {subtype: ACTIVITY_KINDS[subtype] for subtype in TASK_SUBTYPES}
+    counts = {f"{kind}_count": f"int(activity_kind = {quote(subtype)})" for subtype, kind in kinds.items()}
+    times = {f"last_{kind}": f"IF(activity_kind = {quote(subtype)}, moment, NULL)" for subtype, kind in kinds.items()}
+    events = tasks.select("account_id", "moment", *named(**counts, **times))
+    entries = (
+        f"struct({quote(subtype)} AS subtype, {kind}_count AS n_tasks, last_{kind} AS last_activity)"
+        for subtype, kind in kinds.items()
+    )
+    by = ["opportunity_id", "stage_number"]
+    return (
+        totals_between(events, touched, ["account_id"], by, list(counts), list(times))
+        .selectExpr(
+            *by, f"{' + '.join(counts)} AS task_total", "call_count AS call_total", f"array({', '.join(entries)}) AS by_subtype"
+        )
+        .where("task_total > 0")
     )
-    touched = join_lookup(visits, events.select(*keys).distinct(), ["account_id"], "inner")
-    by = ["opportunity_id", "stage_number", *per]
-    return totals_between(events, touched, keys, by, ["task_total", "call_total"]).where("task_total > 0")
 
 
 def prior_wins(deals: DataFrame, opportunities: DataFrame, history: DataFrame, rules: CrmRules) -> DataFrame:

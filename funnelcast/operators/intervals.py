@@ -53,13 +53,18 @@ def totals_as_of(
 
 
 def totals_between(
-    events: DataFrame, spans: DataFrame, keys: Sequence[str], by: Sequence[str], sums: Sequence[str]
+    events: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    sums: Sequence[str],
+    latest: Sequence[str] = (),
 ) -> DataFrame:
     """Sum the events that lie in each span, both ends included, and add up the spans that share ``by``.
 
     A span has the ``keys``, a ``span_start``, a ``span_end`` and ``visits``, the number of times it counts.
-    One whose end is null or before its start holds nothing. The result has ``by``, ``visits``, the ``sums``
-    and ``last_moment``, the time of the latest event that was counted.
+    One whose end is null or before its start holds nothing. The result has ``by``, ``visits`` and the
+    ``sums``. The columns in ``latest`` hold an event's moment or null; the result has the last one counted.
     """
     before_start = f"span_start - {INSTANT}"
     ends = spans.selectExpr(
@@ -68,15 +73,14 @@ def totals_between(
         f"inline(array(struct({before_start} AS moment, -visits AS times),"
         f" struct(greatest(span_end, {before_start}) AS moment, visits AS times)))",
     )
-    timed = events.selectExpr("*", "moment AS last_moment")
     return (
-        totals_as_of(timed, ends, keys, sums, ["last_moment"])
+        totals_as_of(events, ends, keys, sums, latest)
         .groupBy(*by)
         .agg(
             *named(
                 visits="sum(greatest(times, 0))",
                 **{name: f"sum(times * {name})" for name in sums},
-                last_moment="max(IF(last_moment >= span_start, last_moment, NULL))",
+                **{name: f"max(IF({name} >= span_start, {name}, NULL))" for name in latest},
             )
         )
     )

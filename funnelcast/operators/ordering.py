@@ -23,6 +23,12 @@ def sort_keys(order: Sequence[str]) -> list[Column]:
     return [F.expr(key.removesuffix(" DESC")).desc() if key.endswith(" DESC") else F.expr(key) for key in order]
 
 
+def sort_stored(checkpointed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort checkpointed rows. Those that fit one block, as most reports do, need no sample and no shuffle."""
+    sort = checkpointed.sortWithinPartitions if _is_one_block(checkpointed) else checkpointed.orderBy
+    return sort(*sort_keys(order))
+
+
 def with_rank(rows: DataFrame, order: Sequence[str], name: str = "rank") -> DataFrame:
     """Number all rows from 1. The result is also stored in that order, so it can be written without a sort."""
     keys = sort_keys(order)

@@ -84,9 +84,8 @@ def model_quality_by_slice(spark: SparkSession, data_dir: str, settings: Setting
 
 def _publish_calibration(run: Run, scored: DataFrame) -> DataFrame:
     by = ["model_name", "score_kind"]
-    table = checkpoint(metrics.calibration_table(metrics.by_score_kind(scored), by))
-    run.report(table, "calibration", ["bin"], by, {"mean_predicted": 4, "actual_win_rate": 4})
-    return table
+    table = metrics.calibration_table(metrics.by_score_kind(scored), by)
+    return run.report(table, "calibration", ["bin"], by, {"mean_predicted": 4, "actual_win_rate": 4})
 
 
 def _nested_summary(matrix: list[Row], routed: Row | None) -> dict[str, Any]:

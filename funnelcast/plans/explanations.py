@@ -10,8 +10,8 @@ from funnelcast.operators import explanations
 from funnelcast.operators.model_rows import only_models
 from funnelcast.operators.sampling import estimate_importance, sample_deals
 from funnelcast.plans.run import Run
-from funnelcast.runtime import checkpoint, concurrently
 from funnelcast.settings import DEFAULTS, Settings
+from funnelcast.sources.csv_files import write_csv
 
 
 def explain_model_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -20,12 +20,10 @@ def explain_model_importance(spark: SparkSession, data_dir: str, settings: Setti
     Writes ``reports/importance`` and, for the advanced model, ``reports/calls_against_meetings``.
     """
     run = Run(spark, data_dir, settings)
-    ranking = checkpoint(_importance(run))
-    reports = [lambda: run.report(ranking, "importance", ["rank"], ["model_name"])]
+    ranking = run.report(_importance(run), "importance", ["rank"], ["model_name"])
     if PROSPECT_PLUS in settings.models:
         comparison = explanations.calls_against_meetings(only_models(ranking, [PROSPECT_PLUS]))
-        reports.append(lambda: run.report(comparison, "calls_against_meetings"))
-    concurrently(*reports)
+        write_csv(comparison, run.path("reports", "calls_against_meetings"))
     return ranking
 
 
@@ -55,9 +53,8 @@ def attribution_distribution(
     run = Run(spark, data_dir, settings)
     bundles, rows = run.bundles_and_rows(run.fit_split)
     explained = explain(rows, bundles, ["sample_weight"], with_values=True)
-    bands = checkpoint(explanations.attribution_histogram(explained, bundles, band_width))
-    run.report(bands, "attribution_distribution", ["feature", "band"], ["model_name"])
-    return bands
+    bands = explanations.attribution_histogram(explained, bundles, band_width)
+    return run.report(bands, "attribution_distribution", ["feature", "band"], ["model_name"])
 
 
 def feature_insights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -65,10 +62,10 @@ def feature_insights(spark: SparkSession, data_dir: str, settings: Settings = DE
     run = Run(spark, data_dir, settings)
     bundles, rows = run.bundles_and_rows(run.fit_split)
     explained = explain(rows, bundles, ["label_won", "sample_weight"], with_values=True)
-    table = checkpoint(explanations.insights(explained, bundles, settings.thresholds.min_bin))
+    table = explanations.insights(explained, bundles, settings.thresholds.min_bin)
     decimals = {"win_rate_pct": 1, "baseline_win_rate_pct": 1, "mean_shap": 4}
-    run.report(table, "insights", ["feature_rank", "bin_order"], ["model_name"], decimals)
-    return table.drop("bin_label", "bin_order")
+    published = run.report(table, "insights", ["feature_rank", "bin_order"], ["model_name"], decimals)
+    return published.drop("bin_label", "bin_order")
 
 
 def _importance(run: Run) -> DataFrame:

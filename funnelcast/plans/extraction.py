@@ -1,6 +1,6 @@
 """From the CRM tables to deal features."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from funnelcast.functions.states import state_code
 from funnelcast.operators import activity, attributes, extracts, history
 from funnelcast.operators.audits import source_integrity
 from funnelcast.operators.backfill import monthly_states
+from funnelcast.operators.intervals import INSTANT
 from funnelcast.plans.run import Run
 from funnelcast.runtime import checkpoint, concurrently, for_each, stored
 from funnelcast.settings import DEFAULTS, Settings
@@ -21,6 +22,8 @@ from funnelcast.sources.logs import KeyedTable
 from funnelcast.sources.schemas import CRM_SOURCES, EXPORT_METADATA
 from funnelcast.sources.tables import read_source, replace_parts, write_table
 
+_DELIVERY_NAME = "created-before-%Y%m%d-%H%M%S-%f"
+
 
 def load_crm_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Land the nine CRM sources as typed tables, and report their repeated rows and broken links.
@@ -141,32 +144,41 @@ def incremental_activity_merge(
     """Keep task counts per deal and stage current by merging deliveries, instead of recounting all history.
 
     Tasks are delivered by creation time: a first load of everything before ``first_month``, by default two
-    months back, then one delivery per finished month, then the rest. The table ``stage_task_totals`` records
-    the deliveries that it holds, so a restart or a delivery that is sent again changes nothing. As a check
-    of that, the last finished month is offered a second time.
+    months back, then each finished month, then the rest. The table ``stage_task_totals`` records up to when
+    it has been filled, so a later or restarted run goes on from there, and the last finished month, which
+    is offered a second time as a check, changes nothing. For feeds that add tasks with old creation times,
+    use ``stream_stage_task_counts``.
     """
     run = Run(spark, data_dir, settings)
     deals, stages, tasks = run.tables("opportunities", "stage_history", "tasks")
-    visits = stored(activity.stage_visits(deals, stages, settings.crm, settings.today))
+    visits, newest = concurrently(
+        lambda: stored(activity.stage_visits(deals, stages, settings.crm, settings.today)),
+        lambda: tasks.selectExpr(f"max(created_date) + {INSTANT}").first()[0],
+    )
     totals = dict.fromkeys(("task_total", "call_total", "merged_total"), "sum")
     table = KeyedTable(spark, run.path("stage_task_totals"), ["opportunity_id", "stage_number"], totals)
 
-    this_month = month_start(settings.today)
-    months = _months(first_month or month_start(this_month, -2), this_month)
-    deliveries = {"first-load": f"created_date IS NULL OR created_date < {midnight(months[0])}"}
-    for month, following in zip(months, months[1:]):
-        deliveries[f"{month:%Y-%m}"] = f"created_date >= {midnight(month)} AND created_date < {midnight(following)}"
-    resent = next(reversed(deliveries))
-    deliveries[f"from-{this_month:%Y-%m}"] = f"created_date >= {midnight(this_month)}"
-
-    def matches(name: str) -> DataFrame:
-        matched = activity.task_matches(visits, activity.completed_tasks(tasks.where(deliveries[name]), settings.crm))
-        return checkpoint(matched.selectExpr("*", f"{'0L' if name == 'first-load' else 'task_total'} AS merged_total"))
-
-    pending = for_each((name for name in deliveries if not table.has(name)), matches)
-    for name in (*deliveries, resent):
-        if name in pending:
-            table.upsert(pending[name], name)
+    months = _months(first_month or month_start(settings.today, -2), settings.today)
+    month_ends = [datetime.combine(month, time()) for month in months]
+    filled_to = max((datetime.strptime(name, _DELIVERY_NAME) for name in table.batches()), default=None)
+    ends = sorted({*month_ends, max(month_ends[-1], newest or datetime.min)})
+    ends = [end for end in ends if filled_to is None or end > filled_to]
+    starts = dict(zip(ends, [filled_to, *ends]))
+
+    def matches(end: datetime) -> DataFrame:
+        created_before = f"created_date < TIMESTAMP_NTZ '{end}'"
+        if starts[end] is None:
+            delivery, merged = tasks.where(f"created_date IS NULL OR {created_before}"), "0L"
+        else:
+            delivery = tasks.where(f"created_date >= TIMESTAMP_NTZ '{starts[end]}' AND {created_before}")
+            merged = "task_total"
+        matched = activity.task_matches(visits, activity.completed_tasks(delivery, settings.crm))
+        return checkpoint(matched.selectExpr("* EXCEPT (by_subtype)", f"{merged} AS merged_total"))
+
+    deliveries = for_each(ends, matches)
+    for end in (*ends, month_ends[-1]):
+        if end in deliveries:
+            table.upsert(deliveries[end], end.strftime(_DELIVERY_NAME))
     return table.read()
 
 

@@ -27,16 +27,12 @@ def feature_health_report(spark: SparkSession, data_dir: str, settings: Settings
     """
     run = Run(spark, data_dir, settings)
     rows, features = run.model_rows(run.fit_split), run.configured_features()
-
-    def health() -> DataFrame:
-        report = checkpoint(diagnostics.feature_health(rows, features, settings.thresholds))
-        run.report(report, "feature_health", ["feature"], by=["model_name"])
-        return report
-
-    def pairs() -> None:
-        run.report(redundant_pairs(rows, features, settings.thresholds), "redundant_pairs", ["model_name", "rank"])
-
-    return concurrently(health, pairs)[0]
+    health = diagnostics.feature_health(rows, features, settings.thresholds)
+    pairs = redundant_pairs(rows, features, settings.thresholds)
+    return concurrently(
+        lambda: run.report(health, "feature_health", ["feature"], by=["model_name"]),
+        lambda: run.report(pairs, "redundant_pairs", ["model_name", "rank"]),
+    )[0]
 
 
 def redundant_feature_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,9 +69,8 @@ def publish_feature_lists(run: Run) -> FeatureLists:
 def rank_features_mutual_info(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank each model's features by their mutual information with winning. Writes ``reports/mutual_information``."""
     run = Run(spark, data_dir, settings)
-    ranking = checkpoint(mutual_information(run.model_rows(run.fit_split), run.features()))
-    run.report(ranking, "mutual_information", ["rank"], by=["model_name"])
-    return ranking
+    ranking = mutual_information(run.model_rows(run.fit_split), run.features())
+    return run.report(ranking, "mutual_information", ["rank"], by=["model_name"])
 
 
 def encode_categories(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

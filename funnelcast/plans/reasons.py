@@ -134,11 +134,9 @@ class _Population:
         return published.withColumnRenamed("model_name", "model_used")
 
     def _publish(self, rows: DataFrame, report: str, order: Sequence[str], decimals: Mapping[str, int]) -> DataFrame:
-        rows, by = checkpoint(rows), ["direction", "model_name"]
-        present, _ = concurrently(
-            lambda: set(map(tuple, rows.select(*by).distinct().collect())),
-            lambda: self.run.report(rows, report, order, by, decimals),
-        )
+        by = ["direction", "model_name"]
+        rows = self.run.report(rows, report, order, by, decimals)
+        present = set(map(tuple, rows.select(*by).distinct().collect()))
         for direction in _DIRECTIONS[self.direction]:
             for model in self.bundles:
                 if (direction, model) not in present:

@@ -15,10 +15,10 @@ from funnelcast.functions.sql import quote, quote_all
 from funnelcast.models.bundle import Bundles
 from funnelcast.operators.cleaning import prepare_closed, prepare_open
 from funnelcast.operators.model_rows import model_rows, only_models
-from funnelcast.operators.ordering import sort_keys
+from funnelcast.operators.ordering import sort_stored
 from funnelcast.operators.splitting import with_period
 from funnelcast.operators.validation import rejected_rows, repeated_ids, valid_rows
-from funnelcast.runtime import concurrently, for_each, scratch_path, stored
+from funnelcast.runtime import checkpoint, concurrently, for_each, shared_folder, stored
 from funnelcast.settings import Settings
 from funnelcast.sources import files
 from funnelcast.sources.bundles import bundles_from_table, load_bundles
@@ -44,10 +44,9 @@ class Run:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.settings = settings
-        self.output_dir = str(settings.output_dir or scratch_path(spark, "run")).rstrip("/")
         self.id = require_plain_name(settings.run_id or f"{settings.today}-{uuid.uuid4().hex[:12]}")
         self.fit_split, self.held_out_split = ("train", "test") if self.reuses("datasets") else ("pool", "pool")
-        self.prediction_log = AppendLog(spark, self.path("prediction_log"))
+        self._own_folder = f"funnelcast/run-{uuid.uuid4().hex}"
         self._screened: dict[str, tuple[DataFrame, DataFrame]] = {}
         self._quarantined: set[str] = set()
 
@@ -57,7 +56,13 @@ class Run:
 
     def path(self, *parts: str) -> str:
         """A path inside the output folder."""
-        return "/".join([self.output_dir, *parts])
+        output_dir = self.settings.output_dir or f"{shared_folder(self.spark)}/{self._own_folder}"
+        return "/".join([str(output_dir).rstrip("/"), *parts])
+
+    @property
+    def prediction_log(self) -> AppendLog:
+        """The log to which every scoring run in this output folder appends."""
+        return AppendLog(self.spark, self.path("prediction_log"))
 
     def table(self, name: str) -> DataFrame:
         """An input table, held to its declared schema."""
@@ -160,17 +165,19 @@ class Run:
         self,
         rows: DataFrame,
         name: str,
-        order: Sequence[str] = (),
+        order: Sequence[str],
         by: Sequence[str] = (),
         decimals: Mapping[str, int] | None = None,
-    ) -> None:
-        """Publish rows as CSV under ``reports``, sorted by ``order``, with a folder for each value of ``by``."""
-        if order:
-            rows = rows.orderBy(*sort_keys([*by, *order]))
-        if decimals:
-            fixed = {name: f"CAST({name} AS DECIMAL(24, {places})) AS {name}" for name, places in decimals.items()}
-            rows = rows.selectExpr(*(fixed.get(column, column) for column in rows.columns))
-        write_csv(rows, self.path("reports", name), by)
+    ) -> DataFrame:
+        """Publish rows as CSV under ``reports``, sorted by ``order``, with a folder for each value of ``by``.
+
+        The rows are computed once, and returned without the cut to ``decimals`` that the file has.
+        """
+        rows = checkpoint(rows)
+        fixed = {key: f"CAST({key} AS DECIMAL(24, {places})) AS {key}" for key, places in (decimals or {}).items()}
+        lines = sort_stored(rows, [*by, *order]).selectExpr(*(fixed.get(column, column) for column in rows.columns))
+        write_csv(lines, self.path("reports", name), by)
+        return rows
 
     def _export_path(self, kind: str) -> str | None:
         if self.reuses("extracts"):

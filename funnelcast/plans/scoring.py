@@ -17,7 +17,7 @@ from funnelcast.plans.run import ResumableRun, Run
 from funnelcast.runtime import checkpoint, concurrently
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources import files
-from funnelcast.sources.csv_files import read_csv
+from funnelcast.sources.csv_files import read_csv, write_csv
 from funnelcast.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def scoring_steps(run: ResumableRun) -> DataFrame:
 
     def publish_ranking() -> DataFrame:
         ranked = with_rank(_sheet(run, scored), score_reports.BEST_FIRST)
-        run.step("publish_scores", lambda: run.report(ranked, "scores"))
+        run.step("publish_scores", lambda: write_csv(ranked, run.path("reports", "scores")))
         return ranked
 
     def log_scores() -> None:
@@ -60,7 +60,7 @@ def reassignment_alerts(spark: SparkSession, data_dir: str, settings: Settings =
     """List the open deals whose owner is a person who has left. Writes ``reports/alerts``."""
     run = Run(spark, data_dir, settings)
     alerts = checkpoint(score_reports.alerts(run.open_deals(), settings.today))
-    run.report(alerts, "alerts")
+    write_csv(alerts, run.path("reports", "alerts"))
     return alerts
 
 
@@ -72,9 +72,8 @@ def priority_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def publish_priority_list(run: Run, sheet: DataFrame) -> DataFrame:
     """Write the best deals of a score sheet in rank order."""
-    best = checkpoint(score_reports.priority_deals(sheet, run.settings.thresholds.priority_deals))
-    run.report(best, "priority_list")
-    return best
+    best = score_reports.priority_deals(sheet, run.settings.thresholds.priority_deals)
+    return run.report(best, "priority_list", ["rank"])
 
 
 def summarize_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,8 +100,7 @@ def segment_risk_summary(spark: SparkSession, data_dir: str, settings: Settings
 def publish_segment_risk(run: Run, sheet: DataFrame) -> DataFrame:
     """Write the segments of a score sheet, riskiest first within each vertical."""
     segments = score_reports.with_risk_rank(score_reports.segment_scores(sheet, run.settings.thresholds.min_bin))
-    run.report(segments, "segment_risk", ["vertical", "risk_rank"])
-    return segments
+    return run.report(segments, "segment_risk", ["vertical", "risk_rank"])
 
 
 def extreme_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -160,7 +158,7 @@ def _store_scores(run: Run) -> DataFrame:
     bundles, deals = _bundles_and_deals(run)
     scored, *_ = concurrently(
         lambda: write_table(_score_ungated(deals, bundles, deals.columns), run.path("scored"), {"model_name": MODELS}),
-        lambda: run.report(score_reports.alerts(deals, run.settings.today), "alerts"),
+        lambda: write_csv(score_reports.alerts(deals, run.settings.today), run.path("reports", "alerts")),
         lambda: run.quarantine("open"),
     )
     return scored

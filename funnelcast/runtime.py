@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -20,22 +21,21 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 Batches = Iterator[pa.RecordBatch]
 
+_registering = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, registered as the context's checkpoint folder.
 
     It comes from ``spark.checkpoint.dir``. Only a single-machine session may leave that unset.
     """
-    context = spark.sparkContext
-    registered = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or registered
-    if not folder:
-        if not context.master.startswith("local"):
-            raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="funnelcast-")
-    if not registered:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    with _registering:
+        if not context.getCheckpointDir():
+            if not folder and not context.master.startswith("local"):
+                raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="funnelcast-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -52,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, keep_extra: bool =
 
 
 def _header_key(header: str) -> str:
-    return header.strip().lower().removesuffix("__c").replace("_", "")
+    return header.strip(' "\N{BYTE ORDER MARK}').lower().removesuffix("__c").replace("_", "")
 
 
 def _typed_cell(name: str, declared: str) -> str:

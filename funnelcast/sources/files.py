@@ -37,10 +37,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(target).isDirectory()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Size of a file, or of everything in a folder."""
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below ``path``, and their size in bytes."""
     system, target = _resolve(spark, path)
-    return system.getContentSummary(target).getLength()
+    summary = system.getContentSummary(target)
+    return summary.getFileCount(), summary.getLength()
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -49,6 +50,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target)) if system.exists(target) else []
 
 
+def complete_children(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of the subfolders into which a Spark write ran to its end."""
+    system, pattern = _resolve(spark, f"{folder}/*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern))
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write one JSON document, replacing an earlier one."""
     content = json.dumps(value, indent=2, ensure_ascii=False).encode()

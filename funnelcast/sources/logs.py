@@ -38,8 +38,7 @@ class AppendLog:
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        folders = [f"{self.folder}/{name}" for name in files.children(self.spark, self.folder)]
-        finished = [folder for folder in folders if files.is_complete(self.spark, folder)]
+        finished = [f"{self.folder}/{name}" for name in files.complete_children(self.spark, self.folder)]
         if not finished:
             raise MissingInputError(f"nothing has been logged at {self.folder}")
         return self.spark.read.parquet(*finished)
@@ -61,21 +60,21 @@ class KeyedTable:
     merge: Mapping[str, str]
     rewrite_every: int = 16
 
-    def has(self, batch: str) -> bool:
-        """Whether a batch of this name has been applied."""
-        return any(name.split(".")[2] == batch and self._finished(name) for name in self._versions())
+    def batches(self) -> list[str]:
+        """The names of the batches that have been applied, in that order."""
+        return [version.split(".")[2] for version in files.complete_children(self.spark, self.folder)]
 
     def upsert(self, rows: DataFrame, batch: str) -> bool:
         """Update the keys that exist and insert the others. Tells whether the batch was new."""
-        if self.has(require_plain_name(batch)):
+        if require_plain_name(batch) in self.batches():
             return False
         current = self._current()
         rows = rows.select(*self.key, *self.merge)
         rewrite = len(current) >= self.rewrite_every
         if rewrite:
             rows = rows.unionByName(rows.sparkSession.read.parquet(*current))
-        name = f"{len(self._versions()):09d}.{'full' if rewrite or not current else 'changes'}.{batch}"
-        self._combine(rows).write.parquet(f"{self.folder}/{name}")
+        attempt, kind = len(files.children(self.spark, self.folder)), "full" if rewrite or not current else "changes"
+        self._combine(rows).write.parquet(f"{self.folder}/{attempt:09d}.{kind}.{batch}")
         return True
 
     def read(self) -> DataFrame:
@@ -89,17 +88,8 @@ class KeyedTable:
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*named(**{name: f"{how}({name})" for name, how in self.merge.items()}))
 
-    def _versions(self) -> list[str]:
-        return [name for name in files.children(self.spark, self.folder) if name[0].isdigit()]
-
-    def _finished(self, name: str) -> bool:
-        return files.is_complete(self.spark, f"{self.folder}/{name}")
-
     def _current(self) -> list[str]:
         """The folders of the last full version and of the changes since."""
-        folders = []
-        for name in filter(self._finished, reversed(self._versions())):
-            folders.append(f"{self.folder}/{name}")
-            if name.split(".")[1] == "full":
-                break
-        return folders
+        versions = files.complete_children(self.spark, self.folder)
+        last_full = max((place for place, version in enumerate(versions) if ".full." in version), default=0)
+        return [f"{self.folder}/{version}" for version in versions[last_full:]]

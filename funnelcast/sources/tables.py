@@ -1,6 +1,5 @@
 """Input tables in any supported format, and the Parquet tables that jobs hand to each other."""
 
-import math
 from collections.abc import Mapping, Sequence
 from itertools import product
 
@@ -13,7 +12,7 @@ from funnelcast.sources import files
 from funnelcast.sources.csv_files import read_csv
 from funnelcast.sources.schemas import TABLES, Schema, conform, with_id_type
 
-_BYTES_WORTH_A_TASK = 256 * 1024
+_BYTES_WORTH_A_TASK = 200 * 1024
 _BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
 
 
@@ -50,11 +49,10 @@ def read_source(
 def spread(rows: DataFrame, path: str, unique_key: str) -> DataFrame:
     """Deal rows out to the cores that a scan of ``path`` would leave idle. Large inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = files.size_in_bytes(rows.sparkSession, path)
-    tasks = min(cores, math.ceil(size / _BYTES_WORTH_A_TASK))
-    if size / _BYTES_PER_SCAN_TASK >= tasks / 2 or len(rows.inputFiles()) >= tasks:
-        return rows
-    return rows.repartition(tasks, unique_key)
+    n_files, size = files.extent(rows.sparkSession, path)
+    scan_tasks = max(n_files, size // _BYTES_PER_SCAN_TASK)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, unique_key) if tasks > 2 * scan_tasks else rows
 
 
 def write_table(rows: DataFrame, folder: str, parts: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
@@ -75,12 +73,12 @@ def write_table(rows: DataFrame, folder: str, parts: Mapping[str, Sequence[str]]
 def replace_parts(rows: DataFrame, folder: str, column: str, values: Sequence[object]) -> DataFrame:
     """Replace the given partitions of a Parquet table, leave all others alone, and return the new ones."""
     spark = rows.sparkSession
-    for value in values:
-        part = part_folder(folder, {column: value})
-        if files.exists(spark, part):
-            # A dynamic overwrite would keep the old rows of a partition that has no new ones.
-            rows.drop(column).limit(0).write.mode("overwrite").parquet(part)
+    before = {part: files.children(spark, part) for part in (part_folder(folder, {column: value}) for value in values)}
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(folder)
+    for part, old_files in before.items():
+        if old_files and files.children(spark, part) == old_files:
+            # A dynamic overwrite keeps the old rows of a partition that has no new ones.
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(part)
     table = spark.read.schema(rows.schema).parquet(folder)
     return table.where(F.col(column).isin(*values)).select(*rows.columns)
 

@@ -13,7 +13,8 @@ from funnelcast.sources import files
 from funnelcast.sources.schemas import TABLES, Schema, conform, with_id_type
 from funnelcast.sources.tables import read_source, table_path
 
-Sink = Callable[[DataFrame, str], object]
+# Takes a batch and its name, and tells whether the batch was new to it.
+Sink = Callable[[DataFrame, str], bool]
 
 _BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
 
@@ -48,10 +49,10 @@ class StreamRun(Run):
         if settings.source_format != "parquet" or not files.is_folder(self.spark, folder):
             folder = self.path("feeds", name)
             if not files.is_complete(self.spark, folder):
-                tasks = max(settings.stream_batches, table.rdd.getNumPartitions())
-                table.repartition(tasks).write.mode("overwrite").parquet(folder)
+                rows_per_file = math.ceil(table.count() / settings.stream_batches)
+                table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
             table = self.spark.read.schema(table.schema).parquet(folder)
-        self._feed_bytes[name] = files.size_in_bytes(self.spark, folder)
+        self._feed_bytes[name] = files.extent(self.spark, folder)[1]
         files_per_batch = max(math.ceil(len(table.inputFiles()) / settings.stream_batches), 1)
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
         # By default the source ignores files that are a week older than the newest one it has seen.
@@ -59,9 +60,15 @@ class StreamRun(Run):
 
     def catch_up(self, name: str, stream: DataFrame, sink: Sink) -> None:
         """Pass every batch that has arrived to ``sink``, with a name that a replayed batch keeps, and return."""
+
+        def deliver(rows: DataFrame, number: int) -> None:
+            if not sink(rows, f"{name}-{number}"):
+                # The state of a replayed batch is committed only if its rows are computed again.
+                rows.write.format("noop").mode("append").save()
+
         with self._state_settings():
             query = (
-                stream.writeStream.foreachBatch(lambda rows, number: sink(rows, f"{name}-{number}"))
+                stream.writeStream.foreachBatch(deliver)
                 .option("checkpointLocation", self.path("stream_progress", name))
                 .trigger(availableNow=True)
                 .start()

@@ -89,12 +89,11 @@ def stream_stage_task_counts(spark: SparkSession, data_dir: str, settings: Setti
     tasks, visits = concurrently(lambda: _new_tasks(run.feed("tasks"), settings), stored_visits)
     key = ["opportunity_id", "stage_number", "subtype"]
     table = KeyedTable(spark, run.path("stage_task_counts"), key, {"n_tasks": "sum", "last_activity": "max"})
-    names = {"activity_kind": "subtype", "task_total": "n_tasks", "last_moment": "last_activity"}
 
-    def credit(batch: DataFrame, name: str) -> None:
+    def credit(batch: DataFrame, name: str) -> bool:
         # The timeline reads the batch three times, and needs the adaptive execution that a stateful query lacks.
-        arrived = stored(batch, reader=spark)
-        table.upsert(activity.task_matches(visits, arrived, ["activity_kind"]).withColumnsRenamed(names), name)
+        matches = activity.task_matches(visits, stored(batch, reader=spark)).selectExpr("*", "inline(by_subtype)")
+        return table.upsert(matches.where("n_tasks > 0"), name)
 
     run.catch_up("stage-task-counts", tasks, credit)
     return table.read()
