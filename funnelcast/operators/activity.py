@@ -87,7 +87,10 @@ def task_matches(visits: DataFrame, tasks: DataFrame) -> DataFrame:
     return (
         totals_between(events, touched, ["account_id"], by, list(counts), list(times))
         .selectExpr(
-            *by, f"{' + '.join(counts)} AS task_total", "call_count AS call_total", f"array({', '.join(entries)}) AS by_subtype"
+            *by,
+            f"{' + '.join(counts)} AS task_total",
+            "call_count AS call_total",
+            f"array({', '.join(entries)}) AS by_subtype",
         )
         .where("task_total > 0")
     )

@@ -2,8 +2,8 @@
 
 Joining an account's activities to its deals' stage visits compares every pair, which is quadratic for a
 house account. Here each question is a probe placed on the account's timeline, and its answer is a running
-total, so the work is linear. The timeline is taken in two steps, neither of which lets one key fill a task:
-whole days, of which a key has no more than the calendar, and then the hours of each single day.
+total, so the work is linear. The timeline is taken in two steps, so that a busy key is spread over many tasks:
+first its totals per day, of which there are no more than the calendar has, and then each day on its own.
 """
 
 from collections.abc import Sequence

@@ -30,8 +30,8 @@ def with_outcomes(entries: DataFrame, settled: DataFrame) -> DataFrame:
 
 def last_entries(entries: DataFrame) -> DataFrame:
     """Each deal's latest entry."""
-    numbered = entries.selectExpr("*", "row_number() OVER (PARTITION BY opportunity_id ORDER BY scored_at DESC) AS _age")
-    return numbered.where("_age = 1").drop("_age")
+    newest_first = "PARTITION BY opportunity_id ORDER BY scored_at DESC"
+    return entries.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age").where("_age = 1").drop("_age")
 
 
 def calibration_by_lead_time(resolved: DataFrame) -> DataFrame:

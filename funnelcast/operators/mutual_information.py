@@ -114,10 +114,13 @@ def _small_cell_evidence(cells: DataFrame, values: DataFrame) -> DataFrame:
     cell = [*_FEATURE, "label", "position", "own", "needed", "rim_own"]
     probes = _with_radius(cells.select(*_FEATURE, "label", "position", "own")).selectExpr(
         *cell,
-        "stack(4, low, -1, 0, -1, low, 1, -1, 1, high, -1, 1, -1, high, 1, 0, 1)"
-        " AS (place, side, inside_sign, rim_sign)",
+        """stack(4, low,  -1,  0, -1,
+                    low,   1, -1,  1,
+                    high, -1,  1, -1,
+                    high,  1,  0,  1) AS (place, side, inside_sign, rim_sign)""",
     )
-    line = union_all(probes.where("place IS NOT NULL"), values.selectExpr(*_FEATURE, "position AS place", "0 AS side", "n"))
+    marks = values.selectExpr(*_FEATURE, "position AS place", "0 AS side", "n")
+    line = union_all(probes.where("place IS NOT NULL"), marks)
     share = "needed / (rim_own + 1)"
     return (
         with_running_totals(line, _FEATURE, ["place", "side"], {"passed": "coalesce(n, 0)"})

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.functions.sql import named, sums
+from funnelcast.functions.sql import sums
 from funnelcast.runtime import checkpoint, local_frame, union_all
 
 
@@ -25,7 +25,7 @@ def sort_keys(order: Sequence[str]) -> list[Column]:
 
 def sort_stored(checkpointed: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort checkpointed rows. Those that fit one block, as most reports do, need no sample and no shuffle."""
-    sort = checkpointed.sortWithinPartitions if _is_one_block(checkpointed) else checkpointed.orderBy
+    sort = checkpointed.sortWithinPartitions if _block_count(checkpointed) <= 1 else checkpointed.orderBy
     return sort(*sort_keys(order))
 
 
@@ -37,7 +37,7 @@ def with_rank(rows: DataFrame, order: Sequence[str], name: str = "rank") -> Data
         .sortWithinPartitions(*keys)
         .selectExpr("*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _slot")
     )
-    if _is_one_block(placed):
+    if _block_count(placed) <= 1:
         return placed.selectExpr(*rows.columns, f"_slot + 1 AS {name}")
     shifts, earlier_rows = [], 0
     for block, first_slot, size in sorted(placed.groupBy("_block").agg(F.min("_slot"), F.count("*")).collect()):
@@ -67,8 +67,10 @@ def with_running_totals(
         )
     )
     timeline = blocks.selectExpr("*", "true AS _is_row")
-    if not _is_one_block(blocks):
-        timeline = union_all(timeline, _carried_in(blocks, group, list(running), list(totals)))
+    if (n_blocks := _block_count(blocks)) > 1:
+        openings = _carried_in(blocks, group, list(running), list(totals))
+        # Hashing would send several blocks to some tasks and none to others.
+        timeline = union_all(timeline, openings).repartitionById(n_blocks, "_block")
     in_block = f"PARTITION BY {', '.join([*group, '_block'])} ORDER BY {', '.join(['_is_row', *order])}"
     up_to = f"{in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     summed = timeline.selectExpr(
@@ -116,5 +118,5 @@ def _carried_in(blocks: DataFrame, group: Sequence[str], running: list[str], tot
     )
 
 
-def _is_one_block(checkpointed: DataFrame) -> bool:
-    return checkpointed.rdd.getNumPartitions() <= 1
+def _block_count(checkpointed: DataFrame) -> int:
+    return checkpointed.rdd.getNumPartitions()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.columns import COUNTS, NUMBERS, TEXTS
 from funnelcast.errors import SettingsError
-from funnelcast.functions.dates import midnight, month_start
+from funnelcast.functions.dates import month_start
 from funnelcast.functions.deals import owner_has_left
 from funnelcast.functions.sql import array_of, quote, quote_all
 from funnelcast.functions.states import state_code

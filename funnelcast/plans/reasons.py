@@ -89,7 +89,8 @@ def reason_briefing(
     require_choice("population", population, populations)
     deals = populations[population](Run(spark, data_dir, settings), direction, with_values=True)
     deals = replace(deals, explained=checkpoint(deals.explained))
-    segments, bins, *_ = concurrently(deals.by_segment, deals.by_bin, *([deals.by_deal] if population == "open" else []))
+    per_deal = [deals.by_deal] if population == "open" else []
+    segments, bins, *_ = concurrently(deals.by_segment, deals.by_bin, *per_deal)
     key = [*explanations.SEGMENT, "feature"]
     strongest = bins.where("bin_rank = 1").selectExpr(*key, "bin", "n AS bin_n", "mean_shap AS bin_mean_shap")
     return segments.join(strongest, key)
@@ -147,7 +148,8 @@ class _Population:
 def _historical(run: Run, direction: str, with_values: bool = False) -> _Population:
     require_choice("direction", direction, _DIRECTIONS)
     bundles, rows = run.bundles_and_rows(run.fit_split)
-    rows = _in_direction(rows.withColumn("initiative", initiative_label()), "IF(label_won = 1, 'win', 'loss')", direction)
+    rows = rows.withColumn("initiative", initiative_label())
+    rows = _in_direction(rows, "IF(label_won = 1, 'win', 'loss')", direction)
     explained = explain(rows, bundles, ["direction", "vertical", "initiative", "sample_weight"], with_values)
     return _Population(run, "historical", direction, bundles, explained)
 

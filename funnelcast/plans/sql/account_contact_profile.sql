@@ -20,6 +20,7 @@ SELECT account_id, count(*) AS active_contact_count,
        count(*) FILTER (role = 'marketing') AS jobcat_marketing_count,
        count(*) FILTER (role = 'vertical') AS jobcat_vertical_role_count,
        count(*) FILTER (role IS NULL) AS jobcat_unknown_count,
-       first(lead_source ORDER BY same_source DESC, lead_source) FILTER (lead_source IS NOT NULL) AS dominant_lead_source
+       first(lead_source ORDER BY same_source DESC, lead_source) FILTER (lead_source IS NOT NULL)
+           AS dominant_lead_source
 FROM active
 GROUP BY account_id

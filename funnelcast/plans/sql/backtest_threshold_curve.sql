@@ -2,7 +2,8 @@
 WITH counted AS (
     SELECT DISTINCT model_used, win_probability AS threshold,
            sum(label_won) OVER from_top AS hits, sum(1 - label_won) OVER from_top AS false_alarms,
-           sum(label_won) OVER (PARTITION BY model_used) AS won, sum(1 - label_won) OVER (PARTITION BY model_used) AS lost
+           sum(label_won) OVER (PARTITION BY model_used) AS won,
+           sum(1 - label_won) OVER (PARTITION BY model_used) AS lost
     FROM resolved_entries
     WINDOW from_top AS (PARTITION BY model_used ORDER BY win_probability DESC)
 )

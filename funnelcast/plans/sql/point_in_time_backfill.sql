@@ -17,5 +17,6 @@ SELECT as_of::DATE AS as_of, opportunity_id, current_stage, max_stage_reached,
 FROM states
 ANTI JOIN close_rows ON close_rows.opportunity_id = states.opportunity_id AND close_time < as_of
 LEFT JOIN activities
-  ON activities.account_id = states.account_id AND moment >= true_cycle_start AND moment < as_of AND created_date < as_of
+  ON activities.account_id = states.account_id
+ AND moment >= true_cycle_start AND moment < as_of AND created_date < as_of
 GROUP BY ALL

@@ -23,7 +23,8 @@ WITH turnings AS (
 ), leaf_shapley AS (
     SELECT model_name, tree_id, path_splits, path_lefts, position,
            sum(worth / gamma(n_players + 1) * CASE WHEN coalition & player > 0
-               THEN gamma(size) * gamma(n_players - size + 1) ELSE -gamma(size + 1) * gamma(n_players - size) END) AS part
+               THEN gamma(size) * gamma(n_players - size + 1)
+               ELSE -gamma(size + 1) * gamma(n_players - size) END) AS part
     FROM games
     JOIN players USING (model_name, tree_id, leaf_id, turning)
     JOIN model_features USING (model_name, feature)

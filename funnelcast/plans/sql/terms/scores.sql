@@ -1,7 +1,8 @@
 -- uses: row_turns, leaf_paths
 -- The `inputs` with their scores. A row reaches the leaf whose path agrees with its turns.
 WITH leaves AS (
-    SELECT model_name, tree_id, leaf_value, bit_or(node_bit) AS path_splits, bit_or(node_bit * goes_left::INT) AS path_lefts
+    SELECT model_name, tree_id, leaf_value,
+           bit_or(node_bit) AS path_splits, bit_or(node_bit * goes_left::INT) AS path_lefts
     FROM leaf_paths
     GROUP BY model_name, tree_id, leaf_id, leaf_value
 ), reached AS (

@@ -45,7 +45,7 @@ class CrmRules:
 
 @dataclass(frozen=True)
 class Windows:
-    """Close dates, inclusive, of the deals to learn from (the pool) and to judge on (eval)."""
+    """Close dates, inclusive, of the deals to learn from (the pool) and to measure on (eval)."""
 
     train_cutoff: date = date(2026, 7, 31)
     eval_start: date = date(2026, 8, 1)

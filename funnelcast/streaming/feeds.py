@@ -2,12 +2,14 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.plans.run import Run
+from funnelcast.runtime import Batches, map_batches
 from funnelcast.settings import Settings
 from funnelcast.sources import files
 from funnelcast.sources.schemas import TABLES, Schema, conform, with_id_type
@@ -29,6 +31,20 @@ _STATE_ON_DISK = {
 _starting = threading.Lock()
 
 
+def first_arrivals(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Each row only when its ``key``, or else the whole row, is seen for the first time.
+
+    Spark's streaming deduplication shuffles every copy to the task that owns the key. Dropping the copies
+    within each Arrow batch beforehand keeps a flood of one row from ending up there.
+    """
+    return map_batches(stream, _without_copies, stream.schema).dropDuplicates(key)
+
+
+def _without_copies(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 class StreamRun(Run):
     """A run whose inputs are streams. Its progress is kept in the output folder, so the next run goes on from it."""
 

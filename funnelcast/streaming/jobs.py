@@ -19,7 +19,7 @@ from funnelcast.runtime import concurrently, for_each, stored, union_all
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources.logs import AppendLog, KeyedTable
 from funnelcast.sources.schemas import EXPORTS
-from funnelcast.streaming.feeds import StreamRun
+from funnelcast.streaming.feeds import StreamRun, first_arrivals
 
 
 def stream_score_open_deals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -135,17 +135,25 @@ def stream_latest_scores(spark: SparkSession, data_dir: str, settings: Settings
     return table.read().select("opportunity_id", *(f"latest.{name}" for name in latest), "first_scored_at", "log_rows")
 
 
-def stream_prediction_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Pair predictions with later closes, whichever arrives first. Appends to ``prediction_outcomes``."""
+def stream_prediction_outcomes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, lanes: int = 4
+) -> DataFrame:
+    """Pair predictions with later closes, whichever arrives first. Appends to ``prediction_outcomes``.
+
+    A deal's predictions are salted into ``lanes``, each of which gets a copy of its close, so that a deal with
+    very many does not fill one task. The number must stay the same for as long as the stream's state is kept.
+    """
     run = StreamRun(spark, data_dir, settings)
     log, stages = for_each(["prediction_log", "stage_history"], run.feed).values()
     predictions = log.select("opportunity_id", "scored_at", "model_used", "model_trained_at", "win_probability")
     outcomes = history.close_rows(stages, settings.crm).where("close_time IS NOT NULL")
+    in_every_lane = first_arrivals(outcomes).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     pairs = (
-        predictions.distinct()
-        .join(outcomes.distinct(), "opportunity_id")
+        first_arrivals(predictions)
+        .selectExpr("*", f"pmod(hash(scored_at, win_probability), {lanes}) AS lane")
+        .join(in_every_lane, ["opportunity_id", "lane"])
         .selectExpr(
-            "*",
+            "* EXCEPT (lane)",
             "datediff(close_time, scored_at) AS lead_days",
             f"(win_probability > {double(settings.thresholds.win_probability)}) = (label_won = 1) AS is_correct",
         )
@@ -162,4 +170,4 @@ def _placed(activities: DataFrame) -> DataFrame:
 
 def _new_tasks(tasks: DataFrame, settings: Settings) -> DataFrame:
     """Completed tasks that have an account and a time, each on its first arrival only."""
-    return _placed(activity.completed_tasks(tasks, settings.crm)).dropDuplicates(["task_id"]).drop("task_id")
+    return first_arrivals(_placed(activity.completed_tasks(tasks, settings.crm)), ["task_id"]).drop("task_id")

@@ -18,7 +18,10 @@ from tests.comparing import stated_result
 from tests.sample_tables import write_rough_copy
 
 # Sample data fits one task. These settings make Spark treat it like data that does not.
-LIKE_A_CLUSTER = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture(scope="session")
@@ -110,9 +113,11 @@ def run_side_by_side(spark):
     """Runs jobs at the same time, since on small tables they mostly wait. A failure shows in the job's own test."""
 
     def run(names, data_dir: str, call=lambda job, spark, data_dir: job(spark, data_dir)) -> Outputs:
-        jobs = all_jobs()
+        def result(name: str) -> pa.Table:
+            return call(all_jobs()[name], spark, data_dir).toArrow()
+
         with ThreadPoolExecutor(5) as pool:
-            results = {name: pool.submit(lambda job: call(job, spark, data_dir).toArrow(), jobs[name]) for name in names}
+            results = {name: pool.submit(result, name) for name in names}
         return Outputs(data_dir, results)
 
     return run

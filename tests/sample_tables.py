@@ -19,7 +19,7 @@ _ALWAYS_FILLED = ("export_kind", "model_used", "model_trained_at", "raw_score",
 
 # Deliberately corrupted cells, made up for the tests.
 _ODD_COUNTS = ["1e999", "1f", "0x10", "-1e1", "\t2", "2\n", ".5", "7.", "+3", "-0", "Infinity", "\N{SUPERSCRIPT TWO}"]
-_ODD_TEXTS = ["", " ", "N/A", "ALL", "it's \"so\", \\ or\nnot", "\N{EM SPACE}Civic\N{NO-BREAK SPACE}", "${x}", "\U0001f600"]
+_ODD_TEXTS = ["", " ", "N/A", "ALL", "it's \"so\", \\ or\nnot", "\N{EM SPACE}Civic\xa0", "${x}", "\U0001f600"]
 
 
 def write_copy(source: str, target: Path, **changes: Callable[[pa.Table], pa.Table]) -> str:

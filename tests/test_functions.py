@@ -80,7 +80,8 @@ def test_fiscal_year_starts_in_february(frame):
     closes = frame("x timestamp_ntz", [(datetime(day.year, day.month, day.day, 23, 59),) for day in days])
     periods = closes.select(dates.fiscal_year("x").alias("year"), dates.fiscal_quarter("x").alias("quarter"))
     labels = dict(zip(days, (row[0] for row in periods.select(dates.quarter_label("year", "quarter")).collect())))
-    assert [labels[date(2026, *day)] for day in ((1, 31), (2, 1), (7, 31), (8, 1))] == "FY25Q4 FY26Q1 FY26Q2 FY26Q3".split()
+    edges = [date(2026, 1, 31), date(2026, 2, 1), date(2026, 7, 31), date(2026, 8, 1)]
+    assert [labels[day] for day in edges] == ["FY25Q4", "FY26Q1", "FY26Q2", "FY26Q3"]
     assert labels == {day: dates.quarter_name(day) for day in days}
     assert dates.quarter_start(date(2026, 1, 31), -1) == date(2025, 8, 1)
 

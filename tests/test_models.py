@@ -21,7 +21,8 @@ from tests import brute_force
 
 SECTORS = ("Chain", "Guild", "Municipal")
 FEATURES = ("sector", "amount", "headcount", "cycle_length_days", "never_used")
-DEALS = "model_name string, number int, sector string, amount double, headcount double, cycle_length_days int, never_used int"
+DEALS = """model_name string, number int,
+    sector string, amount double, headcount double, cycle_length_days int, never_used int"""
 HELD_OUT = "model_name string, raw_score double, label_won int, sample_weight double"
 
 
@@ -49,7 +50,8 @@ def random_bundle(name: str, depths: list[int], random: np.random.Generator) ->
 
     for tree, depth in enumerate(depths):
         grow(tree, count(), depth)
-    return Bundle(name, datetime(2026, 9, 27, 2, 30), 100, FEATURES, {"sector": SECTORS}, tuple(nodes), Sigmoid(0.9, -0.7))
+    trained_at = datetime(2026, 9, 27, 2, 30)
+    return Bundle(name, trained_at, 100, FEATURES, {"sector": SECTORS}, tuple(nodes), Sigmoid(0.9, -0.7))
 
 
 @pytest.fixture(scope="module")

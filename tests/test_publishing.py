@@ -93,14 +93,15 @@ def test_empty_eval_period_warns_but_still_has_datasets(spark, small_tables, set
 
 
 def test_strict_mode_stops_with_the_number_of_invalid_rows(spark, rough_tables, settings, output):
-    rejected = {row["export_kind"]: row["rejected_rows"] for row in stated_result(rough_tables, "validate_exports").to_pylist()}
+    rejected = stated_result(rough_tables, "validate_exports").to_pandas().set_index("export_kind").rejected_rows
     with pytest.raises(DataQualityError, match=f"^{rejected['open']} rows of the open export"):
         scoring.score_open_deals(spark, rough_tables, replace(settings, strict=True))
     assert not (output / "scored").exists()
 
 
 def test_all_missing_export_columns_are_named(spark, small_tables, tmp_path):
-    tables = write_copy(small_tables, tmp_path, deal_exports=lambda table: table.drop(["label_won", "days_open", "sector"]))
+    dropped = ["label_won", "days_open", "sector"]
+    tables = write_copy(small_tables, tmp_path, deal_exports=lambda table: table.drop(dropped))
     with pytest.raises(MissingColumnsError, match="label_won, sector.*days_open, sector"):
         preparation.validate_exports(spark, tables)
 
@@ -129,7 +130,8 @@ def test_reasons_need_published_scores_if_those_are_reused(spark, small_tables,
 
 def test_csv_exports_with_text_ids_score_like_the_table(spark, small_tables, settings, output):
     preparation.export_csv_round_trip(spark, small_tables, settings)
-    from_files = scoring.priority_list(spark, small_tables, Settings(exports_dir=str(output / "exports"), id_type="string"))
+    with_text_ids = Settings(exports_dir=str(output / "exports"), id_type="string")
+    from_files = scoring.priority_list(spark, small_tables, with_text_ids)
     expected = stated_result(small_tables, "priority_list")
     assert_same_rows(from_files.toArrow().cast(expected.schema), expected)
     assert dict(from_files.dtypes)["opportunity_id"] == "string"

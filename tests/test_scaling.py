@@ -24,20 +24,22 @@ def plan_of(rows, capsys) -> str:
 @pytest.fixture(scope="module")
 def grouped(spark):
     """3,000 rows in shuffled order: two thirds in one group, the rest in small groups and a null one."""
-    return spark.range(3000).selectExpr("IF(id % 3 > 0, 0, nullif(id % 11, 4)) AS team", "id * 37 % 3001 AS place", "id")
+    team = "IF(id % 3 > 0, 0, nullif(id % 11, 4))"
+    return spark.range(3000).selectExpr(f"{team} AS team", "id * 37 % 3001 AS place", "id")
 
 
 def test_running_totals_continue_across_blocks(grouped):
     found = with_running_totals(grouped, ["team"], ["place DESC"], {"so_far": "id"}, {"size": "1"}).toPandas()
     found = found.sort_values("place", ascending=False)
     teams = found.groupby("team", dropna=False).id
-    assert len(found) == 3000 and (found.so_far == teams.cumsum()).all() and (found["size"] == teams.transform("size")).all()
+    assert len(found) == 3000 and (found.so_far == teams.cumsum()).all()
+    assert (found["size"] == teams.transform("size")).all()
 
 
 def test_one_large_group_is_spread_over_tasks(grouped):
     summed = with_running_totals(grouped.where("team = 0"), ["team"], ["place"], {"so_far": "1"})
     tasks = summed.groupBy(F.spark_partition_id()).agg(F.count("so_far").alias("rows")).toPandas()
-    assert tasks.rows.max() < 0.55 * tasks.rows.sum()
+    assert tasks.rows.max() < 0.2 * tasks.rows.sum()
 
 
 def test_ranks_have_no_gaps_and_follow_the_stored_order(grouped):
@@ -85,8 +87,8 @@ def test_interval_totals_equal_a_comparison_of_all_pairs(frame):
 
     expected = {}
     for number, key, start, end, visits in spans:
-        inside = [event for event in events if key and end and event[1] and event[0] == key and start <= event[1] <= end]
-        expected[number] = (visits, visits * sum(n for *_, n in inside), max((at for _, at, _ in inside), default=None))
+        inside = [(at, n) for owner, at, n in events if key and end and at and owner == key and start <= at <= end]
+        expected[number] = (visits, visits * sum(n for _, n in inside), max((at for at, _ in inside), default=None))
     found = totals_between(event_rows, span_rows, ["key"], ["number"], ["n"], ["last"]).collect()
     assert {row.number: row[1:] for row in found} == expected
 

@@ -53,7 +53,8 @@ def test_command_line_passes_on_model_and_direction(spark, small_tables, tmp_pat
     assert main(["historical_segment_reasons", *folders, "--model", "suspect", "--direction", "win"]) == 0
     (report,) = (tmp_path / "reports" / "historical_reasons").glob("*/*")
     assert report.parts[-2:] == ("direction=win", "model_name=suspect")
-    assert len(read_report(report)) == spark.read.parquet(str(tmp_path / "results" / "historical_segment_reasons")).count()
+    result = spark.read.parquet(str(tmp_path / "results" / "historical_segment_reasons"))
+    assert len(read_report(report)) == result.count()
 
 
 def test_command_line_reports_a_missing_input_without_a_traceback(spark, tmp_path, caplog):

@@ -22,7 +22,8 @@ def failing(frame):
 
 def test_csv_keeps_awkward_text_full_precision_and_wall_clock_times(spark, frame, tmp_path):
     # Deliberately awkward cells, made up for the test.
-    texts = ["a,b", '"', '""x"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "cr\r", "\n", " pad\t", "#note", "春 é", " NA"]
+    texts = ["a,b", '"', '""x"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "cr\r", "\n"]
+    texts += [" pad\t", "#note", "春 é", " NA"]
     skipped_by_daylight_saving = datetime(2026, 9, 27, 2, 30, 0, 123456)
     schema = {"id": "bigint", "text": "string", "amount": "double", "closed": "timestamp_ntz"}
     rows = [(2**62 + n, text, 1e-7 / 3**n, skipped_by_daylight_saving) for n, text in enumerate([*texts, *NULL_WORDS])]

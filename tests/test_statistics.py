@@ -137,7 +137,10 @@ def test_small_strata_merge_by_outcome_and_then_entirely():
 
 def test_split_depends_on_the_seed_but_not_on_row_order(spark):
     deals = spark.range(503).selectExpr(
-        "id AS opportunity_id", "'pool' AS period", "'FY26Q1' AS fy_quarter", "IF(id % 7 = 0, 'Won', 'Lost') AS outcome_type"
+        "id AS opportunity_id",
+        "'pool' AS period",
+        "'FY26Q1' AS fy_quarter",
+        "IF(id % 7 = 0, 'Won', 'Lost') AS outcome_type",
     )
 
     def held_out(rows, seed):

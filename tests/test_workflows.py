@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from funnelcast.columns import METADATA, MODELS
-from funnelcast.plans import explanations, monitoring, reasons, scoring, workflows
+from funnelcast.plans import explanations, monitoring, preparation, reasons, scoring, workflows
 from funnelcast.settings import REUSABLE, Boosting, Settings
 from funnelcast.sources.bundles import load_bundles
 from funnelcast.sources.schemas import EXPORTS
@@ -51,9 +51,10 @@ def test_resumed_scoring_run_equals_an_unbroken_one_and_is_logged_once(spark, ro
 @pytest.fixture(scope="module")
 def refreshed(spark, medium_tables, tmp_path_factory):
     """A quarterly refresh with small models, stopped after training and resumed."""
-    settings = Settings(output_dir=str(tmp_path_factory.mktemp("refresh")), boosting=Boosting(trees=5, learning_rate=0.3))
+    job, output = workflows.quarterly_refresh_run, tmp_path_factory.mktemp("refresh")
+    settings = Settings(output_dir=str(output), boosting=Boosting(trees=5, learning_rate=0.3))
     finished = ["publish_extract", "publish_datasets", "publish_feature_lists", "publish_models"]
-    deals = stop_and_resume(workflows.quarterly_refresh_run, spark, medium_tables, settings, "publish_evaluation", finished)
+    deals = stop_and_resume(job, spark, medium_tables, settings, "publish_evaluation", finished)
     return replace(settings, reuse=REUSABLE), deals.toPandas()
 
 
@@ -73,7 +74,7 @@ def test_refresh_saves_bundles_with_the_selected_features_and_logs_both_learners
         bundle = load_bundles(spark, str(output / "models"), [model])[model]
         assert list(bundle.features) == json.loads((output / "features" / f"{model}.json").read_text())
         assert not METADATA.intersection(bundle.features) and bundle.calibrator.slope > 0
-        assert bundle.n_train_rows == spark.read.parquet(str(output / f"datasets/model_name={model}/split=train")).count()
+        assert bundle.n_train_rows == preparation.load_dataset(spark, str(output), model, "train").count()
     logged = spark.read.parquet(str(output / "run_log")).where("key = 'roc_auc'").collect()
     assert sorted((row.model_name, row.learner) for row in logged) == [
         (model, learner) for model in sorted(MODELS) for learner in ("boosted_trees", "logistic")
