@@ -18,6 +18,7 @@ from funnelcast.plans import (
     extraction,
     features,
     monitoring,
+    monthly,
     preparation,
     reasons,
     scoring,
@@ -35,6 +36,7 @@ _JOB_PARAMETERS = ["spark", "data_dir", "settings"]
 _JOB_MODULES = (
     workflows,
     extraction,
+    monthly,
     audits,
     preparation,
     features,

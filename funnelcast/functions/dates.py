@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from funnelcast.errors import SettingsError
+
 FISCAL_YEAR_FIRST_MONTH = 2
 
 
@@ -34,6 +36,14 @@ def month_start(day: date, months_later: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def month_starts(first: date, last: date) -> list[date]:
+    """The first day of every month from that of ``first`` to that of ``last``."""
+    span = (last.year - first.year) * 12 + last.month - first.month
+    if span < 0:
+        raise SettingsError(f"the first month, {first:%Y-%m}, lies after the last, {last:%Y-%m}")
+    return [month_start(first, later) for later in range(span + 1)]
+
+
 def quarter_start(day: date, quarters_later: int = 0) -> date:
     """The first day of the fiscal quarter of ``day``, or of a quarter before or after it."""
     return month_start(day, 3 * quarters_later - (day.month - FISCAL_YEAR_FIRST_MONTH) % 3)

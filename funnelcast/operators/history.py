@@ -56,6 +56,11 @@ def summarize_history(history: DataFrame, rules: CrmRules) -> DataFrame:
     )
 
 
+def tracked_deals(opportunities: DataFrame, history: DataFrame, rules: CrmRules) -> DataFrame:
+    """The deals whose sales cycle is known, each with its summary."""
+    return opportunities.join(summarize_history(history, rules).where("is_tracked"), "opportunity_id")
+
+
 def settled_deals(history: DataFrame, rules: CrmRules, today: date) -> DataFrame:
     """The summary of the deals that have one close row and had closed when ``today`` began."""
     return summarize_history(history, rules).where(f"close_row_count = 1 AND true_close_date <= {midnight(today)}")

@@ -18,7 +18,8 @@ from funnelcast.operators.metrics import routed_rows
 from funnelcast.operators.model_rows import model_rows, only_models
 from funnelcast.operators.splitting import with_period, with_split
 from funnelcast.plans.run import ResumableRun, Run
-from funnelcast.plans.training import LABELLED_ROW, describe_fits, learning_rows, log_fits, measure
+from funnelcast.plans.run_log import describe_fits, log_fits, measure
+from funnelcast.plans.training import LABELLED_ROW, learning_rows
 from funnelcast.runtime import checkpoint, concurrently, union_all
 from funnelcast.settings import DEFAULTS, Settings, Windows
 from funnelcast.sources.bundles import load_bundles, save_bundles

@@ -1,28 +1,19 @@
 """From the CRM tables to deal features."""
 
-from datetime import date, datetime, time
-
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.columns import COUNTS, NUMBERS, TEXTS
-from funnelcast.errors import SettingsError
-from funnelcast.functions.dates import month_start
 from funnelcast.functions.deals import owner_has_left
 from funnelcast.functions.sql import array_of, quote, quote_all
 from funnelcast.functions.states import state_code
 from funnelcast.operators import activity, attributes, extracts, history
 from funnelcast.operators.audits import source_integrity
-from funnelcast.operators.backfill import monthly_states
-from funnelcast.operators.intervals import INSTANT
 from funnelcast.plans.run import Run
 from funnelcast.runtime import checkpoint, concurrently, for_each, stored
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources.csv_files import write_csv
-from funnelcast.sources.logs import KeyedTable
 from funnelcast.sources.schemas import CRM_SOURCES, EXPORT_METADATA
-from funnelcast.sources.tables import read_source, replace_parts, write_table
-
-_DELIVERY_NAME = "created-before-%Y%m%d-%H%M%S-%f"
+from funnelcast.sources.tables import read_source, write_table
 
 
 def load_crm_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -116,8 +107,9 @@ def deal_owner_flags(spark: SparkSession, data_dir: str, settings: Settings = DE
 def prior_account_wins(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count for each tracked deal the wins that its account had before the deal began."""
     deals, stages = Run(spark, data_dir, settings).tables("opportunities", "stage_history")
-    tracked = _tracked(deals, stages, settings, "own_earlier_wins")
-    return activity.prior_wins(tracked, deals, stages, settings.crm)
+    tracked = history.tracked_deals(deals, stages, settings.crm)
+    asking = checkpoint(tracked.select("opportunity_id", "account_id", "true_cycle_start", "own_earlier_wins"))
+    return activity.prior_wins(asking, deals, stages, settings.crm)
 
 
 def stage_activity_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -138,83 +130,6 @@ def normalize_billing_states(spark: SparkSession, data_dir: str, settings: Setti
     return Run(spark, data_dir, settings).table("accounts").withColumn("state", state_code("billing_state"))
 
 
-def incremental_activity_merge(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, first_month: date | None = None
-) -> DataFrame:
-    """Keep task counts per deal and stage current by merging deliveries, instead of recounting all history.
-
-    Tasks are delivered by creation time: a first load of everything before ``first_month``, by default two
-    months back, then each finished month, then the rest. The table ``stage_task_totals`` records up to when
-    it has been filled, so a later or restarted run goes on from there, and the last finished month, which
-    is offered a second time as a check, changes nothing. For feeds that add tasks with old creation times,
-    use ``stream_stage_task_counts``.
-    """
-    run = Run(spark, data_dir, settings)
-    deals, stages, tasks = run.tables("opportunities", "stage_history", "tasks")
-    visits, newest = concurrently(
-        lambda: stored(activity.stage_visits(deals, stages, settings.crm, settings.today)),
-        lambda: tasks.selectExpr(f"max(created_date) + {INSTANT}").first()[0],
-    )
-    totals = dict.fromkeys(("task_total", "call_total", "merged_total"), "sum")
-    table = KeyedTable(spark, run.path("stage_task_totals"), ["opportunity_id", "stage_number"], totals)
-
-    months = _months(first_month or month_start(settings.today, -2), settings.today)
-    month_ends = [datetime.combine(month, time()) for month in months]
-    filled_to = max((datetime.strptime(name, _DELIVERY_NAME) for name in table.batches()), default=None)
-    ends = sorted({*month_ends, max(month_ends[-1], newest or datetime.min)})
-    ends = [end for end in ends if filled_to is None or end > filled_to]
-    starts = dict(zip(ends, [filled_to, *ends]))
-
-    def matches(end: datetime) -> DataFrame:
-        created_before = f"created_date < TIMESTAMP_NTZ '{end}'"
-        if starts[end] is None:
-            delivery, merged = tasks.where(f"created_date IS NULL OR {created_before}"), "0L"
-        else:
-            delivery = tasks.where(f"created_date >= TIMESTAMP_NTZ '{starts[end]}' AND {created_before}")
-            merged = "task_total"
-        matched = activity.task_matches(visits, activity.completed_tasks(delivery, settings.crm))
-        return checkpoint(matched.selectExpr("* EXCEPT (by_subtype)", f"{merged} AS merged_total"))
-
-    deliveries = for_each(ends, matches)
-    for end in (*ends, month_ends[-1]):
-        if end in deliveries:
-            table.upsert(deliveries[end], end.strftime(_DELIVERY_NAME))
-    return table.read()
-
-
-def point_in_time_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = DEFAULTS,
-    first_month: date | None = None,
-    last_month: date | None = None,
-) -> DataFrame:
-    """Rebuild what was known of each open deal at the start of each month, to train without hindsight.
-
-    Covers the last twelve months unless told otherwise. Writes ``monthly_states``, replacing only those months.
-    """
-    run = Run(spark, data_dir, settings)
-    last_month = last_month or settings.today
-    months = _months(first_month or month_start(last_month, -11), last_month)
-    deals, stages, tasks, meetings = run.tables("opportunities", "stage_history", "tasks", "meetings")
-    tracked = _tracked(deals, stages, settings, "true_close_date")
-    states = monthly_states(tracked, stages, activity.activities(tasks, meetings, settings.crm), months[0], months[-1])
-    return replace_parts(states, run.path("monthly_states"), "as_of", months)
-
-
-def _months(first: date, last: date) -> list[date]:
-    span = (last.year - first.year) * 12 + last.month - first.month
-    if span < 0:
-        raise SettingsError(f"the first month, {first:%Y-%m}, lies after the last, {last:%Y-%m}")
-    return [month_start(first, later) for later in range(span + 1)]
-
-
-def _tracked(deals: DataFrame, stages: DataFrame, settings: Settings, detail: str) -> DataFrame:
-    """Tracked deals with their account, cycle start and one more column, stored because timelines read them twice."""
-    tracked = deals.join(history.summarize_history(stages, settings.crm).where("is_tracked"), "opportunity_id")
-    return checkpoint(tracked.select("opportunity_id", "account_id", "true_cycle_start", detail))
-
-
 def _packed(extract: DataFrame, kind: str) -> DataFrame:
     packed = [f"{array_of(TEXTS, 'STRING')} AS texts", f"{array_of(COUNTS, 'BIGINT')} AS counts"]
     return extract.selectExpr(*EXPORT_METADATA[kind], *NUMBERS, *packed)

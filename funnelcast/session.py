@@ -17,8 +17,19 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, stages are short and one JVM does everything. A cluster's JVM options are left to its owner.
+SINGLE_MACHINE_TUNING = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("funnelcast").config(map={**TUNING, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("funnelcast").config(map=TUNING)
+    if master:
+        builder = builder.master(master).config(map=SINGLE_MACHINE_TUNING if master.startswith("local") else {})
+    return builder.config(map=dict(overrides or {})).getOrCreate()

@@ -9,8 +9,12 @@ import pyarrow.compute as pc
 import pytest
 
 from funnelcast.errors import DataQualityError, MissingColumnsError, MissingInputError
-from funnelcast.plans import audits, evaluation, explanations, extraction, preparation, reasons, scoring
+from funnelcast.models.bundle import Sigmoid
+from funnelcast.plans import audits, evaluation, explanations, extraction, monthly, preparation, reasons, scoring
+from funnelcast.plans.run import Run
+from funnelcast.plans.training import fit_sigmoid_calibration
 from funnelcast.settings import CrmRules, Settings, Thresholds, Windows
+from funnelcast.sources.bundles import load_bundles
 from funnelcast.sources.schemas import EXPORTS
 from tests.comparing import assert_same_rows, stated_result
 from tests.sample_tables import read_report, write_copy
@@ -154,15 +158,23 @@ def test_merge_goes_on_from_the_middle_of_a_month(spark, small_tables, settings,
 
     earlier = write_copy(small_tables, tmp_path / "earlier", tasks=until_mid_october)
     then = replace(settings, today=date(2026, 10, 12))
-    extraction.incremental_activity_merge(spark, earlier, then, first_month=date(2026, 9, 1))
+    monthly.incremental_activity_merge(spark, earlier, then, first_month=date(2026, 9, 1))
     for _ in range(2):
-        merged = extraction.incremental_activity_merge(spark, small_tables, settings)
+        merged = monthly.incremental_activity_merge(spark, small_tables, settings)
         assert_same_rows(merged.toArrow(), stated_result(small_tables, "incremental_activity_merge"))
 
 
 def test_redoing_one_month_gives_the_same_backfill(spark, small_tables, settings, output):
-    whole = extraction.point_in_time_backfill(spark, small_tables, settings).toArrow()
+    whole = monthly.point_in_time_backfill(spark, small_tables, settings).toArrow()
     files_before = set(output.rglob("*.parquet"))
-    extraction.point_in_time_backfill(spark, small_tables, settings, date(2026, 6, 1), date(2026, 6, 1))
+    monthly.point_in_time_backfill(spark, small_tables, settings, date(2026, 6, 1), date(2026, 6, 1))
     assert {path.parent.name for path in files_before ^ set(output.rglob("*.parquet"))} == {"as_of=2026-06-01"}
     assert_same_rows(spark.read.parquet(str(output / "monthly_states")).select(whole.column_names).toArrow(), whole)
+
+
+def test_recalibrated_copies_keep_the_trees_and_carry_the_new_curve(spark, small_tables, settings, output):
+    fits = fit_sigmoid_calibration(spark, small_tables, settings).collect()
+    originals = Run(spark, small_tables, settings).bundles()
+    assert load_bundles(spark, str(output / "recalibrated" / "sigmoid"), list(originals)) == {
+        fit.model_name: replace(originals[fit.model_name], calibrator=Sigmoid(fit.slope, fit.intercept)) for fit in fits
+    }

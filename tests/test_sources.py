@@ -1,6 +1,7 @@
 """Files, tables and logs: nothing is lost on the way, and repeating a write does no harm."""
 
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -126,3 +127,9 @@ def test_oversized_summary_stops_the_job_instead_of_being_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "things")) == 3
     with pytest.raises(DataQualityError, match="more than 3 things"):
         collect_bounded(spark.range(4), 3, "things")
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
+    with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

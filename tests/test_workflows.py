@@ -2,17 +2,20 @@
 
 import json
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 
 from funnelcast.columns import METADATA, MODELS
-from funnelcast.plans import explanations, monitoring, preparation, reasons, scoring, workflows
+from funnelcast.models.bundle import Isotonic
+from funnelcast.plans import experiments, explanations, monitoring, preparation, reasons, scoring, workflows
 from funnelcast.settings import REUSABLE, Boosting, Settings
 from funnelcast.sources.bundles import load_bundles
 from funnelcast.sources.schemas import EXPORTS
 from tests.comparing import assert_same_rows, stated_result
-from tests.sample_tables import read_report
+from tests.sample_tables import read_report, write_copy
 
 
 def power_cut(*_):
@@ -95,3 +98,27 @@ def test_later_jobs_work_from_the_published_run(run_side_by_side, medium_tables,
     assert outputs.job("reason_briefing").query("level == 'overall' and rank == 1").n.sum() == scored
     assert outputs.job("expected_wins_by_owner").expected_wins.sum() == pytest.approx(deals.win_probability.sum())
     assert "max_stage_reached" in outputs.job("explain_model_importance").query("rank == 1").feature.tolist()
+
+
+def test_walk_forward_skips_finished_quarters_and_leaves_those_without_a_win_unscored(spark, small_tables, tmp_path):
+    def no_wins_before_may(exports):
+        return exports.filter((pc.field("label_won") == 0) | (pc.field("true_close_date") >= datetime(2026, 5, 1)))
+
+    tables, output = write_copy(small_tables, tmp_path / "tables", deal_exports=no_wins_before_may), tmp_path / "output"
+    settings = Settings(output_dir=str(output), calibration="isotonic", trial_boosting=Boosting(trees=2))
+    replay, started = experiments._replay_quarter, []
+
+    def replay_with_one_stop(run, deals, start):
+        started.append(start.month)
+        (power_cut if start.month == 8 and started.count(8) == 1 else replay)(run, deals, start)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(experiments, "_replay_quarter", replay_with_one_stop)
+        with pytest.raises(RuntimeError, match="power cut"):
+            experiments.walk_forward_retraining(spark, tables, settings, quarters=2)
+        predictions = experiments.walk_forward_retraining(spark, tables, settings, quarters=2).toPandas()
+    assert sorted(started) == [5, 8, 8]
+    assert (predictions.win_probability.isna() == (predictions.fy_quarter == "FY26Q2")).all()
+    assert set(predictions.fy_quarter) == {"FY26Q2", "FY26Q3"}
+    bundles = load_bundles(spark, str(output / "walk_forward" / "FY26Q3" / "models"), MODELS)
+    assert [type(bundle.calibrator) for bundle in bundles.values()] == [Isotonic, Isotonic]
