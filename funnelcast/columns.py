@@ -101,6 +101,8 @@ METADATA = frozenset(
     }
 )
 
+KNOWN_COLUMNS = METADATA | {*TEXTS, *NUMBERS, *COUNTS, *DERIVED, "days_in_suspect"}
+
 MODEL_ROW_KEY = ("model_name", "opportunity_id", "snapshot_age_days")
 
 UNKNOWN = "Unknown"

@@ -13,6 +13,7 @@ from funnelcast.operators.ordering import sort_keys, with_running_totals
 from funnelcast.runtime import local_frame, union_all
 from funnelcast.sources.schemas import PREDICTION_LOG
 
+# The wording of a reassignment alert.
 ALERT_TEXT = "Owner is an inactive user - reassign; no prediction until an active owner is assigned"
 
 BEST_FIRST = ("win_probability DESC", "opportunity_id")

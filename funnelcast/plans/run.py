@@ -4,12 +4,12 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelcast.columns import FeatureLists
+from funnelcast.columns import KNOWN_COLUMNS, FeatureLists, every_feature
 from funnelcast.errors import DataQualityError, MissingInputError
 from funnelcast.functions.sql import quote, quote_all
 from funnelcast.models.bundle import Bundles
@@ -75,15 +75,16 @@ class Run:
         return list(for_each(names, self.table).values())
 
     def export(self, kind: str) -> DataFrame:
-        """The 'closed' or the 'open' export as delivered."""
+        """The 'closed' or the 'open' export as delivered, with any further numbers that the features name."""
+        own = (name for name in every_feature(asdict(self.settings.features)) if name not in KNOWN_COLUMNS)
+        schema = dict.fromkeys(own, "double") | with_id_type(EXPORTS[kind], self.settings.id_type)
         if self.reuses("extracts"):
             extract = read_table(self.spark, self._export_path(kind), f"the {kind} extract")
-            require_columns(extract.columns, EXPORTS[kind], f"the {kind} extract")
+            require_columns(extract.columns, schema, f"the {kind} extract")
             return extract
         if self.settings.exports_dir:
-            return read_csv(self.spark, self._export_path(kind), with_id_type(EXPORTS[kind], self.settings.id_type))
-        schema = {"export_kind": "string", **EXPORTS[kind]}
-        both = read_source(self.spark, self.data_dir, "deal_exports", self.settings, schema)
+            return read_csv(self.spark, self._export_path(kind), schema)
+        both = read_source(self.spark, self.data_dir, "deal_exports", self.settings, schema | {"export_kind": "string"})
         return both.where(f"export_kind = {quote(kind)}").drop("export_kind")
 
     def valid_export(self, kind: str) -> DataFrame:

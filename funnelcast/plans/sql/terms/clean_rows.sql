@@ -3,17 +3,18 @@
 WITH parsed AS (
     SELECT COLUMNS(lambda c: NOT regexp_matches(c, '_count|^is_remote_geo$') AND c NOT IN (
                'vertical', 'sector', 'dominant_lead_source', 'record_type_name', 'amount_bucket', 'billing_state',
-               'headcount', 'amount', 'pct_contacts_can_contact', 'outer_space', 'spelling', 'state')),
+               'headcount', 'amount', 'pct_contacts_can_contact', 'spelling', 'state')),
            nullif(COLUMNS('^(headcount|amount|pct_contacts_can_contact)$'), 'NaN') AS '\0',
            regexp_replace(
                ifnull(COLUMNS('^(vertical|sector|dominant_lead_source|record_type_name|amount_bucket)$'), 'Unknown'),
-               outer_space, '', 'g') AS '\0',
+               (FROM white_space), '', 'g') AS '\0',
            ifnull(state, 'OTHER') AS billing_state,
            try_cast(regexp_extract(
                COLUMNS('^(.*_count.*|is_remote_geo)$')::VARCHAR, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1
            ) AS DOUBLE) AS '\0'
-    FROM raw_rows CROSS JOIN white_space
-    LEFT JOIN state_spellings ON spelling = upper(regexp_replace(ifnull(billing_state, ''), outer_space, '', 'g'))
+    FROM raw_rows
+    LEFT JOIN state_spellings
+      ON spelling = upper(regexp_replace(ifnull(billing_state, ''), (FROM white_space), '', 'g'))
 ), filled AS (
     SELECT COLUMNS(lambda c: NOT regexp_matches(c, '_count|^is_remote_geo$')),
            CASE WHEN isfinite(COLUMNS('^(.*_count.*|is_remote_geo)$'))

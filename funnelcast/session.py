@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+JVM_OPTIONS = "spark.driver.extraJavaOptions"
+
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -20,7 +22,7 @@ TUNING = {
 # On one machine, stages are short and one JVM does everything. A cluster's JVM options are left to its owner.
 SINGLE_MACHINE_TUNING = {
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    JVM_OPTIONS: "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",

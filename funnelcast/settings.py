@@ -4,6 +4,7 @@ import tomllib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import date
+from pathlib import Path
 from typing import Any, TypeVar
 
 from funnelcast.columns import MODELS, PROSPECT_PLUS_FEATURES, SUSPECT_FEATURES
@@ -83,7 +84,7 @@ class Split:
 
 @dataclass(frozen=True)
 class Features:
-    """The columns that each model may read."""
+    """The columns that each model may read. An unknown name is read from the exports as a number."""
 
     suspect: tuple[str, ...] = SUSPECT_FEATURES
     prospect_plus: tuple[str, ...] = PROSPECT_PLUS_FEATURES
@@ -203,5 +204,8 @@ def override(section: Section, values: Mapping[str, Any]) -> Section:
 
 def load_settings(path: str) -> Settings:
     """The defaults, overridden by a TOML file whose tables are named after the sections of ``Settings``."""
-    with open(path, "rb") as file:
-        return override(DEFAULTS, tomllib.load(file))
+    try:
+        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise SettingsError(f"cannot read the settings in {path}: {error}") from error
+    return override(DEFAULTS, values)

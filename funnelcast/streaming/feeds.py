@@ -62,7 +62,7 @@ class StreamRun(Run):
         schema = with_id_type(schema or TABLES[name], settings.id_type)
         table = read_source(self.spark, self.data_dir, name, settings, schema)
         folder = table_path(self.data_dir, name, settings)
-        if settings.source_format != "parquet" or not files.is_folder(self.spark, folder):
+        if not self._is_followed(table, folder):
             folder = self.path("feeds", name)
             if not files.is_complete(self.spark, folder):
                 rows_per_file = math.ceil(table.count() / settings.stream_batches)
@@ -94,6 +94,12 @@ class StreamRun(Run):
         finally:
             query.stop()
 
+    def _is_followed(self, table: DataFrame, path: str) -> bool:
+        """Without an output folder no later run can follow, so a folder of too few files is divided as well."""
+        if self.settings.source_format != "parquet" or not files.is_folder(self.spark, path):
+            return False
+        return bool(self.settings.output_dir) or len(table.inputFiles()) >= self.settings.stream_batches
+
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
         """A query copies the session's settings when it starts, so they are changed for that moment only."""

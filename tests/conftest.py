@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from funnelcast.cli import all_jobs
 from funnelcast.runtime import local_frame
-from funnelcast.session import build_session
+from funnelcast.session import JVM_OPTIONS, SINGLE_MACHINE_TUNING, build_session
 from tests.comparing import stated_result
 from tests.sample_tables import write_rough_copy
 
@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Tests run most code only once, so the JVM's optimising compiler would just take their cores.
+            JVM_OPTIONS: f"{SINGLE_MACHINE_TUNING[JVM_OPTIONS]} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone far from UTC and with daylight saving, which must change no result.

@@ -11,9 +11,10 @@ import pytest
 from funnelcast.errors import DataQualityError, MissingColumnsError, MissingInputError
 from funnelcast.models.bundle import Sigmoid
 from funnelcast.plans import audits, evaluation, explanations, extraction, monthly, preparation, reasons, scoring
+from funnelcast.plans.features import select_model_features
 from funnelcast.plans.run import Run
 from funnelcast.plans.training import fit_sigmoid_calibration
-from funnelcast.settings import CrmRules, Settings, Thresholds, Windows
+from funnelcast.settings import CrmRules, Features, Settings, Thresholds, Windows
 from funnelcast.sources.bundles import load_bundles
 from funnelcast.sources.schemas import EXPORTS
 from tests.comparing import assert_same_rows, stated_result
@@ -178,3 +179,14 @@ def test_recalibrated_copies_keep_the_trees_and_carry_the_new_curve(spark, small
     assert load_bundles(spark, str(output / "recalibrated" / "sigmoid"), list(originals)) == {
         fit.model_name: replace(originals[fit.model_name], calibrator=Sigmoid(fit.slope, fit.intercept)) for fit in fits
     }
+
+
+def test_own_numeric_column_of_the_exports_can_be_a_feature(spark, small_tables, tmp_path):
+    def with_discount(exports):
+        return exports.append_column("discount", pa.array(f"{row % 4}.5" for row in range(len(exports))))
+
+    settings = Settings(models=("suspect",), features=Features(suspect=("vertical", "discount")))
+    chosen = select_model_features(spark, write_copy(small_tables, tmp_path, deal_exports=with_discount), settings)
+    assert [(row.feature, row.position) for row in chosen.collect()] == [("vertical", 1), ("discount", 2)]
+    with pytest.raises(MissingColumnsError, match="discount"):
+        select_model_features(spark, small_tables, settings)
