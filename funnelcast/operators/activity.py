@@ -10,7 +10,7 @@ from funnelcast.functions.sql import named, quote, quote_all
 from funnelcast.operators.history import close_rows, funnel_slices
 from funnelcast.operators.intervals import INSTANT, totals_as_of, totals_between
 from funnelcast.operators.joins import join_lookup
-from funnelcast.runtime import union_all
+from funnelcast.runtime import checkpoint, union_all
 from funnelcast.settings import CrmRules
 
 KIND_COUNTS = tuple(f"{kind}_count" for kind in ACTIVITY_KINDS.values())
@@ -121,7 +121,7 @@ def task_credits(visits: DataFrame, tasks: DataFrame) -> DataFrame:
         "inline(array(struct(span_start AS moment, visits AS credits),"
         f" struct(span_end + {INSTANT} AS moment, -visits AS credits)))",
     )
-    per_moment = (
+    per_moment = checkpoint(
         tasks.where("account_id IS NOT NULL").groupBy("account_id", "moment").agg(*named(n="count(DISTINCT task_id)"))
     )
     return (

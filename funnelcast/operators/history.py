@@ -63,7 +63,13 @@ def tracked_deals(opportunities: DataFrame, history: DataFrame, rules: CrmRules)
 
 def settled_deals(history: DataFrame, rules: CrmRules, today: date) -> DataFrame:
     """The summary of the deals that have one close row and had closed when ``today`` began."""
-    return summarize_history(history, rules).where(f"close_row_count = 1 AND true_close_date <= {midnight(today)}")
+    return _settled(summarize_history(history, rules), today)
+
+
+def settled_outcomes(history: DataFrame, rules: CrmRules, today: date) -> DataFrame:
+    """Just ``true_close_date`` and ``label_won`` of the same deals, for which only close rows are shuffled."""
+    outcome = named(close_row_count="count(*)", true_close_date="min(close_time)", label_won="max(label_won)")
+    return _settled(close_rows(history, rules).groupBy("opportunity_id").agg(*outcome), today)
 
 
 def with_close_details(closed: DataFrame, rules: CrmRules) -> DataFrame:
@@ -91,6 +97,10 @@ def with_backward_moves(deals: DataFrame, transitions: DataFrame) -> DataFrame:
     return joined.selectExpr("* EXCEPT (_moves)", "coalesce(_moves, 0) AS backward_move_count")
 
 
+def _settled(deals: DataFrame, today: date) -> DataFrame:
+    return deals.where(f"close_row_count = 1 AND true_close_date <= {midnight(today)}")
+
+
 def _with_close_marks(history: DataFrame, rules: CrmRules) -> DataFrame:
     return history.withColumns(
         {

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from funnelcast.functions.sql import named
-from funnelcast.runtime import union_all
+from funnelcast.runtime import checkpoint, union_all
 
 INSTANT = "INTERVAL 1 MICROSECOND"
 
@@ -22,6 +22,7 @@ def totals_as_of(
     """Add to each probe the ``sums`` and ``maxima`` of its key's events up to and including its ``moment``.
 
     Both inputs have the ``keys`` and a ``moment``. A null in either matches nothing. Sums of nothing are 0.
+    Both are read twice, so pass scans or stored rows.
     """
     folds = {name: f"sum({name})" for name in sums} | {name: f"max({name})" for name in maxima}
     key_list = ", ".join(keys)
@@ -67,9 +68,9 @@ def totals_between(
     ``sums``. The columns in ``latest`` hold an event's moment or null; the result has the last one counted.
     """
     before_start = f"span_start - {INSTANT}"
-    ends = spans.selectExpr(
-        *dict.fromkeys([*by, *keys]),
-        "span_start",
+    carried = [*dict.fromkeys([*by, *keys]), "span_start"]
+    ends = checkpoint(spans.select(*carried, "span_end", "visits")).selectExpr(
+        *carried,
         f"inline(array(struct({before_start} AS moment, -visits AS times),"
         f" struct(greatest(span_end, {before_start}) AS moment, visits AS times)))",
     )

@@ -21,15 +21,18 @@ def model_rows(closed: DataFrame, snapshots: Snapshots, models: Sequence[str] =
     later_ages = f"(coalesce(days_in_suspect_total, 0L) - 1) DIV {interval}"
     last = f"int(greatest(0, least({later_ages}, {snapshots.max_age_days // interval})))"
     # Step -1 stands for the row of the advanced model, steps from 0 for the snapshots.
-    steps = closed.selectExpr("*", f"explode(sequence(IF(max_stage_reached >= 2, -1, 0), {last})) AS _step")
-    rows = steps.selectExpr(
+    if SUSPECT in models:
+        first = "IF(max_stage_reached >= 2, -1, 0)" if PROSPECT_PLUS in models else "0"
+        steps = closed.selectExpr("*", f"explode(sequence({first}, {last})) AS _step")
+    else:
+        steps = closed.where("max_stage_reached >= 2").selectExpr("*", "-1 AS _step")
+    return steps.selectExpr(
         "* EXCEPT (_step)",
         f"IF(_step < 0, {quote(PROSPECT_PLUS)}, {quote(SUSPECT)}) AS model_name",
         f"greatest(_step, 0) * {interval} AS snapshot_age_days",
         f"greatest(_step, 0) * {interval} AS days_in_suspect",
         f"IF(_step < 0, 1D, 1D / ({last} + 1)) AS sample_weight",
     )
-    return only_models(rows, models)
 
 
 def only_models(rows: DataFrame, models: Sequence[str]) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import math
 from collections import Counter
+from collections.abc import Sequence
+from datetime import timedelta
 from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from funnelcast.functions.dates import midnight
 from funnelcast.functions.sql import named, quote
 from funnelcast.operators.ordering import with_rank
 from funnelcast.runtime import checkpoint, collect_bounded
@@ -18,15 +21,20 @@ _MAX_STRATA = 10_000
 _CELL = "concat(coalesce(fy_quarter, 'ANY'), '_', outcome_type)"
 
 
-def with_period(closed: DataFrame, windows: Windows) -> DataFrame:
-    """Add ``period`` by the day of the close: 'pool', 'eval' or 'outside'."""
-    return closed.selectExpr(
-        "*",
-        f"""CASE WHEN date(true_close_date) <= DATE '{windows.train_cutoff}' THEN 'pool'
-                 WHEN date(true_close_date) >= DATE '{windows.eval_start}'
-                  AND date(true_close_date) <= DATE '{windows.eval_end}' THEN 'eval'
-                 ELSE 'outside' END AS period""",
-    )
+def with_period(closed: DataFrame, windows: Windows, only: Sequence[str] = ()) -> DataFrame:
+    """Add ``period`` by the day of the close: 'pool', 'eval' or 'outside'.
+
+    ``only`` keeps the deals of 'pool', 'eval' or both, by a condition that reaches the scan.
+    """
+    after_pool, after_eval = (midnight(day + timedelta(days=1)) for day in (windows.train_cutoff, windows.eval_end))
+    within = {
+        "pool": f"true_close_date < {after_pool}",
+        "eval": f"true_close_date >= {midnight(windows.eval_start)} AND true_close_date < {after_eval}",
+    }
+    if only:
+        closed = closed.where(" OR ".join(within[period] for period in only))
+    cases = " ".join(f"WHEN {condition} THEN {quote(period)}" for period, condition in within.items())
+    return closed.selectExpr("*", f"CASE {cases} ELSE 'outside' END AS period")
 
 
 def with_split(deals: DataFrame, split: Split) -> DataFrame:

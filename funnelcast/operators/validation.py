@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from funnelcast.functions.sql import named
 from funnelcast.runtime import union_all
 
-_LABEL_IS_USABLE = {"closed": "coalesce(label_won IN (0, 1), false)", "open": "true"}
+_LABEL_IS_USABLE = {"closed": "(label_won IS NOT NULL AND label_won IN (0, 1))", "open": "true"}
 
 
 def repeated_ids(export: DataFrame) -> DataFrame:
@@ -23,8 +23,8 @@ def rejected_rows(export: DataFrame, kind: str, repeated: DataFrame) -> DataFram
     reason = f"concat_ws(', ', _repeated, IF({_LABEL_IS_USABLE[kind]}, NULL, 'bad_label'))"
     return (
         export.join(repeated.selectExpr("opportunity_id", "'repeated_id' AS _repeated"), "opportunity_id", "left")
+        .where(f"_repeated IS NOT NULL OR NOT {_LABEL_IS_USABLE[kind]}")
         .selectExpr("* EXCEPT (_repeated)", f"{reason} AS rejection_reason")
-        .where("rejection_reason <> ''")
     )
 
 

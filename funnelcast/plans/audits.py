@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelcast.functions.sql import quote
 from funnelcast.operators import activity, audits
 from funnelcast.operators.extracts import INCLUDED, deal_standing
-from funnelcast.operators.history import settled_deals
+from funnelcast.operators.history import settled_deals, settled_outcomes
 from funnelcast.plans.run import Run
 from funnelcast.settings import DEFAULTS, Settings
 
@@ -41,14 +41,14 @@ def shared_activity_audit(spark: SparkSession, data_dir: str, settings: Settings
 
 def billing_state_proxy_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check whether the billing state only stands in for campaigns, which is why the models leave it out."""
-    pool = Run(spark, data_dir, settings).closed_deals().where("period = 'pool'")
+    pool = Run(spark, data_dir, settings).closed_deals("pool")
     return audits.state_against_initiative(pool, settings.thresholds.min_segment)
 
 
 def approx_stage_dwell_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate typical and long stays in each stage for won and for lost deals."""
     stages = Run(spark, data_dir, settings).table("stage_history")
-    return audits.stage_dwell_times(stages, settled_deals(stages, settings.crm, settings.today))
+    return audits.stage_dwell_times(stages, settled_outcomes(stages, settings.crm, settings.today))
 
 
 def approx_accounts_touched(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -99,7 +99,7 @@ def _learnable(features: FeatureLists, totals: dict[str, LabelTotals]) -> Featur
 def _replay_quarter(run: Run, deals: DataFrame, start: date) -> None:
     """Train and calibrate as of ``start``, and predict the deals that closed in the quarter that begins then."""
     settings, quarter, day = run.settings, quarter_name(start), timedelta(days=1)
-    dated = with_period(deals, Windows(start - day, start, quarter_start(start, 1) - day)).where("period <> 'outside'")
+    dated = with_period(deals, Windows(start - day, start, quarter_start(start, 1) - day), ["pool", "eval"])
     expanded = model_rows(with_split(dated, settings.split), settings.snapshots, settings.models)
     rows = learning_rows(expanded, run.features(), "max_stage_reached")
     history = label_totals(rows.where("split <> 'eval'"), settings.models)

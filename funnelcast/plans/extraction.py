@@ -67,7 +67,7 @@ def publish_extract(run: Run, kind: str) -> DataFrame:
 def deal_close_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Label every settled deal with its close time, outcome and fiscal period, as the stage history has them."""
     deals, stages = Run(spark, data_dir, settings).tables("opportunities", "stage_history")
-    settled = deals.join(history.settled_deals(stages, settings.crm, settings.today), "opportunity_id")
+    settled = deals.join(history.settled_outcomes(stages, settings.crm, settings.today), "opportunity_id")
     return history.with_outcome_labels(history.with_close_details(settled, settings.crm)).select(
         "opportunity_id",
         "true_close_date",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.operators import metrics, monitoring
-from funnelcast.operators.history import settled_deals
+from funnelcast.operators.history import settled_outcomes
 from funnelcast.plans.run import Run
 from funnelcast.runtime import checkpoint
 from funnelcast.settings import DEFAULTS, Settings
@@ -62,7 +62,7 @@ def expected_wins_by_owner(spark: SparkSession, data_dir: str, settings: Setting
 
 def _entries_with_outcomes(run: Run) -> DataFrame:
     log, stages = run.tables("prediction_log", "stage_history")
-    settled = settled_deals(stages, run.settings.crm, run.settings.today)
+    settled = settled_outcomes(stages, run.settings.crm, run.settings.today)
     return monitoring.with_outcomes(monitoring.daily_entries(log), settled)
 
 

@@ -5,7 +5,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
-from itertools import count
+from itertools import count, product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,9 +50,9 @@ class Run:
         self._screened: dict[str, tuple[DataFrame, DataFrame]] = {}
         self._quarantined: set[str] = set()
 
-    def reuses(self, product: str) -> bool:
-        """Whether ``product`` is to be read from the output folder."""
-        return product in self.settings.reuse
+    def reuses(self, name: str) -> bool:
+        """Whether the named input is to be read from the output folder."""
+        return name in self.settings.reuse
 
     def path(self, *parts: str) -> str:
         """A path inside the output folder."""
@@ -108,9 +108,9 @@ class Run:
             log.warning(message)
         self._quarantined.add(kind)
 
-    def closed_deals(self) -> DataFrame:
-        """The valid closed deals, clean and with their ``period``."""
-        return prepare_closed(with_period(self.valid_export("closed"), self.settings.windows))
+    def closed_deals(self, *periods: str) -> DataFrame:
+        """The valid closed deals of the given periods, or of all, clean and with their ``period``."""
+        return prepare_closed(with_period(self.valid_export("closed"), self.settings.windows, periods))
 
     def open_deals(self) -> DataFrame:
         """The valid open deals, clean, gated and routed."""
@@ -119,14 +119,13 @@ class Run:
     def model_rows(self, *splits: str) -> DataFrame:
         """The model rows of the given splits, or of all. Without prepared datasets, ``split`` is the period."""
         models = self.settings.models
-        if self.reuses("datasets"):
-            for model in models:
-                for split in splits:
-                    part = part_folder(self.path("datasets"), {"model_name": model, "split": split})
-                    files.require(self.spark, part, f"the {split} dataset of {model}")
-            rows = only_models(read_table(self.spark, self.path("datasets"), "the model datasets"), models)
-        else:
-            rows = model_rows(self.closed_deals().selectExpr("*", "period AS split"), self.settings.snapshots, models)
+        if not self.reuses("datasets"):
+            deals = self.closed_deals(*splits).selectExpr("*", "period AS split")
+            return model_rows(deals, self.settings.snapshots, models)
+        for model, split in product(models, splits):
+            part = part_folder(self.path("datasets"), {"model_name": model, "split": split})
+            files.require(self.spark, part, f"the {split} dataset of {model}")
+        rows = only_models(read_table(self.spark, self.path("datasets"), "the model datasets"), models)
         return rows.where(f"split IN ({quote_all(splits)})") if splits else rows
 
     def configured_features(self) -> FeatureLists:

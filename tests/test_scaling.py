@@ -12,6 +12,8 @@ from funnelcast.operators.joins import join_lookup
 from funnelcast.operators.ordering import with_neighbours, with_rank, with_running_totals
 from funnelcast.operators.quantiles import MEDIAN, with_value_ranks
 from funnelcast.plans import extraction, reasons
+from funnelcast.plans.run import Run
+from funnelcast.settings import Settings
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -119,7 +121,7 @@ def test_hot_key_is_split_when_joined_to_an_aggregate(spark, configured, capsys)
 def test_activities_are_never_joined_to_visits(spark, small_tables, configured, capsys):
     with configured({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(extraction.stage_activity_counts(spark, small_tables), capsys)
-    assert all("opportunity_id" in line for line in plan.splitlines() if "Join" in line)
+    assert "Join" not in plan
     assert "EqualTo(event_status,Attended)" in plan and "task_id" not in plan
 
 
@@ -127,3 +129,11 @@ def test_explaining_open_deals_shuffles_nothing_while_repeated_ids_are_few(spark
     with configured({"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         plan = plan_of(reasons.deal_attributions(spark, small_tables), capsys)
     assert " Exchange " not in plan and plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
+def test_period_label_and_stage_filters_reach_the_scan_of_the_export(spark, small_tables, configured, capsys):
+    rows = Run(spark, small_tables, Settings(models=("prospect_plus",))).model_rows("eval")
+    with configured({"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(rows.select("vertical"), capsys)
+    pushed = ["GreaterThanOrEqual(true_close_date", "In(label_won", "GreaterThanOrEqual(max_stage_reached,2)"]
+    assert all(condition in plan for condition in pushed) and "acct_call_count_stage1" not in plan
