@@ -24,7 +24,7 @@ from funnelcast.sources import files
 from funnelcast.sources.bundles import bundles_from_table, load_bundles
 from funnelcast.sources.csv_files import read_csv, write_csv
 from funnelcast.sources.logs import AppendLog, require_plain_name
-from funnelcast.sources.schemas import EXPORTS, require_columns, with_id_type
+from funnelcast.sources.schemas import EXPORTS, Schema, require_columns, with_id_type
 from funnelcast.sources.tables import open_source, part_folder, read_source, read_table, spread, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -74,10 +74,14 @@ class Run:
         """Several input tables, whose schemas are checked side by side."""
         return list(for_each(names, self.table).values())
 
-    def export(self, kind: str) -> DataFrame:
-        """The 'closed' or the 'open' export as delivered, with any further numbers that the features name."""
+    def export_schema(self, kind: str) -> Schema:
+        """The columns of the 'closed' or the 'open' export, with any further numbers that the features name."""
         own = (name for name in every_feature(asdict(self.settings.features)) if name not in KNOWN_COLUMNS)
-        schema = dict.fromkeys(own, "double") | with_id_type(EXPORTS[kind], self.settings.id_type)
+        return dict.fromkeys(own, "double") | with_id_type(EXPORTS[kind], self.settings.id_type)
+
+    def export(self, kind: str) -> DataFrame:
+        """An export as delivered."""
+        schema = self.export_schema(kind)
         if self.reuses("extracts"):
             extract = read_table(self.spark, self._export_path(kind), f"the {kind} extract")
             require_columns(extract.columns, schema, f"the {kind} extract")

@@ -20,6 +20,9 @@ Sink = Callable[[DataFrame, str], bool]
 
 _BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
 
+# A larger backlog takes more batches, so that a failure never repeats more than this much work.
+_MAX_FILES_PER_BATCH = 5000
+
 # No row is ever too late for these jobs, so their state has no watermark and must live on disk, not the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -69,7 +72,7 @@ class StreamRun(Run):
                 table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
             table = self.spark.read.schema(table.schema).parquet(folder)
         self._feed_bytes[name] = files.extent(self.spark, folder)[1]
-        files_per_batch = max(math.ceil(len(table.inputFiles()) / settings.stream_batches), 1)
+        files_per_batch = min(math.ceil(len(table.inputFiles()) / settings.stream_batches), _MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
         # By default the source ignores files that are a week older than the newest one it has seen.
         return conform(reader.option("maxFileAge", "36500d").parquet(folder), schema, name)
@@ -107,7 +110,7 @@ class StreamRun(Run):
         by_size = math.ceil(sum(self._feed_bytes.values()) / _BYTES_PER_STATE_PARTITION)
         with _starting:
             configured = int(conf.get("spark.sql.shuffle.partitions"))
-            partitions = max(by_size, min(configured, self.spark.sparkContext.defaultParallelism))
+            partitions = min(configured, max(by_size, self.spark.sparkContext.defaultParallelism))
             wanted = {key: conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
             wanted["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions or partitions)
             before = {key: conf.get(key, None) for key in wanted}

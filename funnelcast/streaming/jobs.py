@@ -18,7 +18,6 @@ from funnelcast.operators.monitoring import ENTRY_ORDER
 from funnelcast.runtime import concurrently, for_each, stored, union_all
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources.logs import AppendLog, KeyedTable
-from funnelcast.sources.schemas import EXPORTS
 from funnelcast.streaming.feeds import StreamRun, first_arrivals
 
 
@@ -30,7 +29,7 @@ def stream_score_open_deals(spark: SparkSession, data_dir: str, settings: Settin
     run = StreamRun(spark, data_dir, settings)
     bundles, exports = concurrently(
         lambda: run.available_bundles(MODELS),
-        lambda: run.feed("deal_exports", {"export_kind": "string", **EXPORTS["open"]}),
+        lambda: run.feed("deal_exports", {"export_kind": "string", **run.export_schema("open")}),
     )
     deals = prepare_open(exports.where("export_kind = 'open'"), settings.snapshots)
     scored = score(deals.where("NOT is_gated"), bundles, ["opportunity_id", "current_stage_name", "max_stage_reached"])
