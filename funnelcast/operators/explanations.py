@@ -14,7 +14,7 @@ from funnelcast.functions.sql import array_of, by_model, named, quote, sums, tie
 from funnelcast.models.bundle import Bundles
 from funnelcast.operators.binning import feature_bins
 from funnelcast.operators.joins import join_lookup
-from funnelcast.runtime import local_frame
+from funnelcast.runtime import local_frame, stored
 from funnelcast.settings import Thresholds
 
 SEGMENT = ("direction", "model_name", "level", "vertical", "initiative")
@@ -166,7 +166,7 @@ def segment_reasons(finest: DataFrame, min_rows: int) -> DataFrame:
 def reason_bins(finest_by_value: DataFrame, reasons: DataFrame, thresholds: Thresholds) -> DataFrame:
     """For each segment's main reasons, rank the value ranges by their pull. Ranges are fitted per segment."""
     group = [*SEGMENT, "feature"]
-    main = reasons.where(f"rank <= {thresholds.features_with_bins}").select(*group)
+    main = stored(reasons.where(f"rank <= {thresholds.features_with_bins}").select(*group))
     counts = (
         join_lookup(_at_every_level(finest_by_value), main, group, "left_semi")
         .groupBy(*group, "value", "category")

@@ -32,7 +32,7 @@ def write_csv(rows: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
     writer = rows.write.mode("overwrite").options(
         **_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="dynamic"
     )
-    writer.partitionBy(*by).csv(folder)
+    writer.partitionBy(*by).csv(files.replaceable(rows.sparkSession, folder))
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, keep_extra: bool = False) -> DataFrame:

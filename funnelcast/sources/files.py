@@ -1,11 +1,15 @@
 """Small files and folder listings, through Hadoop's file system API so that any URI works."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from funnelcast.errors import MissingInputError
+from funnelcast.errors import MissingInputError, SettingsError
+
+# What a Spark write leaves in its folder: part files, partition folders and its own markers.
+_SPARK_OUTPUT = re.compile(r"part-\d+.*|\w+=.*|[_.].*")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -26,6 +30,14 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def replaceable(spark: SparkSession, folder: str) -> str:
+    """``folder``, provided that overwriting it would destroy nothing but the output of an earlier Spark write."""
+    if exists(spark, folder):
+        if not is_folder(spark, folder) or not all(map(_SPARK_OUTPUT.fullmatch, children(spark, folder))):
+            raise SettingsError(f"{folder} holds something that no job wrote; choose another output folder")
+    return folder
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -62,7 +62,8 @@ def write_table(rows: DataFrame, folder: str, parts: Mapping[str, Sequence[str]]
     written empty, so that readers can tell "nothing in it" from "never written".
     """
     spark, parts = rows.sparkSession, parts or {}
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(folder)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*parts).parquet(files.replaceable(spark, folder))
     for values in product(*parts.values()):
         part = part_folder(folder, dict(zip(parts, values)))
         if not files.exists(spark, part):

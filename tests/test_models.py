@@ -5,11 +5,13 @@ from datetime import datetime
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from funnelcast.errors import SettingsError
+from funnelcast.models.baseline import fit_baselines, score_baselines
 from funnelcast.models.boosting import export_trees, fit_boosted_trees, learn_trees, learner_inputs
 from funnelcast.models.bundle import Bundle, Isotonic, Node, Sigmoid
 from funnelcast.models.calibration import calibrate, fit_isotonic, fit_sigmoid
@@ -116,6 +118,17 @@ def test_exported_trees_predict_what_mllib_predicts(spark, learning_rows):
     assert brute_force.roc_area(scores.raw_score, scores.label_won) > 0.99
 
 
+def test_baseline_gives_every_seen_category_an_input_and_unseen_ones_none(learning_rows):
+    train = learning_rows.where("opportunity_id < 900")
+    baselines = fit_baselines(train, {"m": ("sector", "vertical", "record_type_name")}, iterations=1000)
+    found = score_baselines(learning_rows, baselines, ["opportunity_id"]).toPandas().merge(learning_rows.toPandas())
+    inputs = pd.get_dummies(found[["sector", "vertical", "record_type_name"]], dtype=float)
+    seen = found[found.opportunity_id < 900]
+    weights = seen.sample_weight * len(seen) / (2 * seen.label_won.map(seen.label_won.value_counts()))
+    *slopes, intercept = brute_force.logistic_fit(inputs.loc[seen.index], seen.label_won, weights, penalty=1)
+    np.testing.assert_allclose(found.baseline_probability, brute_force.sigmoid(inputs @ slopes + intercept), atol=0.002)
+
+
 def test_model_without_a_win_predicts_its_base_rate(learning_rows, caplog):
     losses = learning_rows.where("label_won = 0")
     fitted = fit_boosted_trees(losses, {"m": ("amount", "sector")}, Boosting())

@@ -49,6 +49,15 @@ def test_empty_report_replaces_the_old_one_and_keeps_its_header(spark, tmp_path)
     assert [part.read_text() for part in (tmp_path / "report").glob("*.csv")] == ["id\n"]
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_files_that_no_job_wrote_are_never_overwritten(spark, tmp_path, write):
+    (tmp_path / "closed.csv").write_text("kept")
+    for target in (tmp_path, tmp_path / "closed.csv"):
+        with pytest.raises(SettingsError, match="no job wrote"):
+            write(spark.range(1), str(target))
+    assert (tmp_path / "closed.csv").read_text() == "kept"
+
+
 @pytest.mark.parametrize("source_format", ["parquet", "orc", "csv", "catalog"])
 def test_sources_get_their_declared_types_in_every_format(spark, frame, tmp_path, source_format):
     accounts = frame("note string, BILLING_STATE string, account_id int", [("extra", "Ohio", 7)])
