@@ -78,9 +78,14 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` that sends the task's code along, so executors need not have this package installed."""
+def send_code_along() -> None:
+    """Have Python tasks carry their own code from now on, so executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` that sends the task's code along."""
+    send_code_along()
     return rows.mapInArrow(task, schema)
 
 
