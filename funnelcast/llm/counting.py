@@ -1,0 +1,74 @@
+"""Exact counts of 64-bit keys that tasks produce by the million."""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from funnelcast.llm.batches import flat, groups, lists
+from funnelcast.runtime import Batches, map_batches
+
+KeySource = Callable[[Batches], Iterable[np.ndarray]]
+
+_KEYS_IN_MEMORY = 1 << 21
+_MIN_BUCKETS = 1021
+
+
+def count_keys(rows: DataFrame, keys_of: KeySource) -> DataFrame:
+    """The ``count`` of every ``key``. Suits keys that repeat a lot within a task, such as words."""
+
+    def count(batches: Batches) -> Batches:
+        for keys, counts in _partial_counts(keys_of(batches)):
+            yield pa.record_batch({"key": keys, "count": counts})
+
+    return map_batches(rows, count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def frequent_keys(rows: DataFrame, keys_of: KeySource, max_keys: int, min_count: int) -> DataFrame:
+    """The ``count`` of every ``key`` that occurs ``min_count`` times or more, among at most ``max_keys`` in all.
+
+    Suits keys that are mostly rare, such as n-grams. Partial counts travel as one array per bucket of keys
+    instead of one row per key, and there are enough buckets for each to fit in memory.
+    """
+    n_buckets = max(_MIN_BUCKETS, max_keys // _KEYS_IN_MEMORY)
+
+    def scatter(batches: Batches) -> Batches:
+        for keys, counts in _partial_counts(keys_of(batches)):
+            buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
+            order = np.argsort(buckets, kind="stable")
+            used, starts = np.unique(buckets[order], return_index=True)
+            offsets = np.r_[starts, len(keys)]
+            yield pa.record_batch(
+                {
+                    "bucket": used.astype(np.int64),
+                    "keys": lists(keys[order] // n_buckets, offsets),
+                    "counts": lists(counts[order].astype(np.int32), offsets),
+                }
+            )
+
+    def gather(batches: Batches) -> Batches:
+        for parts in groups(batches, "bucket"):
+            keys = counts = np.empty(0, np.int64)
+            for part in parts:
+                keys, places = np.unique(np.r_[keys, flat(part["keys"])[0]], return_inverse=True)
+                counts = np.bincount(places, np.r_[counts, flat(part["counts"])[0]]).astype(np.int64)
+            kept = counts >= min_count
+            yield pa.record_batch({"key": keys[kept] * n_buckets + part["bucket"][0].as_py(), "count": counts[kept]})
+
+    partial = map_batches(rows, scatter, "bucket bigint, keys array<bigint>, counts array<int>")
+    return map_batches(partial.repartition("bucket").sortWithinPartitions("bucket"), gather, "key bigint, count bigint")
+
+
+def _partial_counts(arrays: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct keys with their counts, for as many arrays at a time as fit in memory."""
+    waiting, n_waiting = [], 0
+    for keys in arrays:
+        waiting.append(keys)
+        n_waiting += len(keys)
+        if n_waiting >= _KEYS_IN_MEMORY:
+            yield np.unique(np.concatenate(waiting), return_counts=True)
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield np.unique(np.concatenate(waiting), return_counts=True)
