@@ -1,5 +1,7 @@
 """Names and groups of the columns that describe a deal, in the order in which they are published."""
 
+from pyspark.sql import DataFrame
+
 SUSPECT = "suspect"
 PROSPECT_PLUS = "prospect_plus"
 MODELS = (SUSPECT, PROSPECT_PLUS)
@@ -62,9 +64,8 @@ DAY_ONE_FEATURES = (
     "active_contact_count",
     *ROLE_COUNTS,
 )
-SUSPECT_FEATURES = (*DAY_ONE_FEATURES, "days_in_suspect")
-PROSPECT_PLUS_FEATURES = (
-    *DAY_ONE_FEATURES,
+SUSPECT_EXTRAS = ("days_in_suspect",)
+PROSPECT_PLUS_EXTRAS = (
     "amount",
     "amount_bucket",
     "max_stage_reached",
@@ -111,14 +112,16 @@ NO_INITIATIVE = "(no initiative)"
 FeatureLists = dict[str, tuple[str, ...]]
 
 
-def categorical(features: FeatureLists) -> FeatureLists:
-    """Each model's text features."""
-    return {model: tuple(name for name in names if name in TEXTS) for model, names in features.items()}
+def categorical(rows: DataFrame, features: FeatureLists) -> FeatureLists:
+    """Each model's features that are text in the clean ``rows``."""
+    types = dict(rows.dtypes)
+    return {model: tuple(name for name in names if types.get(name) == "string") for model, names in features.items()}
 
 
-def numeric(features: FeatureLists) -> FeatureLists:
-    """Each model's features other than text."""
-    return {model: tuple(name for name in names if name not in TEXTS) for model, names in features.items()}
+def numeric(rows: DataFrame, features: FeatureLists) -> FeatureLists:
+    """Each model's other features."""
+    types = dict(rows.dtypes)
+    return {model: tuple(name for name in names if types.get(name) != "string") for model, names in features.items()}
 
 
 def every_feature(features: FeatureLists) -> list[str]:

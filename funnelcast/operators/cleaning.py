@@ -1,5 +1,7 @@
 """Turning export rows into model inputs. Training and scoring share every step, and none of them shuffles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from funnelcast.settings import Snapshots
 from funnelcast.sources.schemas import identifier
 
 
-def clean_features(export: DataFrame) -> DataFrame:
+def clean_features(export: DataFrame, own_categories: Sequence[str] = ()) -> DataFrame:
     """Make counts numbers, with 0 for gaps and junk, and tidy the categories and the billing state.
 
     Headcount, amount and reachability keep their nulls: not knowing them says something about a deal.
@@ -21,7 +23,8 @@ def clean_features(export: DataFrame) -> DataFrame:
     as_text = [name for name in COUNTS if types[name] == "string"]
     counts = {name: f"coalesce(nanvl(double({name}), NULL), 0D) AS {name}" for name in COUNTS}
     counts |= {name: f"_counts[{index}] AS {name}" for index, name in enumerate(as_text)}
-    tidied = {name: clean_category(name) for name in CATEGORIES} | {"billing_state": state_code("billing_state")}
+    tidied = {name: clean_category(name) for name in (*CATEGORIES, *own_categories)}
+    tidied["billing_state"] = state_code("billing_state")
     if as_text:
         tidied["_counts"] = parse_counts(as_text)
     return export.withColumns(tidied).selectExpr(*(counts.get(name, identifier(name)) for name in types))
@@ -53,13 +56,13 @@ def with_activity_shares(clean: DataFrame) -> DataFrame:
     )
 
 
-def prepare_closed(export: DataFrame) -> DataFrame:
+def prepare_closed(export: DataFrame, own_categories: Sequence[str] = ()) -> DataFrame:
     """Clean closed deals and add their derived numbers, outcome type and fiscal quarter."""
     labelled = with_outcome_labels(export.withColumn("is_auto_closed", F.expr("coalesce(is_auto_closed, 0)")))
-    return with_activity_shares(clean_features(labelled))
+    return with_activity_shares(clean_features(labelled, own_categories))
 
 
-def prepare_open(export: DataFrame, snapshots: Snapshots) -> DataFrame:
+def prepare_open(export: DataFrame, snapshots: Snapshots, own_categories: Sequence[str] = ()) -> DataFrame:
     """Clean open deals and add their derived numbers, age, ``is_gated`` and, unless gated, ``model_name``."""
     gated = owner_has_left()
     routed = export.withColumns(
@@ -69,4 +72,4 @@ def prepare_open(export: DataFrame, snapshots: Snapshots) -> DataFrame:
             "days_in_suspect": scoring_age(snapshots.max_age_days),
         }
     )
-    return with_activity_shares(clean_features(routed))
+    return with_activity_shares(clean_features(routed, own_categories))

@@ -28,7 +28,7 @@ _PARTIAL_SCHEMA = ", ".join(
 
 def pairwise_correlations(rows: DataFrame, features: FeatureLists) -> DataFrame:
     """``n_rows`` and ``abs_correlation`` of every pair in which both features vary."""
-    features = {model: tuple(sorted(names)) for model, names in numeric(features).items() if len(names) > 1}
+    features = {model: tuple(sorted(names)) for model, names in numeric(rows, features).items() if len(names) > 1}
     inputs = rows.selectExpr("model_name", *(f"double({name}) AS {name}" for name in every_feature(features)))
     of_pair = f"OVER (PARTITION BY {', '.join(_PAIR)})"
     offsets = (f"mean_{side} - sum(n * mean_{side}) {of_pair} / sum(n) {of_pair} AS offset_{side}" for side in "ab")

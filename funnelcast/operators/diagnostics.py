@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from funnelcast.columns import METADATA, TEXTS, FeatureLists, every_feature, numeric
+from funnelcast.columns import METADATA, FeatureLists, every_feature, numeric
 from funnelcast.errors import SettingsError
 from funnelcast.functions.numeric import double, stability_term
-from funnelcast.functions.sql import array_of, named, quote_all
-from funnelcast.operators.model_rows import feature_values
+from funnelcast.functions.sql import array_of, named
+from funnelcast.operators.model_rows import feature_values, is_category
 from funnelcast.operators.quantiles import with_value_ranks
 from funnelcast.runtime import union_all
 from funnelcast.settings import Thresholds
@@ -21,7 +21,7 @@ def feature_profile(rows: DataFrame, features: FeatureLists) -> DataFrame:
 
     Null counts as a value for ``varies``. Every deal has one row at age 0, so no distinct count is needed.
     """
-    is_category = f"feature IN ({quote_all(TEXTS)})"
+    is_text = is_category(rows, features)
     return (
         feature_values(rows, features, ["snapshot_age_days", "label_won"])
         .groupBy(*_FEATURE, "category")
@@ -42,9 +42,9 @@ def feature_profile(rows: DataFrame, features: FeatureLists) -> DataFrame:
                 n_rows="sum(n)",
                 n_deals="sum(deals)",
                 won_deals="sum(won)",
-                zero_share=f"IF({is_category}, NULL, sum(zeros) / sum(n))",
+                zero_share=f"IF({is_text}, NULL, sum(zeros) / sum(n))",
                 missing_share="sum(nulls) / sum(n)",
-                cardinality=f"IF({is_category}, count(category), NULL)",
+                cardinality=f"IF({is_text}, count(category), NULL)",
                 varies="count(*) > 1 OR (min(lowest) < max(highest)) IS TRUE OR sum(nulls) NOT IN (0, sum(n))",
             )
         )
@@ -86,7 +86,7 @@ def feature_quantiles(rows: DataFrame, features: FeatureLists, percents: Sequenc
     """Quantiles of every numeric feature from mergeable sketches, each within 0.01% of its true rank."""
     fractions = array_of((double(percent / 100) for percent in percents), "DOUBLE")
     return (
-        feature_values(rows, numeric(features))
+        feature_values(rows, numeric(rows, features))
         .where("value IS NOT NULL")
         .groupBy(*_FEATURE)
         .agg(*named(n="count(*)", cuts=f"percentile_approx(value, {fractions}, 10000)"))

@@ -46,7 +46,7 @@ def feature_values(rows: DataFrame, features: FeatureLists, keep: Sequence[str]
     Statistics for all features of all models then come from one grouped aggregation.
     """
     require_columns(rows.columns, every_feature(features), "the model dataset")
-    texts, numbers = categorical(features), numeric(features)
+    texts, numbers = categorical(rows, features), numeric(rows, features)
     names = by_model({model: array_of(map(quote, texts[model] + numbers[model]), "STRING") for model in features})
     categories = by_model({model: array_of(texts[model], "STRING") for model in features})
     values = by_model(
@@ -56,6 +56,11 @@ def feature_values(rows: DataFrame, features: FeatureLists, keep: Sequence[str]
     return rows.selectExpr("model_name", *keep, cells)
 
 
+def is_category(rows: DataFrame, features: FeatureLists) -> str:
+    """SQL for whether ``feature`` names a text feature."""
+    return f"array_contains({array_of(map(quote, every_feature(categorical(rows, features))), 'STRING')}, feature)"
+
+
 def dataset_summary(rows: DataFrame) -> DataFrame:
     """Per model and split: size, outcome shares by deal, and the weights that balance the two labels."""
     deals = "count_if(snapshot_age_days = 0)"

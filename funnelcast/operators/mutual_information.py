@@ -16,10 +16,10 @@ the counts per value and label, a "cell", and gives the same answer on every run
 
 from pyspark.sql import DataFrame
 
-from funnelcast.columns import TEXTS, FeatureLists
+from funnelcast.columns import FeatureLists
 from funnelcast.functions.numeric import digamma
-from funnelcast.functions.sql import named, quote_all, sums
-from funnelcast.operators.model_rows import feature_values
+from funnelcast.functions.sql import named, sums
+from funnelcast.operators.model_rows import feature_values, is_category
 from funnelcast.operators.ordering import with_neighbours, with_running_totals
 from funnelcast.runtime import checkpoint, union_all
 
@@ -27,11 +27,11 @@ NEIGHBOURS = 3
 MISSING_VALUE = -1
 
 _FEATURE = ["model_name", "feature"]
-_IS_DISCRETE = f"feature IN ({quote_all(TEXTS)})"
 
 
 def mutual_information(rows: DataFrame, features: FeatureLists) -> DataFrame:
     """``mutual_info`` with ``label_won`` and its ``rank``, for every feature that is not constant."""
+    is_discrete = is_category(rows, features)
     values = checkpoint(
         feature_values(rows, features, ["label_won"])
         .groupBy(*_FEATURE, "category", *named(position=f"coalesce(value, {MISSING_VALUE})"))
@@ -43,12 +43,12 @@ def mutual_information(rows: DataFrame, features: FeatureLists) -> DataFrame:
         "label",
         "own AS label_rows",
         "forms * own / n AS distinct_values",
-        f"""own * CASE WHEN {_IS_DISCRETE} THEN ln(own / n)
+        f"""own * CASE WHEN {is_discrete} THEN ln(own / n)
                        WHEN own > {NEIGHBOURS} THEN {digamma("own")} - {digamma("n")}
                        ELSE 0 END AS evidence""",
     )
-    numbers = f"NOT {_IS_DISCRETE}"
-    surprise = f"""CASE WHEN {_IS_DISCRETE} THEN ln(all_rows / label_rows)
+    numbers = f"NOT {is_discrete}"
+    surprise = f"""CASE WHEN {is_discrete} THEN ln(all_rows / label_rows)
                         WHEN label_rows > {NEIGHBOURS} THEN {digamma("all_rows")} - {digamma("label_rows")}
                         ELSE 0 END"""
     return (
@@ -66,7 +66,7 @@ def mutual_information(rows: DataFrame, features: FeatureLists) -> DataFrame:
         .where("varies")
         .selectExpr(
             *_FEATURE,
-            f"{_IS_DISCRETE} AS is_discrete",
+            f"{is_discrete} AS is_discrete",
             "mutual_info",
             "row_number() OVER (PARTITION BY model_name ORDER BY mutual_info DESC, feature) AS rank",
         )

@@ -110,11 +110,12 @@ def curated_feature_bins(spark: SparkSession, data_dir: str, settings: Settings
 def auto_feature_bins(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find value ranges for the numeric features without fixed ones, flags and mostly-zero counts included."""
     run = Run(spark, data_dir, settings)
+    rows = run.model_rows(run.fit_split)
     free = {
         model: tuple(name for name in names if name not in CURATED_RANGES)
-        for model, names in numeric(run.features()).items()
+        for model, names in numeric(rows, run.features()).items()
     }
-    values = feature_values(run.model_rows(run.fit_split), free)
+    values = feature_values(rows, free)
     counts = values.groupBy(*_FEATURE, "value", "category").agg(*named(n="count(*)"))
     return feature_bins(counts, _FEATURE).select(*_FEATURE, "bin", "n", "min_value", "max_value")
 

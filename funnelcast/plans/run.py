@@ -4,12 +4,12 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, replace
+from dataclasses import replace
 from itertools import count, product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelcast.columns import KNOWN_COLUMNS, FeatureLists, every_feature
+from funnelcast.columns import KNOWN_COLUMNS, FeatureLists
 from funnelcast.errors import DataQualityError, MissingInputError
 from funnelcast.functions.sql import quote, quote_all
 from funnelcast.models.bundle import Bundles
@@ -75,9 +75,10 @@ class Run:
         return list(for_each(names, self.table).values())
 
     def export_schema(self, kind: str) -> Schema:
-        """The columns of the 'closed' or the 'open' export, with any further numbers that the features name."""
-        own = (name for name in every_feature(asdict(self.settings.features)) if name not in KNOWN_COLUMNS)
-        return dict.fromkeys(own, "double") | with_id_type(EXPORTS[kind], self.settings.id_type)
+        """The columns of the 'closed' or the 'open' export, with any further ones that the features name."""
+        roles = self.settings.features
+        own = {name: "double" for name in roles.in_use if name not in KNOWN_COLUMNS}
+        return own | dict.fromkeys(roles.own_categories, "string") | with_id_type(EXPORTS[kind], self.settings.id_type)
 
     def export(self, kind: str) -> DataFrame:
         """An export as delivered."""
@@ -114,11 +115,12 @@ class Run:
 
     def closed_deals(self, *periods: str) -> DataFrame:
         """The valid closed deals of the given periods, or of all, clean and with their ``period``."""
-        return prepare_closed(with_period(self.valid_export("closed"), self.settings.windows, periods))
+        dated = with_period(self.valid_export("closed"), self.settings.windows, periods)
+        return prepare_closed(dated, self.settings.features.own_categories)
 
     def open_deals(self) -> DataFrame:
         """The valid open deals, clean, gated and routed."""
-        return prepare_open(self.valid_export("open"), self.settings.snapshots)
+        return prepare_open(self.valid_export("open"), self.settings.snapshots, self.settings.features.own_categories)
 
     def model_rows(self, *splits: str) -> DataFrame:
         """The model rows of the given splits, or of all. Without prepared datasets, ``split`` is the period."""
@@ -134,7 +136,7 @@ class Run:
 
     def configured_features(self) -> FeatureLists:
         """The features that the settings offer to each model."""
-        return {model: getattr(self.settings.features, model) for model in self.settings.models}
+        return {model: self.settings.features.of(model) for model in self.settings.models}
 
     def features(self) -> FeatureLists:
         """Each model's selected features if those are reused, and else its configured ones."""

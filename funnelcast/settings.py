@@ -7,7 +7,16 @@ from datetime import date
 from pathlib import Path
 from typing import Any, TypeVar
 
-from funnelcast.columns import MODELS, PROSPECT_PLUS_FEATURES, SUSPECT_FEATURES
+from funnelcast.columns import (
+    DAY_ONE_FEATURES,
+    KNOWN_COLUMNS,
+    METADATA,
+    MODELS,
+    PROSPECT_PLUS_EXTRAS,
+    SUSPECT_EXTRAS,
+    TEXTS,
+    every_feature,
+)
 from funnelcast.errors import SettingsError
 
 CALIBRATION_METHODS = ("sigmoid", "isotonic", "none")
@@ -84,10 +93,40 @@ class Split:
 
 @dataclass(frozen=True)
 class Features:
-    """The columns that each model may read. An unknown name is read from the exports as a number."""
+    """The role of each column. A model reads the ``shared`` features and its extras, less its exclusions.
 
-    suspect: tuple[str, ...] = SUSPECT_FEATURES
-    prospect_plus: tuple[str, ...] = PROSPECT_PLUS_FEATURES
+    Any column of the exports can be a feature. One that the library does not know is read as a number, unless
+    it is among the ``categories``. ``metadata`` adds to the columns that no model may ever read.
+    """
+
+    shared: tuple[str, ...] = DAY_ONE_FEATURES
+    suspect_extras: tuple[str, ...] = SUSPECT_EXTRAS
+    suspect_exclusions: tuple[str, ...] = ()
+    prospect_plus_extras: tuple[str, ...] = PROSPECT_PLUS_EXTRAS
+    prospect_plus_exclusions: tuple[str, ...] = ()
+    categories: tuple[str, ...] = ()
+    metadata: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if leaked := sorted(METADATA.union(self.metadata).intersection(self.in_use)):
+            raise SettingsError(f"metadata must not be used as features: {', '.join(leaked)}")
+        if numbers := sorted(KNOWN_COLUMNS.difference(TEXTS).intersection(self.categories)):
+            raise SettingsError(f"these columns cannot be categories: {', '.join(numbers)}")
+
+    def of(self, model: str) -> tuple[str, ...]:
+        """The features of one model, in order."""
+        offered = dict.fromkeys([*self.shared, *getattr(self, f"{model}_extras")])
+        return tuple(name for name in offered if name not in getattr(self, f"{model}_exclusions"))
+
+    @property
+    def in_use(self) -> list[str]:
+        """The features of all models."""
+        return every_feature({model: self.of(model) for model in MODELS})
+
+    @property
+    def own_categories(self) -> list[str]:
+        """The text features beyond those that the library knows."""
+        return [name for name in self.in_use if name in self.categories and name not in TEXTS]
 
 
 @dataclass(frozen=True)

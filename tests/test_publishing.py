@@ -185,7 +185,7 @@ def test_own_numeric_column_of_the_exports_can_be_a_feature(spark, small_tables,
     def with_discount(exports):
         return exports.append_column("discount", pa.array(f"{row % 4}.5" for row in range(len(exports))))
 
-    settings = Settings(models=("suspect",), features=Features(suspect=("vertical", "discount")))
+    settings = Settings(models=("suspect",), features=Features(shared=("vertical",), suspect_extras=("discount",)))
     chosen = select_model_features(spark, write_copy(small_tables, tmp_path, deal_exports=with_discount), settings)
     assert [(row.feature, row.position) for row in chosen.collect()] == [("vertical", 1), ("discount", 2)]
     with pytest.raises(MissingColumnsError, match="discount"):

@@ -34,6 +34,9 @@ def test_overrides_reach_into_sections_and_leave_the_rest():
         {"split": {"test_fraction": 1}},
         {"windows": {"train_cutoff": "2026-08-01"}},
         {"crm": {"won": "Won"}},
+        {"features": {"shared": ["initiative"]}},
+        {"features": {"metadata": ["headcount"]}},
+        {"features": {"categories": ["amount"]}},
     ],
 )
 def test_unusable_settings_are_refused(values):
