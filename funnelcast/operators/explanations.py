@@ -8,7 +8,6 @@ names of features and categories are attached to the sums.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelcast.functions.sql import array_of, by_model, named, quote, sums, tie_key
 from funnelcast.models.bundle import Bundles
@@ -59,7 +58,7 @@ def attribution_sums(
         explained.selectExpr("*", "posexplode(attributions) AS (position, attribution)")
         .groupBy("model_name", *by, "position", *value)
         .agg(*named(**{name: _SUMS[name] for name in measures}))
-        .join(F.broadcast(catalog), ["model_name", "position"])
+        .join(catalog, ["model_name", "position"])
         .selectExpr("model_name", *by, "feature", *described, *measures)
     )
 

@@ -131,14 +131,13 @@ class Features:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Size of a boosted-tree model. Beyond ``max_categories`` values, the rarest count as missing."""
+    """Size of a boosted-tree model."""
 
     trees: int = 200
     depth: int = 4
     learning_rate: float = 0.05
     seed: int = 42
     min_leaf_rows: int = 20
-    max_categories: int = 1000
 
     def __post_init__(self) -> None:
         if self.trees < 1 or not 1 <= self.depth <= MAX_DEPTH:

@@ -8,14 +8,14 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import functions as F
 
 from funnelcast.errors import SettingsError
+from funnelcast.models import examples
 from funnelcast.models.baseline import fit_baselines, score_baselines
-from funnelcast.models.boosting import export_trees, fit_boosted_trees, learn_trees, learner_inputs
+from funnelcast.models.boosting import export_trees, fit_boosted_trees, fit_codings, learn_trees, with_learner_inputs
 from funnelcast.models.bundle import Bundle, Isotonic, Node, Sigmoid
 from funnelcast.models.calibration import calibrate, fit_isotonic, fit_sigmoid
-from funnelcast.models.encoding import frequent_categories, label_totals
+from funnelcast.models.encoding import label_totals
 from funnelcast.models.scoring import explain, score, with_calibration
 from funnelcast.settings import Boosting
 from funnelcast.sources.bundles import load_bundles, save_bundles
@@ -104,20 +104,53 @@ def test_bundles_come_back_from_storage_unchanged(spark, bundles, tmp_path):
 
 def test_exported_trees_predict_what_mllib_predicts(spark, learning_rows):
     features = ("amount", "sector", "record_type_name", "vertical")
-    boosting = Boosting(trees=4, learning_rate=0.3, min_leaf_rows=1, max_categories=6)
-    vocabulary = frequent_categories(learning_rows, {"m": features}, boosting.max_categories)["m"]
-    assert len(vocabulary["vertical"]) == 6 and {"v0", "v1"} < set(vocabulary["vertical"])
-    model = learn_trees(learning_rows, features, vocabulary, label_totals(learning_rows, ["m"])["m"], boosting)
-    nodes = export_trees(spark, model, features, vocabulary, boosting)
-    bundle = Bundle("m", datetime(2026, 1, 1), 1200, features, vocabulary, nodes)
+    boosting = Boosting(trees=4, learning_rate=0.3, min_leaf_rows=1)
+    coding = fit_codings(learning_rows, {"m": features})["m"]
+    model = learn_trees(learning_rows, coding, label_totals(learning_rows, ["m"])["m"], boosting)
+    bundle = Bundle("m", datetime(2026, 1, 1), 1200, features, coding.vocabulary, export_trees(spark, model, coding))
 
     ours = score(learning_rows, {"m": bundle}, ["label_won", *features])
-    both = model.transform(ours.withColumn("features", array_to_vector(F.expr(learner_inputs(features, vocabulary)))))
+    both = model.transform(with_learner_inputs(ours, coding).withColumn("features", array_to_vector("inputs")))
     scores = both.select("label_won", "raw_score", vector_to_array("probability")[1].alias("theirs")).toPandas()
     np.testing.assert_allclose(scores.raw_score, scores.theirs, atol=1e-12)
     assert brute_force.roc_area(scores.raw_score, scores.label_won) > 0.99
 
 
+def test_every_category_value_is_kept_and_the_rarest_can_be_learned(spark, tmp_path):
+    rows = spark.range(7498).selectExpr(
+        "'m' AS model_name",
+        "id AS opportunity_id",
+        "0 AS snapshot_age_days",
+        "1D AS sample_weight",
+        "concat('v', id DIV 5) AS vertical",
+        "int(vertical = 'v1499') AS label_won",
+    )
+    save_bundles(spark, fit_boosted_trees(rows, {"m": ("vertical",)}, Boosting(trees=1, min_leaf_rows=1)), str(tmp_path))
+    reloaded = load_bundles(spark, str(tmp_path), ["m"])
+    assert reloaded["m"].categories["vertical"] == tuple(sorted(f"v{number}" for number in range(1500)))
+    assert [row.vertical for row in score(rows, reloaded, ["vertical"]).where("raw_score > 0.5").collect()] == ["v1499"] * 3
+
+
+def test_trees_do_not_depend_on_the_number_of_tasks_or_the_order_of_rows(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr(
+        "'m' AS model_name",
+        "id AS opportunity_id",
+        "0 AS snapshot_age_days",
+        "1D / (1 + id % 3) AS sample_weight",
+        "double(pmod(hash(id), 100000)) AS amount",
+        "IF(id % 9 = 0, NULL, pmod(hash(-id), 5000)) AS headcount",
+        "int(pmod(hash(id, 1), 150000) < amount + 9 * coalesce(headcount, 0)) AS label_won",
+    )
+
+    def scores(arranged):
+        fitted = fit_boosted_trees(arranged, {"m": ("amount", "headcount")}, Boosting(trees=3))
+        return score(rows, fitted, []).toPandas().raw_score
+
+    in_one_task = scores(rows)
+    monkeypatch.setattr(examples, "_MIN_CELLS_PER_TASK", 3000)
+    np.testing.assert_allclose(scores(rows.repartition(7)), in_one_task, atol=1e-9)
+
+
 def test_baseline_gives_every_seen_category_an_input_and_unseen_ones_none(learning_rows):
     train = learning_rows.where("opportunity_id < 900")
     baselines = fit_baselines(train, {"m": ("sector", "vertical", "record_type_name")}, iterations=1000)
