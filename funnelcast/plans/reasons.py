@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelcast.errors import MissingInputError
 from funnelcast.functions.numeric import double
 from funnelcast.functions.sql import quote_all
 from funnelcast.functions.text import initiative_label
@@ -180,4 +181,9 @@ def _open_deals(run: Run, stored: bool) -> tuple[Bundles, DataFrame]:
     bundles, deals = concurrently(
         run.bundles, lambda: published_scores(run) if stored else run.open_deals().where("NOT is_gated")
     )
-    return bundles, only_models(deals, run.settings.models)
+    deals = only_models(deals, run.settings.models)
+    if stored and run.settings.output_dir:
+        for model, trained_at in deals.select("model_name", "model_trained_at").distinct().collect():
+            if trained_at != bundles[model].trained_at:
+                raise MissingInputError(f"the published scores need the {model} model of {trained_at}; see --reuse")
+    return bundles, deals

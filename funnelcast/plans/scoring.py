@@ -52,8 +52,11 @@ def scoring_steps(run: ResumableRun) -> DataFrame:
 
 
 def published_scores(run: Run) -> DataFrame:
-    """The stored scored deals: those of an earlier run if scores are reused, and else freshly published ones."""
-    return _stored_scores(run) if run.reuses("scores") else _store_scores(run)
+    """The deals that the last scoring run published in the output folder. Their absence stops the job.
+
+    A job that was given no folder has nothing to read, and first scores the deals into a folder of its own.
+    """
+    return _stored_scores(run) if run.settings.output_dir else _store_scores(run)
 
 
 def reassignment_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -128,9 +128,10 @@ def test_missing_bundle_stops_scoring_only_if_it_is_needed(spark, small_tables,
         evaluation.calibration_tables(spark, early)
 
 
-def test_reasons_need_published_scores_if_those_are_reused(spark, small_tables, settings):
+@pytest.mark.parametrize("job", [scoring.summarize_scores, scoring.segment_risk_summary, reasons.open_segment_reasons])
+def test_reports_need_the_scores_of_their_folder(spark, small_tables, settings, job):
     with pytest.raises(MissingInputError, match="scored open deals"):
-        reasons.open_segment_reasons(spark, small_tables, replace(settings, reuse=("scores",)))
+        job(spark, small_tables, settings)
 
 
 def test_csv_exports_with_text_ids_score_like_the_table(spark, small_tables, settings, output):

@@ -9,8 +9,10 @@ import pyarrow.compute as pc
 import pytest
 
 from funnelcast.columns import METADATA, MODELS
+from funnelcast.errors import MissingInputError
 from funnelcast.models.bundle import Isotonic
 from funnelcast.plans import experiments, explanations, monitoring, preparation, reasons, scoring, workflows
+from funnelcast.runtime import concurrently
 from funnelcast.settings import REUSABLE, Boosting, Settings
 from funnelcast.sources.bundles import load_bundles
 from funnelcast.sources.schemas import EXPORTS
@@ -33,7 +35,7 @@ def stop_and_resume(job, spark, tables, settings, stop_in: str, finished: list[s
         return job(spark, tables, settings)
 
 
-def test_resumed_scoring_run_equals_an_unbroken_one_and_is_logged_once(spark, rough_tables, tmp_path):
+def test_resumed_scoring_run_is_logged_once_and_later_reports_only_read_it(spark, rough_tables, tmp_path):
     settings = Settings(output_dir=str(tmp_path))
     scores = stop_and_resume(
         workflows.crm_scoring_run, spark, rough_tables, settings, "publish_segment_risk", ["publish_extract"]
@@ -50,6 +52,18 @@ def test_resumed_scoring_run_equals_an_unbroken_one_and_is_logged_once(spark, ro
     quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "open_extract")).collect()
     assert dict(quarantined) == dict(zip(contradictory.opportunity_id, contradictory.open_status)) != {}
 
+    def published():
+        return [sorted((tmp_path / name).rglob("*")) for name in ("scored", "reports/alerts", "quarantine")]
+
+    before = published()
+    summary, risk, reasons_found = concurrently(
+        lambda: scoring.summarize_scores(spark, rough_tables, settings).where("label = 'scored'").collect(),
+        lambda: scoring.segment_risk_summary(spark, rough_tables, settings).collect(),
+        lambda: reasons.open_segment_reasons(spark, rough_tables, settings).where("level = 'overall' AND rank = 1").collect(),
+    )
+    assert [sum(row.n for row in report) for report in (summary, risk, reasons_found)] == [len(scores)] * 3
+    assert published() == before
+
 
 @pytest.fixture(scope="module")
 def refreshed(spark, medium_tables, tmp_path_factory):
@@ -100,6 +114,11 @@ def test_later_jobs_work_from_the_published_run(run_side_by_side, medium_tables,
     assert "max_stage_reached" in outputs.job("explain_model_importance").query("rank == 1").feature.tolist()
 
 
+def test_published_scores_are_not_explained_with_other_models(spark, medium_tables, refreshed):
+    with pytest.raises(MissingInputError, match="published scores need"):
+        reasons.open_segment_reasons(spark, medium_tables, replace(refreshed[0], reuse=()))
+
+
 def test_walk_forward_skips_finished_quarters_and_leaves_those_without_a_win_unscored(spark, small_tables, tmp_path):
     def no_wins_before_may(exports):
         return exports.filter((pc.field("label_won") == 0) | (pc.field("true_close_date") >= datetime(2026, 5, 1)))
