@@ -7,6 +7,7 @@ on the threshold is in neither. Past deals go by their label.
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -136,13 +137,11 @@ class _Population:
         return published.withColumnRenamed("model_name", "model_used")
 
     def _publish(self, rows: DataFrame, report: str, order: Sequence[str], decimals: Mapping[str, int]) -> DataFrame:
-        by = ["direction", "model_name"]
-        rows = self.run.report(rows, report, order, by, decimals)
-        present = set(map(tuple, rows.select(*by).distinct().collect()))
-        for direction in _DIRECTIONS[self.direction]:
-            for model in self.bundles:
-                if (direction, model) not in present:
-                    log.warning("the %s %s population of %s is empty; nothing written", self.name, direction, model)
+        asked = {"direction": _DIRECTIONS[self.direction], "model_name": list(self.bundles)}
+        rows = self.run.report(rows, report, order, list(asked), decimals, asked)
+        present = set(map(tuple, rows.select(*asked).distinct().collect()))
+        for direction, model in sorted(set(product(*asked.values())) - present):
+            log.warning("the %s %s population of %s is empty; nothing written", self.name, direction, model)
         return rows
 
 

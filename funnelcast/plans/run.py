@@ -174,15 +174,20 @@ class Run:
         order: Sequence[str],
         by: Sequence[str] = (),
         decimals: Mapping[str, int] | None = None,
+        asked: Mapping[str, Sequence[str]] | None = None,
     ) -> DataFrame:
         """Publish rows as CSV under ``reports``, sorted by ``order``, with a folder for each value of ``by``.
 
-        The rows are computed once, and returned without the cut to ``decimals`` that the file has.
+        ``asked`` holds the values of the leading columns of ``by`` that the job was asked for, by default its
+        models. Their earlier reports go even if there are no new rows. The rows are computed once, and returned
+        without the cut to ``decimals`` that the file has.
         """
         rows = checkpoint(rows)
         fixed = {key: f"CAST({key} AS DECIMAL(24, {places})) AS {key}" for key, places in (decimals or {}).items()}
         lines = sort_stored(rows, [*by, *order]).selectExpr(*(fixed.get(column, column) for column in rows.columns))
-        write_csv(lines, self.path("reports", name), by)
+        folder, asked = self.path("reports", name), asked or {"model_name": self.settings.models}
+        parts = [part_folder(folder, dict(zip(asked, values))) for values in product(*asked.values())]
+        write_csv(lines, folder, by, replacing=parts if by else ())
         return rows
 
     def _export_path(self, kind: str) -> str | None:

@@ -1,6 +1,6 @@
 """CSV as spreadsheets and warehouses exchange it: a header, doubled quotes, line breaks inside cells."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,21 +18,28 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
 # Line breaks inside cells keep Spark from splitting a file, so no file may be more than one task can read.
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, folder: str, by: Sequence[str] = (), replacing: Iterable[str] = ()) -> None:
     """Write rows in their present order, replacing the earlier version.
 
-    With ``by``, each combination of those columns gets a folder of its own, and only the combinations
-    that occur in ``rows`` are replaced.
+    With ``by``, each combination of those columns gets a folder of its own. Only the combinations that occur
+    in ``rows`` are replaced, and all that lies in the subfolders named in ``replacing``, even if no row goes there.
     """
+    spark = rows.sparkSession
+    files.replaceable(spark, folder)
+    for part in replacing:
+        if files.exists(spark, part):
+            nothing = rows.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            nothing.partitionBy(*by).csv(files.replaceable(spark, part))
     writer = rows.write.mode("overwrite").options(
         **_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="dynamic"
     )
-    writer.partitionBy(*by).csv(files.replaceable(rows.sparkSession, folder))
+    writer.partitionBy(*by).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, keep_extra: bool = False) -> DataFrame:
@@ -41,8 +48,12 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, keep_extra: bool =
     Headers match whatever their case, underscores or custom-field suffix: ``ACCOUNTID`` is ``account_id``
     and ``INITIATIVE__C`` is ``initiative``.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    cells = reader.csv(files.require(spark, path, "CSV input"))
+    cells = spark.read.options(**READ_OPTIONS).csv(files.require(spark, path, "CSV input"))
+    return typed_cells(cells, schema, path, keep_extra)
+
+
+def typed_cells(cells: DataFrame, schema: Schema, path: str, keep_extra: bool = False) -> DataFrame:
+    """The declared columns of a table or stream of text that was read with ``READ_OPTIONS``."""
     declared_names = {_header_key(name): name for name in schema}
     names = [declared_names.get(_header_key(header), header) for header in cells.columns]
     require_columns(names, schema, path)
