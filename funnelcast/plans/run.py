@@ -22,10 +22,19 @@ from funnelcast.runtime import checkpoint, concurrently, for_each, shared_folder
 from funnelcast.settings import Settings
 from funnelcast.sources import files
 from funnelcast.sources.bundles import bundles_from_table, load_bundles
-from funnelcast.sources.csv_files import read_csv, write_csv
+from funnelcast.sources.csv_files import write_csv
 from funnelcast.sources.logs import AppendLog, require_plain_name
-from funnelcast.sources.schemas import EXPORTS, Schema, require_columns, with_id_type
-from funnelcast.sources.tables import open_source, part_folder, read_source, read_table, spread, table_path, write_table
+from funnelcast.sources.schemas import EXPORTS, Schema, conform, require_columns, with_id_type
+from funnelcast.sources.tables import (
+    land_csv,
+    open_source,
+    part_folder,
+    read_source,
+    read_table,
+    spread,
+    table_path,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +42,8 @@ log = logging.getLogger(__name__)
 class Run:
     """The inputs of a job, from the tables or, where ``settings.reuse`` says so, from earlier jobs' output.
 
+    ``exports``, if given, takes the place of the table ``deal_exports``.
+
     Attributes:
         fit_split: The model rows that diagnostics and explanations describe: the train split of prepared
             datasets, or else the whole pool.
@@ -40,13 +51,17 @@ class Run:
             pool, which models trained elsewhere have never seen.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, settings: Settings, exports: DataFrame | None = None
+    ) -> None:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.settings = settings
         self.id = require_plain_name(settings.run_id or f"{settings.today}-{uuid.uuid4().hex[:12]}")
         self.fit_split, self.held_out_split = ("train", "test") if self.reuses("datasets") else ("pool", "pool")
         self._own_folder = f"funnelcast/run-{uuid.uuid4().hex}"
+        self._given_exports = exports
+        self._exports: dict[str, DataFrame] = {}
         self._screened: dict[str, tuple[DataFrame, DataFrame]] = {}
         self._quarantined: set[str] = set()
 
@@ -82,22 +97,16 @@ class Run:
 
     def export(self, kind: str) -> DataFrame:
         """An export as delivered."""
-        schema = self.export_schema(kind)
-        if self.reuses("extracts"):
-            extract = read_table(self.spark, self._export_path(kind), f"the {kind} extract")
-            require_columns(extract.columns, schema, f"the {kind} extract")
-            return extract
-        if self.settings.exports_dir:
-            return read_csv(self.spark, self._export_path(kind), schema)
-        both = read_source(self.spark, self.data_dir, "deal_exports", self.settings, schema | {"export_kind": "string"})
-        return both.where(f"export_kind = {quote(kind)}").drop("export_kind")
+        if kind not in self._exports:
+            self._exports[kind] = self._read_export(kind, self.export_schema(kind))
+        return self._exports[kind]
 
     def valid_export(self, kind: str) -> DataFrame:
         """The valid rows of an export. In strict mode, any other row stops the job."""
         if self.settings.strict:
             self.quarantine(kind)
         export, repeated = self._screen(kind)
-        valid, path = valid_rows(export, kind, repeated), self._export_path(kind)
+        valid, path = valid_rows(export, kind, repeated), self._scanned_path(kind)
         return spread(valid, path, "opportunity_id") if path else valid
 
     def quarantine(self, kind: str) -> None:
@@ -190,12 +199,27 @@ class Run:
         write_csv(lines, folder, by, replacing=parts if by else ())
         return rows
 
-    def _export_path(self, kind: str) -> str | None:
+    def _read_export(self, kind: str, schema: Schema) -> DataFrame:
+        with_kind = schema | {"export_kind": "string"}
+        if self._given_exports is not None:
+            both = conform(self._given_exports, with_kind, "the exports")
+        elif self.reuses("extracts"):
+            extract = read_table(self.spark, self._scanned_path(kind), f"the {kind} extract")
+            require_columns(extract.columns, schema, f"the {kind} extract")
+            return extract
+        elif self.settings.exports_dir:
+            return land_csv(self.spark, f"{self.settings.exports_dir}/{kind}.csv", schema)
+        else:
+            both = read_source(self.spark, self.data_dir, "deal_exports", self.settings, with_kind)
+        return both.where(f"export_kind = {quote(kind)}").drop("export_kind")
+
+    def _scanned_path(self, kind: str) -> str | None:
+        """The files of an export, if jobs scan them as they lie."""
+        if self._given_exports is not None:
+            return None
         if self.reuses("extracts"):
             return self.path("extracts", f"{kind}.parquet")
-        if self.settings.exports_dir:
-            return f"{self.settings.exports_dir}/{kind}.csv"
-        if self.settings.source_format == "catalog":
+        if self.settings.exports_dir or self.settings.source_format in ("csv", "catalog"):
             return None
         return table_path(self.data_dir, "deal_exports", self.settings)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.errors import MissingInputError
+from funnelcast.runtime import stored
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources import files
 from funnelcast.sources.csv_files import read_csv
@@ -42,10 +43,21 @@ def read_source(
     """An input table with its declared columns and types. Stops if a column is missing."""
     schema = with_id_type(schema or TABLES[name], settings.id_type)
     if settings.source_format == "csv":
-        return read_csv(spark, table_path(data_dir, name, settings), schema, keep_extra)
+        return land_csv(spark, table_path(data_dir, name, settings), schema, keep_extra)
     return conform(open_source(spark, data_dir, name, settings), schema, name, keep_extra)
 
 
+def land_csv(spark: SparkSession, path: str, schema: Schema, keep_extra: bool = False) -> DataFrame:
+    """Parse a CSV file or folder once, into Parquet that every core can read a part of.
+
+    Line breaks inside cells keep Spark from splitting a file, so all later work would stay in the task that reads it.
+    """
+    rows = read_csv(spark, path, schema, keep_extra)
+    n_files, size = files.extent(spark, path)
+    tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_SCAN_TASK)
+    return stored(rows.repartition(tasks) if n_files < tasks else rows)
+
+
 def spread(rows: DataFrame, path: str, unique_key: str) -> DataFrame:
     """Deal rows out to the cores that a scan of ``path`` would leave idle. Large inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

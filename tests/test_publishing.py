@@ -16,6 +16,7 @@ from funnelcast.plans.run import Run
 from funnelcast.plans.training import fit_sigmoid_calibration
 from funnelcast.settings import CrmRules, Features, Settings, Thresholds, Windows
 from funnelcast.sources.bundles import load_bundles
+from funnelcast.sources.csv_files import write_csv
 from funnelcast.sources.schemas import EXPORTS
 from tests.comparing import assert_same_rows, stated_result
 from tests.sample_tables import read_report, write_copy
@@ -150,6 +151,13 @@ def test_csv_exports_with_text_ids_score_like_the_table(spark, small_tables, set
     assert dict(from_files.dtypes)["opportunity_id"] == "string"
 
 
+def test_a_single_csv_export_is_parsed_once_and_cleaned_in_several_tasks(spark, small_tables, tmp_path):
+    write_csv(Run(spark, small_tables, Settings()).export("open").coalesce(1), str(tmp_path / "open.csv"))
+    deals = Run(spark, small_tables, Settings(exports_dir=str(tmp_path))).open_deals()
+    assert deals.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
+    assert not any(name.endswith(".csv") for name in deals.inputFiles())
+
+
 def test_crm_rules_decide_what_is_excluded_and_counted(spark, rough_tables):
     lenient = Settings(
         crm=CrmRules(excluded_initiative="None", keep_losses_without_initiative=True, unfinished_visits_end_today=True)
