@@ -17,6 +17,7 @@ from funnelcast.plans import (
     explanations,
     extraction,
     features,
+    merging,
     monitoring,
     monthly,
     preparation,
@@ -36,6 +37,7 @@ _JOB_PARAMETERS = ["spark", "data_dir", "settings"]
 _JOB_MODULES = (
     workflows,
     extraction,
+    merging,
     monthly,
     audits,
     preparation,

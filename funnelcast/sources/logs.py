@@ -36,9 +36,13 @@ class AppendLog:
         rows.write.mode("overwrite").parquet(target)
         return True
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        finished = [f"{self.folder}/{name}" for name in files.complete_children(self.spark, self.folder)]
+    def batches(self) -> list[str]:
+        """The names of the finished batches, sorted."""
+        return [name.removeprefix("batch=") for name in files.complete_children(self.spark, self.folder)]
+
+    def read(self, prefix: str = "") -> DataFrame:
+        """The rows of all finished batches whose name begins with ``prefix``."""
+        finished = [f"{self.folder}/batch={name}" for name in self.batches() if name.startswith(prefix)]
         if not finished:
             raise MissingInputError(f"nothing has been logged at {self.folder}")
         return self.spark.read.parquet(*finished)
