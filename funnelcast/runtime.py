@@ -61,14 +61,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: readers skip columns, and joins are planned on its true size.
-
-    The result belongs to the session ``reader`` if one is given.
-    """
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: readers skip columns, and joins are planned on its true size."""
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:

@@ -182,7 +182,7 @@ class Settings:
         trial_boosting: Size of the throwaway models of backtests and experiments.
         stream_batches: Into how many batches a streaming job divides the files that it finds.
         state_partitions: Partitions of a stream's state, fixed at its first start. Unset, they are the
-            session's shuffle partitions, or fewer for a small input.
+            session's shuffle partitions.
     """
 
     today: date = date(2026, 11, 16)

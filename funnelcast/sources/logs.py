@@ -28,12 +28,12 @@ class AppendLog:
     spark: SparkSession
     folder: str
 
-    def append(self, rows: DataFrame, batch: str) -> bool:
+    def append(self, rows: DataFrame, batch: str, rows_per_file: int = 0) -> bool:
         """Add rows under the name ``batch`` unless the log has that batch. Tells whether they were added."""
         target = f"{self.folder}/batch={require_plain_name(batch)}"
         if files.is_complete(self.spark, target):
             return False
-        rows.write.mode("overwrite").parquet(target)
+        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(target)
         return True
 
     def batches(self) -> list[str]:

@@ -2,24 +2,22 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from funnelcast.errors import DataQualityError
 from funnelcast.plans.run import Run
-from funnelcast.runtime import Batches, map_batches
-from funnelcast.settings import Settings
 from funnelcast.sources import files
+from funnelcast.sources.csv_files import READ_OPTIONS, typed_cells
+from funnelcast.sources.logs import AppendLog
 from funnelcast.sources.schemas import TABLES, Schema, conform, with_id_type
 from funnelcast.sources.tables import read_source, table_path
 
 # Takes a batch and its name, and tells whether the batch was new to it.
 Sink = Callable[[DataFrame, str], bool]
 
-_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
-
 # A larger backlog takes more batches, so that a failure never repeats more than this much work.
 _MAX_FILES_PER_BATCH = 5000
 
@@ -34,48 +32,31 @@ _STATE_ON_DISK = {
 _starting = threading.Lock()
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Each row only when its ``key``, or else the whole row, is seen for the first time.
-
-    Spark's streaming deduplication shuffles every copy to the task that owns the key. Dropping the copies
-    within each Arrow batch beforehand keeps a flood of one row from ending up there.
-    """
-    return map_batches(stream, _without_copies, stream.schema).dropDuplicates(key)
-
-
-def _without_copies(batches: Batches) -> Batches:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-
 class StreamRun(Run):
     """A run whose inputs are streams. Its progress is kept in the output folder, so the next run goes on from it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
-        super().__init__(spark, data_dir, settings)
-        self._feed_bytes: dict[str, int] = {}
-
     def feed(self, name: str, schema: Schema | None = None) -> DataFrame:
         """A table as a stream with its declared schema.
 
-        A folder of Parquet files is followed as it grows. Any other table is a one-time delivery, which is
-        first divided into files inside the output folder.
+        A folder of files is followed as files are added. A single file or a catalog table is compared with what
+        earlier runs took from it, and its new rows are staged as files in the output folder. Either way the table
+        may only grow: if rows or files that were read before have changed, the job stops.
         """
         settings = self.settings
         schema = with_id_type(schema or TABLES[name], settings.id_type)
-        table = read_source(self.spark, self.data_dir, name, settings, schema)
-        folder = table_path(self.data_dir, name, settings)
-        if not self._is_followed(table, folder):
-            folder = self.path("feeds", name)
-            if not files.is_complete(self.spark, folder):
-                rows_per_file = math.ceil(table.count() / settings.stream_batches)
-                table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-            table = self.spark.read.schema(table.schema).parquet(folder)
-        self._feed_bytes[name] = files.extent(self.spark, folder)[1]
-        files_per_batch = min(math.ceil(len(table.inputFiles()) / settings.stream_batches), _MAX_FILES_PER_BATCH)
-        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+        folder, source_format = table_path(self.data_dir, name, settings), settings.source_format
+        if source_format != "catalog" and files.is_folder(self.spark, files.require(self.spark, folder, f"table {name}")):
+            options = READ_OPTIONS if source_format == "csv" else {}
+            self._record_files(name, folder)
+        else:
+            folder, source_format, options = self._stage_new_rows(name, schema), "parquet", {"recursiveFileLookup": True}
+        so_far = self.spark.read.load(folder, source_format, **options)
+        files_per_batch = min(math.ceil(len(so_far.inputFiles()) / settings.stream_batches), _MAX_FILES_PER_BATCH)
         # By default the source ignores files that are a week older than the newest one it has seen.
-        return conform(reader.option("maxFileAge", "36500d").parquet(folder), schema, name)
+        stream = self.spark.readStream.load(
+            folder, source_format, so_far.schema, **options, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        )
+        return (typed_cells if source_format == "csv" else conform)(stream, schema, name)
 
     def catch_up(self, name: str, stream: DataFrame, sink: Sink) -> None:
         """Pass every batch that has arrived to ``sink``, with a name that a replayed batch keeps, and return."""
@@ -97,22 +78,37 @@ class StreamRun(Run):
         finally:
             query.stop()
 
-    def _is_followed(self, table: DataFrame, path: str) -> bool:
-        """Without an output folder no later run can follow, so a folder of too few files is divided as well."""
-        if self.settings.source_format != "parquet" or not files.is_folder(self.spark, path):
-            return False
-        return bool(self.settings.output_dir) or len(table.inputFiles()) >= self.settings.stream_batches
+    def _record_files(self, name: str, folder: str) -> None:
+        """Spark never reads a file twice, so it would miss rows that are added to one that it has seen."""
+        listing = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path", "length")
+        seen = AppendLog(self.spark, self.path("feeds", f"{name}-files"))
+        if batches := seen.batches():
+            listing = listing.exceptAll(seen.read())
+            if changed := listing.join(seen.read(), "path", "left_semi").first():
+                raise DataQualityError(f"{changed.path} has changed since it was read; deliver new rows in new files")
+        if not listing.isEmpty():
+            seen.append(listing, f"{len(batches):09d}")
+
+    def _stage_new_rows(self, name: str, schema: Schema) -> str:
+        """Add the rows that the table has gained to its staged copy, and return the copy's folder."""
+        arrived = table = read_source(self.spark, self.data_dir, name, self.settings, schema)
+        staged = AppendLog(self.spark, self.path("feeds", name))
+        if batches := staged.batches():
+            if not staged.read().exceptAll(table).isEmpty():
+                raise DataQualityError(f"rows of {name} have changed or gone since they were read; use a new output folder")
+            arrived = table.exceptAll(staged.read())
+        if (n_rows := arrived.count()) or not batches:
+            staged.append(arrived, f"{len(batches):09d}", rows_per_file=math.ceil(n_rows / self.settings.stream_batches))
+        return staged.folder
 
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
         """A query copies the session's settings when it starts, so they are changed for that moment only."""
         conf = self.spark.conf
-        by_size = math.ceil(sum(self._feed_bytes.values()) / _BYTES_PER_STATE_PARTITION)
         with _starting:
-            configured = int(conf.get("spark.sql.shuffle.partitions"))
-            partitions = min(configured, max(by_size, self.spark.sparkContext.defaultParallelism))
             wanted = {key: conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
-            wanted["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions or partitions)
+            if self.settings.state_partitions:
+                wanted["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
             before = {key: conf.get(key, None) for key in wanted}
             try:
                 for key, value in wanted.items():

@@ -15,16 +15,17 @@ from funnelcast.operators import activity, history, score_reports
 from funnelcast.operators.attributes import owner_status
 from funnelcast.operators.cleaning import prepare_open
 from funnelcast.operators.monitoring import ENTRY_ORDER
-from funnelcast.runtime import concurrently, for_each, stored, union_all
+from funnelcast.runtime import concurrently, for_each, stored, temporary_folder, union_all
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources.logs import AppendLog, KeyedTable
-from funnelcast.streaming.feeds import StreamRun, first_arrivals
+from funnelcast.streaming.feeds import StreamRun
 
 
 def stream_score_open_deals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score open export rows as they arrive. Appends to ``prediction_log``, and gated rows to ``gated_deals``.
 
-    A row cannot know whether its id will come again, so repeated ids are scored each time.
+    A row cannot know whether its id will come again, so repeated ids are scored each time. Returns what this
+    stream has logged, without the rows of batch runs in the same log.
     """
     run = StreamRun(spark, data_dir, settings)
     bundles, exports = concurrently(
@@ -34,11 +35,12 @@ def stream_score_open_deals(spark: SparkSession, data_dir: str, settings: Settin
     deals = prepare_open(exports.where("export_kind = 'open'"), settings.snapshots, settings.features.own_categories)
     scored = score(deals.where("NOT is_gated"), bundles, ["opportunity_id", "current_stage_name", "max_stage_reached"])
     gated = AppendLog(spark, run.path("gated_deals"))
+    name = "streamed-scores"
     concurrently(
-        lambda: run.catch_up("scores", score_reports.log_rows(scored, settings.today), run.prediction_log.append),
+        lambda: run.catch_up(name, score_reports.log_rows(scored, settings.today), run.prediction_log.append),
         lambda: run.catch_up("gated-deals", score_reports.alerts(deals, settings.today), gated.append),
     )
-    return run.prediction_log.read()
+    return run.prediction_log.read(prefix=f"{name}-")
 
 
 def stream_reassignment_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -91,8 +93,10 @@ def stream_stage_task_counts(spark: SparkSession, data_dir: str, settings: Setti
 
     def credit(batch: DataFrame, name: str) -> bool:
         # The timeline reads the batch three times, and needs the adaptive execution that a stateful query lacks.
-        matches = activity.task_matches(visits, stored(batch, reader=spark)).selectExpr("*", "inline(by_subtype)")
-        return table.upsert(matches.where("n_tasks > 0"), name)
+        with temporary_folder(spark, "batch") as folder:
+            batch.write.parquet(folder)
+            matches = activity.task_matches(visits, spark.read.schema(batch.schema).parquet(folder))
+            return table.upsert(matches.selectExpr("*", "inline(by_subtype)").where("n_tasks > 0"), name)
 
     run.catch_up("stage-task-counts", tasks, credit)
     return table.read()
@@ -146,9 +150,9 @@ def stream_prediction_outcomes(
     log, stages = for_each(["prediction_log", "stage_history"], run.feed).values()
     predictions = log.select("opportunity_id", "scored_at", "model_used", "model_trained_at", "win_probability")
     outcomes = history.close_rows(stages, settings.crm).where("close_time IS NOT NULL")
-    in_every_lane = first_arrivals(outcomes).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    in_every_lane = outcomes.dropDuplicates().selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     pairs = (
-        first_arrivals(predictions)
+        predictions.dropDuplicates()
         .selectExpr("*", f"pmod(hash(scored_at, win_probability), {lanes}) AS lane")
         .join(in_every_lane, ["opportunity_id", "lane"])
         .selectExpr(
@@ -169,4 +173,4 @@ def _placed(activities: DataFrame) -> DataFrame:
 
 def _new_tasks(tasks: DataFrame, settings: Settings) -> DataFrame:
     """Completed tasks that have an account and a time, each on its first arrival only."""
-    return first_arrivals(_placed(activity.completed_tasks(tasks, settings.crm)), ["task_id"]).drop("task_id")
+    return _placed(activity.completed_tasks(tasks, settings.crm)).dropDuplicates(["task_id"]).drop("task_id")

@@ -3,11 +3,16 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from funnelcast.definitions import defined_jobs
+from funnelcast.errors import DataQualityError
+from funnelcast.runtime import for_each, shared_folder
 from funnelcast.settings import Settings
+from funnelcast.sources.csv_files import write_csv
+from funnelcast.sources.logs import AppendLog
 from funnelcast.streaming.feeds import StreamRun
 from funnelcast.streaming.jobs import stream_latest_scores
 from tests.comparing import assert_same_rows, stated_result
@@ -51,6 +56,8 @@ def outputs(run_side_by_side, rough_tables, tmp_path_factory):
             job(spark, arriving, settings)
         for file in late:
             shutil.copyfile(Path(tables, file), arriving / file)
+        others_rows = spark.read.parquet(f"{tables}/prediction_log.parquet")
+        AppendLog(spark, f"{settings.output_dir}/prediction_log").append(others_rows, "a-batch-run")
         return job(spark, arriving, settings)
 
     with pytest.MonkeyPatch.context() as patch:
@@ -63,6 +70,11 @@ def test_restarted_stream_matches_its_definition(outputs, name):
     assert_same_rows(outputs.job_table(name), outputs.stated_table(name))
 
 
+def test_no_copy_of_a_batch_stays_in_the_shared_folder(spark, outputs):
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "funnelcast")
+    assert list(scratch.glob("table-*")) and not list(scratch.glob("batch-*"))
+
+
 def test_single_file_is_read_in_several_batches_and_only_once(spark, small_tables, tmp_path):
     settings, conf_before = Settings(output_dir=str(tmp_path), stream_batches=4), spark.conf.getAll
     stream_latest_scores(spark, small_tables, settings)
@@ -70,3 +82,37 @@ def test_single_file_is_read_in_several_batches_and_only_once(spark, small_table
     assert_same_rows(again.toArrow(), stated_result(small_tables, "stream_latest_scores"))
     assert len(list((tmp_path / "latest_scores").iterdir())) == 4
     assert spark.conf.getAll == conf_before
+
+
+def test_a_grown_file_is_followed_and_a_changed_one_refused(spark, small_tables, tmp_path):
+    log = pq.read_table(f"{small_tables}/prediction_log.parquet")
+    single, in_folder = tmp_path / "single" / "prediction_log.parquet", tmp_path / "prediction_log.parquet" / "a.parquet"
+
+    def deliver(rows, file, tables):
+        file.parent.mkdir(exist_ok=True)
+        pq.write_table(rows, file)
+        return stream_latest_scores(spark, tables, Settings(output_dir=str(tables / "output"), stream_batches=1))
+
+    deliver(log[::2], single, single.parent)
+    assert_same_rows(deliver(log, single, single.parent).toArrow(), stated_result(small_tables, "stream_latest_scores"))
+    with pytest.raises(DataQualityError, match="changed or gone"):
+        deliver(log[1:], single, single.parent)
+    deliver(log[::2], in_folder, tmp_path)
+    with pytest.raises(DataQualityError, match="a.parquet has changed"):
+        deliver(log, in_folder, tmp_path)
+
+
+def test_grown_orc_and_csv_folders_are_followed(spark, small_tables, tmp_path):
+    log = spark.read.parquet(f"{small_tables}/prediction_log.parquet").coalesce(1)
+
+    def in_two_deliveries(source_format):
+        settings = Settings(output_dir=str(tmp_path / source_format), source_format=source_format)
+        for half in (0, 1):
+            rows, made = log.where(f"pmod(hash(scored_at), 2) = {half}"), str(tmp_path / f"{source_format}-{half}")
+            write_csv(rows, made) if source_format == "csv" else rows.write.orc(made)
+            shutil.copytree(made, tmp_path / f"prediction_log.{source_format}", dirs_exist_ok=True)
+            latest = stream_latest_scores(spark, tmp_path, settings)
+        return latest.toArrow()
+
+    for latest in for_each(["orc", "csv"], in_two_deliveries).values():
+        assert_same_rows(latest, stated_result(small_tables, "stream_latest_scores"))
