@@ -27,7 +27,7 @@ from funnelcast.plans import (
     workflows,
 )
 from funnelcast.session import build_session
-from funnelcast.settings import CALIBRATION_METHODS, DEFAULTS, REUSABLE, Settings, load_settings, override
+from funnelcast.settings import CALIBRATION_METHODS, REUSABLE, Settings, load_settings, override
 from funnelcast.sources.tables import write_table
 from funnelcast.streaming import jobs as streams
 
@@ -82,7 +82,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _settings(given: argparse.Namespace) -> Settings:
-    """The settings file, or the defaults, overridden by the options that were given."""
+    """The settings file, or the defaults, overridden by the options. Unless either names a day, it is today."""
     plain = ("output_dir", "exports_dir", "today", "run_id", "strict", "calibration")
     values = {name: getattr(given, name) for name in plain if getattr(given, name)}
     values["windows"] = {name: getattr(given, name) for name in _WINDOW_OPTIONS if getattr(given, name)}
@@ -90,7 +90,8 @@ def _settings(given: argparse.Namespace) -> Settings:
         values["models"] = MODELS if given.model == "all" else [given.model]
     if given.reuse:
         values["reuse"] = REUSABLE if "all" in given.reuse else given.reuse
-    return override(load_settings(given.settings) if given.settings else DEFAULTS, values)
+    defaults = Settings(today=date.today())
+    return override(load_settings(given.settings, defaults) if given.settings else defaults, values)
 
 
 def _parser() -> argparse.ArgumentParser:

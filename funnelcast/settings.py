@@ -166,7 +166,7 @@ class Settings:
     """What a job needs to know besides the folder of its tables.
 
     Attributes:
-        today: The day of the run. No job reads the clock for it, so any day can be rebuilt.
+        today: The day of the run, so that any day can be rebuilt. The command line takes it from the clock.
         output_dir: Where results are published. Unset, each call gets a new folder under
             ``spark.checkpoint.dir``.
         reuse: Inputs to take from what earlier jobs published in ``output_dir`` rather than from
@@ -240,10 +240,10 @@ def override(section: Section, values: Mapping[str, Any]) -> Section:
     return replace(section, **changes)
 
 
-def load_settings(path: str) -> Settings:
+def load_settings(path: str, defaults: Settings = DEFAULTS) -> Settings:
     """The defaults, overridden by a TOML file whose tables are named after the sections of ``Settings``."""
     try:
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     except (OSError, tomllib.TOMLDecodeError) as error:
         raise SettingsError(f"cannot read the settings in {path}: {error}") from error
-    return override(DEFAULTS, values)
+    return override(defaults, values)

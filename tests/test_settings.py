@@ -60,6 +60,14 @@ def test_command_line_passes_on_model_and_direction(spark, small_tables, tmp_pat
     assert len(read_report(report)) == result.count()
 
 
+def test_command_line_takes_the_day_from_the_clock_unless_it_is_given(spark, small_tables, tmp_path):
+    command = ["reassignment_alerts", "--data-dir", small_tables, "--output-dir", str(tmp_path)]
+    command += ["--settings", str(ROOT / "settings.example.toml")]
+    for options, day in (([], date.today()), (["--today", "2020-02-29"], date(2020, 2, 29))):
+        assert main(command + options) == 0
+        assert set(read_report(tmp_path / "reports" / "alerts").alert_date) == {str(day)}
+
+
 def test_command_line_reports_a_missing_input_without_a_traceback(spark, tmp_path, caplog):
     assert main(["funnel_conversion", "--data-dir", str(tmp_path), "--output-dir", str(tmp_path)]) == 1
     assert "table opportunities not found" in caplog.text

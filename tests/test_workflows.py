@@ -99,6 +99,9 @@ def test_refresh_saves_bundles_with_the_selected_features_and_logs_both_learners
     summary = json.loads((output / "reports" / "evaluation_summary.json").read_text())
     at_training = {row.model_name: round(row.number, 4) for row in logged if row.learner == "boosted_trees"}
     assert {model: summary[model]["test"]["raw"]["roc_auc"] for model in MODELS} == at_training
+    recalls = spark.read.parquet(str(output / "run_log")).where("key = 'calibrated_recall'").collect()
+    at_training = {row.model_name: round(row.number, 4) for row in recalls}
+    assert {model: summary[model]["test"]["calibrated"]["recall"] for model in MODELS} == at_training
 
 
 def test_later_jobs_work_from_the_published_run(run_side_by_side, medium_tables, refreshed):
