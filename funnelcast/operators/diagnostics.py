@@ -1,72 +1,55 @@
 """Profiles of the features in model rows: gaps, constants, quantiles and drift."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from funnelcast.columns import METADATA, FeatureLists, every_feature, numeric
+from funnelcast.columns import METADATA, FeatureLists, categorical, every_feature, numeric
 from funnelcast.errors import SettingsError
 from funnelcast.functions.numeric import double, stability_term
-from funnelcast.functions.sql import array_of, named
-from funnelcast.operators.model_rows import feature_values, is_category
+from funnelcast.functions.sql import array_of, by_model, named, quote
+from funnelcast.operators.model_rows import feature_values
 from funnelcast.operators.quantiles import with_value_ranks
 from funnelcast.runtime import union_all
 from funnelcast.settings import Thresholds
+from funnelcast.sources.schemas import require_columns
 
 _FEATURE = ["model_name", "feature"]
 
 
-def feature_profile(rows: DataFrame, features: FeatureLists) -> DataFrame:
-    """Per model and feature, unweighted: row and deal counts, zero and null shares, and whether it ``varies``.
+def feature_health(rows: DataFrame, features: FeatureLists, thresholds: Thresholds) -> DataFrame:
+    """Per model and feature, unweighted: row and deal counts, zero and null shares, and the number of categories.
 
-    Null counts as a value for ``varies``. Every deal has one row at age 0, so no distinct count is needed.
+    Every deal has one row at age 0, so no distinct count of deals is needed.
     """
-    is_text = is_category(rows, features)
+    texts = categorical(rows, features)
+
+    def counts(name: str) -> str:
+        zeros = "bigint(NULL)" if name in every_feature(texts) else f"count_if({name} = 0)"
+        return f"count({name}) AS n_known, {zeros} AS n_zeros"
+
+    totals = {
+        "n_rows": "count(*)",
+        "n_deals": "count_if(snapshot_age_days = 0)",
+        "won_deals": "count_if(snapshot_age_days = 0 AND label_won = 1)",
+    }
+    cardinalities = feature_values(rows, texts).groupBy(*_FEATURE).agg(*named(cardinality="count(DISTINCT category)"))
     return (
-        feature_values(rows, features, ["snapshot_age_days", "label_won"])
-        .groupBy(*_FEATURE, "category")
-        .agg(
-            *named(
-                n="count(*)",
-                deals="count_if(snapshot_age_days = 0)",
-                won="count_if(snapshot_age_days = 0 AND label_won = 1)",
-                zeros="count_if(value = 0)",
-                nulls="count_if(value IS NULL AND category IS NULL)",
-                lowest="min(value)",
-                highest="max(value)",
-            )
-        )
-        .groupBy(*_FEATURE)
-        .agg(
-            *named(
-                n_rows="sum(n)",
-                n_deals="sum(deals)",
-                won_deals="sum(won)",
-                zero_share=f"IF({is_text}, NULL, sum(zeros) / sum(n))",
-                missing_share="sum(nulls) / sum(n)",
-                cardinality=f"IF({is_text}, count(category), NULL)",
-                varies="count(*) > 1 OR (min(lowest) < max(highest)) IS TRUE OR sum(nulls) NOT IN (0, sum(n))",
-            )
+        _per_feature(rows, features, counts, totals)
+        .join(cardinalities, _FEATURE, "left")
+        .selectExpr(
+            *_FEATURE,
+            *totals,
+            f"won_deals / {by_model({model: str(len(names)) for model, names in features.items()})} AS events_per_feature",
+            "n_zeros / n_rows AS zero_share",
+            f"coalesce(zero_share >= {double(thresholds.sparse_share)}, false) AS is_sparse",
+            "(n_rows - n_known) / n_rows AS missing_share",
+            f"missing_share >= {double(thresholds.missing_share)} AS is_mostly_missing",
+            "cardinality",
         )
     )
 
 
-def feature_health(rows: DataFrame, features: FeatureLists, thresholds: Thresholds) -> DataFrame:
-    """The profile with flags for sparse and mostly missing features, and the won deals per feature."""
-    return feature_profile(rows, features).selectExpr(
-        *_FEATURE,
-        "n_rows",
-        "n_deals",
-        "won_deals",
-        "won_deals / count(*) OVER (PARTITION BY model_name) AS events_per_feature",
-        "zero_share",
-        f"coalesce(zero_share >= {double(thresholds.sparse_share)}, false) AS is_sparse",
-        "missing_share",
-        f"missing_share >= {double(thresholds.missing_share)} AS is_mostly_missing",
-        "cardinality",
-    )
-
-
 def require_no_metadata(features: FeatureLists) -> FeatureLists:
     """``features``, provided that none of them identifies, routes or labels a deal."""
     leaked = sorted(METADATA.intersection(every_feature(features)))
@@ -76,8 +59,9 @@ def require_no_metadata(features: FeatureLists) -> FeatureLists:
 
 
 def varying_features(rows: DataFrame, features: FeatureLists) -> FeatureLists:
-    """Each model's features without the constant ones, in their given order."""
-    profile = feature_profile(rows, require_no_metadata(features))
+    """Each model's features without the constant ones, in their given order. Null counts as a value."""
+    require_no_metadata(features)
+    profile = _per_feature(rows, features, lambda name: f"min(xxhash64({name})) < max(xxhash64({name})) AS varies", {})
     varying = {tuple(row) for row in profile.where("varies").select(*_FEATURE).collect()}
     return {model: tuple(name for name in names if (model, name) in varying) for model, names in features.items()}
 
@@ -128,3 +112,18 @@ def feature_drift(training: DataFrame, serving: DataFrame, features: FeatureList
             )
         )
     )
+
+
+def _per_feature(
+    rows: DataFrame, features: FeatureLists, measures: Callable[[str], str], totals: Mapping[str, str]
+) -> DataFrame:
+    """The ``measures`` of each feature and the ``totals`` of its model, from one wide aggregate per model."""
+    require_columns(rows.columns, every_feature(features), "the model dataset")
+    entries = [f"struct({quote(name)} AS feature, {measures(name)})" for name in every_feature(features) or ["NULL"]]
+    listed = by_model({model: array_of(map(quote, names), "STRING") for model, names in features.items()})
+    return (
+        rows.groupBy("model_name")
+        .agg(*named(**totals, entries=f"array({', '.join(entries)})"))
+        .selectExpr("model_name", *totals, "inline(entries)")
+        .where(f"array_contains({listed}, feature)")
+    )

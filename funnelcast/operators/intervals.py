@@ -22,12 +22,13 @@ def totals_as_of(
     """Add to each probe the ``sums`` and ``maxima`` of its key's events up to and including its ``moment``.
 
     Both inputs have the ``keys`` and a ``moment``. A null in either matches nothing. Sums of nothing are 0.
-    Both are read twice, so pass scans or stored rows.
+    Both are read more than once, so pass scans or stored rows.
     """
     folds = {name: f"sum({name})" for name in sums} | {name: f"max({name})" for name in maxima}
     key_list = ", ".join(keys)
-    events = events.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "moment")))
-    asked = probes.selectExpr("*", "date(moment) AS _day", "true AS _is_probe")
+    is_placed = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, "moment"))
+    events = events.where(is_placed)
+    asked = probes.where(is_placed).selectExpr("*", "date(moment) AS _day", "true AS _is_probe")
 
     first_midnight = events.selectExpr(*keys, f"date_add(date(moment - {INSTANT}), 1) AS _day", *folds)
     over_days = f"PARTITION BY {key_list} ORDER BY _day ROWS UNBOUNDED PRECEDING"
@@ -45,11 +46,10 @@ def totals_as_of(
         .agg(*named(**folds, _day="date(moment)"))
     )
     over_hours = f"PARTITION BY {key_list}, _day ORDER BY moment, _is_probe NULLS FIRST ROWS UNBOUNDED PRECEDING"
-    return (
-        union_all(asked, at_midnight, since_midnight)
-        .selectExpr(*probes.columns, "_is_probe", *_over(folds, over_hours))
-        .where("_is_probe")
-        .selectExpr(*probes.columns, *(f"coalesce({name}, 0) AS {name}" for name in sums), *maxima)
+    timeline = union_all(asked, at_midnight, since_midnight)
+    answered = timeline.selectExpr(*probes.columns, "_is_probe", *_over(folds, over_hours)).where("_is_probe")
+    return union_all(answered, probes.where(f"NOT ({is_placed})")).selectExpr(
+        *probes.columns, *(f"coalesce({name}, 0) AS {name}" for name in sums), *maxima
     )
 
 
