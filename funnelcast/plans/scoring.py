@@ -13,6 +13,7 @@ from funnelcast.models.scoring import score
 from funnelcast.operators import score_reports
 from funnelcast.operators.model_rows import only_models
 from funnelcast.operators.ordering import with_rank
+from funnelcast.operators.scenarios import scenario_effects, with_scenarios
 from funnelcast.plans.run import ResumableRun, Run
 from funnelcast.runtime import checkpoint, concurrently
 from funnelcast.settings import DEFAULTS, Settings
@@ -113,6 +114,13 @@ def extreme_segments(spark: SparkSession, data_dir: str, settings: Settings = DE
     return score_reports.extreme_lists(checkpoint(segments), settings.thresholds.extreme_segments)
 
 
+def deal_what_if_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how each open deal's score would move with one more call, meeting or executive, or a month of waiting."""
+    bundles, deals = _bundles_and_deals(Run(spark, data_dir, settings))
+    variants = with_scenarios(deals, settings.snapshots.max_age_days)
+    return scenario_effects(_score_ungated(variants, bundles, ["opportunity_id", "scenario"]))
+
+
 def prediction_log_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add today's scores to ``prediction_log``, and account for all that it holds by day and model version.
 
