@@ -5,8 +5,10 @@ to a row's margin, or to a feature's Shapley value, depends only on that byte. I
 all 256 values, and a batch then needs one comparison per split and one lookup per table.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import product
 
 import numpy as np
 
@@ -46,6 +48,15 @@ class Forest:
                     attributions[feature] += table.take(patterns)
         return margins, attributions
 
+    def interactions(self, inputs: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
+        """Each row's Shapley interaction values, for the pairs of feature positions that meet in some tree."""
+        values = defaultdict(lambda: np.zeros(inputs.shape[1]))
+        for group in self._groups:
+            patterns = group.patterns(inputs)
+            for pair, table in group.interactions.items():
+                values[pair] += table.take(patterns)
+        return values
+
 
 class _LeafGroup:
     """Leaves of one tree. A row's pattern has one bit per split above them, set if the row goes left there."""
@@ -95,6 +106,22 @@ class _LeafGroup:
             others = others + weight / 2 * factors.prod(axis=1, keepdims=True) / factors
         return np.einsum("l,lfp,lfp->fp", self._values, gains, others)
 
+    @cached_property
+    def interactions(self) -> dict[tuple[int, int], np.ndarray]:
+        """Per pair of features, half the integral of the mixed derivative; for one alone, what that leaves of its value."""
+        passes, shares = self._paths
+        gains = passes - shares
+        mixed = 0
+        for point, weight in zip(*_QUADRATURE[max(len(path) for _, path in self._leaves)]):
+            factors = shares + (point + 1) / 2 * gains
+            reached = self._values[:, None] * factors.prod(axis=1)
+            mixed = mixed + weight / 4 * np.einsum("lp,lap,lbp->abp", reached, gains / factors, gains / factors)
+        own = np.arange(len(self.features))
+        mixed[own, own] = 0
+        mixed[own, own] = self.attributions - mixed.sum(axis=1)
+        pairs = product(enumerate(self.features), repeat=2)
+        return {(first, second): mixed[a, b] for (a, first), (b, second) in pairs if first <= second and mixed[a, b].any()}
+
     @cached_property
     def _paths(self) -> tuple[np.ndarray, np.ndarray]:
         """Per leaf and feature: whether each pattern passes its splits, and the share of the cover that does."""

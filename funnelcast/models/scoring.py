@@ -89,7 +89,7 @@ def _apply_to_batches(batches: Batches, bundles: Bundles, keep: list[str], outpu
             if name not in forests:
                 forests[name] = Forest(bundles[name])
             rows = batch.filter(pc.equal(batch["model_name"], name))
-            inputs = _input_matrix(rows, bundles[name])
+            inputs = input_matrix(rows, bundles[name])
             margins, attributions = forests[name].apply(inputs, explain="attributions" in outputs)
             columns = [*rows.select(keep).columns, pa.array(margins)]
             if "attributions" in outputs:
@@ -99,7 +99,8 @@ def _apply_to_batches(batches: Batches, bundles: Bundles, keep: list[str], outpu
             yield pa.record_batch(columns, names=[*keep, *outputs])
 
 
-def _input_matrix(rows: pa.RecordBatch, bundle: Bundle) -> np.ndarray:
+def input_matrix(rows: pa.RecordBatch, bundle: Bundle) -> np.ndarray:
+    """A batch as a ``Forest`` reads it."""
     inputs = np.empty((len(bundle.features), len(rows)))
     for position, feature in enumerate(bundle.features):
         column = rows[feature]

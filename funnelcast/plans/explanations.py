@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.columns import PROSPECT_PLUS
+from funnelcast.models.interactions import interaction_strengths
 from funnelcast.models.scoring import explain
 from funnelcast.operators import explanations
 from funnelcast.operators.model_rows import only_models
@@ -57,6 +58,13 @@ def attribution_distribution(
     return run.report(bands, "attribution_distribution", ["feature", "band"], ["model_name"])
 
 
+def feature_interactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the pairs of features that act together in each model, which a ranking of single features cannot show."""
+    run = Run(spark, data_dir, settings)
+    bundles, rows = run.bundles_and_rows(run.fit_split)
+    return interaction_strengths(rows, bundles)
+
+
 def feature_insights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Set the real win rate of each feature's value ranges beside the model's view. Writes ``reports/insights``."""
     run = Run(spark, data_dir, settings)

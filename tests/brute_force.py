@@ -112,3 +112,17 @@ def shapley_values(bundle: Bundle, deal: dict) -> list[float]:
         )
         for feature in bundle.features
     ]
+
+
+def shapley_interaction(bundle: Bundle, deal: dict, first: str, second: str) -> float:
+    """Half of what knowing ``second`` adds to the Shapley value of ``first``; for one feature, the rest of its value."""
+    rest = [name for name in bundle.features if name not in (first, second)]
+    if first == second:
+        shared = sum(shapley_interaction(bundle, deal, first, other) for other in rest)
+        return shapley_values(bundle, deal)[bundle.features.index(first)] - shared
+    return sum(
+        sign * expected_margin(bundle, deal, {*others, *known}) / (2 * (len(rest) + 1) * math.comb(len(rest), size))
+        for size in range(len(rest) + 1)
+        for others in combinations(rest, size)
+        for sign, known in ((1, [first, second]), (-1, [first]), (-1, [second]), (1, []))
+    )

@@ -16,6 +16,7 @@ from funnelcast.models.boosting import export_trees, fit_boosted_trees, fit_codi
 from funnelcast.models.bundle import Bundle, Isotonic, Node, Sigmoid
 from funnelcast.models.calibration import calibrate, fit_isotonic, fit_sigmoid
 from funnelcast.models.encoding import label_totals
+from funnelcast.models.interactions import interaction_strengths
 from funnelcast.models.scoring import explain, score, with_calibration
 from funnelcast.settings import Boosting
 from funnelcast.sources.bundles import load_bundles, save_bundles
@@ -92,6 +93,17 @@ def test_attributions_are_exact_shapley_values(frame, bundles):
         assert row.attributions[-1] == 0
 
 
+def test_interactions_are_weighted_means_of_exact_shapley_interactions(frame, bundles):
+    deals = [(("Chain", 0, 3, 1, 0), 0.25), (("guild", 2, None, 3, 1), 1.0)]
+    rows = frame(f"{DEALS}, sample_weight double", [(name, 0, *deal, weight) for name in bundles for deal, weight in deals])
+    found = interaction_strengths(rows, bundles).collect()
+    assert len(found) == 2 * 15 and sorted(row.rank or 0 for row in found) == sorted(2 * [0] * 5 + 2 * [*range(1, 11)])
+    for name, first, second, strength, _ in found:
+        values = [abs(brute_force.shapley_interaction(bundles[name], dict(zip(FEATURES, deal)), first, second)) for deal, _ in deals]
+        assert strength == pytest.approx(np.average(values, weights=[weight for _, weight in deals]), abs=1e-12)
+        assert strength == 0 or "never_used" not in (first, second)
+
+
 def test_bundles_come_back_from_storage_unchanged(spark, bundles, tmp_path):
     saved = {
         "shallow": bundles["shallow"],
