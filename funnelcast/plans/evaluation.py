@@ -11,8 +11,9 @@ from funnelcast.functions.sql import quote
 from funnelcast.models.scoring import score
 from funnelcast.operators import metrics
 from funnelcast.operators.metrics import QUALITY
+from funnelcast.operators.resampling import metric_intervals
 from funnelcast.plans.run import Run
-from funnelcast.runtime import checkpoint, concurrently
+from funnelcast.runtime import checkpoint, concurrently, stored, union_all
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources import files
 
@@ -71,6 +72,22 @@ def routed_system_evaluation(spark: SparkSession, data_dir: str, settings: Setti
     return metrics.routed_metrics(scored, settings.thresholds.win_probability)
 
 
+def metric_confidence_intervals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, resamples: int = 1000
+) -> DataFrame:
+    """Put 95% intervals on the eval quality of each model and of the routed system, to tell change from chance."""
+    bundles, rows = Run(spark, data_dir, settings).bundles_and_rows("eval")
+    described = ["opportunity_id", "snapshot_age_days", "max_stage_reached", "label_won", "sample_weight"]
+    scored = stored(score(rows, bundles, described))
+    populations = union_all(
+        scored.selectExpr("*", "model_name AS population"),
+        metrics.routed_rows(scored).selectExpr("* EXCEPT (sample_weight)", "1D AS sample_weight", "'routed' AS population"),
+    )
+    # Every task sends a table of cells and resamples, so small ones are merged first.
+    in_few_tasks = stored(populations.hint("rebalance"))
+    return metric_intervals(in_few_tasks, settings.thresholds.win_probability, resamples, settings.split.seed)
+
+
 def model_quality_by_slice(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track each model's quality by fiscal quarter and by vertical, to see decay and weak segments."""
     bundles, rows = Run(spark, data_dir, settings).bundles_and_rows()
