@@ -12,6 +12,7 @@ from funnelcast.columns import MODELS
 from funnelcast.errors import FunnelcastError
 from funnelcast.plans import (
     audits,
+    daily,
     evaluation,
     experiments,
     explanations,
@@ -36,6 +37,7 @@ log = logging.getLogger(__name__)
 _JOB_PARAMETERS = ["spark", "data_dir", "settings"]
 _JOB_MODULES = (
     workflows,
+    daily,
     extraction,
     merging,
     monthly,

@@ -1,5 +1,6 @@
 """Crediting an account's tasks, meetings and wins to the deals that were running at the time."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -48,22 +49,24 @@ def stage_visits(deals: DataFrame, history: DataFrame, rules: CrmRules, today: d
     )
 
 
-def activity_by_stage(visits: DataFrame, activity: DataFrame) -> DataFrame:
-    """Per deal and visited stage, the number of visits and the account's activities of each kind during them."""
+def activity_by_stage(visits: DataFrame, activity: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Per deal and visited stage, the number of visits and the account's activities of each kind during them.
+
+    A visit and an activity must also agree in the columns ``per``, which then divide the result.
+    """
     flags = [f"int(activity_kind = {quote(kind)}) AS {name}" for kind, name in zip(ACTIVITY_KINDS, KIND_COUNTS)]
-    events = activity.selectExpr("account_id", "moment", *flags)
-    by = ["opportunity_id", "stage_number"]
-    return totals_between(events, visits, ["account_id"], by, KIND_COUNTS)
+    events = activity.selectExpr("account_id", *per, "moment", *flags)
+    return totals_between(events, visits, ["account_id", *per], ["opportunity_id", "stage_number", *per], KIND_COUNTS)
 
 
-def activity_columns(by_stage: DataFrame) -> DataFrame:
+def activity_columns(by_stage: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per deal with a count for every kind and stage, 0 for stages that it never visited."""
     cells = {
         activity_count(kind, stage): f"sum(IF(stage_number = {stage}, {kind}_count, 0))"
         for kind in ACTIVITY_KINDS.values()
         for stage in STAGES
     }
-    return by_stage.groupBy("opportunity_id").agg(*named(**cells))
+    return by_stage.groupBy("opportunity_id", *per).agg(*named(**cells))
 
 
 def task_matches(visits: DataFrame, tasks: DataFrame) -> DataFrame:

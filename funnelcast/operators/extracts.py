@@ -1,17 +1,19 @@
 """The 64-column feature tables of closed and open deals. One builder makes both, so they cannot drift apart."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelcast.columns import ACTIVITY_COUNTS
 from funnelcast.functions.dates import midnight
 from funnelcast.functions.deals import is_closed_stage
-from funnelcast.functions.sql import quote
+from funnelcast.functions.sql import array_of, named, quote
 from funnelcast.operators.activity import activities, activity_by_stage, activity_columns, prior_wins, stage_visits
 from funnelcast.operators.attributes import account_states, contact_profile, with_attributes, with_owner_flags
-from funnelcast.operators.history import summarize_history, with_backward_moves, with_close_details
+from funnelcast.operators.history import funnel_slices, summarize_history, with_backward_moves, with_close_details
+from funnelcast.runtime import stored
 from funnelcast.settings import CrmRules
 from funnelcast.sources.schemas import EXPORTS
 
@@ -66,18 +68,65 @@ def open_extract(deals: DataFrame, crm: Mapping[str, DataFrame], rules: CrmRules
     return _with_features(described, deals, crm, rules, today).selectExpr(*EXPORTS["open"])
 
 
+def open_extracts_as_of(
+    tracked: DataFrame, crm: Mapping[str, DataFrame], rules: CrmRules, days: Sequence[date]
+) -> DataFrame:
+    """The open extract of the given tracked deals as it stood when each of the ``days`` began, named by ``as_of``.
+
+    Stages and activities are those that had happened and been recorded by then; owners and contacts have no history,
+    and count as they are now. Each activity is placed only on the first day that knew of it and later days add up,
+    so the large tables are read as often for many days as for one.
+    """
+    calendar = array_of((f"DATE '{day}'" for day in sorted(days)), "DATE")
+    still_open = f"filter({calendar}, day -> day > date(true_cycle_start) AND (day > date(true_close_date)) IS NOT TRUE)"
+    deals = stored(tracked.selectExpr("*", f"{still_open} AS open_days").where("size(open_days) > 0"))
+
+    def on_each_day_after(rows: DataFrame, moment: str) -> DataFrame:
+        with_days = rows.join(deals.select("opportunity_id", "open_days"), "opportunity_id")
+        return with_days.selectExpr("*", f"explode(filter(open_days, day -> day > date({moment}))) AS as_of")
+
+    slices = funnel_slices(crm["stage_history"]).select("opportunity_id", "slice_start", "stage_number").distinct()
+    fell = "stage_number < lag(stage_number) OVER (PARTITION BY opportunity_id ORDER BY slice_start, stage_number)"
+    progress = (
+        on_each_day_after(slices.selectExpr("*", f"{fell} AS fell"), "slice_start")
+        .groupBy("opportunity_id", "as_of")
+        .agg(*named(max_stage_reached="max(stage_number)", reached_at="max(slice_start)", backward_move_count="count_if(fell)"))
+    )
+    first_known = f"get(filter({calendar}, day -> day > date(moment) AND day > date(created_date)), 0) AS as_of"
+    news = activities(crm["tasks"], crm["meetings"], rules).selectExpr("*", first_known)
+    visits = on_each_day_after(stage_visits(deals, crm["stage_history"], rules, max(days)), "span_start")
+    so_far = (f"sum({name}) OVER (PARTITION BY opportunity_id ORDER BY as_of) AS {name}" for name in ACTIVITY_COUNTS)
+    activity = activity_columns(activity_by_stage(visits, news, ["as_of"]), ["as_of"])
+    described = with_owner_flags(deals.drop("max_stage_reached", "cycle_length_days"), crm["crm_users"], rules)
+    return (
+        _with_lasting_features(described, deals, crm, rules)
+        .join(progress, "opportunity_id")
+        .join(activity.selectExpr("opportunity_id", "as_of", *so_far), ["opportunity_id", "as_of"])
+        .selectExpr(
+            "*",
+            "stage_name AS current_stage_name",
+            "datediff(as_of, true_cycle_start) AS days_open",
+            "datediff(reached_at, true_cycle_start) AS cycle_length_days",
+        )
+        .selectExpr("as_of", *EXPORTS["open"])
+    )
+
+
 def _with_features(
     described: DataFrame, deals: DataFrame, crm: Mapping[str, DataFrame], rules: CrmRules, today: date
 ) -> DataFrame:
     """Add the 53 feature columns. Every part is reduced to one row per account or deal before it is joined."""
-    history = crm["stage_history"]
-    by_account = account_states(crm["accounts"]).join(contact_profile(crm["contacts"], rules), "account_id", "full")
-    visits = stage_visits(deals, history, rules, today)
+    visits = stage_visits(deals, crm["stage_history"], rules, today)
     activity = activity_columns(activity_by_stage(visits, activities(crm["tasks"], crm["meetings"], rules)))
-    wins = prior_wins(deals, crm["opportunities"], history, rules).select("opportunity_id", "prior_account_win_count")
+    moved = with_backward_moves(_with_lasting_features(described, deals, crm, rules), crm["stage_transitions"])
+    return moved.join(activity, "opportunity_id", "left")
+
+
+def _with_lasting_features(
+    described: DataFrame, deals: DataFrame, crm: Mapping[str, DataFrame], rules: CrmRules
+) -> DataFrame:
+    """Add the features that do not follow a deal's way through the stages."""
+    by_account = account_states(crm["accounts"]).join(contact_profile(crm["contacts"], rules), "account_id", "full")
+    wins = prior_wins(deals, crm["opportunities"], crm["stage_history"], rules)
     attributed = with_attributes(described, crm["record_details"], by_account, rules)
-    return (
-        with_backward_moves(attributed, crm["stage_transitions"])
-        .join(wins, "opportunity_id", "left")
-        .join(activity, "opportunity_id", "left")
-    )
+    return attributed.join(wins.select("opportunity_id", "prior_account_win_count"), "opportunity_id", "left")

@@ -148,6 +148,17 @@ def prediction_log_append(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
+def require_routed_bundles(bundles: Bundles, deals: DataFrame) -> Bundles:
+    """``bundles``, provided that no deal is routed to a model that they lack."""
+    missing = [model for model in MODELS if model not in bundles]
+    if missing and not only_models(deals.where("NOT is_gated"), missing).isEmpty():
+        raise MissingInputError(f"no saved bundle for {', '.join(missing)}")
+    for name, bundle in bundles.items():
+        if bundle.calibrator is None:
+            log.warning("%s is not calibrated; its win probabilities are raw scores", name)
+    return bundles
+
+
 def _sheet(run: Run, scored: DataFrame) -> DataFrame:
     return score_reports.score_sheet(scored, run.settings.thresholds.win_probability)
 
@@ -180,12 +191,5 @@ def _score_ungated(deals: DataFrame, bundles: Bundles, keep: Sequence[str]) -> D
 
 
 def _bundles_and_deals(run: Run) -> tuple[Bundles, DataFrame]:
-    """A missing bundle stops the job only if some deal is routed to it."""
     bundles, deals = concurrently(lambda: run.available_bundles(MODELS), run.open_deals)
-    missing = [model for model in MODELS if model not in bundles]
-    if missing and not only_models(deals.where("NOT is_gated"), missing).isEmpty():
-        raise MissingInputError(f"no saved bundle for {', '.join(missing)}")
-    for name, bundle in bundles.items():
-        if bundle.calibrator is None:
-            log.warning("%s is not calibrated; its win probabilities are raw scores", name)
-    return bundles, deals
+    return require_routed_bundles(bundles, deals), deals
