@@ -18,6 +18,7 @@ from funnelcast.plans import (
     explanations,
     extraction,
     features,
+    hindsight,
     merging,
     monitoring,
     monthly,
@@ -25,6 +26,7 @@ from funnelcast.plans import (
     reasons,
     scoring,
     training,
+    tuning,
     workflows,
 )
 from funnelcast.session import build_session
@@ -46,6 +48,8 @@ _JOB_MODULES = (
     features,
     training,
     experiments,
+    tuning,
+    hindsight,
     evaluation,
     scoring,
     explanations,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from funnelcast.functions.dates import midnight
 from funnelcast.functions.sql import named, quote
-from funnelcast.operators.ordering import with_rank
+from funnelcast.operators.ordering import with_rank, with_running_totals
 from funnelcast.runtime import checkpoint, collect_bounded
 from funnelcast.settings import Split, Windows
 
@@ -63,6 +63,13 @@ def with_split(deals: DataFrame, split: Split) -> DataFrame:
     )
 
 
+def deal_folds(deals: DataFrame, folds: int, seed: int) -> DataFrame:
+    """Each deal's ``fold``, from 1. Deals are dealt out by a seeded hash, so each label's folds differ by one at most."""
+    order = [f"xxhash64({seed}L, 'fold', opportunity_id)", "opportunity_id"]
+    ranked = with_running_totals(deals.select("opportunity_id", "label_won"), ["label_won"], order, {"place": "1"})
+    return ranked.selectExpr("opportunity_id", f"int((place - 1) % {folds}) + 1 AS fold")
+
+
 def merge_small_cells(cell_sizes: dict[str, int], min_size: int) -> dict[str, str]:
     """The stratum of each quarter and outcome: itself, else its outcome alone, else 'ANY' for a lone deal."""
     strata = {

@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelcast.columns import CONTACT_COLUMNS, SUSPECT, FeatureLists
+from funnelcast.columns import CONTACT_COLUMNS, SUSPECT
 from funnelcast.functions.dates import quarter_name, quarter_start
 from funnelcast.functions.sql import array_of, by_model, quote
 from funnelcast.models.boosting import fit_boosted_trees
 from funnelcast.models.calibration import calibrate
-from funnelcast.models.encoding import LabelTotals, label_totals
+from funnelcast.models.encoding import label_totals
 from funnelcast.models.scoring import explain, score, with_calibration, with_scores
 from funnelcast.operators.explanations import attribution_rows
 from funnelcast.operators.metrics import routed_rows
@@ -19,7 +19,7 @@ from funnelcast.operators.model_rows import model_rows, only_models
 from funnelcast.operators.splitting import with_period, with_split
 from funnelcast.plans.run import ResumableRun, Run
 from funnelcast.plans.run_log import describe_fits, log_fits, measure
-from funnelcast.plans.training import LABELLED_ROW, learning_rows
+from funnelcast.plans.training import LABELLED_ROW, learnable, learning_rows
 from funnelcast.runtime import checkpoint, concurrently, union_all
 from funnelcast.settings import DEFAULTS, Settings, Windows
 from funnelcast.sources.bundles import load_bundles, save_bundles
@@ -81,7 +81,7 @@ def explain_retrained_models(spark: SparkSession, data_dir: str, settings: Setti
 
     def retrain() -> list[str]:
         rows = learning_rows(run.model_rows(run.fit_split), run.features())
-        features = _learnable(run.features(), label_totals(rows, settings.models))
+        features = learnable(run.features(), label_totals(rows, settings.models))
         save_bundles(spark, fit_boosted_trees(rows, features, settings.trial_boosting), run.path("retrained"))
         return list(features)
 
@@ -92,10 +92,6 @@ def explain_retrained_models(spark: SparkSession, data_dir: str, settings: Setti
     return per_feature.select("opportunity_id", "feature", "model_name", "raw_score", "base_value", "shap_value")
 
 
-def _learnable(features: FeatureLists, totals: dict[str, LabelTotals]) -> FeatureLists:
-    return {model: names for model, names in features.items() if totals[model].has_both_labels}
-
-
 def _replay_quarter(run: Run, deals: DataFrame, start: date) -> None:
     """Train and calibrate as of ``start``, and predict the deals that closed in the quarter that begins then."""
     settings, quarter, day = run.settings, quarter_name(start), timedelta(days=1)
@@ -103,7 +99,7 @@ def _replay_quarter(run: Run, deals: DataFrame, start: date) -> None:
     expanded = model_rows(with_split(dated, settings.split), settings.snapshots, settings.models)
     rows = learning_rows(expanded, run.features(), "max_stage_reached")
     history = label_totals(rows.where("split <> 'eval'"), settings.models)
-    features = _learnable(run.features(), history)
+    features = learnable(run.features(), history)
 
     uncalibrated = fit_boosted_trees(rows.where("split = 'train'"), features, settings.trial_boosting)
     unseen = union_all(rows.where("split = 'test'"), routed_rows(rows.where("split = 'eval'")))
