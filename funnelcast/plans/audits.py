@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelcast.functions.sql import quote
 from funnelcast.operators import activity, audits
 from funnelcast.operators.extracts import INCLUDED, deal_standing
-from funnelcast.operators.history import settled_deals, settled_outcomes
+from funnelcast.operators.history import settled_deals, settled_outcomes, tracked_deals
 from funnelcast.operators.survival import closing_curves
 from funnelcast.plans.run import Run
 from funnelcast.settings import DEFAULTS, Settings
@@ -66,4 +66,4 @@ def _settled(run: Run) -> DataFrame:
 def time_to_close_curves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the chance of a win or a loss within so many days of entering a stage, open deals included."""
     deals, stages = Run(spark, data_dir, settings).tables("opportunities", "stage_history")
-    return closing_curves(history.tracked_deals(deals, stages, settings.crm), stages, settings.today)
+    return closing_curves(tracked_deals(deals, stages, settings.crm), stages, settings.today)

@@ -62,13 +62,14 @@ def point_in_time_training(spark: SparkSession, data_dir: str, settings: Setting
     ungated = prepare_open(replayed.selectExpr("* EXCEPT (owner_is_active)", "1 AS owner_is_active"), settings.snapshots)
 
     def predict(variant: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        scored = score(only_models(rows, list(bundles)), bundles, key)
+        own = {name: bundle for name, bundle in bundles.items() if (name == _STATE_MODEL) == (variant == _STATE_MODEL)}
+        scored = score(only_models(rows, list(own)), own, key)
         return states.where("split = 'eval'").join(scored, key, "left").selectExpr(
             f"{quote(variant)} AS variant", "opportunity_id", "as_of", "label_won", "sample_weight", "win_probability"
         )
 
     predictions = union_all(
-        predict("point_in_time", state_rows.where("split = 'eval'"), ["opportunity_id", "as_of"]),
+        predict(_STATE_MODEL, state_rows.where("split = 'eval'"), ["opportunity_id", "as_of"]),
         predict("closing_day", routed_rows(closing_rows.where("split = 'eval'")), ["opportunity_id"]),
         predict("replayed", ungated, ["opportunity_id", "as_of"]),
     )
