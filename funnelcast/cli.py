@@ -120,7 +120,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, parents=[shared], help=about.partition("\n")[0], description=about)
+        summary = about.partition("\n")[0].replace("%", "%%")
+        command = commands.add_parser(name, parents=[shared], help=summary, description=about)
         for option in _own_options(job):
             convert = date.fromisoformat if option.annotation == date | None else option.annotation
             command.add_argument(_flag(option.name), type=convert, default=option.default)

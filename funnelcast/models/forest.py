@@ -108,7 +108,7 @@ class _LeafGroup:
 
     @cached_property
     def interactions(self) -> dict[tuple[int, int], np.ndarray]:
-        """Per pair of features, half the integral of the mixed derivative; for one alone, what that leaves of its value."""
+        """Per pair of features, half the integral of the mixed derivative; for one alone, the rest of its value."""
         passes, shares = self._paths
         gains = passes - shares
         mixed = 0
@@ -120,7 +120,9 @@ class _LeafGroup:
         mixed[own, own] = 0
         mixed[own, own] = self.attributions - mixed.sum(axis=1)
         pairs = product(enumerate(self.features), repeat=2)
-        return {(first, second): mixed[a, b] for (a, first), (b, second) in pairs if first <= second and mixed[a, b].any()}
+        return {
+            (first, second): mixed[a, b] for (a, first), (b, second) in pairs if first <= second and mixed[a, b].any()
+        }
 
     @cached_property
     def _paths(self) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,8 @@ _ROWS_AT_ONCE = 4096
 
 def interaction_strengths(rows: DataFrame, bundles: Bundles) -> DataFrame:
     """The weighted mean absolute interaction of every pair of a model's features, ranked among different ones."""
-    inputs = rows.select("model_name", "sample_weight", *every_feature({name: bundles[name].features for name in bundles}))
+    features = every_feature({name: bundle.features for name, bundle in bundles.items()})
+    inputs = rows.select("model_name", "sample_weight", *features)
     schema = "model_name string, feature_a string, feature_b string, absolute double, weight double"
     strongest_first = f"feature_a = feature_b, {tie_key('mean_abs_interaction')} DESC, feature_a, feature_b"
     rank = f"row_number() OVER (PARTITION BY model_name ORDER BY {strongest_first})"
@@ -46,7 +47,8 @@ def _partial_sums(batches: Batches, bundles: Bundles) -> Batches:
                 weight = rows["sample_weight"].to_numpy()
                 weights[name] += weight.sum()
                 for pair, values in forest_of(name).interactions(input_matrix(rows, bundle)).items():
-                    sums[name, *sorted(bundle.features[position] for position in pair)] += (np.abs(values) * weight).sum()
+                    first, second = sorted(bundle.features[position] for position in pair)
+                    sums[name, first, second] += (np.abs(values) * weight).sum()
     for name, weight in weights.items():
         pairs = [(name, *pair) for pair in combinations_with_replacement(sorted(bundles[name].features), 2)]
         records = [{**dict(zip(_PAIR, pair)), "absolute": float(sums[pair]), "weight": weight} for pair in pairs]

@@ -33,6 +33,7 @@ def feature_health(rows: DataFrame, features: FeatureLists, thresholds: Threshol
         "n_deals": "count_if(snapshot_age_days = 0)",
         "won_deals": "count_if(snapshot_age_days = 0 AND label_won = 1)",
     }
+    n_features = by_model({model: str(len(names)) for model, names in features.items()})
     cardinalities = feature_values(rows, texts).groupBy(*_FEATURE).agg(*named(cardinality="count(DISTINCT category)"))
     return (
         _per_feature(rows, features, counts, totals)
@@ -40,7 +41,7 @@ def feature_health(rows: DataFrame, features: FeatureLists, thresholds: Threshol
         .selectExpr(
             *_FEATURE,
             *totals,
-            f"won_deals / {by_model({model: str(len(names)) for model, names in features.items()})} AS events_per_feature",
+            f"won_deals / {n_features} AS events_per_feature",
             "n_zeros / n_rows AS zero_share",
             f"coalesce(zero_share >= {double(thresholds.sparse_share)}, false) AS is_sparse",
             "(n_rows - n_known) / n_rows AS missing_share",

@@ -78,8 +78,9 @@ def open_extracts_as_of(
     so the large tables are read as often for many days as for one.
     """
     calendar = array_of((f"DATE '{day}'" for day in sorted(days)), "DATE")
-    still_open = f"filter({calendar}, day -> day > date(true_cycle_start) AND (day > date(true_close_date)) IS NOT TRUE)"
-    deals = stored(tracked.selectExpr("*", f"{still_open} AS open_days").where("size(open_days) > 0"))
+    is_open = "day > date(true_cycle_start) AND (day > date(true_close_date)) IS NOT TRUE"
+    dated = tracked.selectExpr("*", f"filter({calendar}, day -> {is_open}) AS open_days")
+    deals = stored(dated.where("size(open_days) > 0"))
 
     def on_each_day_after(rows: DataFrame, moment: str) -> DataFrame:
         with_days = rows.join(deals.select("opportunity_id", "open_days"), "opportunity_id")
@@ -90,7 +91,13 @@ def open_extracts_as_of(
     progress = (
         on_each_day_after(slices.selectExpr("*", f"{fell} AS fell"), "slice_start")
         .groupBy("opportunity_id", "as_of")
-        .agg(*named(max_stage_reached="max(stage_number)", reached_at="max(slice_start)", backward_move_count="count_if(fell)"))
+        .agg(
+            *named(
+                max_stage_reached="max(stage_number)",
+                reached_at="max(slice_start)",
+                backward_move_count="count_if(fell)",
+            )
+        )
     )
     first_known = f"get(filter({calendar}, day -> day > date(moment) AND day > date(created_date)), 0) AS as_of"
     news = activities(crm["tasks"], crm["meetings"], rules).selectExpr("*", first_known)

@@ -43,17 +43,25 @@ def metric_intervals(scored: DataFrame, threshold: float, resamples: int, seed:
             ends=f"percentile(value, array(0.025, 0.975)) FILTER (WHERE resample <> {_ORIGINAL})",
         )
     )
-    ends = (f"least(greatest(ends[{side}] + round(value - in_cells, 12), 0), 1) AS {name}" for side, name in enumerate(("low", "high")))
-    return exact.join(spreads, ["population", "metric"]).selectExpr("population", "metric", "n_deals", "value AS estimate", *ends)
+    ends = (
+        f"least(greatest(ends[{side}] + round(value - in_cells, 12), 0), 1) AS {name}"
+        for side, name in enumerate(("low", "high"))
+    )
+    return exact.join(spreads, ["population", "metric"]).selectExpr(
+        "population", "metric", "n_deals", "value AS estimate", *ends
+    )
 
 
 def _cell_edges(scored: DataFrame, threshold: float) -> dict[str, np.ndarray]:
     """Each population's lower cell edges, such that a cell holds little of either label. The threshold is one."""
-    levels = scored.groupBy("population", "win_probability").agg(*named(won="sum(label_won)", lost="sum(1 - label_won)"))
-    ranked = with_running_totals(
-        levels, ["population"], ["win_probability"], {"won_up_to": "won", "lost_up_to": "lost"}, {"all_won": "won", "all_lost": "lost"}
+    levels = scored.groupBy("population", "win_probability").agg(
+        *named(won="sum(label_won)", lost="sum(1 - label_won)")
+    )
+    running, totals = {"won_up_to": "won", "lost_up_to": "lost"}, {"all_won": "won", "all_lost": "lost"}
+    ranked = with_running_totals(levels, ["population"], ["win_probability"], running, totals)
+    cell = " + ".join(
+        f"{_CELLS_PER_LABEL} * ({label}_up_to - {label}) DIV greatest(all_{label}, 1)" for label in ("won", "lost")
     )
-    cell = " + ".join(f"{_CELLS_PER_LABEL} * ({label}_up_to - {label}) DIV greatest(all_{label}, 1)" for label in ("won", "lost"))
     edges = defaultdict(lambda: [0.0, threshold])
     for population, _, lowest in ranked.groupBy("population", *named(cell=cell)).min("win_probability").collect():
         edges[population].append(lowest)

@@ -30,7 +30,9 @@ def with_scenarios(deals: DataFrame, max_age_days: int) -> DataFrame:
         counts = {stage: activity_count(kind, stage) for stage in STAGES[1:]}
         changes += [(scenario, name, f"{name} + int(max_stage_reached = {stage})") for stage, name in counts.items()]
     applying = ", ".join(f"IF({condition}, {quote(scenario)}, NULL)" for scenario, condition in _APPLIES.items())
-    copies = deals.drop(*DERIVED).selectExpr("*", f"explode(array_compact(array({_UNCHANGED}, {applying}))) AS scenario")
+    copies = deals.drop(*DERIVED).selectExpr(
+        "*", f"explode(array_compact(array({_UNCHANGED}, {applying}))) AS scenario"
+    )
     changed = {name: F.expr(f"IF(scenario = {quote(scenario)}, {value}, {name})") for scenario, name, value in changes}
     return with_activity_shares(copies.withColumns(changed))
 
@@ -47,6 +49,8 @@ def scenario_effects(scored: DataFrame) -> DataFrame:
             "win_probability AS scenario_probability",
         )
         .where(f"scenario <> {_UNCHANGED}")
-        .selectExpr("*", "scenario_probability - before AS probability_change", f"row_number() OVER ({best_first}) AS rank")
+        .selectExpr(
+            "*", "scenario_probability - before AS probability_change", f"row_number() OVER ({best_first}) AS rank"
+        )
         .withColumnRenamed("before", "win_probability")
     )

@@ -64,7 +64,7 @@ def with_split(deals: DataFrame, split: Split) -> DataFrame:
 
 
 def deal_folds(deals: DataFrame, folds: int, seed: int) -> DataFrame:
-    """Each deal's ``fold``, from 1. Deals are dealt out by a seeded hash, so each label's folds differ by one at most."""
+    """Each deal's ``fold``, from 1, dealt out by a seeded hash so that each label's folds differ by one at most."""
     order = [f"xxhash64({seed}L, 'fold', opportunity_id)", "opportunity_id"]
     ranked = with_running_totals(deals.select("opportunity_id", "label_won"), ["label_won"], order, {"place": "1"})
     return ranked.selectExpr("opportunity_id", f"int((place - 1) % {folds}) + 1 AS fold")

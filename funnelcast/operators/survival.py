@@ -28,7 +28,9 @@ def closing_curves(tracked: DataFrame, history: DataFrame, today: date) -> DataF
         .agg(*named(entered="min(slice_start)"))
     )
     duration = named(duration_days=f"datediff(coalesce(true_close_date, {midnight(today)}), entered)")
-    ends = named(won="count_if(label_won = 1)", lost="count_if(label_won = 0)", still_open="count_if(label_won IS NULL)")
+    ends = named(
+        won="count_if(label_won = 1)", lost="count_if(label_won = 0)", still_open="count_if(label_won IS NULL)"
+    )
     curve = "PARTITION BY vertical, stage_number ORDER BY duration_days"
     log_open = f"sum(log1p(-(won + lost) / at_risk)) OVER ({curve} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (

@@ -29,7 +29,8 @@ def scheduled_scoring_runs(
     """Score the open deals of every due day, each with the ages, stages and activity of that day.
 
     Due are the days from ``first_day`` to today: by default the last seven, and any since the last one logged.
-    Replaces those days in ``daily/extracts``, ``daily/scores`` and ``daily/alerts``, and adds each to ``prediction_log`` once.
+    Replaces those days in ``daily/extracts``, ``daily/scores`` and ``daily/alerts``, and adds each to
+    ``prediction_log`` once.
     """
     run = Run(spark, data_dir, settings)
     logged = [name.removeprefix(_LOG_PREFIX) for name in run.prediction_log.batches() if name.startswith(_LOG_PREFIX)]
@@ -49,7 +50,9 @@ def score_days(run: Run, first: date | None = None, last: date | None = None) ->
     names = [name for name in CRM_SOURCES if name != "stage_transitions"]
     crm = dict(zip(names, run.tables(*names)))
     tracked = tracked_deals(crm["opportunities"], crm["stage_history"], settings.crm)
-    extracts = replace_parts(open_extracts_as_of(tracked, crm, settings.crm, days), run.path("daily", "extracts"), "as_of", days)
+    extracts = replace_parts(
+        open_extracts_as_of(tracked, crm, settings.crm, days), run.path("daily", "extracts"), "as_of", days
+    )
     deals = prepare_open(extracts, settings.snapshots)
     bundles = require_routed_bundles(run.available_bundles(MODELS), deals)
     scored = score(deals.where("NOT is_gated"), bundles, ["as_of", "opportunity_id", "current_stage_name", *_STATE])

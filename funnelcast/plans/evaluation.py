@@ -81,7 +81,9 @@ def metric_confidence_intervals(
     scored = stored(score(rows, bundles, described))
     populations = union_all(
         scored.selectExpr("*", "model_name AS population"),
-        metrics.routed_rows(scored).selectExpr("* EXCEPT (sample_weight)", "1D AS sample_weight", "'routed' AS population"),
+        metrics.routed_rows(scored).selectExpr(
+            "* EXCEPT (sample_weight)", "1D AS sample_weight", "'routed' AS population"
+        ),
     )
     # Every task sends a table of cells and resamples, so small ones are merged first.
     in_few_tasks = stored(populations.hint("rebalance"))

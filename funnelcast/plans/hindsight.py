@@ -45,10 +45,14 @@ def point_in_time_training(spark: SparkSession, data_dir: str, settings: Setting
     run, rules, today = Run(spark, data_dir, settings), settings.crm, settings.today
     crm, months = dict(zip(CRM_SOURCES, run.tables(*CRM_SOURCES))), month_starts(month_start(today, -11), today)
     standing = extracts.deal_standing(crm["opportunities"], crm["stage_history"], rules, today)
-    closed = stored(with_period(standing.where(f"closed_status = {quote(extracts.INCLUDED)}"), settings.windows, ["pool", "eval"]))
+    closed = stored(
+        with_period(standing.where(f"closed_status = {quote(extracts.INCLUDED)}"), settings.windows, ["pool", "eval"])
+    )
     extract = stored(extracts.closed_extract(closed, crm, rules, today))
     deals = with_split(prepare_closed(with_period(extract, settings.windows)), settings.split)
-    monthly = monthly_states(closed, crm["stage_history"], activities(crm["tasks"], crm["meetings"], rules), months[0], months[-1])
+    monthly = monthly_states(
+        closed, crm["stage_history"], activities(crm["tasks"], crm["meetings"], rules), months[0], months[-1]
+    )
     labelled = monthly.join(deals.select("opportunity_id", "label_won", "split", *_OF_DEAL), "opportunity_id")
     weighted = labelled.selectExpr("*", "1D / count(*) OVER (PARTITION BY opportunity_id) AS sample_weight")
     states = write_table(weighted, run.path("hindsight", "states"))
@@ -59,7 +63,9 @@ def point_in_time_training(spark: SparkSession, data_dir: str, settings: Setting
         lambda: _train(run, union_all(closing_rows, state_rows)),
         lambda: stored(extracts.open_extracts_as_of(closed.where("period = 'eval'"), crm, rules, months)),
     )
-    ungated = prepare_open(replayed.selectExpr("* EXCEPT (owner_is_active)", "1 AS owner_is_active"), settings.snapshots)
+    ungated = prepare_open(
+        replayed.selectExpr("* EXCEPT (owner_is_active)", "1 AS owner_is_active"), settings.snapshots
+    )
 
     def predict(variant: str, rows: DataFrame, key: list[str]) -> DataFrame:
         own = {name: bundle for name, bundle in bundles.items() if (name == _STATE_MODEL) == (variant == _STATE_MODEL)}

@@ -1,4 +1,4 @@
--- uses: funnel_slices, tracked_deals, close_rows, activities, deal_attributes, deal_owner_flags, account_contact_profile
+-- uses: tracked_deals, close_rows, activities, deal_attributes, deal_owner_flags, account_contact_profile
 -- The open export of each of the last seven days, from what had happened and been recorded when the day began.
 WITH known_slices AS (
     SELECT as_of, opportunity_id, account_id, true_cycle_start, stage_number, slice_start, slice_end,
@@ -9,7 +9,7 @@ WITH known_slices AS (
     JOIN opportunities USING (opportunity_id)
     JOIN generate_series(TIMESTAMP '2026-11-10', TIMESTAMP '2026-11-16', INTERVAL 1 DAY) days(as_of)
       ON slice_start < as_of
-    WHERE NOT EXISTS (FROM close_rows WHERE close_rows.opportunity_id = opportunities.opportunity_id AND close_time < as_of)
+    ANTI JOIN close_rows ON close_rows.opportunity_id = opportunities.opportunity_id AND close_time < as_of
 ), progress AS (
     SELECT as_of, opportunity_id, max(stage_number) AS max_stage_reached, count(*) FILTER (fell) AS backward_move_count,
            (as_of::DATE - max(true_cycle_start)::DATE)::INT AS days_open,

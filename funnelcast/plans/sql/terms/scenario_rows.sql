@@ -1,7 +1,7 @@
 -- uses: open_rows
 -- Each scored deal as it is and under each scenario that applies to it, with the derived numbers worked out anew.
 WITH changed AS (
-    SELECT * REPLACE (
+    SELECT * EXCLUDE (acct_total_activity) REPLACE (
         active_contact_count + (scenario = 'executive_contact')::INT AS active_contact_count,
         jobcat_executive_count + (scenario = 'executive_contact')::INT AS jobcat_executive_count,
         CASE WHEN scenario <> 'executive_contact' THEN pct_contacts_can_contact
@@ -21,10 +21,10 @@ WITH changed AS (
     WHERE CASE WHEN scenario IN ('call', 'meeting') THEN max_stage_reached BETWEEN 2 AND 5
                WHEN scenario = 'wait_30_days' THEN model_name = 'suspect' ELSE true END
 )
-SELECT COLUMNS(lambda c: NOT regexp_matches(c, '^(acct_total_activity|acct_.*_share.*|row_id)$')),
+SELECT COLUMNS(lambda c: NOT regexp_matches(c, '^(acct_.*_share.*|row_id)$')),
     list_sum([*COLUMNS('_count_stage')]) AS acct_total_activity,
-    list_sum([*COLUMNS('call_count_stage')]) / nullif(list_sum([*COLUMNS('_count_stage')]), 0) AS acct_call_share,
-    list_sum([*COLUMNS('meet_count_stage')]) / nullif(list_sum([*COLUMNS('_count_stage')]), 0) AS acct_meet_share,
+    list_sum([*COLUMNS('call_count_stage')]) / nullif(acct_total_activity, 0) AS acct_call_share,
+    list_sum([*COLUMNS('meet_count_stage')]) / nullif(acct_total_activity, 0) AS acct_meet_share,
     acct_call_count_stage1 / nullif(list_sum([*COLUMNS('_count_stage1')]), 0) AS acct_call_share_stage1,
     acct_call_count_stage2 / nullif(list_sum([*COLUMNS('_count_stage2')]), 0) AS acct_call_share_stage2,
     acct_call_count_stage3 / nullif(list_sum([*COLUMNS('_count_stage3')]), 0) AS acct_call_share_stage3,

@@ -45,11 +45,13 @@ class StreamRun(Run):
         settings = self.settings
         schema = with_id_type(schema or TABLES[name], settings.id_type)
         folder, source_format = table_path(self.data_dir, name, settings), settings.source_format
-        if source_format != "catalog" and files.is_folder(self.spark, files.require(self.spark, folder, f"table {name}")):
+        is_stored = source_format != "catalog" and files.exists(self.spark, folder)
+        if is_stored and files.is_folder(self.spark, folder):
             options = READ_OPTIONS if source_format == "csv" else {}
             self._record_files(name, folder)
         else:
-            folder, source_format, options = self._stage_new_rows(name, schema), "parquet", {"recursiveFileLookup": True}
+            options = {"recursiveFileLookup": True}
+            folder, source_format = self._stage_new_rows(name, schema), "parquet"
         so_far = self.spark.read.load(folder, source_format, **options)
         files_per_batch = min(math.ceil(len(so_far.inputFiles()) / settings.stream_batches), _MAX_FILES_PER_BATCH)
         # By default the source ignores files that are a week older than the newest one it has seen.
@@ -95,10 +97,14 @@ class StreamRun(Run):
         staged = AppendLog(self.spark, self.path("feeds", name))
         if batches := staged.batches():
             if not staged.read().exceptAll(table).isEmpty():
-                raise DataQualityError(f"rows of {name} have changed or gone since they were read; use a new output folder")
+                raise DataQualityError(
+                    f"rows of {name} have changed or gone since they were read; use a new output folder"
+                )
             arrived = table.exceptAll(staged.read())
         if (n_rows := arrived.count()) or not batches:
-            staged.append(arrived, f"{len(batches):09d}", rows_per_file=math.ceil(n_rows / self.settings.stream_batches))
+            staged.append(
+                arrived, f"{len(batches):09d}", rows_per_file=math.ceil(n_rows / self.settings.stream_batches)
+            )
         return staged.folder
 
     @contextmanager

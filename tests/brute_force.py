@@ -115,7 +115,7 @@ def shapley_values(bundle: Bundle, deal: dict) -> list[float]:
 
 
 def shapley_interaction(bundle: Bundle, deal: dict, first: str, second: str) -> float:
-    """Half of what knowing ``second`` adds to the Shapley value of ``first``; for one feature, the rest of its value."""
+    """Half of what knowing ``second`` adds to the Shapley value of ``first``; for one alone, what is left."""
     rest = [name for name in bundle.features if name not in (first, second)]
     if first == second:
         shared = sum(shapley_interaction(bundle, deal, first, other) for other in rest)

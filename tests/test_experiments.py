@@ -34,7 +34,9 @@ def folder(tmp_path_factory):
 def results(spark, small_tables, medium_tables, folder):
     def flip_eval_labels(exports):
         is_later = pc.greater_equal(exports["true_close_date"], datetime(2026, 8, 1)).fill_null(False)
-        flipped = pc.if_else(is_later, pc.subtract(pa.scalar(1, pa.int32()), exports["label_won"]), exports["label_won"])
+        flipped = pc.if_else(
+            is_later, pc.subtract(pa.scalar(1, pa.int32()), exports["label_won"]), exports["label_won"]
+        )
         return exports.drop(["label_won"]).append_column("label_won", flipped)
 
     def settings(name, **changes):
@@ -44,12 +46,18 @@ def results(spark, small_tables, medium_tables, folder):
         exports = spark.read.parquet(f"{tables}/deal_exports.parquet")
         roles = Features(shared=(*DAY_ONE_FEATURES[3:], "market"), categories=("market",))
         with_market = exports.selectExpr("*", "concat(' ', vertical, '/', dominant_lead_source) AS market")
-        return try_feature(with_market, "market", settings(name, features=roles, models=("suspect",), baseline_iterations=2))
+        return try_feature(
+            with_market, "market", settings(name, features=roles, models=("suspect",), baseline_iterations=2)
+        )
 
     def catch_up():
-        scheduled_scoring_runs(spark, small_tables, replace(settings("daily"), today=date(2026, 11, 7)), date(2026, 11, 7))
+        scheduled_scoring_runs(
+            spark, small_tables, replace(settings("daily"), today=date(2026, 11, 7)), date(2026, 11, 7)
+        )
         scheduled_scoring_runs(spark, small_tables, settings("daily"))
-        return scheduled_scoring_runs(spark, small_tables, replace(settings("daily"), today=date(2026, 11, 12)), date(2026, 11, 12))
+        return scheduled_scoring_runs(
+            spark, small_tables, replace(settings("daily"), today=date(2026, 11, 12)), date(2026, 11, 12)
+        )
 
     flipped = write_copy(medium_tables, folder / "tables", deal_exports=flip_eval_labels)
     actions = {
@@ -58,7 +66,9 @@ def results(spark, small_tables, medium_tables, folder):
         "trial": lambda: trial(medium_tables, "trial"),
         "flipped trial": lambda: trial(flipped, "flipped"),
         "walk": lambda: walk_forward_retraining(spark, medium_tables, settings("walk", models=MODELS[:1]), quarters=1),
-        "flipped walk": lambda: walk_forward_retraining(spark, flipped, settings("walk-2", models=MODELS[:1]), quarters=1),
+        "flipped walk": lambda: walk_forward_retraining(
+            spark, flipped, settings("walk-2", models=MODELS[:1]), quarters=1
+        ),
         "daily": catch_up,
     }
     return for_each(actions, lambda name: actions[name]().toArrow().to_pandas())
@@ -74,7 +84,8 @@ def test_later_labels_change_no_score(results, name, key):
 def test_own_text_column_is_cleaned_trained_on_scored_and_explained(results):
     rows = results["trial"]
     assert set(rows.split) == {"train", "test", "eval", "open"} and (rows.market == rows.market.str.strip()).all()
-    assert (rows.market_known == rows.market.isin(rows.market[rows.split == "train"])).all() and not rows.market_known.all()
+    assert (rows.market_known == rows.market.isin(rows.market[rows.split == "train"])).all()
+    assert not rows.market_known.all()
     np.testing.assert_allclose(rows.base_value + rows.market_shap + rows.other_shap, logit(rows.raw_score), atol=1e-6)
     test = rows[rows.split == "test"]
     assert rows.market_shap.any()
@@ -122,7 +133,9 @@ def test_intervals_cover_what_resampling_whole_deals_gives(spark):
     deals = np.repeat(np.arange(500), n_rows)
     scores = np.clip((0.25 * labels + random.normal(0.35, 0.2, 500))[deals] + random.normal(0, 0.02, len(deals)), 0, 1)
     rows = pd.DataFrame({"opportunity_id": deals, "label_won": labels[deals], "win_probability": scores})
-    rows = rows.assign(population="p", sample_weight=1 / n_rows[deals], snapshot_age_days=rows.groupby(deals).cumcount())
+    rows = rows.assign(
+        population="p", sample_weight=1 / n_rows[deals], snapshot_age_days=rows.groupby(deals).cumcount()
+    )
     one_label = rows[rows.label_won == 0].assign(population="lost")
     found = metric_intervals(spark.createDataFrame(pa.table(pd.concat([rows, one_label]))), 0.5, 1000, 42).collect()
 
@@ -130,10 +143,15 @@ def test_intervals_cover_what_resampling_whole_deals_gives(spark):
         kept, won, called = weight > 0, weight * labels[deals], scores >= 0.5
         ranking = rows.win_probability[kept], rows.label_won[kept], weight[kept]
         shares = won.sum() / weight.sum(), won[called].sum() / weight[called].sum(), won[called].sum() / won.sum()
-        return dict(zip(["win_rate", "precision", "recall"], shares), roc_auc=roc_area(*ranking), auc_pr=average_precision(*ranking))
+        return dict(
+            zip(["win_rate", "precision", "recall"], shares),
+            roc_auc=roc_area(*ranking),
+            auc_pr=average_precision(*ranking),
+        )
 
     draws = random.multinomial(500, np.full(500, 1 / 500), 600)
-    exact, resampled = measures(rows.sample_weight), pd.DataFrame([measures(rows.sample_weight * draw[deals]) for draw in draws])
+    exact = measures(rows.sample_weight)
+    resampled = pd.DataFrame([measures(rows.sample_weight * draw[deals]) for draw in draws])
     assert len(found) == 5
     for _, metric, n_deals, estimate, low, high in found:
         assert (n_deals, estimate) == pytest.approx((500, exact[metric]))

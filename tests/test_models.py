@@ -95,11 +95,16 @@ def test_attributions_are_exact_shapley_values(frame, bundles):
 
 def test_interactions_are_weighted_means_of_exact_shapley_interactions(frame, bundles):
     deals = [(("Chain", 0, 3, 1, 0), 0.25), (("guild", 2, None, 3, 1), 1.0)]
-    rows = frame(f"{DEALS}, sample_weight double", [(name, 0, *deal, weight) for name in bundles for deal, weight in deals])
+    rows = frame(
+        f"{DEALS}, sample_weight double", [(name, 0, *deal, weight) for name in bundles for deal, weight in deals]
+    )
     found = interaction_strengths(rows, bundles).collect()
     assert len(found) == 2 * 15 and sorted(row.rank or 0 for row in found) == sorted(2 * [0] * 5 + 2 * [*range(1, 11)])
     for name, first, second, strength, _ in found:
-        values = [abs(brute_force.shapley_interaction(bundles[name], dict(zip(FEATURES, deal)), first, second)) for deal, _ in deals]
+        values = [
+            abs(brute_force.shapley_interaction(bundles[name], dict(zip(FEATURES, deal)), first, second))
+            for deal, _ in deals
+        ]
         assert strength == pytest.approx(np.average(values, weights=[weight for _, weight in deals]), abs=1e-12)
         assert strength == 0 or "never_used" not in (first, second)
 
@@ -137,10 +142,13 @@ def test_every_category_value_is_kept_and_the_rarest_can_be_learned(spark, tmp_p
         "concat('v', id DIV 5) AS vertical",
         "int(vertical = 'v1499') AS label_won",
     )
-    save_bundles(spark, fit_boosted_trees(rows, {"m": ("vertical",)}, Boosting(trees=1, min_leaf_rows=1)), str(tmp_path))
+    save_bundles(
+        spark, fit_boosted_trees(rows, {"m": ("vertical",)}, Boosting(trees=1, min_leaf_rows=1)), str(tmp_path)
+    )
     reloaded = load_bundles(spark, str(tmp_path), ["m"])
     assert reloaded["m"].categories["vertical"] == tuple(sorted(f"v{number}" for number in range(1500)))
-    assert [row.vertical for row in score(rows, reloaded, ["vertical"]).where("raw_score > 0.5").collect()] == ["v1499"] * 3
+    predicted_wins = score(rows, reloaded, ["vertical"]).where("raw_score > 0.5").collect()
+    assert [row.vertical for row in predicted_wins] == ["v1499"] * 3
 
 
 def test_trees_do_not_depend_on_the_number_of_tasks_or_the_order_of_rows(spark, monkeypatch):

@@ -73,11 +73,14 @@ def test_empty_population_warns_and_writes_nothing(spark, small_tables, settings
     assert "population of suspect is empty" in caplog.text and not list(output.rglob("*.csv"))
 
 
-def test_rerun_without_rows_leaves_no_old_report_of_the_models_that_it_was_asked_for(spark, small_tables, settings, output):
+def test_rerun_without_rows_leaves_no_old_report_of_the_models_that_it_was_asked_for(
+    spark, small_tables, settings, output
+):
     evaluation.calibration_tables(spark, small_tables, settings)
     future = Windows(date(2026, 7, 31), date(2030, 1, 1), date(2030, 3, 31))
-    assert evaluation.calibration_tables(spark, small_tables, replace(settings, windows=future, models=("suspect",))).isEmpty()
-    assert {path.parts[-3] for path in (output / "reports" / "calibration").rglob("*.csv")} == {"model_name=prospect_plus"}
+    rerun = evaluation.calibration_tables(spark, small_tables, replace(settings, windows=future, models=("suspect",)))
+    left = {path.parts[-3] for path in (output / "reports" / "calibration").rglob("*.csv")}
+    assert rerun.isEmpty() and left == {"model_name=prospect_plus"}
 
 
 def test_evaluation_summary_is_nested_by_model_set_and_score_kind(spark, small_tables, settings, output):

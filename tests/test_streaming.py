@@ -86,7 +86,8 @@ def test_single_file_is_read_in_several_batches_and_only_once(spark, small_table
 
 def test_a_grown_file_is_followed_and_a_changed_one_refused(spark, small_tables, tmp_path):
     log = pq.read_table(f"{small_tables}/prediction_log.parquet")
-    single, in_folder = tmp_path / "single" / "prediction_log.parquet", tmp_path / "prediction_log.parquet" / "a.parquet"
+    single = tmp_path / "single" / "prediction_log.parquet"
+    in_folder = tmp_path / "prediction_log.parquet" / "a.parquet"
 
     def deliver(rows, file, tables):
         file.parent.mkdir(exist_ok=True)

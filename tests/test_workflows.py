@@ -59,7 +59,9 @@ def test_resumed_scoring_run_is_logged_once_and_later_reports_only_read_it(spark
     summary, risk, reasons_found = concurrently(
         lambda: scoring.summarize_scores(spark, rough_tables, settings).where("label = 'scored'").collect(),
         lambda: scoring.segment_risk_summary(spark, rough_tables, settings).collect(),
-        lambda: reasons.open_segment_reasons(spark, rough_tables, settings).where("level = 'overall' AND rank = 1").collect(),
+        lambda: reasons.open_segment_reasons(spark, rough_tables, settings).where(
+            "level = 'overall' AND rank = 1"
+        ).collect(),
     )
     assert [sum(row.n for row in report) for report in (summary, risk, reasons_found)] == [len(scores)] * 3
     assert published() == before
