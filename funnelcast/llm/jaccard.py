@@ -22,14 +22,16 @@ from funnelcast.errors import SettingsError
 from funnelcast.functions.sql import named
 from funnelcast.llm.batches import flat, lists, offsets_of, slices
 from funnelcast.llm.components import to_stars, with_component_ids, with_roots
+from funnelcast.llm.crowds import assign_crowds, links_in_crowds
 from funnelcast.llm.lookups import spare_name, split_by_filter, type_of
 from funnelcast.llm.shingles import HASH_BITS, frequency_levels, shingle_sets, verified_overlap
 from funnelcast.operators.joins import join_lookup
-from funnelcast.runtime import Batches, map_batches, stored
+from funnelcast.runtime import Batches, map_batches, stored, union_all
 
 # Shingles from this number on are in over 512 documents, and are spread over tasks.
 _HOT_SHINGLE = 10 << HASH_BITS
-_BLOCK_POSTINGS = 1024
+# From this many prefixes on, a shingle is joined within crowds.
+_CROWDED = 24
 _PAIR = ["left_key", "right_key"]
 
 
@@ -54,9 +56,9 @@ def jaccard_groups(
     result; raise it for very large corpora, so that moderately common passages stay out of the prefixes.
     """
     join = _PrefixJoin(docs, id_column, text_column, threshold, width, counter_bits)
-    anchored = join.verify(join.anchor_candidates())
+    anchored = join.compare_with_anchors()
     stars = to_stars(anchored.where("linked").select(*_PAIR))
-    remaining = join.verify(join.candidates_between(stars).join(anchored, _PAIR, "left_anti")).where("linked")
+    remaining = join.links_between(stars, compared=anchored)
     if not remaining.isEmpty():
         stars = to_stars(stars.union(remaining.select(*_PAIR)))
     return with_component_ids(join.members, stars).select(
@@ -81,7 +83,7 @@ def jaccard_pairs(
     join = _PrefixJoin(docs, id_column, text_column, threshold, width, counter_bits)
     no_stars = join.members.selectExpr("key AS node", "key AS root").limit(0)
     members = stored(with_component_ids(join.members, no_stars))
-    links = join.verify(join.candidates_between(no_stars)).where("linked")
+    links = join.links_between(no_stars, compared=no_stars.toDF(*_PAIR))
     for side in ("left", "right"):
         names = members.selectExpr(f"key AS {side}_key", f"component_id AS {side}_id").distinct()
         links = join_lookup(links, names, [f"{side}_key"])
@@ -125,7 +127,9 @@ class _PrefixJoin:
         self._docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
         self._threshold, self._width = Fraction(threshold).limit_denominator(10_000), width
         self._levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(self._docs, width, counter_bits))
-        exploded = self._sets(self._docs, prefix_only=True).selectExpr("*", "posexplode_outer(grams) AS (position, gram)")
+        exploded = self._sets(self._docs, prefix_only=True).selectExpr(
+            "*", "posexplode_outer(grams) AS (position, gram)"
+        )
         # The first posting of a row is always kept, and doubles as its record of membership.
         salted = exploded.selectExpr(
             "key",
@@ -141,65 +145,51 @@ class _PrefixJoin:
         self.members = kept.where("is_first").select("id", "key", "size")
         self.postings = stored(kept.where("shared").select("gram", "key", "size", "position").distinct())
 
-    def anchor_candidates(self) -> DataFrame:
-        """Pairs of a set and the anchor of one of its grams: the set with the smallest share of rarer grams."""
+    def compare_with_anchors(self) -> DataFrame:
+        """Verify sets against the anchors of their grams: the sets with the smallest share of still rarer grams."""
         anchors = self.postings.groupBy("gram").agg(
             *named(b="min(struct(position / size AS share, key, size, position))", n_sets="count(*)")
         )
         sets = self.postings.selectExpr("gram", "struct(key, size, position) AS a")
-        return self._candidates(join_lookup(sets, anchors.where("n_sets > 1"), ["gram"], "inner").where("a.key != b.key"))
+        matches = join_lookup(sets, anchors.where("n_sets > 1"), ["gram"], "inner").where("a.key != b.key")
+        pairs = stored(self._candidates(matches))
+        return stored(_verified(_with_sets(pairs, self._whole_sets(_keys_of(pairs).distinct()))))
 
-    def candidates_between(self, stars: DataFrame) -> DataFrame:
-        """Every pair of sets that may be similar and that ``stars`` does not connect.
+    def links_between(self, stars: DataFrame, compared: DataFrame) -> DataFrame:
+        """Links that join whatever ``stars`` has wrongly left apart. Pairs in ``compared`` need no second look.
 
-        The largest component of a gram is never probed against itself: only the gram's other sets are sent to
-        its blocks of postings.
+        Grams with few postings are joined pair by pair, and the others within crowds. The first way therefore only
+        has to be right for pairs that are in no crowd together, and for those it sees every match.
         """
         rooted = with_roots(self.postings, stars)
-        by_gram = rooted.groupBy("gram", "root").count().groupBy("gram")
-        contested = by_gram.agg(
-            *named(
-                largest="max(struct(count, root)).root",
-                n_roots="count(*)",
-                n_blocks=f"ceil(sum(count) / {_BLOCK_POSTINGS})",
-            )
-        ).where("n_roots > 1")
-        postings = stored(
-            join_lookup(rooted, contested, ["gram"], "inner").selectExpr(
-                "* EXCEPT (largest, n_roots)",
-                "root = largest AS in_largest",
+        by_gram = rooted.groupBy("gram").agg(*named(n_sets="count(*)", divided="min(root) < max(root)"))
+        contested = stored(
+            join_lookup(rooted, by_gram.where("divided").drop("divided"), ["gram"], "inner").selectExpr(
+                "*",
                 "size - min(position) OVER (PARTITION BY key) AS reach",
+                "count(*) OVER (PARTITION BY key) AS n_contested",
             )
         )
-        probes = postings.where("NOT in_largest").selectExpr(
-            "gram", "explode(sequence(0, n_blocks - 1)) AS block", "struct(key, size, position, root, reach) AS a"
-        )
-        blocks = postings.selectExpr("gram", "pmod(xxhash64(key), n_blocks) AS block", "struct(*) AS b")
-        return self._candidates(
-            probes.join(blocks, ["gram", "block"])
-            .where("a.root != b.root AND (b.in_largest OR a.key < b.key)")
-            .where(f"least(a.reach, b.reach) >= {self._needed('a.size', 'b.size')}")
-        )
-
-    def verify(self, candidates: DataFrame) -> DataFrame:
-        """Tell for each pair whether it is ``linked``, and if so at what ``similarity``.
-
-        Whole sets are larger than their texts, so they are not stored but made again for the documents in question.
-        """
-        pairs = stored(candidates)
-        if pairs.isEmpty():
-            return pairs.selectExpr(*_PAIR, "false AS linked", "0d AS similarity")
-        keys = pairs.selectExpr("explode(array(left_key, right_key)) AS key").distinct()
-        wanted = self.members.groupBy("key").agg(F.min("id").alias("id")).join(keys, "key").select("id")
-        docs, _ = split_by_filter(self._docs, F.col("id"), wanted)
-        sets = stored(self._sets(docs, prefix_only=False).select("key", "grams").dropDuplicates(["key"]))
-        for side in ("left", "right"):
-            pairs = join_lookup(pairs, sets.toDF(f"{side}_key", f"{side}_grams"), [f"{side}_key"], "inner")
-        return stored(map_batches(pairs, _verify, "left_key binary, right_key binary, linked boolean, similarity double"))
+        # The positional filter, with what a set could match at best, keeps hopeless pairs out of the join's result.
+        best = f"least(a.reach, b.reach, least(a.n_contested, b.n_contested) + {self._longer_suffix()})"
+        a, b = (contested.where(f"n_sets < {_CROWDED}").selectExpr("gram", f"struct(*) AS {side}") for side in "ab")
+        matches = a.join(b, "gram").where(f"a.key < b.key AND a.root != b.root AND {best} >= {self._needed()}")
+        pairs = stored(self._candidates(matches).join(compared, _PAIR, "left_anti"))
+        wanted = union_all(assign_crowds(contested.where(f"n_sets >= {_CROWDED}")), _keys_of(pairs))
+        sets = self._whole_sets(wanted.groupBy("key").agg(*named(root="max(root)", crowds="max(crowds)")))
+        apart = _with_sets(pairs, sets).where("arrays_overlap(left_crowds, right_crowds) IS NOT TRUE")
+        return stored(union_all(_verified(apart), links_in_crowds(sets, self._threshold)).where("linked"))
+
+    def _whole_sets(self, wanted: DataFrame) -> DataFrame:
+        """Add the ``grams`` of each ``key``. Sets are larger than their texts, so only these few are ever stored."""
+        wanted = stored(wanted.join(self.members.groupBy("key").agg(F.min("id").alias("id")), "key"))
+        docs, _ = split_by_filter(self._docs, F.col("id"), wanted.select("id"))
+        sets = self._sets(docs, prefix_only=False).select("key", "grams").dropDuplicates(["key"])
+        return stored(wanted.drop("id").join(sets, "key"))
 
     def _candidates(self, matches: DataFrame) -> DataFrame:
         """Reduce pairs of postings ``a`` and ``b`` to one row for each pair of sets that passes the filters."""
-        needed = self._needed("a.size", "b.size")
+        needed = self._needed()
         # Length filter: the smaller set must be able to hold the needed overlap.
         ordered = matches.where(f"least(a.size, b.size) >= {needed}").selectExpr(
             "least(a.key, b.key) AS left_key",
@@ -208,7 +198,7 @@ class _PrefixJoin:
             "if(a.key < b.key, b.position, a.position) + 1 AS right_cut",
             f"{needed} AS needed",
             "least(a.size - a.position, b.size - b.position) - 1 AS behind",
-            f"{_ceil_times(self._threshold, 'greatest(a.size, b.size)')} - 1 AS longer_suffix",
+            f"{self._longer_suffix()} AS longer_suffix",
         )
         # Positional filter: any further shared gram lies behind the last match, and outside one of the prefixes.
         bound = "count(*) + min(least(behind, longer_suffix))"
@@ -217,9 +207,13 @@ class _PrefixJoin:
         )
         return pairs.where("bound >= needed").drop("bound")
 
-    def _needed(self, size: str, other_size: str) -> str:
-        """SQL for the smallest overlap that links sets of two sizes."""
-        return _ceil_times(self._threshold / (1 + self._threshold), f"{size} + {other_size}")
+    def _needed(self) -> str:
+        """SQL for the smallest overlap that links ``a`` and ``b``."""
+        return _ceil_times(self._threshold / (1 + self._threshold), "a.size + b.size")
+
+    def _longer_suffix(self) -> str:
+        """SQL for the most grams that ``a`` or ``b`` has behind its prefix."""
+        return f"({_ceil_times(self._threshold, 'greatest(a.size, b.size)')} - 1)"
 
     def _sets(self, docs: DataFrame, prefix_only: bool) -> DataFrame:
         """Each row's ``id``, and the ``key``, ``size`` and sorted ``grams`` of its set. An empty set has no key."""
@@ -243,6 +237,21 @@ def _ceil_times(factor: Fraction, whole_number: str) -> str:
     return f"(({factor.numerator} * ({whole_number}) + {factor.denominator - 1}) DIV {factor.denominator})"
 
 
+def _keys_of(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(left_key, right_key)) AS key")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    for side in ("left", "right"):
+        pairs = join_lookup(pairs, sets.toDF(*(f"{side}_{name}" for name in sets.columns)), [f"{side}_key"], "inner")
+    return pairs
+
+
+def _verified(pairs: DataFrame) -> DataFrame:
+    """Tell for each pair with its sets whether it is ``linked``, and if so at what ``similarity``."""
+    return map_batches(pairs, _verify, "left_key binary, right_key binary, linked boolean, similarity double")
+
+
 def _verify(batches: Batches) -> Batches:
     for batch in slices(batches, "left_grams"):
         (left, left_offsets), (right, right_offsets) = flat(batch["left_grams"]), flat(batch["right_grams"])
