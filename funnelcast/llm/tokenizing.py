@@ -1,6 +1,7 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
-from itertools import chain
+import os
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -47,6 +48,8 @@ def cut_pieces(
     def cut(batches: Batches) -> Batches:
         # A worker keeps a broadcast value between tasks, and with it the words that it has already encoded.
         if "encoder" not in shared.value:
+            # Spark already runs a task on every core, so the library's own threads would only compete.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
         for batch in slices(batches):
@@ -65,7 +68,9 @@ def cut_pieces(
                 }
             )
 
-    texts = docs.select(F.col(id_column).alias("id"), F.make_valid_utf8(F.col(text_column).cast("string")).alias("text"))
+    texts = docs.select(
+        F.col(id_column).alias("id"), F.make_valid_utf8(F.col(text_column).cast("string")).alias("text")
+    )
     schema = f"id {type_of(texts, 'id')}, piece int, start bigint, length bigint, ids binary"
     return map_batches(texts, cut, schema).withColumnRenamed("id", id_column)
 
@@ -89,7 +94,8 @@ class Encoder:
         words = split_words(texts)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known = {word: self._known[word] for word in vocabulary if word in self._known}
+            # The words that came first are mostly the common ones.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 2 // 3))
         packed = list(map(self._known.get, vocabulary))
         unseen = [code for code, ids in enumerate(packed) if ids is None]
         for first in range(0, len(unseen), _WORDS_PER_CALL):
