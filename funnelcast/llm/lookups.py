@@ -46,5 +46,7 @@ def split_by_filter(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[Da
 
 def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame, name: str) -> DataFrame:
     """Add the row of ``lookup`` with an equal ``key`` column as the struct ``name``. Spark may split a hot key."""
-    boxed = lookup.select(F.struct("*").alias(name))
-    return rows.join(boxed, key.eqNullSafe(F.col(name)["key"]), "left")
+    boxed, own_key = lookup.select(F.struct("*").alias(name)), spare_name(rows, f"{name}_key")
+    # As a column, the key is computed before the shuffle, so what it is made of can be pruned if nobody reads it.
+    keyed = rows.withColumn(own_key, key)
+    return keyed.join(boxed, F.col(own_key).eqNullSafe(F.col(name)["key"]), "left").drop(own_key)
