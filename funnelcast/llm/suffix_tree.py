@@ -11,6 +11,7 @@ of them, however large the corpus, which is what allows them to be broadcast.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, log10
 from typing import NamedTuple
 
@@ -125,14 +126,14 @@ def score_texts(docs: DataFrame, tree: SuffixTree, id_column: str = "doc_id", te
     # A token's lift is its log10 probability at the root, less that of an unseen token.
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = f"id {type_of(texts, 'id')}, n_tokens bigint, n_known bigint, lift double, gain double, rare array<bigint>"
-    partial = stored(map_batches(texts, score_frequent, schema).withColumn("row", F.monotonically_increasing_id()))
-    rare_tokens = partial.select("row", F.explode("rare").alias("key")).join(tree.root, "key")
+    scored = stored(map_batches(texts, score_frequent, schema).withColumn("row", F.monotonically_increasing_id()))
+    rare_tokens = scored.select("row", F.explode("rare").alias("key")).join(tree.root, "key")
     rare_sums = rare_tokens.groupBy("row").agg(
         *named(n_rare="count(*)", rare_lift=f"sum(log10(1 + count / {pseudo_count}d))")
     )
     unseen = log10(pseudo_count / (tree.n_tokens + pseudo_count * (tree.n_distinct + 1)))
     base_score = F.col("n_tokens") * unseen + F.expr("lift + coalesce(rare_lift, 0)")
-    return partial.join(rare_sums, "row", "left").select(
+    return scored.join(rare_sums, "row", "left").select(
         F.col("id").alias(id_column),
         "n_tokens",
         F.expr("n_known + coalesce(n_rare, 0) AS n_known"),
@@ -206,27 +207,30 @@ def _gains(symbols: np.ndarray, levels: Sequence[Level], indexes: Sequence[pd.In
 
 
 def _estimate(found: list[tuple[np.ndarray, np.ndarray]], at_root: np.ndarray, settings: TreeSettings) -> list[Level]:
-    """Turn counts into smoothed distributions, shortest contexts first. A context that fails the test has its suffix's."""
+    """Turn counts into distributions, shortest contexts first. A context that fails the test has its suffix's.
+
+    The test compares unsmoothed frequencies, or every context would seem to differ from its smoothed suffix.
+    """
     n_symbols = len(at_root)
     levels = [Level(keys, np.zeros(len(keys)), np.zeros(len(keys))) for keys, _ in found]
-    probabilities, suffixes = at_root, None
+    smoothed, unsmoothed, suffixes = at_root, at_root, None
     for depth in range(1, len(found)):
         (context_keys, context_counts), (keys, counts) = found[depth - 1], found[depth]
         contexts, symbols = np.divmod(keys, n_symbols)
         suffixes = symbols if depth == 1 else np.searchsorted(context_keys, suffixes[contexts] * n_symbols + symbols)
-        observed, inherited = counts / context_counts[contexts], probabilities[suffixes]
-        n_listed, observed_listed, inherited_listed, divergence_listed = (
-            np.bincount(contexts, values, len(context_keys))
-            for values in (None, observed, inherited, observed * np.log(observed / inherited))
+        per_context = partial(np.bincount, contexts, minlength=len(context_keys))
+        observed, expected, inherited = counts / context_counts[contexts], unsmoothed[suffixes], smoothed[suffixes]
+        observed_rest, expected_rest, inherited_rest = (
+            np.maximum(1 - per_context(listed), np.finfo(float).eps) for listed in (observed, expected, inherited)
         )
-        observed_rest = np.maximum(1 - observed_listed, 0)
-        rest_ratio = observed_rest / np.maximum(1 - inherited_listed, np.finfo(float).eps)
-        divergence = divergence_listed + observed_rest * np.log(np.where(rest_ratio > 0, rest_ratio, 1))
-        retained = 2 * context_counts * divergence > settings.min_divergence * n_listed
+        divergence = observed_rest * np.log(observed_rest / expected_rest)
+        divergence += per_context(observed * np.log(observed / expected))
+        retained = 2 * context_counts * divergence > settings.min_divergence * per_context()
         trust = retained * (1 - settings.parent_share) * context_counts / (context_counts + settings.prior_count)
-        probabilities = trust[contexts] * observed + (1 - trust[contexts]) * inherited
-        levels[depth - 1].escapes[:] = np.log10(trust * rest_ratio + 1 - trust)
-        levels[depth].gains[:] = np.log10(probabilities / at_root[symbols])
+        unsmoothed = np.where(retained[contexts], observed, expected)
+        smoothed = trust[contexts] * observed + (1 - trust[contexts]) * inherited
+        levels[depth - 1].escapes[:] = np.log10(trust * observed_rest / inherited_rest + 1 - trust)
+        levels[depth].gains[:] = np.log10(smoothed / at_root[symbols])
     return levels
 
 
