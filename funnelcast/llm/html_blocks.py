@@ -44,6 +44,8 @@ _FURNITURE_NAMES = frozenset(
     popup modal dialog newsletter subscribe signup login ad ads adsbygoogle advert adverts advertisement advertising
     sponsor sponsored promo comment comments reply replies discussion""".split()
 )
+# Words that name the article. A header in such an element holds the headline, not the site's masthead.
+_ARTICLE_NAMES = frozenset("article post entry story".split())
 
 
 @dataclass(slots=True, eq=False)
@@ -201,8 +203,11 @@ def _element(tag: str, attribute_text: str, parent: Element, first: int) -> Elem
         own_id = "" if tag in HEADINGS else attributes.get("id", "")
         names = set(map(str.lower, _NAME_PART.findall(f"{classes} {own_id} {attributes.get('role', '')}")))
         hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
-    is_page_header = (tag == "header" or "header" in names) and not parent.in_content
-    is_furniture = tag not in ("html", "body") and (tag in _FURNITURE or is_page_header or bool(names & _FURNITURE_NAMES))
+    if tag in ("html", "body"):
+        names = set()
+    in_content = parent.in_content or tag in ("article", "main") or bool(names & _ARTICLE_NAMES)
+    is_page_header = (tag == "header" or "header" in names) and not in_content
+    is_furniture = tag in _FURNITURE or is_page_header or bool(names & _FURNITURE_NAMES)
     return Element(
         tag,
         parent,
@@ -211,6 +216,6 @@ def _element(tag: str, attribute_text: str, parent: Element, first: int) -> Elem
         is_furniture=is_furniture and tag in _BLOCKS,
         is_muted=parent.is_muted or hidden or tag in _NOT_TEXT or is_furniture and tag not in _BLOCKS,
         in_link=parent.in_link or tag == "a" and "href" in attribute_text.lower(),
-        in_content=parent.in_content or tag in ("article", "main"),
+        in_content=in_content,
         first=first,
     )
