@@ -91,7 +91,8 @@ def build_code_index(
             )
 
     own = f"id {type_of(vectors, 'id')}, vector {type_of(vectors, 'vector')}"
-    return CodeIndex(stored(map_batches(vectors, encode, f"{own}, code binary, radius double, alignment double")), quantizer)
+    codes = map_batches(vectors, encode, f"{own}, code binary, radius double, alignment double")
+    return CodeIndex(stored(codes), quantizer)
 
 
 def nearest_neighbours(

@@ -156,7 +156,8 @@ def _verify(batches: Batches, threshold: float, index: PivotIndex) -> Batches:
         while (roots[ends] != roots[others]).any():
             np.minimum.at(roots, ends, roots[others])
             roots = roots[roots]
-        yield pa.record_batch({"key": tile["key"], "root": tile["key"].take(roots), "n_links": n_links}).filter(n_links > 0)
+        found = pa.record_batch({"key": tile["key"], "root": tile["key"].take(roots), "n_links": n_links})
+        yield found.filter(n_links > 0)
 
 
 def _candidate_pairs(tile: pa.RecordBatch, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +173,8 @@ def _candidate_pairs(tile: pa.RecordBatch, index: PivotIndex) -> tuple[np.ndarra
 
     pairs = (n_shared(True) >= index.min_shared) & (side.any() | (left[:, None] < right))
     if pairs.any():
-        pairs &= n_shared((pivots < tile["high"][0].as_py()) & (np.arange(index.described_by) < index.posted_under)) == 1
+        is_posted = np.arange(index.described_by) < index.posted_under
+        pairs &= n_shared(is_posted & (pivots < tile["high"][0].as_py())) == 1
     first, second = np.nonzero(pairs)
     return left[first], right[second]
 

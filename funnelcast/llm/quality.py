@@ -114,7 +114,9 @@ def train_quality_model(
     return QualityModel(learner, learner.weights(*state.reshape(2, -1)))
 
 
-def with_quality_score(docs: DataFrame, model: QualityModel, text_column: str = "text", name: str = "score") -> DataFrame:
+def with_quality_score(
+    docs: DataFrame, model: QualityModel, text_column: str = "text", name: str = "score"
+) -> DataFrame:
     """Add the probability of label 1, a sparse dot product over the whole text, without a shuffle.
 
     Every row is kept, repeated or not, and a column already called ``name`` is replaced. A null or blank text

@@ -62,7 +62,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the article of every page as plain text."""
-    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the words that a mix takes of each document when sources weigh 1, 2, 3, 1, ... in the order of their names."""
+    """Give the words that a mix takes of each document when the sources, by name, weigh 1, 2, 3, 1 and so on."""
     docs = read_table(spark, data_dir, "documents")
     return plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS)).selectExpr(
         "doc_id", "mix.size", "mix.source_size", "mix.target", "mix.size * mix.copies AS taken", "mix.copies", "source"
@@ -110,7 +111,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
     model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return with_quality_score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return with_quality_score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def _in_fold(fold: int, of: int) -> Column:

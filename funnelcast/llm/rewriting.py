@@ -30,15 +30,9 @@ def piece_ends(gaps: str, pieces: str) -> str:
 
     size, block = 1 << _BLOCK_BITS, f"shiftright(_at, {_BLOCK_BITS})"
     own_block = total("_lengths", f"{block} * {size}", f"_at % {size} + 1")
+    whole_block = total("_lengths", f"_at * {size}", str(size))
     return let(
         f"transform({pieces}, (_piece, _at) -> {total('_blocks', '0', block)} + {own_block})",
         _lengths=f"zip_with({gaps}, {pieces}, (_gap, _piece) -> length(_gap) + coalesce(length(_piece), 0))",
-        _blocks=f"""transform(
-            sequence(0, shiftright(size(_lengths), {_BLOCK_BITS})), _at -> {total("_lengths", f"_at * {size}", str(size))}
-        )""",
+        _blocks=f"transform(sequence(0, shiftright(size(_lengths), {_BLOCK_BITS})), _at -> {whole_block})",
     )
-
-
-def column_sql(name: str) -> str:
-    """A reference to the column with exactly this name."""
-    return "`" + name.replace("`", "``") + "`"

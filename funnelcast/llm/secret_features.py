@@ -27,13 +27,16 @@ HARMLESS_PATHS = "test spec fixture mock example sample docs/ .lock".split()
 SENSITIVE_PATHS = ".env config settings secret credential deploy prod".split()
 
 # The published beginnings of access keys, tokens and private keys of common services and formats.
-ISSUER_PREFIXES = "AKIA ASIA ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- sk_live_ rk_live_ sk- AIza eyJ -----BEGIN".split()
+ISSUER_PREFIXES = """
+    AKIA ASIA ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- sk_live_ rk_live_ sk- AIza eyJ -----BEGIN
+""".split()
 
 _KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
 _CANDIDATES = (
     rf"-----BEGIN {_KEY_LABEL}(?:\s++[A-Za-z0-9+/=]{{16,}}+)*+(?:\s*+[A-Za-z0-9+/=]*+\s*+-----END {_KEY_LABEL})?",
     r":(?<=://[^\s:/@]{1,64}:)[^\s@/]{4,}+(?=@)",
-    rf"""[=:](?<=(?i:{"|".join(CREDENTIAL_WORDS)})["']?[ \t]{{0,3}}[=:])[ \t]{{0,3}}+["']?+(?!-----|Bearer )[^\s"',;]{{6,}}+""",
+    rf"""[=:](?<=(?i:{"|".join(CREDENTIAL_WORDS)})["']?[ \t]{{0,3}}[=:])"""
+    r"""[ \t]{0,3}+["']?+(?!-----|Bearer )[^\s"',;]{6,}+""",
     r"""(?<![A-Za-z0-9])[A-Za-z0-9][\w+/-]{19,}+(?:\.[\w-]{10,}+)*+(?:={1,2}+(?!["']?[A-Za-z0-9]))?""",
 )
 # A private key, the password in a URL, whatever is assigned to a credential's name, or any long unbroken string.

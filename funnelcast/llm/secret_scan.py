@@ -11,11 +11,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from funnelcast.functions.numeric import double
 from funnelcast.functions.sql import quote
 from funnelcast.llm.lookups import spare_name
-from funnelcast.llm.rewriting import column_sql, interleave, let, piece_ends
+from funnelcast.llm.rewriting import interleave, let, piece_ends
 from funnelcast.llm.secret_features import CANDIDATE, CONTEXT_CHARS, LEAD, feature_array
-from funnelcast.runtime import scratch_path, stored
+from funnelcast.runtime import stored, temporary_folder
+from funnelcast.sources.schemas import identifier
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class SecretForest:
 def train_secret_forest(
     findings: DataFrame, n_trees: int = 25, max_depth: int = 9, max_findings: int = 50_000, seed: int = 0
 ) -> SecretForest:
-    """Learn from rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``, as ``review_findings`` lists them.
+    """Learn from rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``; see ``review_findings``.
 
     At most ``max_findings`` are used, drawn by their hash, so that the forest is the same on any cluster. Rows
     without a value or a label are ignored. If none is left, the forest has nothing to clear a candidate by, and
@@ -46,9 +48,11 @@ def train_secret_forest(
     if len(labels := examples.select("label").distinct().collect()) < 2:
         return SecretForest((f"{labels[0].label if labels else 1}d",))
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed)
-    folder = scratch_path(findings.sparkSession, "forest")
-    learner.fit(examples.withColumn("features", array_to_vector("features")).coalesce(1)).save(folder)
-    nodes = {(tree, node.id): node for tree, node in findings.sparkSession.read.parquet(f"{folder}/data").collect()}
+    model = learner.fit(examples.withColumn("features", array_to_vector("features")).coalesce(1))
+    with temporary_folder(findings.sparkSession, "forest") as folder:
+        model.save(folder)
+        saved = findings.sparkSession.read.parquet(f"{folder}/data").collect()
+    nodes = {(tree, node.id): node for tree, node in saved}
     return SecretForest(tuple(_subtree_sql(nodes, tree, 0) for tree in range(n_trees)))
 
 
@@ -68,8 +72,9 @@ def redact_secrets(
     or a null or empty one, stays as it is; a null path tells nothing. Other columns stay, but one called ``name``
     is replaced. No rows give no rows.
     """
-    judged = f"transform(_candidates, _found -> struct(_found.start, _found.length, _found.score, _found.score >= {threshold}d))"
-    pieces = f"transform(_candidates, _found -> _found.lead || if(_found.score >= {threshold}d, {quote(marker)}, _found.value))"
+    is_secret = f"_found.score >= {double(threshold)}"
+    judged = f"transform(_candidates, _found -> struct(_found.start, _found.length, _found.score, {is_secret}))"
+    pieces = f"transform(_candidates, _found -> _found.lead || if({is_secret}, {quote(marker)}, _found.value))"
     result = f"struct(if(size(_candidates) > 0, {interleave('_gaps', pieces)}, _text) AS text, {judged} AS findings)"
     scan = spare_name(docs, "_scan")
     findings = F.col(scan)["findings"].cast("array<struct<start: int, length: int, score: double, is_secret: boolean>>")
@@ -102,10 +107,10 @@ def _scan(result: str, forest: SecretForest, text_column: str, path_column: str
         _before=f"right(concat_ws('', get(_matches, _at - 1), _gaps[_at], _lead), {CONTEXT_CHARS})",
         _after=f"left(_gaps[_at + 1], {CONTEXT_CHARS})",
     )
-    path = column_sql(path_column) if path_column else "NULL"
+    path = identifier(path_column) if path_column else "NULL"
     return let(
         result,
-        _row=f"struct(string({column_sql(text_column)}) AS text, string({path}) AS path)",
+        _row=f"struct(string({identifier(text_column)}) AS text, string({path}) AS path)",
         _text="_row.text",
         _matches=f"regexp_extract_all(coalesce(_text, ''), {CANDIDATE}, 0)",
         _gaps=f"if(size(_matches) > 0, split(_text, {CANDIDATE}), array())",

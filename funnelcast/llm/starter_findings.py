@@ -40,7 +40,7 @@ _OTHER_FILES = [None, "web", "forum", "news", "src/main.go", "notes.txt", ".env"
 
 
 def starter_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
-    """``count`` rows of ``value``, the text ``before`` and ``after`` it, ``path`` and ``is_secret``; half are secrets."""
+    """Rows of a ``value``, the text ``before`` and ``after`` it, ``path`` and ``is_secret``; half are secrets."""
     maker = _Maker(seed)
     rows = [maker.finding(is_secret=number % 2 == 0) for number in range(count)]
     schema = "array<struct<value: string, before: string, after: string, path: string, is_secret: boolean>>"
@@ -76,7 +76,9 @@ class _Maker(Random):
 
     def look_alike(self, path: str | None) -> tuple[str, tuple[str, str]]:
         bare, named = ("", ""), self.assigned(_CREDENTIAL_NAMES)
-        anywhere = self.choice([bare, bare, self.assigned([self.word()]), (f"the {self.choice(_CREDENTIAL_NAMES)} ", "")])
+        anywhere = self.choice(
+            [bare, bare, self.assigned([self.word()]), (f"the {self.choice(_CREDENTIAL_NAMES)} ", "")]
+        )
         options = [
             (self.word(self.randint(20, 34)), anywhere),
             (self.word(self.randint(20, 26)).capitalize(), bare),

@@ -17,9 +17,10 @@ from funnelcast.functions.sql import named, quote, quote_all
 from funnelcast.llm.entities import by_kind, kind_of_mention, mention_pattern, mentions_in, names_in
 from funnelcast.llm.lookups import fingerprint, spare_name, split_by_filter, with_lookup
 from funnelcast.llm.names import GIVEN_NAMES
-from funnelcast.llm.rewriting import column_sql, interleave, let, piece_ends
+from funnelcast.llm.rewriting import interleave, let, piece_ends
 from funnelcast.operators.joins import join_lookup
 from funnelcast.runtime import stored, union_all
+from funnelcast.sources.schemas import identifier
 
 # After this many collisions, an entity's format counts as exhausted and its surrogate may grow.
 _DRAWS_IN_FORMAT = 8
@@ -40,9 +41,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text",
     """
     if not key:
         raise SettingsError("surrogates need a key")
-    text = f"string({column_sql(text_column)})"
+    text = f"string({identifier(text_column)})"
     text_key = fingerprint(F.expr(text))
-    search = let(f"struct(_names AS names, {mentions_in('_text', '_names')} AS mentions)", _text=text, _names=names_in("_text"))
+    search = let(
+        f"struct(_names AS names, {mentions_in('_text', '_names')} AS mentions)", _text=text, _names=names_in("_text")
+    )
     hits = F.expr(f"inline(filter(array({search}), _found -> size(_found.mentions) > 0))")
     found = stored(docs.select(text_key.alias("key"), hits).dropDuplicates(["key"]))
     mentions = stored(
