@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from funnelcast.functions.numeric import clipped_logit, count_below, double, sig
 from funnelcast.functions.sql import by_model
 from funnelcast.models.bundle import Bundle, Bundles, Isotonic, Sigmoid
 from funnelcast.models.forest import Forest
-from funnelcast.runtime import Batches, map_batches
+from funnelcast.runtime import Batches, map_batches, once_per_worker
 from funnelcast.sources.schemas import require_columns
 
 _OUTPUT_TYPES = {
@@ -77,23 +76,24 @@ def _apply_trees(rows: DataFrame, bundles: Bundles, keep: Sequence[str], outputs
     require_columns(rows.columns, dict.fromkeys(features), "the input of the models")
     inputs = rows.selectExpr(*dict.fromkeys([*keep, *features]))
     schema = StructType([*inputs.schema[: len(keep)], *(StructField(name, _OUTPUT_TYPES[name]) for name in outputs)])
-    return map_batches(inputs, partial(_apply_to_batches, bundles=bundles, keep=keep, outputs=outputs), schema)
+    models = once_per_worker(rows.sparkSession, lambda: {name: (own, Forest(own)) for name, own in bundles.items()})
+    return map_batches(inputs, lambda batches: _apply_to_batches(batches, models(), keep, outputs), schema)
 
 
-def _apply_to_batches(batches: Batches, bundles: Bundles, keep: list[str], outputs: list[str]) -> Batches:
-    forests: dict[str, Forest] = {}
+def _apply_to_batches(
+    batches: Batches, models: dict[str, tuple[Bundle, Forest]], keep: list[str], outputs: list[str]
+) -> Batches:
     for batch in batches:
         for name in pc.unique(batch["model_name"]).to_pylist():
-            if name not in bundles:
+            if name not in models:
                 raise MissingInputError(f"no bundle for the model {name!r}")
-            if name not in forests:
-                forests[name] = Forest(bundles[name])
+            bundle, forest = models[name]
             rows = batch.filter(pc.equal(batch["model_name"], name))
-            inputs = input_matrix(rows, bundles[name])
-            margins, attributions = forests[name].apply(inputs, explain="attributions" in outputs)
+            inputs = input_matrix(rows, bundle)
+            margins, attributions = forest.apply(inputs, explain="attributions" in outputs)
             columns = [*rows.select(keep).columns, pa.array(margins)]
             if "attributions" in outputs:
-                columns += [pa.array(np.full(len(rows), forests[name].base_value)), _one_list_per_row(attributions)]
+                columns += [pa.array(np.full(len(rows), forest.base_value)), _one_list_per_row(attributions)]
             if "feature_values" in outputs:
                 columns.append(_one_list_per_row(inputs))
             yield pa.record_batch(columns, names=[*keep, *outputs])

@@ -1,5 +1,6 @@
 """Cutting lineage, moving small results in and out of Spark, and overlapping independent actions."""
 
+import pickle
 import sys
 import tempfile
 import threading
@@ -98,6 +99,19 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: Str
     return rows.mapInArrow(task, schema)
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Result]) -> Callable[[], Result]:
+    """A function for tasks that gives what ``build`` makes. It is broadcast, and each Python worker calls it once."""
+    send_code_along()
+    shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def built() -> Result:
+        if "result" not in shared.value:
+            shared.value["result"] = pickle.loads(shared.value["build"])()
+        return shared.value["result"]
+
+    return built
+
+
 def concurrently(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
     spark = SparkSession.active()
