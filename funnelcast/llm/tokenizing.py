@@ -1,11 +1,13 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import os
+from array import array
 from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,13 +15,16 @@ from tokenizers import Tokenizer
 from funnelcast.errors import SettingsError
 from funnelcast.llm.batches import offsets_of, slices, spans
 from funnelcast.llm.lookups import type_of
-from funnelcast.llm.words import split_words
+from funnelcast.llm.words import Words, split_words
 from funnelcast.runtime import Batches, map_batches
 
 _ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 4096
-_SPACED_SAMPLE = " One two,\tthree\n\nfour  5 \r\x0b\x0cit's é "
+_REMEMBERED_WORDS = 400_000
+_WORDS_PER_CALL = 256
+_PUNCTUATION = '.,;:!?#$%&*)"'
+# Latin, Greek or Cyrillic letters that stay letters in lower case, then any punctuation.
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿα-ωА-я]+[{_PUNCTUATION}]*$"
+_SAMPLE = " One two,\tTHREE?!\n\nfour.  5 \r\x0b\x0cit's é "
 
 
 def cut_pieces(
@@ -38,11 +43,12 @@ def cut_pieces(
     row is cut by itself, whether its id is null or repeated; no rows give no pieces.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library, on the machine that submits the job. For a
-    tokenizer that drops white space, ``by_word`` gives the same ids several times faster.
+    tokenizer that ignores case, drops white space and splits punctuation from letters, ``by_word`` gives the
+    same ids several times faster.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if by_word and not Encoder(definition).drops_white_space():
-        raise SettingsError("by_word needs a tokenizer that drops white space")
+    if by_word and not Encoder(definition).works_by_word():
+        raise SettingsError("by_word needs a tokenizer that ignores case and spacing and splits off punctuation")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Batches) -> Batches:
@@ -90,24 +96,46 @@ class Encoder:
         return np.fromiter(chain.from_iterable(encoded), _ID), offsets_of(list(map(len, encoded)))
 
     def encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Tokenize only the words not seen before, and assemble the texts from the ids of their words."""
+        """Assemble the texts from the ids of their distinct words, and those from the ids of their parts."""
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        return _assemble(*self._encode_parts(_plain_parts(words.vocabulary)), words)
+
+    def works_by_word(self) -> bool:
+        """Whether a sample of spacing, case and punctuation has the same ids word by word as it has whole."""
+        sample = pa.array([_SAMPLE])
+        return np.array_equal(self.encode(sample)[0], self.encode_words(sample)[0])
+
+    def _encode_parts(self, parts: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Ask the tokenizer only for the parts that it has not been asked for before."""
         if len(self._known) > _REMEMBERED_WORDS:
             # The words that came first are mostly the common ones.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 2 // 3))
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
+        vocabulary = parts.vocabulary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, vocabulary))
         unseen = [code for code, ids in enumerate(packed) if ids is None]
         for first in range(0, len(unseen), _WORDS_PER_CALL):
             codes = unseen[first : first + _WORDS_PER_CALL]
             found = self._tokenizer.encode_batch_fast([vocabulary[code] for code in codes], add_special_tokens=False)
             for code, encoding in zip(codes, found):
-                packed[code] = self._known[vocabulary[code]] = np.array(encoding.ids, _ID).tobytes()
-        lengths = np.fromiter(map(len, packed), np.int64) // _ID.itemsize
-        table, used = np.frombuffer(b"".join(packed), _ID), lengths[words.codes]
-        return table[spans(offsets_of(lengths)[words.codes], used)], offsets_of(used)[words.offsets]
-
-    def drops_white_space(self) -> bool:
-        """Whether a sample with every kind of spacing has the same ids word by word as it has whole."""
-        sample = pa.array([_SPACED_SAMPLE])
-        return np.array_equal(self.encode(sample)[0], self.encode_words(sample)[0])
+                packed[code] = self._known[vocabulary[code]] = array("I", encoding.ids).tobytes()
+        ids = np.frombuffer(b"".join(packed), np.uintc)
+        return _assemble(ids.astype(_ID), offsets_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize, parts)
+
+
+def _plain_parts(words: pa.Array) -> Words:
+    """Each word in two parts: its letters, with A-Z in lower case, and the punctuation after them.
+
+    "Word", "word" and "word," then cost the tokenizer one call. Any other kind of word stays whole and as it is.
+    """
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    spelled = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    heads = pc.binary_length(pc.if_else(is_plain, pc.ascii_rtrim(words, _PUNCTUATION), words)).to_numpy()
+    cuts = offsets_of(np.column_stack([heads, pc.binary_length(words).to_numpy() - heads]).ravel()).astype(np.int32)
+    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), spelled.buffers()[2]).dictionary_encode()
+    return Words(parts.dictionary, parts.indices.to_numpy(), 2 * np.arange(len(words) + 1))
+
+
+def _assemble(ids: np.ndarray, offsets: np.ndarray, wholes: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of texts, from those of the entries of their vocabulary."""
+    lengths = np.diff(offsets)[wholes.codes]
+    return ids[spans(offsets[wholes.codes], lengths)], offsets_of(lengths)[wholes.offsets]
