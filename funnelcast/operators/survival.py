@@ -17,7 +17,8 @@ from funnelcast.operators.history import funnel_slices
 def closing_curves(tracked: DataFrame, history: DataFrame, today: date) -> DataFrame:
     """Per vertical, stage and number of days since entering it, the chance of being still open, won or lost by then.
 
-    Deals are counted per day first, so a curve has no more rows than the calendar has days.
+    Deals are counted per day first, so a curve has no more rows than the calendar has days. A stage that
+    was entered after the close, or after today, is left out.
     """
     is_settled = f"close_row_count = 1 AND true_close_date <= {midnight(today)}"
     observed = tracked.where(f"close_row_count = 0 OR {is_settled}").withColumn("vertical", clean_category("vertical"))
@@ -37,6 +38,7 @@ def closing_curves(tracked: DataFrame, history: DataFrame, today: date) -> DataF
         entries.join(observed, "opportunity_id")
         .groupBy("vertical", "stage_number", *duration)
         .agg(*ends)
+        .where("duration_days >= 0")
         .selectExpr("*", f"sum(won + lost + still_open) OVER ({curve} DESC) AS at_risk")
         .selectExpr("*", f"exp(coalesce({log_open}, 0)) AS open_before")
         .selectExpr(

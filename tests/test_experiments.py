@@ -11,6 +11,7 @@ import pytest
 
 from funnelcast.columns import DAY_ONE_FEATURES, MODELS
 from funnelcast.operators.resampling import metric_intervals
+from funnelcast.operators.survival import closing_curves
 from funnelcast.plans.daily import scheduled_scoring_runs
 from funnelcast.plans.experiments import walk_forward_retraining
 from funnelcast.plans.feature_trial import try_feature
@@ -156,3 +157,16 @@ def test_intervals_cover_what_resampling_whole_deals_gives(spark):
     for _, metric, n_deals, estimate, low, high in found:
         assert (n_deals, estimate) == pytest.approx((500, exact[metric]))
         assert 0.005 <= (resampled[metric] < low).mean() <= 0.06 and 0.005 <= (resampled[metric] > high).mean() <= 0.06
+
+
+def test_a_stage_entered_after_the_close_is_in_no_curve(frame):
+    deals = frame(
+        "opportunity_id int, vertical string, close_row_count int, true_close_date timestamp_ntz, label_won int",
+        [(1, "Health", 1, datetime(2026, 3, 5), 1)],
+    )
+    history = frame(
+        "opportunity_id int, stage_number int, slice_start timestamp_ntz, true_cycle_start timestamp_ntz",
+        [(1, stage, datetime(2026, 3, day), datetime(2026, 3, 1)) for stage, day in ((1, 1), (2, 5), (3, 6))],
+    )
+    curves = closing_curves(deals, history, date(2026, 4, 1))
+    assert dict(curves.select("stage_number", "duration_days").collect()) == {1: 4, 2: 0}
