@@ -77,11 +77,17 @@ def per_text(measure: Callable[[pa.Array], np.ndarray], text: Column, result_typ
     return F.arrow_udf(apply, result_type)(text)
 
 
-def sum_arrays(rows: DataFrame, task: Callable[[Batches], np.ndarray], size: int, dtype: type) -> np.ndarray:
+def sum_arrays(
+    rows: DataFrame,
+    task: Callable[[Batches], np.ndarray],
+    size: int,
+    dtype: type,
+    condense: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> np.ndarray:
     """Add up the arrays of a fixed ``size`` that ``task`` makes of each partition.
 
-    The executors sum them chunk by chunk and in partition order. Only one array is collected, however many
-    partitions there are, and rounding is the same in every run.
+    The executors sum them chunk by chunk and in partition order, and ``condense`` each chunk of sums. Only one
+    array is collected, however many partitions there are, and rounding is the same in every run.
     """
 
     def scatter(batches: Batches) -> Batches:
@@ -96,11 +102,11 @@ def sum_arrays(rows: DataFrame, task: Callable[[Batches], np.ndarray], size: int
             for row in (row for part in chunk for row in part.to_pylist()):
                 n_bytes = min(_CHUNK_CELLS, size - row["start"]) * np.dtype(dtype).itemsize
                 total = total + np.frombuffer(pa.decompress(row["cells"], n_bytes, "zstd"), dtype)
-            yield pa.record_batch({"start": [row["start"]], "cells": [total.tobytes()]})
+            yield pa.record_batch({"start": [row["start"]], "cells": [condense(total).tobytes()]})
 
     chunks = map_batches(rows, scatter, "start bigint, partition bigint, cells binary")
     ordered = chunks.repartition("start").sortWithinPartitions("start", "partition")
-    result = np.zeros(size, dtype)
+    result = condense(np.zeros(1, dtype)).repeat(size)
     for start, cells in map_batches(ordered, add, "start bigint, cells binary").collect():
-        result[start : start + _CHUNK_CELLS] = np.frombuffer(cells, dtype)
+        result[start : start + _CHUNK_CELLS] = np.frombuffer(cells, result.dtype)
     return result

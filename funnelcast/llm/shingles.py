@@ -30,10 +30,11 @@ def frequency_levels(docs: DataFrame, width: int, counter_bits: int) -> np.ndarr
             np.add.at(counters, np.concatenate(shingle_sets(batch["text"], width)) & (size - 1), 1)
         return counters
 
-    counters = sum_arrays(docs.select("text"), count, size, np.int64)
-    typical = np.median(counters)
-    counters -= int(typical + 3 * np.sqrt(typical))
-    return np.ceil(np.log2(np.maximum(counters, 1), dtype=np.float32)).astype(np.uint8)
+    def levels(counters: np.ndarray) -> np.ndarray:
+        typical = np.median(counters)
+        return np.ceil(np.log2(np.maximum(counters - int(typical + 3 * np.sqrt(typical)), 1))).astype(np.uint8)
+
+    return sum_arrays(docs.select("text"), count, size, np.int64, levels)
 
 
 def shingle_sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> list[np.ndarray]:
