@@ -1,10 +1,12 @@
 """Finding and removing credentials: broad patterns propose, and a random forest throws out the false positives.
 
-MLlib trains the forest on labelled findings. Its trees are then written as SQL, so that a scan is one projection
+MLlib trains the forest on labelled findings. Its trees are then walked in SQL, so that a scan is one projection
 of built-in functions, with no shuffle and no Python on the executors.
 """
 
+import json
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from funnelcast.functions.numeric import double
-from funnelcast.functions.sql import quote
+from funnelcast.functions.sql import array_of, quote
 from funnelcast.llm.lookups import spare_name
 from funnelcast.llm.rewriting import interleave, let, piece_ends
 from funnelcast.llm.secret_features import CANDIDATE, CONTEXT_CHARS, LEAD, feature_array
@@ -20,16 +22,34 @@ from funnelcast.runtime import stored, temporary_folder
 from funnelcast.sources.schemas import identifier
 
 
+class TreeNode(NamedTuple):
+    """A node, with the share of real secrets among its training rows. Both ways out of a leaf lead back to it."""
+
+    share: float
+    left: int
+    right: int
+    feature: int = 0
+    threshold: float = 0.0
+
+
 @dataclass(frozen=True)
 class SecretForest:
-    """Each tree as SQL from the array ``_features`` to the share of real secrets in its leaf."""
+    """The nodes of all trees in one list, and where each tree begins."""
 
-    trees: tuple[str, ...]
+    nodes: tuple[TreeNode, ...]
+    roots: tuple[int, ...]
+    depth: int
 
     def probability(self, features: str) -> str:
-        """SQL for the mean over the trees."""
-        votes = f"aggregate(array({', '.join(self.trees)}), 0d, (_sum, _vote) -> _sum + _vote)"
-        return let(f"{votes} / {len(self.trees)}", _features=features)
+        """SQL for the mean share in the leaves that an array of features reaches."""
+        columns = {name: [getattr(node, name) for node in self.nodes] for name in TreeNode._fields}
+        schema = "share array<double>, left array<int>, right array<int>, feature array<int>, threshold array<double>"
+        goes_left = "_features[_nodes.feature[_node]] <= _nodes.threshold[_node]"
+        step = f"(_node, _level) -> if({goes_left}, _nodes.left[_node], _nodes.right[_node])"
+        vote = f"_nodes.share[aggregate(sequence(1, {self.depth}), _root, {step})]"
+        votes = f"aggregate({array_of(map(str, self.roots), 'INT')}, 0d, (_sum, _root) -> _sum + {vote})"
+        table = f"from_json({quote(json.dumps(columns))}, '{schema}')"
+        return let(f"{votes} / {len(self.roots)}", _features=features, _nodes=table)
 
 
 def train_secret_forest(
@@ -46,14 +66,15 @@ def train_secret_forest(
     drawn = labelled.orderBy(F.xxhash64(F.lit(seed), *texts), "is_secret").limit(max_findings)
     examples = stored(drawn.selectExpr(f"{feature_array(*texts)} AS features", "double(int(is_secret)) AS label"))
     if len(labels := examples.select("label").distinct().collect()) < 2:
-        return SecretForest((f"{labels[0].label if labels else 1}d",))
+        return SecretForest((TreeNode(labels[0].label if labels else 1.0, 0, 0),), roots=(0,), depth=1)
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed)
     model = learner.fit(examples.withColumn("features", array_to_vector("features")).coalesce(1))
     with temporary_folder(findings.sparkSession, "forest") as folder:
         model.save(folder)
         saved = findings.sparkSession.read.parquet(f"{folder}/data").collect()
-    nodes = {(tree, node.id): node for tree, node in saved}
-    return SecretForest(tuple(_subtree_sql(nodes, tree, 0) for tree in range(n_trees)))
+    places = {(tree, node.id): place for place, (tree, node) in enumerate(saved)}
+    nodes = tuple(_tree_node(tree, node, places) for tree, node in saved)
+    return SecretForest(nodes, tuple(places[tree, 0] for tree in range(n_trees)), max_depth)
 
 
 def redact_secrets(
@@ -119,9 +140,9 @@ def _scan(result: str, forest: SecretForest, text_column: str, path_column: str
     )
 
 
-def _subtree_sql(nodes: dict[tuple[int, int], Row], tree: int, number: int) -> str:
-    node = nodes[tree, number]
-    if node.leftChild < 0:
-        return f"{node.impurityStats[1] / sum(node.impurityStats)}d"
-    left, right = (_subtree_sql(nodes, tree, child) for child in (node.leftChild, node.rightChild))
-    return f"if(_features[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]}d, {left}, {right})"
+def _tree_node(tree: int, saved: Row, places: dict[tuple[int, int], int]) -> TreeNode:
+    share = saved.impurityStats[1] / sum(saved.impurityStats)
+    if saved.leftChild < 0:
+        return TreeNode(share, places[tree, saved.id], places[tree, saved.id])
+    children = places[tree, saved.leftChild], places[tree, saved.rightChild]
+    return TreeNode(share, *children, saved.split.featureIndex, saved.split.leftCategoriesOrThreshold[0])
