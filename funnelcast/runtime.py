@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial, reduce
+from contextvars import ContextVar, copy_context
+from functools import partial, reduce, wraps
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ Result = TypeVar("Result")
 Batches = Iterator[pa.RecordBatch]
 
 _registering = threading.Lock()
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,11 +66,35 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers skip columns, and joins are planned on its true size."""
-    path = scratch_path(rows.sparkSession, "table")
+    folder = _working_folder.get()
+    path = f"{folder}/table-{uuid.uuid4().hex}" if folder else scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """The tables that this thread has ``stored`` within the block are removed when it ends, also by an error."""
+    with temporary_folder(spark, "work") as folder:
+        outer = _working_folder.set(folder)
+        try:
+            yield
+        finally:
+            _working_folder.reset(outer)
+
+
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator return its result ``stored``, and leave none of the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        caller = copy_context()
+        with working_tables(SparkSession.active()):
+            return caller.run(stored, operator(*args, **kwargs))
+
+    return run
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A DataFrame of a few records, handed over through Arrow so that no Python worker is started."""
     schema = StructType.fromDDL(ddl)
