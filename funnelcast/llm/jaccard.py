@@ -26,7 +26,7 @@ from funnelcast.llm.crowds import assign_crowds, links_in_crowds
 from funnelcast.llm.lookups import spare_name, split_by_filter, type_of
 from funnelcast.llm.shingles import HASH_BITS, frequency_levels, shingle_sets, verified_overlap
 from funnelcast.operators.joins import join_lookup
-from funnelcast.runtime import Batches, map_batches, stored, union_all
+from funnelcast.runtime import Batches, map_batches, stored, stores_result, union_all
 
 # Shingles from this number on are in over 512 documents, and are spread over tasks.
 _HOT_SHINGLE = 10 << HASH_BITS
@@ -35,6 +35,7 @@ _CROWDED = 24
 _PAIR = ["left_key", "right_key"]
 
 
+@stores_result
 def jaccard_groups(
     docs: DataFrame,
     id_column: str = "doc_id",

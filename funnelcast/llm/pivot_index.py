@@ -24,7 +24,7 @@ from funnelcast.llm.components import to_stars, with_component_ids
 from funnelcast.llm.lookups import fingerprint
 from funnelcast.llm.vectors import by_dimension, is_usable, matrix, sample_by_dimension, unit_rows
 from funnelcast.operators.joins import join_lookup
-from funnelcast.runtime import Batches, map_batches, stored
+from funnelcast.runtime import Batches, map_batches, stored, stores_result
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,7 @@ class PivotIndex:
     seed: int = 0
 
 
+@stores_result
 def embedding_groups(
     rows: DataFrame,
     id_column: str = "vec_id",

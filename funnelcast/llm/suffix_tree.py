@@ -26,7 +26,7 @@ from funnelcast.llm.batches import lists, offsets_of, slices
 from funnelcast.llm.counting import count_keys, frequent_keys
 from funnelcast.llm.lookups import type_of
 from funnelcast.llm.words import hash_strings, split_words
-from funnelcast.runtime import Batches, map_batches, stored
+from funnelcast.runtime import Batches, map_batches, stored, stores_result, working_tables
 
 # Every text is followed by its end and by a break. The break is no token, and keeps contexts within their text.
 _END, _BREAK = 0, 1
@@ -86,14 +86,16 @@ def fit_suffix_tree(docs: DataFrame, text_column: str = "text", settings: TreeSe
     n_tokens, n_distinct = root.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     min_count = max(settings.min_count, ceil(settings.min_probability * n_tokens))
     found = [_collect_sorted(root.where(F.col("count") >= min_count))]
-    encoded = _encode(texts, found[0][0])
-    while len(found) <= settings.max_context and len(found[-1][0]):
-        found.append(_count_extensions(encoded, [keys for keys, _ in found], n_tokens, min_count))
+    with working_tables(docs.sparkSession):
+        encoded = _encode(texts, found[0][0])
+        while len(found) <= settings.max_context and len(found[-1][0]):
+            found.append(_count_extensions(encoded, [keys for keys, _ in found], n_tokens, min_count))
     mass = n_tokens + settings.pseudo_count * (n_distinct + 1)
     levels = _estimate(found, (found[0][1] + settings.pseudo_count) / mass, settings)
     return SuffixTree(root, n_tokens, n_distinct, found[0][1], levels, settings)
 
 
+@stores_result
 def score_texts(docs: DataFrame, tree: SuffixTree, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The log10 probability of each whole text, under the tree (``score``) and under its root alone (``base_score``).
 
