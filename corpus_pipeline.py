@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return the columns of the documents. Every result is written as Parquet and read back, so a
-lost executor never costs more than the stage at hand.
+lost executor never costs more than the stage at hand. It is removed once the next stage has written its own, so
+the shared folder holds at most two stages' results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from funnelcast.llm.quality import train_quality_model, with_quality_score
 from funnelcast.llm.queries import QUALITY_THRESHOLD, SOURCE_WEIGHTS, read_table, sequence_layout
 from funnelcast.llm.secret_scan import redact_secrets, train_secret_forest
 from funnelcast.llm.starter_findings import starter_findings
-from funnelcast.runtime import stored
+from funnelcast.runtime import stores_result
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +60,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the layout of the training sequences."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _apply(STAGES, spark, sf_dir)
+
+
+@stores_result
+def _apply(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result of the last of the stages, whose input is one of its working tables."""
+    *earlier, (_, last) = stages
+    docs = _apply(earlier, spark, sf_dir) if earlier else read_table(spark, sf_dir, "documents")
+    return last(spark, docs, sf_dir)
