@@ -27,8 +27,11 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Господин Госпожа".split()
 
-# Endings that show the gender of a Slavic, Greek or Icelandic surname.
-GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ski ska ov ova ová ος ης ας ου dóttir".split()
+# Endings that show gender: first of Slavic, Greek and Icelandic surnames, then of given names that are not listed.
+GENDERED_ENDINGS = """
+    ов ова ев ева ин ина ский ская ski ska ov ova ová ος ης ας ου dóttir
+    a e i o u y elle ette ine us bert а я ей ий α η ω
+""".split()
 
 # A character that matches a pattern, the first that does, is replaced by one of the letters beside it.
 ALPHABETS = (

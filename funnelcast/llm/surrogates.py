@@ -19,7 +19,7 @@ from funnelcast.llm.lookups import fingerprint, spare_name, split_by_filter, wit
 from funnelcast.llm.names import GIVEN_NAMES
 from funnelcast.llm.rewriting import interleave, let, piece_ends
 from funnelcast.operators.joins import join_lookup
-from funnelcast.runtime import stored, union_all
+from funnelcast.runtime import stored, stores_result, union_all
 from funnelcast.sources.schemas import identifier
 
 # After this many collisions, an entity's format counts as exhausted and its surrogate may grow.
@@ -33,7 +33,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text",
 
     Adds the column ``name``: the ``kind``, ``start`` (from 0) and ``length`` of each surrogate in the new text.
     The same ``key`` and corpus give the same result. Keep the key secret, since it lets a guess at an original be
-    tested; a digest of it shows in query plans, and the originals pass through the checkpoint folder.
+    tested, and a digest of it shows in query plans. Tables with originals leave the checkpoint folder before the
+    call returns.
 
     Every row is kept, and repeated texts get equal results. A text without personal data, or a null or empty one,
     stays as it is and has no entities. Other columns stay, null or not, but one called ``name`` is replaced.
@@ -43,21 +44,10 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text",
         raise SettingsError("surrogates need a key")
     text = f"string({identifier(text_column)})"
     text_key = fingerprint(F.expr(text))
-    search = let(
-        f"struct(_names AS names, {mentions_in('_text', '_names')} AS mentions)", _text=text, _names=names_in("_text")
-    )
-    hits = F.expr(f"inline(filter(array({search}), _found -> size(_found.mentions) > 0))")
-    found = stored(docs.select(text_key.alias("key"), hits).dropDuplicates(["key"]))
-    mentions = stored(
-        found.selectExpr("key", "posexplode(mentions) AS (place, mention)")
-        .withColumn("kind", F.expr(kind_of_mention()))
-        .withColumn("value", F.expr(by_kind("identify")))
-    )
-    written = join_lookup(mentions, assign_surrogates(mentions.select(*_ENTITY), key), _ENTITY).groupBy("key")
-    edits = written.agg(F.expr(f"sort_array(collect_list(struct(place, kind, {by_kind('write')} AS text))) AS edits"))
+    edits = _plan_edits(docs.select(text_key.alias("key"), F.expr(text).alias("text")), key)
 
     # Only the documents that may have an edit are shuffled.
-    affected, clean = split_by_filter(docs, text_key, found.select("key"))
+    affected, clean = split_by_filter(docs, text_key, edits.select("key"))
     plan = spare_name(docs, "_plan")
     rewritten = let(
         f"""struct(
@@ -66,11 +56,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text",
                 struct(_edit.kind AS kind, _end - length(_edit.text) AS start, length(_edit.text) AS length)
             ) AS spans
         )""",
-        _gaps=f"split({text}, {mention_pattern(f'{plan}.names')})",
+        _gaps=f"split({text}, {mention_pattern(names_in(text))})",
         _edits=f"coalesce({plan}.edits, array())",
         _pieces="_edits.text",
     )
-    changed = with_lookup(affected, text_key, edits.join(found.select("key", "names"), "key"), plan)
+    changed = with_lookup(affected, text_key, edits, plan)
     changed = changed.withColumn(plan, F.expr(rewritten))
     return (
         changed.withColumns({text_column: F.col(plan)["text"], name: F.col(plan)["spans"]})
@@ -79,6 +69,22 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text",
     )
 
 
+@stores_result
+def _plan_edits(texts: DataFrame, key: str) -> DataFrame:
+    """For the ``key`` of each distinct text with mentions, its ``edits``: the kind and new text of each, in order."""
+    search = let(mentions_in("text", "_names"), _names=names_in("text"))
+    hits = f"explode(filter(array({search}), _found -> size(_found) > 0)) AS mentions"
+    mentions = stored(
+        texts.selectExpr("key", hits)
+        .dropDuplicates(["key"])
+        .selectExpr("key", "posexplode(mentions) AS (place, mention)")
+        .withColumn("kind", F.expr(kind_of_mention()))
+        .withColumn("value", F.expr(by_kind("identify")))
+    )
+    written = join_lookup(mentions, assign_surrogates(mentions.select(*_ENTITY), key), _ENTITY).groupBy("key")
+    return written.agg(F.expr(f"sort_array(collect_list(struct(place, kind, {by_kind('write')} AS text))) AS edits"))
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Give each distinct ``kind`` and ``value`` a ``surrogate`` of its own.
 

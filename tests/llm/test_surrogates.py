@@ -2,13 +2,16 @@
 
 import re
 import unicodedata
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from funnelcast.errors import SettingsError
 from funnelcast.llm.names import GIVEN_NAMES
 from funnelcast.llm.surrogates import assign_surrogates, replace_personal_data
-from funnelcast.runtime import for_each
+from funnelcast.runtime import for_each, stored, working_tables
 from tests.llm.samples import odd_documents, with_clashing_columns
 
 TEXTS = {
@@ -20,6 +23,7 @@ TEXTS = {
     6: "From 203.0.113.7 and 2001:db8::8a2e:370:7334 to 203.0.113.7.",
     7: "Version 1.2.3.4.5 of 2024-01-15 cost 1,200 at 12:30:45. The Smith Report says @home, std::vector.",
     8: " ".join(f"10.0.{number // 200}.{number % 200}" for number in range(3000)),
+    9: "Mrs Zelmira, Ms Bernadette, Mr Evaristo and Mr Cornelius met Госпожа Аксинья and Господин Тимофей.",
 }
 
 
@@ -64,6 +68,20 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert scripts == [{"CYRILLIC"}, {"GREEK"}]
 
 
+def test_unlisted_names_keep_the_ending_that_shows_their_gender(replaced):
+    names = surrogates(replaced[9])
+    assert all(name.endswith(ending) for name, ending in zip(names, ["a", "ette", "o", "us", "я", "ей"], strict=True))
+    assert layout(replaced[9].text) == layout(TEXTS[9]) and not any(name in TEXTS[9] for name in names)
+
+
+def test_no_table_that_is_left_holds_an_original(spark, documents):
+    with working_tables(spark):
+        result = stored(replace_personal_data(documents([(1, "Dr. Quillfeather, jo.doe7@example.com")]), "one key"))
+        folder = Path(urlparse(result.inputFiles()[0]).path).parents[1]
+        left = repr([pq.read_table(table).to_pylist() for table in folder.iterdir()]).lower()
+    assert "edits" in left and "quillfeather" not in left and "jo.doe7" not in left
+
+
 def test_identifiers_keep_their_layout_and_spellings_of_one_agree(replaced):
     for number in (3, 4, 5):
         assert layout(replaced[number].text) == layout(TEXTS[number])
