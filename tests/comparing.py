@@ -7,16 +7,13 @@ import duckdb
 import pyarrow as pa
 
 from funnelcast.definitions import definition
-from funnelcast.sources.schemas import TABLES
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in the folder. It never spills to disk."""
     connection = duckdb.connect(config={"temp_directory": ""})
-    for name in (*TABLES, "deal_exports", "saved_models"):
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

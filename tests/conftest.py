@@ -113,9 +113,9 @@ class Outputs:
 def run_side_by_side(spark):
     """Runs jobs at the same time, since on small tables they mostly wait. A failure shows in the job's own test."""
 
-    def run(names, data_dir: str, call=lambda job, spark, data_dir: job(spark, data_dir)) -> Outputs:
+    def run(names, data_dir: str, call=lambda job, spark, data_dir: job(spark, data_dir), jobs=all_jobs) -> Outputs:
         def result(name: str) -> pa.Table:
-            return call(all_jobs()[name], spark, data_dir).toArrow()
+            return call(jobs()[name], spark, data_dir).toArrow()
 
         with ThreadPoolExecutor(5) as pool:
             results = {name: pool.submit(result, name) for name in names}
