@@ -9,7 +9,9 @@ import pytest
 
 import corpus_pipeline
 from funnelcast.llm import queries
+from funnelcast.llm.definitions import NEAR_DUPLICATE_GROUPS
 from funnelcast.runtime import for_each, stored
+from tests.comparing import assert_same_rows, database
 from tests.llm.samples import CLASHING, odd_documents, words_of
 
 COLUMNS = {
@@ -65,6 +67,11 @@ def test_query_has_its_columns(results, name):
     assert ", ".join(map(" ".join, results[name].dtypes)).startswith(COLUMNS[name]) and results[name].count() >= 50
 
 
+def test_groups_of_near_duplicates_are_those_that_sql_states(results, small_tables):
+    with database(small_tables) as connection:
+        assert_same_rows(results["jaccard_join"].toArrow(), connection.sql(NEAR_DUPLICATE_GROUPS).to_arrow_table())
+
+
 def test_junk_and_copies_go_and_secrets_are_replaced(results):
     after_quality, after_join, after_scan, *_ = results["stages"].values()
     kept = {row.doc_id for row in after_quality}
