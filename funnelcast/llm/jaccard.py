@@ -9,6 +9,7 @@ so grouping takes two steps. First every set is compared with one anchor per shi
 of near copies in linear time. Then the full join runs, but only between sets that are not yet connected.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from math import ceil
 
@@ -24,12 +25,11 @@ from funnelcast.llm.batches import flat, lists, offsets_of, slices
 from funnelcast.llm.components import to_stars, with_component_ids, with_roots
 from funnelcast.llm.crowds import assign_crowds, links_in_crowds
 from funnelcast.llm.lookups import spare_name, split_by_filter, type_of
-from funnelcast.llm.shingles import HASH_BITS, frequency_levels, shingle_sets, verified_overlap
+from funnelcast.llm.postings import members_and_postings
+from funnelcast.llm.shingles import frequency_levels, shingle_sets, verified_overlap
 from funnelcast.operators.joins import join_lookup
 from funnelcast.runtime import Batches, map_batches, stored, stores_result, union_all
 
-# Shingles from this number on are in over 512 documents, and are spread over tasks.
-_HOT_SHINGLE = 10 << HASH_BITS
 # From this many prefixes on, a shingle is joined within crowds.
 _CROWDED = 24
 _PAIR = ["left_key", "right_key"]
@@ -128,23 +128,10 @@ class _PrefixJoin:
         self._docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
         self._threshold, self._width = Fraction(threshold).limit_denominator(10_000), width
         self._levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(self._docs, width, counter_bits))
-        exploded = self._sets(self._docs, prefix_only=True).selectExpr(
-            "*", "posexplode_outer(grams) AS (position, gram)"
-        )
-        # The first posting of a row is always kept, and doubles as its record of membership.
-        salted = exploded.selectExpr(
-            "key",
-            "size",
-            "position",
-            "gram",
-            "if(position > 0, NULL, id) AS id",
-            f"if(gram < {_HOT_SHINGLE}, 0, hash(id, key)) AS salt",
-        )
-        shared = f"gram >= {_HOT_SHINGLE} OR count(gram) OVER (PARTITION BY gram, salt) > 1 AS shared"
-        marked = salted.selectExpr("* EXCEPT (salt)", shared, "coalesce(position, 0) = 0 AS is_first")
-        kept = stored(marked.where("shared OR is_first"))
-        self.members = kept.where("is_first").select("id", "key", "size")
-        self.postings = stored(kept.where("shared").select("gram", "key", "size", "position").distinct())
+        # A word and the space after it take two bytes at least.
+        longest_prefix = f"ceil((octet_length(text) + 1) / 2 * {1 - threshold}d) + 1"
+        max_postings = self._docs.selectExpr(f"sum({longest_prefix})").first()[0] or 0
+        self.members, self.postings = members_and_postings(self._docs, self._describer(prefix_only=True), max_postings)
 
     def compare_with_anchors(self) -> DataFrame:
         """Verify sets against the anchors of their grams: the sets with the smallest share of still rarer grams."""
@@ -185,8 +172,9 @@ class _PrefixJoin:
         """Add the ``grams`` of each ``key``. Sets are larger than their texts, so only these few are ever stored."""
         wanted = stored(wanted.join(self.members.groupBy("key").agg(F.min("id").alias("id")), "key"))
         docs, _ = split_by_filter(self._docs, F.col("id"), wanted.select("id"))
-        sets = self._sets(docs, prefix_only=False).select("key", "grams").dropDuplicates(["key"])
-        return stored(wanted.drop("id").join(sets, "key"))
+        schema = f"id {type_of(docs, 'id')}, key binary, size bigint, grams array<bigint>"
+        sets = map_batches(docs, self._describer(prefix_only=False), schema).select("key", "grams")
+        return stored(wanted.drop("id").join(sets.dropDuplicates(["key"]), "key"))
 
     def _candidates(self, matches: DataFrame) -> DataFrame:
         """Reduce pairs of postings ``a`` and ``b`` to one row for each pair of sets that passes the filters."""
@@ -216,8 +204,8 @@ class _PrefixJoin:
         """SQL for the most grams that ``a`` or ``b`` has behind its prefix."""
         return f"({_ceil_times(self._threshold, 'greatest(a.size, b.size)')} - 1)"
 
-    def _sets(self, docs: DataFrame, prefix_only: bool) -> DataFrame:
-        """Each row's ``id``, and the ``key``, ``size`` and sorted ``grams`` of its set. An empty set has no key."""
+    def _describer(self, prefix_only: bool) -> Callable[[Batches], Batches]:
+        """A task for each row's ``id``, and its set's ``key``, ``size`` and sorted ``grams``. No words, no key."""
         levels, threshold, width = self._levels, self._threshold, self._width
 
         def describe(batches: Batches) -> Batches:
@@ -230,7 +218,7 @@ class _PrefixJoin:
                 grams = lists(np.concatenate(sets), offsets_of([len(grams) for grams in sets]))
                 yield pa.record_batch({"id": batch["id"], "key": keys, "size": sizes, "grams": grams})
 
-        return map_batches(docs, describe, f"id {type_of(docs, 'id')}, key binary, size bigint, grams array<bigint>")
+        return describe
 
 
 def _ceil_times(factor: Fraction, whole_number: str) -> str:

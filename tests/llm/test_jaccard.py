@@ -107,3 +107,11 @@ def test_stars_of_a_long_path_and_a_hub(frame):
     links = [*zip(order, order[1:]), *((150, leaf) for leaf in range(100, 200)), (7, 7)]
     expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys(range(101, 200), 100)
     assert sorted(map(tuple, to_stars(frame("a int, b int", links)).collect())) == sorted(expected.items())
+
+
+def test_sets_link_through_shingles_that_are_spread_over_buckets(documents):
+    random = Random(2)
+    common, other = prose(random, 60), prose(random, 60)
+    rows = [*enumerate([common] * 700 + [other] * 700), (2000, f"{common} more"), (2001, common.partition(" ")[2])]
+    groups = {row.doc_id: row.component_id for row in jaccard_groups(documents(rows).repartition(5)).collect()}
+    assert groups == {number: 700 if text == other else 0 for number, text in rows}
