@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from funnelcast.functions.sql import named
-from funnelcast.runtime import checkpoint, union_all
+from funnelcast.runtime import stored_together, union_all
 
 INSTANT = "INTERVAL 1 MICROSECOND"
 
@@ -24,9 +24,7 @@ def totals_as_of(
     Both inputs have the ``keys`` and a ``moment``. A null in either matches nothing. Sums of nothing are 0.
     Both are read more than once, so pass scans or stored rows.
     """
-    folds = {name: f"sum({name})" for name in sums} | {name: f"max({name})" for name in maxima}
-    key_list = ", ".join(keys)
-    is_placed = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, "moment"))
+    folds, key_list, is_placed = _folds(sums, maxima), ", ".join(keys), _is_placed(keys)
     events = events.where(is_placed)
     asked = probes.where(is_placed).selectExpr("*", "date(moment) AS _day", "true AS _is_probe")
 
@@ -66,16 +64,21 @@ def totals_between(
     A span has the ``keys``, a ``span_start``, a ``span_end`` and ``visits``, the number of times it counts.
     One whose end is null or before its start holds nothing. The result has ``by``, ``visits`` and the
     ``sums``. The columns in ``latest`` hold an event's moment or null; the result has the last one counted.
+    Each input is read once.
     """
     before_start = f"span_start - {INSTANT}"
     carried = [*dict.fromkeys([*by, *keys]), "span_start"]
-    ends = checkpoint(spans.select(*carried, "span_end", "visits")).selectExpr(
+    per_moment, narrow_spans = stored_together(
+        events.where(_is_placed(keys)).groupBy(*keys, "moment").agg(*named(**_folds(sums, latest))),
+        spans.select(*carried, "span_end", "visits"),
+    )
+    ends = narrow_spans.selectExpr(
         *carried,
         f"inline(array(struct({before_start} AS moment, -visits AS times),"
         f" struct(greatest(span_end, {before_start}) AS moment, visits AS times)))",
     )
     return (
-        totals_as_of(events, ends, keys, sums, latest)
+        totals_as_of(per_moment, ends, keys, sums, latest)
         .groupBy(*by)
         .agg(
             *named(
@@ -87,5 +90,13 @@ def totals_between(
     )
 
 
+def _folds(sums: Sequence[str], maxima: Sequence[str]) -> dict[str, str]:
+    return {name: f"sum({name})" for name in sums} | {name: f"max({name})" for name in maxima}
+
+
+def _is_placed(keys: Sequence[str]) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in (*keys, "moment"))
+
+
 def _over(folds: dict[str, str], window: str) -> list[str]:
     return [f"{fold} OVER ({window}) AS {name}" for name, fold in folds.items()]

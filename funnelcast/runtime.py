@@ -72,6 +72,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_together(*frames: DataFrame) -> list[DataFrame]:
+    """``stored`` for independent frames, side by side. They count as this thread's tables in ``working_tables``."""
+    return concurrently(*(partial(copy_context().run, stored, rows) for rows in frames))
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[None]:
     """The tables that this thread has ``stored`` within the block are removed when it ends, also by an error."""

@@ -15,7 +15,7 @@ from funnelcast.operators import activity, history, score_reports
 from funnelcast.operators.attributes import owner_status
 from funnelcast.operators.cleaning import prepare_open
 from funnelcast.operators.monitoring import ENTRY_ORDER
-from funnelcast.runtime import concurrently, for_each, stored, temporary_folder, union_all
+from funnelcast.runtime import concurrently, for_each, stored, temporary_folder, union_all, working_tables
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources.logs import AppendLog, KeyedTable
 from funnelcast.streaming.feeds import StreamRun
@@ -92,8 +92,8 @@ def stream_stage_task_counts(spark: SparkSession, data_dir: str, settings: Setti
     table = KeyedTable(spark, run.path("stage_task_counts"), key, {"n_tasks": "sum", "last_activity": "max"})
 
     def credit(batch: DataFrame, name: str) -> bool:
-        # The timeline reads the batch three times, and needs the adaptive execution that a stateful query lacks.
-        with temporary_folder(spark, "batch") as folder:
+        # The timeline reads the batch twice, and needs the adaptive execution that a stateful query lacks.
+        with temporary_folder(spark, "batch") as folder, working_tables(spark):
             batch.write.parquet(folder)
             matches = activity.task_matches(visits, spark.read.schema(batch.schema).parquet(folder))
             return table.upsert(matches.selectExpr("*", "inline(by_subtype)").where("n_tasks > 0"), name)

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from funnelcast.runtime import concurrently, stored, stores_result, working_tables
+from funnelcast.runtime import concurrently, stored, stored_together, stores_result, working_tables
 
 
 def folder_of(table) -> Path:
@@ -35,6 +35,14 @@ def test_an_error_removes_the_working_tables_and_later_tables_stay(spark):
     assert stored(spark.range(2)).count() == 2 and not folder.parent.exists()
 
 
+def test_tables_stored_together_are_working_tables_of_the_caller(spark):
+    with working_tables(spark):
+        tables = stored_together(spark.range(2), spark.range(3))
+        assert [table.count() for table in tables] == [2, 3]
+        folders = list(map(folder_of, tables))
+    assert not any(folder.exists() for folder in folders)
+
+
 def test_tables_of_other_threads_stay(spark):
     with working_tables(spark):
         (table,) = concurrently(lambda: stored(spark.range(3)))

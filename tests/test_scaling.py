@@ -1,6 +1,7 @@
 """The building blocks that keep large groups out of single tasks give the same answers as the simple way."""
 
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from funnelcast.operators.ordering import with_neighbours, with_rank, with_runni
 from funnelcast.operators.quantiles import MEDIAN, with_value_ranks
 from funnelcast.plans import extraction, reasons
 from funnelcast.plans.run import Run
+from funnelcast.runtime import stored_together
 from funnelcast.settings import Settings
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -118,11 +120,16 @@ def test_hot_key_is_split_when_joined_to_an_aggregate(spark, configured, capsys)
     assert "skew=true" in plan_of(joined, capsys)
 
 
-def test_activities_are_never_joined_to_visits(spark, small_tables, configured, capsys):
-    with configured({"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(extraction.stage_activity_counts(spark, small_tables), capsys)
+def test_activities_are_read_once_and_never_joined_to_visits(spark, small_tables, configured, capsys):
+    with (
+        configured({"spark.sql.maxMetadataStringLength": "1000"}),
+        patch("funnelcast.operators.intervals.stored_together", wraps=stored_together) as storing,
+    ):
+        counts = extraction.stage_activity_counts(spark, small_tables)
+        per_moment, _ = storing.call_args.args
+        plan = plan_of(per_moment, capsys) + plan_of(counts, capsys)
     assert "Join" not in plan
-    assert "EqualTo(event_status,Attended)" in plan and "task_id" not in plan
+    assert plan.count("EqualTo(event_status,Attended)") == plan.count("tasks.parquet") == 1 and "task_id" not in plan
 
 
 def test_explaining_open_deals_shuffles_nothing_while_repeated_ids_are_few(spark, small_tables, configured, capsys):

@@ -72,7 +72,7 @@ def test_restarted_stream_matches_its_definition(outputs, name):
 
 def test_no_copy_of_a_batch_stays_in_the_shared_folder(spark, outputs):
     scratch = Path(shared_folder(spark).removeprefix("file:"), "funnelcast")
-    assert list(scratch.glob("table-*")) and not list(scratch.glob("batch-*"))
+    assert list(scratch.glob("table-*")) and not list(scratch.glob("batch-*")) and not list(scratch.glob("work-*"))
 
 
 def test_single_file_is_read_in_several_batches_and_only_once(spark, small_tables, tmp_path):
