@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from funnelcast.errors import MissingInputError
+from funnelcast.errors import DataQualityError, MissingInputError
 from funnelcast.functions.numeric import clipped_logit, count_below, double, sigmoid
 from funnelcast.functions.sql import by_model
 from funnelcast.models.bundle import Bundle, Bundles, Isotonic, Sigmoid
@@ -17,6 +17,9 @@ from funnelcast.models.forest import Forest
 from funnelcast.runtime import Batches, map_batches, once_per_worker
 from funnelcast.sources.schemas import require_columns
 
+# An isotonic curve travels in the query plan. Its corners grow with about the cube root of the rows behind it.
+_MAX_CORNERS = 100_000
+
 _OUTPUT_TYPES = {
     "margin": DoubleType(),
     "base_value": DoubleType(),
@@ -62,12 +65,20 @@ def _calibrated(calibrator: Sigmoid | Isotonic | None) -> str:
         return "raw_score"
     if isinstance(calibrator, Sigmoid):
         return sigmoid(f"{double(calibrator.slope)} * {clipped_logit('raw_score')} + {double(calibrator.intercept)}")
-    xs, ys = (f"from_json('{json.dumps(axis)}', 'array<double>')" for axis in (calibrator.scores, calibrator.rates))
+    return _interpolated(calibrator)
+
+
+def _interpolated(curve: Isotonic) -> str:
+    """SQL for the curve's value at ``raw_score``: straight between its corners, and level beyond them."""
+    if (size := len(curve.scores)) > _MAX_CORNERS:
+        raise DataQualityError(f"an isotonic curve has {size} corners, over {_MAX_CORNERS}; calibrate with a sigmoid")
+    axes = json.dumps([{"x": curve.scores, "y": curve.rates}])
+    corners = f"from_json('{axes}', 'array<struct<x: array<double>, y: array<double>>>')"
+    xs, ys = "_corners.x", "_corners.y"
     between = f"{ys}[i - 1] + ({ys}[i] - {ys}[i - 1]) * ((raw_score - {xs}[i - 1]) / ({xs}[i] - {xs}[i - 1]))"
-    curve = f"""CASE i WHEN 0 THEN {double(calibrator.rates[0])}
-                       WHEN {len(calibrator.scores)} THEN {double(calibrator.rates[-1])}
-                       ELSE least({between}, {ys}[i]) END"""
-    return f"transform(array({count_below(xs, 'raw_score', len(calibrator.scores))}), i -> {curve})[0]"
+    value = f"CASE i WHEN 0 THEN {ys}[0] WHEN {size} THEN {ys}[i - 1] ELSE least({between}, {ys}[i]) END"
+    at_score = f"transform(array({count_below(xs, 'raw_score', size)}), i -> {value})[0]"
+    return f"transform({corners}, _corners -> {at_score})[0]"
 
 
 def _apply_trees(rows: DataFrame, bundles: Bundles, keep: Sequence[str], outputs: list[str]) -> DataFrame:

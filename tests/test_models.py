@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from funnelcast.errors import SettingsError
+from funnelcast.errors import DataQualityError, SettingsError
 from funnelcast.models import examples
 from funnelcast.models.baseline import fit_baselines, score_baselines
 from funnelcast.models.boosting import export_trees, fit_boosted_trees, fit_codings, learn_trees, with_learner_inputs
@@ -210,6 +210,19 @@ def test_isotonic_fit_pools_across_tasks_and_is_level_beyond_its_range(frame, bu
     np.testing.assert_allclose(found.win_probability, expected, atol=1e-9)
 
 
+def test_an_isotonic_curve_may_have_one_corner_but_not_too_many_for_a_plan(frame, bundles):
+    def probabilities(scores, rates):
+        probes = frame("model_name string, raw_score double", [("deep", 0.1), ("deep", 0.5), ("deep", 0.9)])
+        calibrated = with_calibration(probes, {"deep": replace(bundles["deep"], calibrator=Isotonic(scores, rates))})
+        return [row.win_probability for row in calibrated.orderBy("raw_score").collect()]
+
+    assert probabilities((0.5,), (0.3,)) == [0.3, 0.3, 0.3]
+    diagonal = tuple(np.linspace(0, 1, 100_001).tolist())
+    assert probabilities(diagonal[1:], diagonal[1:]) == pytest.approx([0.1, 0.5, 0.9])
+    with pytest.raises(DataQualityError, match="100001 corners"):
+        probabilities(diagonal, diagonal)
+
+
 def test_calibration_can_be_switched_off_but_not_misspelt(frame, bundles, caplog):
     held_out = frame(HELD_OUT, [("deep", 0.3, 1, 1)])
     assert with_calibration(held_out, calibrate(bundles, held_out, "none")).first().win_probability == 0.3
