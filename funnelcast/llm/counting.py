@@ -1,6 +1,7 @@
 """Exact counts of 64-bit keys that tasks produce by the million."""
 
 from collections.abc import Callable, Iterable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.llm.batches import flat, groups, lists
+from funnelcast.llm.words import mix
 from funnelcast.runtime import Batches, map_batches
 
 KeySource = Callable[[Batches], Iterable[np.ndarray]]
+PairSource = Callable[[Batches], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 _KEYS_IN_MEMORY = 1 << 21
 _MIN_BUCKETS = 1021
@@ -61,6 +64,60 @@ def frequent_keys(rows: DataFrame, keys_of: KeySource, max_keys: int, min_count:
     return map_batches(partial.repartition("bucket").sortWithinPartitions("bucket"), gather, "key bigint, count bigint")
 
 
+def pair_keys(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ordered pair of keys."""
+    return mix(mix(~lefts.view(np.uint64)) + rights.view(np.uint64)).view(np.int64)
+
+
+def frequent_pairs(rows: DataFrame, pairs_of: PairSource, max_pairs: int, min_count: int) -> DataFrame:
+    """Like ``frequent_keys`` for pairs of a ``left`` and a ``right`` key, whose own ``key`` is ``pair_keys``.
+
+    The buckets form a grid. A common key is thus spread over a whole row or column of them, while each bucket
+    sees few enough different keys to compress well.
+    """
+    side = isqrt(max(_MIN_BUCKETS, 4 * max_pairs // _KEYS_IN_MEMORY)) + 1
+
+    def bucketed(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        lefts, rights = map(np.concatenate, zip(*waiting))
+        lefts, rights, counts = _sum_pairs(lefts, rights, np.ones(len(lefts), np.int32))
+        buckets = (lefts % side * side + rights % side).astype(np.min_scalar_type(side * side))
+        order = np.argsort(buckets, kind="stable")
+        used, starts = np.unique(buckets[order], return_index=True)
+        packed = [lists(column[order], np.r_[starts, len(order)]) for column in (lefts, rights, counts)]
+        return pa.record_batch([used.astype(np.int64), *packed], ["bucket", "lefts", "rights", "counts"])
+
+    def scatter(batches: Batches) -> Batches:
+        waiting, n_waiting = [], 0
+        for lefts, rights in pairs_of(batches):
+            waiting.append((lefts, rights))
+            n_waiting += len(lefts) + len(rights)
+            if n_waiting >= _KEYS_IN_MEMORY:
+                yield bucketed(waiting)
+                waiting, n_waiting = [], 0
+        if n_waiting:
+            yield bucketed(waiting)
+
+    def gather(batches: Batches) -> Batches:
+        for parts in groups(batches, "bucket"):
+            totals = [np.empty(0, np.int64)] * 3
+            for part in parts:
+                totals = _sum_pairs(*(np.r_[total, flat(more)[0]] for total, more in zip(totals, part.columns[1:])))
+            lefts, rights, counts = (total[totals[2] >= min_count] for total in totals)
+            yield pa.record_batch({"key": pair_keys(lefts, rights), "left": lefts, "right": rights, "count": counts})
+
+    partial = map_batches(rows, scatter, "bucket bigint, lefts array<bigint>, rights array<bigint>, counts array<int>")
+    ordered = partial.repartition("bucket").sortWithinPartitions("bucket")
+    return map_batches(ordered, gather, "key bigint, left bigint, right bigint, count bigint")
+
+
+def _sum_pairs(lefts: np.ndarray, rights: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct ones among one or more pairs, with the sums of their counts."""
+    keys = pair_keys(lefts, rights)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0])
+    return lefts[order[starts]], rights[order[starts]], np.add.reduceat(counts[order], starts, dtype=counts.dtype)
+
+
 def _partial_counts(arrays: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct keys with their counts, for as many arrays at a time as fit in memory."""
     waiting, n_waiting = [], 0

@@ -1,0 +1,43 @@
+"""A set of hashed keys as a bit filter of fixed size, by which tasks skip keys that a shuffle would only reject.
+
+No key of the set is ever missed. A larger set only lets more of the other keys through.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from funnelcast.llm.batches import groups
+from funnelcast.runtime import Batches, map_batches
+
+_WORD_BITS, _CHUNK_WORDS = 20, 1 << 10
+# The bits of a key that the filter reads: the number of a word, and two places in that word.
+FILTERED_BITS = (1 << _WORD_BITS + 12) - 1
+
+
+def build_filter(keys: DataFrame) -> np.ndarray:
+    """The filter of the column ``key``."""
+
+    def fill(batches: Batches) -> Batches:
+        for parts in groups(batches, "start"):
+            chunk = np.zeros(_CHUNK_WORDS, np.int64)
+            for part in parts:
+                places, masks = _bits(part["key"].to_numpy())
+                np.bitwise_or.at(chunk, places % _CHUNK_WORDS, masks)
+            yield pa.record_batch({"start": part["start"][:1], "words": [chunk.tobytes()]})
+
+    words = np.zeros(1 << _WORD_BITS, np.int64)
+    chunks = keys.selectExpr("key", f"key & {len(words) - _CHUNK_WORDS} AS start").repartition("start")
+    for start, chunk in map_batches(chunks.sortWithinPartitions("start"), fill, "start bigint, words binary").collect():
+        words[start : start + _CHUNK_WORDS] = np.frombuffer(chunk, np.int64)
+    return words
+
+
+def may_contain(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for each key that is surely not in the set."""
+    places, masks = _bits(keys)
+    return words[places] & masks == masks
+
+
+def _bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys & ((1 << _WORD_BITS) - 1), (1 << (keys >> _WORD_BITS & 63)) | (1 << (keys >> _WORD_BITS + 6 & 63))

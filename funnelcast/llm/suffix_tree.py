@@ -4,29 +4,29 @@ Tokens are words with A-Z in lower case, known by a 64-bit hash, and one end per
 their smoothed frequency. A longer context becomes a state only if what follows it diverges significantly from
 what its suffix predicts. A token is scored by the longest state that ends just before it.
 
-The root has every distinct token, so it stays a table and is joined. As the method prescribes, other nodes are
-sequences with a probability of at least ``min_probability``. Each depth therefore has at most 1 / min_probability
-of them, however large the corpus, which is what allows them to be broadcast.
+A sequence is a node if it occurs ``min_count`` times, however large the corpus, so the tree grows with the corpus and
+stays a table. Its most frequent nodes are broadcast, and all others are joined. Sequences are known by a hash too.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from math import ceil, log10
-from typing import NamedTuple
+from math import inf, log10
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.functions.sql import named
 from funnelcast.llm.batches import lists, offsets_of, slices
-from funnelcast.llm.counting import count_keys, frequent_keys
+from funnelcast.llm.counting import count_keys, frequent_pairs, pair_keys
+from funnelcast.llm.key_filter import build_filter, may_contain
 from funnelcast.llm.lookups import type_of
 from funnelcast.llm.words import hash_strings, split_words
-from funnelcast.runtime import Batches, map_batches, stored, stores_result, working_tables
+from funnelcast.operators.joins import join_lookup
+from funnelcast.runtime import Batches, map_batches, stored, stores_result, union_all
 
 # Every text is followed by its end and by a break. The break is no token, and keeps contexts within their text.
 _END, _BREAK = 0, 1
@@ -38,61 +38,65 @@ class TreeSettings:
 
     A state gives ``parent_share`` of its probability to its suffix, and more while its own count is small beside
     ``prior_count``. It is retained if its likelihood-ratio statistic reaches ``min_divergence`` per listed successor.
+    At most ``broadcast_nodes`` are sent to every task, which changes only speed.
     """
 
     max_context: int = 3
-    min_probability: float = 1e-6
     min_count: int = 4
     min_divergence: float = 4.0
     pseudo_count: float = 0.1
     parent_share: float = 0.2
     prior_count: float = 10.0
-
-
-class Level(NamedTuple):
-    """The frequent sequences of one length, in the order of their ``keys``.
-
-    A token's key is its hash. A longer sequence's key joins the number of its beginning, one level up, with the
-    number of its last token. ``gains`` is the log10 probability of that token after that beginning, less the
-    root's. ``escapes`` is the log10 factor for tokens that follow the whole sequence but are not listed.
-    """
-
-    keys: np.ndarray
-    gains: np.ndarray
-    escapes: np.ndarray
+    broadcast_nodes: int = 1 << 20
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The stored ``key`` and ``count`` of every training token, and the levels below that root."""
+    """The stored ``key`` and ``count`` of every training token, and the stored ``nodes`` below that root.
+
+    A node also has a ``length`` and the key of its ``suffix``. Its ``escape`` is the log10 factor for tokens that
+    follow it but are not listed. Its ``step`` is the log10 probability of its last token, less what that would be
+    if it were not listed. So every occurrence of a node adds both to the score that the root gives a text.
+    ``filters`` has a filter of the keys of each length.
+    """
 
     root: DataFrame
     n_tokens: int
     n_distinct: int
-    frequent_counts: np.ndarray
-    levels: list[Level]
+    nodes: DataFrame
+    filters: list[Broadcast]
     settings: TreeSettings
 
 
 def fit_suffix_tree(docs: DataFrame, text_column: str = "text", settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Grow the tree from exact counts over all texts, one depth per pass.
 
-    A sequence is counted only if both its beginning and its suffix were frequent, which loses none that is.
+    A sequence is counted only if both its beginning and its suffix may be frequent, which loses none that is.
     A null text is empty and has only its end; repeated rows count each time. Without rows, only the root exists.
     """
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
     counted = count_keys(texts, lambda batches: (_tokens(batch["text"])[0] for batch in slices(batches)))
     root = stored(counted.where(F.col("key") != _BREAK))
     n_tokens, n_distinct = root.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    min_count = max(settings.min_count, ceil(settings.min_probability * n_tokens))
-    found = [_collect_sorted(root.where(F.col("count") >= min_count))]
-    with working_tables(docs.sparkSession):
-        encoded = _encode(texts, found[0][0])
-        while len(found) <= settings.max_context and len(found[-1][0]):
-            found.append(_count_extensions(encoded, [keys for keys, _ in found], n_tokens, min_count))
-    mass = n_tokens + settings.pseudo_count * (n_distinct + 1)
-    levels = _estimate(found, (found[0][1] + settings.pseudo_count) / mass, settings)
-    return SuffixTree(root, n_tokens, n_distinct, found[0][1], levels, settings)
+    at_root = (F.col("count") + settings.pseudo_count) / (n_tokens + settings.pseudo_count * (n_distinct + 1))
+    filters = []
+
+    @stores_result
+    def grow() -> DataFrame:
+        level = root.where(F.col("count") >= settings.min_count).select(
+            "*", at_root.alias("smoothed"), at_root.alias("unsmoothed"), *named(suffix="bigint(NULL)", step="0d")
+        )
+        levels = []
+        while True:
+            filters.append(docs.sparkSession.sparkContext.broadcast(build_filter(level)))
+            nodes = level.select("key", "suffix", "count", "step", F.lit(len(filters)).alias("length"))
+            if len(filters) > settings.max_context or level.isEmpty():
+                return union_all(*levels, nodes.withColumn("escape", F.lit(0.0))).fillna({"escape": 0.0})
+            extensions = _count_extensions(texts, tuple(filters), n_tokens, settings.min_count)
+            states, level = _estimate(level, extensions, settings)
+            levels.append(nodes.join(states.selectExpr("context AS key", "`escape`"), "key", "left"))
+
+    return SuffixTree(root, n_tokens, n_distinct, grow(), filters, settings)
 
 
 @stores_result
@@ -103,35 +107,50 @@ def score_texts(docs: DataFrame, tree: SuffixTree, id_column: str = "doc_id", te
     symbol. A null or blank text is just its end. Every row is scored by itself, whether its id is null or
     repeated. Other columns are ignored, and no rows give no rows.
     """
-    pseudo_count = tree.settings.pseudo_count
-    shared = docs.sparkSession.sparkContext.broadcast((list(map(tuple, tree.levels)), tree.frequent_counts))
+    pseudo_count, filters = tree.settings.pseudo_count, tree.filters
+    rare_tokens = tree.root.where(F.col("count") < tree.settings.min_count)
+    known = union_all(
+        tree.nodes.select("key", "count", *named(is_token="length = 1", gain="step + `escape`")),
+        rare_tokens.select("key", "count", *named(is_token="true", gain="0d")),
+    )
+    in_head = F.col("count") >= _least_count_of_head(known, tree.settings.broadcast_nodes)
+    head, tail = (
+        known.where(part).selectExpr("key", "if(is_token, count, 0) AS token_count", "gain")
+        for part in (in_head, ~in_head)
+    )
+    shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in head.toArrow().columns])
 
-    def score_frequent(batches: Batches) -> Batches:
-        levels = [Level(*level) for level in shared.value[0]]
-        indexes = [pd.Index(level.keys) for level in levels]
-        lifts = np.r_[np.log10(1 + shared.value[1] / pseudo_count), 0]
+    def score_head(batches: Batches) -> Batches:
+        index, token_counts, gains = pd.Index(shared.value[0]), *shared.value[1:]
+        amounts = {"n_known": token_counts > 0, "lift": np.log10(1 + token_counts / pseudo_count), "gain": gains}
         for batch in slices(batches):
             tokens, offsets = _tokens(batch["text"])
-            symbols, is_token = indexes[0].get_indexer(tokens), tokens != _BREAK
-            rare = is_token & (symbols < 0)
+            row_of = np.repeat(np.arange(len(batch)), np.diff(offsets))
+            _, *longer = _sequences(tokens, filters)
+            ends, keys = map(np.concatenate, zip((at := np.flatnonzero(tokens != _BREAK), tokens[at]), *longer))
+            rows, places = row_of[ends], index.get_indexer(keys)
+            found, rest = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+            sums = {name: np.bincount(rows[found], each[places[found]], len(batch)) for name, each in amounts.items()}
+            rest = rest[np.argsort(rows[rest], kind="stable")]
             yield pa.record_batch(
                 {
                     "id": batch["id"],
                     "n_tokens": np.diff(offsets) - 1,
-                    "n_known": np.diff(offsets_of(symbols >= 0)[offsets]),
-                    "lift": np.add.reduceat(lifts[symbols], offsets[:-1]),
-                    "gain": np.add.reduceat(_gains(symbols, levels, indexes) * is_token, offsets[:-1]),
-                    "rare": lists(tokens[rare], offsets_of(rare)[offsets]),
+                    "n_known": sums["n_known"].astype(np.int64),
+                    "lift": sums["lift"].astype(float),
+                    "gain": sums["gain"].astype(float),
+                    "rare": lists(keys[rest], offsets_of(np.bincount(rows[rest], minlength=len(batch)))),
                 }
             )
 
     # A token's lift is its log10 probability at the root, less that of an unseen token.
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = f"id {type_of(texts, 'id')}, n_tokens bigint, n_known bigint, lift double, gain double, rare array<bigint>"
-    scored = stored(map_batches(texts, score_frequent, schema).withColumn("row", F.monotonically_increasing_id()))
-    rare_tokens = scored.select("row", F.explode("rare").alias("key")).join(tree.root, "key")
-    rare_sums = rare_tokens.groupBy("row").agg(
-        *named(n_rare="count(*)", rare_lift=f"sum(log10(1 + count / {pseudo_count}d))")
+    scored = stored(map_batches(texts, score_head, schema).withColumn("row", F.monotonically_increasing_id()))
+    rare = scored.select("row", F.explode("rare").alias("key")).join(tail, "key")
+    rare_lift = f"sum(log10(1 + token_count / {pseudo_count}d))"
+    rare_sums = rare.groupBy("row").agg(
+        *named(n_rare="count_if(token_count > 0)", rare_lift=rare_lift, rare_gain="sum(gain)")
     )
     unseen = log10(pseudo_count / (tree.n_tokens + pseudo_count * (tree.n_distinct + 1)))
     base_score = F.col("n_tokens") * unseen + F.expr("lift + coalesce(rare_lift, 0)")
@@ -140,7 +159,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, id_column: str = "doc_id", te
         "n_tokens",
         F.expr("n_known + coalesce(n_rare, 0) AS n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + F.expr("gain + coalesce(rare_gain, 0)")).alias("score"),
     )
 
 
@@ -152,90 +171,75 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return stream, words.offsets + 2 * np.arange(len(texts) + 1)
 
 
-def _encode(texts: DataFrame, frequent_tokens: np.ndarray) -> DataFrame:
-    """The corpus as compressed blocks of frequent tokens' numbers, with -1 for all others, for the later passes."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_tokens)
+def _count_extensions(texts: DataFrame, filters: Sequence[Broadcast], n_tokens: int, min_count: int) -> DataFrame:
+    """The frequent sequences that are one token longer than those of the last filter."""
 
-    def encode(batches: Batches) -> Batches:
-        index = pd.Index(shared.value)
+    def candidates(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in slices(batches):
-            symbols = index.get_indexer(_tokens(batch["text"])[0]).astype(np.int32).tobytes()
-            yield pa.record_batch({"size": [len(symbols)], "symbols": [pa.compress(symbols, "zstd", asbytes=True)]})
-
-    return stored(map_batches(texts, encode, "size bigint, symbols binary"))
+            *_, longest = _sequences(_tokens(batch["text"])[0], filters)
+            yield _extensions(*longest)[1:]
 
+    return frequent_pairs(texts, candidates, n_tokens, min_count).toDF("key", "context", "suffix", "count")
 
-def _count_extensions(
-    encoded: DataFrame, known: list[np.ndarray], n_tokens: int, min_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the frequent sequences that are one token longer than the longest ``known`` ones."""
-    shared = encoded.sparkSession.sparkContext.broadcast(known)
 
-    def candidates(batches: Batches) -> Iterator[np.ndarray]:
-        indexes = list(map(pd.Index, shared.value))
-        for size, packed in (block for batch in batches for block in zip(batch["size"], batch["symbols"])):
-            symbols = np.frombuffer(pa.decompress(packed.as_buffer(), size.as_py(), "zstd"), np.int32)
-            *_, longest = _nodes(symbols, indexes)
-            yield _extensions(longest, symbols, len(indexes[0]))[1]
+def _extensions(ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions at which a sequence ends one token after another did, and the keys of the earlier and later one."""
+    earlier = np.flatnonzero(np.diff(ends) == 1)
+    return ends[earlier + 1], keys[earlier], keys[earlier + 1]
 
-    return _collect_sorted(frequent_keys(encoded, candidates, n_tokens, min_count))
 
+def _sequences(tokens: np.ndarray, filters: Sequence[Broadcast]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the positions at which a sequence ends that may be a node, and the keys of those."""
+    ends = np.flatnonzero(tokens != _BREAK)
+    keys = tokens[ends]
+    for depth, frequent in enumerate(filters):
+        if depth:
+            ends, contexts, suffixes = _extensions(ends, keys)
+            keys = pair_keys(contexts, suffixes)
+        passed = may_contain(frequent.value, keys)
+        ends, keys = ends[passed], keys[passed]
+        yield ends, keys
 
-def _extensions(nodes: np.ndarray, symbols: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions at which a frequent sequence ends one token after another did, and the keys of their unions."""
-    ends = np.flatnonzero((nodes[:-1] >= 0) & (nodes[1:] >= 0)) + 1
-    return ends, nodes[ends - 1].astype(np.int64) * n_symbols + symbols[ends]
 
-
-def _nodes(symbols: np.ndarray, indexes: Sequence[pd.Index]) -> Iterator[np.ndarray]:
-    """For each level, the number of the sequence that ends at each position, or -1."""
-    nodes = symbols
-    yield nodes
-    for index in indexes[1:]:
-        ends, keys = _extensions(nodes, symbols, len(indexes[0]))
-        nodes = np.full(len(symbols), -1)
-        nodes[ends] = index.get_indexer(keys)
-        yield nodes
-
-
-def _gains(symbols: np.ndarray, levels: Sequence[Level], indexes: Sequence[pd.Index]) -> np.ndarray:
-    """What the longest state before each position adds to the root's log10 probability of the token there."""
-    gains = np.zeros(len(symbols))
-    for level, nodes in zip(levels, _nodes(symbols, indexes)):
-        ends = np.flatnonzero(nodes >= 0)
-        gains[ends] = level.gains[nodes[ends]]
-        gains[ends + 1] += level.escapes[nodes[ends]]
-    return gains
-
-
-def _estimate(found: list[tuple[np.ndarray, np.ndarray]], at_root: np.ndarray, settings: TreeSettings) -> list[Level]:
-    """Turn counts into distributions, shortest contexts first. A context that fails the test has its suffix's.
+def _estimate(shorter: DataFrame, extensions: DataFrame, settings: TreeSettings) -> tuple[DataFrame, DataFrame]:
+    """The states among one level's nodes, and the next level. A context that fails the test follows its suffix.
 
     The test compares unsmoothed frequencies, or every context would seem to differ from its smoothed suffix.
     """
-    n_symbols = len(at_root)
-    levels = [Level(keys, np.zeros(len(keys)), np.zeros(len(keys))) for keys, _ in found]
-    smoothed, unsmoothed, suffixes = at_root, at_root, None
-    for depth in range(1, len(found)):
-        (context_keys, context_counts), (keys, counts) = found[depth - 1], found[depth]
-        contexts, symbols = np.divmod(keys, n_symbols)
-        suffixes = symbols if depth == 1 else np.searchsorted(context_keys, suffixes[contexts] * n_symbols + symbols)
-        per_context = partial(np.bincount, contexts, minlength=len(context_keys))
-        observed, expected, inherited = counts / context_counts[contexts], unsmoothed[suffixes], smoothed[suffixes]
-        observed_rest, expected_rest, inherited_rest = (
-            np.maximum(1 - per_context(listed), np.finfo(float).eps) for listed in (observed, expected, inherited)
-        )
-        divergence = observed_rest * np.log(observed_rest / expected_rest)
-        divergence += per_context(observed * np.log(observed / expected))
-        retained = 2 * context_counts * divergence > settings.min_divergence * per_context()
-        trust = retained * (1 - settings.parent_share) * context_counts / (context_counts + settings.prior_count)
-        unsmoothed = np.where(retained[contexts], observed, expected)
-        smoothed = trust[contexts] * observed + (1 - trust[contexts]) * inherited
-        levels[depth - 1].escapes[:] = np.log10(trust * observed_rest / inherited_rest + 1 - trust)
-        levels[depth].gains[:] = np.log10(smoothed / at_root[symbols])
-    return levels
-
-
-def _collect_sorted(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = frequent.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+    suffixes = shorter.selectExpr("key AS suffix", "unsmoothed AS expected", "smoothed AS inherited")
+    successors = stored(join_lookup(extensions, suffixes, ["suffix"]))
+    sums = successors.groupBy("context").agg(
+        *named(n_listed="count(*)", listed="sum(count)", log_ratios="sum(count * ln(count / expected))"),
+        *named(expected="sum(expected)", inherited="sum(inherited)"),
+    )
+    total = F.col("total")
+    observed_rest, expected_rest, inherited_rest = (
+        F.greatest(1 - F.expr(listed), F.lit(float(np.finfo(float).eps)))
+        for listed in ("listed / total", "expected", "inherited")
+    )
+    divergence = observed_rest * F.ln(observed_rest / expected_rest)
+    divergence += F.expr("(log_ratios - listed * ln(total)) / total")
+    trust = (1 - settings.parent_share) * total / (total + settings.prior_count)
+    escape = F.log10(trust * observed_rest / inherited_rest + 1 - trust)
+    states = stored(
+        sums.join(shorter.selectExpr("key AS context", "count AS total"), "context")
+        .where(2 * total * divergence > settings.min_divergence * F.col("n_listed"))
+        .select("context", "total", trust.alias("trust"), escape.alias("escape"))
+    )
+    smoothed = "coalesce(trust * count / total + (1 - trust) * inherited, inherited)"
+    estimates = named(
+        smoothed=smoothed,
+        unsmoothed="coalesce(count / total, expected)",
+        step=f"log10({smoothed} / inherited) - coalesce(`escape`, 0)",
+    )
+    return states, stored(join_lookup(successors, states, ["context"]).select("key", "suffix", "count", *estimates))
+
+
+def _least_count_of_head(known: DataFrame, max_rows: int) -> float:
+    """The lowest count that at most ``max_rows`` reach. A corpus has only about its square root of different counts."""
+    least, n_rows = inf, 0
+    for count, n_more in sorted(known.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        if (n_rows := n_rows + n_more) > max_rows:
+            break
+        least = count
+    return least

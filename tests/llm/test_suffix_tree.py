@@ -1,6 +1,7 @@
 """The suffix tree against one built from dictionaries, and against the laws of probability."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 from math import log, log10
 from random import Random
@@ -106,11 +107,27 @@ def test_only_contexts_that_matter_are_retained(documents, tree):
     usual, swapped = sorted(score_texts(documents([(1, "a x b c x d"), (2, "a x d c x b")]), tree).collect())
     assert usual.base_score == pytest.approx(swapped.base_score) and usual.score > swapped.score + 1.5
     words = dict(zip(hash_strings(pa.array(list("abcdefgx"))).view(np.int64), "abcdefgx"))
-    singles, pairs = tree.levels[:2]
-    last_words = [words[singles.keys[key % len(singles.keys)]] for key in pairs.keys[pairs.escapes != 0]]
+    last_words = [words[pair.suffix] for pair in tree.nodes.where("length = 2 AND `escape` != 0").collect()]
     assert last_words.count("x") == 2 and not set(last_words) & set("bdefg")
 
 
+def test_a_rare_phrase_is_learned_however_much_other_text_there_is(documents):
+    texts = ["e " * 100_000] * 41 + ["p q r s"] * 4
+    tree = fit_suffix_tree(documents(list(enumerate(texts))))
+    found = score_texts(documents([(1, "p q r s")]), tree).first()
+    tokens, probability = (*"pqrs", END), plain_model(texts, TreeSettings())[1]
+    expected = sum(log10(probability(tokens[max(0, at - 3) : at], token)) for at, token in enumerate(tokens))
+    assert found.score == pytest.approx(expected, rel=1e-9) and found.score > found.base_score + 20
+
+
+@pytest.mark.parametrize("broadcast_nodes", [0, 40])
+def test_joined_nodes_score_like_broadcast_ones(documents, tree, broadcast_nodes):
+    docs = documents(list(enumerate([*made_up_language(Random(9), 100), None])))
+    joined = replace(tree, settings=TreeSettings(broadcast_nodes=broadcast_nodes))
+    found, expected = (np.array(sorted(score_texts(docs, model).collect())) for model in (joined, tree))
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
 def test_empty_tables(documents):
     untrained = fit_suffix_tree(documents([]))
     assert score_texts(documents([(1, "two words")]), untrained).collect() == [(1, 3, 0, 0.0, 0.0)]
