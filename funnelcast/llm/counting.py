@@ -42,25 +42,21 @@ def frequent_keys(rows: DataFrame, keys_of: KeySource, max_keys: int, min_count:
             buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
             order = np.argsort(buckets, kind="stable")
             used, starts = np.unique(buckets[order], return_index=True)
-            offsets = np.r_[starts, len(keys)]
-            yield pa.record_batch(
-                {
-                    "bucket": used.astype(np.int64),
-                    "keys": lists(keys[order] // n_buckets, offsets),
-                    "counts": lists(counts[order].astype(np.int32), offsets),
-                }
-            )
+            parts = np.split(np.stack([keys[order] // n_buckets, counts[order]]), starts[1:], axis=1)
+            sizes = [part.nbytes for part in parts]
+            yield pa.record_batch({"bucket": used.astype(np.int64), "size": sizes, "packed": list(map(_pack, parts))})
 
     def gather(batches: Batches) -> Batches:
         for parts in groups(batches, "bucket"):
             keys = counts = np.empty(0, np.int64)
             for part in parts:
-                keys, places = np.unique(np.r_[keys, flat(part["keys"])[0]], return_inverse=True)
-                counts = np.bincount(places, np.r_[counts, flat(part["counts"])[0]]).astype(np.int64)
+                more = np.hstack(list(map(_unpack, part["packed"].to_pylist(), part["size"].to_pylist())))
+                keys, places = np.unique(np.r_[keys, more[0]], return_inverse=True)
+                counts = np.bincount(places, np.r_[counts, more[1]]).astype(np.int64)
             kept = counts >= min_count
             yield pa.record_batch({"key": keys[kept] * n_buckets + part["bucket"][0].as_py(), "count": counts[kept]})
 
-    partial = map_batches(rows, scatter, "bucket bigint, keys array<bigint>, counts array<int>")
+    partial = map_batches(rows, scatter, "bucket bigint, size bigint, packed binary")
     return map_batches(partial.repartition("bucket").sortWithinPartitions("bucket"), gather, "key bigint, count bigint")
 
 
@@ -110,6 +106,16 @@ def frequent_pairs(rows: DataFrame, pairs_of: PairSource, max_pairs: int, min_co
     return map_batches(ordered, gather, "key bigint, left bigint, right bigint, count bigint")
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Two rows of numbers as the bytes of their differences, in planes, so that sorted ones compress well."""
+    return pa.compress(np.diff(numbers, prepend=0).ravel().view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, size, "zstd"), np.uint8).reshape(8, -1)
+    return planes.T.ravel().view(np.int64).reshape(2, -1).cumsum(axis=1)
+
+
 def _sum_pairs(lefts: np.ndarray, rights: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct ones among one or more pairs, with the sums of their counts."""
     keys = pair_keys(lefts, rights)

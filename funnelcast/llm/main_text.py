@@ -4,12 +4,11 @@ A suffix array over a host's pages shows the long runs that they repeat. Blocks
 site's template and go; the runs that are a page's own locate its article and stay. Repetition cannot reveal
 reader comments, or the menus of a host with one page, so what the markup itself calls furniture goes too.
 
-A large host is dealt at random into shards of bounded size. Every page is in one, and each shows the same template.
+A host that is too large for one task has its runs hashed and counted by Spark instead, with the same result.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,34 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.llm.batches import groups, offsets_of, slices
+from funnelcast.llm.host_repeats import repeated_blocks
 from funnelcast.llm.html_blocks import PARAGRAPHS, Block, Element, Page, read_page
-from funnelcast.llm.lookups import fingerprint, type_of
-from funnelcast.llm.repeats import Repeats
+from funnelcast.llm.lookups import fingerprint, split_by_filter, type_of
+from funnelcast.llm.repeats import OWN, SHARED, STOCK, TEMPLATE, BoilerplateRules, Repeats
 from funnelcast.operators.joins import join_lookup
-from funnelcast.runtime import Batches, map_batches, stored
+from funnelcast.runtime import Batches, map_batches, stored, stores_result, union_all
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
-# How a block repeats: not at all, on some pages, in a slot that holds little else, or on most pages of the host.
-_OWN, _SHARED, _STOCK, _TEMPLATE = range(4)
-
-
-@dataclass(frozen=True)
-class BoilerplateRules:
-    """When repetition marks a block as boilerplate.
-
-    A block repeats if runs of ``min_run`` tokens cover ``min_coverage`` of its words. Articles do quote each other,
-    so a paragraph of the article's body goes only if ``template_share`` of the host's pages have it, and at least
-    ``min_template_pages``. Pages without ``min_own_words`` of their own, or a fifth of their text, may be copies of
-    one article; they are cleaned like all others, but are no evidence of a template.
-    """
-
-    min_run: int = 8
-    min_coverage: float = 0.8
-    template_share: float = 0.7
-    min_template_pages: int = 4
-    min_own_words: int = 30
-    shard_pages: int = 256
-    shard_bytes: int = 4 << 20
+# No real host has this name.
+_NO_URL = "/"
 
 
 def extract_main_text(
@@ -65,41 +46,49 @@ def extract_main_text(
         F.col(id_column).alias("id"),
         F.col(url_column).cast("string").alias("url"),
         F.make_valid_utf8(F.col(html_column).cast("string")).alias("html"),
-    ).withColumn("host", F.regexp_extract(F.lower("url"), _HOST, 1))
-    n_shards = f"ceil(greatest(count(*) / {rules.shard_pages}, sum(octet_length(html)) / {rules.shard_bytes}))"
-    large_hosts = stored(rows.groupBy("host").agg(F.expr(f"{n_shards} AS n_shards")).where("n_shards > 1"))
-    shard = fingerprint("host", F.expr("pmod(xxhash64(id, url), n_shards)"))
-    dealt = join_lookup(rows, large_hosts, ["host"]).select(shard.alias("shard"), "id", "url", "html")
-
-    def extract(batches: Batches) -> Batches:
-        for shard_rows in groups(batches, "shard"):
-            for portion in _portions(shard_rows, 2 * rules.shard_bytes):
-                texts = main_texts(portion["html"].to_pylist(), rules)
-                yield portion.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-    shards = dealt.repartition("shard").sortWithinPartitions("shard", "id", "url")
-    extracted = map_batches(shards, extract, f"id {type_of(rows, 'id')}, url string, text string")
+    ).withColumn("host", F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(_NO_URL)))
+    hosts = rows.groupBy("host").agg(F.count("*").alias("n_pages"), F.sum(F.octet_length("html")).alias("n_bytes"))
+    large_hosts = stored(hosts.where(f"n_pages > {rules.shard_pages} OR n_bytes > {rules.shard_bytes}"))
+    small, large = (join_lookup(rows, large_hosts, ["host"], how) for how in ("left_anti", "left_semi"))
+
+    def extract_hosts(batches: Batches) -> Batches:
+        for parts in groups(batches, "shard"):
+            host = pa.concat_batches(list(parts))
+            yield _with_texts(host, main_texts(host["html"].to_pylist(), rules))
+
+    def extract_pages(batches: Batches) -> Batches:
+        for batch in slices(batches, "html"):
+            yield _with_texts(batch, list(map(_main_text, batch["html"].to_pylist(), batch["kinds"].to_pylist())))
+
+    schema = f"id {type_of(rows, 'id')}, url string, text string"
+    shards = small.select(fingerprint("host").alias("shard"), "id", "url", "html")
+    extracted = map_batches(shards.repartition("shard").sortWithinPartitions("shard"), extract_hosts, schema)
+    n_large, n_bytes = large_hosts.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
+    if n_large:
+        large = large.withColumn("page", fingerprint("host", "html"))
+        kinds = stores_result(repeated_blocks)(large, n_bytes, rules)
+        marked, unmarked = split_by_filter(large, F.col("page"), kinds.select("page"))
+        judged = union_all(join_lookup(marked, kinds, ["page"]), unmarked).select("id", "url", "html", "kinds")
+        extracted = union_all(extracted, map_batches(judged, extract_pages, schema))
     return extracted.toDF(id_column, url_column, "text")
 
 
 def main_texts(htmls: Sequence[str | None], rules: BoilerplateRules) -> list[str]:
-    """The main text of each page of one shard."""
+    """The main text of each page of one host."""
     distinct = list(dict.fromkeys(htmls))
     pages = list(map(read_page, distinct))
     texts = ["\n\n".join(_article(page, repeats)) for page, repeats in zip(pages, _classify(pages, rules))]
     return list(map(dict(zip(distinct, texts)).get, htmls))
 
 
-def _portions(batches: Batches, max_bytes: int) -> Batches:
-    """A shard as one batch, or as several if repeated rows, which hash alike, have made it too large."""
-    waiting = []
-    for batch in slices(batches, "html"):
-        waiting.append(batch)
-        if sum(part.nbytes for part in waiting) >= max_bytes:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
+def _main_text(html: str | None, repeated: list[tuple[int, int]] | None) -> str:
+    """The main text of a page, given the number and kind of each block that repeats."""
+    page, kinds = read_page(html), dict(repeated or ())
+    return "\n\n".join(_article(page, [kinds.get(number, OWN) for number in range(len(page.blocks))]))
+
+
+def _with_texts(pages: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+    return pages.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def _classify(pages: Sequence[Page], rules: BoilerplateRules) -> Iterator[list[int]]:
@@ -110,21 +99,19 @@ def _classify(pages: Sequence[Page], rules: BoilerplateRules) -> Iterator[list[i
     repeats = Repeats([block.text for block in blocks], slot_of, page_of, rules.min_run)
 
     words = repeats.n_words * np.array([not block.is_furniture for block in blocks], bool)
-    is_own = repeats.coverage(np.ones(len(pages), bool), 2) < rules.min_coverage
-    own_words, all_words = (np.bincount(page_of, counted, len(pages)) for counted in (words * is_own, words))
-    originals = own_words >= np.clip(all_words / 5, 1, rules.min_own_words)
+    originals = rules.originals(words, repeats.coverage(np.ones(len(pages), bool), 2), page_of, len(pages))
 
     shared = repeats.coverage(originals, 2) >= rules.min_coverage
     slot_shares = np.bincount(slot_of, repeats.n_words * shared) / np.bincount(slot_of, repeats.n_words)
-    most_pages = max(rules.min_template_pages, rules.template_share * originals.sum())
+    most_pages = rules.most_pages(originals.sum())
     kinds = np.select(
         [
             repeats.coverage(originals, most_pages) >= rules.min_coverage,
             shared & (slot_shares[slot_of] >= rules.min_coverage),
             shared,
         ],
-        [_TEMPLATE, _STOCK, _SHARED],
-        _OWN,
+        [TEMPLATE, STOCK, SHARED],
+        OWN,
     )
     return (part.tolist() for part in np.split(kinds, offsets_of(sizes)[1:-1]))
 
@@ -132,7 +119,7 @@ def _classify(pages: Sequence[Page], rules: BoilerplateRules) -> Iterator[list[i
 def _article(page: Page, repeats: list[int]) -> list[str]:
     """The texts of the blocks that lie where most of the page's own text does, and that are not boilerplate."""
     weights = [
-        0 if block.is_furniture or block.is_links or kind >= _STOCK else len(block.text) * (4 if kind == _OWN else 1)
+        0 if block.is_furniture or block.is_links or kind >= STOCK else len(block.text) * (4 if kind == OWN else 1)
         for block, kind in zip(page.blocks, repeats)
     ]
     if not any(weights):
@@ -145,7 +132,7 @@ def _article(page: Page, repeats: list[int]) -> list[str]:
 
     def stays(block: Block, kind: int) -> bool:
         in_body = block.element.tag == "h1" or block.element.is_plain and _holder(block) is body
-        return not block.is_furniture and (kind < _TEMPLATE if in_body else kind < _STOCK and not block.is_links)
+        return not block.is_furniture and (kind < TEMPLATE if in_body else kind < STOCK and not block.is_links)
 
     return [page.blocks[number].text for number in numbers if stays(page.blocks[number], repeats[number])]
 

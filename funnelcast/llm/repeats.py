@@ -1,14 +1,47 @@
 """Long token runs that several pages share, found with a suffix array over their concatenated token streams."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from funnelcast.llm.batches import offsets_of, spans
-from funnelcast.llm.words import split_words
+from funnelcast.llm.words import hash_ngrams, hash_strings, mix, split_words
 
 _TAG_TOKENS = 2
+# How a block repeats: not at all, on some pages, in a slot that holds little else, or on most pages of the host.
+OWN, SHARED, STOCK, TEMPLATE = range(4)
+
+
+@dataclass(frozen=True)
+class BoilerplateRules:
+    """When repetition marks a block as boilerplate.
+
+    A block repeats if runs of ``min_run`` tokens cover ``min_coverage`` of its words. Articles do quote each other,
+    so a paragraph of the article's body goes only if ``template_share`` of the host's pages have it, and at least
+    ``min_template_pages``. Pages without ``min_own_words`` of their own, or a fifth of their text, may be copies of
+    one article; they are cleaned like all others, but are no evidence of a template. One task takes a whole host of
+    up to ``shard_pages`` and ``shard_bytes``; these two change only speed.
+    """
+
+    min_run: int = 8
+    min_coverage: float = 0.8
+    template_share: float = 0.7
+    min_template_pages: int = 4
+    min_own_words: int = 30
+    shard_pages: int = 256
+    shard_bytes: int = 4 << 20
+
+    def originals(self, words: np.ndarray, coverage: np.ndarray, page_of: np.ndarray, n_pages: int) -> np.ndarray:
+        """Which pages are evidence, given each block's words and the share of them that another page has too."""
+        is_own = coverage < self.min_coverage
+        own_words, all_words = (np.bincount(page_of, counted, n_pages) for counted in (words * is_own, words))
+        return own_words >= np.clip(all_words / 5, 1, self.min_own_words)
+
+    def most_pages(self, n_originals: int | np.ndarray) -> float | np.ndarray:
+        """On how many of a host's original pages a run must be to belong to its template."""
+        return np.maximum(self.min_template_pages, self.template_share * n_originals)
 
 
 def suffix_intervals(tokens: np.ndarray, depth: int) -> np.ndarray:
@@ -27,24 +60,38 @@ def suffix_intervals(tokens: np.ndarray, depth: int) -> np.ndarray:
     return ranks
 
 
-class Repeats:
+class Layout:
     """The blocks of some pages as one stream: each block's words, between tokens for its slot in the page.
 
     The slot tokens let a short label count as a long repeat where it stands in the same markup. ``pages`` numbers
     the page of each block, and a token of its own after each page keeps repeats from running into the next.
     """
 
+    def __init__(self, n_words: np.ndarray, pages: np.ndarray, min_run: int) -> None:
+        self.n_words, self._min_run = n_words, min_run
+        self.ends_page = np.diff(pages, append=-1) != 0
+        self.sizes = n_words + 2 * _TAG_TOKENS + self.ends_page
+        self.offsets = offsets_of(self.sizes)
+        self.page_ends = self.offsets[1:][self.ends_page]
+        self.word_places = spans(self.offsets[:-1] + _TAG_TOKENS, n_words)
+
+    def covered(self, starts: np.ndarray) -> np.ndarray:
+        """The share of each block's words that lie in the runs with these starts."""
+        n_started = offsets_of(np.bincount(starts, minlength=self.offsets[-1]))
+        covered = n_started[self.word_places + 1] > n_started[np.maximum(self.word_places + 1 - self._min_run, 0)]
+        return np.diff(offsets_of(covered)[offsets_of(self.n_words)]) / self.n_words
+
+
+class Repeats(Layout):
+    """The suffix array of such a stream."""
+
     def __init__(self, texts: Sequence[str], slots: np.ndarray, pages: np.ndarray, min_run: int) -> None:
         words = split_words(pa.array(texts, pa.string()))
-        self.n_words, self._word_offsets, self._min_run = np.diff(words.offsets), words.offsets, min_run
-        ends_page = np.diff(pages, append=-1) != 0
-        sizes = self.n_words + 2 * _TAG_TOKENS + ends_page
-        offsets = offsets_of(sizes)
-        stream = np.repeat(slots + len(words.vocabulary), sizes)
-        stream[offsets[1:][ends_page] - 1] = stream.max(initial=0) + 1 + pages[ends_page]
-        self._word_places = spans(offsets[:-1] + _TAG_TOKENS, self.n_words)
-        stream[self._word_places] = words.codes
-        self._intervals, self._pages = suffix_intervals(stream, min_run), np.repeat(pages, sizes)
+        super().__init__(np.diff(words.offsets), pages, min_run)
+        stream = np.repeat(slots + len(words.vocabulary), self.sizes)
+        stream[self.page_ends - 1] = stream.max(initial=0) + 1 + pages[self.ends_page]
+        stream[self.word_places] = words.codes
+        self._intervals, self._pages = suffix_intervals(stream, min_run), np.repeat(pages, self.sizes)
         self._repeated = np.flatnonzero(np.bincount(self._intervals)[self._intervals] > 1)
 
     def coverage(self, counted_pages: np.ndarray, min_pages: float) -> np.ndarray:
@@ -52,6 +99,17 @@ class Repeats:
         places, n_pages = self._repeated[counted_pages[self._pages[self._repeated]]], len(counted_pages)
         visits = np.unique(self._intervals[places] * n_pages + self._pages[places])
         starts_run = np.bincount(visits // n_pages, minlength=len(self._intervals))[self._intervals] >= min_pages
-        n_started = offsets_of(starts_run)
-        covered = n_started[self._word_places + 1] > n_started[np.maximum(self._word_places + 1 - self._min_run, 0)]
-        return np.diff(offsets_of(covered)[self._word_offsets]) / self.n_words
+        return self.covered(np.flatnonzero(starts_run))
+
+
+def hash_runs(texts: Sequence[str], slots: np.ndarray, pages: np.ndarray, min_run: int) -> tuple[np.ndarray, ...]:
+    """The page of each run in such a stream, its place in that page, and a hash that is the same in every task."""
+    words = split_words(pa.array(texts, pa.string()))
+    layout = Layout(np.diff(words.offsets), pages, min_run)
+    stream = np.repeat(mix(slots), layout.sizes)
+    stream[layout.word_places] = hash_strings(words.vocabulary)[words.codes]
+    hashes, offsets = hash_ngrams(stream, np.r_[0, layout.page_ends], min_run)
+    counts = np.diff(offsets)
+    columns = np.repeat(pages[layout.ends_page], counts), spans(np.zeros_like(counts), counts), hashes
+    # A page's last run ends in the token that no other page has.
+    return tuple(np.delete(column, offsets[1:] - 1) for column in columns)

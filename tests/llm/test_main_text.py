@@ -103,6 +103,29 @@ def test_every_row_gets_its_article_from_a_host_that_is_split(frame):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
+def test_a_large_host_is_judged_as_a_whole(frame):
+    random = Random(11)
+    articles = [[prose(random, 5), prose(random, 60), prose(random, 40)] for _ in range(600)]
+    # Each advert is on only two pages of the host.
+    adverts = [prose(random, 12) for _ in range(300)] * 2
+    rotating = [
+        f'<div><h1>{headline}</h1><p>{first}</p><div class="c3">{advert}</div><p>{last}</div>'
+        for advert, (headline, first, last) in zip(adverts, articles)
+    ]
+    copied = article(random)
+    mixed = [article(random) + [articles[n % 9][1]] * (n < 20) for n in range(150)] + [copied] * 40
+    mixed += [[edited(random, text, 1, 10_000) for text in copied] for _ in range(100)]
+    broken = ["".join(random.choices(FRAGMENTS + ["word "] * 10, k=random.randrange(40))) for _ in range(300)]
+    hosts = {"a.example": rotating, "b.example": [unmarked_page(blocks, random) for blocks in mixed]}
+    hosts |= {None: [*broken, None], "empty.example": [None] * 300}
+    rows = [(n, url, html) for url, htmls in hosts.items() for n, html in enumerate(htmls)]
+    found = extract_main_text(frame(PAGES, rows).repartition(5)).collect()
+    texts = {url: [row.text for row in sorted(row for row in found if row.url == url)] for url in hosts}
+    assert texts["a.example"] == list(map("\n\n".join, articles))
+    assert texts == {url: main_texts(htmls, RULES) for url, htmls in hosts.items()}
+    assert [row.text for row in extract_main_text(frame(PAGES, rows[-300:])).collect()] == [""] * 300
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2), max_size=60), st.integers(2, 11))
 def test_intervals_are_those_of_the_sorted_suffixes(tokens, depth):
