@@ -32,17 +32,27 @@ ISSUER_PREFIXES = """
 """.split()
 
 _KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
+_NAME = f"(?i:{'|'.join(CREDENTIAL_WORDS)})"
+_ASSIGNMENT = r"[ \t]*+(?:=>|:=|[=:])[ \t]*+"
+# Private keys and bearer tokens are matched by themselves.
+_NOT_WRAPPED = "(?!-----|Bearer )"
+_UNBROKEN = r"""[^\s"',;]{6,}+"""
+_QUOTED = "|".join(rf"{mark}{_NOT_WRAPPED}(?:[^{mark}\\\r\n]|\\.){{6,}}+(?={mark})" for mark in "\"'")
 _CANDIDATES = (
     rf"-----BEGIN {_KEY_LABEL}(?:\s++[A-Za-z0-9+/=]{{16,}}+)*+(?:\s*+[A-Za-z0-9+/=]*+\s*+-----END {_KEY_LABEL})?",
     r":(?<=://[^\s:/@]{1,64}:)[^\s@/]{4,}+(?=@)",
-    rf"""[=:](?<=(?i:{"|".join(CREDENTIAL_WORDS)})["']?[ \t]{{0,3}}[=:])"""
-    r"""[ \t]{0,3}+["']?+(?!-----|Bearer )[^\s"',;]{6,}+""",
-    r"""(?<![A-Za-z0-9])[A-Za-z0-9][\w+/-]{19,}+(?:\.[\w-]{10,}+)*+(?:={1,2}+(?!["']?[A-Za-z0-9]))?""",
+    # The name is left out of the match, because a long name is a match of its own. The cheap tests come first.
+    rf"""(?=[ \t=:])(?<![ \t])(?=[ \t]*+[=:])(?<={_NAME}["']?){_ASSIGNMENT}"""
+    rf"""(?:{_QUOTED}|["']?+{_NOT_WRAPPED}{_UNBROKEN})""",
+    r"(?<![A-Za-z0-9])[A-Za-z0-9][\w+/-]{19,}+(?:\.[\w-]{10,}+)*+"
+    rf"""(?:(?<!{_NAME})={{1,2}}+(?!["']?[A-Za-z0-9]))?""",
 )
 # A private key, the password in a URL, whatever is assigned to a credential's name, or any long unbroken string.
 CANDIDATE = quote("|".join(_CANDIDATES))
 # The part of such a match that only leads up to the value.
-LEAD = quote(r"""^(?:[=:][ \t]*["']?)?""")
+LEAD = quote(rf"""^(?:{_ASSIGNMENT}["']?)?""")
+# What may be a secret by itself inside a quoted value: its first word, or any candidate.
+INNER_CANDIDATE = quote("|".join((f"^{_UNBROKEN}", *_CANDIDATES)))
 CONTEXT_CHARS = 48
 
 
@@ -77,7 +87,7 @@ def feature_array(value: str, before: str, after: str, path: str) -> str:
         # Neighbouring words.
         has(before, rf"(?i)(?:{_any_of(CREDENTIAL_WORDS)})\w*\W*(?:\w+\W+)?$"),
         has(before, rf"(?i)(?:{_any_of(DIGEST_WORDS)})(?:sum|\d*)\W*(?:is\W+)?$"),
-        has(before, r"""[=:]\s*["']$"""),
+        has(before, r"""(?:[=:]|=>)\s*["']$"""),
         has(before, r"://[^\s:/@]+:$"),
         has(f"concat_ws(' ', {before}, {after})", rf"(?i)(?<![.\w])(?:{_any_of(STAND_IN_WORDS)})(?!\.?\w)"),
         # Path.

@@ -17,7 +17,7 @@ from funnelcast.functions.numeric import double
 from funnelcast.functions.sql import array_of, quote
 from funnelcast.llm.lookups import spare_name
 from funnelcast.llm.rewriting import interleave, let, piece_ends
-from funnelcast.llm.secret_features import CANDIDATE, CONTEXT_CHARS, LEAD, feature_array
+from funnelcast.llm.secret_features import CANDIDATE, CONTEXT_CHARS, INNER_CANDIDATE, LEAD, feature_array
 from funnelcast.runtime import stored, temporary_folder
 from funnelcast.sources.schemas import identifier
 
@@ -117,15 +117,27 @@ def review_findings(
 
 def _scan(result: str, forest: SecretForest, text_column: str, path_column: str | None) -> str:
     """SQL for ``result``, which may read ``_text``, its scored ``_candidates``, and the ``_gaps`` around them."""
+    # A quoted value scores as its most suspect part, so that harmless words around a secret do not clear it.
+    inner = let(
+        f"struct(_inner AS value, right(_before || substring_index(_value, _inner, 1), {CONTEXT_CHARS}) AS before)",
+        _inner=f"regexp_replace(_found, {LEAD}, '')",
+    )
+    quoted = "if(right(_lead, 1) IN (char(34), char(39)), _value, '')"
+    inners = f"transform(array_remove(regexp_extract_all({quoted}, {INNER_CANDIDATE}, 0), _value), _found -> {inner})"
+    parts = f"concat(array(struct(_value AS value, _before AS before)), {inners})"
+    features = feature_array("_part.value", "_part.before", "_after", "_row.path")
+    # Blanks that only align a value must not push its name out of the context.
+    short_lead = "regexp_replace(_lead, '[ \\t]+', ' ')"
     candidate = let(
         f"""struct(
             _ends[_at] - length(_value) AS start, length(_value) AS length, _lead AS lead, _value AS value,
             _before AS before, _after AS after, _row.path AS path,
-            {forest.probability(feature_array("_value", "_before", "_after", "_row.path"))} AS score
+            array_max(transform({parts}, _part -> {forest.probability(features)})) AS score
         )""",
-        _lead=f"regexp_extract(_match, {LEAD}, 0)",
+        # Only the colon leads up to the password in a URL, whatever that begins with.
+        _lead=f"if(_match LIKE ':%' AND _gaps[_at + 1] LIKE '@%', ':', regexp_extract(_match, {LEAD}, 0))",
         _value="substr(_match, length(_lead) + 1)",
-        _before=f"right(concat_ws('', get(_matches, _at - 1), _gaps[_at], _lead), {CONTEXT_CHARS})",
+        _before=f"right(concat_ws('', get(_matches, _at - 1), _gaps[_at], {short_lead}), {CONTEXT_CHARS})",
         _after=f"left(_gaps[_at + 1], {CONTEXT_CHARS})",
     )
     path = identifier(path_column) if path_column else "NULL"
