@@ -1,6 +1,6 @@
 """Plain SQL for DuckDB that states what an exact query returns, over views named after the input tables.
 
-It is written for clarity and compares every two documents that share a shingle, so it suits small tables only.
+It is written for clarity and compares every two texts that share a shingle or a term, so it suits small tables only.
 """
 
 NEAR_DUPLICATE_GROUPS = r"""
@@ -49,3 +49,45 @@ SELECT doc_id, n_shingles, min(reached_id) AS component_id
 FROM sizes JOIN reachable USING (document)
 GROUP BY document, doc_id, n_shingles
 """
+
+BEST_BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT false, item_id, text FROM benchmark
+),
+numbered AS MATERIALIZED (SELECT row_number() OVER () AS number, * FROM texts),
+occurrences AS (
+    SELECT number, is_document, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM numbered
+),
+bags AS MATERIALIZED (SELECT number, is_document, id, term, count(*) AS repeats FROM occurrences GROUP BY ALL),
+lengths AS MATERIALIZED (SELECT number, sum(repeats) AS length FROM bags WHERE is_document GROUP BY number),
+corpus AS MATERIALIZED (SELECT count(*) AS n_docs, sum(length) AS n_terms FROM lengths),
+norms AS (SELECT number, 100 - 75 + (75 * length * n_docs) // n_terms AS norm FROM lengths, corpus),
+rarities AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2)::DOUBLE / (2 * count(*) + 1)))::BIGINT AS rarity
+    FROM bags, corpus
+    WHERE is_document
+    GROUP BY term, n_docs
+),
+scores AS (
+    SELECT
+        item.number AS item,
+        item.id AS item_id,
+        doc.id AS doc_id,
+        sum(item.repeats * rarity * ((1000000000 * doc.repeats) // (1000 * doc.repeats + 8 * norm)))::BIGINT AS score
+    FROM bags item
+    JOIN bags doc ON doc.term = item.term AND doc.is_document AND NOT item.is_document
+    JOIN rarities ON rarities.term = doc.term
+    JOIN norms ON norms.number = doc.number
+    GROUP BY item.number, item.id, doc.number, doc.id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
