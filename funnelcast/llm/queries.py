@@ -5,8 +5,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcast.functions.numeric import double
+from funnelcast.functions.sql import array_of
 from funnelcast.llm.bit_codes import build_code_index, nearest_neighbours
 from funnelcast.llm.jaccard import jaccard_groups
+from funnelcast.llm.lexical_search import build_search_index, search
 from funnelcast.llm.main_text import extract_main_text
 from funnelcast.llm.mixing import cycling_weights, plan_mix
 from funnelcast.llm.packing import pack_pieces
@@ -16,7 +19,10 @@ from funnelcast.llm.secret_scan import redact_secrets, train_secret_forest
 from funnelcast.llm.starter_findings import starter_findings
 from funnelcast.llm.suffix_tree import fit_suffix_tree, score_texts
 from funnelcast.llm.surrogates import replace_personal_data
+from funnelcast.llm.token_files import read_token_files, write_token_files
 from funnelcast.llm.tokenizing import cut_pieces
+from funnelcast.llm.whitening import fit_whitening, identity_error, is_finite, with_whitened
+from funnelcast.runtime import scratch_path, stored, working_tables
 
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.funnelcast.surrogates.secret"
@@ -26,6 +32,10 @@ SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 QUALITY_THRESHOLD = 0.5
+END_IN_TOKEN_FILES = 2
+WHITENED_COMPONENTS = 16
+# Embeddings are whitened as whole numbers: so many steps per unit, counted from far below zero.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,6 +126,59 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best by BM25, to see where an item may have leaked."""
+    index = build_search_index(read_table(spark, data_dir, "documents"))
+    found = search(index, read_table(spark, data_dir, "benchmark"), k=10, id_column="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each embedding's first 16 whitened coordinates, one per row, after cutting it to a grid of whole numbers.
+
+    The fit takes each of the ``n`` distinct grid points once, so copies do not bend the axes. ``explained`` is an
+    axis's share of the variance, and ``identity_error`` is measured on the whitened points. ``deviation`` is exactly
+    n squared times a point's squared distance from the mean, or null if that exceeds 64 bits. A vector has no rows
+    if it is null, holds an entry that is null, not finite or beyond the grid, or has an uncommon length.
+    """
+    in_range = f"abs({GRID_STEPS} * double(entry)) < {double(2**62)}"
+    on_grid = f"IF({in_range}, floor({GRID_STEPS} * double(entry)) + {GRID_ORIGIN}, NULL)"
+    embeddings = read_table(spark, data_dir, "embeddings")
+    points = embeddings.selectExpr("vec_id", f"transform(embedding, entry -> {on_grid}) AS point")
+    with working_tables(spark):
+        distinct = stored(points.select("point").distinct().where(is_finite(F.col("point"))))
+        whitening = fit_whitening(distinct, "point", WHITENED_COMPONENTS)
+        error = identity_error(distinct, whitening, "point")
+        entries = distinct.where(F.size("point") == len(whitening.mean)).select(F.posexplode("point"))
+        totals = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+    sums = array_of(("NULL" if total is None else f"{total}L" for total in totals), "BIGINT")
+    gaps = f"zip_with(point, {sums}, (entry, total) -> try_subtract(try_multiply({whitening.n}L, entry), total))"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap))) AS deviation"
+    return (
+        with_whitened(points.selectExpr("*", deviation), whitening, "point", "coordinates")
+        .selectExpr("vec_id", "deviation", "posexplode(coordinates) AS (place, whitened)")
+        .selectExpr(
+            "vec_id",
+            "place + 1 AS component",
+            f"{whitening.n}L AS n",
+            "deviation",
+            "whitened",
+            f"get({array_of(map(double, whitening.explained), 'DOUBLE')}, place) AS explained",
+            f"{double(error)} AS identity_error",
+        )
+    )
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files in the shared folder, and give each one's place and checksum as read back.
+
+    The tokenizer's folder is named by the environment variable ``TOKENIZER_DIR``.
+    """
+    folder, tokenizer = scratch_path(spark, "tokens"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, END_IN_TOKEN_FILES, by_word=True)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a checksum of ``doc_id`` puts the row in a fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
