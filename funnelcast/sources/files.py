@@ -56,6 +56,30 @@ def extent(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def last_modified(spark: SparkSession, path: str) -> int:
+    """When the file, or the list of the folder's entries, last changed, in milliseconds."""
+    system, target = _resolve(spark, path)
+    return system.getFileStatus(target).getModificationTime()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme, so that the catalog does not take it to lie in the warehouse."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
+def rename_to_new(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Give a finished file its final name in one step, unless that is taken. Tells whether it was done."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    return system.mkdirs(target.getParent()) and not system.exists(target) and system.rename(source, target)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller itself has named and made."""
+    system, target = _resolve(spark, path)
+    system.delete(target, True)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of a folder; none if it does not exist."""
     system, target = _resolve(spark, folder)
