@@ -5,11 +5,13 @@ and every resample is made in one pass. Resamples are counted in a fixed number
 row. What the cells lose is measured on the original rows and added back, so intervals surround the exact value.
 """
 
+import math
 from collections import defaultdict
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from funnelcast.functions.sql import named
@@ -20,6 +22,13 @@ from funnelcast.runtime import Batches, concurrently, map_batches
 _METRICS = ["win_rate", *QUALITY]
 _CELLS_PER_LABEL = 64
 _ORIGINAL = 0
+_ROWS_AT_ONCE = 4096
+
+# The increment and the two multipliers of the SplitMix64 generator.
+_GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+# The number of copies for each of 2^16 equally likely draws, by the Poisson distribution with mean 1.
+_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
+_COPIES = np.searchsorted(_AT_MOST, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
 
 def metric_intervals(scored: DataFrame, threshold: float, resamples: int, seed: int) -> DataFrame:
@@ -52,6 +61,14 @@ def metric_intervals(scored: DataFrame, threshold: float, resamples: int, seed:
     )
 
 
+def poisson_copies(draws: np.ndarray, resamples: int) -> np.ndarray:
+    """How often each deal is in each resample. Every 64-bit draw seeds a generator, and all advance together."""
+    bits = draws.view(np.uint64)[:, None] + _GOLDEN * np.arange(math.ceil(resamples / 4), dtype=np.uint64)
+    bits = (bits ^ bits >> 30) * _MIX_1
+    bits = (bits ^ bits >> 27) * _MIX_2
+    return _COPIES[(bits ^ bits >> 31).view(np.uint16)[:, :resamples]]
+
+
 def _cell_edges(scored: DataFrame, threshold: float) -> dict[str, np.ndarray]:
     """Each population's lower cell edges, such that a cell holds little of either label. The threshold is one."""
     levels = scored.groupBy("population", "win_probability").agg(
@@ -71,11 +88,15 @@ def _cell_edges(scored: DataFrame, threshold: float) -> dict[str, np.ndarray]:
 def _count_cells(batches: Batches, edges: dict[str, np.ndarray], resamples: int) -> Batches:
     """A task's weight in every cell, label and resample."""
     totals = {population: np.zeros((len(own), 2, resamples + 1)) for population, own in edges.items()}
-    for batch in batches:
-        for population, score, label, weight, draw in zip(*batch.to_pydict().values()):
-            copies = np.random.default_rng(draw).poisson(size=resamples + 1)
-            copies[_ORIGINAL] = 1
-            totals[population][edges[population].searchsorted(score, "right") - 1, label] += weight * copies
+    for batch in (whole[at : at + _ROWS_AT_ONCE] for whole in batches for at in range(0, len(whole), _ROWS_AT_ONCE)):
+        for population in pc.unique(batch["population"]).to_pylist():
+            rows = batch.filter(pc.equal(batch["population"], population))
+            scores, labels, weights, draws = (column.to_numpy() for column in rows.columns[1:])
+            copies = poisson_copies(draws, resamples + 1)
+            copies[:, _ORIGINAL] = 1
+            slots = 2 * (edges[population].searchsorted(scores, "right") - 1) + labels
+            for slot in np.unique(slots):
+                totals[population][divmod(slot, 2)] += weights[slots == slot] @ copies[slots == slot]
     for population, weights in totals.items():
         cells, labels, numbers = filled = np.nonzero(weights)
         columns = [pa.repeat(population, len(cells)), edges[population][cells], labels, weights[filled], numbers]
