@@ -1,5 +1,8 @@
 """Names and groups of the columns that describe a deal, in the order in which they are published."""
 
+import re
+from zlib import crc32
+
 from pyspark.sql import DataFrame
 
 SUSPECT = "suspect"
@@ -111,17 +114,41 @@ NO_INITIATIVE = "(no initiative)"
 
 FeatureLists = dict[str, tuple[str, ...]]
 
+# The columns that jobs set beside the features, and the words that SQL does not read as the name of one.
+_TAKEN_NAMES = frozenset(
+    """as_of attributions base_value direction export_kind feature_values fold inputs is_gated label left_out margin
+    model model_trained_at raw_score rejection_reason route scenario weight win_probability
+    all case distinct false from interval not null select true""".split()
+)
+
+
+def column_of(feature: str) -> str:
+    """The column that holds a feature in clean rows: its own name if that is plain and free, and else an alias."""
+    if re.fullmatch(r"[a-z][a-z0-9_]*", feature) and feature not in _TAKEN_NAMES:
+        return feature
+    return f"own_{re.sub(r'[^a-z0-9]+', '_', feature.lower())}_{crc32(feature.encode()):08x}"
+
+
+def rate_feature(source: str) -> str:
+    """The feature that stands for a target-encoded column, such as ``account_rate`` for ``account_id``."""
+    return f"{source.removesuffix('_id')}_rate"
+
+
+def peers_column(source: str) -> str:
+    """The column that counts the deals behind that rate."""
+    return column_of(f"{source.removesuffix('_id')}_peers")
+
 
 def categorical(rows: DataFrame, features: FeatureLists) -> FeatureLists:
     """Each model's features that are text in the clean ``rows``."""
-    types = dict(rows.dtypes)
-    return {model: tuple(name for name in names if types.get(name) == "string") for model, names in features.items()}
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    return {model: tuple(name for name in names if column_of(name) in texts) for model, names in features.items()}
 
 
 def numeric(rows: DataFrame, features: FeatureLists) -> FeatureLists:
     """Each model's other features."""
-    types = dict(rows.dtypes)
-    return {model: tuple(name for name in names if types.get(name) != "string") for model, names in features.items()}
+    texts = categorical(rows, features)
+    return {model: tuple(name for name in names if name not in texts[model]) for model, names in features.items()}
 
 
 def every_feature(features: FeatureLists) -> list[str]:

@@ -1,9 +1,12 @@
 """Everything needed to score and explain with one model, independent of the learner that made it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
 
+NODE_COLUMNS = """tree_id int, node_id int, feature string, threshold double, left_categories array<string>,
+    missing_left boolean, left_id int, right_id int, leaf_value double, cover double"""
+
 
 class Node(NamedTuple):
     """A node of a decision tree. Node 0 is the root, and a leaf has no ``feature``.
@@ -34,15 +37,24 @@ class Sigmoid:
 
 @dataclass(frozen=True)
 class Isotonic:
-    """Calibration by a rising curve through the points (``scores``, ``rates``), level beyond them."""
+    """Calibration by a rising curve. Its corners are a table of pages, all but the first listed in ``page_starts``."""
+
+    page_starts: tuple[float, ...]
+    path: str = field(compare=False)
+
+
+@dataclass(frozen=True)
+class Rates:
+    """A table with the win rate of every value of the column ``source``. Any other value gets ``prior``."""
 
-    scores: tuple[float, ...]
-    rates: tuple[float, ...]
+    source: str
+    prior: float
+    path: str = field(compare=False)
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """A trained model. Its size follows from its trees and vocabularies, not from the rows it learned from."""
+    """A trained model. Its size follows from its trees and vocabularies; what grows with the rows stays in tables."""
 
     name: str
     trained_at: datetime
@@ -51,6 +63,7 @@ class Bundle:
     categories: dict[str, tuple[str, ...]]
     nodes: tuple[Node, ...]
     calibrator: Sigmoid | Isotonic | None = None
+    rates: tuple[Rates, ...] = ()
 
 
 Bundles = dict[str, Bundle]

@@ -67,20 +67,14 @@ class _LeafGroup:
         self._splits = list({split.node_id: split for _, path in leaves for split, _, _ in path}.values())
         self._names = list(dict.fromkeys(split.feature for split in self._splits))
         self._inputs = [bundle.features.index(split.feature) for split in self._splits]
-        self._left_codes = [_left_codes(split, bundle) for split in self._splits]
+        self._left_codes = [left_codes(split, bundle) for split in self._splits]
         self.features = [bundle.features.index(name) for name in self._names]
 
     def patterns(self, inputs: np.ndarray) -> np.ndarray:
         patterns = np.zeros(inputs.shape[1], np.uint8)
-        for split, row, left_codes in zip(self._splits, self._inputs, self._left_codes):
-            if left_codes is not None:
-                goes_left = left_codes.take(np.fmin(inputs[row], len(left_codes) - 1).astype(np.intp))
-            elif split.missing_left:
-                goes_left = ~(inputs[row] >= split.threshold)
-            else:
-                goes_left = inputs[row] < split.threshold
+        for split, row, codes in zip(self._splits, self._inputs, self._left_codes):
             patterns += patterns
-            patterns += goes_left.view(np.uint8)
+            patterns += goes_left(split, inputs[row], codes).view(np.uint8)
         return patterns.astype(np.intp)
 
     def mean_value(self) -> float:
@@ -128,8 +122,8 @@ class _LeafGroup:
     def _paths(self) -> tuple[np.ndarray, np.ndarray]:
         """Per leaf and feature: whether each pattern passes its splits, and the share of the cover that does."""
         patterns = np.arange(2 ** len(self._splits))
-        goes_left = (patterns >> np.arange(len(self._splits))[::-1, None] & 1).astype(bool)
-        turns = {split.node_id: {True: left, False: ~left} for split, left in zip(self._splits, goes_left)}
+        lefts = (patterns >> np.arange(len(self._splits))[::-1, None] & 1).astype(bool)
+        turns = {split.node_id: {True: left, False: ~left} for split, left in zip(self._splits, lefts)}
         passes = np.ones((len(self._leaves), len(self._names), len(patterns)), bool)
         shares = np.ones((len(self._leaves), len(self._names), 1))
         for leaf, (_, path) in enumerate(self._leaves):
@@ -163,7 +157,14 @@ def _grouped(leaves: Iterator[Leaf]) -> Iterator[list[Leaf]]:
     yield group
 
 
-def _left_codes(split: Node, bundle: Bundle) -> np.ndarray | None:
+def goes_left(split: Node, values: np.ndarray, codes: np.ndarray | None) -> np.ndarray:
+    """Which values of its feature a split sends left, given its ``left_codes``."""
+    if codes is not None:
+        return codes.take(np.fmin(values, len(codes) - 1).astype(np.intp))
+    return ~(values >= split.threshold) if split.missing_left else values < split.threshold
+
+
+def left_codes(split: Node, bundle: Bundle) -> np.ndarray | None:
     """For a split on a category, whether each code goes left; the last entry is for missing."""
     if split.feature not in bundle.categories:
         return None

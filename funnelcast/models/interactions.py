@@ -12,11 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from funnelcast.columns import every_feature
 from funnelcast.functions.sql import named, tie_key
 from funnelcast.models.bundle import Bundles
 from funnelcast.models.forest import Forest
-from funnelcast.models.scoring import input_matrix
+from funnelcast.models.scoring import input_matrix, model_inputs
 from funnelcast.runtime import Batches, map_batches
 
 _PAIR = ["model_name", "feature_a", "feature_b"]
@@ -25,8 +24,7 @@ _ROWS_AT_ONCE = 4096
 
 def interaction_strengths(rows: DataFrame, bundles: Bundles) -> DataFrame:
     """The weighted mean absolute interaction of every pair of a model's features, ranked among different ones."""
-    features = every_feature({name: bundle.features for name, bundle in bundles.items()})
-    inputs = rows.select("model_name", "sample_weight", *features)
+    inputs = model_inputs(rows, bundles, ["model_name", "sample_weight"])
     schema = "model_name string, feature_a string, feature_b string, absolute double, weight double"
     strongest_first = f"feature_a = feature_b, {tie_key('mean_abs_interaction')} DESC, feature_a, feature_b"
     rank = f"row_number() OVER (PARTITION BY model_name ORDER BY {strongest_first})"

@@ -1,24 +1,29 @@
-"""Applying bundles to rows. One pass serves all models, shuffles nothing, and also works on streams."""
+"""Applying bundles to rows. One pass serves all models and also works on streams.
 
-import json
-from collections.abc import Sequence
+Nothing is shuffled, unless a bundle has rates or a curve in a table that is too large for Spark to broadcast.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from funnelcast.errors import DataQualityError, MissingInputError
-from funnelcast.functions.numeric import clipped_logit, count_below, double, sigmoid
+from funnelcast.columns import column_of
+from funnelcast.errors import MissingInputError
+from funnelcast.functions.numeric import clipped_logit, double, sigmoid
 from funnelcast.functions.sql import by_model
 from funnelcast.models.bundle import Bundle, Bundles, Isotonic, Sigmoid
 from funnelcast.models.forest import Forest
+from funnelcast.models.isotonic import with_curve_value
+from funnelcast.models.rates import with_rates
 from funnelcast.runtime import Batches, map_batches, once_per_worker
-from funnelcast.sources.schemas import require_columns
+from funnelcast.sources.schemas import require_features
 
-# An isotonic curve travels in the query plan. Its corners grow with about the cube root of the rows behind it.
-_MAX_CORNERS = 100_000
+Models = dict[str, tuple[Bundle, Forest]]
 
 _OUTPUT_TYPES = {
     "margin": DoubleType(),
@@ -36,6 +41,25 @@ def score(rows: DataFrame, bundles: Bundles, keep: Sequence[str]) -> DataFrame:
     return with_scores(_apply_trees(rows, bundles, keep, ["margin"]), bundles).drop("margin")
 
 
+def score_routed(rows: DataFrame, bundles: Bundles) -> DataFrame:
+    """``score`` for wide rows of which some have no ``model_name``: all rows and columns stay, those with null scores.
+
+    Only the features travel to Python and only the margins come back.
+    """
+    (rows, features), models = _with_features(rows, bundles), _shared_models(rows, bundles)
+    names = ["model_name", *features]
+
+    def margins(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), names)
+        found = np.full(len(batch), np.nan)
+        for bundle, forest, chosen in _by_model(batch, models()):
+            found[chosen] = forest.apply(input_matrix(batch.filter(chosen), bundle), explain=False)[0]
+        return pa.array(found, from_pandas=True)
+
+    margin = F.arrow_udf(margins, "double")(*names)
+    return with_scores(rows.withColumn("margin", margin), bundles).drop("margin")
+
+
 def explain(rows: DataFrame, bundles: Bundles, keep: Sequence[str], with_values: bool = False) -> DataFrame:
     """Split each row's ``margin`` into a ``base_value`` and ``attributions``, one per feature of its bundle.
 
@@ -56,50 +80,56 @@ def with_scores(rows: DataFrame, bundles: Bundles) -> DataFrame:
 
 def with_calibration(scored: DataFrame, bundles: Bundles) -> DataFrame:
     """Set ``win_probability`` from ``raw_score``. Without a calibrator the two are equal."""
+    curves = {name: bundle.calibrator for name, bundle in bundles.items() if isinstance(bundle.calibrator, Isotonic)}
+    rows = with_curve_value(scored, curves, "_on_curve") if curves else scored
     probability = by_model({name: _calibrated(bundle.calibrator) for name, bundle in bundles.items()})
-    return scored.drop("win_probability").selectExpr("*", f"double({probability}) AS win_probability")
+    return rows.withColumn("win_probability", F.expr(f"double({probability})")).drop("_on_curve")
+
+
+def model_inputs(rows: DataFrame, bundles: Bundles, keep: Sequence[str]) -> DataFrame:
+    """The columns in ``keep``, followed by any others that the bundles' trees read."""
+    rows, features = _with_features(rows, bundles)
+    return rows.selectExpr(*dict.fromkeys([*keep, *features]))
+
+
+def _with_features(rows: DataFrame, bundles: Bundles) -> tuple[DataFrame, list[str]]:
+    """The rows with the rates of encoded columns, and the columns of all features."""
+    rows = with_rates(rows, {name: bundle.rates for name, bundle in bundles.items()})
+    features = {name: bundle.features for name, bundle in bundles.items()}
+    return rows, require_features(rows, features, "the input of the models")
 
 
 def _calibrated(calibrator: Sigmoid | Isotonic | None) -> str:
-    if calibrator is None:
-        return "raw_score"
     if isinstance(calibrator, Sigmoid):
         return sigmoid(f"{double(calibrator.slope)} * {clipped_logit('raw_score')} + {double(calibrator.intercept)}")
-    return _interpolated(calibrator)
+    return "raw_score" if calibrator is None else "_on_curve"
 
 
-def _interpolated(curve: Isotonic) -> str:
-    """SQL for the curve's value at ``raw_score``: straight between its corners, and level beyond them."""
-    if (size := len(curve.scores)) > _MAX_CORNERS:
-        raise DataQualityError(f"an isotonic curve has {size} corners, over {_MAX_CORNERS}; calibrate with a sigmoid")
-    axes = json.dumps([{"x": curve.scores, "y": curve.rates}])
-    corners = f"from_json('{axes}', 'array<struct<x: array<double>, y: array<double>>>')"
-    xs, ys = "_corners.x", "_corners.y"
-    between = f"{ys}[i - 1] + ({ys}[i] - {ys}[i - 1]) * ((raw_score - {xs}[i - 1]) / ({xs}[i] - {xs}[i - 1]))"
-    value = f"CASE i WHEN 0 THEN {ys}[0] WHEN {size} THEN {ys}[i - 1] ELSE least({between}, {ys}[i]) END"
-    at_score = f"transform(array({count_below(xs, 'raw_score', size)}), i -> {value})[0]"
-    return f"transform({corners}, _corners -> {at_score})[0]"
+def _shared_models(rows: DataFrame, bundles: Bundles) -> Callable[[], Models]:
+    return once_per_worker(rows.sparkSession, lambda: {name: (own, Forest(own)) for name, own in bundles.items()})
 
 
 def _apply_trees(rows: DataFrame, bundles: Bundles, keep: Sequence[str], outputs: list[str]) -> DataFrame:
     keep = list(dict.fromkeys(["model_name", *keep]))
-    features = [name for bundle in bundles.values() for name in bundle.features]
-    require_columns(rows.columns, dict.fromkeys(features), "the input of the models")
-    inputs = rows.selectExpr(*dict.fromkeys([*keep, *features]))
+    inputs, models = model_inputs(rows, bundles, keep), _shared_models(rows, bundles)
     schema = StructType([*inputs.schema[: len(keep)], *(StructField(name, _OUTPUT_TYPES[name]) for name in outputs)])
-    models = once_per_worker(rows.sparkSession, lambda: {name: (own, Forest(own)) for name, own in bundles.items()})
     return map_batches(inputs, lambda batches: _apply_to_batches(batches, models(), keep, outputs), schema)
 
 
-def _apply_to_batches(
-    batches: Batches, models: dict[str, tuple[Bundle, Forest]], keep: list[str], outputs: list[str]
-) -> Batches:
+def _by_model(batch: pa.RecordBatch, models: Models) -> Iterator[tuple[Bundle, Forest, np.ndarray]]:
+    """Each model that a batch names, with the mask of its rows."""
+    for name in pc.unique(batch["model_name"]).drop_null().to_pylist():
+        if name not in models:
+            raise MissingInputError(f"no bundle for the model {name!r}")
+        yield *models[name], pc.equal(batch["model_name"], name).fill_null(False).to_numpy(zero_copy_only=False)
+
+
+def _apply_to_batches(batches: Batches, models: Models, keep: list[str], outputs: list[str]) -> Batches:
     for batch in batches:
-        for name in pc.unique(batch["model_name"]).to_pylist():
-            if name not in models:
-                raise MissingInputError(f"no bundle for the model {name!r}")
-            bundle, forest = models[name]
-            rows = batch.filter(pc.equal(batch["model_name"], name))
+        if batch["model_name"].null_count:
+            raise MissingInputError("some rows name no model")
+        for bundle, forest, chosen in _by_model(batch, models):
+            rows = batch.filter(chosen)
             inputs = input_matrix(rows, bundle)
             margins, attributions = forest.apply(inputs, explain="attributions" in outputs)
             columns = [*rows.select(keep).columns, pa.array(margins)]
@@ -114,7 +144,7 @@ def input_matrix(rows: pa.RecordBatch, bundle: Bundle) -> np.ndarray:
     """A batch as a ``Forest`` reads it."""
     inputs = np.empty((len(bundle.features), len(rows)))
     for position, feature in enumerate(bundle.features):
-        column = rows[feature]
+        column = rows[column_of(feature)]
         if feature in bundle.categories:
             column = pc.index_in(column, pa.array(bundle.categories[feature], column.type))
         inputs[position] = column.to_numpy(zero_copy_only=False)

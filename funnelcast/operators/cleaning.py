@@ -1,20 +1,27 @@
 """Turning export rows into model inputs. Training and scoring share every step, and none of them shuffles."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.columns import ACTIVITY_KINDS, CATEGORIES, COUNTS, STAGES, activity_count
+from funnelcast.columns import ACTIVITY_KINDS, CATEGORIES, COUNTS, STAGES, activity_count, column_of
 from funnelcast.functions.deals import model_route, owner_has_left, scoring_age
 from funnelcast.functions.states import state_code
 from funnelcast.functions.text import clean_category, parse_counts
 from funnelcast.operators.history import with_outcome_labels
 from funnelcast.settings import Snapshots
-from funnelcast.sources.schemas import identifier
+from funnelcast.sources.schemas import Schema, identifier
+
+
+def with_own_columns(export: DataFrame, own: Schema | None) -> DataFrame:
+    """Give the user's own columns the names by which clean rows hold them, and tidy those that are text."""
+    if not own:
+        return export
+    renamed = export.withColumnsRenamed({name: column_of(name) for name in own})
+    texts = (column_of(name) for name, declared in own.items() if declared == "string")
+    return renamed.withColumns({column: clean_category(column) for column in texts})
 
 
-def clean_features(export: DataFrame, own_categories: Sequence[str] = ()) -> DataFrame:
+def clean_features(export: DataFrame) -> DataFrame:
     """Make counts numbers, with 0 for gaps and junk, and tidy the categories and the billing state.
 
     Headcount, amount and reachability keep their nulls: not knowing them says something about a deal.
@@ -23,7 +30,7 @@ def clean_features(export: DataFrame, own_categories: Sequence[str] = ()) -> Dat
     as_text = [name for name in COUNTS if types[name] == "string"]
     counts = {name: f"coalesce(nanvl(double({name}), NULL), 0D) AS {name}" for name in COUNTS}
     counts |= {name: f"_counts[{index}] AS {name}" for index, name in enumerate(as_text)}
-    tidied = {name: clean_category(name) for name in (*CATEGORIES, *own_categories)}
+    tidied = {name: clean_category(name) for name in CATEGORIES}
     tidied["billing_state"] = state_code("billing_state")
     if as_text:
         tidied["_counts"] = parse_counts(as_text)
@@ -56,20 +63,20 @@ def with_activity_shares(clean: DataFrame) -> DataFrame:
     )
 
 
-def prepare_closed(export: DataFrame, own_categories: Sequence[str] = ()) -> DataFrame:
+def prepare_closed(export: DataFrame, own: Schema | None = None) -> DataFrame:
     """Clean closed deals and add their derived numbers, outcome type and fiscal quarter."""
     labelled = with_outcome_labels(export.withColumn("is_auto_closed", F.expr("coalesce(is_auto_closed, 0)")))
-    return with_activity_shares(clean_features(labelled, own_categories))
+    return with_activity_shares(clean_features(with_own_columns(labelled, own)))
 
 
-def prepare_open(export: DataFrame, snapshots: Snapshots, own_categories: Sequence[str] = ()) -> DataFrame:
+def prepare_open(export: DataFrame, snapshots: Snapshots, own: Schema | None = None) -> DataFrame:
     """Clean open deals and add their derived numbers, age, ``is_gated`` and, unless gated, ``model_name``."""
     gated = owner_has_left()
-    routed = export.withColumns(
+    routed = with_own_columns(export, own).withColumns(
         {
             "is_gated": gated,
             "model_name": F.when(~gated, model_route()),
             "days_in_suspect": scoring_age(snapshots.max_age_days),
         }
     )
-    return with_activity_shares(clean_features(routed, own_categories))
+    return with_activity_shares(clean_features(routed))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from funnelcast.columns import FeatureLists, every_feature, numeric
+from funnelcast.columns import FeatureLists, column_of, every_feature, numeric
 from funnelcast.functions.numeric import double
 from funnelcast.functions.sql import named, tie_key
 from funnelcast.runtime import Batches, map_batches
@@ -29,7 +29,8 @@ _PARTIAL_SCHEMA = ", ".join(
 def pairwise_correlations(rows: DataFrame, features: FeatureLists) -> DataFrame:
     """``n_rows`` and ``abs_correlation`` of every pair in which both features vary."""
     features = {model: tuple(sorted(names)) for model, names in numeric(rows, features).items() if len(names) > 1}
-    inputs = rows.selectExpr("model_name", *(f"double({name}) AS {name}" for name in every_feature(features)))
+    columns = map(column_of, every_feature(features))
+    inputs = rows.selectExpr("model_name", *(f"double({column}) AS {column}" for column in columns))
     of_pair = f"OVER (PARTITION BY {', '.join(_PAIR)})"
     offsets = (f"mean_{side} - sum(n * mean_{side}) {of_pair} / sum(n) {of_pair} AS offset_{side}" for side in "ab")
     spread_a, spread_b = (f"sqrt(sum(squares_{side} + n * offset_{side} * offset_{side}))" for side in "ab")
@@ -121,7 +122,7 @@ def _partial_moments(batches: Batches, features: FeatureLists) -> Batches:
     so_far: dict[str, _Moments] = {}
     for batch in batches:
         for model, names in features.items():
-            rows = batch.select(names).filter(pc.equal(batch["model_name"], model))
+            rows = batch.select(list(map(column_of, names))).filter(pc.equal(batch["model_name"], model))
             if rows.num_rows:
                 moments = _measure(np.stack([column.to_numpy(zero_copy_only=False) for column in rows.columns]))
                 so_far[model] = _merge(so_far[model], moments) if model in so_far else moments

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from funnelcast.columns import METADATA, FeatureLists, categorical, every_feature, numeric
+from funnelcast.columns import METADATA, FeatureLists, categorical, column_of, every_feature, numeric
 from funnelcast.errors import SettingsError
 from funnelcast.functions.numeric import double, stability_term
 from funnelcast.functions.sql import array_of, by_model, named, quote
@@ -12,7 +12,7 @@ from funnelcast.operators.model_rows import feature_values
 from funnelcast.operators.quantiles import with_value_ranks
 from funnelcast.runtime import union_all
 from funnelcast.settings import Thresholds
-from funnelcast.sources.schemas import require_columns
+from funnelcast.sources.schemas import require_features
 
 _FEATURE = ["model_name", "feature"]
 
@@ -24,9 +24,9 @@ def feature_health(rows: DataFrame, features: FeatureLists, thresholds: Threshol
     """
     texts = categorical(rows, features)
 
-    def counts(name: str) -> str:
-        zeros = "bigint(NULL)" if name in every_feature(texts) else f"count_if({name} = 0)"
-        return f"count({name}) AS n_known, {zeros} AS n_zeros"
+    def counts(column: str) -> str:
+        zeros = "bigint(NULL)" if column in map(column_of, every_feature(texts)) else f"count_if({column} = 0)"
+        return f"count({column}) AS n_known, {zeros} AS n_zeros"
 
     totals = {
         "n_rows": "count(*)",
@@ -86,7 +86,7 @@ def feature_drift(training: DataFrame, serving: DataFrame, features: FeatureList
     Categories are compared value by value, numbers in the deciles of the training rows. A number's decile
     follows from how many training values lie below it, so the cuts themselves are never needed.
     """
-    columns = ["model_name", *every_feature(features)]
+    columns = ["model_name", *require_features(training, features)]
     both = union_all(
         training.selectExpr(*columns, "true AS is_training", "sample_weight"),
         serving.selectExpr(*columns, "false AS is_training", "0D AS sample_weight"),
@@ -119,8 +119,9 @@ def _per_feature(
     rows: DataFrame, features: FeatureLists, measures: Callable[[str], str], totals: Mapping[str, str]
 ) -> DataFrame:
     """The ``measures`` of each feature and the ``totals`` of its model, from one wide aggregate per model."""
-    require_columns(rows.columns, every_feature(features), "the model dataset")
-    entries = [f"struct({quote(name)} AS feature, {measures(name)})" for name in every_feature(features) or ["NULL"]]
+    require_features(rows, features)
+    columns = {name: column_of(name) for name in every_feature(features)} or {"": "NULL"}
+    entries = [f"struct({quote(name)} AS feature, {measures(column)})" for name, column in columns.items()]
     listed = by_model({model: array_of(map(quote, names), "STRING") for model, names in features.items()})
     return (
         rows.groupBy("model_name")

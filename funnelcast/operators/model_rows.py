@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from funnelcast.columns import MODELS, PROSPECT_PLUS, SUSPECT, FeatureLists, categorical, every_feature, numeric
+from funnelcast.columns import MODELS, PROSPECT_PLUS, SUSPECT, FeatureLists, categorical, column_of, every_feature, numeric
 from funnelcast.functions.sql import array_of, by_model, named, quote, quote_all
 from funnelcast.settings import Snapshots
-from funnelcast.sources.schemas import require_columns
+from funnelcast.sources.schemas import require_features
 
 
 def model_rows(closed: DataFrame, snapshots: Snapshots, models: Sequence[str] = MODELS) -> DataFrame:
@@ -45,13 +45,12 @@ def feature_values(rows: DataFrame, features: FeatureLists, keep: Sequence[str]
 
     Statistics for all features of all models then come from one grouped aggregation.
     """
-    require_columns(rows.columns, every_feature(features), "the model dataset")
+    require_features(rows, features)
     texts, numbers = categorical(rows, features), numeric(rows, features)
     names = by_model({model: array_of(map(quote, texts[model] + numbers[model]), "STRING") for model in features})
-    categories = by_model({model: array_of(texts[model], "STRING") for model in features})
-    values = by_model(
-        {model: array_of(["NULL"] * len(texts[model]) + [*numbers[model]], "DOUBLE") for model in features}
-    )
+    categories = by_model({model: array_of(map(column_of, texts[model]), "STRING") for model in features})
+    after_texts = {model: ["NULL"] * len(texts[model]) + [*map(column_of, numbers[model])] for model in features}
+    values = by_model({model: array_of(columns, "DOUBLE") for model, columns in after_texts.items()})
     cells = f"inline(arrays_zip({names}, {categories}, {values})) AS (feature, category, value)"
     return rows.selectExpr("model_name", *keep, cells)
 

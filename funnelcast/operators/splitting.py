@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from fractions import Fraction
 from itertools import accumulate
@@ -38,7 +38,12 @@ def with_period(closed: DataFrame, windows: Windows, only: Sequence[str] = ()) -
 
 
 def with_split(deals: DataFrame, split: Split) -> DataFrame:
-    """Add ``stratum`` and ``split``: 'train' or 'test' in the pool, and the period elsewhere.
+    """Add ``stratum`` and ``split``: 'train' or 'test' in the pool, and the period elsewhere."""
+    return fit_split(deals, split)(deals)
+
+
+def fit_split(deals: DataFrame, split: Split) -> Callable[[DataFrame], DataFrame]:
+    """What adds those two columns to any rows of these deals, however narrow or wide.
 
     Each stratum, a quarter and outcome, gets its exact share of the test deals: those with the lowest
     seeded hashes of their ids. Only the hashes are sorted, to find each stratum's highest test hash. The
@@ -58,9 +63,9 @@ def with_split(deals: DataFrame, split: Split) -> DataFrame:
     last_test_deals = ranked.where(ranked["rank"].isin(last_test_ranks)).collect()
     highest_test_draw = _literal_map({row.stratum: f"{row.draw}L" for row in last_test_deals}, "BIGINT")
 
-    return deals.selectExpr("*", f"IF(period = 'pool', {stratum_of}[{_CELL}], NULL) AS stratum").selectExpr(
-        "*", f"IF(period = 'pool', IF({draw} <= {highest_test_draw}[stratum], 'test', 'train'), period) AS split"
-    )
+    stratum = f"IF(period = 'pool', {stratum_of}[{_CELL}], NULL) AS stratum"
+    side = f"IF(period = 'pool', IF({draw} <= {highest_test_draw}[stratum], 'test', 'train'), period) AS split"
+    return lambda rows: rows.selectExpr("*", stratum).selectExpr("*", side)
 
 
 def deal_folds(deals: DataFrame, folds: int, seed: int) -> DataFrame:

@@ -18,14 +18,11 @@ def valid_rows(export: DataFrame, kind: str, repeated: DataFrame) -> DataFrame:
     return export.where(_LABEL_IS_USABLE[kind]).join(repeated, "opportunity_id", "left_anti")
 
 
-def rejected_rows(export: DataFrame, kind: str, repeated: DataFrame) -> DataFrame:
-    """All other rows, with a ``rejection_reason``. No copy of a repeated deal is trusted."""
-    reason = f"concat_ws(', ', _repeated, IF({_LABEL_IS_USABLE[kind]}, NULL, 'bad_label'))"
-    return (
-        export.join(repeated.selectExpr("opportunity_id", "'repeated_id' AS _repeated"), "opportunity_id", "left")
-        .where(f"_repeated IS NOT NULL OR NOT {_LABEL_IS_USABLE[kind]}")
-        .selectExpr("* EXCEPT (_repeated)", f"{reason} AS rejection_reason")
-    )
+def with_rejection_reason(export: DataFrame, kind: str, repeated: DataFrame) -> DataFrame:
+    """Every row, with a ``rejection_reason`` unless it is valid. No copy of a repeated deal is trusted."""
+    reasons = f"concat_ws(', ', _repeated, IF({_LABEL_IS_USABLE[kind]}, NULL, 'bad_label'))"
+    marked = export.join(repeated.selectExpr("opportunity_id", "'repeated_id' AS _repeated"), "opportunity_id", "left")
+    return marked.selectExpr("* EXCEPT (_repeated)", f"nullif({reasons}, '') AS rejection_reason")
 
 
 def validation_summary(exports: dict[str, DataFrame]) -> DataFrame:

@@ -5,11 +5,12 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import cache
 from itertools import count, product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelcast.columns import KNOWN_COLUMNS, FeatureLists
+from funnelcast.columns import FeatureLists
 from funnelcast.errors import DataQualityError, MissingInputError
 from funnelcast.functions.sql import quote, quote_all
 from funnelcast.models.bundle import Bundles
@@ -17,14 +18,16 @@ from funnelcast.operators.cleaning import prepare_closed, prepare_open
 from funnelcast.operators.model_rows import model_rows, only_models
 from funnelcast.operators.ordering import sort_stored
 from funnelcast.operators.splitting import with_period
-from funnelcast.operators.validation import rejected_rows, repeated_ids, valid_rows
+from funnelcast.operators.validation import repeated_ids, valid_rows, with_rejection_reason
 from funnelcast.runtime import checkpoint, concurrently, for_each, shared_folder, stored
 from funnelcast.settings import Settings
 from funnelcast.sources import files
 from funnelcast.sources.bundles import bundles_from_table, load_bundles
 from funnelcast.sources.csv_files import write_csv
 from funnelcast.sources.logs import AppendLog, require_plain_name
-from funnelcast.sources.schemas import EXPORTS, Schema, conform, require_columns, with_id_type
+from funnelcast.sources.releases import Releases
+from funnelcast.sources.schemas import EXPORTS, TABLES, Schema, conform, require_columns, with_id_type
+from funnelcast.sources.store import STORE_TABLES, current_store, open_table
 from funnelcast.sources.tables import (
     land_csv,
     open_source,
@@ -39,6 +42,11 @@ from funnelcast.sources.tables import (
 log = logging.getLogger(__name__)
 
 
+def dataset_releases(spark: SparkSession, output_dir: str) -> Releases:
+    """The model datasets of an output folder. A release is one table, partitioned by model and split."""
+    return Releases(spark, f"{output_dir}/datasets", "the model datasets")
+
+
 class Run:
     """The inputs of a job, from the tables or, where ``settings.reuse`` says so, from earlier jobs' output.
 
@@ -64,6 +72,8 @@ class Run:
         self._exports: dict[str, DataFrame] = {}
         self._screened: dict[str, tuple[DataFrame, DataFrame]] = {}
         self._quarantined: set[str] = set()
+        # Looked up once, so that a run never mixes the tables of two versions.
+        self._store = cache(lambda: current_store(spark, settings.store_dir))
 
     def reuses(self, name: str) -> bool:
         """Whether the named input is to be read from the output folder."""
@@ -83,17 +93,20 @@ class Run:
         """An input table, held to its declared schema."""
         if name == "prediction_log" and self.reuses("log"):
             return self.prediction_log.read()
+        if name in STORE_TABLES and self.settings.store_dir:
+            schema = with_id_type(TABLES[name], self.settings.id_type)
+            return conform(open_table(self.spark, self._store(), name), schema, name)
         return read_source(self.spark, self.data_dir, name, self.settings)
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several input tables, whose schemas are checked side by side."""
+        if self.settings.store_dir and STORE_TABLES.keys() & set(names):
+            self._store()
         return list(for_each(names, self.table).values())
 
     def export_schema(self, kind: str) -> Schema:
         """The columns of the 'closed' or the 'open' export, with any further ones that the features name."""
-        roles = self.settings.features
-        own = {name: "double" for name in roles.in_use if name not in KNOWN_COLUMNS}
-        return own | dict.fromkeys(roles.own_categories, "string") | with_id_type(EXPORTS[kind], self.settings.id_type)
+        return self.settings.own_columns | with_id_type(EXPORTS[kind], self.settings.id_type)
 
     def export(self, kind: str) -> DataFrame:
         """An export as delivered."""
@@ -106,30 +119,38 @@ class Run:
         if self.settings.strict:
             self.quarantine(kind)
         export, repeated = self._screen(kind)
-        valid, path = valid_rows(export, kind, repeated), self._scanned_path(kind)
-        return spread(valid, path, "opportunity_id") if path else valid
+        return self._spread(valid_rows(export, kind, repeated), kind)
 
-    def quarantine(self, kind: str) -> None:
-        """Set an export's invalid rows aside with their reasons; warn about them or, in strict mode, stop."""
-        if kind in self._quarantined:
-            return
+    def checked_export(self, kind: str) -> DataFrame:
+        """Every row of an export, with a ``rejection_reason`` unless it is valid."""
         export, repeated = self._screen(kind)
+        return self._spread(with_rejection_reason(export, kind, repeated), kind)
+
+    def quarantine(self, kind: str) -> None:
+        """Find an export's invalid rows and ``set_aside`` them, once."""
+        if kind not in self._quarantined:
+            export, repeated = self._screen(kind)
+            self.set_aside(kind, with_rejection_reason(export, kind, repeated).where("rejection_reason IS NOT NULL"))
+            self._quarantined.add(kind)
+
+    def set_aside(self, kind: str, rejected: DataFrame, n_rows: int | None = None) -> None:
+        """Write an export's invalid rows with their reasons; warn about them or, in strict mode, stop."""
         folder = self.path("quarantine", f"{kind}_export")
-        if rejected := write_table(rejected_rows(export, kind, repeated), folder).count():
-            message = f"{rejected} rows of the {kind} export are invalid; see {folder}"
+        written = write_table(rejected, folder)
+        if n_rows := written.count() if n_rows is None else n_rows:
+            message = f"{n_rows} rows of the {kind} export are invalid; see {folder}"
             if self.settings.strict:
                 raise DataQualityError(message)
             log.warning(message)
-        self._quarantined.add(kind)
 
     def closed_deals(self, *periods: str) -> DataFrame:
         """The valid closed deals of the given periods, or of all, clean and with their ``period``."""
         dated = with_period(self.valid_export("closed"), self.settings.windows, periods)
-        return prepare_closed(dated, self.settings.features.own_categories)
+        return prepare_closed(dated, self.settings.own_columns)
 
     def open_deals(self) -> DataFrame:
         """The valid open deals, clean, gated and routed."""
-        return prepare_open(self.valid_export("open"), self.settings.snapshots, self.settings.features.own_categories)
+        return prepare_open(self.valid_export("open"), self.settings.snapshots, self.settings.own_columns)
 
     def model_rows(self, *splits: str) -> DataFrame:
         """The model rows of the given splits, or of all. Without prepared datasets, ``split`` is the period."""
@@ -137,10 +158,15 @@ class Run:
         if not self.reuses("datasets"):
             deals = self.closed_deals(*splits).selectExpr("*", "period AS split")
             return model_rows(deals, self.settings.snapshots, models)
-        for model, split in product(models, splits):
-            part = part_folder(self.path("datasets"), {"model_name": model, "split": split})
+        return only_models(self.datasets(*splits), models)
+
+    def datasets(self, *splits: str) -> DataFrame:
+        """The rows of both models in the given splits, or in all, as they were last prepared."""
+        folder = dataset_releases(self.spark, self.path()).get().path
+        for model, split in product(self.settings.models, splits):
+            part = part_folder(folder, {"model_name": model, "split": split})
             files.require(self.spark, part, f"the {split} dataset of {model}")
-        rows = only_models(read_table(self.spark, self.path("datasets"), "the model datasets"), models)
+        rows = read_table(self.spark, folder, "the model datasets")
         return rows.where(f"split IN ({quote_all(splits)})") if splits else rows
 
     def configured_features(self) -> FeatureLists:
@@ -213,6 +239,10 @@ class Run:
             both = read_source(self.spark, self.data_dir, "deal_exports", self.settings, with_kind)
         return both.where(f"export_kind = {quote(kind)}").drop("export_kind")
 
+    def _spread(self, rows: DataFrame, kind: str) -> DataFrame:
+        path = self._scanned_path(kind)
+        return spread(rows, path, "opportunity_id") if path else rows
+
     def _scanned_path(self, kind: str) -> str | None:
         """The files of an export, if jobs scan them as they lie."""
         if self._given_exports is not None:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,16 +10,16 @@ from funnelcast.columns import MODELS
 from funnelcast.errors import MissingInputError
 from funnelcast.functions.sql import named
 from funnelcast.models.bundle import Bundles
-from funnelcast.models.scoring import score
-from funnelcast.operators import score_reports
+from funnelcast.models.scoring import score, score_routed
+from funnelcast.operators import routing, score_reports
 from funnelcast.operators.model_rows import only_models
 from funnelcast.operators.ordering import with_rank
 from funnelcast.operators.scenarios import scenario_effects, with_scenarios
 from funnelcast.plans.run import ResumableRun, Run
 from funnelcast.runtime import checkpoint, concurrently
 from funnelcast.settings import DEFAULTS, Settings
-from funnelcast.sources import files
-from funnelcast.sources.csv_files import read_csv, write_csv
+from funnelcast.sources.csv_files import write_csv
+from funnelcast.sources.releases import Release, Releases
 from funnelcast.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -27,8 +28,9 @@ log = logging.getLogger(__name__)
 def score_open_deals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Gate, route and score every open deal, best first.
 
-    Writes the features with their scores to ``scored``, ``reports/scores`` and ``reports/alerts``, sets repeated
-    ids aside in ``quarantine/open_export``, and appends to ``prediction_log``.
+    Publishes a release of ``scored`` that holds ``deals``, the features and scores of each route, and the CSV files
+    ``scores`` and ``alerts``. A run that fails leaves the last release in force. Sets repeated ids aside in
+    ``quarantine/open_export``, and appends to ``prediction_log``.
     """
     run = ResumableRun(spark, data_dir, settings, "scoring")
     ranked = scoring_steps(run)
@@ -36,20 +38,34 @@ def score_open_deals(spark: SparkSession, data_dir: str, settings: Settings = DE
     return ranked
 
 
+def scoring_releases(spark: SparkSession, output_dir: str) -> Releases:
+    """The scoring runs of an output folder. The notes of a release count the rows of each route."""
+    return Releases(spark, f"{output_dir}/scored", "the scored open deals")
+
+
 def scoring_steps(run: ResumableRun) -> DataFrame:
     """The steps of ``score_open_deals``. Returns the ranked scores."""
-    run.step("score", lambda: _store_scores(run))
-    scored = _stored_scores(run)
 
-    def publish_ranking() -> DataFrame:
-        ranked = with_rank(_sheet(run, scored), score_reports.BEST_FIRST)
-        run.step("publish_scores", lambda: write_csv(ranked, run.path("reports", "scores")))
-        return ranked
+    @cache
+    def routed(folder: str) -> DataFrame:
+        return _routed_deals(run, folder)
 
-    def log_scores() -> None:
-        run.prediction_log.append(score_reports.log_rows(scored, run.settings.today), run.id)
+    @cache
+    def ranked(folder: str) -> DataFrame:
+        return with_rank(_sheet(run, routing.scored(routed(folder))), score_reports.BEST_FIRST)
+
+    def write(folder: str) -> dict[str, int]:
+        counts, deals = _write_routes(run, folder), routed(folder)
+        concurrently(
+            lambda: write_csv(ranked(folder), f"{folder}/scores"),
+            lambda: write_csv(score_reports.alerts(routing.gated(deals), run.settings.today), f"{folder}/alerts"),
+            lambda: run.set_aside("open", routing.rejected(deals), counts[routing.REJECTED]),
+        )
+        return counts
 
-    return concurrently(publish_ranking, lambda: run.step("log_scores", log_scores))[0]
+    folder = scoring_releases(run.spark, run.path()).publish(write, run.id).path
+    run.prediction_log.append(score_reports.log_rows(routing.scored(routed(folder)), run.settings.today), run.id)
+    return ranked(folder)
 
 
 def published_scores(run: Run) -> DataFrame:
@@ -57,7 +73,7 @@ def published_scores(run: Run) -> DataFrame:
 
     A job that was given no folder has nothing to read, and first scores the deals into a folder of its own.
     """
-    return _stored_scores(run) if run.settings.output_dir else _store_scores(run)
+    return routing.scored(_routed_deals(run, _published(run).path))
 
 
 def reassignment_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,13 +99,10 @@ def publish_priority_list(run: Run, sheet: DataFrame) -> DataFrame:
 def summarize_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise a published scoring run by score bucket, model and stage. Writes ``reports/priority_list``."""
     run = Run(spark, data_dir, settings)
-    sheet, alerts = _sheet(run, published_scores(run)), run.path("reports", "alerts")
-    scored, gated, _ = concurrently(
-        sheet.count,
-        lambda: read_csv(spark, alerts, {"alert": "string"}).count() if files.exists(spark, alerts) else 0,
-        lambda: publish_priority_list(run, sheet),
-    )
-    return score_reports.score_summary(sheet, scored, gated)
+    release = _published(run)
+    sheet = _sheet(run, routing.scored(_routed_deals(run, release.path)))
+    publish_priority_list(run, sheet)
+    return score_reports.score_summary(sheet, sum(map(release.notes.get, MODELS)), release.notes[routing.GATED])
 
 
 def segment_risk_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -163,27 +176,38 @@ def _sheet(run: Run, scored: DataFrame) -> DataFrame:
     return score_reports.score_sheet(scored, run.settings.thresholds.win_probability)
 
 
-def _stored_scores(run: Run) -> DataFrame:
-    return read_table(run.spark, run.path("scored"), "the scored open deals")
+def _published(run: Run) -> Release:
+    releases = scoring_releases(run.spark, run.path())
+    if run.settings.output_dir:
+        return releases.get()
+    release = releases.publish(partial(_write_routes, run), run.id)
+    if n_rejected := release.notes[routing.REJECTED]:
+        run.set_aside("open", routing.rejected(_routed_deals(run, release.path)), n_rejected)
+    return release
+
+
+def _routed_deals(run: Run, folder: str) -> DataFrame:
+    return read_table(run.spark, f"{folder}/deals", "the scored open deals")
 
 
 def _current_scores(run: Run) -> DataFrame:
     """The stored scores if they are reused, and else scores computed on the way, without their features."""
     if run.reuses("scores"):
-        return _stored_scores(run)
+        return published_scores(run)
     bundles, deals = _bundles_and_deals(run)
     return _score_ungated(deals, bundles, [*score_reports.SCORE_DETAILS, *score_reports.QUEUE_FLAGS])
 
 
-def _store_scores(run: Run) -> DataFrame:
-    """Send each open row to exactly one of the scored table, the alerts and the quarantine."""
-    bundles, deals = _bundles_and_deals(run)
-    scored, *_ = concurrently(
-        lambda: write_table(_score_ungated(deals, bundles, deals.columns), run.path("scored"), {"model_name": MODELS}),
-        lambda: write_csv(score_reports.alerts(deals, run.settings.today), run.path("reports", "alerts")),
-        lambda: run.quarantine("open"),
+def _write_routes(run: Run, folder: str) -> dict[str, int]:
+    """Clean, route and score the open export in its only full scan, which also counts the rows of each route."""
+    settings = run.settings
+    bundles, deals = concurrently(
+        lambda: run.available_bundles(MODELS),
+        lambda: routing.with_routes(run.checked_export("open"), settings.snapshots, settings.own_columns),
     )
-    return scored
+    scored, counts = routing.counted(score_routed(deals, require_routed_bundles(bundles, deals)))
+    write_table(scored, f"{folder}/deals", {"route": MODELS})
+    return counts()
 
 
 def _score_ungated(deals: DataFrame, bundles: Bundles, keep: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from funnelcast.columns import (
     SUSPECT_EXTRAS,
     TEXTS,
     every_feature,
+    rate_feature,
 )
 from funnelcast.errors import SettingsError
 
@@ -129,6 +130,30 @@ class Features:
         return [name for name in self.in_use if name in self.categories and name not in TEXTS]
 
 
+@dataclass(frozen=True)
+class TargetEncoding:
+    """Columns with too many values for a vocabulary. Every model reads each one's win rate in its place.
+
+    A value's rate is drawn towards the overall one as if by ``smoothing`` more deals. Train deals are divided into
+    ``folds``, and get their rates from the other folds.
+    """
+
+    columns: tuple[str, ...] = ()
+    folds: int = 5
+    smoothing: float = 10.0
+
+    def __post_init__(self) -> None:
+        if self.folds < 2 or self.smoothing <= 0:
+            raise SettingsError("target encoding needs at least two folds and a positive smoothing")
+        if leaked := sorted(METADATA.intersection(self.columns) - {"account_id", "initiative"}):
+            raise SettingsError(f"these columns cannot be encoded: {', '.join(leaked)}")
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The features that stand for the columns."""
+        return tuple(map(rate_feature, self.columns))
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Size of a boosted-tree model."""
@@ -173,6 +198,7 @@ class Settings:
             the tables: any of ``REUSABLE``.
         exports_dir: A folder with CSV exports named ``closed.csv`` and ``open.csv``, read instead
             of the table ``deal_exports``.
+        store_dir: The folder of a CRM store, read instead of the four tables that it holds.
         source_format: Format of the tables. With ``catalog``, the folder is a database name.
         id_type: ``bigint`` or ``string``.
         models: The models to train, measure or explain.
@@ -189,6 +215,7 @@ class Settings:
     output_dir: str | None = None
     reuse: tuple[str, ...] = ()
     exports_dir: str | None = None
+    store_dir: str | None = None
     source_format: str = "parquet"
     id_type: str = "bigint"
     models: tuple[str, ...] = MODELS
@@ -203,6 +230,7 @@ class Settings:
     snapshots: Snapshots = Snapshots()
     split: Split = Split()
     features: Features = Features()
+    encoding: TargetEncoding = TargetEncoding()
     boosting: Boosting = Boosting()
     trial_boosting: Boosting = Boosting(trees=20, learning_rate=0.25)
     thresholds: Thresholds = Thresholds()
@@ -219,6 +247,15 @@ class Settings:
             raise SettingsError("name at least one model")
         if self.reuse and not self.output_dir:
             raise SettingsError("reuse needs the output_dir that earlier jobs wrote to")
+        if len(set(self.encoding.features) - set(self.features.in_use)) < len(self.encoding.columns):
+            raise SettingsError(f"the rates {', '.join(self.encoding.features)} need names that no other feature has")
+
+    @property
+    def own_columns(self) -> dict[str, str]:
+        """The type of each export column that the models read and the library does not know."""
+        numbers = {name: "double" for name in self.features.in_use if name not in KNOWN_COLUMNS}
+        encoded = [name for name in self.encoding.columns if name not in KNOWN_COLUMNS]
+        return dict.fromkeys(encoded, "string") | numbers | dict.fromkeys(self.features.own_categories, "string")
 
 
 DEFAULTS = Settings()

@@ -1,14 +1,20 @@
-"""Model bundles as Parquet: one row per model, readable by any engine and free of pickled code."""
+"""Model bundles as Parquet: one row per model, readable by any engine and free of pickled code.
 
-from collections.abc import Sequence
+Each model has its own ``Releases``. A release holds that row in ``bundle``, and beside it the parts that grow with
+the training data: an isotonic ``curve``, and the ``rates`` of encoded columns. They are replaced together.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelcast.errors import DataQualityError
 from funnelcast.functions.sql import quote_all
-from funnelcast.models.bundle import Bundle, Bundles, Isotonic, Node, Sigmoid
-from funnelcast.runtime import collect_bounded, for_each, local_frame
-from funnelcast.sources import files
+from funnelcast.models.bundle import NODE_COLUMNS, Bundle, Bundles, Isotonic, Node, Rates, Sigmoid
+from funnelcast.runtime import for_each, local_frame
+from funnelcast.sources.releases import Releases
 from funnelcast.sources.schemas import require_columns
 
 _REQUIRED = {
@@ -19,40 +25,51 @@ _REQUIRED = {
     "categories": "array<struct<feature string, known array<string>>>",
     "calibration_slope": "double",
     "calibration_intercept": "double",
-    "nodes": """array<struct<tree_id int, node_id int, feature string, threshold double, left_categories array<string>,
-        missing_left boolean, left_id int, right_id int, leaf_value double, cover double>>""",
+    "nodes": f"array<struct<{NODE_COLUMNS}>>",
 }
-_ISOTONIC = {"calibration_scores": "array<double>", "calibration_rates": "array<double>"}
-_DDL = ", ".join(f"{name} {declared}" for name, declared in (_REQUIRED | _ISOTONIC).items())
+_OF_TABLES = {"calibration_page_starts": "array<double>", "rates": "array<struct<source string, prior double>>"}
+_DDL = ", ".join(f"{name} {declared}" for name, declared in (_REQUIRED | _OF_TABLES).items())
 
 
 def bundles_from_table(table: DataFrame, names: Sequence[str]) -> Bundles:
-    """Those of the named bundles that the table holds."""
+    """Those of the named bundles that a table of models holds."""
     require_columns(table.columns, _REQUIRED, "the table of models")
-    rows = collect_bounded(table.where(f"model_name IN ({quote_all(names)})"), len(names), "rows for these models")
-    found = {row.model_name: _from_record(row.asDict()) for row in rows}
-    return {name: found[name] for name in names if name in found}
+    return _collect(table.selectExpr(*_REQUIRED), dict.fromkeys(names, ""))
 
 
 def load_bundles(spark: SparkSession, folder: str, names: Sequence[str]) -> Bundles:
-    """Those of the named bundles that ``save_bundles`` has written to ``folder``."""
-    saved = [f"{folder}/{name}" for name in names if files.is_complete(spark, f"{folder}/{name}")]
-    return bundles_from_table(spark.read.schema(_DDL).parquet(*saved), names) if saved else {}
+    """Those of the named bundles that ``save_bundles`` has written to ``folder``, each as it was last saved whole."""
+    saved = {name: release.path for name in names if (release := Releases(spark, f"{folder}/{name}").current())}
+    rows = [f"{path}/bundle" for path in saved.values()]
+    return _collect(spark.read.schema(_DDL).parquet(*rows), saved) if saved else {}
 
 
 def save_bundles(spark: SparkSession, bundles: Bundles, folder: str) -> None:
-    """Save each bundle under its name, replacing an earlier one and leaving other models alone."""
+    """Save each bundle under its name, replacing an earlier one in one step and leaving other models alone."""
+
+    def write(bundle: Bundle, path: str) -> None:
+        local_frame(spark, [_to_record(bundle)], _DDL).write.parquet(f"{path}/bundle")
+        if isinstance(bundle.calibrator, Isotonic):
+            spark.read.parquet(bundle.calibrator.path).write.parquet(f"{path}/curve")
+        for number, rates in enumerate(bundle.rates):
+            spark.read.parquet(rates.path).write.parquet(f"{path}/rates/{number}")
+
+    for_each(bundles, lambda name: Releases(spark, f"{folder}/{name}").publish(partial(write, bundles[name])))
 
-    def save(name: str) -> None:
-        local_frame(spark, [_to_record(bundles[name])], _DDL).write.mode("overwrite").parquet(f"{folder}/{name}")
 
-    for_each(bundles, save)
+def _collect(table: DataFrame, paths: Mapping[str, str]) -> Bundles:
+    """The bundles of the models in ``paths``, which says where each one's tables lie."""
+    records = table.where(f"model_name IN ({quote_all(paths)})").limit(len(paths) + 1).toArrow().to_pylist()
+    found = {record["model_name"]: record for record in records}
+    if len(found) < len(records):
+        raise DataQualityError("found more than one row for a model")
+    return {name: _from_record(found[name], path) for name, path in paths.items() if name in found}
 
 
-def _from_record(record: dict[str, Any]) -> Bundle:
+def _from_record(record: dict[str, Any], path: str) -> Bundle:
     calibrator = None
-    if record.get("calibration_scores"):
-        calibrator = Isotonic(tuple(record["calibration_scores"]), tuple(record["calibration_rates"]))
+    if record.get("calibration_page_starts") is not None:
+        calibrator = Isotonic(tuple(record["calibration_page_starts"]), f"{path}/curve")
     elif record["calibration_slope"] is not None:
         calibrator = Sigmoid(record["calibration_slope"], record["calibration_intercept"])
     return Bundle(
@@ -60,9 +77,10 @@ def _from_record(record: dict[str, Any]) -> Bundle:
         trained_at=record["trained_at"],
         n_train_rows=record["n_train_rows"],
         features=tuple(record["feature_columns"]),
-        categories={entry.feature: tuple(entry.known) for entry in record["categories"]},
-        nodes=tuple(Node(**node.asDict()) for node in record["nodes"]),
+        categories={entry["feature"]: tuple(entry["known"]) for entry in record["categories"]},
+        nodes=tuple(Node(**node) for node in record["nodes"]),
         calibrator=calibrator,
+        rates=tuple(Rates(**own, path=f"{path}/rates/{number}") for number, own in enumerate(record.get("rates", ()))),
     )
 
 
@@ -75,5 +93,6 @@ def _to_record(bundle: Bundle) -> dict[str, Any]:
         "feature_columns": bundle.features,
         "categories": [{"feature": feature, "known": known} for feature, known in bundle.categories.items()],
         "nodes": [node._asdict() for node in bundle.nodes],
-        **{f"calibration_{name}": value for name, value in calibration.items()},
+        "rates": [{"source": rates.source, "prior": rates.prior} for rates in bundle.rates],
+        **{f"calibration_{name}": value for name, value in calibration.items() if name != "path"},
     }

@@ -58,7 +58,7 @@ def typed_cells(cells: DataFrame, schema: Schema, path: str, keep_extra: bool =
     names = [declared_names.get(_header_key(header), header) for header in cells.columns]
     require_columns(names, schema, path)
     extra = [identifier(name) for name in names if keep_extra and name not in schema]
-    typed = [f"{_typed_cell(name, declared)} AS {name}" for name, declared in schema.items()]
+    typed = [f"{_typed_cell(identifier(name), declared)} AS {identifier(name)}" for name, declared in schema.items()]
     return cells.toDF(*names).selectExpr(*typed, *extra)
 
 

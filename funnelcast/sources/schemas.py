@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from funnelcast.columns import ACTIVITY_COUNTS, ROLE_COUNTS
+from funnelcast.columns import ACTIVITY_COUNTS, ROLE_COUNTS, FeatureLists, column_of, every_feature
 from funnelcast.errors import MissingColumnsError
 
 Schema = dict[str, str]
@@ -145,15 +145,27 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
         raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
 
 
+def require_features(rows: DataFrame, features: FeatureLists, source: str = "the model dataset") -> list[str]:
+    """The columns of clean rows that hold the features. Stops, naming every feature that is not there."""
+    names, present = every_feature(features), set(rows.columns)
+    require_columns((name for name in names if column_of(name) in present), names, source)
+    return list(map(column_of, names))
+
+
 def conform(rows: DataFrame, schema: Schema, source: str, keep_extra: bool = False) -> DataFrame:
-    """The declared columns with their declared types, whatever the case of their names. NaN becomes null."""
-    stored_types = {name.lower(): stored_type for name, stored_type in rows.dtypes}
-    require_columns(stored_types, schema, source)
+    """The declared columns with their declared types, whatever the case of their names.
+
+    A real number that is NaN, or is text that cannot be read as one, becomes null.
+    """
+    stored_types, declared_names = {name.lower(): kind for name, kind in rows.dtypes}, set(map(str.lower, schema))
+    require_columns((name for name in schema if name.lower() in stored_types), schema, source)
     columns = []
     for name, declared in schema.items():
-        value = name if stored_types[name] == declared else f"CAST({name} AS {declared})"
-        columns.append(f"nanvl({value}, NULL) AS {name}" if declared == "double" else f"{value} AS {name}")
-    extra = [identifier(name) for name in rows.columns if keep_extra and name.lower() not in schema]
+        column = identifier(name)
+        cast = "try_cast" if declared == "double" else "CAST"
+        value = column if stored_types[name.lower()] == declared else f"{cast}({column} AS {declared})"
+        columns.append(f"nanvl({value}, NULL) AS {column}" if declared == "double" else f"{value} AS {column}")
+    extra = [identifier(name) for name in rows.columns if keep_extra and name.lower() not in declared_names]
     return rows.selectExpr(*columns, *extra)
 
 

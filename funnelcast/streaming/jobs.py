@@ -32,7 +32,7 @@ def stream_score_open_deals(spark: SparkSession, data_dir: str, settings: Settin
         lambda: run.available_bundles(MODELS),
         lambda: run.feed("deal_exports", {"export_kind": "string", **run.export_schema("open")}),
     )
-    deals = prepare_open(exports.where("export_kind = 'open'"), settings.snapshots, settings.features.own_categories)
+    deals = prepare_open(exports.where("export_kind = 'open'"), settings.snapshots, settings.own_columns)
     scored = score(deals.where("NOT is_gated"), bundles, ["opportunity_id", "current_stage_name", "max_stage_reached"])
     gated = AppendLog(spark, run.path("gated_deals"))
     name = "streamed-scores"

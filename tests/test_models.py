@@ -7,16 +7,19 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from funnelcast.errors import DataQualityError, SettingsError
 from funnelcast.models import examples
 from funnelcast.models.baseline import fit_baselines, score_baselines
 from funnelcast.models.boosting import export_trees, fit_boosted_trees, fit_codings, learn_trees, with_learner_inputs
-from funnelcast.models.bundle import Bundle, Isotonic, Node, Sigmoid
+from funnelcast.models.bundle import Bundle, Node, Sigmoid
 from funnelcast.models.calibration import calibrate, fit_isotonic, fit_sigmoid
 from funnelcast.models.encoding import label_totals
 from funnelcast.models.interactions import interaction_strengths
+from funnelcast.models.isotonic import pool_starts, store_curve
 from funnelcast.models.scoring import explain, score, with_calibration
 from funnelcast.settings import Boosting
 from funnelcast.sources.bundles import load_bundles, save_bundles
@@ -109,14 +112,17 @@ def test_interactions_are_weighted_means_of_exact_shapley_interactions(frame, bu
         assert strength == 0 or "never_used" not in (first, second)
 
 
-def test_bundles_come_back_from_storage_unchanged(spark, bundles, tmp_path):
+def test_bundles_come_back_from_storage_unchanged(spark, frame, bundles, tmp_path):
+    curve = store_curve(frame("score double, rate double", [(0.1, 0.0), (0.7, 0.4)]))
     saved = {
         "shallow": bundles["shallow"],
-        "stepped": replace(bundles["deep"], name="stepped", calibrator=Isotonic((0.1, 0.7), (0.0, 0.4))),
+        "stepped": replace(bundles["deep"], name="stepped", calibrator=curve),
         "raw": replace(bundles["deep"], name="raw", calibrator=None),
     }
     save_bundles(spark, saved, str(tmp_path))
-    assert load_bundles(spark, str(tmp_path), [*saved, "absent"]) == saved
+    loaded = load_bundles(spark, str(tmp_path), [*saved, "absent"])
+    assert loaded == saved and loaded["stepped"].calibrator.path.startswith(str(tmp_path))
+    assert spark.read.parquet(loaded["stepped"].calibrator.path).collect() == [(0, [0.1, 0.7], [0.0, 0.4])]
 
 
 def test_exported_trees_predict_what_mllib_predicts(spark, learning_rows):
@@ -202,7 +208,7 @@ def test_isotonic_fit_pools_across_tasks_and_is_level_beyond_its_range(frame, bu
     random = np.random.default_rng(13)
     scores, weights = random.integers(100, 900, 2000) / 1000, random.random(2000) + 0.1
     labels = (random.random(2000) < np.sin(3 * scores) ** 2).astype(int)
-    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20"}):
         curve = fit_isotonic(frame(HELD_OUT, [("deep", *row) for row in zip(scores, labels, weights)]))["deep"]
     probes = frame("model_name string, raw_score double", [("deep", value) for value in np.linspace(0, 1, 1501)])
     found = with_calibration(probes, {"deep": replace(bundles["deep"], calibrator=curve)}).toPandas()
@@ -210,17 +216,25 @@ def test_isotonic_fit_pools_across_tasks_and_is_level_beyond_its_range(frame, bu
     np.testing.assert_allclose(found.win_probability, expected, atol=1e-9)
 
 
-def test_an_isotonic_curve_may_have_one_corner_but_not_too_many_for_a_plan(frame, bundles):
-    def probabilities(scores, rates):
-        probes = frame("model_name string, raw_score double", [("deep", 0.1), ("deep", 0.5), ("deep", 0.9)])
-        calibrated = with_calibration(probes, {"deep": replace(bundles["deep"], calibrator=Isotonic(scores, rates))})
-        return [row.win_probability for row in calibrated.orderBy("raw_score").collect()]
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(1, 3)), min_size=1, max_size=200))
+def test_pools_are_those_of_adjacent_violators(points):
+    rates, weights = np.array(points).T / [[4], [1]]
+    starts = pool_starts(rates * weights, weights)
+    pooled = np.add.reduceat(rates * weights, starts) / np.add.reduceat(weights, starts)
+    expected = brute_force.isotonic_fit(np.arange(len(points)), rates, weights)[1]
+    np.testing.assert_allclose(np.repeat(pooled, np.diff(starts, append=len(points))), expected)
 
-    assert probabilities((0.5,), (0.3,)) == [0.3, 0.3, 0.3]
-    diagonal = tuple(np.linspace(0, 1, 100_001).tolist())
-    assert probabilities(diagonal[1:], diagonal[1:]) == pytest.approx([0.1, 0.5, 0.9])
-    with pytest.raises(DataQualityError, match="100001 corners"):
-        probabilities(diagonal, diagonal)
+
+@pytest.mark.parametrize("n_corners", [1, 65, 150_000])
+def test_an_isotonic_curve_may_have_any_number_of_corners(spark, bundles, n_corners):
+    scores, rates = np.sort(np.random.default_rng(14).random((2, n_corners)))
+    curve = store_curve(spark.createDataFrame(pa.table({"score": scores, "rate": rates})))
+    asked = np.r_[np.linspace(0, 1, 1001), scores[:2000], curve.page_starts]
+    probes = spark.createDataFrame(pa.table({"model_name": ["deep"] * len(asked), "raw_score": asked}))
+    found = with_calibration(probes, {"deep": replace(bundles["deep"], calibrator=curve)}).toPandas()
+    assert len(found) == len(asked)
+    np.testing.assert_allclose(found.win_probability, np.interp(found.raw_score, scores, rates), atol=1e-12)
 
 
 def test_calibration_can_be_switched_off_but_not_misspelt(frame, bundles, caplog):

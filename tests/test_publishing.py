@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,8 +41,9 @@ def many_files(configured):
 
 def test_every_open_row_is_scored_alerted_or_quarantined(spark, rough_tables, settings, output, many_files):
     scored = scoring.score_open_deals(spark, rough_tables, settings).count()
-    assert read_report(output / "reports" / "scores")["rank"].astype(int).tolist() == list(range(1, scored + 1))
-    alerted = len(read_report(output / "reports" / "alerts"))
+    release = Path(scoring.scoring_releases(spark, str(output)).get().path)
+    assert read_report(release / "scores")["rank"].astype(int).tolist() == list(range(1, scored + 1))
+    alerted = len(read_report(release / "alerts"))
     rejected = spark.read.parquet(str(output / "quarantine" / "open_export")).where("rejection_reason = 'repeated_id'")
     exported = spark.read.parquet(f"{rough_tables}/deal_exports.parquet").where("export_kind = 'open'")
     assert scored + alerted + rejected.count() == exported.count()
@@ -112,7 +114,7 @@ def test_strict_mode_stops_with_the_number_of_invalid_rows(spark, rough_tables,
     rejected = stated_result(rough_tables, "validate_exports").to_pandas().set_index("export_kind").rejected_rows
     with pytest.raises(DataQualityError, match=f"^{rejected['open']} rows of the open export"):
         scoring.score_open_deals(spark, rough_tables, replace(settings, strict=True))
-    assert not (output / "scored").exists()
+    assert not list(output.glob("scored/*")) and not (output / "prediction_log").exists()
 
 
 def test_all_missing_export_columns_are_named(spark, small_tables, tmp_path):

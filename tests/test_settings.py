@@ -37,6 +37,9 @@ def test_overrides_reach_into_sections_and_leave_the_rest():
         {"features": {"shared": ["initiative"]}},
         {"features": {"metadata": ["headcount"]}},
         {"features": {"categories": ["amount"]}},
+        {"encoding": {"columns": ["label_won"]}},
+        {"encoding": {"columns": ["account_id"], "folds": 1}},
+        {"encoding": {"columns": ["account_id"]}, "features": {"suspect_extras": ["account_rate"]}},
     ],
 )
 def test_unusable_settings_are_refused(values):

@@ -46,14 +46,15 @@ def test_resumed_scoring_run_is_logged_once_and_later_reports_only_read_it(spark
 
     extract = read_report(tmp_path / "extracts" / "open.csv")
     assert list(extract.columns) == list(EXPORTS["open"]) and len(extract.columns) == 64
-    assert len(extract) == len(scores) + len(read_report(tmp_path / "reports" / "alerts"))
+    alerts = Path(scoring.scoring_releases(spark, str(tmp_path)).get().path, "alerts")
+    assert len(extract) == len(scores) + len(read_report(alerts))
     standing = stated_result(rough_tables, "extract_coverage_audit").to_pandas()
     contradictory = standing[standing.open_status == "several_cycle_starts"]
     quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "open_extract")).collect()
     assert dict(quarantined) == dict(zip(contradictory.opportunity_id, contradictory.open_status)) != {}
 
     def published():
-        return [sorted((tmp_path / name).rglob("*")) for name in ("scored", "reports/alerts", "quarantine")]
+        return [sorted((tmp_path / name).rglob("*")) for name in ("scored", "quarantine")]
 
     before = published()
     summary, risk, reasons_found = concurrently(
