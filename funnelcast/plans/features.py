@@ -7,6 +7,7 @@ from funnelcast.functions.sql import named
 from funnelcast.models import encoding
 from funnelcast.operators import diagnostics
 from funnelcast.operators.binning import CURATED_RANGES, curated_bins, feature_bins
+from funnelcast.operators.complementarity import complementary_ranking
 from funnelcast.operators.correlation import redundant_pairs
 from funnelcast.operators.model_rows import feature_values, only_models
 from funnelcast.operators.mutual_information import mutual_information
@@ -60,10 +61,24 @@ def select_model_features(spark: SparkSession, data_dir: str, settings: Settings
 
 def publish_feature_lists(run: Run) -> FeatureLists:
     """Select each model's features and save the lists for later jobs."""
-    selected = diagnostics.varying_features(run.model_rows(run.fit_split), run.configured_features())
-    for model, names in selected.items():
-        files.write_json(run.spark, run.path("features", f"{model}.json"), names)
-    return selected
+    return _saved(run, diagnostics.varying_features(run.model_rows(run.fit_split), run.configured_features()))
+
+
+def select_complementary_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, min_gain: float = 0.001
+) -> DataFrame:
+    """Choose each model's features one by one for what they tell about winning beyond those already chosen.
+
+    A feature's ``gain`` is the least information, in nats, that it adds to any one earlier pick. Those that reach
+    ``min_gain`` are written in rank order to ``features/<model>.json``, which training reads under ``--reuse``.
+    """
+    run = Run(spark, data_dir, settings)
+    ranking = complementary_ranking(run.model_rows(run.fit_split), run.configured_features())
+    picks = [pick | {"selected": pick["gain"] >= min_gain} for pick in ranking]
+    chosen = [(pick["model_name"], pick["feature"]) for pick in picks if pick["selected"]]
+    _saved(run, {model: tuple(name for owner, name in chosen if owner == model) for model in settings.models})
+    columns = "model_name string, feature string, rank int, mutual_info double, gain double, selected boolean"
+    return local_frame(spark, picks, columns)
 
 
 def rank_features_mutual_info(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -133,5 +148,11 @@ def train_serve_drift(spark: SparkSession, data_dir: str, settings: Settings = D
     return diagnostics.feature_drift(training, serving, run.features())
 
 
+def _saved(run: Run, selected: FeatureLists) -> FeatureLists:
+    for model, names in selected.items():
+        files.write_json(run.spark, run.path("features", f"{model}.json"), names)
+    return selected
+
+
 def _deals_to_score(run: Run) -> DataFrame:
     return only_models(run.open_deals().where("NOT is_gated"), run.settings.models)
