@@ -1,5 +1,6 @@
 """Daily scoring that catches up on missed days, each with what was known when that day began."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,11 @@ from funnelcast.operators import score_reports
 from funnelcast.operators.cleaning import prepare_open
 from funnelcast.operators.extracts import open_extracts_as_of
 from funnelcast.operators.history import tracked_deals
+from funnelcast.operators.model_rows import only_models
+from funnelcast.operators.score_changes import change_reasons
 from funnelcast.plans.run import Run
 from funnelcast.plans.scoring import require_routed_bundles
-from funnelcast.runtime import concurrently, union_all
+from funnelcast.runtime import concurrently, stored, union_all
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources.schemas import CRM_SOURCES
 from funnelcast.sources.tables import replace_parts
@@ -47,12 +50,7 @@ def score_days(run: Run, first: date | None = None, last: date | None = None) ->
     days = [last - back * _DAY for back in range((last - (first or last)).days, -1, -1)]
     if not days:
         raise SettingsError(f"the first day, {first}, lies after the last, {last}")
-    names = [name for name in CRM_SOURCES if name != "stage_transitions"]
-    crm = dict(zip(names, run.tables(*names)))
-    tracked = tracked_deals(crm["opportunities"], crm["stage_history"], settings.crm)
-    extracts = replace_parts(
-        open_extracts_as_of(tracked, crm, settings.crm, days), run.path("daily", "extracts"), "as_of", days
-    )
+    extracts = replace_parts(_extracts(run, days), run.path("daily", "extracts"), "as_of", days)
     deals = prepare_open(extracts, settings.snapshots)
     bundles = require_routed_bundles(run.available_bundles(MODELS), deals)
     scored = score(deals.where("NOT is_gated"), bundles, ["as_of", "opportunity_id", "current_stage_name", *_STATE])
@@ -74,5 +72,35 @@ def score_days(run: Run, first: date | None = None, last: date | None = None) ->
     )
 
 
+def score_change_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    before: date | None = None,
+    after: date | None = None,
+    reasons: int = 5,
+) -> DataFrame:
+    """Explain why each open deal's score moved between two days, by the features whose contributions changed most.
+
+    The days are by default today and a week earlier. Deals are rebuilt as they stood when each began, and those that
+    are scored on both get up to ``reasons`` rows. Writes ``reports/score_changes``.
+    """
+    run, after = Run(spark, data_dir, settings), after or settings.today
+    before = before or after - 7 * _DAY
+    if before >= after or reasons < 1:
+        raise SettingsError("a comparison needs a day before the other, and at least one reason per deal")
+    bundles, extracts = concurrently(run.bundles, lambda: stored(_extracts(run, [before, after])))
+    deals = only_models(prepare_open(extracts, settings.snapshots).where("NOT is_gated"), settings.models)
+    changes = change_reasons(_of_day(deals, before), _of_day(deals, after), bundles, reasons)
+    return run.report(changes, "score_changes", ["opportunity_id", "rank"])
+
+
+def _extracts(run: Run, days: Sequence[date]) -> DataFrame:
+    names = [name for name in CRM_SOURCES if name != "stage_transitions"]
+    crm = dict(zip(names, run.tables(*names)))
+    tracked = tracked_deals(crm["opportunities"], crm["stage_history"], run.settings.crm)
+    return open_extracts_as_of(tracked, crm, run.settings.crm, days)
+
+
 def _of_day(rows: DataFrame, day: date) -> DataFrame:
     return rows.where(f"as_of = DATE '{day}'")

@@ -1,5 +1,5 @@
 -- uses: tracked_deals, close_rows, activities, deal_attributes, deal_owner_flags, account_contact_profile
--- The open export of each of the last seven days, from what had happened and been recorded when the day began.
+-- The open export of each of the `run_days`, from what had happened and been recorded when the day began.
 WITH known_slices AS (
     SELECT as_of, opportunity_id, account_id, true_cycle_start, stage_number, slice_start, slice_end,
            stage_number < lag(stage_number) OVER (PARTITION BY as_of, opportunity_id ORDER BY slice_start, stage_number)
@@ -7,8 +7,7 @@ WITH known_slices AS (
     FROM funnel_slices
     SEMI JOIN tracked_deals USING (opportunity_id)
     JOIN opportunities USING (opportunity_id)
-    JOIN generate_series(TIMESTAMP '2026-11-10', TIMESTAMP '2026-11-16', INTERVAL 1 DAY) days(as_of)
-      ON slice_start < as_of
+    JOIN run_days ON slice_start < as_of
     ANTI JOIN close_rows ON close_rows.opportunity_id = opportunities.opportunity_id AND close_time < as_of
 ), progress AS (
     SELECT as_of, opportunity_id, max(stage_number) AS max_stage_reached, count(*) FILTER (fell) AS backward_move_count,
