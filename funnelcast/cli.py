@@ -23,10 +23,14 @@ from funnelcast.plans import (
     monitoring,
     monthly,
     preparation,
+    promotion,
     reasons,
+    releasing,
     scoring,
+    storing,
     training,
     tuning,
+    variants,
     workflows,
 )
 from funnelcast.session import build_session
@@ -41,17 +45,21 @@ _JOB_MODULES = (
     workflows,
     daily,
     extraction,
+    storing,
     merging,
     monthly,
     audits,
     preparation,
     features,
     training,
+    promotion,
+    variants,
     experiments,
     tuning,
     hindsight,
     evaluation,
     scoring,
+    releasing,
     explanations,
     reasons,
     monitoring,
@@ -89,7 +97,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _settings(given: argparse.Namespace) -> Settings:
     """The settings file, or the defaults, overridden by the options. Unless either names a day, it is today."""
-    plain = ("output_dir", "exports_dir", "today", "run_id", "strict", "calibration")
+    plain = ("output_dir", "exports_dir", "store_dir", "today", "run_id", "strict", "calibration")
     values = {name: getattr(given, name) for name in plain if getattr(given, name)}
     values["windows"] = {name: getattr(given, name) for name in _WINDOW_OPTIONS if getattr(given, name)}
     if given.model:
@@ -106,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--output-dir", required=True, help="folder to publish to")
     shared.add_argument("--settings", help="TOML file of settings")
     shared.add_argument("--exports-dir", help="folder with closed.csv and open.csv")
+    shared.add_argument("--store-dir", help="folder of a CRM store to read the large tables from")
     shared.add_argument("--reuse", nargs="+", choices=[*REUSABLE, "all"], help="inputs to take from the output folder")
     shared.add_argument("--model", choices=[*MODELS, "all"])
     shared.add_argument("--calibration", choices=CALIBRATION_METHODS)

@@ -126,3 +126,46 @@ def shapley_interaction(bundle: Bundle, deal: dict, first: str, second: str) ->
         for others in combinations(rest, size)
         for sign, known in ((1, [first, second]), (-1, [first]), (-1, [second]), (1, []))
     )
+
+
+def paired_gains(rows: pd.DataFrame, old: str, new: str) -> tuple[float, float, float, float]:
+    """The gains in ROC area and in average precision, and the ends of the former's interval, deal by deal."""
+
+    def gain(measure, chosen: pd.DataFrame) -> float:
+        before, after = (measure(chosen[score], chosen.label_won, chosen.sample_weight) for score in (old, new))
+        return after - before
+
+    variance = 0.0
+    for label, own in rows.groupby("label_won"):
+        others = rows[rows.label_won != label]
+        changes = [gain(roc_area, pd.concat([deal, others])) for _, deal in own.groupby("opportunity_id")]
+        variance += np.var(changes, ddof=1) / len(changes)
+    roc_gain, margin = gain(roc_area, rows), 1.96 * math.sqrt(variance)
+    return roc_gain, gain(average_precision, rows), roc_gain - margin, roc_gain + margin
+
+
+def complementary_choice(rows: pd.DataFrame, features) -> list[tuple[str, float, float]]:
+    """Each feature with its mutual information and its gain, in the order in which they are picked."""
+
+    def binned(values: pd.Series) -> np.ndarray:
+        if pd.api.types.is_numeric_dtype(values) and len(known := np.sort(values.dropna())):
+            cuts = {known[math.ceil(tenths * len(known) / 10) - 1] for tenths in range(1, 10)}
+            values = sum(values > cut for cut in cuts).where(values.notna())
+        return pd.factorize(values, use_na_sentinel=False)[0]
+
+    def entropy(*columns: np.ndarray) -> float:
+        counts = np.unique(np.ravel_multi_index(columns, [max(own) + 1 for own in columns]), return_counts=True)[1]
+        return -np.sum(counts / len(rows) * np.log(counts / len(rows)))
+
+    def information(own: np.ndarray, given: np.ndarray) -> float:
+        found = entropy(own, given) + entropy(labels, given) - entropy(own, labels, given) - entropy(given)
+        return found if found >= 1e-9 else 0.0
+
+    bins, labels = {name: binned(rows[name]) for name in features}, rows.label_won.to_numpy()
+    alone = {name: information(own, 0 * own) for name, own in bins.items()}
+    gains, picks = dict(alone), []
+    while gains:
+        best = min(gains, key=lambda name: (-round(gains[name], 9), name))
+        picks.append((best, alone[best], gains.pop(best)))
+        gains = {name: min(gain, information(bins[name], bins[best])) for name, gain in gains.items()}
+    return picks
