@@ -1,154 +1,112 @@
-"""How the blocks of pages repeat across a host that is too large for one task.
+"""Merging the suffix arrays of a host's shards, so that a host of any size is judged as a whole.
 
-Tasks hash the runs of the pages that they read, and Spark counts each run's pages over the whole host. The verdicts
-are those that one suffix array over all of the host's pages would give.
+Each shard sends the sorted keys of its intervals, with their counts, to as many ranges as the host has shards. A range
+adds up its lists and answers only for the keys that another shard has too. Lists travel packed, at a few bytes per
+key, and no task holds more than about one shard's worth of them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
-from funnelcast.functions.sql import named
-from funnelcast.llm.batches import SLICE_BYTES, flat, lists, offsets_of, slices
-from funnelcast.llm.batches import runs as stretches
-from funnelcast.llm.counting import frequent_keys
-from funnelcast.llm.html_blocks import Block, read_page
-from funnelcast.llm.key_filter import FILTERED_BITS, build_filter, may_contain
-from funnelcast.llm.repeats import SHARED, STOCK, TEMPLATE, BoilerplateRules, Layout, hash_runs
-from funnelcast.llm.words import hash_strings
-from funnelcast.operators.joins import join_lookup
-from funnelcast.runtime import Batches, map_batches, stored
+from funnelcast.llm.batches import offsets_of, runs
+from funnelcast.llm.html_blocks import Page, unpack_page
+from funnelcast.llm.packed import pack, pack_sorted, unpack, unpack_sorted
+from funnelcast.llm.repeats import BoilerplateRules, Outline, SuffixArray, Tally, Verdicts
+from funnelcast.runtime import send_code_along
 
+# Every row names its shard: a hash of the host, how that is divided and keyed, and the shard's number.
+_SHARD = "site binary, n_shards bigint, key_bits int, shard bigint"
+_ADDRESS = ["site", "n_shards", "key_bits", "shard"]
+_STATE = f"{_SHARD}, arrays array<binary>"
+_LISTS = "site binary, shard bigint, range bigint, keys binary, counts binary"
 
-def repeated_blocks(pages: DataFrame, n_bytes: int, rules: BoilerplateRules) -> DataFrame:
-    """For each ``page`` on which more than furniture repeats, the ``kinds`` of those blocks by their number.
 
-    Reads ``host``, ``html`` of about ``n_bytes`` in all, and ``page``, which is the same for equal pages of a host.
-    """
-    outlines = stored(_find_originals(_outlines(pages, n_bytes, rules.min_run), rules))
-    blocks = stored(_judge_blocks(outlines, rules))
-    slots = blocks.groupBy("host", "slot").agg(F.expr("sum(n_words * int(is_shared)) / sum(n_words) AS share"))
-    repeated = join_lookup(blocks.where("is_shared AND NOT is_furniture"), slots, ["host", "slot"])
-    kind = F.when(F.col("is_template"), TEMPLATE).when(F.col("share") >= rules.min_coverage, STOCK).otherwise(SHARED)
-    return repeated.groupBy("page").agg(F.map_from_entries(F.collect_list(F.struct("number", kind))).alias("kinds"))
+class ShardPages(NamedTuple):
+    """A shard's distinct pages in an order that only they decide, whether each counts here, and each row's page."""
 
+    pages: list[Page]
+    is_counted: np.ndarray
+    of_rows: np.ndarray
 
-def _read(batch: pa.RecordBatch, min_run: int) -> tuple[list[Block], np.ndarray, tuple[np.ndarray, ...]]:
-    """The blocks of some pages, where each page begins among them, and ``hash_runs`` with hashes of the host's own."""
-    pages = list(map(read_page, batch["html"].to_pylist()))
-    blocks, sizes = [block for page in pages for block in page.blocks], [len(page.blocks) for page in pages]
-    slots = np.array([block.element.slot for block in blocks], np.uint64)
-    page_of = np.repeat(np.arange(len(pages)), sizes)
-    owners, places, runs = hash_runs([block.text for block in blocks], slots, page_of, min_run)
-    return blocks, offsets_of(sizes), (owners, places, (runs ^ hash_strings(batch["host"])[owners]).view(np.int64))
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> "ShardPages":
+        _, firsts, of_rows = np.unique(rows["page"].to_numpy(False), return_index=True, return_inverse=True)
+        is_counted = np.bincount(of_rows, rows["is_counted"].to_numpy(False)) > 0
+        return cls(list(map(unpack_page, rows["content"].take(firsts).to_pylist())), is_counted, of_rows)
 
 
-def _outlines(pages: DataFrame, n_bytes: int, min_run: int) -> DataFrame:
-    """Each distinct page without its text: its blocks, and the ``places`` and hashes of its ``runs`` that may repeat.
+def judge_shards(
+    pages: DataFrame, rules: BoilerplateRules, finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """What ``finish`` makes of each shard's rows and of the host-wide kinds of the blocks of its ``ShardPages``.
 
-    Most runs occur once. A first count of short hashes rules those out, so that their places need not travel.
+    All steps are one plan in which Spark shuffles the pages once and reads that shuffle three times.
     """
 
-    def short_hashes(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in slices(batches, "html"):
-            *_, (_, _, runs) = _read(batch, min_run)
-            yield runs & FILTERED_BITS
-
-    seen_twice = build_filter(frequent_keys(pages.select("host", "html"), short_hashes, n_bytes, 2))
-    shared = pages.sparkSession.sparkContext.broadcast(seen_twice)
-
-    def outline(batches: Batches) -> Batches:
-        for batch in slices(batches, "html"):
-            blocks, offsets, (owners, places, runs) = _read(batch, min_run)
-            kept = may_contain(shared.value, runs)
-            run_offsets = offsets_of(np.bincount(owners[kept], minlength=len(batch)))
-            yield pa.record_batch(
-                {
-                    "page": batch["page"],
-                    "host": batch["host"],
-                    "slots": lists(np.array([block.element.slot for block in blocks], np.int64), offsets),
-                    "n_words": lists(np.array([block.text.count(" ") + 1 for block in blocks], np.int64), offsets),
-                    "furniture": lists(np.array([block.is_furniture for block in blocks], np.int8), offsets),
-                    "places": lists(places[kept], run_offsets),
-                    "runs": lists(runs[kept], run_offsets),
-                }
-            )
-
-    schema = """page binary, host string, slots array<bigint>, n_words array<bigint>, furniture array<tinyint>,
-        places array<bigint>, runs array<bigint>"""
-    distinct = map_batches(pages.select("page", "host", "html"), outline, schema).dropDuplicates(["page"])
-    return stored(distinct.withColumn("row", F.monotonically_increasing_id()))
-
-
-def _find_originals(outlines: DataFrame, rules: BoilerplateRules) -> DataFrame:
-    """The outlines with ``is_original``, and with only the ``places`` of runs that are on two pages or more.
-
-    Those runs are from now on known by their ``circles``: a hash of the set of their pages, which a passage shares.
-    """
-    visits = outlines.select("row", F.explode(F.array_distinct("runs")).alias("run"))
-    circles = visits.groupBy("run").agg(*named(n_pages="count(*)", circle="bit_xor(xxhash64(row))"))
-    places = outlines.select("row", F.inline(F.arrays_zip("places", "runs")).alias("place", "run"))
-    met = join_lookup(places, circles.where("n_pages > 1"), ["run"], "inner")
-    by_page = met.groupBy("row").agg(F.collect_list(F.struct("place", "circle")).alias("met"))
-    found = {f"{name}s": F.expr(f"coalesce(met.{name}, array())") for name in ("place", "circle")}
-    pages = outlines.drop("places", "runs").join(by_page, "row", "left").withColumns(found).drop("met")
-
-    def judge(batches: Batches) -> Batches:
-        for batch, layout, page_of in _layouts(batches, rules.min_run):
-            words = layout.n_words * (flat(batch["furniture"])[0] == 0)
-            originals = rules.originals(words, layout.covered(_run_starts(batch, layout)), page_of, len(batch))
-            yield batch.append_column("is_original", pa.array(originals))
-
-    return map_batches(pages, judge, pages.withColumn("is_original", F.lit(None).cast("boolean")).schema)
-
-
-def _judge_blocks(outlines: DataFrame, rules: BoilerplateRules) -> DataFrame:
-    """One row per block, which says whether two original pages have it, and whether most of its host's do."""
-    members = outlines.select("row", "is_original", F.explode(F.array_distinct("circles")).alias("circle"))
-    counts = members.where("is_original").groupBy("circle").count()
-    by_page = join_lookup(members, counts, ["circle"]).fillna({"count": 0}).groupBy("row")
-    counted = by_page.agg(F.collect_list(F.struct("circle", "count")).alias("counts"))
-    hosts = outlines.groupBy("host").agg(F.count_if("is_original").alias("n_originals"))
-
-    def judge(batches: Batches) -> Batches:
-        for batch, layout, page_of in _layouts(batches, rules.min_run):
-            known, n_pages = (column.to_numpy() for column in batch["counts"].flatten().flatten())
-            known, firsts = np.unique(known, return_index=True)
-            (circles, run_offsets), (slots, offsets) = flat(batch["circles"]), flat(batch["slots"])
-            n_pages, starts = n_pages[firsts][pd.Index(known).get_indexer(circles)], _run_starts(batch, layout)
-            most_pages = np.repeat(rules.most_pages(batch["n_originals"].to_numpy()), np.diff(run_offsets))
-            yield pa.record_batch(
-                {
-                    "page": batch["page"].take(page_of),
-                    "host": batch["host"].take(page_of),
-                    "number": np.arange(len(slots)) - offsets[page_of],
-                    "slot": slots,
-                    "n_words": layout.n_words,
-                    "is_furniture": flat(batch["furniture"])[0] > 0,
-                    "is_shared": layout.covered(starts[n_pages >= 2]) >= rules.min_coverage,
-                    "is_template": layout.covered(starts[n_pages >= most_pages]) >= rules.min_coverage,
-                }
-            )
-
-    schema = """page binary, host string, number bigint, slot bigint, n_words bigint, is_furniture boolean,
-        is_shared boolean, is_template boolean"""
-    return map_batches(join_lookup(outlines.join(counted, "row", "left"), stored(hosts), ["host"]), judge, schema)
-
-
-def _layouts(batches: Batches, min_run: int) -> Iterator[tuple[pa.RecordBatch, Layout, np.ndarray]]:
-    """Outlines in batches of a bounded number of words, each with its layout and the page of each block."""
-    for whole in batches:
-        n_words, offsets = flat(whole["n_words"])
-        for start, end in stretches(offsets_of(n_words)[offsets[:-1]] * 8 // SLICE_BYTES):
-            page_of = np.repeat(np.arange(end - start), np.diff(offsets[start : end + 1]))
-            yield whole[start:end], Layout(n_words[offsets[start] : offsets[end]], page_of, min_run), page_of
-
-
-def _run_starts(batch: pa.RecordBatch, layout: Layout) -> np.ndarray:
-    """The ``places`` of all pages as positions in their common stream."""
-    places, offsets = flat(batch["places"])
-    return places + np.repeat(layout.offsets[flat(batch["n_words"])[1][:-1]], np.diff(offsets))
+    def suffix_array(rows: pa.Table) -> SuffixArray:
+        return SuffixArray(*ShardPages.of(rows)[:2], rules.min_run, rows["key_bits"][0].as_py())
+
+    send_code_along()
+    outlines = _merged_step(pages, suffix_array, lambda array, elsewhere: array.outline(elsewhere, rules))
+    verdicts = _merged_step(outlines, _reader(Outline), lambda outline, elsewhere: outline.verdicts(elsewhere, rules))
+    kinds = _merged_step(verdicts, _reader(Verdicts), lambda blocks, elsewhere: [blocks.kinds(elsewhere, rules)])
+    both = _by_shard(pages).cogroup(_by_shard(kinds))
+    return both.applyInArrow(lambda rows, judged: finish(rows, _reader(np.asarray)(judged)), schema)
+
+
+def _merged_step(shards: DataFrame, load: Callable, advance: Callable) -> DataFrame:
+    """Sum the tallies of what ``load`` makes of each shard over its host, and pack what ``advance`` then gives."""
+
+    def tell(rows: pa.Table) -> pa.Table:
+        keys, counts = load(rows).tally()
+        ranges = keys // ((1 << rows["key_bits"][0].as_py()) // rows["n_shards"][0].as_py() + 1)
+        parts = [slice(start, end) for start, end in runs(ranges)]
+        sender = rows.select(["site", "shard"]).take(np.zeros(len(parts), int))
+        lists = [Tally(keys[part], counts[part]) for part in parts]
+        return _with_lists(sender.append_column("range", [ranges[[part.start for part in parts]]]), lists)
+
+    def hear(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        arrays = advance(load(rows), Tally.of(*_joined(_lists(answers))))
+        return rows.select(_ADDRESS)[:1].append_column("arrays", pa.array([list(map(pack, arrays))]))
+
+    answers = _by_shard(shards).applyInArrow(tell, _LISTS).groupBy("site", "range").applyInArrow(_answer, _LISTS)
+    return _by_shard(shards).cogroup(_by_shard(answers)).applyInArrow(hear, _STATE)
+
+
+def _answer(rows: pa.Table) -> pa.Table:
+    """For each list of one range, what the other lists count for its keys, where that is anything."""
+    lists = _lists(rows)
+    keys, counts = _joined(lists)
+    places = np.unique(keys, return_inverse=True)[1]
+    others = np.bincount(places, counts).astype(np.int64)[places] - counts
+    by_list = np.split(others, offsets_of([len(own.keys) for own in lists])[1:-1])
+    answers = [Tally(own.keys[more > 0], more[more > 0]) for own, more in zip(lists, by_list)]
+    return _with_lists(rows.select(["site", "shard", "range"]), answers).filter([len(own.keys) > 0 for own in answers])
+
+
+def _by_shard(rows: DataFrame) -> GroupedData:
+    # Under names of their own, the columns can meet others that were made from them.
+    return rows.toDF(*rows.columns).groupBy("site", "shard")
+
+
+def _reader(kind: Callable) -> Callable[[pa.Table], object]:
+    return lambda rows: kind(*map(unpack, rows["arrays"][0].as_py()))
+
+
+def _with_lists(rows: pa.Table, lists: list[Tally]) -> pa.Table:
+    keys = pa.array([pack_sorted(own.keys) for own in lists], pa.binary())
+    counts = pa.array([pack(own.counts) for own in lists], pa.binary())
+    return rows.append_column("keys", keys).append_column("counts", counts)
+
+
+def _lists(rows: pa.Table) -> list[Tally]:
+    return list(map(Tally, map(unpack_sorted, rows["keys"].to_pylist()), map(unpack, rows["counts"].to_pylist())))
+
+
+def _joined(lists: list[Tally]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(Tally(), *lists))
+    return keys, counts

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 from zlib import crc32
 
+import zstandard
+
 _MARKUP = re.compile(
     r"""<(?:
         (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*+>|\Z)
@@ -44,6 +48,13 @@ _FURNITURE_NAMES = frozenset(
     popup modal dialog newsletter subscribe signup login ad ads adsbygoogle advert adverts advertisement advertising
     sponsor sponsored promo comment comments reply replies discussion""".split()
 )
+# Words that only say where such a part stands or how it is built, as in "comment-list" or "top-banner".
+_QUALIFIERS = frozenset(
+    """area article articles bar block body box btn button buttons container content entry form group icons inline inner
+    item items links list main outer page panel post posts reader readers section site slot stories text thread tools
+    unit user wrap wrapper top bottom left right mid js""".split()
+)
+_COMMENT_NAMES = frozenset("comment comments replies".split())
 # Words that name the article. A header in such an element holds the headline, not the site's masthead.
 _ARTICLE_NAMES = frozenset("article post entry story".split())
 
@@ -60,6 +71,7 @@ class Element:
     is_muted: bool = False
     in_link: bool = False
     in_content: bool = False
+    in_code: bool = False
     # The blocks inside it are those numbered from ``first`` up to, but not including, ``end``.
     first: int = 0
     end: int = 0
@@ -107,6 +119,31 @@ def read_page(html: str | None) -> Page:
     return reader.finish()
 
 
+def pack_page(page: Page) -> bytes:
+    """A page that has been read, with only the elements around its blocks, as compressed JSON."""
+    places, elements = {None: None}, []
+
+    def place_of(element: Element) -> int:
+        for new in reversed(list(takewhile(lambda outer: outer not in places, element.lineage()))):
+            places[new] = len(elements)
+            elements.append((new.tag, places[new.parent], new.slot, new.is_plain, new.first, new.end - new.first))
+        return places[element]
+
+    blocks = [(block.text, place_of(block.element), block.is_links, block.is_furniture) for block in page.blocks]
+    declared = list(map(place_of, page.declared))
+    by_column = [list(zip(*elements)), list(zip(*blocks)), declared]
+    return zstandard.compress(json.dumps(by_column, ensure_ascii=False, separators=(",", ":")).encode())
+
+
+def unpack_page(packed: bytes) -> Page:
+    """The page that ``pack_page`` was given."""
+    (listed, blocks, declared), elements = json.loads(zstandard.decompress(packed)), {None: None}
+    for place, (tag, parent, slot, is_plain, first, size) in enumerate(zip(*listed)):
+        elements[place] = Element(tag, elements[parent], slot, is_plain, first=first, end=first + size)
+    blocks = [Block(text, elements[place], *marks) for text, place, *marks in zip(*blocks)]
+    return Page(blocks, [elements[place] for place in declared])
+
+
 class _Reader:
     """Follows the open elements, closing those that HTML lets authors leave open."""
 
@@ -195,19 +232,18 @@ class _Reader:
 
 
 def _element(tag: str, attribute_text: str, parent: Element, first: int) -> Element:
-    names, classes, hidden = set(), "", False
+    names, classes, hidden = [], "", False
     if attribute_text:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
-        classes = " ".join(_NAME_PART.findall(attributes.get("class", "")))
-        # Headings and sections often get their id from their title, which says nothing about their role.
-        own_id = "" if tag in HEADINGS else attributes.get("id", "")
-        names = set(map(str.lower, _NAME_PART.findall(f"{classes} {own_id} {attributes.get('role', '')}")))
+        names, classes = _names(tag, attributes), " ".join(_NAME_PART.findall(attributes.get("class", "")))
         hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
-    if tag in ("html", "body"):
-        names = set()
-    in_content = parent.in_content or tag in ("article", "main") or bool(names & _ARTICLE_NAMES)
-    is_page_header = (tag == "header" or "header" in names) and not in_content
-    is_furniture = tag in _FURNITURE or is_page_header or bool(names & _FURNITURE_NAMES)
+    words = set().union(*names)
+    in_content = parent.in_content or tag in ("article", "main") or bool(words & _ARTICLE_NAMES)
+    is_furniture = tag in _FURNITURE or (tag == "header" or "header" in words and tag in _BLOCKS) and not in_content
+    if words & _FURNITURE_NAMES and not parent.in_code:
+        # Within running text, "share-price" and "related-work" say what the text is about, and not what the element is.
+        in_text = in_content or tag == "section" or tag not in _BLOCKS
+        is_furniture |= not in_text or any(set() < name - _QUALIFIERS <= _FURNITURE_NAMES for name in names)
     return Element(
         tag,
         parent,
@@ -217,5 +253,19 @@ def _element(tag: str, attribute_text: str, parent: Element, first: int) -> Elem
         is_muted=parent.is_muted or hidden or tag in _NOT_TEXT or is_furniture and tag not in _BLOCKS,
         in_link=parent.in_link or tag == "a" and "href" in attribute_text.lower(),
         in_content=in_content,
+        in_code=parent.in_code or tag == "pre",
         first=first,
     )
+
+
+def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each class, role and id that may tell what an element is for."""
+
+    def named_by(attribute: str) -> list[set[str]]:
+        return [set(map(str.lower, _NAME_PART.findall(name))) for name in attributes.get(attribute, "").split()]
+
+    if tag in ("html", "body"):
+        return []
+    # Headings and sections often get their id from their title, which says nothing about their role.
+    ids = [name for name in named_by("id") if tag not in HEADINGS and (tag != "section" or name & _COMMENT_NAMES)]
+    return named_by("class") + named_by("role") + ids

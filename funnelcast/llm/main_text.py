@@ -4,28 +4,34 @@ A suffix array over a host's pages shows the long runs that they repeat. Blocks
 site's template and go; the runs that are a page's own locate its article and stay. Repetition cannot reveal
 reader comments, or the menus of a host with one page, so what the markup itself calls furniture goes too.
 
-A host that is too large for one task has its runs hashed and counted by Spark instead, with the same result.
+Every page is read once, where it is scanned. A host that is too large for one task is dealt into shards, whose suffix
+arrays are merged, so all counts are those of the whole host.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelcast.functions.sql import named
 from funnelcast.llm.batches import groups, offsets_of, slices
-from funnelcast.llm.host_repeats import repeated_blocks
-from funnelcast.llm.html_blocks import PARAGRAPHS, Block, Element, Page, read_page
-from funnelcast.llm.lookups import fingerprint, split_by_filter, type_of
-from funnelcast.llm.repeats import OWN, SHARED, STOCK, TEMPLATE, BoilerplateRules, Repeats
+from funnelcast.llm.host_repeats import ShardPages, judge_shards
+from funnelcast.llm.html_blocks import PARAGRAPHS, Block, Element, Page, pack_page, read_page
+from funnelcast.llm.lookups import fingerprint, type_of
+from funnelcast.llm.repeats import OWN, STOCK, TEMPLATE, BoilerplateRules, kinds_in_whole_host
 from funnelcast.operators.joins import join_lookup
-from funnelcast.runtime import Batches, map_batches, stored, stores_result, union_all
+from funnelcast.runtime import Batches, map_batches, stored, union_all
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # No real host has this name.
 _NO_URL = "/"
+# Keys have this many bits more than the host's size in bytes, so about one run in 2^24 meets another by chance.
+_SPARE_BITS = 21
+_LISTS_AND_TABLES = PARAGRAPHS | set("ul ol dl table thead tbody tr td th section".split())
 
 
 def extract_main_text(
@@ -46,74 +52,77 @@ def extract_main_text(
         F.col(id_column).alias("id"),
         F.col(url_column).cast("string").alias("url"),
         F.make_valid_utf8(F.col(html_column).cast("string")).alias("html"),
-    ).withColumn("host", F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(_NO_URL)))
-    hosts = rows.groupBy("host").agg(F.count("*").alias("n_pages"), F.sum(F.octet_length("html")).alias("n_bytes"))
-    large_hosts = stored(hosts.where(f"n_pages > {rules.shard_pages} OR n_bytes > {rules.shard_bytes}"))
-    small, large = (join_lookup(rows, large_hosts, ["host"], how) for how in ("left_anti", "left_semi"))
+    ).withColumn("site", fingerprint(F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(_NO_URL))))
+    placed = _in_shards(rows.withColumn("page", fingerprint("site", "html")), rules)
 
     def extract_hosts(batches: Batches) -> Batches:
-        for parts in groups(batches, "shard"):
-            host = pa.concat_batches(list(parts))
-            yield _with_texts(host, main_texts(host["html"].to_pylist(), rules))
+        for parts in groups(batches, "site"):
+            shard = ShardPages.of(host := pa.concat_batches(list(parts)))
+            yield _with_texts(host, shard, kinds_in_whole_host(shard.pages, rules))
 
-    def extract_pages(batches: Batches) -> Batches:
-        for batch in slices(batches, "html"):
-            yield _with_texts(batch, list(map(_main_text, batch["html"].to_pylist(), batch["kinds"].to_pylist())))
+    def extract_shard(shard: pa.Table, kinds: np.ndarray) -> pa.Table:
+        return _with_texts(shard, ShardPages.of(shard), kinds)
 
     schema = f"id {type_of(rows, 'id')}, url string, text string"
-    shards = small.select(fingerprint("host").alias("shard"), "id", "url", "html")
-    extracted = map_batches(shards.repartition("shard").sortWithinPartitions("shard"), extract_hosts, schema)
-    n_large, n_bytes = large_hosts.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
-    if n_large:
-        large = large.withColumn("page", fingerprint("host", "html"))
-        kinds = stores_result(repeated_blocks)(large, n_bytes, rules)
-        marked, unmarked = split_by_filter(large, F.col("page"), kinds.select("page"))
-        judged = union_all(join_lookup(marked, kinds, ["page"]), unmarked).select("id", "url", "html", "kinds")
-        extracted = union_all(extracted, map_batches(judged, extract_pages, schema))
-    return extracted.toDF(id_column, url_column, "text")
+    whole, divided = _read(placed.where("n_shards = 1")), _read(placed.where("n_shards > 1"))
+    return union_all(
+        map_batches(whole.repartition("site").sortWithinPartitions("site"), extract_hosts, schema),
+        judge_shards(divided, rules, extract_shard, schema),
+    ).toDF(id_column, url_column, "text")
 
 
 def main_texts(htmls: Sequence[str | None], rules: BoilerplateRules) -> list[str]:
     """The main text of each page of one host."""
     distinct = list(dict.fromkeys(htmls))
     pages = list(map(read_page, distinct))
-    texts = ["\n\n".join(_article(page, repeats)) for page, repeats in zip(pages, _classify(pages, rules))]
-    return list(map(dict(zip(distinct, texts)).get, htmls))
+    return list(map(dict(zip(distinct, articles_of(pages, kinds_in_whole_host(pages, rules)))).get, htmls))
 
 
-def _main_text(html: str | None, repeated: list[tuple[int, int]] | None) -> str:
-    """The main text of a page, given the number and kind of each block that repeats."""
-    page, kinds = read_page(html), dict(repeated or ())
-    return "\n\n".join(_article(page, [kinds.get(number, OWN) for number in range(len(page.blocks))]))
+def articles_of(pages: Sequence[Page], kinds: np.ndarray) -> list[str]:
+    """The main text of each page, given how all their blocks repeat."""
+    by_page = np.split(kinds, offsets_of([len(page.blocks) for page in pages])[1:-1])
+    return ["\n\n".join(_article(page, own.tolist())) for page, own in zip(pages, by_page)]
 
 
-def _with_texts(pages: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
-    return pages.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
+def _in_shards(rows: DataFrame, rules: BoilerplateRules) -> DataFrame:
+    """Add each row's ``shard`` among the ``n_shards`` of its host, and whether its page ``is_counted`` there.
 
+    Equal pages share a shard and count once. Those that would fill much of one are dealt out by their ids and URLs
+    instead, and count only in the shard of the first.
+    """
+    rows = rows.withColumn("copy", F.xxhash64("id", "url"))
+    sizes = named(n_pages="count(*)", n_bytes="coalesce(sum(octet_length(html)), 0)", first_copy="min(copy)")
+    pages = stored(rows.groupBy("site", "page").agg(*sizes))
+    load = f"greatest(n_pages / {rules.shard_pages}, n_bytes / {rules.shard_bytes})"
+    hosts = pages.groupBy("site").agg(*named(n_pages="sum(n_pages)", n_bytes="sum(n_bytes)")).where(f"{load} > 1")
+    key_bits = f"int(least(log2(n_bytes + 1) + {_SPARE_BITS + 1}, 62)) AS key_bits"
+    large = stored(hosts.selectExpr("site", f"ceil({load}) AS n_shards", key_bits))
+    crowded = stored(pages.where(f"n_pages > 1 AND {load} > 0.25").select("page", "first_copy"))
+    return (
+        join_lookup(join_lookup(rows, large, ["site"]), crowded, ["page"])
+        .fillna({"n_shards": 1})
+        .selectExpr(
+            "* EXCEPT (copy, first_copy)",
+            "pmod(IF(first_copy IS NULL, xxhash64(page), copy), n_shards) AS shard",
+            "coalesce(copy = first_copy, true) AS is_counted",
+        )
+    )
 
-def _classify(pages: Sequence[Page], rules: BoilerplateRules) -> Iterator[list[int]]:
-    """How each block of each page repeats."""
-    blocks, sizes = [block for page in pages for block in page.blocks], [len(page.blocks) for page in pages]
-    page_of = np.repeat(np.arange(len(pages)), sizes)
-    slot_of = np.unique([block.element.slot for block in blocks], return_inverse=True)[1]
-    repeats = Repeats([block.text for block in blocks], slot_of, page_of, rules.min_run)
 
-    words = repeats.n_words * np.array([not block.is_furniture for block in blocks], bool)
-    originals = rules.originals(words, repeats.coverage(np.ones(len(pages), bool), 2), page_of, len(pages))
+def _read(placed: DataFrame) -> DataFrame:
+    """Replace each page's ``html`` by its packed ``content``."""
 
-    shared = repeats.coverage(originals, 2) >= rules.min_coverage
-    slot_shares = np.bincount(slot_of, repeats.n_words * shared) / np.bincount(slot_of, repeats.n_words)
-    most_pages = rules.most_pages(originals.sum())
-    kinds = np.select(
-        [
-            repeats.coverage(originals, most_pages) >= rules.min_coverage,
-            shared & (slot_shares[slot_of] >= rules.min_coverage),
-            shared,
-        ],
-        [TEMPLATE, STOCK, SHARED],
-        OWN,
-    )
-    return (part.tolist() for part in np.split(kinds, offsets_of(sizes)[1:-1]))
+    def read(batches: Batches) -> Batches:
+        for batch in slices(batches, "html"):
+            packed = [pack_page(read_page(html)) for html in batch["html"].to_pylist()]
+            yield batch.drop_columns("html").append_column("content", pa.array(packed, pa.binary()))
+
+    return map_batches(placed, read, placed.drop("html").withColumn("content", F.lit(None).cast("binary")).schema)
+
+
+def _with_texts(rows: pa.Table | pa.RecordBatch, shard: ShardPages, kinds: np.ndarray) -> pa.Table | pa.RecordBatch:
+    texts = pa.array(articles_of(shard.pages, kinds), pa.string())
+    return rows.select(["id", "url"]).append_column("text", texts.take(shard.of_rows))
 
 
 def _article(page: Page, repeats: list[int]) -> list[str]:
@@ -132,7 +141,8 @@ def _article(page: Page, repeats: list[int]) -> list[str]:
 
     def stays(block: Block, kind: int) -> bool:
         in_body = block.element.tag == "h1" or block.element.is_plain and _holder(block) is body
-        return not block.is_furniture and (kind < TEMPLATE if in_body else kind < STOCK and not block.is_links)
+        is_menu = block.is_links and not _is_listed_in(block, body, container)
+        return not block.is_furniture and (kind < TEMPLATE if in_body else kind < STOCK and not is_menu)
 
     return [page.blocks[number].text for number in numbers if stays(page.blocks[number], repeats[number])]
 
@@ -146,15 +156,15 @@ def _locate(page: Page, weights: list[int], headlines: list[int]) -> tuple[Eleme
         return has_headline, totals[element.end] - totals[element.first], element.tag == "article"
 
     # An article element without the headline and with little of the text is a teaser for another page.
-    articles = [part for part in page.declared if part.tag == "article" and merit(part) >= (False, totals[-1] / 4)]
+    stories = [part for part in page.declared if part.tag == "article" and merit(part) >= (False, totals[-1] / 4)]
     mains = [part for part in page.declared if part.tag == "main" and merit(part)[1]]
-    declared = max(articles or mains, key=merit, default=None)
+    declared = max(stories or mains, key=merit, default=None)
     numbers = range(declared.first, declared.end) if declared else range(len(weights))
     holders = Counter()
     for number in filter(weights.__getitem__, numbers):
         holders[_holder(page.blocks[number])] += weights[number]
     body = max(holders, key=holders.get)
-    if articles:
+    if stories:
         return declared, body
     sections = [holder for holder in holders if holder.slot == body.slot]
     first = min([section.first for section in sections] + [n for n in headlines if numbers.start <= n < body.end][-1:])
@@ -162,6 +172,13 @@ def _locate(page: Page, weights: list[int], headlines: list[int]) -> tuple[Eleme
     return next(outer for outer in body.lineage() if outer.first <= first and outer.end >= end), body
 
 
+def _is_listed_in(block: Block, body: Element, container: Element) -> bool:
+    """Whether only lists, tables and sections without a class lie between a block and the article, as for a source."""
+    around = takewhile(lambda outer: outer is not body and outer is not container, block.element.lineage())
+    is_inside = container.tag == "article" or body in block.element.lineage()
+    return is_inside and all(outer.is_plain and outer.tag in _LISTS_AND_TABLES for outer in around)
+
+
 def _holder(block: Block) -> Element:
     """The element of which the block is one paragraph."""
     return block.element.parent if block.element.tag in PARAGRAPHS else block.element

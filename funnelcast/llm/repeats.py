@@ -1,15 +1,24 @@
-"""Long token runs that several pages share, found with a suffix array over their concatenated token streams."""
+"""Long token runs that several pages of a host share, found with a suffix array over their concatenated streams.
+
+The pages of one task are a shard, which may be a whole host or a part of one. Blocks are judged in three steps: which
+runs repeat at all, how many original pages hold each, and how much of each slot they fill. Every step gives a ``tally``
+of its shard, and goes on once it is told what the host's other shards have counted ``elsewhere``.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from funnelcast.llm.batches import offsets_of, spans
+from funnelcast.llm.html_blocks import Page
 from funnelcast.llm.words import hash_ngrams, hash_strings, mix, split_words
 
 _TAG_TOKENS = 2
+# Runs have positive keys. This one counts the original pages themselves.
+_ALL_PAGES = 0
 # How a block repeats: not at all, on some pages, in a slot that holds little else, or on most pages of the host.
 OWN, SHARED, STOCK, TEMPLATE = range(4)
 
@@ -21,8 +30,8 @@ class BoilerplateRules:
     A block repeats if runs of ``min_run`` tokens cover ``min_coverage`` of its words. Articles do quote each other,
     so a paragraph of the article's body goes only if ``template_share`` of the host's pages have it, and at least
     ``min_template_pages``. Pages without ``min_own_words`` of their own, or a fifth of their text, may be copies of
-    one article; they are cleaned like all others, but are no evidence of a template. One task takes a whole host of
-    up to ``shard_pages`` and ``shard_bytes``; these two change only speed.
+    one article; they are cleaned like all others, but are no evidence of a template. One suffix array takes about
+    ``shard_pages`` and ``shard_bytes`` of a host at most; these two change only speed.
     """
 
     min_run: int = 8
@@ -33,15 +42,23 @@ class BoilerplateRules:
     shard_pages: int = 256
     shard_bytes: int = 4 << 20
 
-    def originals(self, words: np.ndarray, coverage: np.ndarray, page_of: np.ndarray, n_pages: int) -> np.ndarray:
-        """Which pages are evidence, given each block's words and the share of them that another page has too."""
-        is_own = coverage < self.min_coverage
-        own_words, all_words = (np.bincount(page_of, counted, n_pages) for counted in (words * is_own, words))
-        return own_words >= np.clip(all_words / 5, 1, self.min_own_words)
 
-    def most_pages(self, n_originals: int | np.ndarray) -> float | np.ndarray:
-        """On how many of a host's original pages a run must be to belong to its template."""
-        return np.maximum(self.min_template_pages, self.template_share * n_originals)
+class Tally(NamedTuple):
+    """A count for each of some keys, which rise."""
+
+    keys: np.ndarray = np.empty(0, np.int64)
+    counts: np.ndarray = np.empty(0, np.int64)
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> "Tally":
+        """The sums of counts whose keys come in any order and may repeat."""
+        distinct, places = np.unique(keys, return_inverse=True)
+        return cls(distinct, np.bincount(places, counts).astype(np.int64))
+
+    def at(self, keys: np.ndarray) -> np.ndarray:
+        """The counts of any keys; 0 for those that it lacks."""
+        places = np.searchsorted(self.keys, keys)
+        return np.where(np.append(self.keys, -1)[places] == keys, np.append(self.counts, 0)[places], 0)
 
 
 def suffix_intervals(tokens: np.ndarray, depth: int) -> np.ndarray:
@@ -68,13 +85,19 @@ class Layout:
     """
 
     def __init__(self, n_words: np.ndarray, pages: np.ndarray, min_run: int) -> None:
-        self.n_words, self._min_run = n_words, min_run
+        self.n_words, self.pages, self._min_run = n_words, pages, min_run
         self.ends_page = np.diff(pages, append=-1) != 0
         self.sizes = n_words + 2 * _TAG_TOKENS + self.ends_page
         self.offsets = offsets_of(self.sizes)
         self.page_ends = self.offsets[1:][self.ends_page]
         self.word_places = spans(self.offsets[:-1] + _TAG_TOKENS, n_words)
 
+    def stream(self, of_slots: np.ndarray, of_words: np.ndarray, of_pages: np.ndarray) -> np.ndarray:
+        """The stream, given a token for each block's slot, for each word and for each page's end."""
+        tokens = np.repeat(of_slots, self.sizes)
+        tokens[self.page_ends - 1], tokens[self.word_places] = of_pages[self.pages[self.ends_page]], of_words
+        return tokens
+
     def covered(self, starts: np.ndarray) -> np.ndarray:
         """The share of each block's words that lie in the runs with these starts."""
         n_started = offsets_of(np.bincount(starts, minlength=self.offsets[-1]))
@@ -82,34 +105,106 @@ class Layout:
         return np.diff(offsets_of(covered)[offsets_of(self.n_words)]) / self.n_words
 
 
-class Repeats(Layout):
-    """The suffix array of such a stream."""
-
-    def __init__(self, texts: Sequence[str], slots: np.ndarray, pages: np.ndarray, min_run: int) -> None:
-        words = split_words(pa.array(texts, pa.string()))
-        super().__init__(np.diff(words.offsets), pages, min_run)
-        stream = np.repeat(slots + len(words.vocabulary), self.sizes)
-        stream[self.page_ends - 1] = stream.max(initial=0) + 1 + pages[self.ends_page]
-        stream[self.word_places] = words.codes
-        self._intervals, self._pages = suffix_intervals(stream, min_run), np.repeat(pages, self.sizes)
-        self._repeated = np.flatnonzero(np.bincount(self._intervals)[self._intervals] > 1)
-
-    def coverage(self, counted_pages: np.ndarray, min_pages: float) -> np.ndarray:
-        """The share of each block's words that lie in a run found on ``min_pages`` of the counted pages."""
-        places, n_pages = self._repeated[counted_pages[self._pages[self._repeated]]], len(counted_pages)
-        visits = np.unique(self._intervals[places] * n_pages + self._pages[places])
-        starts_run = np.bincount(visits // n_pages, minlength=len(self._intervals))[self._intervals] >= min_pages
-        return self.covered(np.flatnonzero(starts_run))
-
-
-def hash_runs(texts: Sequence[str], slots: np.ndarray, pages: np.ndarray, min_run: int) -> tuple[np.ndarray, ...]:
-    """The page of each run in such a stream, its place in that page, and a hash that is the same in every task."""
-    words = split_words(pa.array(texts, pa.string()))
-    layout = Layout(np.diff(words.offsets), pages, min_run)
-    stream = np.repeat(mix(slots), layout.sizes)
-    stream[layout.word_places] = hash_strings(words.vocabulary)[words.codes]
-    hashes, offsets = hash_ngrams(stream, np.r_[0, layout.page_ends], min_run)
-    counts = np.diff(offsets)
-    columns = np.repeat(pages[layout.ends_page], counts), spans(np.zeros_like(counts), counts), hashes
-    # A page's last run ends in the token that no other page has.
-    return tuple(np.delete(column, offsets[1:] - 1) for column in columns)
+class Verdicts(NamedTuple):
+    """Per block: its slot and size, whether two original pages have it, and whether most of them do."""
+
+    slots: np.ndarray
+    n_words: np.ndarray
+    is_shared: np.ndarray
+    is_template: np.ndarray
+
+    def tally(self) -> Tally:
+        """The words in each slot under an even key, and those of shared blocks under the next."""
+        keys = np.r_[2 * self.slots, 2 * self.slots + 1]
+        return Tally.of(keys, np.r_[self.n_words, self.n_words * self.is_shared])
+
+    def kinds(self, elsewhere: Tally, rules: BoilerplateRules) -> np.ndarray:
+        """How each block repeats."""
+        own, is_shared = self.tally(), self.is_shared > 0
+        in_slot, shared = (own.at(keys) + elsewhere.at(keys) for keys in (2 * self.slots, 2 * self.slots + 1))
+        is_stock = is_shared & (shared / in_slot >= rules.min_coverage)
+        return np.select([self.is_template > 0, is_stock, is_shared], [TEMPLATE, STOCK, SHARED], OWN)
+
+
+class Outline(NamedTuple):
+    """A shard without its text: its blocks, and the ``starts`` of repeated runs with their places among the ``keys``.
+
+    ``counts`` tells how many of the shard's original pages hold each key.
+    """
+
+    slots: np.ndarray
+    n_words: np.ndarray
+    pages: np.ndarray
+    starts: np.ndarray
+    runs: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def tally(self) -> Tally:
+        return Tally(self.keys, self.counts)
+
+    def verdicts(self, elsewhere: Tally, rules: BoilerplateRules) -> Verdicts:
+        layout, n_pages = Layout(self.n_words, self.pages, rules.min_run), self.counts + elsewhere.at(self.keys)
+        most_pages = max(rules.min_template_pages, rules.template_share * n_pages[_ALL_PAGES])
+        shares = (layout.covered(self.starts[n_pages[self.runs] >= least]) for least in (2, most_pages))
+        return Verdicts(self.slots, self.n_words, *(share >= rules.min_coverage for share in shares))
+
+
+class SuffixArray:
+    """The sorted suffixes of a shard's distinct pages. A page that ``is_counted`` in another shard is only judged.
+
+    To meet those of other shards, an interval goes by a key of ``key_bits``: a hash of the run that begins it.
+    """
+
+    def __init__(self, pages: Sequence[Page], is_counted: np.ndarray, min_run: int, key_bits: int = 62) -> None:
+        self._blocks, self._is_counted = [block for page in pages for block in page.blocks], is_counted
+        self._slots = np.array([block.element.slot for block in self._blocks], np.int64)
+        words = split_words(pa.array([block.text for block in self._blocks], pa.string()))
+        page_of = np.repeat(np.arange(len(pages)), [len(page.blocks) for page in pages])
+        self._layout = layout = Layout(np.diff(words.offsets), page_of, min_run)
+
+        of_slots = len(pages) + len(words.vocabulary) + np.unique(self._slots, return_inverse=True)[1]
+        tokens = layout.stream(of_slots, len(pages) + words.codes, np.arange(len(pages)))
+        self._intervals, self._pages = suffix_intervals(tokens, min_run), np.repeat(page_of, layout.sizes)
+        self._sizes = np.bincount(self._intervals)
+
+        of_words, of_pages = hash_strings(words.vocabulary)[words.codes], np.zeros(len(pages), np.uint64)
+        hashes = np.pad(layout.stream(mix(self._slots.view(np.uint64)), of_words, of_pages), (0, min_run - 1))
+        self._keys = np.empty(len(self._sizes), np.int64)
+        heads = hash_ngrams(hashes, np.array([0, len(hashes)]), min_run)[0][: len(tokens)]
+        self._keys[self._intervals] = (heads >> 64 - key_bits) + 1
+        # A run that reaches the end of its page is on no other.
+        self._is_whole = np.ones(len(self._sizes), bool)
+        self._is_whole[self._intervals[np.maximum(layout.page_ends[:, None] - 1 - np.arange(min_run), 0)]] = False
+
+    def tally(self) -> Tally:
+        """On how many pages each run is, as far as two. Runs that this shard has only once are listed too."""
+        return Tally.of(self._keys[self._is_whole], np.minimum(self._n_pages(self._is_counted), 2)[self._is_whole])
+
+    def outline(self, elsewhere: Tally, rules: BoilerplateRules) -> Outline:
+        """Keep the runs that are on two pages of the host, and count them again on the pages that are originals."""
+        layout, n_pages = self._layout, len(self._is_counted)
+        repeats = self._is_whole & (self._n_pages(self._is_counted) + elsewhere.at(self._keys) >= 2)
+        starts = np.flatnonzero(repeats[self._intervals])
+        words = layout.n_words * np.array([not block.is_furniture for block in self._blocks], bool)
+        own_words = np.bincount(layout.pages, words * (layout.covered(starts) < rules.min_coverage), n_pages)
+        enough = np.clip(np.bincount(layout.pages, words, n_pages) / 5, 1, rules.min_own_words)
+        originals = self._is_counted & (own_words >= enough)
+        counts = np.r_[originals.sum(), self._n_pages(originals)[repeats]]
+        held = Tally.of(np.r_[_ALL_PAGES, self._keys[repeats]], counts)
+        runs = np.searchsorted(held.keys, self._keys[self._intervals[starts]])
+        return Outline(self._slots, layout.n_words, layout.pages, starts, runs, *held)
+
+    def _n_pages(self, chosen: np.ndarray) -> np.ndarray:
+        """For each interval, how many of the chosen pages have a suffix in it."""
+        intervals, pages = self._intervals[chosen[self._pages]], self._pages[chosen[self._pages]]
+        alone = self._sizes[intervals] == 1
+        visits = np.sort(intervals[~alone] * len(chosen) + pages[~alone])
+        first_visits = visits[np.diff(visits, prepend=-1) > 0] // len(chosen)
+        return np.bincount(np.r_[intervals[alone], first_visits], minlength=len(self._sizes))
+
+
+def kinds_in_whole_host(pages: Sequence[Page], rules: BoilerplateRules) -> np.ndarray:
+    """How each block repeats if these distinct pages are all that their host has."""
+    outline = SuffixArray(pages, np.ones(len(pages), bool), rules.min_run).outline(Tally(), rules)
+    return outline.verdicts(Tally(), rules).kinds(Tally(), rules)

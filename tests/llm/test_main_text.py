@@ -1,5 +1,6 @@
 """Articles come out of made-up pages whole, and nothing else does."""
 
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -7,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from funnelcast.llm.main_text import BoilerplateRules, extract_main_text, main_texts
-from funnelcast.llm.repeats import suffix_intervals
+from funnelcast.llm.html_blocks import pack_page, read_page, unpack_page
+from funnelcast.llm.main_text import BoilerplateRules, articles_of, extract_main_text, main_texts
+from funnelcast.llm.repeats import OWN, SHARED, STOCK, TEMPLATE, suffix_intervals
 from tests.llm.samples import edited, prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
@@ -29,6 +31,44 @@ def unmarked_page(blocks, random):
         <div class="e5"><p>{prose(Random(9), 150)}</p></div>"""
 
 
+def texts_by_plain_search(htmls):
+    """The main texts of a host, from a dictionary of the pages that hold each run of eight tokens."""
+    distinct = list(dict.fromkeys(htmls))
+    pages, holders, runs_at = list(map(read_page, distinct)), defaultdict(set), {}
+    for number, page in enumerate(pages):
+        stream = []
+        for place, block in enumerate(page.blocks):
+            marks = [(block.element.slot, [])] * 2
+            runs_at[number, place] = [[] for _ in block.text.split(" ")]
+            stream += [*marks, *zip(block.text.split(" "), runs_at[number, place]), *marks]
+        for start in range(len(stream) - 7):
+            run, lists = zip(*stream[start : start + 8])
+            holders[run].add(number)
+            for runs in lists:
+                runs.append(run)
+
+    def covered(counted, least):
+        common = {run for run, own in holders.items() if len(own & counted) >= least}
+        shares = {key: np.mean([not common.isdisjoint(runs) for runs in words]) for key, words in runs_at.items()}
+        return {key for key, share in shares.items() if share >= 0.8}
+
+    blocks = {key: pages[key[0]].blocks[key[1]] for key in runs_at}
+    repeated, words, own_words = covered(set(range(len(pages))), 2), Counter(), Counter()
+    for key in (key for key in blocks if not blocks[key].is_furniture):
+        words[key[0]] += len(runs_at[key])
+        own_words[key[0]] += len(runs_at[key]) * (key not in repeated)
+    originals = {number for number in words if own_words[number] >= min(max(words[number] / 5, 1), 30)}
+    shared, template = covered(originals, 2), covered(originals, max(4, 0.7 * len(originals)))
+    in_slot = defaultdict(list)
+    for key, block in blocks.items():
+        in_slot[block.element.slot] += [key in shared] * len(runs_at[key])
+    stock_slots = {slot for slot, marks in in_slot.items() if np.mean(marks) >= 0.8}
+    kinds = dict.fromkeys(blocks, OWN) | dict.fromkeys(shared, SHARED)
+    kinds |= {key: STOCK for key in shared if blocks[key].element.slot in stock_slots}
+    kinds |= dict.fromkeys(template, TEMPLATE)
+    return list(map(dict(zip(distinct, articles_of(pages, np.array([*kinds.values()])))).get, htmls))
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -62,6 +102,19 @@ def unmarked_page(blocks, random):
             "See this page",
         ),
         ("<article><p>Cut <i>off</p></div></b> in the <a hre", "Cut off\n\nin the"),
+        ('<article class="post category-social"><h1>Head</h1><p>Body</p></article>', "Head\n\nBody"),
+        ('<h1>Head</h1><div class="entry-content comments-open"><p>The body</p></div>', "Head\n\nThe body"),
+        (
+            '<article><section id="related-work"><p>One</section><section id="discussion"><p>Two</section>'
+            '<section id="comments"><p>Nice</section><div class="share-buttons">Share</div></article>',
+            "One\n\nTwo",
+        ),
+        ('<p>It closed at <span class="share-price">9.50</span>.', "It closed at 9.50."),
+        ('<pre>x <span class="hljs-comment"># a</span> <span class="token comment"># b</span></pre>', "x # a # b"),
+        (
+            '<article><p>Sources:</p><ul><li><a href="/a">A paper</a></ul><ul class="tags"><li><a href="/t">Tag</a>',
+            "Sources:\n\nA paper",
+        ),
         ("no markup at all", "no markup at all"),
         ("<nav>Only a menu</nav>", ""),
     ],
@@ -93,8 +146,9 @@ def test_every_row_gets_its_article_from_a_host_that_is_split(frame):
         (501, None, "<p>Twice"),
         (501, None, "<p>Twice"),
         (502, "", f"<p>{long_text}"),
+        (503, "//big.example.org", f"<p>{long_text}"),
     ]
-    texts = [*map("\n\n".join, articles), "", "", "Twice", "Twice", long_text]
+    texts = [*map("\n\n".join, articles), "", "", "Twice", "Twice", long_text, long_text]
     pages = with_clashing_columns(frame(PAGES, rows + odd))
     found = extract_main_text(pages, rules=BoilerplateRules(shard_pages=100)).collect()
     assert sorted(map(tuple, found), key=repr) == sorted(
@@ -103,7 +157,8 @@ def test_every_row_gets_its_article_from_a_host_that_is_split(frame):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
-def test_a_large_host_is_judged_as_a_whole(frame):
+@pytest.mark.parametrize("rules", [RULES, BoilerplateRules(shard_pages=20), BoilerplateRules(shard_bytes=60_000)])
+def test_a_large_host_is_judged_as_a_whole(frame, rules):
     random = Random(11)
     articles = [[prose(random, 5), prose(random, 60), prose(random, 40)] for _ in range(600)]
     # Each advert is on only two pages of the host.
@@ -119,10 +174,11 @@ def test_a_large_host_is_judged_as_a_whole(frame):
     hosts = {"a.example": rotating, "b.example": [unmarked_page(blocks, random) for blocks in mixed]}
     hosts |= {None: [*broken, None], "empty.example": [None] * 300}
     rows = [(n, url, html) for url, htmls in hosts.items() for n, html in enumerate(htmls)]
-    found = extract_main_text(frame(PAGES, rows).repartition(5)).collect()
+    found = extract_main_text(frame(PAGES, rows).repartition(5), rules=rules).collect()
     texts = {url: [row.text for row in sorted(row for row in found if row.url == url)] for url in hosts}
     assert texts["a.example"] == list(map("\n\n".join, articles))
     assert texts == {url: main_texts(htmls, RULES) for url, htmls in hosts.items()}
+    assert texts == {url: texts_by_plain_search(htmls) for url, htmls in hosts.items()}
     assert [row.text for row in extract_main_text(frame(PAGES, rows[-300:])).collect()] == [""] * 300
 
 
@@ -151,5 +207,7 @@ FRAGMENTS = [
     st.lists(st.lists(st.sampled_from(FRAGMENTS + ["word "] * 10), max_size=40).map("".join), min_size=1, max_size=5)
 )
 def test_any_markup_gives_trimmed_blocks(htmls):
+    assert main_texts(htmls, RULES) == texts_by_plain_search(htmls)
+    assert all(pack_page(unpack_page(packed)) == packed for packed in map(pack_page, map(read_page, htmls)))
     for text in main_texts(htmls, RULES):
         assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
