@@ -2,7 +2,7 @@
 
 import os
 from array import array
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,8 @@ _REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 256
 _PUNCTUATION = '.,;:!?#$%&*)"'
 # Latin, Greek or Cyrillic letters that stay letters in lower case, then any punctuation.
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿα-ωА-я]+[{_PUNCTUATION}]*$"
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿα-ωА-я]+"
+_PLAIN_WORD = f"^{_LETTERS}[{_PUNCTUATION}]*$"
 _SAMPLE = " One two,\tTHREE?!\n\nfour.  5 \r\x0b\x0cit's é "
 
 
@@ -89,6 +90,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        vocabulary, mark = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize each text as a whole."""
@@ -112,15 +116,28 @@ class Encoder:
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
         vocabulary = parts.vocabulary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, vocabulary))
-        unseen = [code for code, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            codes = unseen[first : first + _WORDS_PER_CALL]
-            found = self._tokenizer.encode_batch_fast([vocabulary[code] for code in codes], add_special_tokens=False)
-            for code, encoding in zip(codes, found):
-                packed[code] = self._known[vocabulary[code]] = array("I", encoding.ids).tobytes()
+        unseen = np.array([code for code, ids in enumerate(packed) if ids is None], np.int64)
+        is_letters = pc.match_substring_regex(parts.vocabulary.take(unseen), f"^{_LETTERS}$").to_numpy(False)
+        for chosen, encode in ((unseen[is_letters], self._encode_together), (unseen[~is_letters], self._encode_each)):
+            for first in range(0, len(chosen), _WORDS_PER_CALL):
+                codes = chosen[first : first + _WORDS_PER_CALL].tolist()
+                for code, ids in zip(codes, encode([vocabulary[code] for code in codes])):
+                    packed[code] = self._known[vocabulary[code]] = ids
         ids = np.frombuffer(b"".join(packed), np.uintc)
         return _assemble(ids.astype(_ID), offsets_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize, parts)
 
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in found]
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """As one text, words cost half as much. Its ids can be divided again if exactly one token ends each word."""
+        ids = np.frombuffer(packed := self._encode_each([" ".join(words)])[0], np.uintc)
+        ends = (ids.itemsize * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return [packed[start:end] for start, end in pairwise([0, *ends])]
+
 
 def _plain_parts(words: pa.Array) -> Words:
     """Each word in two parts: its letters, with A-Z in lower case, and the punctuation after them.
