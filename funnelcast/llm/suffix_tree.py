@@ -5,31 +5,46 @@ their smoothed frequency. A longer context becomes a state only if what follows
 what its suffix predicts. A token is scored by the longest state that ends just before it.
 
 A sequence is a node if it occurs ``min_count`` times, however large the corpus, so the tree grows with the corpus and
-stays a table. Its most frequent nodes are broadcast, and all others are joined. Sequences are known by a hash too.
+stays a table. Counting and scoring each send every token's window once, to the bucket that holds all its nodes, so
+their cost per token is the same at every size. Sequences are known by a hash too.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from math import inf, log10
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from funnelcast.functions.sql import named
-from funnelcast.llm.batches import lists, offsets_of, slices
-from funnelcast.llm.counting import count_keys, frequent_pairs, pair_keys
-from funnelcast.llm.key_filter import build_filter, may_contain
+from funnelcast.functions.sql import named, sums
+from funnelcast.llm.batches import groups, lists, slices
 from funnelcast.llm.lookups import type_of
-from funnelcast.llm.words import hash_strings, split_words
+from funnelcast.llm.windows import (
+    BREAK,
+    HOME_BITS,
+    MAX_RANKED,
+    Router,
+    Windows,
+    reaches,
+    relayed,
+    sequence_keys,
+    with_nulls,
+)
 from funnelcast.operators.joins import join_lookup
-from funnelcast.runtime import Batches, map_batches, stored, stores_result, union_all
+from funnelcast.runtime import Batches, map_batches, once_per_worker, stored, stores_result, union_all
 
-# Every text is followed by its end and by a break. The break is no token, and keeps contexts within their text.
-_END, _BREAK = 0, 1
+_TOKENS_PER_BUCKET, _MIN_BUCKETS = 1 << 21, 64
+# A sequence is crowded if the sample has it this often. At most so many are, and they are broadcast.
+_CROWDED_IN_SAMPLE, _MAX_CROWDED = 32, 1 << 21
+_SUMS = ("n_tokens", "n_known", "lift", "gain")
 
 
 @dataclass(frozen=True)
@@ -38,7 +53,9 @@ class TreeSettings:
 
     A state gives ``parent_share`` of its probability to its suffix, and more while its own count is small beside
     ``prior_count``. It is retained if its likelihood-ratio statistic reaches ``min_divergence`` per listed successor.
-    At most ``broadcast_nodes`` are sent to every task, which changes only speed.
+
+    The last two change only speed. A tree of at most ``broadcast_nodes`` is sent to the texts instead of their windows
+    to it. One window in ``sample_every`` is looked at to find the sequences that would crowd a bucket.
     """
 
     max_context: int = 3
@@ -48,6 +65,7 @@ class TreeSettings:
     parent_share: float = 0.2
     prior_count: float = 10.0
     broadcast_nodes: int = 1 << 20
+    sample_every: int = 4096
 
 
 @dataclass(frozen=True)
@@ -57,46 +75,50 @@ class SuffixTree:
     A node also has a ``length`` and the key of its ``suffix``. Its ``escape`` is the log10 factor for tokens that
     follow it but are not listed. Its ``step`` is the log10 probability of its last token, less what that would be
     if it were not listed. So every occurrence of a node adds both to the score that the root gives a text.
-    ``filters`` has a filter of the keys of each length.
+    Its ``home`` names the bucket to which the ``router`` sends its windows, unless its key is among the ``crowded``.
     """
 
     root: DataFrame
     n_tokens: int
     n_distinct: int
     nodes: DataFrame
-    filters: list[Broadcast]
+    crowded: np.ndarray
+    router: Callable[[], Router]
     settings: TreeSettings
 
 
 def fit_suffix_tree(docs: DataFrame, text_column: str = "text", settings: TreeSettings = TreeSettings()) -> SuffixTree:
-    """Grow the tree from exact counts over all texts, one depth per pass.
+    """Grow the tree from exact counts over all texts, which are read twice.
 
-    A sequence is counted only if both its beginning and its suffix may be frequent, which loses none that is.
     A null text is empty and has only its end; repeated rows count each time. Without rows, only the root exists.
     """
-    texts = docs.select(F.col(text_column).cast("string").alias("text"))
-    counted = count_keys(texts, lambda batches: (_tokens(batch["text"])[0] for batch in slices(batches)))
-    root = stored(counted.where(F.col("key") != _BREAK))
+    texts, width = docs.select(F.col(text_column).cast("string").alias("text")), settings.max_context + 1
+    counted = stored(_count_tokens(texts, width, settings.sample_every))
+    root, sample = (counted.where(part).drop("is_sample") for part in ("NOT is_sample", "is_sample"))
     n_tokens, n_distinct = root.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    crowded = _most_common(sample.where(F.col("count") >= _CROWDED_IN_SAMPLE), _MAX_CROWDED)
+    router = once_per_worker(docs.sparkSession, partial(Router, _most_common(root, MAX_RANKED), crowded, width))
     at_root = (F.col("count") + settings.pseudo_count) / (n_tokens + settings.pseudo_count * (n_distinct + 1))
-    filters = []
 
     @stores_result
     def grow() -> DataFrame:
+        sequences = _count_sequences(texts, router, _n_buckets(n_tokens), settings.min_count)
         level = root.where(F.col("count") >= settings.min_count).select(
-            "*", at_root.alias("smoothed"), at_root.alias("unsmoothed"), *named(suffix="bigint(NULL)", step="0d")
+            "*",
+            at_root.alias("smoothed"),
+            at_root.alias("unsmoothed"),
+            *named(suffix="bigint(NULL)", step="0d", home=f"int(key & {HOME_BITS})"),
         )
         levels = []
-        while True:
-            filters.append(docs.sparkSession.sparkContext.broadcast(build_filter(level)))
-            nodes = level.select("key", "suffix", "count", "step", F.lit(len(filters)).alias("length"))
-            if len(filters) > settings.max_context or level.isEmpty():
-                return union_all(*levels, nodes.withColumn("escape", F.lit(0.0))).fillna({"escape": 0.0})
-            extensions = _count_extensions(texts, tuple(filters), n_tokens, settings.min_count)
-            states, level = _estimate(level, extensions, settings)
-            levels.append(nodes.join(states.selectExpr("context AS key", "`escape`"), "key", "left"))
+        for length in range(1, width + 1):
+            nodes = level.select("key", "suffix", "count", "step", "home", F.lit(length).alias("length"))
+            if length < width:
+                states, level = _estimate(level, sequences.where(f"length = {length + 1}").drop("length"), settings)
+                nodes = nodes.join(states.selectExpr("context AS key", "`escape`"), "key", "left")
+            levels.append(nodes if length < width else nodes.withColumn("escape", F.lit(0.0)))
+        return union_all(*levels).fillna({"escape": 0.0})
 
-    return SuffixTree(root, n_tokens, n_distinct, grow(), filters, settings)
+    return SuffixTree(root, n_tokens, n_distinct, grow(), crowded, router, settings)
 
 
 @stores_result
@@ -105,100 +127,178 @@ def score_texts(docs: DataFrame, tree: SuffixTree, id_column: str = "doc_id", te
 
     Also returns the id, ``n_tokens``, and ``n_known``, the tokens seen in training. Unseen tokens share one
     symbol. A null or blank text is just its end. Every row is scored by itself, whether its id is null or
-    repeated. Other columns are ignored, and no rows give no rows.
+    repeated. Other columns are ignored, and no rows give no rows. Rows are numbered as they are read, so pass a scan
+    or stored rows, which a repeated task finds in the same order.
     """
-    pseudo_count, filters = tree.settings.pseudo_count, tree.filters
+    pseudo_count = tree.settings.pseudo_count
     rare_tokens = tree.root.where(F.col("count") < tree.settings.min_count)
     known = union_all(
-        tree.nodes.select("key", "count", *named(is_token="length = 1", gain="step + `escape`")),
-        rare_tokens.select("key", "count", *named(is_token="true", gain="0d")),
-    )
-    in_head = F.col("count") >= _least_count_of_head(known, tree.settings.broadcast_nodes)
-    head, tail = (
-        known.where(part).selectExpr("key", "if(is_token, count, 0) AS token_count", "gain")
-        for part in (in_head, ~in_head)
+        tree.nodes.select("key", "home", *named(token_count="if(length = 1, count, 0)", gain="step + `escape`")),
+        rare_tokens.select("key", *named(home=f"int(key & {HOME_BITS})", token_count="count", gain="0d")),
+    ).where("token_count > 0 OR gain != 0")
+    texts = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(id_column).alias("id"),
+        F.col(text_column).cast("string").alias("text"),
     )
-    shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in head.toArrow().columns])
-
-    def score_head(batches: Batches) -> Batches:
-        index, token_counts, gains = pd.Index(shared.value[0]), *shared.value[1:]
-        amounts = {"n_known": token_counts > 0, "lift": np.log10(1 + token_counts / pseudo_count), "gain": gains}
-        for batch in slices(batches):
-            tokens, offsets = _tokens(batch["text"])
-            row_of = np.repeat(np.arange(len(batch)), np.diff(offsets))
-            _, *longer = _sequences(tokens, filters)
-            ends, keys = map(np.concatenate, zip((at := np.flatnonzero(tokens != _BREAK), tokens[at]), *longer))
-            rows, places = row_of[ends], index.get_indexer(keys)
-            found, rest = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-            sums = {name: np.bincount(rows[found], each[places[found]], len(batch)) for name, each in amounts.items()}
-            rest = rest[np.argsort(rows[rest], kind="stable")]
-            yield pa.record_batch(
-                {
-                    "id": batch["id"],
-                    "n_tokens": np.diff(offsets) - 1,
-                    "n_known": sums["n_known"].astype(np.int64),
-                    "lift": sums["lift"].astype(float),
-                    "gain": sums["gain"].astype(float),
-                    "rare": lists(keys[rest], offsets_of(np.bincount(rows[rest], minlength=len(batch)))),
-                }
-            )
-
+    columns = f"row bigint, id {type_of(texts, 'id')}, n_tokens bigint, n_known bigint, lift double, gain double"
+    add_up = _sums_by_broadcast if known.count() <= tree.settings.broadcast_nodes else _sums_by_bucket
     # A token's lift is its log10 probability at the root, less that of an unseen token.
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    schema = f"id {type_of(texts, 'id')}, n_tokens bigint, n_known bigint, lift double, gain double, rare array<bigint>"
-    scored = stored(map_batches(texts, score_head, schema).withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("key")).join(tail, "key")
-    rare_lift = f"sum(log10(1 + token_count / {pseudo_count}d))"
-    rare_sums = rare.groupBy("row").agg(
-        *named(n_rare="count_if(token_count > 0)", rare_lift=rare_lift, rare_gain="sum(gain)")
-    )
     unseen = log10(pseudo_count / (tree.n_tokens + pseudo_count * (tree.n_distinct + 1)))
-    base_score = F.col("n_tokens") * unseen + F.expr("lift + coalesce(rare_lift, 0)")
-    return scored.join(rare_sums, "row", "left").select(
+    base_score = F.col("n_tokens") * unseen + F.col("lift")
+    return add_up(texts, known, tree, StructType.fromDDL(columns)).select(
         F.col("id").alias(id_column),
         "n_tokens",
-        F.expr("n_known + coalesce(n_rare, 0) AS n_known"),
+        "n_known",
         base_score.alias("base_score"),
-        (base_score + F.expr("gain + coalesce(rare_gain, 0)")).alias("score"),
+        (base_score + F.col("gain")).alias("score"),
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as one stream, and where each begins in it."""
-    words = split_words(texts, lower=True)
-    hashes = hash_strings(words.vocabulary).view(np.int64)[words.codes]
-    stream = np.insert(hashes, np.repeat(words.offsets[1:], 2), np.tile([_END, _BREAK], len(texts)))
-    return stream, words.offsets + 2 * np.arange(len(texts) + 1)
+class _Scorer:
+    """Some tokens and nodes, and what the windows that end in them add to their texts."""
 
+    def __init__(self, nodes: pa.Table, router: Router, pseudo_count: float) -> None:
+        keys, firsts = np.unique(nodes["key"].to_numpy(), return_index=True)
+        # The last entry is for keys that are not found.
+        counts, self._gains = (np.append(nodes[name].to_numpy()[firsts], 0) for name in ("token_count", "gain"))
+        self._keys, self._lifts, self._router = pd.Index(keys), np.log10(1 + counts / pseudo_count), router
 
-def _count_extensions(texts: DataFrame, filters: Sequence[Broadcast], n_tokens: int, min_count: int) -> DataFrame:
-    """The frequent sequences that are one token longer than those of the last filter."""
+    def sums(self, windows: Windows) -> pa.RecordBatch:
+        """The ``_SUMS`` of each stretch of windows that belong to one ``row``."""
+        places = list(map(self._keys.get_indexer, sequence_keys(self._router.tokens(windows.symbols))))
+        starts, ones = np.flatnonzero(np.diff(windows.rows, prepend=-1)), np.ones_like(windows.rows)
+        amounts = ones, ones * (places[0] >= 0), self._lifts[places[0]], sum(self._gains[own] for own in places)
+        totals = (np.add.reduceat(own, starts) for own in amounts)
+        return pa.record_batch([windows.rows[starts], *totals], ["row", *_SUMS])
 
-    def candidates(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in slices(batches):
-            *_, longest = _sequences(_tokens(batch["text"])[0], filters)
-            yield _extensions(*longest)[1:]
 
-    return frequent_pairs(texts, candidates, n_tokens, min_count).toDF("key", "context", "suffix", "count")
+def _sums_by_broadcast(texts: DataFrame, known: DataFrame, tree: SuffixTree, schema: StructType) -> DataFrame:
+    router, pseudo_count, nodes = tree.router, tree.settings.pseudo_count, known.drop("home").toArrow()
+    scorer = once_per_worker(texts.sparkSession, lambda: _Scorer(nodes, router(), pseudo_count))
+
+    def score(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            windows = router().windows(batch["text"], batch["row"].to_numpy())
+            yield scorer().sums(windows).add_column(1, "id", batch["id"])
 
+    return map_batches(texts, score, schema)
 
-def _extensions(ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions at which a sequence ends one token after another did, and the keys of the earlier and later one."""
-    earlier = np.flatnonzero(np.diff(ends) == 1)
-    return ends[earlier + 1], keys[earlier], keys[earlier + 1]
 
+def _sums_by_bucket(texts: DataFrame, known: DataFrame, tree: SuffixTree, schema: StructType) -> DataFrame:
+    """A bucket first takes in its nodes and the crowded ones, and then lets any number of windows pass.
 
-def _sequences(tokens: np.ndarray, filters: Sequence[Broadcast]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the positions at which a sequence ends that may be a node, and the keys of those."""
-    ends = np.flatnonzero(tokens != _BREAK)
-    keys = tokens[ends]
-    for depth, frequent in enumerate(filters):
-        if depth:
-            ends, contexts, suffixes = _extensions(ends, keys)
-            keys = pair_keys(contexts, suffixes)
-        passed = may_contain(frequent.value, keys)
-        ends, keys = ends[passed], keys[passed]
-        yield ends, keys
+    The texts' ids travel along, as one list per batch under the ``key`` of its first row.
+    """
+    spark, router, pseudo_count = texts.sparkSession, tree.router, tree.settings.pseudo_count
+    n_buckets = max(_n_buckets(tree.n_tokens), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    crowded = F.broadcast(spark.createDataFrame(pa.table({"key": tree.crowded})))
+    everywhere = spark.sparkContext.broadcast(known.drop("home").join(crowded, "key", "left_semi").toArrow())
+    sent = StructType.fromDDL(f"bucket bigint, windows array<binary>, key bigint, ids array<{type_of(texts, 'id')}>")
+    sent_columns, sum_columns, reach = to_arrow_schema(sent), to_arrow_schema(schema), reaches(n_buckets)[0]
+
+    def deal(batches: Batches) -> Batches:
+        names = []
+
+        def windows(batch: pa.RecordBatch) -> Windows:
+            first, ids = batch["row"].to_numpy()[:1], lists(pa.concat_arrays([batch["id"]]), np.array([0, len(batch)]))
+            names.append(pa.record_batch({"bucket": -1 - first, "key": first.copy(), "ids": ids}))
+            return router().windows(batch["text"], batch["row"].to_numpy())
+
+        for batch in chain(router().deal(map(windows, slices(batches)), n_buckets, reach), names):
+            yield with_nulls(batch, sent_columns)
+
+    def score(batches: Batches) -> Batches:
+        for parts in groups(batches, "bucket"):
+            nodes, scorer = [everywhere.value], None
+            for part in parts:
+                nodes.append(pa.table(part.select(everywhere.value.column_names).drop_null()))
+                for named_rows in part.select(["key", "ids"]).drop_null().to_struct_array():
+                    ids = named_rows["ids"].values
+                    rows = named_rows["key"].as_py() + np.arange(len(ids))
+                    yield with_nulls(pa.record_batch({"row": rows, "id": ids}), sum_columns)
+                for windows in router().unpack(part["windows"]):
+                    if scorer is None:
+                        scorer = _Scorer(pa.concat_tables(nodes, promote_options="default"), router(), pseudo_count)
+                    yield with_nulls(scorer.sums(windows), sum_columns)
+
+    placed = known.withColumn("bucket", F.col("home").cast("bigint") % n_buckets).drop("home")
+    both = union_all(placed, relayed(map_batches(texts, deal, sent), router, n_buckets))
+    nodes_first = both.repartition("bucket").sortWithinPartitions("bucket", F.isnull("gain"))
+    by_row = map_batches(nodes_first, score, schema).groupBy("row")
+    return by_row.agg(F.first("id", ignorenulls=True).alias("id"), *sums(*_SUMS))
+
+
+def _n_buckets(n_tokens: int) -> int:
+    return max(n_tokens // _TOKENS_PER_BUCKET, _MIN_BUCKETS)
+
+
+def _count_tokens(texts: DataFrame, width: int, sample_every: int) -> DataFrame:
+    """The ``count`` of every token's ``key``, and where ``is_sample``, of the suffixes of some random windows."""
+
+    def count(batches: Batches) -> Batches:
+        plain = Router(np.empty(0, np.int64), np.empty(0, np.int64), 1)
+        random, waiting = np.random.default_rng(TaskContext.get().partitionId()), []
+        for batch in chain(slices(batches), [None]):
+            if batch is not None:
+                waiting.append(plain.windows(batch["text"], np.zeros(len(batch), np.int8)).symbols[0])
+            if waiting and (batch is None or sum(map(len, waiting)) >= _TOKENS_PER_BUCKET):
+                tokens, waiting = np.concatenate(waiting), []
+                ends = random.integers(len(tokens), size=random.binomial(len(tokens), 1 / sample_every))
+                drawn = sequence_keys(tokens.take(ends - np.arange(width)[:, None], mode="wrap"))
+                for is_sample, found in ((False, tokens), (True, np.concatenate(drawn))):
+                    keys, counts = np.unique(found, return_counts=True)
+                    yield pa.record_batch({"is_sample": np.full(len(keys), is_sample), "key": keys, "count": counts})
+
+    counted = map_batches(texts, count, "is_sample boolean, key bigint, count bigint")
+    return counted.groupBy("is_sample", "key").agg(*sums("count"))
+
+
+def _count_sequences(texts: DataFrame, router: Callable[[], Router], n_buckets: int, min_count: int) -> DataFrame:
+    """Every frequent sequence of two tokens or more, with the keys of its ``context`` and ``suffix``."""
+    reach = reaches(n_buckets)[0]
+
+    def deal(batches: Batches) -> Batches:
+        windows = (router().windows(batch["text"], np.zeros(len(batch), np.int64)) for batch in slices(batches))
+        return router().deal(windows, n_buckets, reach)
+
+    def count(batches: Batches) -> Batches:
+        for parts in groups(batches, "bucket"):
+            found = [router().tokens(own.symbols) for part in parts for own in router().unpack(part["windows"])]
+            yield from _frequent_suffixes(np.hstack(found), router(), min_count)
+
+    dealt = relayed(map_batches(texts, deal, "bucket bigint, windows array<binary>"), router, n_buckets)
+    columns = "length int, key bigint, context bigint, suffix bigint, home int, count bigint"
+    counted = stored(map_batches(dealt.repartition("bucket").sortWithinPartitions("bucket"), count, columns))
+    crowded = counted.where("home < 0").groupBy(*counted.columns[:-1]).agg(*sums("count"))
+    return union_all(counted.where("home >= 0"), crowded.where(F.col("count") >= min_count))
+
+
+def _frequent_suffixes(tokens: np.ndarray, router: Router, min_count: int) -> Batches:
+    """The frequent sequences of one bucket, and its part of the counts of crowded ones, whose ``home`` is -1.
+
+    A sequence is counted only if its suffix may be frequent, which loses none that is.
+    """
+    keys = sequence_keys(tokens)
+    (homes, n_crowded), alive = router.homes(keys), np.arange(tokens.shape[1])
+    for length in range(2, len(tokens) + 1):
+        alive = alive[tokens[length - 1, alive] != BREAK]
+        alive = alive[np.argsort(keys[length - 1][alive])]
+        own = keys[length - 1][alive]
+        starts = np.flatnonzero(np.diff(own, prepend=own[:1] - 1))
+        firsts, counts = alive[starts], np.diff(starts, append=len(alive))
+        kept = (counts >= min_count) | (n_crowded[firsts] >= length)
+        alive, firsts = alive[np.repeat(kept, counts)], firsts[kept]
+        yield pa.record_batch(
+            {
+                "length": np.full(len(firsts), length, np.int32),
+                "key": keys[length - 1][firsts],
+                "context": sequence_keys(tokens[1:length].take(firsts, axis=1))[-1],
+                "suffix": keys[length - 2][firsts],
+                "home": np.where(n_crowded[firsts] >= length, -1, homes[firsts]).astype(np.int32),
+                "count": counts[kept],
+            }
+        )
 
 
 def _estimate(shorter: DataFrame, extensions: DataFrame, settings: TreeSettings) -> tuple[DataFrame, DataFrame]:
@@ -232,14 +332,15 @@ def _estimate(shorter: DataFrame, extensions: DataFrame, settings: TreeSettings)
         unsmoothed="coalesce(count / total, expected)",
         step=f"log10({smoothed} / inherited) - coalesce(`escape`, 0)",
     )
-    return states, stored(join_lookup(successors, states, ["context"]).select("key", "suffix", "count", *estimates))
+    longer = join_lookup(successors, states, ["context"]).select("key", "suffix", "count", "home", *estimates)
+    return states, stored(longer)
 
 
-def _least_count_of_head(known: DataFrame, max_rows: int) -> float:
-    """The lowest count that at most ``max_rows`` reach. A corpus has only about its square root of different counts."""
-    least, n_rows = inf, 0
-    for count, n_more in sorted(known.groupBy("count").agg(F.count("*")).collect(), reverse=True):
-        if (n_rows := n_rows + n_more) > max_rows:
+def _most_common(counted: DataFrame, max_keys: int) -> np.ndarray:
+    """At most ``max_keys`` keys, by falling ``count``. A corpus has only about its square root of different counts."""
+    least, n_keys = inf, 0
+    for count, n_more in sorted(counted.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        if (n_keys := n_keys + n_more) > max_keys:
             break
         least = count
-    return least
+    return counted.where(F.col("count") >= least).toArrow().sort_by([("count", "descending")])["key"].to_numpy()

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from funnelcast.llm import windows
 from funnelcast.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 from funnelcast.llm.words import hash_strings
 from tests.llm.samples import odd_documents, with_clashing_columns, words_of
@@ -77,7 +78,14 @@ def tree(documents, training):
     return fit_suffix_tree(with_clashing_columns(documents([(None, text) for text in training])))
 
 
-def test_scores_equal_those_of_the_plain_model_on_new_and_odd_rows(documents, training, tree):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_scores_equal_those_of_the_plain_model_on_new_and_odd_rows(documents, training, tree, as_if_large, monkeypatch):
+    if as_if_large:
+        # Common sequences of every length are then crowded, windows pass a relay, and the tree is not broadcast.
+        monkeypatch.setattr(windows, "_FAN_OUT", 8)
+        large = TreeSettings(broadcast_nodes=0, sample_every=2)
+        tree = fit_suffix_tree(documents([(None, text) for text in training]), settings=large)
+        assert {row.length for row in tree.nodes.where("home < 0").collect()} == {2, 3, 4}
     rows = [*enumerate(made_up_language(Random(9), 100)), *odd_documents(), (1, "a x b " * 50_000)]
     counts, probability = plain_model(training, TreeSettings())
     expected = []
