@@ -3,13 +3,11 @@
 All routes share one table, so the export's wide rows are scanned once and each reader opens only its own partition.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.columns import MODELS
-from funnelcast.functions.sql import named, quote, quote_all
+from funnelcast.functions.sql import quote, quote_all
 from funnelcast.operators.cleaning import prepare_open
 from funnelcast.settings import Snapshots
 from funnelcast.sources.schemas import Schema, identifier
@@ -29,11 +27,13 @@ def with_routes(checked: DataFrame, snapshots: Snapshots, own: Schema | None = N
     return deals.withColumns({"route": F.expr(route), "model_name": F.expr("IF(_rejected IS NULL, model_name, NULL)")})
 
 
-def counted(routed: DataFrame) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
-    """The same rows, and a function that tells how many took each route once an action has run on them."""
-    observation = Observation()
-    observed = routed.observe(observation, *named(**{route: f"count_if(route = {quote(route)})" for route in ROUTES}))
-    return observed, lambda: observation.get
+def route_counts(routed: DataFrame) -> dict[str, int]:
+    """The rows of each route of the stored table, for which no column is read.
+
+    An ``Observation`` on the write would spare this small job. But in Spark 4.1 a session that has had one can no
+    longer be serialised, and every logistic regression that it fits later then fails to score.
+    """
+    return dict.fromkeys(ROUTES, 0) | dict(routed.groupBy("route").count().collect())
 
 
 def scored(routed: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,27 +44,31 @@ def scoring_releases(spark: SparkSession, output_dir: str) -> Releases:
 
 def scoring_steps(run: ResumableRun) -> DataFrame:
     """The steps of ``score_open_deals``. Returns the ranked scores."""
+    routed = ranked = None
 
-    @cache
-    def routed(folder: str) -> DataFrame:
-        return _routed_deals(run, folder)
+    def rank() -> DataFrame:
+        return with_rank(_sheet(run, routing.scored(routed)), score_reports.BEST_FIRST)
 
-    @cache
-    def ranked(folder: str) -> DataFrame:
-        return with_rank(_sheet(run, routing.scored(routed(folder))), score_reports.BEST_FIRST)
+    def write_ranking(folder: str) -> None:
+        nonlocal ranked
+        write_csv(ranked := rank(), f"{folder}/scores")
 
     def write(folder: str) -> dict[str, int]:
-        counts, deals = _write_routes(run, folder), routed(folder)
-        concurrently(
-            lambda: write_csv(ranked(folder), f"{folder}/scores"),
-            lambda: write_csv(score_reports.alerts(routing.gated(deals), run.settings.today), f"{folder}/alerts"),
-            lambda: run.set_aside("open", routing.rejected(deals), counts[routing.REJECTED]),
-        )
-        return counts
-
-    folder = scoring_releases(run.spark, run.path()).publish(write, run.id).path
-    run.prediction_log.append(score_reports.log_rows(routing.scored(routed(folder)), run.settings.today), run.id)
-    return ranked(folder)
+        nonlocal routed
+        routed = _write_routes(run, folder)
+        return concurrently(
+            lambda: _account_for(run, routed),
+            lambda: write_ranking(folder),
+            lambda: write_csv(score_reports.alerts(routing.gated(routed), run.settings.today), f"{folder}/alerts"),
+        )[0]
+
+    release = scoring_releases(run.spark, run.path()).publish(write, run.id)
+    if routed is None:
+        # This run had already published when it was stopped.
+        routed = _routed_deals(run, release.path)
+        ranked = rank()
+    run.prediction_log.append(score_reports.log_rows(routing.scored(routed), run.settings.today), run.id)
+    return ranked
 
 
 def published_scores(run: Run) -> DataFrame:
@@ -180,10 +183,14 @@ def _published(run: Run) -> Release:
     releases = scoring_releases(run.spark, run.path())
     if run.settings.output_dir:
         return releases.get()
-    release = releases.publish(partial(_write_routes, run), run.id)
-    if n_rejected := release.notes[routing.REJECTED]:
-        run.set_aside("open", routing.rejected(_routed_deals(run, release.path)), n_rejected)
-    return release
+    return releases.publish(lambda folder: _account_for(run, _write_routes(run, folder)), run.id)
+
+
+def _account_for(run: Run, routed: DataFrame) -> dict[str, int]:
+    """Count the rows of each route and quarantine the rejected ones, which in strict mode stops the run."""
+    counts = routing.route_counts(routed)
+    run.set_aside("open", routing.rejected(routed), counts[routing.REJECTED])
+    return counts
 
 
 def _routed_deals(run: Run, folder: str) -> DataFrame:
@@ -198,16 +205,15 @@ def _current_scores(run: Run) -> DataFrame:
     return _score_ungated(deals, bundles, [*score_reports.SCORE_DETAILS, *score_reports.QUEUE_FLAGS])
 
 
-def _write_routes(run: Run, folder: str) -> dict[str, int]:
-    """Clean, route and score the open export in its only full scan, which also counts the rows of each route."""
+def _write_routes(run: Run, folder: str) -> DataFrame:
+    """Clean, route, score and store the open export, in its only full scan."""
     settings = run.settings
     bundles, deals = concurrently(
         lambda: run.available_bundles(MODELS),
         lambda: routing.with_routes(run.checked_export("open"), settings.snapshots, settings.own_columns),
     )
-    scored, counts = routing.counted(score_routed(deals, require_routed_bundles(bundles, deals)))
-    write_table(scored, f"{folder}/deals", {"route": MODELS})
-    return counts()
+    scored = score_routed(deals, require_routed_bundles(bundles, deals))
+    return write_table(scored, f"{folder}/deals", {"route": MODELS})
 
 
 def _score_ungated(deals: DataFrame, bundles: Bundles, keep: Sequence[str]) -> DataFrame:
