@@ -7,6 +7,7 @@ from funnelcast.functions.numeric import double
 from funnelcast.functions.sql import array_of, by_model, quote, quote_all, tie_key
 from funnelcast.models.bundle import Bundles
 from funnelcast.models.scoring import explain, model_inputs, with_scores
+from funnelcast.runtime import stored
 
 _SIDES = ("before", "after")
 _LEAST_CHANGE = 1e-6
@@ -23,7 +24,8 @@ def change_reasons(before: DataFrame, after: DataFrame, bundles: Bundles, count:
     state = f"struct({', '.join(['model_name', *map(column_of, features)])})"
     inputs = (model_inputs(rows, bundles, ["opportunity_id", "model_name"]) for rows in (before, after))
     earlier, later = (rows.selectExpr("opportunity_id", f"{state} AS _{side}") for side, rows in zip(_SIDES, inputs))
-    deals = (
+    # Storing also hides the filter from the optimiser, which would restate it for every subset of the unpacked fields.
+    deals = stored(
         earlier.join(later, "opportunity_id")
         .selectExpr("*", f"{array_of((_has_changed(name, bundles) for name in features), 'BOOLEAN')} AS _changed")
         .where("_before.model_name <> _after.model_name OR array_contains(_changed, true)")
