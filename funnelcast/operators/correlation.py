@@ -12,31 +12,35 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from funnelcast.columns import FeatureLists, column_of, every_feature, numeric
+from funnelcast.columns import FeatureLists, column_of, numeric
 from funnelcast.functions.numeric import double
 from funnelcast.functions.sql import named, tie_key
 from funnelcast.runtime import Batches, map_batches
 from funnelcast.settings import Thresholds
+from funnelcast.sources.schemas import require_features
 
 _PAIR = ("model_name", "feature_a", "feature_b")
 _SIDES = ("mean", "squares", "lowest", "highest")
-_PARTIAL_SCHEMA = ", ".join(
+MOMENT_COLUMNS = ", ".join(
     [*(f"{name} string" for name in _PAIR), "n double", "products double"]
     + [f"{name}_{side} double" for name in _SIDES for side in "ab"]
 )
 
 
-def pairwise_correlations(rows: DataFrame, features: FeatureLists) -> DataFrame:
+def pair_moments(rows: DataFrame, features: FeatureLists) -> DataFrame:
+    """The ``task_moments`` of all rows."""
+    numbers = numeric(rows, features)
+    inputs = rows.selectExpr("model_name", *(f"double({name}) AS {name}" for name in require_features(rows, numbers)))
+    return map_batches(inputs, partial(task_moments, numbers=numbers), MOMENT_COLUMNS)
+
+
+def pairwise_correlations(moments: DataFrame) -> DataFrame:
     """``n_rows`` and ``abs_correlation`` of every pair in which both features vary."""
-    features = {model: tuple(sorted(names)) for model, names in numeric(rows, features).items() if len(names) > 1}
-    columns = map(column_of, every_feature(features))
-    inputs = rows.selectExpr("model_name", *(f"double({column}) AS {column}" for column in columns))
     of_pair = f"OVER (PARTITION BY {', '.join(_PAIR)})"
     offsets = (f"mean_{side} - sum(n * mean_{side}) {of_pair} / sum(n) {of_pair} AS offset_{side}" for side in "ab")
     spread_a, spread_b = (f"sqrt(sum(squares_{side} + n * offset_{side} * offset_{side}))" for side in "ab")
     return (
-        map_batches(inputs, partial(_partial_moments, features=features), _PARTIAL_SCHEMA)
-        .where("n > 0")
+        moments.where("n > 0")
         .selectExpr("*", *offsets)
         .groupBy(*_PAIR)
         .agg(
@@ -51,11 +55,11 @@ def pairwise_correlations(rows: DataFrame, features: FeatureLists) -> DataFrame:
     )
 
 
-def redundant_pairs(rows: DataFrame, features: FeatureLists, thresholds: Thresholds) -> DataFrame:
+def redundant_pairs(moments: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Each model's most strongly correlated pairs, with the number of all pairs above the threshold."""
     strongest_first = f"PARTITION BY model_name ORDER BY {tie_key('abs_correlation')} DESC, feature_a, feature_b"
     return (
-        pairwise_correlations(rows, features)
+        pairwise_correlations(moments)
         .where(f"abs_correlation >= {double(thresholds.redundant_correlation)}")
         .selectExpr(
             "*",
@@ -118,7 +122,9 @@ def _merge(left: _Moments, right: _Moments) -> _Moments:
     )
 
 
-def _partial_moments(batches: Batches, features: FeatureLists) -> Batches:
+def task_moments(batches: Batches, numbers: FeatureLists) -> Batches:
+    """The ``MOMENT_COLUMNS`` of one task's rows, for each model and pair of its numeric features."""
+    features = {model: sorted(names) for model, names in numbers.items() if len(names) > 1}
     so_far: dict[str, _Moments] = {}
     for batch in batches:
         for model, names in features.items():

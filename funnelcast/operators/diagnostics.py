@@ -1,14 +1,16 @@
 """Profiles of the features in model rows: gaps, constants, quantiles and drift."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame
 
-from funnelcast.columns import METADATA, FeatureLists, categorical, column_of, every_feature, numeric
+from funnelcast.columns import METADATA, FeatureLists, every_feature, numeric
 from funnelcast.errors import SettingsError
 from funnelcast.functions.numeric import double, stability_term
-from funnelcast.functions.sql import array_of, by_model, named, quote
+from funnelcast.functions.sql import array_of, by_model, named, sums
 from funnelcast.operators.model_rows import feature_values
+from funnelcast.operators.profiles import COUNTS
 from funnelcast.operators.quantiles import with_value_ranks
 from funnelcast.runtime import union_all
 from funnelcast.settings import Thresholds
@@ -17,32 +19,17 @@ from funnelcast.sources.schemas import require_features
 _FEATURE = ["model_name", "feature"]
 
 
-def feature_health(rows: DataFrame, features: FeatureLists, thresholds: Thresholds) -> DataFrame:
-    """Per model and feature, unweighted: row and deal counts, zero and null shares, and the number of categories.
-
-    Every deal has one row at age 0, so no distinct count of deals is needed.
-    """
-    texts = categorical(rows, features)
-
-    def counts(column: str) -> str:
-        zeros = "bigint(NULL)" if column in map(column_of, every_feature(texts)) else f"count_if({column} = 0)"
-        return f"count({column}) AS n_known, {zeros} AS n_zeros"
-
-    totals = {
-        "n_rows": "count(*)",
-        "n_deals": "count_if(snapshot_age_days = 0)",
-        "won_deals": "count_if(snapshot_age_days = 0 AND label_won = 1)",
-    }
+def feature_health(counts: DataFrame, features: FeatureLists, thresholds: Thresholds) -> DataFrame:
+    """From ``task_profiles``, unweighted: row and deal counts, zero and null shares, and the number of categories."""
     n_features = by_model({model: str(len(names)) for model, names in features.items()})
-    cardinalities = feature_values(rows, texts).groupBy(*_FEATURE).agg(*named(cardinality="count(DISTINCT category)"))
     return (
-        _per_feature(rows, features, counts, totals)
-        .join(cardinalities, _FEATURE, "left")
+        counts.groupBy(*_FEATURE)
+        .agg(*sums(*COUNTS), *named(cardinality="nullif(count(DISTINCT category), 0)"))
         .selectExpr(
             *_FEATURE,
-            *totals,
+            *COUNTS[:3],
             f"won_deals / {n_features} AS events_per_feature",
-            "n_zeros / n_rows AS zero_share",
+            "IF(cardinality IS NULL, n_zeros / n_rows, NULL) AS zero_share",
             f"coalesce(zero_share >= {double(thresholds.sparse_share)}, false) AS is_sparse",
             "(n_rows - n_known) / n_rows AS missing_share",
             f"missing_share >= {double(thresholds.missing_share)} AS is_mostly_missing",
@@ -61,9 +48,10 @@ def require_no_metadata(features: FeatureLists) -> FeatureLists:
 
 def varying_features(rows: DataFrame, features: FeatureLists) -> FeatureLists:
     """Each model's features without the constant ones, in their given order. Null counts as a value."""
-    require_no_metadata(features)
-    profile = _per_feature(rows, features, lambda name: f"min(xxhash64({name})) < max(xxhash64({name})) AS varies", {})
-    varying = {tuple(row) for row in profile.where("varies").select(*_FEATURE).collect()}
+    columns = require_features(rows, require_no_metadata(features))
+    tests = array_of((f"min(xxhash64({column})) < max(xxhash64({column}))" for column in columns), "BOOLEAN")
+    found = rows.groupBy("model_name").agg(*named(varies=tests)).collect()
+    varying = {(model, name) for model, varies in found for name in compress(every_feature(features), varies)}
     return {model: tuple(name for name in names if (model, name) in varying) for model, names in features.items()}
 
 
@@ -113,19 +101,3 @@ def feature_drift(training: DataFrame, serving: DataFrame, features: FeatureList
             )
         )
     )
-
-
-def _per_feature(
-    rows: DataFrame, features: FeatureLists, measures: Callable[[str], str], totals: Mapping[str, str]
-) -> DataFrame:
-    """The ``measures`` of each feature and the ``totals`` of its model, from one wide aggregate per model."""
-    require_features(rows, features)
-    columns = {name: column_of(name) for name in every_feature(features)} or {"": "NULL"}
-    entries = [f"struct({quote(name)} AS feature, {measures(column)})" for name, column in columns.items()]
-    listed = by_model({model: array_of(map(quote, names), "STRING") for model, names in features.items()})
-    return (
-        rows.groupBy("model_name")
-        .agg(*named(**totals, entries=f"array({', '.join(entries)})"))
-        .selectExpr("model_name", *totals, "inline(entries)")
-        .where(f"array_contains({listed}, feature)")
-    )

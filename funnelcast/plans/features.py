@@ -8,9 +8,10 @@ from funnelcast.models import encoding
 from funnelcast.operators import diagnostics
 from funnelcast.operators.binning import CURATED_RANGES, curated_bins, feature_bins
 from funnelcast.operators.complementarity import complementary_ranking
-from funnelcast.operators.correlation import redundant_pairs
+from funnelcast.operators.correlation import pair_moments, redundant_pairs
 from funnelcast.operators.model_rows import feature_values, only_models
 from funnelcast.operators.mutual_information import mutual_information
+from funnelcast.operators.profiles import task_profiles
 from funnelcast.plans.run import Run
 from funnelcast.runtime import checkpoint, concurrently, local_frame
 from funnelcast.settings import DEFAULTS, Settings
@@ -27,9 +28,9 @@ def feature_health_report(spark: SparkSession, data_dir: str, settings: Settings
     Writes ``reports/feature_health`` and ``reports/redundant_pairs``.
     """
     run = Run(spark, data_dir, settings)
-    rows, features = run.model_rows(run.fit_split), run.configured_features()
-    health = diagnostics.feature_health(rows, features, settings.thresholds)
-    pairs = redundant_pairs(rows, features, settings.thresholds)
+    counts, moments = task_profiles(run.model_rows(run.fit_split), run.configured_features())
+    health = diagnostics.feature_health(counts, run.configured_features(), settings.thresholds)
+    pairs = redundant_pairs(moments, settings.thresholds)
     return concurrently(
         lambda: run.report(health, "feature_health", ["feature"], by=["model_name"]),
         lambda: run.report(pairs, "redundant_pairs", ["model_name", "rank"]),
@@ -39,7 +40,7 @@ def feature_health_report(spark: SparkSession, data_dir: str, settings: Settings
 def redundant_feature_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List each model's pairs of numeric features that say nearly the same, closest first."""
     run = Run(spark, data_dir, settings)
-    return redundant_pairs(run.model_rows(run.fit_split), run.configured_features(), settings.thresholds)
+    return redundant_pairs(pair_moments(run.model_rows(run.fit_split), run.configured_features()), settings.thresholds)
 
 
 def select_model_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.errors import MissingColumnsError, SettingsError
 from funnelcast.operators.binning import MISSING_BIN, feature_bins
-from funnelcast.operators.correlation import pairwise_correlations
+from funnelcast.operators.correlation import pair_moments, pairwise_correlations
 from funnelcast.operators.diagnostics import varying_features
 from funnelcast.operators.metrics import QUALITY, bounded_roc_area, classification_metrics
 from funnelcast.operators.model_rows import model_rows
@@ -70,7 +70,7 @@ def test_correlation_uses_complete_pairs_and_survives_large_offsets(spark, confi
     data["constant_where_gappy"] = np.where(base > 0, 0.3, base)
     rows = spark.createDataFrame(data).selectExpr("'m' AS model_name", *(f"nanvl({x}, NULL) AS {x}" for x in data))
     with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        found = pairwise_correlations(rows.repartition(3), {"m": tuple(data)}).collect()
+        found = pairwise_correlations(pair_moments(rows.repartition(3), {"m": tuple(data)})).collect()
     matrix = data.assign(far=data.far - 1e9).corr().abs()
     expected = {(a, b): matrix[a][b] for a in data for b in data if a < b and not math.isnan(matrix[a][b])}
     assert {(row.feature_a, row.feature_b): row.abs_correlation for row in found} == pytest.approx(expected, abs=1e-7)
