@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pytest
 
 from funnelcast.columns import DAY_ONE_FEATURES, MODELS
-from funnelcast.operators.resampling import metric_intervals
+from funnelcast.operators.resampling import metric_intervals, poisson_copies
 from funnelcast.operators.survival import closing_curves
 from funnelcast.plans.daily import scheduled_scoring_runs
 from funnelcast.plans.experiments import walk_forward_retraining
@@ -64,6 +64,9 @@ def results(spark, small_tables, medium_tables, folder):
     actions = {
         "hindsight": lambda: point_in_time_training(spark, medium_tables, settings("hindsight")),
         "tuning": lambda: tune_win_models(spark, medium_tables, settings("tuning"), depths="3,1", trees=2),
+        "flipped tuning": lambda: tune_win_models(
+            spark, flipped, settings("tuning-2", models=MODELS[1:]), depths="1", trees=2
+        ),
         "trial": lambda: trial(medium_tables, "trial"),
         "flipped trial": lambda: trial(flipped, "flipped"),
         "walk": lambda: walk_forward_retraining(spark, medium_tables, settings("walk", models=MODELS[:1]), quarters=1),
@@ -82,6 +85,18 @@ def test_later_labels_change_no_score(results, name, key):
     np.testing.assert_allclose(both.win_probability_x, both.win_probability_y, atol=1e-9)
 
 
+def test_later_labels_change_no_cross_validated_score(results):
+    both = results["tuning"].merge(results["flipped tuning"], on=["model_name", "max_depth", "opportunity_id", "fold"])
+    assert len(both) == len(results["flipped tuning"]) > 0
+    np.testing.assert_allclose(both.raw_score_x, both.raw_score_y, atol=1e-9)
+
+
+def test_copies_in_resamples_are_independent_poisson_counts():
+    copies = poisson_copies(np.random.default_rng(0).integers(2**63, size=4000), 201)
+    np.testing.assert_allclose(np.bincount(copies.ravel())[:4] / copies.size, np.exp(-1) / [1, 1, 2, 6], atol=0.002)
+    assert np.abs(np.corrcoef(copies.T) - np.eye(201)).max() < 0.08
+
+
 def test_own_text_column_is_cleaned_trained_on_scored_and_explained(results):
     rows = results["trial"]
     assert set(rows.split) == {"train", "test", "eval", "open"} and (rows.market == rows.market.str.strip()).all()
