@@ -1,28 +1,35 @@
 """Merging the suffix arrays of a host's shards, so that a host of any size is judged as a whole.
 
-Each shard sends the sorted keys of its intervals, with their counts, to as many ranges as the host has shards. A range
-adds up its lists and answers only for the keys that another shard has too. Lists travel packed, at a few bytes per
-key, and no task holds more than about one shard's worth of them.
+Every shard is also in charge of one range of the host's keys. A shard posts its sorted keys and their counts to the
+ranges, and gets back the host's totals in the same order. It may then send new counts without repeating the keys. All
+of this travels packed, and no task holds more than about one shard's worth of it.
+
+Most text occurs once. A first exchange of short anchors proves that for most of it, so that only the rest has its
+suffixes sorted and their keys posted.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from funnelcast.llm.batches import offsets_of, runs
 from funnelcast.llm.html_blocks import Page, unpack_page
-from funnelcast.llm.packed import pack, pack_sorted, unpack, unpack_sorted
-from funnelcast.llm.repeats import BoilerplateRules, Outline, SuffixArray, Tally, Verdicts
+from funnelcast.llm.packed import pack, unpack
+from funnelcast.llm.repeats import BoilerplateRules, Outline, Stream, Verdicts
 from funnelcast.runtime import send_code_along
 
-# Every row names its shard: a hash of the host, how that is divided and keyed, and the shard's number.
-_SHARD = "site binary, n_shards bigint, key_bits int, shard bigint"
-_ADDRESS = ["site", "n_shards", "key_bits", "shard"]
-_STATE = f"{_SHARD}, arrays array<binary>"
-_LISTS = "site binary, shard bigint, range bigint, keys binary, counts binary"
+# A letter to a shard. The host is known by a hash, and ``size_bits`` is the logarithm of its bytes.
+_HOST = ["site", "n_shards", "size_bits"]
+_LETTERS = "site binary, n_shards bigint, size_bits int, shard bigint, sender bigint, arrays array<binary>"
+# The sender of what a shard keeps for its own later steps.
+_ITSELF = -1
+# Keys have this many bits beyond ``size_bits``. Anchors that meet by chance only cost time; about one run in 2^24 does.
+_ANCHOR_BITS, _RUN_BITS = 1, 21
+_SLOT_KEY_BITS = 33
 
 
 class ShardPages(NamedTuple):
@@ -47,66 +54,103 @@ def judge_shards(
     All steps are one plan in which Spark shuffles the pages once and reads that shuffle three times.
     """
 
-    def suffix_array(rows: pa.Table) -> SuffixArray:
-        return SuffixArray(*ShardPages.of(rows)[:2], rules.min_run, rows["key_bits"][0].as_py())
+    def post_anchors(rows: pa.Table) -> pa.Table:
+        bits = _key_bits(rows, _ANCHOR_BITS)
+        return _post(rows, *Stream(*ShardPages.of(rows)[:2], rules.min_run).anchors(bits)[:2], bits)
+
+    def post_runs(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        stream, bits = Stream(*ShardPages.of(rows)[:2], rules.min_run), _key_bits(rows, _RUN_BITS)
+        may_repeat = _joined(answers)[stream.anchors(_key_bits(rows, _ANCHOR_BITS))[2]] > 1
+        keys, outline = stream.keyed(stream.outline(may_repeat), bits)
+        return _post(rows, keys, outline.holders(), bits, kept=outline)
+
+    def recount(own: pa.Table, answers: pa.Table) -> pa.Table:
+        outline = Outline(*_kept(own))
+        return _reply(answers, outline.holders(outline.originals(_joined(answers), rules)))
+
+    def post_slots(own: pa.Table, answers: pa.Table) -> pa.Table:
+        verdicts = Outline(*_kept(own)).verdicts(_joined(answers), rules)
+        return _post(own, *verdicts.slot_words(), _SLOT_KEY_BITS, kept=verdicts)
+
+    def classify(own: pa.Table, answers: pa.Table) -> pa.Table:
+        kinds = Verdicts(*_kept(own)).kinds(_joined(answers), rules)
+        return _letters(own, [own["shard"][0].as_py()], [[kinds]], _ITSELF)
 
     send_code_along()
-    outlines = _merged_step(pages, suffix_array, lambda array, elsewhere: array.outline(elsewhere, rules))
-    verdicts = _merged_step(outlines, _reader(Outline), lambda outline, elsewhere: outline.verdicts(elsewhere, rules))
-    kinds = _merged_step(verdicts, _reader(Verdicts), lambda blocks, elsewhere: [blocks.kinds(elsewhere, rules)])
-    both = _by_shard(pages).cogroup(_by_shard(kinds))
-    return both.applyInArrow(lambda rows, judged: finish(rows, _reader(np.asarray)(judged)), schema)
+    run_lists = _step(post_runs, pages, _step(_totals, _step(post_anchors, pages)))
+    on_originals = _own_step(recount, run_lists, _step(_totals, run_lists))
+    slot_lists = _own_step(post_slots, run_lists, _step(_new_totals, run_lists, on_originals))
+    kinds = _own_step(classify, slot_lists, _step(_totals, slot_lists))
+    return _step(lambda rows, judged: finish(rows, *_kept(judged)), pages, kinds, schema)
+
+
+def _step(task: Callable, rows: DataFrame, letters: DataFrame | None = None, schema: str = _LETTERS) -> DataFrame:
+    """Apply ``task`` to each shard's rows, together with any letters to it."""
+
+    def by_shard(table: DataFrame) -> GroupedData:
+        # Under names of their own, the columns can meet others that were made from them.
+        return table.toDF(*table.columns).groupBy("site", "shard")
 
+    return (by_shard(rows) if letters is None else by_shard(rows).cogroup(by_shard(letters))).applyInArrow(task, schema)
 
-def _merged_step(shards: DataFrame, load: Callable, advance: Callable) -> DataFrame:
-    """Sum the tallies of what ``load`` makes of each shard over its host, and pack what ``advance`` then gives."""
 
-    def tell(rows: pa.Table) -> pa.Table:
-        keys, counts = load(rows).tally()
-        ranges = keys // ((1 << rows["key_bits"][0].as_py()) // rows["n_shards"][0].as_py() + 1)
-        parts = [slice(start, end) for start, end in runs(ranges)]
-        sender = rows.select(["site", "shard"]).take(np.zeros(len(parts), int))
-        lists = [Tally(keys[part], counts[part]) for part in parts]
-        return _with_lists(sender.append_column("range", [ranges[[part.start for part in parts]]]), lists)
+def _own_step(task: Callable, posted: DataFrame, answers: DataFrame) -> DataFrame:
+    """A step on what shards have kept. One that got no pages serves only as a range."""
 
-    def hear(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        arrays = advance(load(rows), Tally.of(*_joined(_lists(answers))))
-        return rows.select(_ADDRESS)[:1].append_column("arrays", pa.array([list(map(pack, arrays))]))
+    def if_kept(own: pa.Table, letters: pa.Table) -> pa.Table:
+        return task(own, letters) if _ITSELF in own["sender"].to_pylist() else _letters(own, [], [])
 
-    answers = _by_shard(shards).applyInArrow(tell, _LISTS).groupBy("site", "range").applyInArrow(_answer, _LISTS)
-    return _by_shard(shards).cogroup(_by_shard(answers)).applyInArrow(hear, _STATE)
+    return _step(if_kept, posted, answers)
 
 
-def _answer(rows: pa.Table) -> pa.Table:
-    """For each list of one range, what the other lists count for its keys, where that is anything."""
-    lists = _lists(rows)
-    keys, counts = _joined(lists)
+def _post(rows: pa.Table, keys: np.ndarray, counts: np.ndarray, bits: int, kept: Sequence[np.ndarray] = ()) -> pa.Table:
+    """Letters with the counts and the gaps between the rising keys of each range, and one with what is ``kept``."""
+    ranges, in_range = np.divmod(keys, (1 << bits) // rows["n_shards"][0].as_py() + 1)
+    lists = [(counts[start:end], np.diff(in_range[start:end], prepend=0)) for start, end in runs(ranges)]
+    note = _letters(rows, [rows["shard"][0].as_py()], [kept], _ITSELF)
+    return pa.concat_tables([_letters(rows, np.unique(ranges), lists), note])
+
+
+def _totals(posted: pa.Table) -> pa.Table:
+    return _new_totals(posted, posted)
+
+
+def _new_totals(posted: pa.Table, counted: pa.Table) -> pa.Table:
+    """Answer each list of a range with the sums of all lists' counts for its keys."""
+    keys = np.concatenate([np.empty(0, np.int64), *map(np.cumsum, _enclosed(posted, 1))])
     places = np.unique(keys, return_inverse=True)[1]
-    others = np.bincount(places, counts).astype(np.int64)[places] - counts
-    by_list = np.split(others, offsets_of([len(own.keys) for own in lists])[1:-1])
-    answers = [Tally(own.keys[more > 0], more[more > 0]) for own, more in zip(lists, by_list)]
-    return _with_lists(rows.select(["site", "shard", "range"]), answers).filter([len(own.keys) > 0 for own in answers])
+    return _reply(counted, np.bincount(places, _joined(counted)).astype(np.int64)[places])
+
+
+def _reply(letters: pa.Table, numbers: np.ndarray) -> pa.Table:
+    """Send each sender as many of the numbers as it has sent."""
+    ends = offsets_of(list(map(len, _enclosed(letters))))[1:]
+    return _letters(letters, _from_others(letters)["sender"].to_numpy(), list(zip(np.split(numbers, ends)[:-1])))
+
+
+def _letters(rows: pa.Table, to: Sequence[int], contents: Sequence[Sequence], sender: int | None = None) -> pa.Table:
+    letters = rows.select([*_HOST, "shard"]).take(np.zeros(len(to), int)).rename_columns([*_HOST, "sender"])
+    if sender is not None:
+        letters = letters.set_column(len(_HOST), "sender", pa.repeat(sender, len(to)))
+    arrays = pa.array([list(map(pack, content)) for content in contents], pa.list_(pa.binary()))
+    return letters.add_column(len(_HOST), "shard", pa.array(to, pa.int64())).append_column("arrays", arrays)
 
 
-def _by_shard(rows: DataFrame) -> GroupedData:
-    # Under names of their own, the columns can meet others that were made from them.
-    return rows.toDF(*rows.columns).groupBy("site", "shard")
+def _from_others(letters: pa.Table) -> pa.Table:
+    return letters.filter(pc.not_equal(letters["sender"], _ITSELF)).sort_by("sender")
 
 
-def _reader(kind: Callable) -> Callable[[pa.Table], object]:
-    return lambda rows: kind(*map(unpack, rows["arrays"][0].as_py()))
+def _enclosed(letters: pa.Table, place: int = 0) -> list[np.ndarray]:
+    return [unpack(arrays[place].as_py()) for arrays in _from_others(letters)["arrays"]]
 
 
-def _with_lists(rows: pa.Table, lists: list[Tally]) -> pa.Table:
-    keys = pa.array([pack_sorted(own.keys) for own in lists], pa.binary())
-    counts = pa.array([pack(own.counts) for own in lists], pa.binary())
-    return rows.append_column("keys", keys).append_column("counts", counts)
+def _joined(letters: pa.Table) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *_enclosed(letters)])
 
 
-def _lists(rows: pa.Table) -> list[Tally]:
-    return list(map(Tally, map(unpack_sorted, rows["keys"].to_pylist()), map(unpack, rows["counts"].to_pylist())))
+def _kept(letters: pa.Table) -> list[np.ndarray]:
+    return list(map(unpack, letters["arrays"][pc.index(letters["sender"], _ITSELF).as_py()].as_py()))
 
 
-def _joined(lists: list[Tally]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(Tally(), *lists))
-    return keys, counts
+def _key_bits(rows: pa.Table, spare: int) -> int:
+    return min(rows["size_bits"][0].as_py() + spare, 62)

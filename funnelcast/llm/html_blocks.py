@@ -264,7 +264,7 @@ def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
     def named_by(attribute: str) -> list[set[str]]:
         return [set(map(str.lower, _NAME_PART.findall(name))) for name in attributes.get(attribute, "").split()]
 
-    if tag in ("html", "body"):
+    if tag in ("html", "body") or attributes.keys().isdisjoint(("class", "role", "id")):
         return []
     # Headings and sections often get their id from their title, which says nothing about their role.
     ids = [name for name in named_by("id") if tag not in HEADINGS and (tag != "section" or name & _COMMENT_NAMES)]

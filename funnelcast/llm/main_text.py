@@ -29,8 +29,6 @@ from funnelcast.runtime import Batches, map_batches, stored, union_all
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # No real host has this name.
 _NO_URL = "/"
-# Keys have this many bits more than the host's size in bytes, so about one run in 2^24 meets another by chance.
-_SPARE_BITS = 21
 _LISTS_AND_TABLES = PARAGRAPHS | set("ul ol dl table thead tbody tr td th section".split())
 
 
@@ -95,8 +93,7 @@ def _in_shards(rows: DataFrame, rules: BoilerplateRules) -> DataFrame:
     pages = stored(rows.groupBy("site", "page").agg(*sizes))
     load = f"greatest(n_pages / {rules.shard_pages}, n_bytes / {rules.shard_bytes})"
     hosts = pages.groupBy("site").agg(*named(n_pages="sum(n_pages)", n_bytes="sum(n_bytes)")).where(f"{load} > 1")
-    key_bits = f"int(least(log2(n_bytes + 1) + {_SPARE_BITS + 1}, 62)) AS key_bits"
-    large = stored(hosts.selectExpr("site", f"ceil({load}) AS n_shards", key_bits))
+    large = stored(hosts.selectExpr("site", f"ceil({load}) AS n_shards", "int(log2(n_bytes + 1)) + 1 AS size_bits"))
     crowded = stored(pages.where(f"n_pages > 1 AND {load} > 0.25").select("page", "first_copy"))
     return (
         join_lookup(join_lookup(rows, large, ["site"]), crowded, ["page"])

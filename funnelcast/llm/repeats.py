@@ -1,12 +1,13 @@
 """Long token runs that several pages of a host share, found with a suffix array over their concatenated streams.
 
 The pages of one task are a shard, which may be a whole host or a part of one. Blocks are judged in three steps: which
-runs repeat at all, how many original pages hold each, and how much of each slot they fill. Every step gives a ``tally``
-of its shard, and goes on once it is told what the host's other shards have counted ``elsewhere``.
+runs repeat at all, how many original pages hold each, and how much of each slot they fill. Every step gives the counts
+of its shard, and the next takes the ``totals`` of those counts over the host.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,10 @@ from funnelcast.llm.html_blocks import Page
 from funnelcast.llm.words import hash_ngrams, hash_strings, mix, split_words
 
 _TAG_TOKENS = 2
-# Runs have positive keys. This one counts the original pages themselves.
+# Runs are numbered from 1. This number stands for one that every page holds.
 _ALL_PAGES = 0
+# A run's anchor is the one with the least hash among this many overlapping stretches of it.
+_STRETCHES = 4
 # How a block repeats: not at all, on some pages, in a slot that holds little else, or on most pages of the host.
 OWN, SHARED, STOCK, TEMPLATE = range(4)
 
@@ -43,24 +46,6 @@ class BoilerplateRules:
     shard_bytes: int = 4 << 20
 
 
-class Tally(NamedTuple):
-    """A count for each of some keys, which rise."""
-
-    keys: np.ndarray = np.empty(0, np.int64)
-    counts: np.ndarray = np.empty(0, np.int64)
-
-    @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray) -> "Tally":
-        """The sums of counts whose keys come in any order and may repeat."""
-        distinct, places = np.unique(keys, return_inverse=True)
-        return cls(distinct, np.bincount(places, counts).astype(np.int64))
-
-    def at(self, keys: np.ndarray) -> np.ndarray:
-        """The counts of any keys; 0 for those that it lacks."""
-        places = np.searchsorted(self.keys, keys)
-        return np.where(np.append(self.keys, -1)[places] == keys, np.append(self.counts, 0)[places], 0)
-
-
 def suffix_intervals(tokens: np.ndarray, depth: int) -> np.ndarray:
     """For each suffix, the number of its interval in the suffix array, where neighbours agree in ``depth`` tokens.
 
@@ -84,25 +69,32 @@ class Layout:
     the page of each block, and a token of its own after each page keeps repeats from running into the next.
     """
 
-    def __init__(self, n_words: np.ndarray, pages: np.ndarray, min_run: int) -> None:
-        self.n_words, self.pages, self._min_run = n_words, pages, min_run
+    def __init__(self, n_words: np.ndarray, pages: np.ndarray) -> None:
+        self.n_words, self.pages = n_words, pages
         self.ends_page = np.diff(pages, append=-1) != 0
         self.sizes = n_words + 2 * _TAG_TOKENS + self.ends_page
         self.offsets = offsets_of(self.sizes)
         self.page_ends = self.offsets[1:][self.ends_page]
-        self.word_places = spans(self.offsets[:-1] + _TAG_TOKENS, n_words)
+        self.first_words = self.offsets[:-1] + _TAG_TOKENS
 
     def stream(self, of_slots: np.ndarray, of_words: np.ndarray, of_pages: np.ndarray) -> np.ndarray:
         """The stream, given a token for each block's slot, for each word and for each page's end."""
         tokens = np.repeat(of_slots, self.sizes)
-        tokens[self.page_ends - 1], tokens[self.word_places] = of_pages[self.pages[self.ends_page]], of_words
+        tokens[self.page_ends - 1] = of_pages[self.pages[self.ends_page]]
+        tokens[spans(self.first_words, self.n_words)] = of_words
         return tokens
 
-    def covered(self, starts: np.ndarray) -> np.ndarray:
-        """The share of each block's words that lie in the runs with these starts."""
-        n_started = offsets_of(np.bincount(starts, minlength=self.offsets[-1]))
-        covered = n_started[self.word_places + 1] > n_started[np.maximum(self.word_places + 1 - self._min_run, 0)]
-        return np.diff(offsets_of(covered)[offsets_of(self.n_words)]) / self.n_words
+    def within(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """Which tokens lie in the runs of this length with these starts."""
+        changes = np.zeros(self.offsets[-1] + 1, np.int32)
+        changes[starts] = 1
+        changes[starts + length] -= 1
+        return np.cumsum(changes[:-1], dtype=np.int32) > 0
+
+    def covered(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The share of each block's words that lie in such runs."""
+        before = offsets_of(self.within(starts, length))
+        return (before[self.first_words + self.n_words] - before[self.first_words]) / self.n_words
 
 
 class Verdicts(NamedTuple):
@@ -113,98 +105,112 @@ class Verdicts(NamedTuple):
     is_shared: np.ndarray
     is_template: np.ndarray
 
-    def tally(self) -> Tally:
-        """The words in each slot under an even key, and those of shared blocks under the next."""
-        keys = np.r_[2 * self.slots, 2 * self.slots + 1]
-        return Tally.of(keys, np.r_[self.n_words, self.n_words * self.is_shared])
+    def slot_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two rising keys for each slot, which count all its words and those of its shared blocks."""
+        slots, places = np.unique(self.slots, return_inverse=True)
+        counts = [np.bincount(places, words) for words in (self.n_words, self.n_words * self.is_shared)]
+        return (2 * slots[:, None] + [0, 1]).ravel(), np.column_stack(counts).ravel().astype(np.int64)
 
-    def kinds(self, elsewhere: Tally, rules: BoilerplateRules) -> np.ndarray:
+    def kinds(self, totals: np.ndarray, rules: BoilerplateRules) -> np.ndarray:
         """How each block repeats."""
-        own, is_shared = self.tally(), self.is_shared > 0
-        in_slot, shared = (own.at(keys) + elsewhere.at(keys) for keys in (2 * self.slots, 2 * self.slots + 1))
-        is_stock = is_shared & (shared / in_slot >= rules.min_coverage)
+        shares, is_shared = totals[1::2] / totals[::2], self.is_shared > 0
+        is_stock = is_shared & (shares[np.unique(self.slots, return_inverse=True)[1]] >= rules.min_coverage)
         return np.select([self.is_template > 0, is_stock, is_shared], [TEMPLATE, STOCK, SHARED], OWN)
 
 
 class Outline(NamedTuple):
-    """A shard without its text: its blocks, and the ``starts`` of repeated runs with their places among the ``keys``.
-
-    ``counts`` tells how many of the shard's original pages hold each key.
-    """
+    """A shard without its text: its pages, its blocks, and some suffixes by their ``gaps`` and intervals."""
 
+    is_counted: np.ndarray
+    pages: np.ndarray
     slots: np.ndarray
     n_words: np.ndarray
-    pages: np.ndarray
-    starts: np.ndarray
+    is_furniture: np.ndarray
+    gaps: np.ndarray
     runs: np.ndarray
-    keys: np.ndarray
-    counts: np.ndarray
-
-    def tally(self) -> Tally:
-        return Tally(self.keys, self.counts)
-
-    def verdicts(self, elsewhere: Tally, rules: BoilerplateRules) -> Verdicts:
-        layout, n_pages = Layout(self.n_words, self.pages, rules.min_run), self.counts + elsewhere.at(self.keys)
-        most_pages = max(rules.min_template_pages, rules.template_share * n_pages[_ALL_PAGES])
-        shares = (layout.covered(self.starts[n_pages[self.runs] >= least]) for least in (2, most_pages))
-        return Verdicts(self.slots, self.n_words, *(share >= rules.min_coverage for share in shares))
-
-
-class SuffixArray:
-    """The sorted suffixes of a shard's distinct pages. A page that ``is_counted`` in another shard is only judged.
-
-    To meet those of other shards, an interval goes by a key of ``key_bits``: a hash of the run that begins it.
-    """
 
-    def __init__(self, pages: Sequence[Page], is_counted: np.ndarray, min_run: int, key_bits: int = 62) -> None:
-        self._blocks, self._is_counted = [block for page in pages for block in page.blocks], is_counted
-        self._slots = np.array([block.element.slot for block in self._blocks], np.int64)
-        words = split_words(pa.array([block.text for block in self._blocks], pa.string()))
+    def holders(self, chosen: np.ndarray | bool = True) -> np.ndarray:
+        """For each run, how many of the chosen pages hold it, of those that are counted in this shard."""
+        chosen, n_pages = chosen & (self.is_counted > 0), max(len(self.is_counted), 1)
+        pages = np.repeat(self.pages, Layout(self.n_words, self.pages).sizes)[self.gaps.cumsum()]
+        visits = np.sort((self.runs * n_pages + pages)[chosen[pages]])
+        counts = np.bincount(visits[np.diff(visits, prepend=-1) > 0] // n_pages, minlength=self.runs.max(initial=0) + 1)
+        counts[_ALL_PAGES] = chosen.sum()
+        return counts
+
+    def originals(self, totals: np.ndarray, rules: BoilerplateRules) -> np.ndarray:
+        """Which pages have enough words that no other page has."""
+        words, n_pages = self.n_words * (self.is_furniture == 0), len(self.is_counted)
+        own_words = np.bincount(self.pages, words * ~self._is_covered(totals >= 2, rules), n_pages)
+        return own_words >= np.clip(np.bincount(self.pages, words, n_pages) / 5, 1, rules.min_own_words)
+
+    def verdicts(self, totals: np.ndarray, rules: BoilerplateRules) -> Verdicts:
+        """Judge the blocks by how many original pages hold each run."""
+        most_pages = max(rules.min_template_pages, rules.template_share * totals[_ALL_PAGES])
+        is_shared, is_template = (self._is_covered(totals >= least, rules) for least in (2, most_pages))
+        return Verdicts(self.slots, self.n_words, is_shared, is_template)
+
+    def _is_covered(self, is_common: np.ndarray, rules: BoilerplateRules) -> np.ndarray:
+        shares = Layout(self.n_words, self.pages).covered(self.gaps.cumsum()[is_common[self.runs]], rules.min_run)
+        return shares >= rules.min_coverage
+
+
+class Stream:
+    """The concatenated tokens of a shard's distinct pages. One that ``is_counted`` in another shard is only judged."""
+
+    def __init__(self, pages: Sequence[Page], is_counted: np.ndarray, min_run: int) -> None:
+        blocks, self._is_counted, self._min_run = [own for page in pages for own in page.blocks], is_counted, min_run
+        self._slots = np.array([block.element.slot for block in blocks], np.int64)
+        self._is_furniture = np.array([block.is_furniture for block in blocks], bool)
+        self._words = split_words(pa.array([block.text for block in blocks], pa.string()))
         page_of = np.repeat(np.arange(len(pages)), [len(page.blocks) for page in pages])
-        self._layout = layout = Layout(np.diff(words.offsets), page_of, min_run)
-
-        of_slots = len(pages) + len(words.vocabulary) + np.unique(self._slots, return_inverse=True)[1]
-        tokens = layout.stream(of_slots, len(pages) + words.codes, np.arange(len(pages)))
-        self._intervals, self._pages = suffix_intervals(tokens, min_run), np.repeat(page_of, layout.sizes)
-        self._sizes = np.bincount(self._intervals)
-
-        of_words, of_pages = hash_strings(words.vocabulary)[words.codes], np.zeros(len(pages), np.uint64)
-        hashes = np.pad(layout.stream(mix(self._slots.view(np.uint64)), of_words, of_pages), (0, min_run - 1))
-        self._keys = np.empty(len(self._sizes), np.int64)
-        heads = hash_ngrams(hashes, np.array([0, len(hashes)]), min_run)[0][: len(tokens)]
-        self._keys[self._intervals] = (heads >> 64 - key_bits) + 1
+        self._layout = Layout(np.diff(self._words.offsets), page_of)
         # A run that reaches the end of its page is on no other.
-        self._is_whole = np.ones(len(self._sizes), bool)
-        self._is_whole[self._intervals[np.maximum(layout.page_ends[:, None] - 1 - np.arange(min_run), 0)]] = False
-
-    def tally(self) -> Tally:
-        """On how many pages each run is, as far as two. Runs that this shard has only once are listed too."""
-        return Tally.of(self._keys[self._is_whole], np.minimum(self._n_pages(self._is_counted), 2)[self._is_whole])
-
-    def outline(self, elsewhere: Tally, rules: BoilerplateRules) -> Outline:
-        """Keep the runs that are on two pages of the host, and count them again on the pages that are originals."""
-        layout, n_pages = self._layout, len(self._is_counted)
-        repeats = self._is_whole & (self._n_pages(self._is_counted) + elsewhere.at(self._keys) >= 2)
-        starts = np.flatnonzero(repeats[self._intervals])
-        words = layout.n_words * np.array([not block.is_furniture for block in self._blocks], bool)
-        own_words = np.bincount(layout.pages, words * (layout.covered(starts) < rules.min_coverage), n_pages)
-        enough = np.clip(np.bincount(layout.pages, words, n_pages) / 5, 1, rules.min_own_words)
-        originals = self._is_counted & (own_words >= enough)
-        counts = np.r_[originals.sum(), self._n_pages(originals)[repeats]]
-        held = Tally.of(np.r_[_ALL_PAGES, self._keys[repeats]], counts)
-        runs = np.searchsorted(held.keys, self._keys[self._intervals[starts]])
-        return Outline(self._slots, layout.n_words, layout.pages, starts, runs, *held)
-
-    def _n_pages(self, chosen: np.ndarray) -> np.ndarray:
-        """For each interval, how many of the chosen pages have a suffix in it."""
-        intervals, pages = self._intervals[chosen[self._pages]], self._pages[chosen[self._pages]]
-        alone = self._sizes[intervals] == 1
-        visits = np.sort(intervals[~alone] * len(chosen) + pages[~alone])
-        first_visits = visits[np.diff(visits, prepend=-1) > 0] // len(chosen)
-        return np.bincount(np.r_[intervals[alone], first_visits], minlength=len(self._sizes))
+        lengths = np.diff(self._layout.page_ends, prepend=0)
+        self._starts = spans(self._layout.page_ends - lengths, np.maximum(lengths - min_run, 0))
+
+    def outline(self, chosen: np.ndarray | slice = slice(None)) -> Outline:
+        """Sort the suffixes at the chosen runs. Tokens that lie in none of those are left out of the suffix array."""
+        layout, words, n_pages, starts = self._layout, self._words, len(self._is_counted), self._starts[chosen]
+        of_slots = n_pages + len(words.vocabulary) + np.unique(self._slots, return_inverse=True)[1]
+        tokens = layout.stream(of_slots, n_pages + words.codes, np.arange(n_pages))
+        needed = layout.within(starts, self._min_run)
+        intervals = suffix_intervals(tokens[needed], self._min_run)[offsets_of(needed)[starts]]
+        gaps, runs = np.diff(starts, prepend=0), np.cumsum(np.bincount(intervals) > 0)[intervals]
+        return Outline(self._is_counted, layout.pages, self._slots, layout.n_words, self._is_furniture, gaps, runs)
+
+    def keyed(self, outline: Outline, key_bits: int) -> tuple[np.ndarray, Outline]:
+        """Rising keys, by which other shards know the same runs, and the outline with its runs numbered likewise."""
+        keys = np.zeros(outline.runs.max(initial=0) + 1, np.int64)
+        keys[outline.runs] = (self._hashes(self._min_run)[outline.gaps.cumsum()] >> 64 - key_bits) + 1
+        order = np.argsort(keys)
+        return keys[order], outline._replace(runs=np.argsort(order)[outline.runs])
+
+    def anchors(self, key_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rising keys of the runs' anchors, how often each occurs, and each run's place among them.
+
+        Equal runs have equal anchors, so a run whose anchor occurs once in its host does too. Neighbouring runs mostly
+        share theirs (Schleimer, Wilkerson and Aiken, 2003).
+        """
+        n_stretches = min(_STRETCHES, self._min_run)
+        hashes = self._hashes(self._min_run - n_stretches + 1)
+        least = reduce(np.minimum, (np.roll(hashes, -shift) for shift in range(n_stretches)))[self._starts]
+        is_new = (least != np.roll(least, 1)) | (np.diff(self._starts, prepend=-2) > 1)
+        keys, places, counts = np.unique(mix(least[is_new]) >> 64 - key_bits, return_inverse=True, return_counts=True)
+        return keys.view(np.int64), counts, places[np.cumsum(is_new) - 1]
+
+    def _hashes(self, width: int) -> np.ndarray:
+        """For each position, a hash of so many tokens from there that is the same in every shard."""
+        return hash_ngrams(self._hashed_tokens, np.array([0, len(self._hashed_tokens)]), width)[0]
+
+    @cached_property
+    def _hashed_tokens(self) -> np.ndarray:
+        of_slots, of_words = mix(self._slots.view(np.uint64)), hash_strings(self._words.vocabulary)[self._words.codes]
+        return self._layout.stream(of_slots, of_words, np.zeros(len(self._is_counted), np.uint64))
 
 
 def kinds_in_whole_host(pages: Sequence[Page], rules: BoilerplateRules) -> np.ndarray:
     """How each block repeats if these distinct pages are all that their host has."""
-    outline = SuffixArray(pages, np.ones(len(pages), bool), rules.min_run).outline(Tally(), rules)
-    return outline.verdicts(Tally(), rules).kinds(Tally(), rules)
+    outline = Stream(pages, np.ones(len(pages), bool), rules.min_run).outline()
+    verdicts = outline.verdicts(outline.holders(outline.originals(outline.holders(), rules)), rules)
+    return verdicts.kinds(verdicts.slot_words()[1], rules)
