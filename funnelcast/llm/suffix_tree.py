@@ -12,7 +12,7 @@ their cost per token is the same at every size. Sequences are known by a hash to
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 from math import inf, log10
 
 import numpy as np
@@ -29,21 +29,26 @@ from funnelcast.llm.batches import groups, lists, slices
 from funnelcast.llm.lookups import type_of
 from funnelcast.llm.windows import (
     BREAK,
+    END,
     HOME_BITS,
     MAX_RANKED,
     Router,
     Windows,
+    is_filled,
+    longer_keys,
     reaches,
     relayed,
     sequence_keys,
     with_nulls,
 )
+from funnelcast.llm.words import hash_strings, split_words
 from funnelcast.operators.joins import join_lookup
 from funnelcast.runtime import Batches, map_batches, once_per_worker, stored, stores_result, union_all
 
 _TOKENS_PER_BUCKET, _MIN_BUCKETS = 1 << 21, 64
 # A sequence is crowded if the sample has it this often. At most so many are, and they are broadcast.
 _CROWDED_IN_SAMPLE, _MAX_CROWDED = 32, 1 << 21
+_SLICES_AT_ONCE = 4
 _SUMS = ("n_tokens", "n_known", "lift", "gain")
 
 
@@ -213,7 +218,7 @@ def _sums_by_bucket(texts: DataFrame, known: DataFrame, tree: SuffixTree, schema
             nodes, scorer = [everywhere.value], None
             for part in parts:
                 nodes.append(pa.table(part.select(everywhere.value.column_names).drop_null()))
-                for named_rows in part.select(["key", "ids"]).drop_null().to_struct_array():
+                for named_rows in part.select(["key", "ids"]).filter(is_filled(part["ids"])).to_struct_array():
                     ids = named_rows["ids"].values
                     rows = named_rows["key"].as_py() + np.arange(len(ids))
                     yield with_nulls(pa.record_batch({"row": rows, "id": ids}), sum_columns)
@@ -225,7 +230,9 @@ def _sums_by_bucket(texts: DataFrame, known: DataFrame, tree: SuffixTree, schema
     placed = known.withColumn("bucket", F.col("home").cast("bigint") % n_buckets).drop("home")
     both = union_all(placed, relayed(map_batches(texts, deal, sent), router, n_buckets))
     nodes_first = both.repartition("bucket").sortWithinPartitions("bucket", F.isnull("gain"))
-    by_row = map_batches(nodes_first, score, schema).groupBy("row")
+    # Spark takes quadratic time to hand a long run of null lists to Arrow.
+    without_null_lists = nodes_first.withColumns({name: F.coalesce(name, F.array()) for name in ("windows", "ids")})
+    by_row = map_batches(without_null_lists, score, schema).groupBy("row")
     return by_row.agg(F.first("id", ignorenulls=True).alias("id"), *sums(*_SUMS))
 
 
@@ -237,18 +244,17 @@ def _count_tokens(texts: DataFrame, width: int, sample_every: int) -> DataFrame:
     """The ``count`` of every token's ``key``, and where ``is_sample``, of the suffixes of some random windows."""
 
     def count(batches: Batches) -> Batches:
-        plain = Router(np.empty(0, np.int64), np.empty(0, np.int64), 1)
-        random, waiting = np.random.default_rng(TaskContext.get().partitionId()), []
-        for batch in chain(slices(batches), [None]):
-            if batch is not None:
-                waiting.append(plain.windows(batch["text"], np.zeros(len(batch), np.int8)).symbols[0])
-            if waiting and (batch is None or sum(map(len, waiting)) >= _TOKENS_PER_BUCKET):
-                tokens, waiting = np.concatenate(waiting), []
-                ends = random.integers(len(tokens), size=random.binomial(len(tokens), 1 / sample_every))
-                drawn = sequence_keys(tokens.take(ends - np.arange(width)[:, None], mode="wrap"))
-                for is_sample, found in ((False, tokens), (True, np.concatenate(drawn))):
-                    keys, counts = np.unique(found, return_counts=True)
-                    yield pa.record_batch({"is_sample": np.full(len(keys), is_sample), "key": keys, "count": counts})
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        remaining = slices(batches)
+        while parts := list(islice(remaining, _SLICES_AT_ONCE)):
+            words = split_words(pa.concat_arrays([part["text"] for part in parts]), lower=True)
+            hashes = np.r_[hash_strings(words.vocabulary).view(np.int64), END]
+            codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
+            ends = random.integers(len(codes), size=random.binomial(len(codes), 1 / sample_every))
+            drawn = sequence_keys(hashes[codes.take(ends - np.arange(width)[:, None], mode="wrap")])
+            tallies = {False: (hashes, np.bincount(codes)), True: np.unique(drawn, return_counts=True)}
+            for is_sample, (keys, counts) in tallies.items():
+                yield pa.record_batch({"is_sample": np.full(len(keys), is_sample), "key": keys, "count": counts})
 
     counted = map_batches(texts, count, "is_sample boolean, key bigint, count bigint")
     return counted.groupBy("is_sample", "key").agg(*sums("count"))
@@ -264,7 +270,7 @@ def _count_sequences(texts: DataFrame, router: Callable[[], Router], n_buckets:
 
     def count(batches: Batches) -> Batches:
         for parts in groups(batches, "bucket"):
-            found = [router().tokens(own.symbols) for part in parts for own in router().unpack(part["windows"])]
+            found = [own.symbols for part in parts for own in router().unpack(part["windows"])]
             yield from _frequent_suffixes(np.hstack(found), router(), min_count)
 
     dealt = relayed(map_batches(texts, deal, "bucket bigint, windows array<binary>"), router, n_buckets)
@@ -274,31 +280,32 @@ def _count_sequences(texts: DataFrame, router: Callable[[], Router], n_buckets:
     return union_all(counted.where("home >= 0"), crowded.where(F.col("count") >= min_count))
 
 
-def _frequent_suffixes(tokens: np.ndarray, router: Router, min_count: int) -> Batches:
+def _frequent_suffixes(symbols: np.ndarray, router: Router, min_count: int) -> Batches:
     """The frequent sequences of one bucket, and its part of the counts of crowded ones, whose ``home`` is -1.
 
     A sequence is counted only if its suffix may be frequent, which loses none that is.
     """
-    keys = sequence_keys(tokens)
-    (homes, n_crowded), alive = router.homes(keys), np.arange(tokens.shape[1])
-    for length in range(2, len(tokens) + 1):
-        alive = alive[tokens[length - 1, alive] != BREAK]
-        alive = alive[np.argsort(keys[length - 1][alive])]
-        own = keys[length - 1][alive]
-        starts = np.flatnonzero(np.diff(own, prepend=own[:1] - 1))
-        firsts, counts = alive[starts], np.diff(starts, append=len(alive))
-        kept = (counts >= min_count) | (n_crowded[firsts] >= length)
-        alive, firsts = alive[np.repeat(kept, counts)], firsts[kept]
-        yield pa.record_batch(
-            {
-                "length": np.full(len(firsts), length, np.int32),
-                "key": keys[length - 1][firsts],
-                "context": sequence_keys(tokens[1:length].take(firsts, axis=1))[-1],
-                "suffix": keys[length - 2][firsts],
-                "home": np.where(n_crowded[firsts] >= length, -1, homes[firsts]).astype(np.int32),
-                "count": counts[kept],
-            }
-        )
+    alive, suffixes = np.arange(symbols.shape[1]), router.tokens(symbols[0])
+    for length in range(2, len(symbols) + 1):
+        earlier = symbols[length - 1][alive]
+        keys = longer_keys(suffixes, router.tokens(earlier))
+        distinct, counts = np.unique(keys[earlier != BREAK], return_counts=True)
+        kept = np.flatnonzero((counts >= min_count) | router.is_crowded(distinct))
+        places = pd.Index(distinct[kept]).get_indexer(keys)
+        found, examples = np.flatnonzero(places >= 0), np.empty(len(kept), np.int64)
+        examples[places[found]] = found
+        windows = symbols[:length].take(alive[examples], axis=1)
+        homes = router.homes(windows)
+        sequences = {
+            "length": np.full(len(kept), length, np.int32),
+            "key": distinct[kept],
+            "context": sequence_keys(router.tokens(windows[1:]))[-1],
+            "suffix": suffixes[examples],
+            "home": homes.astype(np.int32),
+            "count": counts[kept],
+        }
+        yield pa.record_batch(sequences).filter((counts[kept] >= min_count) | (homes < 0))
+        alive, suffixes = alive[found], keys[found]
 
 
 def _estimate(shorter: DataFrame, extensions: DataFrame, settings: TreeSettings) -> tuple[DataFrame, DataFrame]:
@@ -308,21 +315,21 @@ def _estimate(shorter: DataFrame, extensions: DataFrame, settings: TreeSettings)
     """
     suffixes = shorter.selectExpr("key AS suffix", "unsmoothed AS expected", "smoothed AS inherited")
     successors = stored(join_lookup(extensions, suffixes, ["suffix"]))
-    sums = successors.groupBy("context").agg(
+    listed = successors.groupBy("context").agg(
         *named(n_listed="count(*)", listed="sum(count)", log_ratios="sum(count * ln(count / expected))"),
         *named(expected="sum(expected)", inherited="sum(inherited)"),
     )
     total = F.col("total")
     observed_rest, expected_rest, inherited_rest = (
-        F.greatest(1 - F.expr(listed), F.lit(float(np.finfo(float).eps)))
-        for listed in ("listed / total", "expected", "inherited")
+        F.greatest(1 - F.expr(share), F.lit(float(np.finfo(float).eps)))
+        for share in ("listed / total", "expected", "inherited")
     )
     divergence = observed_rest * F.ln(observed_rest / expected_rest)
     divergence += F.expr("(log_ratios - listed * ln(total)) / total")
     trust = (1 - settings.parent_share) * total / (total + settings.prior_count)
     escape = F.log10(trust * observed_rest / inherited_rest + 1 - trust)
     states = stored(
-        sums.join(shorter.selectExpr("key AS context", "count AS total"), "context")
+        listed.join(shorter.selectExpr("key AS context", "count AS total"), "context")
         .where(2 * total * divergence > settings.min_divergence * F.col("n_listed"))
         .select("context", "total", trust.alias("trust"), escape.alias("escape"))
     )

@@ -9,6 +9,7 @@ Windows travel packed, with common tokens written as their rank, at about seven
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,10 @@ from funnelcast.runtime import Batches, map_batches
 # Every text is followed by its end and by a break. The break is no token, and keeps sequences within their text.
 END, BREAK = 0, 1
 HOME_BITS = (1 << 31) - 1
-# A rank is written in three bytes.
-MAX_RANKED = 1 << 20
+MAX_RANKED = 15 * (1 << 16) - 2
+
+# A symbol is packed as a lead byte and a rest. From each of these leads on, the rest has this many bytes.
+_RESTS = {0: 0, 192: 1, 240: 2, 255: 8}
 
 _WINDOWS_IN_MEMORY = 1 << 19
 # A task deals its windows into at most this many rows at a time. More buckets are reached through relays.
@@ -40,12 +43,14 @@ class Windows(NamedTuple):
     rows: np.ndarray
 
 
+def longer_keys(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """The 64-bit keys of sequences with one more token in front. That of a single token is its own hash."""
+    return mix(mix(~keys.view(np.uint64)) + earlier.view(np.uint64)).view(np.int64)
+
+
 def sequence_keys(tokens: np.ndarray) -> list[np.ndarray]:
-    """For each length from 1, a 64-bit key of each window's suffix. That of a single token is its own hash."""
-    keys = [tokens[0]]
-    for earlier in tokens[1:]:
-        keys.append(mix(3 * keys[-1].view(np.uint64) + mix(~earlier.view(np.uint64))).view(np.int64))
-    return keys
+    """For each length from 1, the key of each window's suffix."""
+    return list(accumulate(tokens, longer_keys))
 
 
 class Router:
@@ -55,7 +60,7 @@ class Router:
     """
 
     def __init__(self, ranked: np.ndarray, crowded: np.ndarray, width: int) -> None:
-        self._ranked, self.crowded, self.width = np.r_[END, BREAK, ranked[ranked != END]], crowded, width
+        self._ranked, self._crowded, self.width = np.r_[END, BREAK, ranked[ranked != END]], pd.Index(crowded), width
 
     def windows(self, texts: pa.Array, rows: np.ndarray) -> Windows:
         """A window for every word of the texts, with A-Z in lower case, and for every end."""
@@ -64,58 +69,66 @@ class Router:
         ranks = self._ranks.get_indexer(hashes)
         symbols = np.where(ranks < 0, hashes, ranks)[words.codes]
         stream = np.insert(symbols, np.repeat(words.offsets[1:], 2), np.tile([END, BREAK], len(texts)))
-        ends = np.flatnonzero(stream != BREAK)
-        padded = np.r_[stream, np.full(self.width, BREAK)]
-        return Windows(padded[ends - np.arange(self.width)[:, None]], np.repeat(rows, np.diff(words.offsets) + 1))
+        padded, is_token = np.r_[np.full(self.width, BREAK), stream], stream != BREAK
+        shifted = [padded[self.width - back : len(padded) - back][is_token] for back in range(self.width)]
+        return Windows(np.array(shifted), np.repeat(rows, np.diff(words.offsets) + 1))
 
     def tokens(self, symbols: np.ndarray) -> np.ndarray:
         """The hashes for which symbols stand."""
-        return np.where(self._has_rank(symbols), self._ranked.take(symbols, mode="clip"), symbols)
-
-    def homes(self, keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The number from which each window's bucket follows, and how many of its suffixes are crowded."""
-        homes, n_crowded, undecided = np.empty_like(keys[0]), np.zeros(len(keys[0]), np.int8), np.arange(len(keys[0]))
-        for of_length in keys:
-            homes[undecided] = own = of_length[undecided]
-            undecided = undecided[self._crowded.get_indexer(own) >= 0]
-            n_crowded[undecided] += 1
-        # A window whose suffixes are all crowded may go anywhere.
-        homes[undecided] = mix((undecided + keys[0].sum()).view(np.uint64)).view(np.int64)
-        return homes & HOME_BITS, n_crowded
+        return np.where(symbols.view(np.uint64) < len(self._ranked), self._ranked.take(symbols, mode="clip"), symbols)
+
+    def is_crowded(self, keys: np.ndarray) -> np.ndarray:
+        return self._crowded.get_indexer(keys) >= 0
+
+    def homes(self, symbols: np.ndarray) -> np.ndarray:
+        """The number from which each window's bucket follows, or -1 if all its suffixes are crowded."""
+        keys = self.tokens(symbols[0])
+        homes, undecided = keys & HOME_BITS, np.arange(len(keys))
+        for earlier in symbols[1:]:
+            still = np.flatnonzero(self.is_crowded(keys))
+            undecided = undecided[still]
+            keys = longer_keys(keys[still], self.tokens(earlier[undecided]))
+            homes[undecided] = keys & HOME_BITS
+        homes[undecided[self.is_crowded(keys)]] = -1
+        return homes
 
     def deal(self, parts: Iterable[Windows], n_buckets: int, reach: int) -> Batches:
         """Packed ``windows`` by ``bucket``, where each stretch of ``reach`` buckets goes by its number."""
         for symbols, rows in _gathered(parts):
-            buckets = self.homes(sequence_keys(self.tokens(symbols)))[0] % n_buckets // reach
-            order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+            homeless = np.flatnonzero((homes := self.homes(symbols)) < 0)
+            homes[homeless] = homes.max() + np.arange(len(homeless))
+            buckets = (homes % n_buckets // reach).astype(np.min_scalar_type(n_buckets))
+            order = np.argsort(buckets, kind="stable")
             members = [order[start:end] for start, end in runs(buckets[order])]
-            packed = [self._pack(symbols.take(own, axis=1), rows[own]) for own in members]
-            yield pa.record_batch({"bucket": buckets[[own[0] for own in members]], "windows": packed})
+            packed = [self._pack(symbols.take(own, axis=1).ravel(), rows[own]) for own in members]
+            yield pa.record_batch({"bucket": [int(buckets[own[0]]) for own in members], "windows": packed})
 
     def unpack(self, column: pa.Array) -> Iterator[Windows]:
-        """The windows of each packed row."""
-        for *planes, unranked, rows in (row.as_py() for row in column.drop_null()):
-            symbols = sum(unpack(plane, np.int32) << 8 * place for place, plane in enumerate(planes)).astype(np.int64)
-            symbols[symbols == len(self._ranked)] = np.frombuffer(unranked, "<i8")
+        """The windows of each packed row that has any."""
+        for row in column.filter(is_filled(column)):
+            rows, packed_leads, *rests = row.as_py()
+            leads = unpack(packed_leads, np.uint8)
+            symbols = leads.astype(np.int64)
+            for (first, size, places), rest in zip(_with_rests(leads), rests):
+                symbols[places] = (symbols[places] - first << 8 * size) + np.frombuffer(rest, f"<u{size}").astype(int)
             yield Windows(symbols.reshape(self.width, -1), unpack(rows).cumsum())
 
     def _pack(self, symbols: np.ndarray, rows: np.ndarray) -> list[bytes]:
-        has_rank = self._has_rank(symbols)
-        ranks = np.where(has_rank, symbols, len(self._ranked)).astype(np.uint32).ravel()
-        planes = [pack((ranks >> 8 * place).astype(np.uint8)) for place in range(3)]
-        return [*planes, symbols[~has_rank].astype("<i8").tobytes(), pack(np.diff(rows, prepend=0))]
+        leads = self._leads.take(np.minimum(symbols.view(np.uint64), len(self._ranked)).view(np.int64))
+        rests = (symbols[places].astype(f"<u{size}").tobytes() for _, size, places in _with_rests(leads))
+        return [pack(np.diff(rows, prepend=0)), pack(leads), *rests]
 
-    def _has_rank(self, symbols: np.ndarray) -> np.ndarray:
-        return symbols.view(np.uint64) < len(self._ranked)
+    @cached_property
+    def _leads(self) -> np.ndarray:
+        """For each rank, the lead with the shortest rest that can hold it, and last that of a hash."""
+        ranks, limits = np.arange(len(self._ranked)), list(_RESTS)[1:]
+        leads = [first + (ranks >> 8 * size) for first, size in _RESTS.items()][:-1]
+        return np.r_[np.select(list(map(np.less, leads, limits)), leads), limits[-1]].astype(np.uint8)
 
     @cached_property
     def _ranks(self) -> pd.Index:
         return pd.Index(self._ranked)
 
-    @cached_property
-    def _crowded(self) -> pd.Index:
-        return pd.Index(self.crowded)
-
 
 def reaches(n_buckets: int) -> list[int]:
     """How many buckets a row stands for when it is first dealt, and after each relay; the last is 1."""
@@ -144,12 +157,23 @@ def relayed(dealt: DataFrame, router: Callable[[], Router], n_buckets: int) -> D
     return dealt
 
 
+def is_filled(column: pa.ListArray) -> np.ndarray:
+    """Which lists have an element."""
+    return np.diff(column.offsets.to_numpy()) > 0
+
+
 def with_nulls(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
     """The batch with the columns of ``schema``, null where it has none."""
     own = dict(zip(batch.schema.names, batch.columns))
     return pa.record_batch([own.get(field.name, pa.nulls(len(batch), field.type)) for field in schema], schema)
 
 
+def _with_rests(leads: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each kind of lead that a rest follows: the first such lead, the rest's size, and where they stand."""
+    for first, end in pairwise([*list(_RESTS)[1:], 256]):
+        yield first, _RESTS[first], np.flatnonzero((leads >= first) & (leads < end))
+
+
 def _gathered(parts: Iterable[Windows]) -> Iterator[Windows]:
     """As many windows at a time as fit in memory."""
     waiting, n_waiting = [], 0

@@ -136,6 +136,17 @@ def test_joined_nodes_score_like_broadcast_ones(documents, tree, broadcast_nodes
     assert found == pytest.approx(expected, rel=1e-9)
 
 
+def test_dealt_windows_come_back_whatever_the_ranks_of_their_tokens():
+    words = pa.array(map(str, range(windows.MAX_RANKED + 1000)))
+    hashes = hash_strings(words).view(np.int64)
+    router = windows.Router(hashes[: windows.MAX_RANKED], hashes[:10], 2)
+    dealt = router.deal([router.windows(pa.array([" ".join(words.to_pylist())]), np.array([1 << 40]))], 7, 1)
+    symbols, rows = map(np.hstack, zip(*(own for batch in dealt for own in router.unpack(batch["windows"]))))
+    expected = zip([*hashes.tolist(), windows.END], [windows.BREAK, *hashes.tolist()])
+    assert len(rows) == len(words) + 1 and set(rows) == {1 << 40}
+    assert set(zip(*router.tokens(symbols).tolist())) == set(expected)
+
+
 def test_empty_tables(documents):
     untrained = fit_suffix_tree(documents([]))
     assert score_texts(documents([(1, "two words")]), untrained).collect() == [(1, 3, 0, 0.0, 0.0)]
