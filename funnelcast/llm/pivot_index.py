@@ -9,7 +9,7 @@ Equal vectors are indexed once. A long list is cut into blocks, and each two blo
 A tile returns one row per linked vector, never its pairs.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from math import isqrt
 
@@ -29,10 +29,12 @@ from funnelcast.runtime import Batches, map_batches, stored, stores_result
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index. The defaults suit cosines from 0.98; for lower ones, post more and ask for fewer.
+    """The shape of the index.
 
-    The number of pivots grows with the square root of the input, which keeps lists short. The pivots are the only
-    sample drawn, and all that is broadcast.
+    The number of pivots grows with the square root of the input, which keeps lists short. They are all that is
+    broadcast. How well close vectors agree on them depends on the data: where all share a direction, the pivots are
+    almost equally near. So up to ``n_probes`` more vectors are drawn and each is given a partner just at the
+    threshold. The index posts under more pivots, and asks for fewer shared ones, until it finds ``recall`` of those.
     """
 
     min_pivots: int = 1024
@@ -40,6 +42,8 @@ class PivotIndex:
     described_by: int = 16
     posted_under: int = 6
     min_shared: int = 7
+    n_probes: int = 1024
+    recall: float = 0.97
     block_size: int = 512
     seed: int = 0
 
@@ -72,7 +76,8 @@ def embedding_groups(
     distinct = stored(
         keyed.where("key IS NOT NULL").groupBy("key", "scope").agg(*named(vector="first(vector)", copies="count(*)"))
     )
-    postings = _tiled_postings(_describe(distinct, threshold, index), index)
+    described, index = _describe(distinct, threshold, index)
+    postings = _tiled_postings(described, index)
     candidates = map_batches(_by_tile(postings), lambda batches: _retrieve(batches, index), postings.schema)
     with_vectors = _by_tile(candidates.join(distinct.drop("scope"), "key"))
     linked = stored(
@@ -88,25 +93,25 @@ def embedding_groups(
     )
 
 
-def _describe(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Each vector's ``pivots``, nearest first.
+def _describe(distinct: DataFrame, threshold: float, index: PivotIndex) -> tuple[DataFrame, PivotIndex]:
+    """Each vector's ``pivots``, nearest first, and the shape of the index as the probes have widened it.
 
     Pivots are drawn from the data, but no two from one family of near copies, which could not agree on their
     order. Random directions make up the number.
     """
     n_pivots = min(max(isqrt(distinct.count() // 4), index.min_pivots), index.max_pivots)
-    drawn = {
-        dimension: _separated(unit_rows(sample), 2 * threshold**2 - 1)
-        for dimension, sample in sample_by_dimension(distinct, n_pivots, index.seed).items()
-    }
+    drawn, n_drawn = {}, n_pivots + index.n_probes
+    for dimension, sample in sample_by_dimension(distinct, n_drawn, index.seed).items():
+        probes, others = np.split(unit_rows(sample), [len(sample) * index.n_probes // n_drawn])
+        drawn[dimension] = _separated(others, 2 * threshold**2 - 1)
+        if len(probes) and dimension > 1:
+            index = _widened(index, probes, _filled_up(drawn[dimension], n_pivots, index.seed), threshold)
     shared = distinct.sparkSession.sparkContext.broadcast(drawn)
 
     def describe(batches: Batches) -> Batches:
         @cache
         def pivots_for(dimension: int) -> np.ndarray:
-            pivots = unit_rows(np.random.default_rng([index.seed, dimension]).normal(size=(n_pivots, dimension)))
-            sample = shared.value.get(dimension, pivots[:0])
-            return np.vstack([sample, pivots[len(sample) :]]).T
+            return _filled_up(shared.value.get(dimension, np.empty((0, dimension))), n_pivots, index.seed)
 
         for batch, vectors in by_dimension(batches):
             pivots = pivots_for(vectors.shape[1])
@@ -115,7 +120,32 @@ def _describe(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataF
             described = lists(nearest.astype(np.int32).ravel(), np.arange(len(nearest) + 1) * index.described_by)
             yield batch.select(["key", "scope"]).append_column("pivots", described)
 
-    return stored(map_batches(distinct.drop("copies"), describe, "key binary, scope binary, pivots array<int>"))
+    return stored(map_batches(distinct.drop("copies"), describe, "key binary, scope binary, pivots array<int>")), index
+
+
+def _filled_up(drawn: np.ndarray, n_pivots: int, seed: int) -> np.ndarray:
+    """The drawn pivots and random directions after them, as columns."""
+    dimension = drawn.shape[1]
+    directions = unit_rows(np.random.default_rng([seed, dimension]).normal(size=(n_pivots, dimension)))
+    return np.vstack([drawn, directions[len(drawn) :]]).T
+
+
+def _widened(index: PivotIndex, probes: np.ndarray, pivots: np.ndarray, threshold: float) -> PivotIndex:
+    """A shape under which the lists, and the count of shared pivots, each miss at most half of what may be missed.
+
+    A partner leans the way in which the data vary, which upsets the order of the pivots more than noise would.
+    """
+    random, allowed = np.random.default_rng(index.seed), (1 - index.recall) / 2
+    leaning = random.permutation(probes) - random.permutation(probes) + 1e-6 * random.normal(size=probes.shape)
+    sideways = unit_rows(leaning - (leaning * probes).sum(axis=1, keepdims=True) * probes)
+    partners = threshold * probes + np.sqrt(max(1 - threshold**2, 0)) * sideways
+    # For each pair and pivot, how many pivots each must list for both to have it.
+    needed = 1 + np.maximum(*((-units @ pivots).argsort(axis=1).argsort(axis=1) for units in (probes, partners)))
+    for_two = np.quantile(np.partition(needed, 1)[:, 1], 1 - allowed, method="higher")
+    posted_under = max(int(for_two), index.posted_under)
+    described_by = min(posted_under * index.described_by // index.posted_under, pivots.shape[1])
+    min_shared = min(int(np.quantile((needed <= described_by).sum(axis=1), allowed, method="lower")), index.min_shared)
+    return replace(index, described_by=described_by, posted_under=posted_under, min_shared=min_shared)
 
 
 def _tiled_postings(described: DataFrame, index: PivotIndex) -> DataFrame:
