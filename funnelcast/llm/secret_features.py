@@ -18,7 +18,10 @@ DICTIONARY = """
 """.split()
 
 # Words that say what a neighbouring string is.
-CREDENTIAL_WORDS = "password passwd passphrase pwd secret token key credential auth bearer".split()
+PASSWORD_WORDS = "password passwd passphrase pass pwd".split()
+CREDENTIAL_WORDS = [*PASSWORD_WORDS, *"secret token credential bearer apikey accesskey secretkey key auth".split()]
+# Words that end the name of a setting about a credential, such as "token_url".
+ABOUT_WORDS = "file path dir url uri endpoint name type method scheme policy header field label hint expiry".split()
 DIGEST_WORDS = "sha md5 hash checksum digest commit revision uuid guid etag integrity base64, fingerprint _id".split()
 STAND_IN_WORDS = "example sample dummy fake placeholder your changeme redacted xxxx".split()
 
@@ -31,26 +34,40 @@ ISSUER_PREFIXES = """
     AKIA ASIA ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- sk_live_ rk_live_ sk- AIza eyJ -----BEGIN
 """.split()
 
+
+def _part_of_name(words: list[str]) -> str:
+    """One of the words within a name. A short one must be a whole part of it, as "key" is not in "monkey"."""
+    long, short = ("|".join(word for word in words if (len(word) > 4) == is_long) for is_long in (True, False))
+    hump = "(?<=[a-z])(?=[A-Z])"
+    return f"(?:(?i:{long})|(?:(?<![A-Za-z])|{hump})(?i:{short}))[sS]?(?:(?![A-Za-z])|{hump})"
+
+
 _KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
-_NAME = f"(?i:{'|'.join(CREDENTIAL_WORDS)})"
+_CREDENTIAL, _PASSWORD = _part_of_name(CREDENTIAL_WORDS), _part_of_name(PASSWORD_WORDS)
+_OTHER_PARTS = r"[\w.-]{0,24}"
+_NAME = _CREDENTIAL + _OTHER_PARTS
 _ASSIGNMENT = r"[ \t]*+(?:=>|:=|[=:])[ \t]*+"
+_OPTION = rf"--(?<!\S--){_OTHER_PARTS}{_CREDENTIAL}[ \t]++(?![-=:])"
 # Private keys and bearer tokens are matched by themselves.
 _NOT_WRAPPED = "(?!-----|Bearer )"
 _UNBROKEN = r"""[^\s"',;]{6,}+"""
 _QUOTED = "|".join(rf"{mark}{_NOT_WRAPPED}(?:[^{mark}\\\r\n]|\\.){{6,}}+(?={mark})" for mark in "\"'")
+_VALUE = rf"""(?:{_QUOTED}|["']?+{_NOT_WRAPPED}{_UNBROKEN})"""
 _CANDIDATES = (
     rf"-----BEGIN {_KEY_LABEL}(?:\s++[A-Za-z0-9+/=]{{16,}}+)*+(?:\s*+[A-Za-z0-9+/=]*+\s*+-----END {_KEY_LABEL})?",
     r":(?<=://[^\s:/@]{1,64}:)[^\s@/]{4,}+(?=@)",
     # The name is left out of the match, because a long name is a match of its own. The cheap tests come first.
-    rf"""(?=[ \t=:])(?<![ \t])(?=[ \t]*+[=:])(?<={_NAME}["']?){_ASSIGNMENT}"""
-    rf"""(?:{_QUOTED}|["']?+{_NOT_WRAPPED}{_UNBROKEN})""",
+    rf"""(?=[ \t=:])(?<![ \t])(?=[ \t]*+[=:])(?<={_NAME}["']?){_ASSIGNMENT}{_VALUE}""",
+    rf">(?<=<{_OTHER_PARTS}{_NAME}>){_NOT_WRAPPED}[^<\r\n]{{6,}}+(?=</)",
+    _OPTION + _VALUE,
     r"(?<![A-Za-z0-9])[A-Za-z0-9][\w+/-]{19,}+(?:\.[\w-]{10,}+)*+"
-    rf"""(?:(?<!{_NAME})={{1,2}}+(?!["']?[A-Za-z0-9]))?""",
+    rf"""(?:={{1,2}}+(?:(?!\S)|(?<!{_NAME}=)(?!["']?[A-Za-z0-9])))?""",
 )
-# A private key, the password in a URL, whatever is assigned to a credential's name, or any long unbroken string.
+# A private key, the password in a URL, whatever a setting, element or option of a credential's name is given, or any
+# long unbroken string.
 CANDIDATE = quote("|".join(_CANDIDATES))
 # The part of such a match that only leads up to the value.
-LEAD = quote(rf"""^(?:{_ASSIGNMENT}["']?)?""")
+LEAD = quote(rf"""^(?:(?:{_ASSIGNMENT}|{_OPTION})["']?|>)?""")
 # What may be a secret by itself inside a quoted value: its first word, or any candidate.
 INNER_CANDIDATE = quote("|".join((f"^{_UNBROKEN}", *_CANDIDATES)))
 CONTEXT_CHARS = 48
@@ -85,7 +102,10 @@ def feature_array(value: str, before: str, after: str, path: str) -> str:
         f"1 - length(regexp_replace(lower({value}), {words}, '')) / greatest(length({value}), 1)",
         has(value, f"(?i){_any_of(STAND_IN_WORDS)}"),
         # Neighbouring words.
-        has(before, rf"(?i)(?:{_any_of(CREDENTIAL_WORDS)})\w*\W*(?:\w+\W+)?$"),
+        has(before, rf"{_CREDENTIAL}\w*\W*(?:\w+\W+)?$"),
+        has(before, rf"""(?:{_PASSWORD}{_OTHER_PARTS}["']?\s*[=:>]+|--{_OTHER_PARTS}{_PASSWORD})\s*["']?$"""),
+        has(before, rf"{_NAME}(?i:{_any_of(ABOUT_WORDS)})\W*$"),
+        has(f"concat(right({before}, 2), left({after}, 2))", r"^:  \p{L}"),
         has(before, rf"(?i)(?:{_any_of(DIGEST_WORDS)})(?:sum|\d*)\W*(?:is\W+)?$"),
         has(before, r"""(?:[=:]|=>)\s*["']$"""),
         has(before, r"://[^\s:/@]+:$"),

@@ -11,7 +11,7 @@ from string import ascii_letters, ascii_uppercase, digits
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.llm.secret_features import CONTEXT_CHARS, DICTIONARY
+from funnelcast.llm.secret_features import ABOUT_WORDS, CONTEXT_CHARS, DICTIONARY
 
 _HEX, _ALPHANUMERIC = "0123456789abcdef", ascii_letters + digits
 _BASE64, _URL_SAFE = _ALPHANUMERIC + "+/", _ALPHANUMERIC + "-_"
@@ -19,7 +19,7 @@ _CONSONANTS = "b c d f g h k l m n p r s t v w z ch ck ll nd ng nt pf rr sch sh
 _VOWELS = "a e e e i o u y ai au ea ei ie io ou".split()
 
 _CREDENTIAL_NAMES = "token api_key apiKey secret client_secret access_token auth_token SECRET_KEY password".split()
-_PASSWORD_NAMES = "password passwd pwd DB_PASSWORD passphrase secret".split()
+_PASSWORD_NAMES = "password passwd pwd DB_PASSWORD passphrase SMTP_PASS password_live adminPassword".split()
 _DIGEST_NAMES = "sha1 sha256 md5 checksum hash digest commit revision etag uuid request_id fingerprint".split()
 _STAND_INS = [
     "your_api_key_here",
@@ -71,11 +71,16 @@ class _Maker(Random):
             (self.password(), (f"postgres://{self.word()}:", f"@{self.word()}.net/db")),
         ]
         if path not in _HARMLESS_FILES:
-            options.append((self.password(), self.assigned(_PASSWORD_NAMES)))
+            opening, closing = self.given(_PASSWORD_NAMES)
+            words = self.choice(["", "-", " " if closing else ""]).join(self.word() for _ in range(self.randint(2, 4)))
+            options.append((self.password(), self.given([*_PASSWORD_NAMES, "secret", "token"])))
+            options.append((self.choice([self.word(self.randint(6, 14)), words]), (opening, closing or "\n")))
         return self.choice(options)
 
     def look_alike(self, path: str | None) -> tuple[str, tuple[str, str]]:
         bare, named = ("", ""), self.assigned(_CREDENTIAL_NAMES)
+        as_password = self.given(_PASSWORD_NAMES)
+        about = self.assigned([f"{self.choice(_CREDENTIAL_NAMES + _PASSWORD_NAMES)}_{self.choice(ABOUT_WORDS)}"])
         anywhere = self.choice(
             [bare, bare, self.assigned([self.word()]), (f"the {self.choice(_CREDENTIAL_NAMES)} ", "")]
         )
@@ -90,12 +95,15 @@ class _Maker(Random):
             (self.choice([self.uuid(), self.digest()]), self.assigned(_DIGEST_NAMES)),
             (self.uuid(), bare),
             (self.text(_BASE64, 40, 400), self.choice([("data:image/png;base64,", '"'), ('integrity="', '"')])),
-            (self.choice(_STAND_INS), self.choice([named, ("postgres://user:", "@localhost/db")])),
-            (self.choice([word for word in DICTIONARY if len(word) >= 6]), named),
+            (self.choice(_STAND_INS), self.choice([named, as_password, ("postgres://user:", "@localhost/db")])),
+            (self.choice([word for word in DICTIONARY if len(word) >= 6]), self.choice([named, as_password])),
+            (self.choice(" ._").join(self.sample(DICTIONARY, self.randint(2, 4))), as_password),
+            (self.choice([self.word(self.randint(6, 14)), self.identifier()]), about),
+            (self.word(self.randint(6, 14)), (f"{self.choice(_CREDENTIAL_NAMES + _PASSWORD_NAMES[:1] * 6)}: ", "")),
             (self.issued_key()[:13] + self.choice(["EXAMPLE", "X" * 12]), self.choice([bare, named])),
         ]
         if path in _HARMLESS_FILES:
-            options += [(self.password(), self.assigned(_PASSWORD_NAMES))] * 3
+            options += [(self.password(), as_password)] * 3
             options += [(self.random_key(), (f"a dummy {named[0]}", named[1]))] * 3
         return self.choice(options)
 
@@ -103,6 +111,11 @@ class _Maker(Random):
         quote = self.choice(['"', '"', "'", ""])
         return self.choice(names) + self.choice([" = ", "=", ": ", '": ']) + quote, quote
 
+    def given(self, names: list[str]) -> tuple[str, str]:
+        """An assignment, or less often an element or a command-line option."""
+        name = self.choice(names)
+        return self.choice([*[self.assigned([name])] * 6, (f"<{name}>", f"</{name}>"), (f"--{name} ", "")])
+
     def issued_key(self) -> str:
         key_lines = "\n".join(self.text(_BASE64, 64) for _ in range(self.randint(1, 6)))
         return self.choice(
