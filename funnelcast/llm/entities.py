@@ -1,14 +1,24 @@
 """The kinds of personal data, as Spark SQL text: how each is found, identified, redrawn and written.
 
 The SQL of a kind reads these names: ``mention``, the text as written; ``value``, the form that all mentions of
-one entity share; ``surrogate``, its replacement in that form; ``dice``, a keyed digest to draw from; and
-``stretch``, how far to exceed the usual format because that has run out of free values.
+one entity share; ``surrogate``, its replacement in that form; ``dice``, a keyed digest to draw from;
+``stretch``, how far to exceed the usual format because that has run out of free values; and ``titled``, the last
+letter that a name's title asks for, or null.
 """
 
 from typing import NamedTuple
 
-from funnelcast.functions.sql import quote
-from funnelcast.llm.names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES, TITLES
+from funnelcast.functions.sql import quote, quote_all
+from funnelcast.llm.names import (
+    ALPHABETS,
+    GENDERED_ENDINGS,
+    GIVEN_NAMES,
+    HAN_GIVEN,
+    HAN_SURNAMES,
+    HAN_TITLES,
+    SMALL_WORDS,
+    TITLES,
+)
 from funnelcast.llm.rewriting import interleave, let
 
 
@@ -83,13 +93,14 @@ KINDS = {
         _IN_CASE,
     ),
     "iban": Kind(
-        r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
+        r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?(?![A-Z]{4})[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?",
         "lower(replace(mention, ' '))",
         let(f"concat(left(value, 2), {_IBAN_CHECK}, _body)", _body=_redraw("substr(value, 5)")),
         f"upper({_in_layout('mention', '[^ ]')})",
     ),
     "card": Kind(
-        r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+        # A wrong check digit does not clear a number, since a mistyped card is as private. A time in microseconds does.
+        r"(?!1[4-9]\d{11}000)\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
         _DIGITS,
         let(f"concat(_body, {_LUHN_DIGIT})", _body=f"concat(left(value, 1), {_redraw('substr(value, 3)')})"),
         _in_layout("mention", "[0-9]"),
@@ -103,7 +114,8 @@ KINDS = {
         "surrogate",
     ),
     "ipv6": Kind(
-        f"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
+        f"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"
+        f"|(?i:2[0-9a-f]{{3}}|f[c-f][0-9][0-9a-f]):(?::{_HEXTET}){{1,6}}",
         "lower(mention)",
         _redraw("value", (("[^:]", "0123456789abcdef"),)),
         "if(mention = lower(mention), surrogate, upper(surrogate))",
@@ -117,35 +129,63 @@ KINDS = {
     ),
 }
 
+_CASED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_CAPITALS = r"\p{Lu}['’]?\p{Lu}++"
+# Hebrew and Arabic letters.
+_CASELESS = "[א-תء-ي]{2,}+"
+
 # One word of a person's name. Given names and surnames are entities each, so that either can stand alone.
 NAME = Kind(
-    r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?",
+    f"{_CASED}|{_CAPITALS}|{_CASELESS}",
     "lower(mention)",
     let(
-        f"concat({_redraw('_stem')}, regexp_extract(value, {_ENDING}, 0))",
-        _stem=f"regexp_replace(value, {_ENDING}, '')",
+        f"concat({_redraw('left(value, length(value) - length(_ending))')}, _ending)",
+        _ending=f"coalesce(regexp_substr(value, {_ENDING}), if(value RLIKE '..[a-z]$', titled, NULL), '')",
     ),
     _IN_CASE,
 )
 
 _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Chinese has no spaces, so its characters may stand right beside a name.
+_HAN = "一-鿿"
+_GLUED = rf"[\p{{L}}\p{{N}}&&[^{_HAN}]]"
 _IDENTIFIERS = r"(?<!\d\.)(?:" + "|".join(kind.pattern for kind in KINDS.values()) + r")(?!(?<=\d)\.\d)"
-_ANY_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
+_GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
+_ANY_GIVEN = "|".join(dict.fromkeys([*_GIVEN, *map(str.upper, _GIVEN)]))
+_NEXT = f" (?!(?i:{'|'.join(SMALL_WORDS)}){_CLOSES})"
+_TWO_WORDS = "|".join(f"{word}{_NEXT}{word}{_CLOSES}" for word in (_CASED, _CAPITALS, _CASELESS))
 _PERSON = (
-    rf"(?=\p{{Lu}}){_OPENS}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+|(?=(?:{_ANY_GIVEN}) {NAME.pattern}))"
-    rf"({NAME.pattern}(?: {NAME.pattern}){{0,2}}){_CLOSES}"
+    rf"(?=[\p{{Lu}}\p{{Lo}}]){_OPENS}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+|(?=(?:{_ANY_GIVEN}) )(?={_TWO_WORDS}))"
+    rf"({_CASED}(?:{_NEXT}{_CASED}){{0,2}}|{_TWO_WORDS}|{NAME.pattern}){_CLOSES}"
 )
+_HAN_PERSON = f"[{HAN_SURNAMES}](?:[{HAN_GIVEN}]{{1,2}}|[{_HAN}]{{1,2}}(?={'|'.join(HAN_TITLES)}))"
+_TITLED = rf"(?=\p{{Lu}}){_OPENS}({'|'.join(filter(TITLES.get, TITLES))})\.? ({_CASED}){_CLOSES}"
+# A word that could be a name, or one in lower case that is no part of an address or a path.
+_WORD = rf"{_OPENS}(?:(?:{NAME.pattern}){_CLOSES}|(?<!\S)\p{{Ll}}++(?=[,.;:!?]?(?!\S)))"
 
 
 def names_in(text: str) -> str:
-    """The distinct words of the names that a title or a known given name announces, longest spelling first."""
+    """The distinct words of the names that a title or a known given name announces."""
     words = f"flatten(transform(regexp_extract_all({text}, {quote(_PERSON)}, 1), _person -> split(_person, ' ')))"
-    return f"sort_array(array_distinct({words}), false)"
+    return f"array_union({words}, regexp_extract_all({text}, {quote(_HAN_PERSON)}, 0))"
+
+
+def titled_in(text: str) -> str:
+    """Each word that follows a gendered title, as a struct of the ``word`` and what it is ``titled``."""
+    titles, words = (f"regexp_extract_all({text}, {quote(_TITLED)}, {group})" for group in (1, 2))
+    letters = f"map({', '.join(map(quote_all, TITLES.items()))})"
+    return f"zip_with({words}, {titles}, (_word, _title) -> struct(_word AS word, {letters}[_title] AS titled))"
+
+
+def words_in(text: str) -> str:
+    """The distinct words that tell where a name stands unannounced, and whether it is an ordinary word too."""
+    return f"array_distinct(regexp_extract_all({text}, {quote(_WORD)}, 0))"
 
 
 def mention_pattern(names: str) -> str:
-    """The pattern of all mentions in a text that has these ``names``, wherever else they stand in it."""
-    return f"concat({quote(_OPENS + '(?:')}, concat_ws('|', {quote(_IDENTIFIERS)}, {names}), {quote(')' + _CLOSES)})"
+    """The pattern of all mentions in a text that has these ``names``, wherever they stand. Longer spellings win."""
+    around = quote(f"|(?<!{_GLUED})(?:"), f"array_join(sort_array({names}, false), '|')", quote(f")(?!{_GLUED})")
+    return f"concat({quote(f'{_OPENS}(?:{_IDENTIFIERS}){_CLOSES}')}, if(size({names}) > 0, {' || '.join(around)}, ''))"
 
 
 def mentions_in(text: str, names: str) -> str:

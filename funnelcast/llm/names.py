@@ -3,16 +3,16 @@
 # Common given names by script and gender. Names that are also ordinary words are left out.
 GIVEN_NAMES = {
     ("latin", "female"): """
-        Alice Amanda Anna Barbara Camille Carmen Charlotte Chloé Claire Claudia Elena Elizabeth Emily Emma Fatima
-        Giulia Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía Margaret Maria
-        Marie Mary María Michelle Monika Nancy Nathalie Olivia Patricia Priya Rachel Sabine Sandra Sarah Sofia Sophie
-        Susan Ursula
+        Aisha Alice Amanda Anna Barbara Camille Carmen Charlotte Chloé Claire Claudia Elena Elizabeth Emily Emma
+        Fatima Giulia Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía Margaret
+        Maria Marie Mary María Mei Michelle Monika Nancy Nathalie Ngozi Olivia Patricia Priya Rachel Sabine Sandra
+        Sarah Sofia Sophie Susan Ursula Yoko
     """,
     ("latin", "male"): """
-        Ahmed Alejandro Andreas Andrew Anthony Antonio Bob Brian Carlos Charles Christopher Daniel David Edward
-        François George Giovanni Hans Henry Jacques James Javier John Joseph José Juan Jürgen Kevin Klaus Lucas Luis
-        Manuel Matthew Michael Miguel Mohammed Nicolas Paul Pedro Peter Pierre Rahul Richard Robert Stefan Steven
-        Thomas William Wolfgang
+        Ahmed Alejandro Andreas Andrew Anthony Antonio Bob Brian Carlos Charles Chinedu Christopher Daniel David
+        Edward François George Giovanni Hans Henry Hiroshi Jacques James Javier John Joseph José Juan Jürgen Kevin
+        Klaus Kwame Lucas Luis Manuel Matthew Michael Miguel Mohammed Nicolas Paul Pedro Peter Pierre Rahul Richard
+        Robert Stefan Steven Thomas Wei William Wolfgang
     """,
     ("cyrillic", "female"): """
         Анастасия Анна Дарья Екатерина Елена Ирина Людмила Марина Мария Наталья Оксана Ольга Светлана Татьяна Юлия
@@ -22,10 +22,26 @@ GIVEN_NAMES = {
     """,
     ("greek", "female"): "Αγγελική Αικατερίνη Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Μαρία Σοφία Χριστίνα",
     ("greek", "male"): "Αθανάσιος Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Μιχάλης Νίκος Παναγιώτης Χρήστος",
+    ("arabic", "female"): "خديجة زينب عائشة فاطمة مريم",
+    ("arabic", "male"): "إبراهيم أحمد خالد محمد يوسف",
+    ("hebrew", "female"): "אסתר לאה רבקה רחל",
+    ("hebrew", "male"): "אברהם יוסף יעקב משה",
 }
 
-# Forms of address that announce a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Господин Госпожа".split()
+# Common Chinese surnames, common characters of given names, and the forms of address that follow a name.
+HAN_SURNAMES = "王李张刘陈杨黄赵周吴徐孙朱胡郭何"
+HAN_GIVEN = "伟芳娜秀英敏静丽强磊洋勇艳杰娟涛"
+HAN_TITLES = "先生 女士 小姐 教授".split()
+
+# Forms of address that announce a name, with the last letter that shows their gender in a made-up Latin name.
+TITLES = {
+    **dict.fromkeys("Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа السيدة".split(), "a"),
+    **dict.fromkeys("Mr Herr Monsieur Señor Sr Господин السيد".split(), "o"),
+    **dict.fromkeys("Dr Prof".split(), ""),
+}
+
+# Words that are capitalised in headings and titles, and are no part of a name.
+SMALL_WORDS = "The And But For From With Was Has Had Is In On Of To At By".split()
 
 # Endings that show gender: first of Slavic, Greek and Icelandic surnames, then of given names that are not listed.
 GENDERED_ENDINGS = """

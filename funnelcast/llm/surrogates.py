@@ -4,6 +4,9 @@ A surrogate is of the same kind as its entity and looks like it: the same layout
 digit, and for names the same gender. All mentions of an entity get one surrogate in all documents, so a text
 still tells who did what. Collision checks make sure that no two entities share a surrogate, and that no
 identifier or surname is replaced by one that really occurs in the corpus.
+
+A name that one text announces is replaced in every text. The exception is a word that more texts write in lower case
+than not, such as Baker, which is replaced only in the texts that announce it.
 """
 
 import hmac
@@ -14,7 +17,15 @@ from pyspark.sql import functions as F
 
 from funnelcast.errors import SettingsError
 from funnelcast.functions.sql import named, quote, quote_all
-from funnelcast.llm.entities import by_kind, kind_of_mention, mention_pattern, mentions_in, names_in
+from funnelcast.llm.entities import (
+    by_kind,
+    kind_of_mention,
+    mention_pattern,
+    mentions_in,
+    names_in,
+    titled_in,
+    words_in,
+)
 from funnelcast.llm.lookups import fingerprint, spare_name, split_by_filter, with_lookup
 from funnelcast.llm.names import GIVEN_NAMES
 from funnelcast.llm.rewriting import interleave, let, piece_ends
@@ -56,7 +67,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text",
                 struct(_edit.kind AS kind, _end - length(_edit.text) AS start, length(_edit.text) AS length)
             ) AS spans
         )""",
-        _gaps=f"split({text}, {mention_pattern(names_in(text))})",
+        _names=_chosen_names(text, f"{plan}.borrowed"),
+        _gaps=f"split({text}, {mention_pattern('_names')})",
         _edits=f"coalesce({plan}.edits, array())",
         _pieces="_edits.text",
     )
@@ -71,37 +83,66 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text",
 
 @stores_result
 def _plan_edits(texts: DataFrame, key: str) -> DataFrame:
-    """For the ``key`` of each distinct text with mentions, its ``edits``: the kind and new text of each, in order."""
-    search = let(mentions_in("text", "_names"), _names=names_in("text"))
+    """For the ``key`` of each distinct text with mentions, its ``edits``: the kind and new text of each, in order.
+
+    ``borrowed`` lists the places among its distinct words of the names that it takes from the corpus.
+    """
+    with_names = texts.where(f"size({names_in('text')}) > 0")
+    untitled = f"transform({names_in('text')}, word -> struct(word, string(NULL) AS titled))"
+    announced = with_names.selectExpr(f"inline({titled_in('text')} || {untitled})")
+    names = stored(announced.selectExpr("'name' AS kind", "lower(word) AS value", "titled").distinct())
+    borrowed = _borrowed_names(texts, names)
+    borrowing, others = split_by_filter(texts, F.col("key"), borrowed.select("key"))
+
+    search = let(mentions_in("text", "_names"), _names=_chosen_names("text", "borrowed"))
     hits = f"explode(filter(array({search}), _found -> size(_found) > 0)) AS mentions"
     mentions = stored(
-        texts.selectExpr("key", hits)
+        union_all(join_lookup(borrowing, borrowed, ["key"]), others)
+        .selectExpr("key", "borrowed", hits)
         .dropDuplicates(["key"])
-        .selectExpr("key", "posexplode(mentions) AS (place, mention)")
-        .withColumn("kind", F.expr(kind_of_mention()))
+        .selectExpr("key", "borrowed", "posexplode(mentions) AS (place, mention)")
+        .withColumns({"borrowed": F.expr("if(place = 0, borrowed, NULL)"), "kind": F.expr(kind_of_mention())})
         .withColumn("value", F.expr(by_kind("identify")))
     )
-    written = join_lookup(mentions, assign_surrogates(mentions.select(*_ENTITY), key), _ENTITY).groupBy("key")
-    return written.agg(F.expr(f"sort_array(collect_list(struct(place, kind, {by_kind('write')} AS text))) AS edits"))
+    written = join_lookup(mentions, assign_surrogates(union_all(mentions.select(*_ENTITY), names), key), _ENTITY)
+    edits = f"sort_array(collect_list(struct(place, kind, {by_kind('write')} AS text)))"
+    return written.groupBy("key").agg(*named(edits=edits, borrowed="first(borrowed, true)"))
+
+
+def _borrowed_names(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """For each text's ``key``, the places among its distinct words of the names that are no ordinary words."""
+    words = texts.selectExpr("key", f"posexplode({words_in('text')}) AS (place, word)")
+    spelled = words.select("key", "place", *named(value="lower(word)", is_lower="word = value AND word != upper(word)"))
+    uses = stored(join_lookup(spelled, names.select("value"), ["value"], "left_semi").distinct())
+    proper = uses.groupBy("value").agg(*named(lower_share="avg(int(is_lower))")).where("lower_share <= 0.5")
+    as_names = join_lookup(uses.where("NOT is_lower"), proper, ["value"], "left_semi")
+    return stored(as_names.groupBy("key").agg(*named(borrowed="collect_list(place)")))
+
+
+def _chosen_names(text: str, borrowed: str) -> str:
+    """The names that a text announces itself, and its words at the ``borrowed`` places, which may be null."""
+    theirs = let(f"transform({borrowed}, _at -> _words[_at])", _words=words_in(text))
+    return f"array_union({names_in(text)}, if({borrowed} IS NULL, array(), {theirs}))"
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Give each distinct ``kind`` and ``value`` a ``surrogate`` of its own.
 
     All entities draw at once. Those whose draw is a real value, is already given away or goes to another
-    entity draw again.
+    entity draw again. A name keeps to what it is ``titled``, if that column exists and its rows agree.
     """
-    real = stored(entities.distinct())
+    hints = union_all(entities, entities.limit(0).selectExpr("string(NULL) AS titled")).groupBy(*_ENTITY)
+    real = stored(hints.agg(*named(titled="if(min(titled) = max(titled), min(titled), NULL)")))
     given = _given_name_cycles(entities.sparkSession, key)
     assigned, pending = [given], real.join(given, _ENTITY, "left_anti")
     secret = quote(_keyed(key, "surrogates"))
     for attempt in count():
         claims = pending.selectExpr(
-            *_ENTITY,
+            "*",
             f"sha2(concat({secret}, sha2(concat_ws('/', kind, {attempt}, value), 256)), 256) AS dice",
             f"{max(0, attempt + 1 - _DRAWS_IN_FORMAT)} AS stretch",
         ).selectExpr(*_ENTITY, f"{by_kind('draw')} AS surrogate")
-        taken = (table.select("kind", "surrogate") for table in (real.toDF("kind", "surrogate"), *assigned))
+        taken = [real.selectExpr("kind", "value AS surrogate"), *(own.select("kind", "surrogate") for own in assigned)]
         contests = union_all(claims, *taken).groupBy("kind", "surrogate")
         won = contests.agg(*named(value="min(value)", is_free="count(value) = count(*)")).where("is_free")
         assigned.append(stored(won.drop("is_free")))

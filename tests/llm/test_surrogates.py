@@ -24,6 +24,12 @@ TEXTS = {
     7: "Version 1.2.3.4.5 of 2024-01-15 cost 1,200 at 12:30:45. The Smith Report says @home, std::vector.",
     8: " ".join(f"10.0.{number // 200}.{number % 200}" for number in range(3000)),
     9: "Mrs Zelmira, Ms Bernadette, Mr Evaristo and Mr Cornelius met Госпожа Аксинья and Господин Тимофей.",
+    10: "Dr. Quillfeather and Mr. Baker saw Mrs. Ruth and Mr. Keith.",
+    11: "Later Quillfeather called from Baker Street, and signed QUILLFEATHER.",
+    12: "Ngozi Okafor, Wei Zhang, JOHN WEXFORD, 我和王伟在一起 and محمد علي",
+    13: "At fe80::1ff:fe23:4567:890a pay FR14 2004 1010 0505 0001 3M02 606 to the baker.",
+    14: "Thomas The Tank Engine. The train is blue at 1700000000000000, said the baker.",
+    15: "Ask a baker, or any baker.",
 }
 
 
@@ -74,6 +80,34 @@ def test_unlisted_names_keep_the_ending_that_shows_their_gender(replaced):
     assert layout(replaced[9].text) == layout(TEXTS[9]) and not any(name in TEXTS[9] for name in names)
 
 
+def test_a_name_is_replaced_in_other_texts_unless_it_is_an_ordinary_word(replaced):
+    doctor, baker, ruth, keith = surrogates(replaced[10])
+    assert replaced[11].text == f"Later {doctor} called from Baker Street, and signed {doctor.upper()}."
+    assert baker != "Baker" and (ruth[-1], keith[-1]) == ("a", "o") and layout(replaced[10].text) == layout(TEXTS[10])
+
+
+def test_names_in_capitals_and_in_scripts_without_case(replaced):
+    def look(word):
+        return {unicodedata.name(letter).split()[0] for letter in word}, word.istitle(), word.isupper()
+
+    originals = "Ngozi Okafor Wei Zhang JOHN WEXFORD 王伟 محمد علي".split()
+    for new, old in zip(surrogates(replaced[12]), originals, strict=True):
+        assert new != old and look(new) == look(old)
+    assert surrogates(replaced[12])[4] == surrogates(replaced[1])[2].upper()
+    assert [(kind, length) for kind, _, length in replaced[13].entities] == [("ipv6", 24), ("iban", 33)]
+
+
+def test_the_corpus_comes_back_from_a_one_to_one_table_of_its_names(replaced):
+    numbers, pairs = (1, 2, 9, 10, 11, 12), set()
+    for number in numbers:
+        pattern, end = "", 0
+        for _, start, length in replaced[number].entities:
+            pattern, end = f"{pattern}{re.escape(replaced[number].text[end:start])}([^ ]+)", start + length
+        originals = re.fullmatch(pattern + re.escape(replaced[number].text[end:]), TEXTS[number]).groups()
+        pairs.update(zip(map(str.lower, originals), map(str.lower, surrogates(replaced[number]))))
+    assert len(pairs) == len(dict(pairs)) == len({new for _, new in pairs}) > 20
+
+
 def test_no_table_that_is_left_holds_an_original(spark, documents):
     with working_tables(spark):
         result = stored(replace_personal_data(documents([(1, "Dr. Quillfeather, jo.doe7@example.com")]), "one key"))
@@ -116,7 +150,7 @@ def test_a_format_without_enough_free_values_grows(results):
 def test_clean_and_odd_rows_stay_as_they_are(results):
     untouched = [row for row in results["first"] if not row.entities]
     assert sorted((row[:3] for row in untouched), key=repr) == sorted(
-        [(7, TEXTS[7], "web"), *odd_documents()], key=repr
+        [*((number, TEXTS[number], "web") for number in (7, 14, 15)), *odd_documents()], key=repr
     )
     assert {value for row in results["first"] for value in row[3:-1]} == {"extra"} and results["empty"] == []
     first, second = (row for row in results["first"] if row.doc_id == 3)
