@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return the columns of the documents. Every result is written as Parquet and read back, so a
 lost executor never costs more than the stage at hand. It is removed once the next stage has written its own, so
 the shared folder holds at most two stages' results.
+
+Every stage reads whole texts however long, accepts nulls in any column, and gives no rows for none. All but the last
+pass further columns on unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +23,27 @@ from funnelcast.runtime import stores_result
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the table ``labels``, rejects."""
+    """Drop the documents that a classifier, trained on the table ``labels``, rejects.
+
+    A null or empty text is judged by the intercept alone, repeated rows share their fate, and without labels all stay.
+    """
     model, score = train_quality_model(docs, read_table(spark, sf_dir, "labels")), spare_name(docs, "_score")
     return with_quality_score(docs, model, name=score).where(F.col(score) >= QUALITY_THRESHOLD).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies."""
+    """Keep the smallest id of each group of exact and near copies.
+
+    A null or empty text is a copy of nothing. Repeated and null ids go as ``drop_near_duplicates`` says.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker. Every document stays, and ``n_chars`` follows a text that changed."""
+    """Replace credentials by a marker. Every document stays, and ``n_chars`` follows a text that changed.
+
+    A null or empty text stays as it is, a null source tells nothing, and repeated rows get equal texts.
+    """
     findings = spare_name(docs, "_findings")
     forest = train_secret_forest(starter_findings(spark))
     redacted = redact_secrets(docs, forest, path_column="source", name=findings)
@@ -40,12 +52,18 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until each source has its share of the words. Repeats keep their id."""
+    """Leave out and repeat documents until each source has its share of the words. Repeats keep their id.
+
+    Null is a source like any other, a text without words is left out, and repeated rows each count.
+    """
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, repeats included, its place in a training sequence."""
+    """Give every piece of every document, repeats included, its place in a training sequence.
+
+    A null or empty text is one piece that holds only the end, and a null id is packed like any other.
+    """
     return sequence_layout(docs)
 
 

@@ -1,7 +1,7 @@
 """Every stage takes effect and survives odd rows, and the table-level queries have their stated columns."""
 
-import shutil
 from collections import Counter
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,6 +32,10 @@ COLUMNS = {
 SECRET = "5d41402abc4b2a76b9719d911017c592ae3f08c1"
 
 
+def fold_of(doc_id, n_folds):
+    return crc32(str(doc_id).encode()) % n_folds
+
+
 @pytest.fixture(scope="module")
 def results(spark, small_tables, tmp_path_factory):
     """The sample documents with odd rows, extra columns, a planted secret and a planted near copy."""
@@ -42,14 +46,17 @@ def results(spark, small_tables, tmp_path_factory):
     good["text"] += f' token = "{SECRET}"'
     table = pa.Table.from_pylist([row | dict.fromkeys(CLASHING, "extra") for row in rows])
 
-    def folder_with(documents):
+    def folder_with(documents, marks=labels):
         folder = tmp_path_factory.mktemp("corpus")
-        shutil.copyfile(f"{small_tables}/labels.parquet", folder / "labels.parquet")
+        pq.write_table(pa.Table.from_pylist(marks), folder / "labels.parquet")
         pq.write_table(documents, folder / "documents.parquet")
         return str(folder)
 
     full, empty = folder_with(table), folder_with(table[:0])
 
+    held_out_labels = [label for label in labels if fold_of(label["doc_id"], 3) == 1]
+    unlearnable = folder_with(pq.read_table(f"{small_tables}/documents.parquet"), held_out_labels)
+
     def stage_by_stage():
         docs, kept = queries.read_table(spark, full, "documents"), {}
         for name, stage in corpus_pipeline.STAGES:
@@ -58,6 +65,7 @@ def results(spark, small_tables, tmp_path_factory):
         return kept
 
     actions = {"stages": stage_by_stage, "empty": lambda: corpus_pipeline.run(spark, empty).collect()}
+    actions["unlearnable"] = lambda: queries.quality_scores(spark, unlearnable).collect()
     actions |= {name: lambda name=name: stored(getattr(queries, name)(spark, small_tables)) for name in COLUMNS}
     return for_each(actions, lambda name: actions[name]()) | {"labels": labels, "good": good, "table": table}
 
@@ -67,6 +75,15 @@ def test_query_has_its_columns(results, name):
     assert ", ".join(map(" ".join, results[name].dtypes)).startswith(COLUMNS[name]) and results[name].count() >= 50
 
 
+def test_held_out_rows_teach_neither_model_anything(results):
+    texts, marks = results["language_model_scores"].collect(), results["unlearnable"]
+    assert all(row.held_out == (fold_of(row.doc_id, 10) == 0) for row in texts)
+    assert {row.train_tokens for row in texts} == {sum(row.n_tokens for row in texts if not row.held_out)}
+    assert {row.held_out for row in texts if row.n_known < row.n_tokens} == {True}
+    assert all(row.held_out == (fold_of(row.doc_id, 3) == 1) for row in marks)
+    assert {(row.score, row.predicted) for row in marks} == {(0.5, 1)}
+
+
 def test_groups_of_near_duplicates_are_those_that_sql_states(results, small_tables):
     with database(small_tables) as connection:
         assert_same_rows(results["jaccard_join"].toArrow(), connection.sql(NEAR_DUPLICATE_GROUPS).to_arrow_table())

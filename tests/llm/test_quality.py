@@ -1,11 +1,15 @@
 """The classifier tells prose from junk that is deliberately corrupted for the tests."""
 
+import math
+import re
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from funnelcast.llm import quality
 from funnelcast.llm.quality import Learner, train_quality_model, with_quality_score
 from funnelcast.runtime import for_each
 from tests.llm.samples import odd_documents, prose, with_clashing_columns
@@ -73,3 +77,43 @@ def test_without_penalties_the_updates_are_adaptive_gradient_steps(documents, fr
         squares = squares + gradient**2
         weights = weights - learner.alpha / (learner.beta + np.sqrt(squares)) * gradient
     np.testing.assert_allclose(model.weights[indices], weights, rtol=1e-5)
+
+
+def plain_features(text):
+    """The n-grams of words and of shapes themselves, without hashing."""
+    words = text.split()
+    shapes = [re.sub("[a-z]+", "a", re.sub("[A-Z]+", "A", re.sub("[0-9]+", "9", word))) for word in words]
+    marked = [(shape, word == before) for shape, word, before in zip(shapes, words, [None, *words])]
+    grams = Counter(gram for view in (words, marked) for gram in (*zip(view), *zip(view, view[1:])))
+    return {"intercept": 1.0} | {gram: math.sqrt(count / grams.total()) for gram, count in grams.items()}
+
+
+def test_sharded_training_with_penalties_equals_the_plain_algorithm(documents, frame, corpus, monkeypatch):
+    monkeypatch.setattr(quality, "_SHARD_EXAMPLES", 6)
+    learner, texts = Learner(epochs=2), {number: " ".join(text.split()[:5]) for number, text, _ in corpus[:12]}
+    docs, labels = documents(list(texts.items())), frame(LABELS, [(number, corpus[number][2]) for number in texts])
+    scored = with_quality_score(docs, train_quality_model(docs, labels, learner=learner))
+    rows = sorted(scored.selectExpr("xxhash64(doc_id)", "pmod(hash(doc_id), 2) AS shard", "doc_id", "score").collect())
+
+    def weight(state, gram):
+        total, root = state["z", gram], math.sqrt(state["n", gram])
+        shrunk = math.copysign(max(abs(total) - learner.l1, 0), -total)
+        return shrunk / ((learner.beta + root) / learner.alpha + learner.l2)
+
+    def probability(state, features):
+        return 1 / (1 + math.exp(-sum(weight(state, gram) * value for gram, value in features.items())))
+
+    shared = Counter()
+    for _ in range(learner.epochs):
+        states = shared.copy(), shared.copy()
+        for row in rows:
+            state, features = states[row.shard], plain_features(texts[row.doc_id])
+            error = probability(state, features) - corpus[row.doc_id][2]
+            for gram, value in features.items():
+                grown = state["n", gram] + (error * value) ** 2
+                step = (math.sqrt(grown) - math.sqrt(state["n", gram])) / learner.alpha
+                state["z", gram] += error * value - step * weight(state, gram)
+                state["n", gram] = grown
+        shared = Counter({key: (states[0][key] + states[1][key]) / 2 for state in states for key in state})
+    expected = [probability(shared, plain_features(texts[row.doc_id])) for row in rows]
+    assert [row.score for row in rows] == pytest.approx(expected, abs=1e-5)
