@@ -74,6 +74,6 @@ def state_code(column: str) -> Column:
         **dict.fromkeys(PLACEHOLDERS, UNKNOWN),
         **{name.upper(): code for code, name in STATE_NAMES.items()},
     }
-    lookup = F.str_to_map(F.lit(",".join(f"{text}:{code}" for text, code in meanings.items())))
+    lookup = F.map_from_arrays(*(F.split(F.lit(",".join(side)), ",") for side in (meanings, meanings.values())))
     spelling = F.upper(stripped(f"coalesce({column}, '')"))
     return F.coalesce(F.try_element_at(lookup, spelling), F.lit(OTHER))

@@ -25,6 +25,8 @@ SINGLE_MACHINE_TUNING = {
     JVM_OPTIONS: "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.artifact.isolation.enabled": "false",
+    # ICU's case tables take several seconds to build, and the JVM's own give the same results on CRM words.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
 }
 
