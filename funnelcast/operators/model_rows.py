@@ -4,7 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from funnelcast.columns import MODELS, PROSPECT_PLUS, SUSPECT, FeatureLists, categorical, column_of, every_feature, numeric
+from funnelcast.columns import (
+    MODELS,
+    PROSPECT_PLUS,
+    SUSPECT,
+    FeatureLists,
+    categorical,
+    column_of,
+    every_feature,
+    numeric,
+)
 from funnelcast.functions.sql import array_of, by_model, named, quote, quote_all
 from funnelcast.settings import Snapshots
 from funnelcast.sources.schemas import require_features
