@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from funnelcast.llm.batches import offsets_of, runs
-from funnelcast.llm.html_blocks import Page, unpack_page
+from funnelcast.llm.html_blocks import FlatPage, unpack_pages
 from funnelcast.llm.packed import pack, unpack
 from funnelcast.llm.repeats import BoilerplateRules, Outline, Stream, Verdicts
 from funnelcast.runtime import send_code_along
@@ -35,7 +35,7 @@ _SLOT_KEY_BITS = 33
 class ShardPages(NamedTuple):
     """A shard's distinct pages in an order that only they decide, whether each counts here, and each row's page."""
 
-    pages: list[Page]
+    pages: list[FlatPage]
     is_counted: np.ndarray
     of_rows: np.ndarray
 
@@ -43,7 +43,7 @@ class ShardPages(NamedTuple):
     def of(cls, rows: pa.Table | pa.RecordBatch) -> "ShardPages":
         _, firsts, of_rows = np.unique(rows["page"].to_numpy(False), return_index=True, return_inverse=True)
         is_counted = np.bincount(of_rows, rows["is_counted"].to_numpy(False)) > 0
-        return cls(list(map(unpack_page, rows["content"].take(firsts).to_pylist())), is_counted, of_rows)
+        return cls(unpack_pages(rows["content"].take(firsts).to_pylist()), is_counted, of_rows)
 
 
 def judge_shards(
@@ -56,11 +56,13 @@ def judge_shards(
 
     def post_anchors(rows: pa.Table) -> pa.Table:
         bits = _key_bits(rows, _ANCHOR_BITS)
-        return _post(rows, *Stream(*ShardPages.of(rows)[:2], rules.min_run).anchors(bits)[:2], bits)
+        anchors, _ = Stream(*ShardPages.of(rows)[:2], rules.min_run).anchors(bits)
+        return _post(rows, *np.unique(anchors, return_counts=True), bits)
 
     def post_runs(rows: pa.Table, answers: pa.Table) -> pa.Table:
         stream, bits = Stream(*ShardPages.of(rows)[:2], rules.min_run), _key_bits(rows, _RUN_BITS)
-        may_repeat = _joined(answers)[stream.anchors(_key_bits(rows, _ANCHOR_BITS))[2]] > 1
+        anchors, n_runs = stream.anchors(_key_bits(rows, _ANCHOR_BITS))
+        may_repeat = np.repeat(_joined(answers)[np.unique(anchors, return_inverse=True)[1]] > 1, n_runs)
         keys, outline = stream.keyed(stream.outline(may_repeat), bits)
         return _post(rows, keys, outline.holders(), bits, kept=outline)
 

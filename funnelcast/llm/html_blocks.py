@@ -5,10 +5,10 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
-from itertools import takewhile
+from typing import NamedTuple
 from zlib import crc32
 
 import zstandard
@@ -23,6 +23,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -102,6 +103,44 @@ class Page:
     declared: list[Element]
 
 
+class FlatPage(NamedTuple):
+    """A page as columns, which are quick to load. An element's ``parents`` and a block's ``holders`` are places."""
+
+    tags: Sequence[str]
+    parents: Sequence[int | None]
+    slots: Sequence[int]
+    is_plain: Sequence[bool]
+    firsts: Sequence[int]
+    sizes: Sequence[int]
+    texts: Sequence[str]
+    holders: Sequence[int]
+    is_links: Sequence[bool]
+    is_furniture: Sequence[bool]
+    declared: Sequence[int]
+
+    @classmethod
+    def of(cls, page: Page) -> FlatPage:
+        places, elements = {None: None}, []
+        for element in [*(block.element for block in page.blocks), *page.declared]:
+            unlisted = []
+            while element not in places:
+                unlisted.append(element)
+                element = element.parent
+            for new in reversed(unlisted):
+                places[new] = len(elements)
+                elements.append((new.tag, places[new.parent], new.slot, +new.is_plain, new.first, new.end - new.first))
+        blocks = [(block.text, places[block.element], +block.is_links, +block.is_furniture) for block in page.blocks]
+        columns = [*(list(zip(*elements)) or [()] * 6), *(list(zip(*blocks)) or [()] * 4)]
+        return cls(*columns, [places[element] for element in page.declared])
+
+    def page(self) -> Page:
+        elements = {None: None}
+        for place, (tag, parent, slot, is_plain, first, size) in enumerate(zip(*self[:6])):
+            elements[place] = Element(tag, elements[parent], slot, is_plain, first=first, end=first + size)
+        blocks = map(Block, self.texts, map(elements.get, self.holders), self.is_links, self.is_furniture)
+        return Page(list(blocks), list(map(elements.get, self.declared)))
+
+
 def read_page(html: str | None) -> Page:
     """Split a page into blocks, and mark those that the markup itself calls menus, adverts, comments and the like."""
     reader, position, html = _Reader(), 0, (html or "").removeprefix("\ufeff")
@@ -119,29 +158,16 @@ def read_page(html: str | None) -> Page:
     return reader.finish()
 
 
-def pack_page(page: Page) -> bytes:
-    """A page that has been read, with only the elements around its blocks, as compressed JSON."""
-    places, elements = {None: None}, []
-
-    def place_of(element: Element) -> int:
-        for new in reversed(list(takewhile(lambda outer: outer not in places, element.lineage()))):
-            places[new] = len(elements)
-            elements.append((new.tag, places[new.parent], new.slot, new.is_plain, new.first, new.end - new.first))
-        return places[element]
-
-    blocks = [(block.text, place_of(block.element), block.is_links, block.is_furniture) for block in page.blocks]
-    declared = list(map(place_of, page.declared))
-    by_column = [list(zip(*elements)), list(zip(*blocks)), declared]
-    return zstandard.compress(json.dumps(by_column, ensure_ascii=False, separators=(",", ":")).encode())
+def pack_pages(pages: Iterable[Page]) -> list[bytes]:
+    """Each page that has been read, with only the elements around its blocks, as compressed JSON."""
+    compressor, encoder = zstandard.ZstdCompressor(), json.JSONEncoder(ensure_ascii=False, separators=(",", ":"))
+    return [compressor.compress(encoder.encode(FlatPage.of(page)).encode()) for page in pages]
 
 
-def unpack_page(packed: bytes) -> Page:
-    """The page that ``pack_page`` was given."""
-    (listed, blocks, declared), elements = json.loads(zstandard.decompress(packed)), {None: None}
-    for place, (tag, parent, slot, is_plain, first, size) in enumerate(zip(*listed)):
-        elements[place] = Element(tag, elements[parent], slot, is_plain, first=first, end=first + size)
-    blocks = [Block(text, elements[place], *marks) for text, place, *marks in zip(*blocks)]
-    return Page(blocks, [elements[place] for place in declared])
+def unpack_pages(packed: Iterable[bytes]) -> list[FlatPage]:
+    """The pages that ``pack_pages`` was given."""
+    decompressor = zstandard.ZstdDecompressor()
+    return [FlatPage(*json.loads(decompressor.decompress(page).decode())) for page in packed]
 
 
 class _Reader:
@@ -158,7 +184,7 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if not self._current.is_muted:
-            self._pieces.append(text := unescape(raw))
+            self._pieces.append(text := unescape(raw) if "&" in raw else raw)
             self._after_break &= text.isspace()
             if self._current.in_link:
                 self._n_linked += sum(map(str.isalnum, text))
@@ -214,7 +240,10 @@ class _Reader:
 
     def _end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
+            text = "".join(self._pieces).strip()
+            if "  " in text or not text.isprintable():
+                text = " ".join(text.split())
+            if text:
                 is_links = self._n_linked > 0 and self._n_linked > 0.7 * sum(map(str.isalnum, text))
                 self._blocks.append(Block(text, self._open_blocks[-1], is_links))
             self._pieces, self._n_linked = [], 0
@@ -232,12 +261,12 @@ class _Reader:
 
 
 def _element(tag: str, attribute_text: str, parent: Element, first: int) -> Element:
-    names, classes, hidden = [], "", False
-    if attribute_text:
+    names, words, classes, hidden = [], frozenset(), "", False
+    if _TELLING_ATTRIBUTE.search(attribute_text):
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
         names, classes = _names(tag, attributes), " ".join(_NAME_PART.findall(attributes.get("class", "")))
         hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
-    words = set().union(*names)
+        words = words.union(*names)
     in_content = parent.in_content or tag in ("article", "main") or bool(words & _ARTICLE_NAMES)
     is_furniture = tag in _FURNITURE or (tag == "header" or "header" in words and tag in _BLOCKS) and not in_content
     if words & _FURNITURE_NAMES and not parent.in_code:
@@ -264,7 +293,7 @@ def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
     def named_by(attribute: str) -> list[set[str]]:
         return [set(map(str.lower, _NAME_PART.findall(name))) for name in attributes.get(attribute, "").split()]
 
-    if tag in ("html", "body") or attributes.keys().isdisjoint(("class", "role", "id")):
+    if tag in ("html", "body"):
         return []
     # Headings and sections often get their id from their title, which says nothing about their role.
     ids = [name for name in named_by("id") if tag not in HEADINGS and (tag != "section" or name & _COMMENT_NAMES)]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from funnelcast.functions.sql import named
 from funnelcast.llm.batches import groups, offsets_of, slices
 from funnelcast.llm.host_repeats import ShardPages, judge_shards
-from funnelcast.llm.html_blocks import PARAGRAPHS, Block, Element, Page, pack_page, read_page
+from funnelcast.llm.html_blocks import PARAGRAPHS, Block, Element, FlatPage, Page, pack_pages, read_page
 from funnelcast.llm.lookups import fingerprint, type_of
 from funnelcast.llm.repeats import OWN, STOCK, TEMPLATE, BoilerplateRules, kinds_in_whole_host
 from funnelcast.operators.joins import join_lookup
@@ -72,14 +72,14 @@ def extract_main_text(
 def main_texts(htmls: Sequence[str | None], rules: BoilerplateRules) -> list[str]:
     """The main text of each page of one host."""
     distinct = list(dict.fromkeys(htmls))
-    pages = list(map(read_page, distinct))
+    pages = [FlatPage.of(read_page(html)) for html in distinct]
     return list(map(dict(zip(distinct, articles_of(pages, kinds_in_whole_host(pages, rules)))).get, htmls))
 
 
-def articles_of(pages: Sequence[Page], kinds: np.ndarray) -> list[str]:
+def articles_of(pages: Sequence[FlatPage], kinds: np.ndarray) -> list[str]:
     """The main text of each page, given how all their blocks repeat."""
-    by_page = np.split(kinds, offsets_of([len(page.blocks) for page in pages])[1:-1])
-    return ["\n\n".join(_article(page, own.tolist())) for page, own in zip(pages, by_page)]
+    by_page = np.split(kinds, offsets_of([len(page.texts) for page in pages])[1:-1])
+    return ["\n\n".join(_article(page.page(), own.tolist())) for page, own in zip(pages, by_page)]
 
 
 def _in_shards(rows: DataFrame, rules: BoilerplateRules) -> DataFrame:
@@ -111,7 +111,7 @@ def _read(placed: DataFrame) -> DataFrame:
 
     def read(batches: Batches) -> Batches:
         for batch in slices(batches, "html"):
-            packed = [pack_page(read_page(html)) for html in batch["html"].to_pylist()]
+            packed = pack_pages(map(read_page, batch["html"].to_pylist()))
             yield batch.drop_columns("html").append_column("content", pa.array(packed, pa.binary()))
 
     return map_batches(placed, read, placed.drop("html").withColumn("content", F.lit(None).cast("binary")).schema)

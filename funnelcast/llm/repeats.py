@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from funnelcast.llm.batches import offsets_of, spans
-from funnelcast.llm.html_blocks import Page
+from funnelcast.llm.html_blocks import FlatPage
 from funnelcast.llm.words import hash_ngrams, hash_strings, mix, split_words
 
 _TAG_TOKENS = 2
@@ -158,12 +158,12 @@ class Outline(NamedTuple):
 class Stream:
     """The concatenated tokens of a shard's distinct pages. One that ``is_counted`` in another shard is only judged."""
 
-    def __init__(self, pages: Sequence[Page], is_counted: np.ndarray, min_run: int) -> None:
-        blocks, self._is_counted, self._min_run = [own for page in pages for own in page.blocks], is_counted, min_run
-        self._slots = np.array([block.element.slot for block in blocks], np.int64)
-        self._is_furniture = np.array([block.is_furniture for block in blocks], bool)
-        self._words = split_words(pa.array([block.text for block in blocks], pa.string()))
-        page_of = np.repeat(np.arange(len(pages)), [len(page.blocks) for page in pages])
+    def __init__(self, pages: Sequence[FlatPage], is_counted: np.ndarray, min_run: int) -> None:
+        self._is_counted, self._min_run = is_counted, min_run
+        self._slots = np.array([page.slots[place] for page in pages for place in page.holders], np.int64)
+        self._is_furniture = np.array([mark for page in pages for mark in page.is_furniture], bool)
+        self._words = split_words(pa.array([text for page in pages for text in page.texts], pa.string()))
+        page_of = np.repeat(np.arange(len(pages)), [len(page.texts) for page in pages])
         self._layout = Layout(np.diff(self._words.offsets), page_of)
         # A run that reaches the end of its page is on no other.
         lengths = np.diff(self._layout.page_ends, prepend=0)
@@ -186,18 +186,18 @@ class Stream:
         order = np.argsort(keys)
         return keys[order], outline._replace(runs=np.argsort(order)[outline.runs])
 
-    def anchors(self, key_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rising keys of the runs' anchors, how often each occurs, and each run's place among them.
+    def anchors(self, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the runs' anchors in their order, and how many neighbouring runs each stands for.
 
-        Equal runs have equal anchors, so a run whose anchor occurs once in its host does too. Neighbouring runs mostly
-        share theirs (Schleimer, Wilkerson and Aiken, 2003).
+        Equal runs have equal anchors, so a run whose anchor occurs once in its host does too. This is winnowing
+        (Schleimer, Wilkerson and Aiken, 2003).
         """
         n_stretches = min(_STRETCHES, self._min_run)
         hashes = self._hashes(self._min_run - n_stretches + 1)
         least = reduce(np.minimum, (np.roll(hashes, -shift) for shift in range(n_stretches)))[self._starts]
         is_new = (least != np.roll(least, 1)) | (np.diff(self._starts, prepend=-2) > 1)
-        keys, places, counts = np.unique(mix(least[is_new]) >> 64 - key_bits, return_inverse=True, return_counts=True)
-        return keys.view(np.int64), counts, places[np.cumsum(is_new) - 1]
+        firsts = np.flatnonzero(is_new)
+        return (mix(least[firsts]) >> 64 - key_bits).view(np.int64), np.diff(firsts, append=len(least))
 
     def _hashes(self, width: int) -> np.ndarray:
         """For each position, a hash of so many tokens from there that is the same in every shard."""
@@ -209,7 +209,7 @@ class Stream:
         return self._layout.stream(of_slots, of_words, np.zeros(len(self._is_counted), np.uint64))
 
 
-def kinds_in_whole_host(pages: Sequence[Page], rules: BoilerplateRules) -> np.ndarray:
+def kinds_in_whole_host(pages: Sequence[FlatPage], rules: BoilerplateRules) -> np.ndarray:
     """How each block repeats if these distinct pages are all that their host has."""
     outline = Stream(pages, np.ones(len(pages), bool), rules.min_run).outline()
     verdicts = outline.verdicts(outline.holders(outline.originals(outline.holders(), rules)), rules)

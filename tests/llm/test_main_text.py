@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from funnelcast.llm.html_blocks import pack_page, read_page, unpack_page
+from funnelcast.llm.html_blocks import FlatPage, pack_pages, read_page, unpack_pages
 from funnelcast.llm.main_text import BoilerplateRules, articles_of, extract_main_text, main_texts
 from funnelcast.llm.repeats import OWN, SHARED, STOCK, TEMPLATE, suffix_intervals
 from tests.llm.samples import edited, prose, with_clashing_columns
@@ -66,7 +66,8 @@ def texts_by_plain_search(htmls):
     kinds = dict.fromkeys(blocks, OWN) | dict.fromkeys(shared, SHARED)
     kinds |= {key: STOCK for key in shared if blocks[key].element.slot in stock_slots}
     kinds |= dict.fromkeys(template, TEMPLATE)
-    return list(map(dict(zip(distinct, articles_of(pages, np.array([*kinds.values()])))).get, htmls))
+    texts = articles_of(list(map(FlatPage.of, pages)), np.array([*kinds.values()]))
+    return list(map(dict(zip(distinct, texts)).get, htmls))
 
 
 @pytest.mark.parametrize(
@@ -208,6 +209,7 @@ FRAGMENTS = [
 )
 def test_any_markup_gives_trimmed_blocks(htmls):
     assert main_texts(htmls, RULES) == texts_by_plain_search(htmls)
-    assert all(pack_page(unpack_page(packed)) == packed for packed in map(pack_page, map(read_page, htmls)))
+    packed = pack_pages(map(read_page, htmls))
+    assert pack_pages(flat.page() for flat in unpack_pages(packed)) == packed
     for text in main_texts(htmls, RULES):
         assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
