@@ -5,11 +5,11 @@ its distance from the centre, and how well the signs line up with it. Together t
 any inner product, with a known error. A vector is measured exactly only if that error leaves it a chance of
 being among the nearest.
 
-The index and the queries are both cut into blocks of bounded size, so neither is broadcast or has to fit a task.
+The index is never shuffled. Queries go to it in blocks of bounded size, and a task keeps one distance to beat for each
+query across all its rows, so ever fewer of them are measured.
 """
 
-from dataclasses import dataclass
-from functools import cache
+from dataclasses import dataclass, field
 from math import ceil
 
 import numpy as np
@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from funnelcast.errors import SettingsError
 from funnelcast.llm.lookups import type_of
 from funnelcast.llm.vectors import by_dimension, is_usable, matrix, sample_by_dimension
-from funnelcast.runtime import Batches, map_batches, send_code_along, stored
+from funnelcast.operators.ordering import with_running_totals
+from funnelcast.runtime import Batches, map_batches, stored, stores_result, union_all
 
+# A block of queries has at most this many numbers, and one more query.
 _BLOCK_CELLS = 1 << 23
-_MIN_BLOCKS = 32
+# The tasks' nearest rows are merged in this many groups per query before the last merge.
+_MERGE_GROUPS = 1024
 _QUERIES_AT_ONCE = 64
 # Estimates are made in single precision; this share of the squared lengths covers their rounding.
 _ROUNDING = 1e-5
@@ -37,11 +40,14 @@ class Quantizer:
     centres: dict[int, np.ndarray]
     min_bits: int
     seed: int
+    _rotations: dict[int, np.ndarray] = field(default_factory=dict)
 
     def rotation(self, dimension: int) -> np.ndarray:
         """Pads short vectors to ``min_bits`` as it rotates them, since more bits give tighter bounds."""
-        bits = 8 * ceil(max(dimension, self.min_bits) / 8)
-        return np.linalg.qr(np.random.default_rng([self.seed, dimension]).normal(size=(bits, dimension))).Q.T
+        if dimension not in self._rotations:
+            bits, random = 8 * ceil(max(dimension, self.min_bits) / 8), np.random.default_rng([self.seed, dimension])
+            self._rotations[dimension] = np.linalg.qr(random.normal(size=(bits, dimension))).Q.T
+        return self._rotations[dimension]
 
     def polar(self, vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's distance from the centre, and its rotated direction from there."""
@@ -76,9 +82,8 @@ def build_code_index(
     quantizer = Quantizer({length: np.median(sample, axis=0) for length, sample in samples.items()}, min_bits, seed)
 
     def encode(batches: Batches) -> Batches:
-        rotation = cache(quantizer.rotation)
         for batch, originals in by_dimension(batches):
-            radii, directions = quantizer.polar(originals, rotation(originals.shape[1]))
+            radii, directions = quantizer.polar(originals, quantizer.rotation(originals.shape[1]))
             alignments = np.abs(directions).sum(axis=1) / np.sqrt(directions.shape[1])
             yield pa.record_batch(
                 {
@@ -95,6 +100,7 @@ def build_code_index(
     return CodeIndex(stored(codes), quantizer)
 
 
+@stores_result
 def nearest_neighbours(
     index: CodeIndex,
     queries: DataFrame,
@@ -115,24 +121,16 @@ def nearest_neighbours(
     quantizer, id_type = index.quantizer, type_of(index.codes, "id")
     asked = _usable_rows(queries, id_column, vector_column).withColumn("id", F.col("id").cast(id_type))
     asked = stored(asked.groupBy("id").agg(F.min("vector").alias("vector")))
-    n_blocks = {
-        "code_block": max(_blocks_needed(index.codes, quantizer), _MIN_BLOCKS),
-        "query_block": _blocks_needed(asked, quantizer),
-    }
-
-    def tiles(rows: DataFrame, own: str, other: str):
-        placed = rows.withColumns({own: F.pmod(F.xxhash64("id"), F.lit(n_blocks[own])), "length": F.size("vector")})
-        sent = placed.selectExpr("*", f"explode(sequence(0L, {n_blocks[other] - 1})) AS {other}")
-        return sent.groupBy("length", *n_blocks)
-
-    def search(codes: pa.Table, probes: pa.Table) -> pa.Table:
-        return _search_tile(codes.sort_by("id"), probes, quantizer, k, error_margin)
-
-    send_code_along()
-    both = tiles(index.codes, "code_block", "query_block").cogroup(tiles(asked, "query_block", "code_block"))
-    found = both.applyInArrow(search, f"query_id {id_type}, id {id_type}, distance double")
-    rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY distance, id) AS rank")
-    return found.select("query_id", rank, F.col("id").alias(id_column), "distance").where(F.col("rank") <= k)
+    cells = f"greatest(size(vector), {quantizer.min_bits})"
+    numbered = with_running_totals(asked, [], ["id"], {"up_to": cells})
+    blocks = stored(numbered.selectExpr("id", "vector", f"(up_to - {cells}) DIV {_BLOCK_CELLS} AS block"))
+    numbers = range(blocks.selectExpr("coalesce(max(block), 0) + 1").first()[0])
+    probes = (blocks.where(F.col("block") == number).drop("block") for number in numbers)
+    found = union_all(*(_nearest_in_each_task(index, block, k, error_margin) for block in probes))
+    for group in (f"query_id, xxhash64(id) % {_MERGE_GROUPS}", "query_id"):
+        rank = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY distance, id)")
+        found = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return found.select("query_id", "rank", F.col("id").alias(id_column), "distance")
 
 
 def estimate_squared_distances(
@@ -147,24 +145,50 @@ def estimate_squared_distances(
     return squares - scale * cosines, errors + _ROUNDING * squares
 
 
-def _search_tile(codes: pa.Table, probes: pa.Table, quantizer: Quantizer, k: int, error_margin: float) -> pa.Table:
-    """The ``k`` nearest rows of one block, which is sorted by id, for each query of another."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(codes) and len(probes):
-        vectors, targets = matrix(codes["vector"]), matrix(probes["vector"])
-        packed = np.frombuffer(b"".join(codes["code"].to_pylist()), np.uint8).reshape(len(codes), -1)
-        signs = np.array([-1, 1], np.float32)[np.unpackbits(packed, axis=1)]
-        corrections = codes["radius"].to_numpy(), codes["alignment"].to_numpy()
-        ids, own_ids = (pc.index_in(side["id"], codes["id"]).fill_null(-1).to_numpy() for side in (codes, probes))
-        rotation = quantizer.rotation(vectors.shape[1])
-        for first in range(0, len(targets), _QUERIES_AT_ONCE):
-            polar = quantizer.polar(targets[first : first + _QUERIES_AT_ONCE], rotation)
-            estimates, errors = estimate_squared_distances(signs, *corrections, *polar)
-            for query, lowest in enumerate(estimates - error_margin * errors, first):
-                rows, distances = _rerank(vectors, targets[query], np.flatnonzero(ids != own_ids[query]), lowest, k)
-                found.append((np.full(len(rows), query), rows, distances))
+def _nearest_in_each_task(index: CodeIndex, block: DataFrame, k: int, error_margin: float) -> DataFrame:
+    """For a block of queries, the stored ``k`` nearest among the rows of each task."""
+    shared, quantizer = block.sparkSession.sparkContext.broadcast(block.toArrow()), index.quantizer
+
+    def scan(batches: Batches) -> Batches:
+        probes, best = shared.value, []
+        to_beat = np.full(len(probes), np.inf)
+        for codes, _ in by_dimension(batches):
+            best.append(_search_tile(pa.table(codes).sort_by("id"), probes, to_beat, quantizer, k, error_margin))
+            ranked = pa.concat_tables(best).sort_by([(name, "ascending") for name in ("query", "distance", "id")])
+            queries = ranked["query"].to_numpy()
+            places = np.arange(len(ranked)) - np.searchsorted(queries, queries)
+            to_beat[queries[places == k - 1]] = ranked["distance"].to_numpy()[places == k - 1]
+            best = [ranked.filter(places < k)]
+        for rows in best:
+            yield from rows.set_column(0, "query_id", probes["id"].take(rows["query"])).to_batches()
+
+    id_type = type_of(index.codes, "id")
+    found = stored(map_batches(index.codes, scan, f"query_id {id_type}, id {id_type}, distance double"))
+    shared.unpersist()
+    return found
+
+
+def _search_tile(
+    codes: pa.Table, probes: pa.Table, to_beat: np.ndarray, quantizer: Quantizer, k: int, error_margin: float
+) -> pa.Table:
+    """Of some rows of one length, sorted by id, each ``query``'s ``k`` nearest that may come within ``to_beat``."""
+    found, vectors = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], matrix(codes["vector"])
+    packed = np.frombuffer(b"".join(codes["code"].to_pylist()), np.uint8).reshape(len(codes), -1)
+    signs = np.array([-1, 1], np.float32)[np.unpackbits(packed, axis=1)]
+    corrections = codes["radius"].to_numpy(), codes["alignment"].to_numpy()
+    ids, own_ids = (pc.index_in(side["id"], codes["id"]).fill_null(-1).to_numpy() for side in (codes, probes))
+    asking = np.flatnonzero(pc.list_value_length(probes["vector"]).to_numpy() == vectors.shape[1])
+    for first in range(0, len(asking), _QUERIES_AT_ONCE):
+        queries = asking[first : first + _QUERIES_AT_ONCE]
+        targets = matrix(probes["vector"].take(queries))
+        polar = quantizer.polar(targets, quantizer.rotation(vectors.shape[1]))
+        estimates, errors = estimate_squared_distances(signs, *corrections, *polar)
+        for query, target, lowest in zip(queries, targets, estimates - error_margin * errors):
+            hopeful = np.flatnonzero((ids != own_ids[query]) & ~(lowest > to_beat[query] ** 2))
+            rows, distances = _rerank(vectors, target, hopeful, lowest, k)
+            found.append((np.full(len(rows), query), rows, distances))
     queries, rows, distances = map(np.concatenate, zip(*found))
-    return pa.table({"query_id": probes["id"].take(queries), "id": codes["id"].take(rows), "distance": distances})
+    return pa.table({"query": queries, "id": codes["id"].take(rows), "distance": distances})
 
 
 def _rerank(
@@ -183,8 +207,3 @@ def _rerank(
 def _usable_rows(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     named = rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     return named.where(F.col("id").isNotNull() & is_usable(F.col("vector")))
-
-
-def _blocks_needed(rows: DataFrame, quantizer: Quantizer) -> int:
-    cells = rows.selectExpr(f"sum(greatest(size(vector), {quantizer.min_bits}))").first()[0]
-    return ceil((cells or 1) / _BLOCK_CELLS)

@@ -67,10 +67,11 @@ def test_odd_embeddings_have_their_stated_groups(grouped):
     assert grouped["empty"] == []
 
 
-def test_code_search_finds_the_nearest_with_exact_distances(frame, vectors):
+def test_code_search_finds_the_nearest_with_exact_distances(frame, vectors, monkeypatch):
+    monkeypatch.setattr("funnelcast.llm.bit_codes._BLOCK_CELLS", 50 * 256)
     points = np.vstack([vectors, np.random.default_rng(4).normal(size=(5000, 64)) / 8]) + 3
     table = frame(EMBEDDINGS, [(number, vector.tolist(), None) for number, vector in enumerate(points)])
-    found = nearest_neighbours(build_code_index(table), table.where("vec_id % 50 = 0")).toPandas()
+    found = nearest_neighbours(build_code_index(table.coalesce(1)), table.where("vec_id % 50 = 0")).toPandas()
     hits = []
     for query, rows in found.sort_values("rank").groupby("query_id"):
         distances = np.linalg.norm(points - points[query], axis=1)
