@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.columns import MODELS
 from funnelcast.errors import FunnelcastError
@@ -35,6 +35,7 @@ from funnelcast.plans import (
 )
 from funnelcast.session import build_session
 from funnelcast.settings import CALIBRATION_METHODS, REUSABLE, Settings, load_settings, override
+from funnelcast.sources.releases import released_outputs
 from funnelcast.sources.tables import write_table
 from funnelcast.streaming import jobs as streams
 
@@ -65,6 +66,7 @@ _JOB_MODULES = (
     monitoring,
     streams,
 )
+_LIST_OUTPUTS = "outputs"
 _WINDOW_OPTIONS = ("train_cutoff", "eval_start", "eval_end")
 
 
@@ -83,6 +85,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("funnelcast").setLevel(logging.INFO)
+    if given.job == _LIST_OUTPUTS:
+        _list_outputs(build_session(given.master), given.output_dir)
+        return 0
     job = all_jobs()[given.job]
     try:
         settings = _settings(given)
@@ -95,6 +100,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _list_outputs(spark: SparkSession, output_dir: str) -> None:
+    """List each output's folders that are in force, and those that no reader can reach, with tabs between fields."""
+    for name, releases in released_outputs(spark, output_dir).items():
+        in_force = [path for release in releases.kept()[-1:] for path in (release.path, *release.carried)]
+        for state, paths in (("current", in_force), ("unreachable", releases.unlisted())):
+            for path in paths:
+                print(name, state, path, sep="\t")
+
+
 def _settings(given: argparse.Namespace) -> Settings:
     """The settings file, or the defaults, overridden by the options. Unless either names a day, it is today."""
     plain = ("output_dir", "exports_dir", "store_dir", "today", "run_id", "strict", "calibration")
@@ -134,6 +148,9 @@ def _parser() -> argparse.ArgumentParser:
         for option in _own_options(job):
             convert = date.fromisoformat if option.annotation == date | None else option.annotation
             command.add_argument(_flag(option.name), type=convert, default=option.default)
+    listing = commands.add_parser(_LIST_OUTPUTS, help=inspect.getdoc(_list_outputs))
+    listing.add_argument("--output-dir", required=True, help="folder that jobs have published to")
+    listing.add_argument("--master", help="Spark master, unless spark-submit names it")
     return parser
 
 

@@ -12,7 +12,6 @@ from funnelcast.operators.model_rows import only_models
 from funnelcast.operators.sampling import estimate_importance, sample_deals
 from funnelcast.plans.run import Run
 from funnelcast.settings import DEFAULTS, Settings
-from funnelcast.sources.csv_files import write_csv
 
 
 def explain_model_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,7 +23,7 @@ def explain_model_importance(spark: SparkSession, data_dir: str, settings: Setti
     ranking = run.report(_importance(run), "importance", ["rank"], ["model_name"])
     if PROSPECT_PLUS in settings.models:
         comparison = explanations.calls_against_meetings(only_models(ranking, [PROSPECT_PLUS]))
-        write_csv(comparison, run.path("reports", "calls_against_meetings"))
+        run.published_report("calls_against_meetings").publish(comparison)
     return ranking
 
 

@@ -8,7 +8,7 @@ from funnelcast.functions.sql import array_of, quote, quote_all
 from funnelcast.functions.states import state_code
 from funnelcast.operators import activity, attributes, extracts, history
 from funnelcast.operators.audits import source_integrity
-from funnelcast.plans.run import Run
+from funnelcast.plans.run import Run, extract_releases
 from funnelcast.runtime import checkpoint, concurrently, for_each, stored
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources.csv_files import write_csv
@@ -30,8 +30,8 @@ def load_crm_sources(spark: SparkSession, data_dir: str, settings: Settings = DE
 def closed_deal_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the labelled feature table of closed deals, which the models learn from.
 
-    Writes all 64 columns to ``extracts/closed.csv`` and ``.parquet``, and deals with a contradictory history
-    to ``quarantine/closed_extract``. The result packs the texts and the counts into two arrays.
+    Publishes all 64 columns, as Parquet and as CSV, in a release of ``extracts/closed``. Deals with a contradictory
+    history go to ``quarantine/closed_extract``. The result packs the texts and the counts into two arrays.
     """
     return _packed(publish_extract(Run(spark, data_dir, settings), "closed"), "closed")
 
@@ -39,14 +39,14 @@ def closed_deal_extract(spark: SparkSession, data_dir: str, settings: Settings =
 def open_deal_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the feature table of open deals, with the owner data that gating and routing need.
 
-    Writes all 64 columns to ``extracts/open.csv`` and ``.parquet``, and deals with a contradictory history
-    to ``quarantine/open_extract``. The result packs the texts and the counts into two arrays.
+    Publishes all 64 columns, as Parquet and as CSV, in a release of ``extracts/open``. Deals with a contradictory
+    history go to ``quarantine/open_extract``. The result packs the texts and the counts into two arrays.
     """
     return _packed(publish_extract(Run(spark, data_dir, settings), "open"), "open")
 
 
 def publish_extract(run: Run, kind: str) -> DataFrame:
-    """Write the 'closed' or the 'open' extract with its quarantine, and return it as stored."""
+    """Publish the 'closed' or the 'open' extract and return it as stored. A failure leaves the last one in force."""
     rules, today, status = run.settings.crm, run.settings.today, f"{kind}_status"
     names = [name for name in CRM_SOURCES if kind == "open" or name != "crm_users"]
     crm = dict(zip(names, run.tables(*names)))
@@ -55,12 +55,17 @@ def publish_extract(run: Run, kind: str) -> DataFrame:
     is_included = f"{status} = {quote(extracts.INCLUDED)}"
     contradictory = candidates.where(f"NOT {is_included}").selectExpr("opportunity_id", f"{status} AS reason")
     build = extracts.closed_extract if kind == "closed" else extracts.open_extract
-    table = run.path("extracts", f"{kind}.parquet")
-    extract, _ = concurrently(
-        lambda: write_table(build(candidates.where(is_included), crm, rules, today), table),
-        lambda: write_table(contradictory, run.path("quarantine", f"{kind}_extract")),
-    )
-    write_csv(extract, run.path("extracts", f"{kind}.csv"))
+    extract = None
+
+    def write(folder: str) -> None:
+        nonlocal extract
+        extract, _ = concurrently(
+            lambda: write_table(build(candidates.where(is_included), crm, rules, today), f"{folder}/deals"),
+            lambda: write_table(contradictory, run.path("quarantine", f"{kind}_extract")),
+        )
+        write_csv(extract, f"{folder}/{kind}.csv")
+
+    extract_releases(run.spark, run.path(), kind).publish(write)
     return extract
 
 

@@ -23,9 +23,9 @@ from funnelcast.runtime import checkpoint, concurrently, for_each, shared_folder
 from funnelcast.settings import Settings
 from funnelcast.sources import files
 from funnelcast.sources.bundles import bundles_from_table, load_bundles
-from funnelcast.sources.csv_files import write_csv
 from funnelcast.sources.logs import AppendLog, require_plain_name
 from funnelcast.sources.releases import Releases
+from funnelcast.sources.reports import Report
 from funnelcast.sources.schemas import EXPORTS, TABLES, Schema, conform, require_columns, with_id_type
 from funnelcast.sources.store import STORE_TABLES, current_store, open_table
 from funnelcast.sources.tables import (
@@ -47,6 +47,11 @@ def dataset_releases(spark: SparkSession, output_dir: str) -> Releases:
     return Releases(spark, f"{output_dir}/datasets", "the model datasets")
 
 
+def extract_releases(spark: SparkSession, output_dir: str, kind: str) -> Releases:
+    """The 'closed' or the 'open' extracts of an output folder. A release holds ``deals`` and the same rows as CSV."""
+    return Releases(spark, f"{output_dir}/extracts/{kind}", f"the {kind} extract")
+
+
 class Run:
     """The inputs of a job, from the tables or, where ``settings.reuse`` says so, from earlier jobs' output.
 
@@ -74,6 +79,7 @@ class Run:
         self._quarantined: set[str] = set()
         # Looked up once, so that a run never mixes the tables of two versions.
         self._store = cache(lambda: current_store(spark, settings.store_dir))
+        self._extract = cache(lambda kind: extract_releases(spark, self.path(), kind).get())
 
     def reuses(self, name: str) -> bool:
         """Whether the named input is to be read from the output folder."""
@@ -211,7 +217,7 @@ class Run:
         decimals: Mapping[str, int] | None = None,
         asked: Mapping[str, Sequence[str]] | None = None,
     ) -> DataFrame:
-        """Publish rows as CSV under ``reports``, sorted by ``order``, with a folder for each value of ``by``.
+        """Publish rows as a release of CSV files under ``reports``, sorted by ``order``, in a part per value of ``by``.
 
         ``asked`` holds the values of the leading columns of ``by`` that the job was asked for, by default its
         models. Their earlier reports go even if there are no new rows. The rows are computed once, and returned
@@ -220,11 +226,13 @@ class Run:
         rows = checkpoint(rows)
         fixed = {key: f"CAST({key} AS DECIMAL(24, {places})) AS {key}" for key, places in (decimals or {}).items()}
         lines = sort_stored(rows, [*by, *order]).selectExpr(*(fixed.get(column, column) for column in rows.columns))
-        folder, asked = self.path("reports", name), asked or {"model_name": self.settings.models}
-        parts = [part_folder(folder, dict(zip(asked, values))) for values in product(*asked.values())]
-        write_csv(lines, folder, by, replacing=parts if by else ())
+        self.published_report(name).publish(lines, by, asked or {"model_name": self.settings.models})
         return rows
 
+    def published_report(self, name: str) -> Report:
+        """The releases of one of the output folder's reports."""
+        return Report(self.spark, self.path("reports", name))
+
     def _read_export(self, kind: str, schema: Schema) -> DataFrame:
         with_kind = schema | {"export_kind": "string"}
         if self._given_exports is not None:
@@ -248,7 +256,7 @@ class Run:
         if self._given_exports is not None:
             return None
         if self.reuses("extracts"):
-            return self.path("extracts", f"{kind}.parquet")
+            return f"{self._extract(kind).path}/deals"
         if self.settings.exports_dir or self.settings.source_format in ("csv", "catalog"):
             return None
         return table_path(self.data_dir, "deal_exports", self.settings)

@@ -83,7 +83,7 @@ def reassignment_alerts(spark: SparkSession, data_dir: str, settings: Settings =
     """List the open deals whose owner is a person who has left. Writes ``reports/alerts``."""
     run = Run(spark, data_dir, settings)
     alerts = checkpoint(score_reports.alerts(run.open_deals(), settings.today))
-    write_csv(alerts, run.path("reports", "alerts"))
+    run.published_report("alerts").publish(alerts)
     return alerts
 
 

@@ -1,6 +1,6 @@
 """CSV as spreadsheets and warehouses exchange it: a header, doubled quotes, line breaks inside cells."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,22 +24,12 @@ READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, by: Sequence[str] = (), replacing: Iterable[str] = ()) -> None:
-    """Write rows in their present order, replacing the earlier version.
-
-    With ``by``, each combination of those columns gets a folder of its own. Only the combinations that occur
-    in ``rows`` are replaced, and all that lies in the subfolders named in ``replacing``, even if no row goes there.
-    """
-    spark = rows.sparkSession
-    files.replaceable(spark, folder)
-    for part in replacing:
-        if files.exists(spark, part):
-            nothing = rows.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
-            nothing.partitionBy(*by).csv(files.replaceable(spark, part))
+def write_csv(rows: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+    """Write rows in their present order, replacing the earlier version. Each combination of ``by`` gets a subfolder."""
     writer = rows.write.mode("overwrite").options(
-        **_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="dynamic"
+        **_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static"
     )
-    writer.partitionBy(*by).csv(folder)
+    writer.partitionBy(*by).csv(files.replaceable(rows.sparkSession, folder))
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, keep_extra: bool = False) -> DataFrame:

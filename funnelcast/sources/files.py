@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -86,6 +87,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target)) if system.exists(target) else []
 
 
+def matching_folders(spark: SparkSession, folder: str, levels: Sequence[str]) -> list[str]:
+    """Sorted paths, within ``folder``, of the subfolders that match one pattern per level. No level gives ''."""
+    if not levels:
+        return [""]
+    system, pattern = _resolve(spark, "/".join([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder), *levels]))
+    paths = (status.getPath().toString() for status in system.globStatus(pattern) or () if status.isDirectory())
+    return sorted("/".join(path.split("/")[-len(levels) :]) for path in paths)
+
+
 def complete_children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the subfolders into which a Spark write ran to its end."""
     system, pattern = _resolve(spark, f"{folder}/*/_SUCCESS")

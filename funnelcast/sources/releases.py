@@ -4,6 +4,9 @@ A release is written into a folder that nothing has used, and is never changed a
 manifest that lists it is renamed into ``manifests``; the highest one there is in force. Whatever stops a run before
 that rename leaves the current release as it was. A folder has one writer at a time.
 
+A release that changes only some of an output carries the other subfolders over from the one before. They are named in
+the manifest and not copied, so publishing costs what has changed.
+
 A writer removes only what it wrote itself. Folders that earlier runs left and that no reader can reach any more are
 named by ``unlisted``, for whoever owns the storage to remove.
 """
@@ -11,7 +14,7 @@ named by ``unlisted``, for whoever owns the storage to remove.
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -22,15 +25,24 @@ from funnelcast.sources import files
 log = logging.getLogger(__name__)
 
 _MANIFEST = re.compile(r"\d{8}\.json")
+_DEEPEST_OUTPUT = 4
 
 
 class Release(NamedTuple):
-    """One published version. ``name`` identifies the run that made it, and ``notes`` are what that run recorded."""
+    """One published version. ``name`` identifies the run that made it, and ``notes`` are what that run recorded.
+
+    It consists of the folder ``path`` and of the subfolders of earlier releases that it has ``carried`` over.
+    """
 
     number: int
     name: str
     path: str
     notes: dict[str, Any]
+    carried: tuple[str, ...] = ()
+
+    def respelled(self, spell: Callable[[str], str]) -> "Release":
+        """The same release with every path passed through ``spell``."""
+        return self._replace(path=spell(self.path), carried=tuple(map(spell, self.carried)))
 
 
 class Releases:
@@ -48,7 +60,7 @@ class Releases:
         if not manifests:
             return []
         listed = files.read_json(self.spark, f"{self.folder}/manifests/{manifests[-1]}", self.what)
-        return [Release(**entry | {"path": f"{self.folder}/{entry['path']}"}) for entry in listed]
+        return [Release(**entry).respelled(lambda path: f"{self.folder}/{path}") for entry in listed]
 
     def current(self) -> Release | None:
         """The newest release, if there is any."""
@@ -62,10 +74,16 @@ class Releases:
             raise MissingInputError(f"{wanted} not found at {self.folder}")
         return found[-1]
 
-    def publish(self, write: Callable[[str], dict[str, Any] | None], name: str | None = None) -> Release:
+    def publish(
+        self,
+        write: Callable[[str], dict[str, Any] | None],
+        name: str | None = None,
+        carry: Callable[[Release, Release], Iterable[str]] | None = None,
+    ) -> Release:
         """Have ``write`` fill a new folder and return its notes, then make that folder the current release.
 
         If a kept release has this ``name``, it is returned instead, so a resumed run publishes nothing twice.
+        ``carry`` is given the release in force and the new one, and names the former's subfolders that stay in force.
         """
         kept, attempt = self.kept(), uuid.uuid4().hex[:12]
         if published := [release for release in kept if release.name == name]:
@@ -74,14 +92,17 @@ class Releases:
         path = f"{self.folder}/release-{number:08d}-{attempt}"
         try:
             release = Release(number, name or attempt, path, write(path) or {})
+            if carry and kept:
+                release = release._replace(carried=tuple(carry(kept[-1], release)))
             kept = [*kept, release][-self.keep :]
-            listed = [each._replace(path=each.path.rpartition("/")[2])._asdict() for each in kept]
+            listed = [each.respelled(self._within)._asdict() for each in kept]
             files.write_json(self.spark, f"{path}/_manifest.json", listed)
         except Exception:
             files.remove_own(self.spark, path)
             raise
         if not files.rename_to_new(self.spark, f"{path}/_manifest.json", self._manifest(number)):
             raise SettingsError(f"another run published release {number} in {self.folder} first")
+        log.info("published %s in %s", self.what, path)
         self._own[number] = path
         self._tidy(kept)
         return release
@@ -93,13 +114,27 @@ class Releases:
     def _manifest(self, number: int) -> str:
         return f"{self.folder}/manifests/{number:08d}.json"
 
+    def _within(self, path: str) -> str:
+        return path.removeprefix(f"{self.folder}/")
+
     def _unlisted(self, kept: list[Release]) -> list[str]:
         names = (name for name in files.children(self.spark, self.folder) if name.startswith("release-"))
-        return sorted({f"{self.folder}/{name}" for name in names} - {release.path for release in kept})
+        needed = {self._within(path).partition("/")[0] for each in kept for path in (each.path, *each.carried)}
+        return [f"{self.folder}/{name}" for name in names if name not in needed]
 
     def _tidy(self, kept: list[Release]) -> None:
-        for number in [number for number in self._own if number < kept[0].number]:
+        left = self._unlisted(kept)
+        for number in [number for number, path in self._own.items() if path in left]:
+            left.remove(self._own[number])
             files.remove_own(self.spark, self._own.pop(number))
             files.remove_own(self.spark, self._manifest(number))
-        if left := self._unlisted(kept):
+        if left:
             log.warning("no reader can reach these folders of earlier runs, so they may go: %s", ", ".join(left))
+
+
+def released_outputs(spark: SparkSession, output_dir: str) -> dict[str, Releases]:
+    """Everything in an output folder that is published as releases, by its path within that folder."""
+    patterns = (["*"] * (depth + 1) + ["manifests"] for depth in range(_DEEPEST_OUTPUT))
+    found = (path for levels in patterns for path in files.matching_folders(spark, output_dir, levels))
+    names = sorted(path.removesuffix("/manifests") for path in found)
+    return {name: Releases(spark, f"{output_dir.rstrip('/')}/{name}", name) for name in names}

@@ -8,8 +8,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 from funnelcast.columns import COUNTS, TEXTS
+from funnelcast.sources.reports import Report
 from funnelcast.sources.schemas import TABLES
 
 ALL_TABLES = (*TABLES, "deal_exports", "saved_models")
@@ -65,6 +67,12 @@ def write_rough_copy(source: str, target: Path) -> str:
     return write_copy(source, target, **changes)
 
 
+def report_parts(output: Path, name: str) -> dict[str, Path]:
+    """The folder in force for each part of one of an output folder's reports."""
+    parts = Report(SparkSession.active(), str(output / "reports" / name)).parts()
+    return {part: Path(path) for part, path in parts.items()}
+
+
 def read_report(folder: Path) -> pd.DataFrame:
     """The cells of a CSV report as text, in the order of its files and lines."""
     parts = [pd.read_csv(part, dtype=str, keep_default_na=False) for part in sorted(folder.glob("*.csv"))]

@@ -21,7 +21,7 @@ from funnelcast.runtime import for_each
 from funnelcast.settings import Boosting, Features, Settings
 from funnelcast.sources.bundles import load_bundles
 from tests.brute_force import average_precision, logit, roc_area
-from tests.sample_tables import read_report, write_copy
+from tests.sample_tables import read_report, report_parts, write_copy
 
 FEW_TREES = Boosting(trees=4, learning_rate=0.4)
 
@@ -129,7 +129,7 @@ def test_hindsight_flatters_the_closing_day_models(spark, results, folder):
         np.testing.assert_allclose(own.groupby("opportunity_id").sample_weight.sum(), 1)
         assert len(own) == len(results["hindsight"]) / 3
     assert max(areas, key=areas.get) == "closing_day" and min(areas.values()) > 0.6
-    assert read_report(folder / "hindsight" / "reports" / "hindsight").variant.tolist() == sorted(areas)
+    assert read_report(report_parts(folder / "hindsight", "hindsight")[""]).variant.tolist() == sorted(areas)
     assert len(load_bundles(spark, str(folder / "hindsight" / "hindsight" / "models"), [*MODELS, "point_in_time"])) == 3
     assert not (folder / "hindsight" / "models").exists()
 

@@ -20,7 +20,7 @@ from funnelcast.sources.bundles import load_bundles
 from funnelcast.sources.csv_files import write_csv
 from funnelcast.sources.schemas import EXPORTS
 from tests.comparing import assert_same_rows, stated_result
-from tests.sample_tables import read_report, write_copy
+from tests.sample_tables import read_report, report_parts, write_copy
 
 
 @pytest.fixture
@@ -55,7 +55,7 @@ def test_every_open_row_is_scored_alerted_or_quarantined(spark, rough_tables, se
 def test_reason_files_are_ordered_by_certainty(spark, medium_tables, settings, output, many_files):
     reasons.deal_top_reasons(spark, medium_tables, settings)
     for direction, sign in (("loss", 1), ("win", -1)):
-        lines = read_report(output / "reports" / "deal_reasons" / f"direction={direction}" / "model_name=prospect_plus")
+        lines = read_report(report_parts(output, "deal_reasons")[f"direction={direction}/model_name=prospect_plus"])
         assert (sign * lines.win_probability.astype(float)).is_monotonic_increasing
         assert lines.reason_1_shap.str.fullmatch(r"-?\d+\.\d{4}").all()
 
@@ -63,7 +63,7 @@ def test_reason_files_are_ordered_by_certainty(spark, medium_tables, settings, o
 def test_insight_files_keep_rank_and_bin_order_and_other_models(spark, small_tables, settings, output):
     for model in ("suspect", "prospect_plus"):
         explanations.feature_insights(spark, small_tables, replace(settings, models=(model,)))
-    lines = read_report(output / "reports" / "insights" / "model_name=suspect")
+    lines = read_report(report_parts(output, "insights")["model_name=suspect"])
     assert lines.feature_rank.astype(int).is_monotonic_increasing and lines.win_rate_pct.str.fullmatch(r"\d+\.\d").all()
     labels = lines[lines.feature == "pct_contacts_can_contact"].bin_label.tolist()
     assert labels == ["under half", "half or more", "all", "Missing / no data"]
@@ -81,7 +81,7 @@ def test_rerun_without_rows_leaves_no_old_report_of_the_models_that_it_was_asked
     evaluation.calibration_tables(spark, small_tables, settings)
     future = Windows(date(2026, 7, 31), date(2030, 1, 1), date(2030, 3, 31))
     rerun = evaluation.calibration_tables(spark, small_tables, replace(settings, windows=future, models=("suspect",)))
-    left = {path.parts[-3] for path in (output / "reports" / "calibration").rglob("*.csv")}
+    left = {path.parts[-3] for part in report_parts(output, "calibration").values() for path in part.glob("*.csv")}
     assert rerun.isEmpty() and left == {"model_name=prospect_plus"}
 
 
@@ -94,7 +94,7 @@ def test_evaluation_summary_is_nested_by_model_set_and_score_kind(spark, small_t
     (routed,) = stated_result(small_tables, "routed_system_evaluation").to_pylist()
     assert summary["combined_routed_eval"]["roc_auc"] == round(routed["roc_auc"], 4)
     assert summary["mean_win_probability_by_outcome"]["Won"] == round(routed["mean_won"], 4)
-    assert len(list((output / "reports" / "calibration").glob("*/*"))) == 4
+    assert len(report_parts(output, "calibration")) == 4
 
 
 def test_empty_eval_period_warns_but_still_has_datasets(spark, small_tables, settings, caplog):

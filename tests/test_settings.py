@@ -8,7 +8,7 @@ import pytest
 from funnelcast.cli import all_jobs, main
 from funnelcast.errors import SettingsError
 from funnelcast.settings import DEFAULTS, load_settings, override
-from tests.sample_tables import read_report
+from tests.sample_tables import read_report, report_parts
 
 ROOT = Path(__file__).parents[1]
 
@@ -57,7 +57,7 @@ def test_every_job_is_in_the_help_and_the_readme(capsys):
 def test_command_line_passes_on_model_and_direction(spark, small_tables, tmp_path):
     folders = ["--data-dir", small_tables, "--output-dir", str(tmp_path)]
     assert main(["historical_segment_reasons", *folders, "--model", "suspect", "--direction", "win"]) == 0
-    (report,) = (tmp_path / "reports" / "historical_reasons").glob("*/*")
+    (report,) = report_parts(tmp_path, "historical_reasons").values()
     assert report.parts[-2:] == ("direction=win", "model_name=suspect")
     result = spark.read.parquet(str(tmp_path / "results" / "historical_segment_reasons"))
     assert len(read_report(report)) == result.count()
@@ -68,7 +68,7 @@ def test_command_line_takes_the_day_from_the_clock_unless_it_is_given(spark, sma
     command += ["--settings", str(ROOT / "settings.example.toml")]
     for options, day in (([], date.today()), (["--today", "2020-02-29"], date(2020, 2, 29))):
         assert main(command + options) == 0
-        assert set(read_report(tmp_path / "reports" / "alerts").alert_date) == {str(day)}
+        assert set(read_report(report_parts(tmp_path, "alerts")[""]).alert_date) == {str(day)}
 
 
 def test_command_line_reports_a_missing_input_without_a_traceback(spark, tmp_path, caplog):

@@ -12,12 +12,13 @@ from funnelcast.columns import METADATA, MODELS
 from funnelcast.errors import MissingInputError
 from funnelcast.models.bundle import Isotonic
 from funnelcast.plans import experiments, explanations, monitoring, preparation, reasons, scoring, workflows
+from funnelcast.plans.run import extract_releases
 from funnelcast.runtime import concurrently
 from funnelcast.settings import REUSABLE, Boosting, Settings
 from funnelcast.sources.bundles import load_bundles
 from funnelcast.sources.schemas import EXPORTS
 from tests.comparing import assert_same_rows, stated_result
-from tests.sample_tables import read_report, write_copy
+from tests.sample_tables import read_report, report_parts, write_copy
 
 
 def power_cut(*_):
@@ -42,9 +43,9 @@ def test_resumed_scoring_run_is_logged_once_and_later_reports_only_read_it(spark
     ).toArrow()
     assert_same_rows(scores, stated_result(rough_tables, "crm_scoring_run"))
     assert spark.read.parquet(str(tmp_path / "prediction_log")).count() == len(scores)
-    assert read_report(tmp_path / "reports" / "segment_risk").n.astype(int).sum() == len(scores)
+    assert read_report(report_parts(tmp_path, "segment_risk")[""]).n.astype(int).sum() == len(scores)
 
-    extract = read_report(tmp_path / "extracts" / "open.csv")
+    extract = read_report(Path(extract_releases(spark, str(tmp_path), "open").get().path, "open.csv"))
     assert list(extract.columns) == list(EXPORTS["open"]) and len(extract.columns) == 64
     alerts = Path(scoring.scoring_releases(spark, str(tmp_path)).get().path, "alerts")
     assert len(extract) == len(scores) + len(read_report(alerts))
