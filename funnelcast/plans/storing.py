@@ -11,28 +11,32 @@ from funnelcast.operators.idleness import deal_spans, idle_times
 from funnelcast.plans.run import Run
 from funnelcast.runtime import union_all
 from funnelcast.settings import DEFAULTS, Settings
-from funnelcast.sources.store import PIECE, STORE_TABLES, open_table, update_store
+from funnelcast.sources.store import PIECE, STORE_TABLES, add_delivered_sources, open_table, segments, update_store
 
 
-def build_crm_store(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def build_crm_store(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, delivery: str = "") -> DataFrame:
     """Store deals and history by deal, and tasks and meetings by account, and show how evenly they are spread.
 
     Writes ``store``, or the folder that ``--store-dir`` names, unless it already holds these sources. Any job that is
     given that folder reads the four tables from it.
+
+    With ``delivery``, the sources are not read. The tables in that folder are taken into the store instead: new tasks
+    and meetings, and the row and the whole history of each deal that changed. The same delivery counts only once.
     """
     folder = settings.store_dir or Run(spark, data_dir, settings).path("store")
-    store = update_store(spark, data_dir, folder, settings)
+    store = (add_delivered_sources if delivery else update_store)(spark, delivery or data_dir, folder, settings)
 
     def layout(name: str) -> DataFrame:
-        rows = open_table(spark, store, name)
+        rows, (key, _), buckets = open_table(spark, store, name), STORE_TABLES[name], store.notes[name]["buckets"]
         split_account = f"IF({PIECE} > 0, account_id, NULL)" if PIECE in rows.columns else "bigint(NULL)"
         per_bucket = named(n="count(*)", split=f"collect_set({split_account})")
         return (
-            rows.groupBy("_metadata.file_name")
+            rows.groupBy(*named(bucket=f"pmod(hash({', '.join(key)}), {buckets})"))
             .agg(*per_bucket)
             .selectExpr(
                 f"{quote(name)} AS table_name",
-                f"{store.notes[name]['buckets']} AS n_buckets",
+                f"{buckets} AS n_buckets",
+                f"{len(segments(store, name))} AS n_segments",
                 "coalesce(sum(n), 0) AS n_rows",
                 "coalesce(max(n), 0) AS largest_bucket_rows",
                 "size(array_distinct(flatten(collect_list(split)))) AS split_accounts",

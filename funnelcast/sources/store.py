@@ -5,24 +5,26 @@ row. Tasks and meetings are bucketed by account. An account with a large share o
 into different buckets, so that no file, and no task that reads one, holds a house account whole.
 
 The files are a release. They are entered in the session's catalog as external tables when they are opened, so the
-store needs no metastore and serves any later session.
+store needs no metastore and serves any later session. A delivery's release carries over what it leaves alone.
 """
 
 import hashlib
 import math
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcast.errors import DataQualityError, MissingInputError, SettingsError
 from funnelcast.functions.sql import named, quote
 from funnelcast.operators.joins import join_lookup
-from funnelcast.runtime import for_each
+from funnelcast.runtime import for_each, union_all
 from funnelcast.settings import Settings
 from funnelcast.sources import files
 from funnelcast.sources.releases import Release, Releases
-from funnelcast.sources.schemas import CRM_SOURCES
-from funnelcast.sources.tables import open_source, read_source, table_path
+from funnelcast.sources.schemas import CRM_SOURCES, conform
+from funnelcast.sources.tables import has_source, open_source, read_source, table_path
 
 PIECE = "_piece"
 
@@ -34,6 +36,9 @@ STORE_TABLES = {
     "meetings": (["account_id", PIECE], ["activity_date", "created_date"]),
 }
 
+_SEGMENT = "_segment"
+# Beside each table's layout, a release notes all deliveries so far and the tables for which it has no files of its own.
+_DELIVERIES, _UNTOUCHED = "deliveries", "untouched"
 _ROWS_PER_BUCKET = 8_000_000
 _MIN_BUCKETS = 8
 # Pieces are hashed to buckets, and even them out only if each is a small part of one.
@@ -44,13 +49,59 @@ def update_store(spark: SparkSession, data_dir: str, folder: str, settings: Sett
     """The store in ``folder``, which is built anew, with every row and column, unless it holds these very sources."""
 
     def write(path: str) -> dict[str, Any]:
-        tables = for_each(STORE_TABLES, lambda name: read_source(spark, data_dir, name, settings, keep_extra=True))
-        sizes = for_each(tables, lambda name: tables[name].count())
-        sizes["opportunities"] = sizes["stage_history"] = max(sizes["opportunities"], sizes["stage_history"])
-        return for_each(tables, lambda name: _write_buckets(tables[name], name, path, sizes[name]))
+        return _write_tables(_read_sources(spark, data_dir, STORE_TABLES, settings), path)
+
+    return _releases(spark, folder).publish(write, _fingerprint(spark, data_dir, STORE_TABLES, settings))
+
+
+def add_delivered_sources(spark: SparkSession, delivery_dir: str, folder: str, settings: Settings) -> Release:
+    """``add_delivery`` for those of the four tables that ``delivery_dir`` holds. Its files are its name."""
+    names = [name for name in STORE_TABLES if has_source(spark, delivery_dir, name, settings)]
+    if not names:
+        raise MissingInputError(f"none of {', '.join(STORE_TABLES)} found in {delivery_dir}")
+    delivered = _read_sources(spark, delivery_dir, names, settings)
+    return add_delivery(spark, delivered, folder, _fingerprint(spark, delivery_dir, names, settings))
+
+
+def add_delivery(
+    spark: SparkSession, delivered: Mapping[str, DataFrame], folder: str, delivery: str, max_segments: int = 16
+) -> Release:
+    """Take the ``delivered`` rows of some tables into the store, all in one step, and once per name of a ``delivery``.
+
+    Tasks and meetings are added as a segment with the table's buckets, so the stored ones are not even read. A table
+    that has ``max_segments`` is instead rewritten as one, with as many buckets as it then needs. Deals and their
+    history change rather than grow: the delivered rows of a deal replace all its stored ones, which rewrites that
+    table. A table that is not delivered stays as it lies. The first delivery founds the store and needs all four.
+    """
+    releases = _releases(spark, folder)
+    if unknown := sorted(delivered.keys() - STORE_TABLES.keys()):
+        raise SettingsError(f"the CRM store does not hold {', '.join(unknown)}")
+    if not releases.current() and delivered.keys() == STORE_TABLES.keys():
+        return releases.publish(lambda path: _write_tables(delivered, path) | {_DELIVERIES: [delivery]})
+    store = releases.get()
+    if delivery in (earlier := store.notes.get(_DELIVERIES, [])):
+        return store
+    untouched = [name for name in STORE_TABLES if name not in delivered]
+    extended = [name for name in delivered if _is_by_account(name) and len(segments(store, name)) < max_segments]
+
+    def take_in(name: str, path: str) -> dict[str, Any]:
+        held, buckets = open_table(spark, store, name).drop(PIECE), store.notes[name]["buckets"]
+        rows = conform(delivered[name], dict(held.dtypes), f"the delivery of {name}", keep_extra=True)
+        if added := rows.columns[len(held.columns) :]:
+            raise DataQualityError(f"the stored {name} have no {', '.join(added)}; build the store anew")
+        if not _is_by_account(name):
+            rows = union_all(rows, held.join(rows.select("opportunity_id").distinct(), "opportunity_id", "left_anti"))
+        elif name not in extended:
+            rows = union_all(rows, held)
+            buckets = _n_buckets(spark, rows.count())
+        return _write_buckets(rows, name, path, buckets)
 
-    sources = [data_dir, settings.id_type, *(_stamp(spark, data_dir, name, settings) for name in STORE_TABLES)]
-    return _releases(spark, folder).publish(write, _digest(sources))
+    def write(path: str) -> dict[str, Any]:
+        layouts = for_each(delivered, lambda name: take_in(name, path))
+        return store.notes | layouts | {_UNTOUCHED: untouched, _DELIVERIES: [*earlier, delivery]}
+
+    staying = [path for name in (*untouched, *extended) for path in segments(store, name)]
+    return releases.publish(write, carry=lambda *_: staying)
 
 
 def current_store(spark: SparkSession, folder: str) -> Release:
@@ -58,24 +109,56 @@ def current_store(spark: SparkSession, folder: str) -> Release:
     return _releases(spark, folder).get()
 
 
+def segments(store: Release, name: str) -> list[str]:
+    """The folders that make up a table, oldest first. Each has at most one file per bucket."""
+    carried = [path for path in store.carried if path.endswith(f"/{name}")]
+    return carried if name in store.notes.get(_UNTOUCHED, ()) else [*carried, f"{store.path}/{name}"]
+
+
 def open_table(spark: SparkSession, store: Release, name: str) -> DataFrame:
-    """A table of the store, with its buckets known to Spark. Those by account have the column ``PIECE``."""
-    (key, order), layout, table = STORE_TABLES[name], store.notes[name], _catalog_name(store.path, name)
+    """A table of the store, with its buckets known to Spark. Those by account have the column ``PIECE``.
+
+    Its segments are entered as partitions, so one task reads a bucket's files of all of them.
+    """
+    (key, order), layout = STORE_TABLES[name], store.notes[name]
+    locations = [quote(files.qualified(spark, path)) for path in segments(store, name)]
+    table = _catalog_name(locations, name)
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {table} ({layout["columns"]}) USING parquet
+        f"""CREATE TABLE IF NOT EXISTS {table} ({layout["columns"]}, {_SEGMENT} INT) USING parquet
+        PARTITIONED BY ({_SEGMENT})
         CLUSTERED BY ({", ".join(key)}) SORTED BY ({", ".join([*key, *order])}) INTO {layout["buckets"]} BUCKETS
-        LOCATION {quote(files.qualified(spark, f"{store.path}/{name}"))}"""
+        LOCATION {locations[-1]}"""
     )
-    return spark.read.table(table)
+    partitions = (f"PARTITION ({_SEGMENT} = {number}) LOCATION {path}" for number, path in enumerate(locations))
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+    return spark.read.table(table).drop(_SEGMENT)
+
+
+def _read_sources(spark: SparkSession, data_dir: str, names: Iterable[str], settings: Settings) -> dict[str, DataFrame]:
+    return for_each(names, lambda name: read_source(spark, data_dir, name, settings, keep_extra=True))
+
+
+def _write_tables(tables: Mapping[str, DataFrame], path: str) -> dict[str, Any]:
+    sizes = for_each(tables, lambda name: tables[name].count())
+    sizes["opportunities"] = sizes["stage_history"] = max(sizes["opportunities"], sizes["stage_history"])
+    buckets = {name: _n_buckets(rows.sparkSession, sizes[name]) for name, rows in tables.items()}
+    return for_each(tables, lambda name: _write_buckets(tables[name], name, path, buckets[name]))
 
 
-def _write_buckets(rows: DataFrame, name: str, path: str, n_rows: int) -> dict[str, Any]:
+def _n_buckets(spark: SparkSession, n_rows: int) -> int:
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(math.ceil(n_rows / _ROWS_PER_BUCKET), _MIN_BUCKETS), most_buckets)
+
+
+def _is_by_account(name: str) -> bool:
+    return PIECE in STORE_TABLES[name][0]
+
+
+def _write_buckets(rows: DataFrame, name: str, path: str, buckets: int) -> dict[str, Any]:
     """Write one sorted file per bucket, and return what is needed to open them again."""
     spark, (key, order) = rows.sparkSession, STORE_TABLES[name]
-    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    buckets = min(max(math.ceil(n_rows / _ROWS_PER_BUCKET), _MIN_BUCKETS), most_buckets)
-    if PIECE in key:
-        rows = _in_pieces(rows, next(iter(CRM_SOURCES[name])), n_rows // (buckets * _PIECES_PER_BUCKET) + 1)
+    if _is_by_account(name):
+        rows = _in_pieces(rows, next(iter(CRM_SOURCES[name])), rows.count() // (buckets * _PIECES_PER_BUCKET) + 1)
     writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key, *order)
     writer.saveAsTable(_catalog_name(path, name), "parquet", path=files.qualified(spark, f"{path}/{name}"))
     return {"buckets": buckets, "columns": rows.schema.toNullable().toDDL()}
@@ -90,6 +173,10 @@ def _in_pieces(rows: DataFrame, id_column: str, piece_rows: int) -> DataFrame:
     return join_lookup(rows, large_accounts, ["account_id"]).selectExpr("* EXCEPT (_pieces)", piece)
 
 
+def _fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str], settings: Settings) -> str:
+    return _digest([data_dir, settings.id_type, *(_stamp(spark, data_dir, name, settings) for name in names)])
+
+
 def _stamp(spark: SparkSession, data_dir: str, name: str, settings: Settings) -> object:
     """Something that changes when files of a source are added, removed or replaced."""
     if settings.source_format == "catalog":
@@ -102,8 +189,8 @@ def _releases(spark: SparkSession, folder: str) -> Releases:
     return Releases(spark, folder, "the CRM store", keep=1)
 
 
-def _catalog_name(path: str, name: str) -> str:
-    return f"funnelcast_{_digest(path)}_{name}"
+def _catalog_name(place: object, name: str) -> str:
+    return f"funnelcast_{_digest(place)}_{name}"
 
 
 def _digest(value: object) -> str:

@@ -22,6 +22,13 @@ def table_path(data_dir: str, name: str, settings: Settings = DEFAULTS) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.{settings.source_format}"
 
 
+def has_source(spark: SparkSession, data_dir: str, name: str, settings: Settings = DEFAULTS) -> bool:
+    """Whether the folder or catalog holds an input table."""
+    if settings.source_format == "catalog":
+        return spark.catalog.tableExists(f"{data_dir}.{name}")
+    return files.exists(spark, table_path(data_dir, name, settings))
+
+
 def open_source(spark: SparkSession, data_dir: str, name: str, settings: Settings = DEFAULTS) -> DataFrame:
     """An input table that carries its own types, as it is stored."""
     if settings.source_format != "catalog":

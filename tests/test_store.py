@@ -2,18 +2,27 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from funnelcast.errors import MissingInputError
+from funnelcast.errors import DataQualityError, MissingColumnsError, MissingInputError
 from funnelcast.operators.history import tracked_deals
 from funnelcast.operators.idleness import deal_spans, idle_times
 from funnelcast.plans.extraction import stage_activity_counts
 from funnelcast.plans.run import Run
 from funnelcast.plans.storing import build_crm_store, crm_store_idle_times
 from funnelcast.settings import Settings
-from funnelcast.sources.store import PIECE, STORE_TABLES, current_store, open_table, update_store
+from funnelcast.sources.store import (
+    PIECE,
+    STORE_TABLES,
+    add_delivery,
+    current_store,
+    open_table,
+    segments,
+    update_store,
+)
 from tests.comparing import assert_same_rows, stated_result
 from tests.sample_tables import write_copy
 
@@ -76,6 +85,55 @@ def test_the_store_is_rebuilt_only_for_other_sources(spark, rough_tables, settin
     assert store.number == 2 and open_table(spark, store, "meetings").count() == layout["meetings"].n_rows
 
 
+def test_deliveries_give_the_rows_of_a_rebuild_and_leave_stored_activity_alone(spark, rough_tables, layout, tmp_path):
+    folder, whole = str(tmp_path), Run(spark, rough_tables, Settings()).tables(*STORE_TABLES)
+    deals, history, tasks, meetings = whole
+    thirds = [tasks.where(f"pmod(hash(task_id), 3) = {third}") for third in range(3)]
+    changed = "pmod(hash(opportunity_id), 5) = 0"
+    stale = history.where(f"NOT {changed} OR stage_number = 1")
+    first = dict(zip(STORE_TABLES, [deals.where(f"NOT {changed} OR amount > 5000"), stale, thirds[0], meetings]))
+    founded = add_delivery(spark, first, folder, "first")
+    second = {"opportunities": deals.where(changed), "stage_history": history.where(changed), "tasks": thirds[1]}
+    add_delivery(spark, second, folder, "second")
+    store = add_delivery(spark, {"tasks": thirds[2], "meetings": meetings.limit(0)}, folder, "third")
+    assert add_delivery(spark, second, folder, "second") == store == current_store(spark, folder)
+    assert [len(segments(store, name)) for name in STORE_TABLES] == [1, 1, 3, 2]
+    assert segments(store, "tasks")[0] == f"{founded.path}/tasks"
+
+    held = Run(spark, "no sources", Settings(store_dir=folder)).tables(*STORE_TABLES)
+    for found, expected in zip(held, whole):
+        assert_same_rows(found.toArrow(), expected.toArrow())
+    by_piece = open_table(spark, store, "tasks").groupBy("account_id", PIECE).count()
+    for rows in (by_piece, tracked_deals(*held[:2], Settings().crm)):
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+    merged = add_delivery(spark, {"tasks": tasks.limit(0)}, folder, "fourth", max_segments=3)
+    (segment,) = segments(merged, "tasks")
+    assert len(list(Path(segment).glob("*.parquet"))) <= merged.notes["tasks"]["buckets"]
+    assert_same_rows(open_table(spark, merged, "tasks").drop(PIECE).toArrow(), tasks.toArrow())
+
+
+def test_a_folder_is_delivered_once_and_one_that_does_not_fit_changes_nothing(spark, rough_tables, layout, tmp_path):
+    settings, delivery = Settings(store_dir=str(tmp_path / "store")), str(tmp_path / "delivery")
+    tasks = spark.read.parquet(f"{rough_tables}/tasks.parquet")
+    with pytest.raises(MissingInputError, match="none of"):
+        build_crm_store(spark, "no sources", settings, delivery)
+    tasks.write.parquet(f"{delivery}/tasks.parquet")
+    with pytest.raises(MissingInputError, match="CRM store"):
+        build_crm_store(spark, "no sources", settings, delivery)
+
+    store = update_store(spark, rough_tables, settings.store_dir, settings)
+    for error, rows in ((MissingColumnsError, tasks.drop("status")), (DataQualityError, tasks.selectExpr("*", "1 x"))):
+        with pytest.raises(error):
+            add_delivery(spark, {"tasks": rows}, settings.store_dir, "odd")
+    assert current_store(spark, settings.store_dir) == store
+
+    build_crm_store(spark, "no sources", settings, delivery)
+    found = build_crm_store(spark, "no sources", settings, delivery).where("table_name = 'tasks'").first()
+    assert (found.n_segments, found.n_rows) == (2, 2 * layout["tasks"].n_rows)
+    assert found.largest_bucket_rows < found.n_rows / 4
+
+
 def test_idle_times_worked_out_by_hand(frame):
     def march(day):
         return day and datetime(2026, 3, day, 15)
