@@ -30,6 +30,11 @@ def alerts(open_deals: DataFrame, today: date) -> DataFrame:
     )
 
 
+def predicted_outcome(probability: str, threshold: float) -> str:
+    """SQL for 'Win' above the threshold, and 'Lose' up to it."""
+    return f"IF({probability} > {double(threshold)}, 'Win', 'Lose')"
+
+
 def score_sheet(scored: DataFrame, threshold: float) -> DataFrame:
     """Scored deals as they are published. A probability of exactly ``threshold`` predicts a loss."""
     return scored.selectExpr(
@@ -37,7 +42,7 @@ def score_sheet(scored: DataFrame, threshold: float) -> DataFrame:
         "model_name AS model_used",
         "win_probability",
         "raw_score",
-        f"IF(win_probability > {double(threshold)}, 'Win', 'Lose') AS predicted_outcome",
+        f"{predicted_outcome('win_probability', threshold)} AS predicted_outcome",
         *QUEUE_FLAGS,
     )
 

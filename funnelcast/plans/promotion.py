@@ -1,4 +1,4 @@
-"""The gate between training and service: a new model replaces the old one only if it is no worse on later deals."""
+"""The gate into service, which a new model passes only if it is no worse on later deals, and the way back out."""
 
 from dataclasses import replace
 
@@ -13,14 +13,16 @@ from funnelcast.models.encoding import label_totals
 from funnelcast.models.scoring import score
 from funnelcast.operators.comparison import paired_gains
 from funnelcast.operators.model_rows import only_models
+from funnelcast.operators.score_reports import predicted_outcome
 from funnelcast.plans.run import Run
 from funnelcast.plans.run_log import Fit, log_fits
 from funnelcast.plans.training import fit_calibrated, learnable, learning_set
 from funnelcast.runtime import for_each, stored
 from funnelcast.settings import DEFAULTS, Settings
-from funnelcast.sources.bundles import load_bundles, save_bundles
+from funnelcast.sources.bundles import last_change, load_bundles, save_bundles, undo
 
 _GAINS = ("roc_gain", "pr_gain", "roc_low", "roc_high")
+_DEAL = ("opportunity_id", "model_name")
 _ROW = (*MODEL_ROW_KEY, "label_won", "sample_weight")
 
 
@@ -62,6 +64,35 @@ def model_promotion_check(
     )
 
 
+def roll_back_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Put each model's previous release back in service, and show what that does to every open deal's score.
+
+    Changes ``models`` only once the old release has scored all deals, and appends the decision to ``run_log``. A second
+    call changes nothing and reports the same, so a retry never brings the withdrawn model back. Stops, with every
+    model as it was, if one has no earlier release. Published scores stay until the next scoring run.
+    """
+    run, threshold = Run(spark, data_dir, settings), settings.thresholds.win_probability
+    changes = for_each(settings.models, lambda model: last_change(spark, run.path("models"), model))
+    deals = only_models(run.open_deals().where("NOT is_gated"), settings.models)
+
+    def scores(side: str, bundles: Bundles) -> DataFrame:
+        outcome = f"{predicted_outcome('win_probability', threshold)} AS {side}_outcome"
+        return score(deals, bundles, _DEAL).selectExpr(*_DEAL, f"win_probability AS {side}_probability", outcome)
+
+    def decision(model: str) -> Fit:
+        number, before, after, _ = changes[model]
+        versions = {"withdrawn_trained_at": str(after.trained_at), "restored_trained_at": str(before.trained_at)}
+        return Fit(model, "boosted_trees", {"withdrawn_release": number, **versions}, {})
+
+    withdrawn = scores("withdrawn", {model: change.after for model, change in changes.items()})
+    restored = scores("restored", {model: change.before for model, change in changes.items()})
+    both = stored(withdrawn.join(restored, list(_DEAL)))
+    if due := [model for model, change in changes.items() if not change.is_undone]:
+        log_fits(run, "rollback", list(map(decision, due)))
+        for_each(due, lambda model: undo(spark, run.path("models"), changes[model]))
+    return both.selectExpr("*", "withdrawn_outcome <> restored_outcome AS outcome_changes")
+
+
 def _is_no_worse(gains: Row, min_roc_low: float) -> bool:
     return gains.roc_gain >= 0 and gains.pr_gain >= 0 and gains.roc_low >= min_roc_low
 

@@ -6,11 +6,11 @@ the training data: an isotonic ``curve``, and the ``rates`` of encoded columns.
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelcast.errors import DataQualityError
+from funnelcast.errors import DataQualityError, MissingInputError
 from funnelcast.functions.sql import quote_all
 from funnelcast.models.bundle import NODE_COLUMNS, Bundle, Bundles, Isotonic, Node, Rates, Sigmoid
 from funnelcast.runtime import for_each, local_frame
@@ -29,6 +29,16 @@ _REQUIRED = {
 }
 _OF_TABLES = {"calibration_page_starts": "array<double>", "rates": "array<struct<source string, prior double>>"}
 _DDL = ", ".join(f"{name} {declared}" for name, declared in (_REQUIRED | _OF_TABLES).items())
+_UNDOING = "undoing-{}"
+
+
+class Change(NamedTuple):
+    """A model ``before`` and ``after`` the release with this ``number``, and whether that has been taken back."""
+
+    number: int
+    before: Bundle
+    after: Bundle
+    is_undone: bool
 
 
 def bundles_from_table(table: DataFrame, names: Sequence[str]) -> Bundles:
@@ -40,21 +50,40 @@ def bundles_from_table(table: DataFrame, names: Sequence[str]) -> Bundles:
 def load_bundles(spark: SparkSession, folder: str, names: Sequence[str]) -> Bundles:
     """Those of the named bundles that ``save_bundles`` has written to ``folder``, each as it was last saved whole."""
     saved = {name: release.path for name in names if (release := Releases(spark, f"{folder}/{name}").current())}
-    rows = [f"{path}/bundle" for path in saved.values()]
-    return _collect(spark.read.schema(_DDL).parquet(*rows), saved) if saved else {}
+    return _read(spark, saved) if saved else {}
 
 
 def save_bundles(spark: SparkSession, bundles: Bundles, folder: str) -> None:
     """Save each bundle under its name, replacing an earlier one in one step and leaving other models alone."""
+    for_each(bundles, lambda name: Releases(spark, f"{folder}/{name}").publish(partial(_write, spark, bundles[name])))
+
+
+def last_change(spark: SparkSession, folder: str, name: str) -> Change:
+    """The last time that a model replaced another. Undoing that is no change itself. Stops if there was none."""
+    kept = Releases(spark, f"{folder}/{name}").kept()[-2:]
+    if len(kept) < 2:
+        raise MissingInputError(f"no earlier release of {name} found at {folder}")
+    is_undone = kept[1].name == _UNDOING.format(kept[0].number)
+    before, after = reversed(kept) if is_undone else kept
+    return Change(after.number, *(_read(spark, {name: release.path})[name] for release in (before, after)), is_undone)
+
+
+def undo(spark: SparkSession, folder: str, change: Change) -> None:
+    """Save the model as it was before a change, with its curve and rates, unless that has been done."""
+    releases = Releases(spark, f"{folder}/{change.before.name}")
+    releases.publish(partial(_write, spark, change.before), _UNDOING.format(change.number))
+
+
+def _write(spark: SparkSession, bundle: Bundle, path: str) -> None:
+    local_frame(spark, [_to_record(bundle)], _DDL).write.parquet(f"{path}/bundle")
+    if isinstance(bundle.calibrator, Isotonic):
+        spark.read.parquet(bundle.calibrator.path).write.parquet(f"{path}/curve")
+    for number, rates in enumerate(bundle.rates):
+        spark.read.parquet(rates.path).write.parquet(f"{path}/rates/{number}")
 
-    def write(bundle: Bundle, path: str) -> None:
-        local_frame(spark, [_to_record(bundle)], _DDL).write.parquet(f"{path}/bundle")
-        if isinstance(bundle.calibrator, Isotonic):
-            spark.read.parquet(bundle.calibrator.path).write.parquet(f"{path}/curve")
-        for number, rates in enumerate(bundle.rates):
-            spark.read.parquet(rates.path).write.parquet(f"{path}/rates/{number}")
 
-    for_each(bundles, lambda name: Releases(spark, f"{folder}/{name}").publish(partial(write, bundles[name])))
+def _read(spark: SparkSession, paths: Mapping[str, str]) -> Bundles:
+    return _collect(spark.read.schema(_DDL).parquet(*(f"{path}/bundle" for path in paths.values())), paths)
 
 
 def _collect(table: DataFrame, paths: Mapping[str, str]) -> Bundles:
