@@ -4,6 +4,7 @@ The executors sum the covariance of all rows, so the only thing that is collecte
 dimensions. Its eigenvectors are found in single precision and refined to double.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +46,11 @@ class Whitening:
         """Each axis's share of the variance in all dimensions."""
         return self.variances / self.total_variance
 
+    @property
+    def transform(self) -> np.ndarray:
+        """The matrix that whitens centred rows."""
+        return self.axes / np.sqrt(self.variances)
+
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector exists and has only finite entries."""
@@ -56,7 +62,7 @@ def moments(rows: DataFrame, vector_column: str = "embedding") -> Moments:
 
     Vectors are centred before they are multiplied, so a mean far from zero costs no precision.
     """
-    vectors = rows.select(F.col(vector_column).cast("array<double>").alias("vector")).where(is_finite(F.col("vector")))
+    vectors = _finite_vectors(rows, vector_column)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count().where("length > 0")
     size, n = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
     if not n:
@@ -69,21 +75,9 @@ def moments(rows: DataFrame, vector_column: str = "embedding") -> Moments:
         return sum((matrix(batch["vector"]).sum(axis=0) for batch in slices(batches, "vector")), np.zeros(size))
 
     centre = sum_arrays(vectors, sums, size, np.float64) / n
-
-    def products(batches: Batches) -> np.ndarray:
-        total = np.zeros((size + 1, size))
-        for batch in slices(batches, "vector"):
-            centred = matrix(batch["vector"]) - centre
-            total[:size] += centred.T @ centred
-            total[size] += centred.sum(axis=0)
-        return total.ravel()
-
-    means = sum_arrays(vectors, products, (size + 1) * size, np.float64).reshape(-1, size) / n
-    if not np.isfinite(means).all():
-        raise DataQualityError("the vectors are too large for their covariance to fit double precision")
-    # What rounding left of the mean after the first pass.
-    drift = means[size]
-    return Moments(n, centre + drift, means[:size] - np.outer(drift, drift))
+    found = _centred_moments(vectors, lambda block: block - centre, size)
+    # The mean of the centred vectors is what rounding left of it after the first pass.
+    return Moments(n, centre + found.mean, found.covariance)
 
 
 def fit_whitening(rows: DataFrame, vector_column: str = "embedding", n_components: int | None = None) -> Whitening:
@@ -109,7 +103,7 @@ def with_whitened(
 
     It is null for a vector that could take no part in the fit. Every row and every other column stays as it is.
     """
-    shared = rows.sparkSession.sparkContext.broadcast((whitening.mean, whitening.axes / np.sqrt(whitening.variances)))
+    shared = rows.sparkSession.sparkContext.broadcast((whitening.mean, whitening.transform))
 
     def project(vectors: pa.Array) -> pa.Array:
         mean, transform = shared.value
@@ -124,7 +118,36 @@ def with_whitened(
 
 
 def identity_error(rows: DataFrame, whitening: Whitening, vector_column: str = "embedding") -> float:
-    """How far any entry of the covariance of the whitened rows lies from the identity; 0 if there is none."""
-    whitened = with_whitened(rows.select(F.col(vector_column).alias("vector")), whitening, "vector")
-    covariance = moments(whitened, "whitened").covariance
-    return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
+    """How far any entry of the covariance of the whitened rows lies from the identity; 0 if there is none.
+
+    Whitening centres the rows, so one pass both projects and multiplies them.
+    """
+    if not (size := len(whitening.variances)):
+        return 0.0
+    shared = rows.sparkSession.sparkContext.broadcast((whitening.mean, whitening.transform))
+    vectors = _finite_vectors(rows, vector_column).where(F.size("vector") == len(whitening.mean))
+    found = _centred_moments(vectors, lambda block: (block - shared.value[0]) @ shared.value[1], size)
+    return float(np.abs(found.covariance - np.eye(size)).max()) if found.n else 0.0
+
+
+def _finite_vectors(rows: DataFrame, vector_column: str) -> DataFrame:
+    return rows.select(F.col(vector_column).cast("array<double>").alias("vector")).where(is_finite(F.col("vector")))
+
+
+def _centred_moments(vectors: DataFrame, centre: Callable[[np.ndarray], np.ndarray], size: int) -> Moments:
+    """In one pass, the moments of the rows of this ``size`` that ``centre`` makes of each block of vectors."""
+
+    def products(batches: Batches) -> np.ndarray:
+        total = np.zeros((size + 1, size + 1))
+        for batch in slices(batches, "vector"):
+            # With a column of ones, the same product also gives the sums and the count.
+            centred = np.c_[centre(matrix(batch["vector"])), np.ones(len(batch))]
+            total += centred.T @ centred
+        return total.ravel()
+
+    totals = sum_arrays(vectors, products, (size + 1) ** 2, np.float64).reshape(size + 1, -1)
+    if not np.isfinite(totals).all():
+        raise DataQualityError("the vectors are too large for their covariance to fit double precision")
+    n = int(totals[size, size])
+    means = totals[:, :size] / max(n, 1)
+    return Moments(n, means[size], means[:size] - np.outer(means[size], means[size]))
