@@ -87,8 +87,10 @@ def sum_arrays(
     """Add up the arrays of a fixed ``size`` that ``task`` makes of each partition.
 
     The executors sum them chunk by chunk and in partition order, and ``condense`` each chunk of sums. Only one
-    array is collected, however many partitions there are, and rounding is the same in every run.
+    array is collected, however many partitions there are, and rounding is the same in every run. Whole numbers
+    are summed in 64 bits.
     """
+    zero = np.int64(0) if np.issubdtype(dtype, np.integer) else 0
 
     def scatter(batches: Batches) -> Batches:
         cells, partition = task(batches).astype(dtype, copy=False), TaskContext.get().partitionId()
@@ -98,7 +100,7 @@ def sum_arrays(
 
     def add(batches: Batches) -> Batches:
         for chunk in groups(batches, "start"):
-            total = 0
+            total = zero
             for row in (row for part in chunk for row in part.to_pylist()):
                 n_bytes = min(_CHUNK_CELLS, size - row["start"]) * np.dtype(dtype).itemsize
                 total = total + np.frombuffer(pa.decompress(row["cells"], n_bytes, "zstd"), dtype)
@@ -106,7 +108,7 @@ def sum_arrays(
 
     chunks = map_batches(rows, scatter, "start bigint, partition bigint, cells binary")
     ordered = chunks.repartition("start").sortWithinPartitions("start", "partition")
-    result = condense(np.zeros(1, dtype)).repeat(size)
+    result = condense(zero + np.zeros(1, dtype)).repeat(size)
     for start, cells in map_batches(ordered, add, "start bigint, cells binary").collect():
         result[start : start + _CHUNK_CELLS] = np.frombuffer(cells, result.dtype)
     return result

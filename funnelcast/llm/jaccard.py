@@ -26,7 +26,7 @@ from funnelcast.llm.components import to_stars, with_component_ids, with_roots
 from funnelcast.llm.crowds import assign_crowds, links_in_crowds
 from funnelcast.llm.lookups import spare_name, split_by_filter, type_of
 from funnelcast.llm.postings import members_and_postings
-from funnelcast.llm.shingles import frequency_levels, shingle_sets, verified_overlap
+from funnelcast.llm.shingles import counter_bits_for, frequency_levels, shingle_sets, verified_overlap
 from funnelcast.operators.joins import join_lookup
 from funnelcast.runtime import Batches, map_batches, stored, stores_result, union_all
 
@@ -42,7 +42,7 @@ def jaccard_groups(
     text_column: str = "text",
     threshold: float = 0.75,
     width: int = 5,
-    counter_bits: int = 22,
+    counter_bits: int | None = None,
 ) -> DataFrame:
     """Group documents that are linked, directly or through others, by a Jaccard similarity of ``threshold`` or more.
 
@@ -54,7 +54,7 @@ def jaccard_groups(
     only if it has no other.
 
     ``counter_bits`` sizes the frequency table, of which one byte per counter is broadcast. It changes no
-    result; raise it for very large corpora, so that moderately common passages stay out of the prefixes.
+    result. By default it grows with the texts, up to 27, so that moderately common passages stay out of the prefixes.
     """
     join = _PrefixJoin(docs, id_column, text_column, threshold, width, counter_bits)
     anchored = join.compare_with_anchors()
@@ -73,7 +73,7 @@ def jaccard_pairs(
     text_column: str = "text",
     threshold: float = 0.75,
     width: int = 5,
-    counter_bits: int = 22,
+    counter_bits: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different shingle sets, and which set each document has.
 
@@ -121,16 +121,18 @@ class _PrefixJoin:
     """
 
     def __init__(
-        self, docs: DataFrame, id_column: str, text_column: str, threshold: float, width: int, counter_bits: int
+        self, docs: DataFrame, id_column: str, text_column: str, threshold: float, width: int, counter_bits: int | None
     ) -> None:
         if not 0 < threshold <= 1 or width < 1:
             raise SettingsError("the threshold must lie in (0, 1] and shingles need at least one word")
         self._docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
         self._threshold, self._width = Fraction(threshold).limit_denominator(10_000), width
-        self._levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(self._docs, width, counter_bits))
         # A word and the space after it take two bytes at least.
         longest_prefix = f"ceil((octet_length(text) + 1) / 2 * {1 - threshold}d) + 1"
-        max_postings = self._docs.selectExpr(f"sum({longest_prefix})").first()[0] or 0
+        totals = self._docs.selectExpr(f"sum({longest_prefix})", "sum(octet_length(text))").first()
+        max_postings, text_bytes = (total or 0 for total in totals)
+        levels = frequency_levels(self._docs, width, counter_bits or counter_bits_for(text_bytes))
+        self._levels = docs.sparkSession.sparkContext.broadcast(levels)
         self.members, self.postings = members_and_postings(self._docs, self._describer(prefix_only=True), max_postings)
 
     def compare_with_anchors(self) -> DataFrame:

@@ -14,27 +14,37 @@ from funnelcast.runtime import Batches
 
 HASH_BITS = 57
 _SUFFIX_FILTER_DEPTH = 2
+# Fuller counters hide a passage that some dozens of documents share, and all of those then meet as candidates.
+_TEXT_BYTES_PER_COUNTER = 512
+_MIN_COUNTER_BITS, _MAX_COUNTER_BITS = 22, 27
+
+
+def counter_bits_for(text_bytes: int) -> int:
+    """The size of a frequency table whose counters are no fuller in a large corpus than in a small one."""
+    return min(max((text_bytes // _TEXT_BYTES_PER_COUNTER).bit_length(), _MIN_COUNTER_BITS), _MAX_COUNTER_BITS)
 
 
 def frequency_levels(docs: DataFrame, width: int, counter_bits: int) -> np.ndarray:
     """Count the documents of every shingle in hashed counters, and give each counter's level.
 
     The level is the base-two logarithm of what a counter holds beyond chance collisions. Any fixed order gives
-    the same links, so collisions can cost time but never results.
+    the same links, so collisions can cost time but never results. Neither can a task's counters, which stop at 16 bits.
     """
     size = 1 << counter_bits
 
     def count(batches: Batches) -> np.ndarray:
-        counters = np.zeros(size, np.int64)
+        counters = np.zeros(size, np.uint16)
         for batch in slices(batches):
-            np.add.at(counters, np.concatenate(shingle_sets(batch["text"], width)) & (size - 1), 1)
+            grams = np.concatenate(shingle_sets(batch["text"], width))
+            places, counts = np.unique((grams & (size - 1)).astype(np.min_scalar_type(size)), return_counts=True)
+            counters[places] = np.minimum(counters[places] + counts, np.iinfo(np.uint16).max)
         return counters
 
     def levels(counters: np.ndarray) -> np.ndarray:
         typical = np.median(counters)
         return np.ceil(np.log2(np.maximum(counters - int(typical + 3 * np.sqrt(typical)), 1))).astype(np.uint8)
 
-    return sum_arrays(docs.select("text"), count, size, np.int64, levels)
+    return sum_arrays(docs.select("text"), count, size, np.uint16, levels)
 
 
 def shingle_sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> list[np.ndarray]:

@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from funnelcast.errors import SettingsError
+from funnelcast.llm import shingles as shingling
 from funnelcast.llm.components import to_stars
-from funnelcast.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_pairs
+from funnelcast.llm.jaccard import _PrefixJoin, drop_near_duplicates, jaccard_groups, jaccard_pairs
 from funnelcast.llm.shingles import verified_overlap
 from funnelcast.runtime import for_each
 from tests.llm.samples import edited, odd_documents, prose, smallest_reachable, with_clashing_columns, words_of
@@ -115,3 +116,18 @@ def test_sets_link_through_shingles_that_are_spread_over_buckets(documents):
     rows = [*enumerate([common] * 700 + [other] * 700), (2000, f"{common} more"), (2001, common.partition(" ")[2])]
     groups = {row.doc_id: row.component_id for row in jaccard_groups(documents(rows).repartition(5)).collect()}
     assert groups == {number: 700 if text == other else 0 for number, text in rows}
+
+
+def test_counters_grow_with_the_corpus_and_keep_shared_passages_out_of_prefixes(documents, monkeypatch):
+    monkeypatch.setattr(shingling, "_MIN_COUNTER_BITS", 8)
+    random = Random(3)
+    passage = prose(random, 12, vocabulary=10**6)
+    texts = [f"{prose(random, 500, vocabulary=10**6)} {passage if number < 70 else ''}" for number in range(2500)]
+    docs = documents(list(enumerate(texts)))
+    fixed, grown = (_PrefixJoin(docs, "doc_id", "text", 0.75, 5, bits).postings.count() for bits in (8, None))
+    assert fixed > 50 and grown == 0
+
+
+def test_counts_beyond_sixteen_bits_do_not_wrap_around(spark):
+    docs = spark.range(0, 2 << 16, 1, 2).selectExpr("'one short text' AS text")
+    assert shingling.frequency_levels(docs, 5, 8).max() == 17
