@@ -1,6 +1,7 @@
 """Working through Arrow batches inside a task with bounded memory."""
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -8,15 +9,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.runtime import Batches, map_batches, send_code_along
+from funnelcast.runtime import Batches, Result, map_batches, send_code_along, session_setting
 
 SLICE_BYTES = 2 << 20
 _CHUNK_CELLS = 1 << 16
 
 
+def in_small_batches(operator: Callable[..., Result]) -> Callable[..., Result]:
+    """Have the jobs that an operator runs hand rows to Python about a slice at a time.
+
+    A batch is held outside the JVM's heap and again by the worker, and both keep that memory for later tasks.
+    """
+
+    @wraps(operator)
+    def run(*args, **kwargs) -> Result:
+        with session_setting(SparkSession.active(), "spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES)):
+            return operator(*args, **kwargs)
+
+    return run
+
+
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """The start and end of each stretch of equal values."""
     return pairwise(np.flatnonzero(np.r_[True, values[1:] != values[:-1], True]).tolist() if len(values) else [])

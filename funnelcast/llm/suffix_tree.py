@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from funnelcast.functions.sql import named, sums
-from funnelcast.llm.batches import groups, lists, slices
+from funnelcast.llm.batches import groups, in_small_batches, lists, slices
 from funnelcast.llm.lookups import type_of
 from funnelcast.llm.windows import (
     BREAK,
@@ -92,6 +92,7 @@ class SuffixTree:
     settings: TreeSettings
 
 
+@in_small_batches
 def fit_suffix_tree(docs: DataFrame, text_column: str = "text", settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Grow the tree from exact counts over all texts, which are read twice.
 
@@ -126,6 +127,7 @@ def fit_suffix_tree(docs: DataFrame, text_column: str = "text", settings: TreeSe
     return SuffixTree(root, n_tokens, n_distinct, grow(), crowded, router, settings)
 
 
+@in_small_batches
 @stores_result
 def score_texts(docs: DataFrame, tree: SuffixTree, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The log10 probability of each whole text, under the tree (``score``) and under its root alone (``base_score``).

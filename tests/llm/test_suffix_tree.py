@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from funnelcast.llm import windows
+from funnelcast.llm import suffix_tree, windows
+from funnelcast.llm.batches import SLICE_BYTES
 from funnelcast.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 from funnelcast.llm.words import hash_strings
 from tests.llm.samples import odd_documents, with_clashing_columns, words_of
@@ -151,3 +152,16 @@ def test_empty_tables(documents):
     untrained = fit_suffix_tree(documents([]))
     assert score_texts(documents([(1, "two words")]), untrained).collect() == [(1, 3, 0, 0.0, 0.0)]
     assert score_texts(documents([]), untrained).isEmpty()
+
+
+def test_tasks_get_texts_in_small_batches(spark, monkeypatch):
+    n_large, sliced = spark.sparkContext.accumulator(0), suffix_tree.slices
+
+    def watched(batches):
+        for batch in batches:
+            n_large.add(int(batch.nbytes > 2 * SLICE_BYTES))
+            yield from sliced([batch])
+
+    monkeypatch.setattr(suffix_tree, "slices", watched)
+    docs = spark.range(0, 1200, 1, 1).selectExpr("id doc_id", "repeat(repeat('x', 99) || (id % 7) || ' ', 100) text")
+    assert score_texts(docs, fit_suffix_tree(docs)).count() == 1200 and n_large.value == 0
