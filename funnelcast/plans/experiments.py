@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelcast.columns import CONTACT_COLUMNS, SUSPECT
+from funnelcast.columns import CONTACT_COLUMNS, SUSPECT, every_feature
 from funnelcast.functions.dates import quarter_name, quarter_start
 from funnelcast.functions.sql import array_of, by_model, quote
 from funnelcast.models.boosting import fit_boosted_trees
@@ -55,7 +55,7 @@ def feature_ablation(spark: SparkSession, data_dir: str, settings: Settings = DE
         "without_contacts": tuple(name for name in base if name not in CONTACT_COLUMNS),
     }
     sizes = by_model({variant: str(len(names)) for variant, names in variants.items()})
-    rows = learning_rows(run.model_rows(run.fit_split, "eval"), variants)
+    rows = learning_rows(run.model_rows(run.fit_split, "eval"), {SUSPECT: tuple(every_feature(variants))})
     if not label_totals(rows.where("split <> 'eval'"), [SUSPECT])[SUSPECT].has_both_labels:
         variants = {}
     each_variant = f"explode({array_of(map(quote, variants), 'STRING')}) AS model_name"

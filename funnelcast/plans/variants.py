@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelcast.columns import column_of, peers_column, rate_feature
 from funnelcast.models.boosting import fit_boosted_trees
 from funnelcast.models.encoding import label_totals
-from funnelcast.models.scoring import score
+from funnelcast.models.scoring import model_by_model, score
 from funnelcast.models.traffic import node_traffic
 from funnelcast.operators.model_rows import only_models
 from funnelcast.plans.run import Run
@@ -19,7 +19,7 @@ from funnelcast.plans.training import (
     learning_set,
     usable_features,
 )
-from funnelcast.runtime import concurrently, union_all
+from funnelcast.runtime import concurrently, stored, union_all, wide_rows
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources.bundles import load_bundles, save_bundles
 from funnelcast.sources.schemas import identifier
@@ -40,6 +40,7 @@ def learn_missing_value_splits(spark: SparkSession, data_dir: str, settings: Set
     return node_traffic(rows, bundles)
 
 
+@wide_rows()
 def target_encoding_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, column: str = "account_id"
 ) -> DataFrame:
@@ -63,7 +64,8 @@ def target_encoding_run(
         scored_deals.selectExpr("*", "0 AS snapshot_age_days", "'open' AS split"),
     )
     parts = learning.rows.where("split <> 'eval'"), later
-    return union_all(*(score(rows, bundles, [*LABELLED_ROW, "fold", *encoded]) for rows in parts)).selectExpr(
+    scored = (model_by_model(score, rows, bundles, [*LABELLED_ROW, "fold", *encoded]) for rows in parts)
+    return stored(union_all(*scored)).selectExpr(
         "model_name",
         "IF(split = 'open', 'open', 'closed') AS export_kind",
         *LABELLED_ROW[1:],
