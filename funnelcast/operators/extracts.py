@@ -99,8 +99,7 @@ def open_extracts_as_of(
             )
         )
     )
-    first_known = f"get(filter({calendar}, day -> day > date(moment) AND day > date(created_date)), 0) AS as_of"
-    news = activities(crm["tasks"], crm["meetings"], rules).selectExpr("*", first_known)
+    news = with_first_known_day(activities(crm["tasks"], crm["meetings"], rules), days)
     visits = on_each_day_after(stage_visits(deals, crm["stage_history"], rules, max(days)), "span_start")
     so_far = (f"sum({name}) OVER (PARTITION BY opportunity_id ORDER BY as_of) AS {name}" for name in ACTIVITY_COUNTS)
     activity = activity_columns(activity_by_stage(visits, news, ["as_of"]), ["as_of"])
@@ -119,6 +118,16 @@ def open_extracts_as_of(
     )
 
 
+def with_first_known_day(activity: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Add ``as_of``: the first of the ``days`` before which an activity had both happened and been recorded, if any.
+
+    Spark compiles these comparisons, whereas it would interpret a filter over the days for every activity.
+    """
+    cases = (f"WHEN greatest(moment, created_date) < {midnight(day)} THEN DATE '{day}'" for day in sorted(days))
+    undated = "WHEN moment IS NULL OR created_date IS NULL THEN NULL"
+    return activity.selectExpr("*", f"CASE {undated} {' '.join(cases)} END AS as_of")
+
+
 def _with_features(
     described: DataFrame, deals: DataFrame, crm: Mapping[str, DataFrame], rules: CrmRules, today: date
 ) -> DataFrame:

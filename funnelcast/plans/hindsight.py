@@ -15,17 +15,17 @@ from funnelcast.functions.dates import month_start, month_starts
 from funnelcast.functions.sql import quote
 from funnelcast.models.bundle import Bundles
 from funnelcast.models.encoding import label_totals
-from funnelcast.models.scoring import score
+from funnelcast.models.scoring import model_by_model, score
 from funnelcast.operators import extracts
 from funnelcast.operators.activity import activities
 from funnelcast.operators.backfill import monthly_states
 from funnelcast.operators.cleaning import prepare_closed, prepare_open
 from funnelcast.operators.metrics import classification_metrics, routed_rows
-from funnelcast.operators.model_rows import model_rows, only_models
+from funnelcast.operators.model_rows import model_rows
 from funnelcast.operators.splitting import with_period, with_split
 from funnelcast.plans.run import Run
 from funnelcast.plans.training import fit_calibrated, learnable, learning_rows
-from funnelcast.runtime import checkpoint, concurrently, stored, union_all
+from funnelcast.runtime import checkpoint, concurrently, stored, union_all, wide_rows
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources.bundles import save_bundles
 from funnelcast.sources.schemas import CRM_SOURCES
@@ -36,6 +36,7 @@ _OF_STATE = ("current_stage", "max_stage_reached", "days_open", "tasks_so_far",
 _OF_DEAL = ("vertical", "sector", "record_type_name", "headcount")
 
 
+@wide_rows()
 def point_in_time_training(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train on monthly deal states and on closing-day features, and compare them to measure the effect of hindsight.
 
@@ -69,7 +70,7 @@ def point_in_time_training(spark: SparkSession, data_dir: str, settings: Setting
 
     def predict(variant: str, rows: DataFrame, key: list[str]) -> DataFrame:
         own = {name: bundle for name, bundle in bundles.items() if (name == _STATE_MODEL) == (variant == _STATE_MODEL)}
-        scored = score(only_models(rows, list(own)), own, key)
+        scored = model_by_model(score, rows, own, key)
         return states.where("split = 'eval'").join(scored, key, "left").selectExpr(
             f"{quote(variant)} AS variant", "opportunity_id", "as_of", "label_won", "sample_weight", "win_probability"
         )

@@ -1,12 +1,13 @@
 """The passes of a training run read only the rows and columns that they need, and give what a plain pass would."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from funnelcast.columns import MODELS
 from funnelcast.models.bundle import Bundle, Node
 from funnelcast.models.scoring import model_by_model, score
+from funnelcast.operators.extracts import with_first_known_day
 from funnelcast.operators.model_rows import rows_of, value_counts
 from funnelcast.plans.run import Run
 from funnelcast.plans.training import learning_rows, usable_features
@@ -85,3 +86,14 @@ def test_a_pass_per_model_gives_the_same_from_fewer_columns(rows, capsys, apply)
     assert python_inputs(plan_of(found, capsys)) == [{"amount"}, {"headcount"}]
     assert sorted(found.collect()) == sorted(apply(rows, BUNDLES, ["opportunity_id"]).collect())
     assert model_by_model(apply, rows, {}, ["opportunity_id"]).collect() == []
+
+
+def test_first_known_day_waits_for_both_times_without_a_lambda(frame, capsys):
+    days = [date(2026, 3, 1), date(2026, 2, 1)]
+    january, february, march = datetime(2026, 1, 31, 23, 59, 59), datetime(2026, 2, 1), datetime(2026, 3, 1)
+    times = [(january, january), (january, february), (february, january), (march, january), (january, None)]
+    numbered = [(number, *own) for number, own in enumerate([*times, (None, january)])]
+    activity = frame("number int, moment timestamp_ntz, created_date timestamp_ntz", numbered).repartition(2)
+    dated = with_first_known_day(activity, days)
+    assert "lambda" not in plan_of(dated, capsys)
+    assert [row.as_of for row in dated.orderBy("number").collect()] == [days[1], days[0], days[0], None, None, None]
