@@ -6,7 +6,7 @@ import pytest
 
 from funnelcast.columns import MODELS
 from funnelcast.models.bundle import Bundle, Node
-from funnelcast.models.scoring import model_by_model, score
+from funnelcast.models.scoring import explain, model_by_model, score
 from funnelcast.operators.extracts import with_first_known_day
 from funnelcast.operators.model_rows import rows_of, value_counts
 from funnelcast.plans.run import Run
@@ -80,7 +80,7 @@ def test_wide_rows_are_not_fused_within_the_block_only(spark, capsys):
     assert not within and is_fused()
 
 
-@pytest.mark.parametrize("apply", [score])
+@pytest.mark.parametrize("apply", [score, explain])
 def test_a_pass_per_model_gives_the_same_from_fewer_columns(rows, capsys, apply):
     found = model_by_model(apply, rows, BUNDLES, ["opportunity_id"])
     assert python_inputs(plan_of(found, capsys)) == [{"amount"}, {"headcount"}]
