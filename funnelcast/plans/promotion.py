@@ -10,14 +10,14 @@ from funnelcast.functions.numeric import double
 from funnelcast.functions.sql import by_model
 from funnelcast.models.bundle import Bundles
 from funnelcast.models.encoding import label_totals
-from funnelcast.models.scoring import score
+from funnelcast.models.scoring import model_by_model, score
 from funnelcast.operators.comparison import paired_gains
 from funnelcast.operators.model_rows import only_models
 from funnelcast.operators.score_reports import predicted_outcome
 from funnelcast.plans.run import Run
 from funnelcast.plans.run_log import Fit, log_fits
 from funnelcast.plans.training import fit_calibrated, learnable, learning_set
-from funnelcast.runtime import for_each, stored
+from funnelcast.runtime import for_each, stored, wide_rows
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources.bundles import last_change, load_bundles, save_bundles, undo
 
@@ -26,6 +26,7 @@ _DEAL = ("opportunity_id", "model_name")
 _ROW = (*MODEL_ROW_KEY, "label_won", "sample_weight")
 
 
+@wide_rows()
 def model_promotion_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, candidates: str = "", min_roc_low: float = -0.01
 ) -> DataFrame:
@@ -119,7 +120,7 @@ def _train_candidates(run: Run) -> Bundles:
 
 
 def _both_scores(rows: DataFrame, serving: Bundles, offered: Bundles) -> DataFrame:
-    old = score(rows, serving, _ROW).selectExpr(*_ROW, "win_probability AS service_probability")
-    new = score(only_models(rows, list(offered)), offered, MODEL_ROW_KEY)
+    old = model_by_model(score, rows, serving, _ROW).selectExpr(*_ROW, "win_probability AS service_probability")
+    new = model_by_model(score, rows, offered, MODEL_ROW_KEY)
     new = new.selectExpr(*MODEL_ROW_KEY, "win_probability AS candidate_probability")
     return stored(old.join(new, list(MODEL_ROW_KEY), "left"))

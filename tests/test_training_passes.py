@@ -9,6 +9,7 @@ from funnelcast.models.bundle import Bundle, Node
 from funnelcast.models.scoring import explain, model_by_model, score
 from funnelcast.operators.extracts import with_first_known_day
 from funnelcast.operators.model_rows import rows_of, value_counts
+from funnelcast.plans import promotion
 from funnelcast.plans.run import Run
 from funnelcast.plans.training import learning_rows, usable_features
 from funnelcast.runtime import wide_rows
@@ -97,3 +98,11 @@ def test_first_known_day_waits_for_both_times_without_a_lambda(frame, capsys):
     dated = with_first_known_day(activity, days)
     assert "lambda" not in plan_of(dated, capsys)
     assert [row.as_of for row in dated.orderBy("number").collect()] == [days[1], days[0], days[0], None, None, None]
+
+
+def test_promotion_scores_each_model_from_its_own_features(rows, capsys, monkeypatch):
+    monkeypatch.setattr(promotion, "stored", lambda scores: scores)
+    both = promotion._both_scores(rows, BUNDLES, {LATE: BUNDLES[LATE]})
+    assert python_inputs(plan_of(both, capsys)) == [{"amount"}, {"amount"}, {"headcount"}]
+    pairs = {(row.model_name, row.candidate_probability == row.service_probability) for row in both.collect()}
+    assert pairs == {(EARLY, False), (LATE, True)} and both.count() == 20
