@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from funnelcast.columns import UNKNOWN
 from funnelcast.functions.sql import quote
-from funnelcast.models.scoring import score
+from funnelcast.models.scoring import model_by_model, score
 from funnelcast.operators import metrics
 from funnelcast.operators.metrics import QUALITY
 from funnelcast.operators.resampling import metric_intervals
@@ -36,7 +37,8 @@ def publish_evaluation(run: Run) -> DataFrame:
     """The work of ``evaluate_saved_models``. The rows are scored once for all three reports."""
     threshold, splits = run.settings.thresholds.win_probability, (run.held_out_split, "eval")
     bundles, rows = run.bundles_and_rows(*splits)
-    scored = checkpoint(score(rows, bundles, ["split", *_OUTCOME, *_ROUTING]))
+    apply = partial(model_by_model, score) if run.reuses("datasets") else score
+    scored = checkpoint(apply(rows, bundles, ["split", *_OUTCOME, *_ROUTING]))
     later, by = scored.where("split = 'eval'"), ["model_name", "split", "score_kind"]
 
     def measure_models() -> DataFrame:

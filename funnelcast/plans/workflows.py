@@ -14,7 +14,7 @@ from funnelcast.plans.preparation import publish_datasets
 from funnelcast.plans.run import ResumableRun
 from funnelcast.plans.scoring import publish_priority_list, publish_segment_risk, scoring_steps
 from funnelcast.plans.training import publish_models
-from funnelcast.runtime import concurrently, scratch_path, union_all
+from funnelcast.runtime import concurrently, scratch_path, union_all, wide_rows
 from funnelcast.settings import DEFAULTS, Settings
 
 
@@ -27,6 +27,7 @@ def crm_scoring_run(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return ranked
 
 
+@wide_rows()
 def quarterly_refresh_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Redo everything for new time windows: both extracts, datasets, features, models, evaluation and scores.
 

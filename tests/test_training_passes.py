@@ -9,7 +9,7 @@ from funnelcast.models.bundle import Bundle, Node
 from funnelcast.models.scoring import explain, model_by_model, score
 from funnelcast.operators.extracts import with_first_known_day
 from funnelcast.operators.model_rows import rows_of, value_counts
-from funnelcast.plans import promotion
+from funnelcast.plans import evaluation, promotion
 from funnelcast.plans.run import Run
 from funnelcast.plans.training import learning_rows, usable_features
 from funnelcast.runtime import wide_rows
@@ -106,3 +106,12 @@ def test_promotion_scores_each_model_from_its_own_features(rows, capsys, monkeyp
     assert python_inputs(plan_of(both, capsys)) == [{"amount"}, {"amount"}, {"headcount"}]
     pairs = {(row.model_name, row.candidate_probability == row.service_probability) for row in both.collect()}
     assert pairs == {(EARLY, False), (LATE, True)} and both.count() == 20
+
+
+def test_prepared_datasets_are_measured_model_by_model(spark, rows, capsys, monkeypatch, tmp_path):
+    run, plans = Run(spark, "", Settings(output_dir=str(tmp_path), reuse=("datasets",))), []
+    routed = rows.selectExpr("*", "2 AS max_stage_reached", "IF(label_won = 1, 'Won', 'Lost') AS outcome_type")
+    monkeypatch.setattr(run, "bundles_and_rows", lambda *splits: (BUNDLES, routed))
+    monkeypatch.setattr(evaluation, "checkpoint", lambda own: plans.append(plan_of(own, capsys)) or own.checkpoint())
+    assert [row.n for row in evaluation.publish_evaluation(run).collect()] == [10] * 4
+    assert python_inputs(plans[0]) == [{"amount"}, {"headcount"}]
