@@ -12,7 +12,7 @@ from funnelcast.functions.sql import array_of, by_model, quote
 from funnelcast.models.boosting import fit_boosted_trees
 from funnelcast.models.calibration import calibrate
 from funnelcast.models.encoding import label_totals
-from funnelcast.models.scoring import explain, score, with_calibration, with_scores
+from funnelcast.models.scoring import explain, model_by_model, score, with_calibration, with_scores
 from funnelcast.operators.explanations import attribution_rows
 from funnelcast.operators.metrics import routed_rows
 from funnelcast.operators.model_rows import model_rows, only_models
@@ -20,12 +20,13 @@ from funnelcast.operators.splitting import with_period, with_split
 from funnelcast.plans.run import ResumableRun, Run
 from funnelcast.plans.run_log import describe_fits, log_fits, measure
 from funnelcast.plans.training import LABELLED_ROW, learnable, learning_rows
-from funnelcast.runtime import checkpoint, concurrently, union_all
+from funnelcast.runtime import checkpoint, concurrently, stored, union_all, wide_rows
 from funnelcast.settings import DEFAULTS, Settings, Windows
 from funnelcast.sources.bundles import load_bundles, save_bundles
 from funnelcast.sources.tables import write_table
 
 
+@wide_rows()
 def walk_forward_retraining(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, quarters: int = 3
 ) -> DataFrame:
@@ -35,7 +36,7 @@ def walk_forward_retraining(
     its bundles and predictions under ``walk_forward`` and appends to ``run_log``; a restart skips it.
     """
     run = ResumableRun(spark, data_dir, settings, "walk-forward")
-    deals = checkpoint(run.closed_deals().drop("period"))
+    deals = stored(run.closed_deals().drop("period"))
     starts = [quarter_start(settings.windows.eval_start, -back) for back in reversed(range(quarters))]
     run.steps(**{quarter_name(start): partial(_replay_quarter, run, deals, start) for start in starts})
     run.finish()
@@ -103,7 +104,7 @@ def _replay_quarter(run: Run, deals: DataFrame, start: date) -> None:
 
     uncalibrated = fit_boosted_trees(rows.where("split = 'train'"), features, settings.trial_boosting)
     unseen = union_all(rows.where("split = 'test'"), routed_rows(rows.where("split = 'eval'")))
-    scored = checkpoint(score(only_models(unseen, list(features)), uncalibrated, LABELLED_ROW))
+    scored = stored(model_by_model(score, unseen, uncalibrated, LABELLED_ROW))
     bundles = calibrate(uncalibrated, scored.where("split = 'test'"), settings.calibration)
     predicted = with_calibration(scored.where("split = 'eval'"), bundles)
 

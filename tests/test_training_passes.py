@@ -9,7 +9,7 @@ from funnelcast.models.bundle import Bundle, Node
 from funnelcast.models.scoring import explain, model_by_model, score
 from funnelcast.operators.extracts import with_first_known_day
 from funnelcast.operators.model_rows import rows_of, value_counts
-from funnelcast.plans import evaluation, promotion
+from funnelcast.plans import evaluation, experiments, promotion
 from funnelcast.plans.run import Run
 from funnelcast.plans.training import learning_rows, usable_features
 from funnelcast.runtime import wide_rows
@@ -115,3 +115,16 @@ def test_prepared_datasets_are_measured_model_by_model(spark, rows, capsys, monk
     monkeypatch.setattr(evaluation, "checkpoint", lambda own: plans.append(plan_of(own, capsys)) or own.checkpoint())
     assert [row.n for row in evaluation.publish_evaluation(run).collect()] == [10] * 4
     assert python_inputs(plans[0]) == [{"amount"}, {"headcount"}]
+
+
+def test_quarters_read_only_the_columns_they_need_of_the_shared_deals(spark, rows, capsys, monkeypatch, tmp_path):
+    plans = []
+
+    def replay(run, deals, start):
+        plans.append(plan_of(deals.select("label_won"), capsys))
+        deals.write.parquet(run.path("walk_forward", experiments.quarter_name(start), "predictions"))
+
+    monkeypatch.setattr(Run, "closed_deals", lambda run: rows)
+    monkeypatch.setattr(experiments, "_replay_quarter", replay)
+    assert experiments.walk_forward_retraining(spark, "", Settings(output_dir=str(tmp_path)), quarters=1).count() == 20
+    assert "ReadSchema: struct<label_won:int>" in plans[0]
