@@ -9,7 +9,7 @@ stays a table. Counting and scoring each send every token's window once, to the
 their cost per token is the same at every size. Sequences are known by a hash too.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, islice
@@ -34,6 +34,7 @@ from funnelcast.llm.windows import (
     MAX_RANKED,
     Router,
     Windows,
+    in_chunks,
     is_filled,
     longer_keys,
     reaches,
@@ -272,8 +273,7 @@ def _count_sequences(texts: DataFrame, router: Callable[[], Router], n_buckets:
 
     def count(batches: Batches) -> Batches:
         for parts in groups(batches, "bucket"):
-            found = [own.symbols for part in parts for own in router().unpack(part["windows"])]
-            yield from _frequent_suffixes(np.hstack(found), router(), min_count)
+            yield from _frequent_suffixes((part["windows"] for part in parts), router(), min_count)
 
     dealt = relayed(map_batches(texts, deal, "bucket bigint, windows array<binary>"), router, n_buckets)
     columns = "length int, key bigint, context bigint, suffix bigint, home int, count bigint"
@@ -282,32 +282,52 @@ def _count_sequences(texts: DataFrame, router: Callable[[], Router], n_buckets:
     return union_all(counted.where("home >= 0"), crowded.where(F.col("count") >= min_count))
 
 
-def _frequent_suffixes(symbols: np.ndarray, router: Router, min_count: int) -> Batches:
+def _frequent_suffixes(packed: Iterable[pa.Array], router: Router, min_count: int) -> Batches:
     """The frequent sequences of one bucket, and its part of the counts of crowded ones, whose ``home`` is -1.
 
-    A sequence is counted only if its suffix may be frequent, which loses none that is.
+    A sequence is counted only if its suffix may be frequent, which loses none that is. The windows are held once, in
+    chunks that shrink from length to length, and only their keys are ever brought together.
     """
-    alive, suffixes = np.arange(symbols.shape[1]), router.tokens(symbols[0])
-    for length in range(2, len(symbols) + 1):
-        earlier = symbols[length - 1][alive]
-        keys = longer_keys(suffixes, router.tokens(earlier))
-        distinct, counts = np.unique(keys[earlier != BREAK], return_counts=True)
-        kept = np.flatnonzero((counts >= min_count) | router.is_crowded(distinct))
-        places = pd.Index(distinct[kept]).get_indexer(keys)
-        found, examples = np.flatnonzero(places >= 0), np.empty(len(kept), np.int64)
-        examples[places[found]] = found
-        windows = symbols[:length].take(alive[examples], axis=1)
-        homes = router.homes(windows)
-        sequences = {
-            "length": np.full(len(kept), length, np.int32),
-            "key": distinct[kept],
-            "context": sequence_keys(router.tokens(windows[1:]))[-1],
-            "suffix": suffixes[examples],
-            "home": homes.astype(np.int32),
-            "count": counts[kept],
-        }
-        yield pa.record_batch(sequences).filter((counts[kept] >= min_count) | (homes < 0))
-        alive, suffixes = alive[found], keys[found]
+    alive = [(symbols, router.tokens(symbols[0])) for symbols in router.symbols(packed)]
+    for length in range(2, router.width + 1):
+        for symbols, keys in alive:
+            keys[:] = longer_keys(keys, router.tokens(symbols[length - 1]))
+        kept, counts = _kept_counts([keys for _, keys in alive], router.crowded.to_numpy(), min_count)
+        examples = np.full((length, len(kept)), BREAK, np.int64)
+        for at, (symbols, keys) in enumerate(alive):
+            places = kept.get_indexer(keys)
+            found = np.flatnonzero((places >= 0) & (symbols[length - 1] != BREAK))
+            alive[at] = symbols.take(found, axis=1), keys[found]
+            examples[:, places[found]] = alive[at][0][:length]
+        # A key without an example reaches back beyond the start of its text.
+        for own in in_chunks(np.flatnonzero(examples[-1] != BREAK)):
+            windows = examples.take(own, axis=1)
+            tokens, homes = router.tokens(windows), router.homes(windows)
+            *_, suffixes, keys = sequence_keys(tokens)
+            sequences = {
+                "length": np.full(len(own), length, np.int32),
+                "key": keys,
+                "context": sequence_keys(tokens[1:])[-1],
+                "suffix": suffixes,
+                "home": homes.astype(np.int32),
+                "count": counts[own],
+            }
+            yield pa.record_batch(sequences).filter((counts[own] >= min_count) | (homes < 0))
+
+
+def _kept_counts(chunks: list[np.ndarray], crowded: np.ndarray, min_count: int) -> tuple[pd.Index, np.ndarray]:
+    """The keys in the chunks that are frequent or crowded, and their counts. The many rare keys are never listed."""
+    keys = np.concatenate(chunks)
+    keys.sort()
+
+    def count(wanted: np.ndarray) -> np.ndarray:
+        return keys.searchsorted(wanted, "right") - keys.searchsorted(wanted, "left")
+
+    # Once sorted, a key is frequent if its first place and the place so many later hold the same.
+    later, is_first = keys[max(min_count - 1, 0) :], np.r_[True, keys[1:] != keys[:-1]]
+    frequent, here = later[is_first[: len(later)] & (later == keys[: len(later)])], count(crowded)
+    kept = np.r_[frequent, crowded[(here > 0) & (here < min_count)]]
+    return pd.Index(kept), count(kept)
 
 
 def _estimate(shorter: DataFrame, extensions: DataFrame, settings: TreeSettings) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ Windows travel packed, with common tokens written as their rank, at about seven
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -32,6 +32,8 @@ MAX_RANKED = 15 * (1 << 16) - 2
 _RESTS = {0: 0, 192: 1, 240: 2, 255: 8}
 
 _WINDOWS_IN_MEMORY = 1 << 19
+# Hashing and looking up windows takes several times their own memory, so it is done for about this many at a time.
+_WINDOWS_AT_ONCE = 1 << 15
 # A task deals its windows into at most this many rows at a time. More buckets are reached through relays.
 _FAN_OUT = 4096
 
@@ -60,25 +62,28 @@ class Router:
     """
 
     def __init__(self, ranked: np.ndarray, crowded: np.ndarray, width: int) -> None:
-        self._ranked, self._crowded, self.width = np.r_[END, BREAK, ranked[ranked != END]], pd.Index(crowded), width
+        self._ranked, self.crowded, self.width = np.r_[END, BREAK, ranked[ranked != END]], pd.Index(crowded), width
 
     def windows(self, texts: pa.Array, rows: np.ndarray) -> Windows:
         """A window for every word of the texts, with A-Z in lower case, and for every end."""
         words = split_words(texts, lower=True)
         hashes = hash_strings(words.vocabulary).view(np.int64)
-        ranks = self._ranks.get_indexer(hashes)
-        symbols = np.where(ranks < 0, hashes, ranks)[words.codes]
+        # Arrow would keep the memory in which it split the texts, and NumPy cannot reuse that.
+        pa.default_memory_pool().release_unused()
+        symbols = self._symbols_of(hashes)[words.codes]
         stream = np.insert(symbols, np.repeat(words.offsets[1:], 2), np.tile([END, BREAK], len(texts)))
         padded, is_token = np.r_[np.full(self.width, BREAK), stream], stream != BREAK
-        shifted = [padded[self.width - back : len(padded) - back][is_token] for back in range(self.width)]
-        return Windows(np.array(shifted), np.repeat(rows, np.diff(words.offsets) + 1))
+        shifted = np.empty((self.width, np.count_nonzero(is_token)), np.int64)
+        for back in range(self.width):
+            shifted[back] = padded[self.width - back : len(padded) - back][is_token]
+        return Windows(shifted, np.repeat(rows, np.diff(words.offsets) + 1))
 
     def tokens(self, symbols: np.ndarray) -> np.ndarray:
         """The hashes for which symbols stand."""
         return np.where(symbols.view(np.uint64) < len(self._ranked), self._ranked.take(symbols, mode="clip"), symbols)
 
     def is_crowded(self, keys: np.ndarray) -> np.ndarray:
-        return self._crowded.get_indexer(keys) >= 0
+        return self.crowded.get_indexer(keys) >= 0
 
     def homes(self, symbols: np.ndarray) -> np.ndarray:
         """The number from which each window's bucket follows, or -1 if all its suffixes are crowded."""
@@ -94,14 +99,8 @@ class Router:
 
     def deal(self, parts: Iterable[Windows], n_buckets: int, reach: int) -> Batches:
         """Packed ``windows`` by ``bucket``, where each stretch of ``reach`` buckets goes by its number."""
-        for symbols, rows in _gathered(parts):
-            homeless = np.flatnonzero((homes := self.homes(symbols)) < 0)
-            homes[homeless] = homes.max() + np.arange(len(homeless))
-            buckets = (homes % n_buckets // reach).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(buckets, kind="stable")
-            members = [order[start:end] for start, end in runs(buckets[order])]
-            packed = [self._pack(symbols.take(own, axis=1).ravel(), rows[own]) for own in members]
-            yield pa.record_batch({"bucket": [int(buckets[own[0]]) for own in members], "windows": packed})
+        # Unlike a loop, ``map`` lets go of one lot before the next is gathered.
+        return map(partial(self._deal_lot, n_buckets=n_buckets, reach=reach), _gathered(parts, _WINDOWS_IN_MEMORY))
 
     def unpack(self, column: pa.Array) -> Iterator[Windows]:
         """The windows of each packed row that has any."""
@@ -113,6 +112,32 @@ class Router:
                 symbols[places] = (symbols[places] - first << 8 * size) + np.frombuffer(rest, f"<u{size}").astype(int)
             yield Windows(symbols.reshape(self.width, -1), unpack(rows).cumsum())
 
+    def symbols(self, columns: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+        """The symbols of all packed windows in chunks, however many windows each packed row has."""
+        for lot in _gathered((own for column in columns for own in self.unpack(column)), _WINDOWS_AT_ONCE):
+            yield from in_chunks(lot.symbols)
+
+    def _symbols_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Sorted hashes take a third of the memory of a hash table, and are quickly searched in their own order."""
+        (known, ranks), order, symbols = self._by_hash, np.argsort(hashes), hashes.copy()
+        places = np.minimum(known.searchsorted(hashes[order]), len(known) - 1)
+        is_ranked = known[places] == hashes[order]
+        symbols[order[is_ranked]] = ranks[places[is_ranked]]
+        return symbols
+
+    def _deal_lot(self, lot: Windows, n_buckets: int, reach: int) -> pa.RecordBatch:
+        buckets = self._buckets(lot.symbols, n_buckets, reach)
+        order = np.argsort(buckets, kind="stable")
+        members = [order[start:end] for start, end in runs(buckets[order])]
+        packed = [self._pack(lot.symbols.take(own, axis=1).ravel(), lot.rows[own]) for own in members]
+        return pa.record_batch({"bucket": [int(buckets[own[0]]) for own in members], "windows": packed})
+
+    def _buckets(self, symbols: np.ndarray, n_buckets: int, reach: int) -> np.ndarray:
+        homes = np.concatenate([self.homes(chunk) for chunk in in_chunks(symbols)])
+        homeless = np.flatnonzero(homes < 0)
+        homes[homeless] = homes.max() + np.arange(len(homeless))
+        return (homes % n_buckets // reach).astype(np.min_scalar_type(n_buckets))
+
     def _pack(self, symbols: np.ndarray, rows: np.ndarray) -> list[bytes]:
         leads = self._leads.take(np.minimum(symbols.view(np.uint64), len(self._ranked)).view(np.int64))
         rests = (symbols[places].astype(f"<u{size}").tobytes() for _, size, places in _with_rests(leads))
@@ -121,13 +146,15 @@ class Router:
     @cached_property
     def _leads(self) -> np.ndarray:
         """For each rank, the lead with the shortest rest that can hold it, and last that of a hash."""
-        ranks, limits = np.arange(len(self._ranked)), list(_RESTS)[1:]
+        ranks, limits = np.arange(len(self._ranked), dtype=np.int32), list(_RESTS)[1:]
         leads = [first + (ranks >> 8 * size) for first, size in _RESTS.items()][:-1]
         return np.r_[np.select(list(map(np.less, leads, limits)), leads), limits[-1]].astype(np.uint8)
 
     @cached_property
-    def _ranks(self) -> pd.Index:
-        return pd.Index(self._ranked)
+    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ranked hashes in rising order, and their ranks."""
+        ranks = np.argsort(self._ranked)
+        return self._ranked[ranks], ranks.astype(np.int32)
 
 
 def reaches(n_buckets: int) -> list[int]:
@@ -157,6 +184,11 @@ def relayed(dealt: DataFrame, router: Callable[[], Router], n_buckets: int) -> D
     return dealt
 
 
+def in_chunks(windows: np.ndarray) -> list[np.ndarray]:
+    """An array with one column or entry per window, cut into views that are small enough to hash and look up."""
+    return np.array_split(windows, max(windows.shape[-1] // _WINDOWS_AT_ONCE, 1), axis=-1)
+
+
 def is_filled(column: pa.ListArray) -> np.ndarray:
     """Which lists have an element."""
     return np.diff(column.offsets.to_numpy()) > 0
@@ -174,13 +206,16 @@ def _with_rests(leads: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         yield first, _RESTS[first], np.flatnonzero((leads >= first) & (leads < end))
 
 
-def _gathered(parts: Iterable[Windows]) -> Iterator[Windows]:
-    """As many windows at a time as fit in memory."""
-    waiting, n_waiting = [], 0
-    for part in parts:
-        waiting.append(part)
-        if (n_waiting := n_waiting + len(part.rows)) >= _WINDOWS_IN_MEMORY:
-            yield Windows(*map(np.hstack, zip(*waiting)))
-            waiting, n_waiting = [], 0
-    if n_waiting:
-        yield Windows(*map(np.hstack, zip(*waiting)))
+def _gathered(parts: Iterable[Windows], n_windows: int) -> Iterator[Windows]:
+    """Lots of at least ``n_windows``, but for the last. Nothing of a lot is held here once it is handed on."""
+    remaining = iter(parts)
+
+    def next_lot() -> Windows | None:
+        waiting, n_waiting = [], 0
+        for part in remaining:
+            waiting.append(part)
+            if (n_waiting := n_waiting + len(part.rows)) >= n_windows:
+                break
+        return Windows(*map(np.hstack, zip(*waiting))) if n_waiting else None
+
+    return iter(next_lot, None)

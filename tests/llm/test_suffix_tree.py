@@ -1,5 +1,6 @@
 """The suffix tree against one built from dictionaries, and against the laws of probability."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import cache
@@ -9,6 +10,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from funnelcast.llm import suffix_tree, windows
 from funnelcast.llm.batches import SLICE_BYTES
@@ -165,3 +167,67 @@ def test_tasks_get_texts_in_small_batches(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "slices", watched)
     docs = spark.range(0, 1200, 1, 1).selectExpr("id doc_id", "repeat(repeat('x', 99) || (id % 7) || ' ', 100) text")
     assert score_texts(docs, fit_suffix_tree(docs)).count() == 1200 and n_large.value == 0
+
+
+def test_a_full_bucket_is_counted_in_less_than_twice_the_memory_of_its_windows(spark, monkeypatch):
+    peaks, mapped = spark.sparkContext.accumulator([], AddingAccumulatorParam([])), suffix_tree.map_batches
+
+    def measured(rows, task, schema):
+        def run(batches):
+            tracemalloc.start()
+            try:
+                yield from task(batches)
+                peaks.add([tracemalloc.get_traced_memory()[1]])
+            finally:
+                tracemalloc.stop()
+
+        return mapped(rows, run, schema)
+
+    monkeypatch.setattr(suffix_tree, "map_batches", measured)
+    monkeypatch.setattr(suffix_tree, "_MIN_BUCKETS", 1)
+    # Nearly all sequences are rare, as in real text, but every text ends alike.
+    words = "array_join(transform(sequence(1, 996), at -> pmod(xxhash64(id, at), 5000)), ' ')"
+    tree = fit_suffix_tree(spark.range(0, 2000, 1, 16).selectExpr(f"{words} || ' p q r' AS text"))
+    assert tree.n_tokens == 2_000_000
+    assert sorted(row.length for row in tree.nodes.where("count = 2000").collect()) == [1, 1, 1, 1, 2, 2, 2, 3, 3, 4]
+    window_bytes = tree.n_tokens * 4 * 8
+    assert window_bytes < max(peaks.value) < 2 * window_bytes
+
+
+def test_dealing_holds_one_lot_of_windows_at_a_time():
+    random, ranked, n_windows = np.random.default_rng(3), np.arange(1000, 2000), windows._WINDOWS_IN_MEMORY // 2
+    router = windows.Router(ranked, ranked, 4)
+    parts = (windows.Windows(random.integers(2, 1000, (4, n_windows)), np.arange(n_windows)) for _ in range(6))
+    tracemalloc.start()
+    try:
+        n_dealt = sum(len(own.rows) for batch in router.deal(parts, 64, 1) for own in router.unpack(batch["windows"]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # A lot exists twice while its parts are joined.
+    lot_bytes = windows._WINDOWS_IN_MEMORY * 5 * 8
+    assert n_dealt == 6 * n_windows and peak < 2.5 * lot_bytes
+
+
+@pytest.mark.parametrize("min_count", [1, 4, 1000])
+def test_counts_are_exact_across_chunks_and_buckets(training, min_count, monkeypatch):
+    monkeypatch.setattr(windows, "_WINDOWS_AT_ONCE", 100)
+    counts = plain_model(training, TreeSettings())[0]
+    words = sorted({sequence[0] for sequence in counts} - {END})
+    hashes = dict(zip(words, hash_strings(pa.array(words)).view(np.int64))) | {END: windows.END}
+
+    def key(sequence):
+        return windows.sequence_keys(np.array([[hashes[token]] for token in reversed(sequence)]))[-1].item()
+
+    crowded = np.array([key(sequence) for sequence, count in counts.items() if count >= 100])
+    router, found = windows.Router(np.array([hashes["x"]]), crowded, 4), Counter()
+    dealt = next(router.deal([router.windows(pa.array(training), np.arange(len(training)))], 5, 1))
+    for bucket in range(len(dealt)):
+        for batch in suffix_tree._frequent_suffixes([dealt["windows"].slice(bucket, 1)], router, min_count):
+            for row in batch.to_pylist():
+                found[row["length"], row["key"], row["context"], row["suffix"]] += row["count"]
+    assert found == {
+        (len(sequence), key(sequence), key(sequence[:-1]), key(sequence[1:])): count
+        for sequence, count in counts.items()
+        if len(sequence) > 1 and count >= min(min_count, 100)
+    }
