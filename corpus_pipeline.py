@@ -5,6 +5,9 @@ All but the last return the columns of the documents. Every result is written as
 lost executor never costs more than the stage at hand. It is removed once the next stage has written its own, so
 the shared folder holds at most two stages' results.
 
+All stages share the executors and their Python workers, which keep the memory of the largest batch that they have
+seen. Every stage therefore hands its rows to Python in small batches.
+
 Every stage reads whole texts however long, accepts nulls in any column, and gives no rows for none. All but the last
 pass further columns on unchanged, whatever their names.
 """
@@ -12,6 +15,7 @@ pass further columns on unchanged, whatever their names.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcast.llm.batches import in_small_batches
 from funnelcast.llm.jaccard import drop_near_duplicates
 from funnelcast.llm.lookups import spare_name
 from funnelcast.llm.mixing import cycling_weights, mix_sources
@@ -22,10 +26,13 @@ from funnelcast.llm.starter_findings import starter_findings
 from funnelcast.runtime import stores_result
 
 
+@in_small_batches
+@stores_result
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the table ``labels``, rejects.
 
     A null or empty text is judged by the intercept alone, repeated rows share their fate, and without labels all stay.
+    The result is stored, so that the texts are scored here, in small batches, and not in those of whoever reads it.
     """
     model, score = train_quality_model(docs, read_table(spark, sf_dir, "labels")), spare_name(docs, "_score")
     return with_quality_score(docs, model, name=score).where(F.col(score) >= QUALITY_THRESHOLD).drop(score)

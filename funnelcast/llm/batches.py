@@ -68,6 +68,8 @@ def slices(batches: Batches, column: str = "text") -> Batches:
         sizes = (lengths.fill_null(0).to_numpy().astype(np.int64) + 1) * (8 if is_list else 1)
         for start, end in runs(offsets_of(sizes)[:-1] // SLICE_BYTES):
             yield batch.slice(start, end - start)
+            # A worker outlives its task, and would carry what Arrow used for this slice into every later job.
+            pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Batches, column: str) -> Iterator[Batches]:

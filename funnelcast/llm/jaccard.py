@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.errors import SettingsError
 from funnelcast.functions.sql import named
-from funnelcast.llm.batches import flat, lists, offsets_of, slices
+from funnelcast.llm.batches import flat, in_small_batches, lists, offsets_of, slices
 from funnelcast.llm.components import to_stars, with_component_ids, with_roots
 from funnelcast.llm.crowds import assign_crowds, links_in_crowds
 from funnelcast.llm.lookups import spare_name, split_by_filter, type_of
@@ -35,6 +35,7 @@ _CROWDED = 24
 _PAIR = ["left_key", "right_key"]
 
 
+@in_small_batches
 @stores_result
 def jaccard_groups(
     docs: DataFrame,
@@ -67,6 +68,7 @@ def jaccard_groups(
     )
 
 
+@in_small_batches
 def jaccard_pairs(
     docs: DataFrame,
     id_column: str = "doc_id",

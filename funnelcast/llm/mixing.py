@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.errors import SettingsError
 from funnelcast.functions.sql import named
-from funnelcast.llm.batches import groups, per_text
+from funnelcast.llm.batches import groups, in_small_batches, per_text
 from funnelcast.llm.lookups import fingerprint, spare_name, with_lookup
 from funnelcast.llm.words import count_words
 from funnelcast.operators.joins import join_lookup
@@ -36,6 +36,7 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float], source_column: str
     )
 
 
+@in_small_batches
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,

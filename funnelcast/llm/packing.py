@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.errors import DataQualityError
+from funnelcast.llm.batches import in_small_batches
 from funnelcast.llm.lookups import spare_name
 from funnelcast.operators.ordering import with_running_totals
 from funnelcast.runtime import local_frame, stored
@@ -29,6 +30,7 @@ class Slots(NamedTuple):
     first_offset: int
 
 
+@in_small_batches
 def pack_pieces(pieces: DataFrame, capacity: int, length_column: str = "length") -> DataFrame:
     """Add each piece's ``sequence_id``, and its ``offset`` there; sequences are filled from 0 without gaps.
 

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.llm.batches import flat, lists, per_text, slices, sum_arrays
+from funnelcast.llm.batches import flat, in_small_batches, lists, per_text, slices, sum_arrays
 from funnelcast.llm.words import hash_ngrams, hash_strings, split_words
 from funnelcast.runtime import Batches, checkpoint, map_batches, stored
 
@@ -72,6 +72,7 @@ class QualityModel:
     weights: np.ndarray
 
 
+@in_small_batches
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,

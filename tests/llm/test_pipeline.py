@@ -6,9 +6,10 @@ from zlib import crc32
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 import corpus_pipeline
-from funnelcast.llm import queries
+from funnelcast.llm import batches, jaccard, quality, queries, shingles, tokenizing
 from funnelcast.llm.definitions import NEAR_DUPLICATE_GROUPS
 from funnelcast.runtime import for_each, stored
 from tests.comparing import assert_same_rows, database
@@ -28,6 +29,7 @@ COLUMNS = {
     "embedding_neighbours": "query_id bigint, rank int, vec_id bigint, score double",
     "quality_scores": "doc_id bigint, held_out boolean, score double, predicted int",
 }
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A credential that is made up for the test.
 SECRET = "5d41402abc4b2a76b9719d911017c592ae3f08c1"
 
@@ -106,3 +108,24 @@ def test_every_copy_that_the_mix_takes_is_packed(results):
     copies = Counter(row.doc_id for row in of_documents[-1])
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == copies and max(copies.values()) > 1
     assert all(words_of(row.text) for row in of_documents[-1]) and results["empty"] == []
+
+
+@pytest.mark.parametrize("name", ["quality_classifier", "jaccard_join", "source_mix", "best_fit_packing"])
+def test_stage_hands_its_texts_to_python_in_small_batches(spark, monkeypatch, tmp_path, name):
+    sizes, sliced = spark.sparkContext.accumulator([], AddingAccumulatorParam([])), batches.slices
+
+    def watched(arriving, column="text"):
+        for batch in arriving:
+            sizes.add([batch.nbytes])
+            yield from sliced([batch], column)
+
+    for module in (batches, jaccard, quality, shingles, tokenizing):
+        monkeypatch.setattr(module, "slices", watched)
+    pq.write_table(pa.table({"doc_id": range(1200), "quality": [1] * 1200}), tmp_path / "labels.parquet")
+    text = "repeat(repeat('x', 99) || id || ' ', 100) AS text"
+    docs = spark.range(0, 1200, 1, 1).selectExpr("id AS doc_id", text, "'web' AS source")
+    limit = spark.conf.get(BATCH_BYTES)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert {row.doc_id for row in result.select("doc_id").collect()} == set(range(1200))
+    assert sum(sizes.value) > 1200 * 10_000 and max(sizes.value) < 2 * batches.SLICE_BYTES
+    assert spark.conf.get(BATCH_BYTES) == limit
