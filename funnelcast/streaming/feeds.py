@@ -2,13 +2,14 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.errors import DataQualityError
 from funnelcast.plans.run import Run
+from funnelcast.settings import Settings
 from funnelcast.sources import files
 from funnelcast.sources.csv_files import READ_OPTIONS, typed_cells
 from funnelcast.sources.logs import AppendLog
@@ -29,11 +30,23 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# RocksDB reserves 4 MB of disk for even an empty store, and a join of streams has four stores in every partition.
+NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+
 _starting = threading.Lock()
 
 
 class StreamRun(Run):
-    """A run whose inputs are streams. Its progress is kept in the output folder, so the next run goes on from it."""
+    """A run whose inputs are streams. Its progress is kept in the output folder, so the next run goes on from it.
+
+    ``stream_conf`` holds Spark settings for this run's streams alone.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, settings: Settings, stream_conf: Mapping[str, str] | None = None
+    ) -> None:
+        super().__init__(spark, data_dir, settings)
+        self._stream_conf = dict(stream_conf or {})
 
     def feed(self, name: str, schema: Schema | None = None) -> DataFrame:
         """A table as a stream with its declared schema.
@@ -115,6 +128,7 @@ class StreamRun(Run):
             wanted = {key: conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
             if self.settings.state_partitions:
                 wanted["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
+            wanted |= self._stream_conf
             before = {key: conf.get(key, None) for key in wanted}
             try:
                 for key, value in wanted.items():

@@ -18,7 +18,7 @@ from funnelcast.operators.monitoring import ENTRY_ORDER
 from funnelcast.runtime import concurrently, for_each, stored, temporary_folder, union_all, working_tables
 from funnelcast.settings import DEFAULTS, Settings
 from funnelcast.sources.logs import AppendLog, KeyedTable
-from funnelcast.streaming.feeds import StreamRun
+from funnelcast.streaming.feeds import NO_RESERVED_DISK, StreamRun
 
 
 def stream_score_open_deals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -146,7 +146,7 @@ def stream_prediction_outcomes(
     A deal's predictions are salted into ``lanes``, each of which gets a copy of its close, so that a deal with
     very many does not fill one task. The number must stay the same for as long as the stream's state is kept.
     """
-    run = StreamRun(spark, data_dir, settings)
+    run = StreamRun(spark, data_dir, settings, NO_RESERVED_DISK)
     log, stages = for_each(["prediction_log", "stage_history"], run.feed).values()
     predictions = log.select("opportunity_id", "scored_at", "model_used", "model_trained_at", "win_probability")
     outcomes = history.close_rows(stages, settings.crm).where("close_time IS NOT NULL")

@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from funnelcast.settings import Settings
 from funnelcast.sources.csv_files import write_csv
 from funnelcast.sources.logs import AppendLog
 from funnelcast.streaming.feeds import StreamRun
-from funnelcast.streaming.jobs import stream_latest_scores
+from funnelcast.streaming.jobs import stream_latest_scores, stream_prediction_outcomes
 from tests.comparing import assert_same_rows, stated_result
 
 STREAMS = [name for name in defined_jobs() if name.startswith("stream_")]
@@ -117,3 +118,15 @@ def test_grown_orc_and_csv_folders_are_followed(spark, small_tables, tmp_path):
 
     for latest in for_each(["orc", "csv"], in_two_deliveries).values():
         assert_same_rows(latest, stated_result(small_tables, "stream_latest_scores"))
+
+
+def test_pairing_reserves_no_disk_for_its_state_and_leaves_the_session_alone(spark, small_tables, tmp_path):
+    key, at_start = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate", []
+
+    def refuse_to_start(_):
+        at_start.append(spark.conf.get(key, None))
+        raise RuntimeError("not started")
+
+    with patch("pyspark.sql.streaming.DataStreamWriter.start", refuse_to_start), pytest.raises(RuntimeError):
+        stream_prediction_outcomes(spark, small_tables, Settings(output_dir=str(tmp_path)))
+    assert at_start == ["false"] and spark.conf.get(key, None) is None
