@@ -33,6 +33,9 @@ _STATE_ON_DISK = {
 # RocksDB reserves 4 MB of disk for even an empty store, and a join of streams has four stores in every partition.
 NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SHUFFLE_BY_WHOLE_KEY = "spark.sql.streaming.statefulOperator.useStrictDistribution"
+
 _starting = threading.Lock()
 
 
@@ -73,6 +76,23 @@ class StreamRun(Run):
         )
         return (typed_cells if source_format == "csv" else conform)(stream, schema, name)
 
+    def pin_partitions(self, name: str) -> int | None:
+        """Let a stream drop duplicates in the partitions that it deals rows into, and return their number.
+
+        Spark otherwise shuffles again by all columns, to be sure that a row finds its state after any restart.
+        The caller takes that duty over: it must always ``repartition`` by the same columns into this number, which
+        is recorded at the first start. None means that the stream already has state in Spark's own layout.
+        """
+        spark, progress = self.spark, self.path("stream_progress", name)
+        record = f"{progress}/partitions.json"
+        if not any(batch.isdigit() for batch in files.children(spark, f"{progress}/offsets")):
+            files.write_json(spark, record, self.settings.state_partitions or int(spark.conf.get(_PARTITIONS)))
+        elif not files.exists(spark, record):
+            return None
+        partitions = files.read_json(spark, record, f"the number of partitions of {name}")
+        self._stream_conf |= {_PARTITIONS: str(partitions), _SHUFFLE_BY_WHOLE_KEY: "false"}
+        return partitions
+
     def catch_up(self, name: str, stream: DataFrame, sink: Sink) -> None:
         """Pass every batch that has arrived to ``sink``, with a name that a replayed batch keeps, and return."""
 
@@ -127,7 +147,7 @@ class StreamRun(Run):
         with _starting:
             wanted = {key: conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
             if self.settings.state_partitions:
-                wanted["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
+                wanted[_PARTITIONS] = str(self.settings.state_partitions)
             wanted |= self._stream_conf
             before = {key: conf.get(key, None) for key in wanted}
             try:

@@ -145,16 +145,21 @@ def stream_prediction_outcomes(
 
     A deal's predictions are salted into ``lanes``, each of which gets a copy of its close, so that a deal with
     very many does not fill one task. The number must stay the same for as long as the stream's state is kept.
+    Copies of a prediction share a lane, so one shuffle serves both to drop them and to pair the rest.
     """
     run = StreamRun(spark, data_dir, settings, NO_RESERVED_DISK)
     log, stages = for_each(["prediction_log", "stage_history"], run.feed).values()
     predictions = log.select("opportunity_id", "scored_at", "model_used", "model_trained_at", "win_probability")
     outcomes = history.close_rows(stages, settings.crm).where("close_time IS NOT NULL")
     in_every_lane = outcomes.dropDuplicates().selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    in_own_lane = predictions.selectExpr("*", f"pmod(hash(scored_at, win_probability), {lanes}) AS lane")
+    name, key = "prediction-outcomes", ["opportunity_id", "lane"]
+    if partitions := run.pin_partitions(name):
+        distinct = in_own_lane.repartition(partitions, *key).dropDuplicates()
+    else:
+        distinct = in_own_lane.dropDuplicates(predictions.columns)
     pairs = (
-        predictions.dropDuplicates()
-        .selectExpr("*", f"pmod(hash(scored_at, win_probability), {lanes}) AS lane")
-        .join(in_every_lane, ["opportunity_id", "lane"])
+        distinct.join(in_every_lane, key)
         .selectExpr(
             "* EXCEPT (lane)",
             "datediff(close_time, scored_at) AS lead_days",
@@ -163,7 +168,7 @@ def stream_prediction_outcomes(
         .where("lead_days >= 1")
     )
     output = AppendLog(spark, run.path("prediction_outcomes"))
-    run.catch_up("prediction-outcomes", pairs, output.append)
+    run.catch_up(name, pairs, output.append)
     return output.read()
 
 

@@ -1,12 +1,16 @@
 """Streams end with the rows of their definitions, even if they crash mid-batch and more files arrive later."""
 
+import re
 import shutil
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from funnelcast.definitions import defined_jobs
 from funnelcast.errors import DataQualityError
@@ -130,3 +134,42 @@ def test_pairing_reserves_no_disk_for_its_state_and_leaves_the_session_alone(spa
     with patch("pyspark.sql.streaming.DataStreamWriter.start", refuse_to_start), pytest.raises(RuntimeError):
         stream_prediction_outcomes(spark, small_tables, Settings(output_dir=str(tmp_path)))
     assert at_start == ["false"] and spark.conf.get(key, None) is None
+
+
+def test_predictions_are_shuffled_once_to_be_made_distinct_and_paired(spark, small_tables, tmp_path, capsys):
+    stop, settings = StreamingQuery.stop, Settings(output_dir=str(tmp_path), stream_batches=1, state_partitions=2)
+    with patch.object(StreamingQuery, "stop", lambda query: (query.explain(), stop(query))):
+        pairs = stream_prediction_outcomes(spark, small_tables, settings)
+    (above_the_log,) = re.findall(r"StreamingSymmetricHashJoin.*?FileScan", capsys.readouterr().out, re.DOTALL)
+    assert "StreamingDeduplicate" in above_the_log and above_the_log.count("Exchange") == 1
+    assert_same_rows(pairs.toArrow(), stated_result(small_tables, "stream_prediction_outcomes"))
+
+
+@pytest.mark.parametrize("began_unpinned", [False, True])
+def test_no_pair_comes_twice_after_restarts_with_other_partitions(spark, small_tables, tmp_path, began_unpinned):
+    entry = {"model_used": "suspect", "model_trained_at": datetime(2026, 1, 1), "win_probability": 0.75}
+    log = [
+        entry | {"opportunity_id": deal, "scored_at": day} | gap
+        for deal in (1, 2, 3, None)
+        for day in (date(2026, 3, 1), date(2026, 3, 2), date(2026, 3, 9), None)
+        for gap in ({}, {"win_probability": None}, {"model_used": None})
+    ]
+    won = {"stage_name": "Closed Won / Implemented", "is_current": True, "slice_start": datetime(2026, 3, 9, 12)}
+    first = [won | {"opportunity_id": 1}, won, won | {"opportunity_id": 3, "slice_start": None}]
+    later = [won | {"opportunity_id": 2}, won | {"opportunity_id": 1, "stage_name": "Closed Lost."}]
+
+    def deliver(partitions, **feeds):
+        for name, rows in feeds.items():
+            schema = pq.read_schema(f"{small_tables}/{name}.parquet")
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / f"{name}.parquet" / f"{partitions}.parquet")
+        settings = Settings(output_dir=str(tmp_path / "output"), state_partitions=partitions)
+        return stream_prediction_outcomes(spark, tmp_path, settings).collect()
+
+    with pytest.MonkeyPatch.context() as first_start:
+        if began_unpinned:
+            first_start.setattr(StreamRun, "pin_partitions", lambda *_: None)
+        assert len(deliver(3, prediction_log=log * 2, stage_history=first)) == 6
+    assert len(deliver(2, stage_history=first + later)) == 18
+    pairs = deliver(5, prediction_log=[*log, log[0] | {"win_probability": 0.25}])
+    assert len(pairs) == len(set(pairs)) == 20
