shared_activity_audit: divide only busy accounts into days

Symptom: The audit wrote 233 MB and read 241 MB of shuffle for 59 MB of input.
Evidence: Every account took the day-by-day route meant for house accounts, so tasks crossed five exchanges that hardly shrank them; the last alone carried 5.1 million rows and 81 MB.
Fix: Find the busy accounts with freqItems (never more than 10,000) and keep that route for them. Other accounts' tasks go to the timeline in one shuffle, whose sort also drops their copies. Other callers of totals_as_of still divide every key.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 828 -> 554 s, shuffle 2.47 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.58 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 453 -> 302 MB; at 6 GB of input CPU 3076 -> 1681 s, shuffle 16.65 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.46 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 872 -> 437 MB; with hot keys, at 1 GB of input CPU 792 -> 558 s, shuffle 2.13 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.57 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 453 -> 269 MB.

@@ -9,7 +9,7 @@ from funnelcast.columns import ACTIVITY_KINDS, MEETING, STAGES, TASK_SUBTYPES, a
 from funnelcast.functions.dates import midnight
 from funnelcast.functions.sql import named, quote, quote_all
 from funnelcast.operators.history import close_rows, funnel_slices
-from funnelcast.operators.intervals import INSTANT, totals_as_of, totals_between
+from funnelcast.operators.intervals import INSTANT, has_busy_key, totals_as_of, totals_between
 from funnelcast.operators.joins import join_lookup
 from funnelcast.runtime import checkpoint, union_all
 from funnelcast.settings import CrmRules
@@ -121,17 +121,24 @@ def task_credits(visits: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per account, how many of its distinct completed tasks fall into no stage visit, into one, or into more.
 
     Visits open and close on the timeline, so the running total at a task's time is its number of credits.
+    Most tasks go there in one shuffle, and lose their copies there. Those of a busy account are counted per moment
+    first, so that even a bulk mailing is a single row.
     """
-    changes = visits.where("span_end >= span_start").selectExpr(
+    spans = checkpoint(visits.where("span_end >= span_start").select("account_id", "span_start", "span_end", "visits"))
+    changes = spans.selectExpr(
         "account_id",
         "inline(array(struct(span_start AS moment, visits AS credits),"
         f" struct(span_end + {INSTANT} AS moment, -visits AS credits)))",
     )
+    tasks = checkpoint(tasks.where("account_id IS NOT NULL").select("account_id", "moment", "task_id"))
+    is_busy = has_busy_key(union_all(tasks, changes), "account_id")
     per_moment = checkpoint(
-        tasks.where("account_id IS NOT NULL").groupBy("account_id", "moment").agg(*named(n="count(DISTINCT task_id)"))
+        tasks.where(is_busy).groupBy("account_id", "moment").agg(*named(n="count(DISTINCT task_id)"))
     )
+    probes = union_all(per_moment, tasks.where(~is_busy))
     return (
-        totals_as_of(changes, per_moment, ["account_id"], ["credits"])
+        totals_as_of(changes, probes, ["account_id"], ["credits"], is_busy=is_busy, distinct=True)
+        .selectExpr("account_id", "credits", "coalesce(n, int(task_id IS NOT NULL)) AS n")
         .groupBy("account_id")
         .agg(
             *named(

@@ -4,34 +4,60 @@ Joining an account's activities to its deals' stage visits compares every pair,
 house account. Here each question is a probe placed on the account's timeline, and its answer is a running
 total, so the work is linear. The timeline is taken in two steps, so that a busy key is spread over many tasks:
 first its totals per day, of which there are no more than the calendar has, and then each day on its own.
+A caller that knows the busy keys can spare all others the first step, and with it all shuffles but one.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from funnelcast.functions.sql import named
 from funnelcast.runtime import stored_together, union_all
 
 INSTANT = "INTERVAL 1 MICROSECOND"
 
+# A key is busy if it would fill more than this share of an average shuffle partition.
+_BUSY_SHARE = 0.1
+# The smallest share of all rows that Spark's ``freqItems`` accepts. It then gives at most 10,000 keys.
+_LEAST_SUPPORT = 1e-4
+
+
+def has_busy_key(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every value of ``key`` that is busy in ``rows``, and maybe for a few others."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (busy,) = rows.where(f"{key} IS NOT NULL").freqItems([key], max(_BUSY_SHARE / partitions, _LEAST_SUPPORT)).first()
+    return F.col(key).isin(busy)
+
 
 def totals_as_of(
-    events: DataFrame, probes: DataFrame, keys: Sequence[str], sums: Sequence[str], maxima: Sequence[str] = ()
+    events: DataFrame,
+    probes: DataFrame,
+    keys: Sequence[str],
+    sums: Sequence[str],
+    maxima: Sequence[str] = (),
+    is_busy: Column | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add to each probe the ``sums`` and ``maxima`` of its key's events up to and including its ``moment``.
 
     Both inputs have the ``keys`` and a ``moment``. A null in either matches nothing. Sums of nothing are 0.
     Both are read more than once, so pass scans or stored rows.
+
+    Given ``is_busy``, a condition on the keys, only those that meet it are divided into days; it changes no result.
+    With ``distinct``, probes that are equal in every column are answered once.
     """
     folds, key_list, is_placed = _folds(sums, maxima), ", ".join(keys), _is_placed(keys)
-    events = events.where(is_placed)
-    asked = probes.where(is_placed).selectExpr("*", "date(moment) AS _day", "true AS _is_probe")
+    is_busy = F.lit(True) if is_busy is None else is_busy
+    events = events.where(is_placed).select(*keys, "moment", *folds)
+    by_day, undivided = events.where(is_busy), events.where(~is_busy)
+    day = F.when(is_busy, F.expr("date(moment)"))
+    asked = probes.where(is_placed).withColumns({"_day": day, "_is_probe": F.lit(True)})
 
-    first_midnight = events.selectExpr(*keys, f"date_add(date(moment - {INSTANT}), 1) AS _day", *folds)
+    first_midnight = by_day.selectExpr(*keys, f"date_add(date(moment - {INSTANT}), 1) AS _day", *folds)
     over_days = f"PARTITION BY {key_list} ORDER BY _day ROWS UNBOUNDED PRECEDING"
     at_midnight = (
-        union_all(first_midnight, asked.selectExpr(*keys, "_day", "_is_probe"))
+        union_all(first_midnight, asked.where(is_busy).selectExpr(*keys, "_day", "_is_probe"))
         .groupBy(*keys, "_day")
         .agg(*named(**folds, _is_asked="max(_is_probe)"))
         .selectExpr(*keys, "_day", "_is_asked", *_over(folds, over_days))
@@ -39,14 +65,21 @@ def totals_as_of(
         .selectExpr(*keys, "_day", "CAST(_day AS TIMESTAMP_NTZ) AS moment", *folds)
     )
     since_midnight = (
-        events.where("moment > CAST(date(moment) AS TIMESTAMP_NTZ)")
+        by_day.where("moment > CAST(date(moment) AS TIMESTAMP_NTZ)")
         .groupBy(*keys, "moment")
         .agg(*named(**folds, _day="date(moment)"))
     )
-    over_hours = f"PARTITION BY {key_list}, _day ORDER BY moment, _is_probe NULLS FIRST ROWS UNBOUNDED PRECEDING"
-    timeline = union_all(asked, at_midnight, since_midnight)
-    answered = timeline.selectExpr(*probes.columns, "_is_probe", *_over(folds, over_hours)).where("_is_probe")
-    return union_all(answered, probes.where(f"NOT ({is_placed})")).selectExpr(
+    ties = [name for name in probes.columns if name not in (*keys, "moment")] if distinct else []
+    order = ", ".join(["moment", "_is_probe NULLS FIRST", *ties])
+    over_hours = f"PARTITION BY {key_list}, _day ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    is_copy = f"row_number() OVER ({over_hours}) > rank() OVER ({over_hours})" if distinct else "false"
+    answered = (
+        union_all(asked, at_midnight, since_midnight, undivided)
+        .selectExpr(*probes.columns, "_is_probe", f"{is_copy} AS _is_copy", *_over(folds, over_hours))
+        .where("_is_probe AND NOT _is_copy")
+    )
+    unplaced = probes.where(f"NOT ({is_placed})")
+    return union_all(answered, unplaced.distinct() if distinct else unplaced).selectExpr(
         *probes.columns, *(f"coalesce({name}, 0) AS {name}" for name in sums), *maxima
     )
 

@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from funnelcast.operators.intervals import totals_as_of, totals_between
+from funnelcast.operators.activity import task_credits
+from funnelcast.operators.intervals import has_busy_key, totals_as_of, totals_between
 from funnelcast.operators.joins import join_lookup
 from funnelcast.operators.ordering import with_neighbours, with_rank, with_running_totals
 from funnelcast.operators.quantiles import MEDIAN, with_value_ranks
@@ -105,6 +106,69 @@ def test_probe_without_key_or_time_sees_nothing(frame):
     assert set(map(tuple, found)) == {(1, noon, 5), (1, None, 0), (None, noon, 0)}
 
 
+@pytest.mark.parametrize("busy", [[], ["a"], ["a", "b", "c"]])
+def test_task_credits_with_nulls_and_copies_are_the_same_whichever_accounts_are_busy(frame, busy):
+    start, noon, end, later = (datetime(2026, 3, day, hour) for day, hour in ((1, 0), (2, 12), (4, 0), (4, 1)))
+    visits = frame(
+        "account_id string, span_start timestamp_ntz, span_end timestamp_ntz, visits bigint",
+        [("a", start, noon, 1), ("a", noon, end, 2), ("a", start, None, 1), ("a", end, start, 1)]
+        + [("b", start, end, 1), (None, start, end, 1)],
+    )
+    on_a = [(1, start), (2, start), (1, start), (3, noon), (3, end), (4, later), (5, None), (5, None), (None, noon)]
+    tasks = frame(
+        "account_id string, task_id bigint, moment timestamp_ntz",
+        [*(("a", *task) for task in on_a), ("b", None, noon), ("c", 1, noon), (None, 6, noon)],
+    )
+    with patch("funnelcast.operators.activity.has_busy_key", lambda _, key: F.col(key).isin(busy)):
+        found = sorted(task_credits(visits, tasks).collect())
+    assert found == [("a", 6, 2, 2, 2, 7, 3), ("b", 0, 0, 0, 0, 0, 1), ("c", 1, 1, 0, 0, 0, 0)]
+
+
+@pytest.fixture(scope="module")
+def visits_and_tasks(spark):
+    """2,000 accounts with a visit and ten tasks on different days each, and a bulk mailing of 5,000 on one more."""
+    first = "TIMESTAMP_NTZ '2026-01-01 00:00:00'"
+    visits = spark.range(2000).selectExpr(
+        "string(id) AS account_id", f"{first} AS span_start", f"{first} + INTERVAL 2 DAYS AS span_end", "1L AS visits"
+    )
+    tasks = spark.range(25_000).selectExpr(
+        "id AS task_id",
+        "IF(id < 20000, string(id % 2000), 'house') AS account_id",
+        f"{first} + make_dt_interval(int(least(id DIV 2000, 10))) AS moment",
+    )
+    return visits, tasks
+
+
+def rows_shuffled(plan) -> int:
+    """What the exchanges of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_shuffled(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(rows_shuffled(children.apply(place)) for place in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_ordinary_tasks_are_shuffled_once_and_a_bulk_mailing_reaches_the_timeline_as_one_row(visits_and_tasks):
+    credits = task_credits(*visits_and_tasks)
+    assert {row[1:] for row in credits.collect()} == {(10, 7, 3, 0, 3, 1), (5000, 5000, 0, 0, 0, 0)}
+    tasks_boundaries_and_accounts = 20_000 + 4000 + 2001
+    assert 1 <= rows_shuffled(credits._jdf.queryExecution().executedPlan()) / tasks_boundaries_and_accounts < 1.15
+
+
+def test_busy_keys_are_few_and_include_the_house_account(visits_and_tasks):
+    _, tasks = visits_and_tasks
+    busy = {row.account_id for row in tasks.where(has_busy_key(tasks, "account_id")).collect()}
+    assert "house" in busy and len(busy) <= 80
+
+
+def test_task_credits_accept_no_rows(visits_and_tasks):
+    visits, tasks = visits_and_tasks
+    assert task_credits(visits.limit(0), tasks.limit(0)).isEmpty()
+    assert task_credits(visits.limit(0), tasks.where("task_id = 7")).collect() == [("7", 1, 1, 0, 0, 0, 0)]
+
+
 def test_hot_key_is_split_when_joined_to_an_aggregate(spark, configured, capsys):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS account", "id")
     lookup = spark.range(5000).groupBy(F.expr("id % 1000 AS account")).count()
